@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.values import clip
-from cohortrisk.operators.distributions import names_table, numbers_sql
+from cohortrisk.operators.distributions import numbers_sql
+from cohortrisk.session import names_table
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -36,7 +37,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "n_pairs",
         "correlation",
     )
-    cells = names_table(rows, columns, "x_name").withColumn("y_name", F.explode(names))
+    cells = names_table(rows.sparkSession, columns, "x_name").withColumn("y_name", F.explode(names))
     return cells.join(F.broadcast(mirrored), ["x_name", "y_name"], "left").fillna({"n_pairs": 0})
 
 

@@ -13,6 +13,7 @@ from cohortrisk.functions.values import present_sql, quoted
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.quantiles import QUARTILES, exact_quartiles, fences
 from cohortrisk.operators.scaling import attach_figures, min_max_bounds
+from cohortrisk.session import names_table
 from cohortrisk.workspace import checkpoint
 
 STATISTICS = ("mean", "std", "minimum", *QUARTILES, "maximum")
@@ -24,11 +25,6 @@ def numbers_sql(columns: Sequence[str]) -> str:
     return f"array({', '.join(numbers)})"
 
 
-def names_table(rows: DataFrame, names: Sequence[str], column: str) -> DataFrame:
-    """The names as a one-column table, so that empty input can still be reported on."""
-    return rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias(column))
-
-
 def value_counts(rows: DataFrame, columns: Sequence[str], prefix: str = "") -> DataFrame:
     """How often (``n``) each ``value`` of each ``variable_name`` occurs, null included."""
     values = rows.selectExpr(f"posexplode({numbers_sql(columns)}) AS (_at, value)")
@@ -62,7 +58,7 @@ class Distributions:
         all_counts = checkpoint(all_counts)
         counts = all_counts.where("value IS NOT NULL")
         quartiles = F.broadcast(exact_quartiles(counts, ["variable_name"]))
-        listed = names_table(counts, names, "variable_name").withColumn("n", F.lit(0))
+        listed = names_table(counts.sparkSession, names, "variable_name").withColumn("n", F.lit(0))
         # The median lies within one deviation of the mean, so sums taken around it lose no
         # precision when the variance is derived from them.
         sums = (

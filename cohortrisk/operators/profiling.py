@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.values import present_sql, quoted, text_sql
-from cohortrisk.operators.distributions import names_table, numbers_sql
+from cohortrisk.operators.distributions import numbers_sql
 from cohortrisk.operators.quantiles import QUARTILES
+from cohortrisk.session import names_table
 
 
 def double_columns(rows: DataFrame) -> list[str]:
@@ -57,5 +58,5 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int
         *(F.col("_quartiles")[at].alias(name) for at, name in enumerate(QUARTILES)),
         "maximum",
     )
-    listed = names_table(rows, columns, "column_name")
+    listed = names_table(rows.sparkSession, columns, "column_name")
     return listed.join(F.broadcast(named), "column_name", "left").fillna({"n_values": 0})

@@ -16,9 +16,9 @@ MAX_CLASSES = 100
 DRAWS_PER_JOIN_KEY = 10_000
 
 
-def class_sizes(rows: DataFrame, label: str) -> dict[str, int]:
-    """The number of rows in each class. Rows without a label belong to none."""
-    counts = rows.dropna(subset=[label]).groupBy(label).count()
+def class_sizes(rows: DataFrame, label: str, weight: str | None = None) -> dict[str, int]:
+    """The size of each class, in alphabetical order. Rows without a label belong to none."""
+    counts = rows.dropna(subset=[label]).groupBy(label).agg(F.sum(weight or F.lit(1)))
     found = counts.orderBy(label).limit(MAX_CLASSES + 1).collect()
     if len(found) > MAX_CLASSES:
         raise InputError(f"{label} has over {MAX_CLASSES} values, too many to be classes")

@@ -62,11 +62,12 @@ class Standardizer:
     def columns(self) -> list[str]:
         return list(self.figures)
 
-    def z_scores(self) -> dict[str, Column]:
-        return {
-            name: (F.col(name) - F.lit(centre)) / scale
+    def z_scores(self) -> list[Column]:
+        """The standardised columns, in order and under their own names."""
+        return [
+            ((F.col(name) - F.lit(centre)) / scale).alias(name)
             for name, (centre, scale) in self.figures.items()
-        }
+        ]
 
 
 def standardize_out_of_fold(rows: DataFrame, columns: Sequence[str], n_folds: int) -> DataFrame:

@@ -1,15 +1,18 @@
 """Quarter folders of report files: checking them, and turning the usable ones into tables."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortrisk.errors import InputError
 from cohortrisk.operators.ordering import with_position
 from cohortrisk.plans.cases import DATE_COLUMNS, undelivered
 from cohortrisk.plans.reports import LISTS
 from cohortrisk.session import in_parallel
-from cohortrisk.sources.outputs import read_partitions, replace_partitions
+from cohortrisk.sources.csv import write_csv
+from cohortrisk.sources.outputs import read_partitions, replace_partitions, write_table
 from cohortrisk.sources.report_files import (
     FILE_COLUMNS,
     by_kind_sql,
@@ -19,7 +22,7 @@ from cohortrisk.sources.report_files import (
     records,
 )
 from cohortrisk.sources.tables import ReportTables
-from cohortrisk.workspace import checkpoint
+from cohortrisk.workspace import checkpoint, materialize
 
 _OPTIONAL_IN_DEMO = (*DATE_COLUMNS, "rept_cod", "age_cod", "sex")
 REQUIRED_COLUMNS = {
@@ -76,20 +79,28 @@ def delivery_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_usable(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The parsed lines of all usable folders, with a ``row_id`` in order of path and line."""
-    parsed = parse_lines(lines, with_position(files.where("usable"), ["file_path"]))
-    return parsed.withColumn("row_id", F.expr(f"position * {_MAX_LINES_PER_FILE} + line_no"))
+def admit_deliveries(lines: DataFrame, folder: str, required: bool = False) -> ReportTables:
+    """The four report tables from all usable folders; ``required`` insists that there is one.
 
+    Skipped folders and malformed lines are stored under ``folder``. ``row_id`` follows the order
+    of paths and lines, and rows from a file without a date column are exempt from its test.
+    """
+    files = inspect_files(lines)
+    write_csv(expected_files(files).where("NOT usable"), f"{folder}/skipped_folders")
+    if required and files.where("usable").isEmpty():
+        raise InputError(f"No quarter folder is complete; see {folder}/skipped_folders")
+    parsed = parse_lines(lines, with_position(files.where("usable"), ["file_path"]))
+    write_table(malformed_lines(parsed), f"{folder}/quarantine")
 
-def as_tables(parsed: DataFrame) -> ReportTables:
-    """``parse_usable`` as the four report tables. A file without a date column skips its test."""
+    row_id = f"position * {_MAX_LINES_PER_FILE} + line_no AS row_id"
     lacks_date = (
         f"places[{FILE_COLUMNS['DEMO'].index(name)}] = 0 AS {undelivered(name)}"
         for name in DATE_COLUMNS
     )
-    details = (records(parsed, kind.upper(), "row_id") for kind in LISTS)
-    return ReportTables(records(parsed, "DEMO", "row_id", *lacks_date), *details)
+    details = (records(parsed, kind.upper(), row_id) for kind in LISTS)
+    tables = (records(parsed, "DEMO", row_id, *lacks_date), *details)
+    parse_once = (partial(materialize, rows.drop("file_path", "line_no")) for rows in tables)
+    return ReportTables(*in_parallel(lines.sparkSession, *parse_once))
 
 
 def load_quarters(parsed: DataFrame, kind: str, quarters: Sequence[str], folder: str) -> None:

@@ -1,0 +1,161 @@
+"""The whole study as six stages that hand over through stored CSV and resume after a stop."""
+
+import json
+import posixpath
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortrisk.errors import InputError, SettingsError
+from cohortrisk.functions.drugs import has_event
+from cohortrisk.models.evaluation import FOREST, LOGISTIC, Experiment
+from cohortrisk.operators.keyed import union_all
+from cohortrisk.plans.cohort import select_cohort
+from cohortrisk.plans.deliveries import admit_deliveries
+from cohortrisk.plans.labelling import banded_participants, enrich
+from cohortrisk.plans.reports import clean_reports
+from cohortrisk.plans.strata import stratum_statistics
+from cohortrisk.plans.survey_batches import read_survey_file
+from cohortrisk.plans.training import rebalance
+from cohortrisk.sources import filesystem, outputs
+from cohortrisk.sources.archive import scan_text_files
+from cohortrisk.sources.csv import read_csv, write_csv
+from cohortrisk.sources.tables import (
+    REPORT_TABLES,
+    SURVEY_TABLES,
+    ReportTables,
+    SurveyTables,
+    require_paths,
+)
+from cohortrisk.workspace import checkpoint
+
+DEFAULT_OUTPUT_FOLDER = "processed"
+REPORT_FOLDER = "report_folder"
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Where the study's inputs are and where its outputs go.
+
+    ``inputs`` gives a path for each of the seven raw tables. A survey path may be a SAS
+    transport file (``.xpt``) instead of Parquet, and ``report_folder``, a folder of delivered
+    text files, may stand in for the four report tables.
+    """
+
+    inputs: dict[str, str]
+    output_folder: str
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a JSON settings file. Relative paths in it start from the file's own folder."""
+        require_paths(spark, [path])
+        stated = json.loads(filesystem.read_text(spark, path))
+        home = posixpath.dirname(filesystem.qualified(spark, path))
+
+        def resolved(location: str) -> str:
+            return location if urlsplit(location).scheme else posixpath.join(home, location)
+
+        inputs = stated.get("inputs", {})
+        needed = (*([REPORT_FOLDER] if REPORT_FOLDER in inputs else REPORT_TABLES), *SURVEY_TABLES)
+        absent = [name for name in needed if name not in inputs]
+        if absent:
+            raise SettingsError(f"{path} names no input for: {', '.join(absent)}")
+        output_folder = resolved(stated.get("output_folder", DEFAULT_OUTPUT_FOLDER))
+        return cls({name: resolved(inputs[name]) for name in needed}, output_folder)
+
+    def output(self, name: str) -> str:
+        return posixpath.join(self.output_folder, name)
+
+
+def _reports(spark: SparkSession, settings: Settings) -> DataFrame:
+    if REPORT_FOLDER not in settings.inputs:
+        paths = (settings.inputs[name] for name in REPORT_TABLES)
+        return clean_reports(ReportTables(*map(spark.read.parquet, paths)))
+    lines = scan_text_files(spark, settings.inputs[REPORT_FOLDER], "*.txt*")
+    # The folder may be a quarter folder itself, whose name then belongs to the files' paths.
+    home = posixpath.basename(settings.inputs[REPORT_FOLDER].rstrip("/"))
+    named = lines.withColumn("file_path", F.concat(F.lit(f"{home}/"), "file_path"))
+    return clean_reports(admit_deliveries(named, settings.output_folder, required=True))
+
+
+def _cohort(spark: SparkSession, settings: Settings) -> DataFrame:
+    def read(name: str) -> DataFrame:
+        path = settings.inputs[name]
+        is_transport = path.lower().endswith(".xpt")
+        return read_survey_file(spark, path, name) if is_transport else spark.read.parquet(path)
+
+    return select_cohort(SurveyTables(*map(read, SURVEY_TABLES)))
+
+
+def _enriched(reports: DataFrame, cohort: DataFrame) -> DataFrame:
+    strata = stratum_statistics(reports.withColumn("has_event", has_event(F.col("outc_cod"))))
+    return enrich(banded_participants(cohort), checkpoint(strata))
+
+
+def _logistic(training: DataFrame, enriched: DataFrame) -> DataFrame:
+    experiment = Experiment.of(training, enriched)
+    return experiment.predictions(experiment.fit(LOGISTIC))
+
+
+def _forest(training: DataFrame, enriched: DataFrame) -> DataFrame:
+    experiment = Experiment.of(training, enriched)
+    return experiment.predictions(experiment.fit_with_holdout(FOREST)[0])
+
+
+class Stage(NamedTuple):
+    """A stage is built from the outputs that it ``needs`` or, without any, from the raw inputs."""
+
+    name: str
+    needs: tuple[str, ...]
+    build: Callable[..., DataFrame]
+
+
+STAGES = (
+    Stage("reports", (), _reports),
+    Stage("cohort", (), _cohort),
+    Stage("enriched", ("reports", "cohort"), _enriched),
+    Stage("training", ("enriched",), rebalance),
+    Stage("logistic", ("training", "enriched"), _logistic),
+    Stage("forest", ("training", "enriched"), _forest),
+)
+
+
+def run_study(spark: SparkSession, settings_path: str, stop_after: str | None = None) -> DataFrame:
+    """Run the stages that are not complete yet, and list all that are.
+
+    A stage is kept if it was written in full, for the same input paths and from the current
+    outputs of the stages before it. ``attempt`` tells which start of the study wrote it.
+    """
+    names = [stage.name for stage in STAGES]
+    if stop_after not in (None, *names):
+        raise InputError(f"No stage is called {stop_after}; the stages are {', '.join(names)}")
+    settings = Settings.load(spark, settings_path)
+    require_paths(spark, settings.inputs.values())
+    attempt = outputs.publish(spark, settings.output("starts"), lambda path: None).number
+
+    done: dict[str, outputs.Version] = {}
+    for stage in STAGES:
+        folder = settings.output(stage.name)
+        basis = {name: done[name].number for name in stage.needs} or settings.inputs
+        version = outputs.find_current(spark, folder)
+        if version is None or version.facts.get("basis") != basis:
+            given = [read_csv(spark, settings.output(name)) for name in stage.needs]
+            rows = stage.build(*given) if given else stage.build(spark, settings)
+            version = write_csv(rows, folder, attempt=attempt, basis=basis)
+        done[stage.name] = version
+        if stage.name == stop_after:
+            break
+
+    return union_all(
+        read_csv(spark, version.folder).selectExpr(
+            f"'{name}' AS stage",
+            f"{stage_no} AS stage_no",
+            f"{version.facts['attempt']} AS attempt",
+            "count(*) AS n_rows",
+        )
+        for stage_no, (name, version) in enumerate(done.items(), 1)
+    )

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortrisk.errors import InputError
 from cohortrisk.functions.values import text_sql
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.plans.cohort import CONDITIONS, STUDY_ETHNICITIES, select_cohort
-from cohortrisk.sources.tables import SurveyTables
-from cohortrisk.sources.transport import decode_numbers
+from cohortrisk.sources.archive import scan_binary_files
+from cohortrisk.sources.tables import SURVEY_TABLES, SurveyTables
+from cohortrisk.sources.transport import decode_numbers, describe_files
 
 # The three files of a batch, and the variables that each has to have.
 REQUIRED_VARIABLES = {
@@ -18,6 +20,7 @@ REQUIRED_VARIABLES = {
     "RXQ.xpt": ("SEQN", "RXQ050"),
 }
 _CONDITIONS_FILE = "MCQ.xpt"
+_NUMERIC_NAMES = "filter(variables, v -> v.numeric).name"
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 _BATCH = f"left(file_path, length(file_path) - length({_FILE_NAME}) - 1)"
 
@@ -32,7 +35,7 @@ def _inspect_batches(described: DataFrame) -> DataFrame:
         f"{_BATCH} AS batch",
         f"{_FILE_NAME} AS name",
         f"CASE {_FILE_NAME} {cases} END AS required",
-        "filter(variables, v -> v.numeric).name AS numeric",
+        f"{_NUMERIC_NAMES} AS numeric",
         "length(file_bytes) AS n_bytes",
     )
     return files.groupBy("batch").agg(
@@ -68,29 +71,44 @@ def batch_report(described: DataFrame) -> DataFrame:
     )
 
 
-def _survey_table(described: DataFrame, file_name: str) -> DataFrame:
-    """The records of all files of one name that have a whole number as their participant key."""
+def _wanted_variables(file_name: str) -> list[str]:
     optional = [c.variable for c in CONDITIONS] if file_name == _CONDITIONS_FILE else []
-    files = described.where(f"{_FILE_NAME} = '{file_name}'")
-    return (
-        decode_numbers(files, [*REQUIRED_VARIABLES[file_name], *optional])
-        .withColumns(
-            {
-                "batch": F.expr(_BATCH),
-                "row_id": F.col("record_no"),
-                "seqn": F.expr("IF(seqn = rint(seqn), try_cast(seqn AS BIGINT), NULL)"),
-            }
-        )
-        .where("seqn IS NOT NULL")
-    )
+    return [*REQUIRED_VARIABLES[file_name], *optional]
+
+
+def _survey_rows(described: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Records in the shape of a survey table: those with a whole number as participant key."""
+    keys = {
+        "batch": F.expr(_BATCH),
+        "row_id": F.col("record_no"),
+        "seqn": F.expr("IF(seqn = rint(seqn), try_cast(seqn AS BIGINT), NULL)"),
+    }
+    return decode_numbers(described, variables).withColumns(keys).where("seqn IS NOT NULL")
+
+
+def read_survey_file(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One transport file, under any name, as the survey table ``table``."""
+    described = describe_files(scan_binary_files(spark, path))
+    header = described.selectExpr("problem", f"{_NUMERIC_NAMES} AS names").first()
+    if header is None or header.problem:
+        raise InputError(f"Cannot read {path}: {header.problem if header else 'it is empty'}")
+    file_name = dict(zip(SURVEY_TABLES, REQUIRED_VARIABLES, strict=True))[table]
+    present = [name for name in _wanted_variables(file_name) if name in header.names]
+    absent = [name for name in REQUIRED_VARIABLES[file_name] if name not in present]
+    if absent:
+        raise InputError(f"{path} lacks required variables: {', '.join(absent)}")
+    return _survey_rows(described, present)
 
 
 def cohort_per_batch(
     described: DataFrame, ethnicities: Sequence[int] | None = STUDY_ETHNICITIES
 ) -> DataFrame:
     """The cohort of every usable batch. A condition that a batch did not ask about is null."""
-    tables = SurveyTables(*(_survey_table(described, name) for name in REQUIRED_VARIABLES))
-    cohort = select_cohort(tables, ethnicities, by=["batch"])
+    tables = (
+        _survey_rows(described.where(f"{_FILE_NAME} = '{name}'"), _wanted_variables(name))
+        for name in REQUIRED_VARIABLES
+    )
+    cohort = select_cohort(SurveyTables(*tables), ethnicities, by=["batch"])
     usable = Lookup.of(_inspect_batches(described).where("status = 'usable'"), ["batch"], "n_bytes")
     if_asked = {
         c.name: F.expr(f"IF(array_contains(asked, '{c.variable}'), {c.name}, NULL)")

@@ -1,12 +1,15 @@
 """Starting a Spark session, reading its settings and keeping it busy."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -37,6 +40,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows, such as a model's coefficients, as a table that needs no Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    table = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return table.coalesce(1)
+
+
+def names_table(spark: SparkSession, names: Iterable[str], column: str) -> DataFrame:
+    """Names as a one-column table, for reports that list each of them even without data."""
+    return small_table(spark, ((name,) for name in names), f"{column} string")
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order.
 

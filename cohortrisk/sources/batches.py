@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortrisk.errors import InputError
 from cohortrisk.operators.keyed import first_per_key
+from cohortrisk.session import small_table
 from cohortrisk.sources import outputs
 
 COMPACT_AFTER = 20
 
+Batch = str | int
+
 
 class BatchTable:
     """Parquet batches under one folder, labelled by quarter or by micro-batch number.
@@ -24,21 +27,24 @@ class BatchTable:
         self,
         spark: SparkSession,
         folder: str,
+        schema: str,
         keys: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER,
     ):
         self._spark = spark
         self._folder = folder
+        self._columns = StructType.fromDDL(schema).names
+        self._stored_schema = f"{schema}, _version int"
         self._keys = list(keys)
         self._compact_after = compact_after
         self._versions = list(outputs.history(spark, folder))[::-1]
 
     @property
-    def batches(self) -> list[str | int]:
+    def batches(self) -> list[Batch]:
         """The labels of the stored batches, in the order in which they were added."""
         return [version.facts["batch"] for version in self._additions()]
 
-    def add(self, batch: str | int, rows: DataFrame) -> None:
+    def add(self, batch: Batch, rows: DataFrame) -> None:
         """Store a batch, unless one with this label is stored already."""
         if batch in self.batches:
             return
@@ -46,35 +52,40 @@ class BatchTable:
         if self._keys and len(self._live(batch)) > self._compact_after:
             self._write(self.read(), batch=batch, compacted=True)
 
-    def read(self, through: str | int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the batch ``through``."""
+    def read(self, columns: Sequence[str] = (), through: Batch | None = None) -> DataFrame:
+        """The table, or some of its columns, as it is now or was after the batch ``through``."""
+        columns = list(columns or self._columns)
         live = self._live(through)
         rows = self._scan(live)
         if self._keys and len(live) > 1:
-            rows = first_per_key(rows, self._keys, -F.col("_version")).select(*rows.columns)
-        return rows.drop("_version")
+            needed = rows.select(*dict.fromkeys([*self._keys, *columns, "_version"]))
+            rows = first_per_key(needed, self._keys, -F.col("_version"))
+        return rows.select(*columns)
 
-    def changes(self, batch: str | int | None = None) -> DataFrame:
+    def changes(self, batch: Batch | None = None) -> DataFrame:
         """The rows as they were added: those of all batches, or of one."""
-        added = [v for v in self._additions() if batch in (None, v.facts["batch"])]
+        added = [version for version in self._additions() if batch in (None, version.facts["batch"])]
         return self._scan(added).drop("_version")
 
     def _additions(self) -> list[outputs.Version]:
         return [version for version in self._versions if not version.facts["compacted"]]
 
-    def _live(self, through: str | int | None) -> list[outputs.Version]:
+    def _live(self, through: Batch | None) -> list[outputs.Version]:
         live = []
         for version in self._versions:
-            live = [version] if version.facts["compacted"] else [*live, version]
+            if version.facts["compacted"]:
+                live.clear()
+            live.append(version)
             if version.facts["batch"] == through:
                 break
         return live
 
     def _scan(self, versions: list[outputs.Version]) -> DataFrame:
         if not versions:
-            raise InputError(f"No batch has been stored at {self._folder}")
-        return self._spark.read.schema(versions[-1].schema).parquet(*(v.path for v in versions))
+            return small_table(self._spark, [], self._stored_schema)
+        reader = self._spark.read.schema(self._stored_schema)
+        return reader.parquet(*(version.path for version in versions))
 
     def _write(self, rows: DataFrame, **facts) -> None:
-        stamped = rows.withColumn("_version", F.lit(len(self._versions)))
+        stamped = rows.select(*self._columns, F.lit(len(self._versions)).alias("_version"))
         self._versions.append(outputs.write_table(stamped, self._folder, **facts))
