@@ -10,7 +10,8 @@ WITH named AS (
     QUALIFY row_number() OVER (PARTITION BY seqn ORDER BY row_id) = 1
 ), weighted AS (
     SELECT participant_id,
-           coalesce(nullif(COLUMNS(* EXCLUDE participant_id), 'NaN'::DOUBLE), 0) AS '\0',
+           CASE WHEN NOT isnan(COLUMNS(* EXCLUDE participant_id))
+                THEN COLUMNS(* EXCLUDE participant_id) ELSE 0 END AS '\0',
            list_value(*COLUMNS(* EXCLUDE participant_id)) AS answers,
            [1, 1, 1, 1, 1, 2, 2, 2, 3, 3, 2, 1, 2, 2, 3, 3] AS weights
     FROM named

@@ -107,20 +107,21 @@ def _forest(training: DataFrame, enriched: DataFrame) -> DataFrame:
 
 
 class Stage(NamedTuple):
-    """A stage is built from the outputs that it ``needs`` or, without any, from the raw inputs."""
+    """A stage is built from the earlier stages that it ``needs``, or else from raw ``inputs``."""
 
     name: str
-    needs: tuple[str, ...]
     build: Callable[..., DataFrame]
+    needs: tuple[str, ...] = ()
+    inputs: tuple[str, ...] = ()
 
 
 STAGES = (
-    Stage("reports", (), _reports),
-    Stage("cohort", (), _cohort),
-    Stage("enriched", ("reports", "cohort"), _enriched),
-    Stage("training", ("enriched",), rebalance),
-    Stage("logistic", ("training", "enriched"), _logistic),
-    Stage("forest", ("training", "enriched"), _forest),
+    Stage("reports", _reports, inputs=(*REPORT_TABLES, REPORT_FOLDER)),
+    Stage("cohort", _cohort, inputs=SURVEY_TABLES),
+    Stage("enriched", _enriched, needs=("reports", "cohort")),
+    Stage("training", rebalance, needs=("enriched",)),
+    Stage("logistic", _logistic, needs=("training", "enriched")),
+    Stage("forest", _forest, needs=("training", "enriched")),
 )
 
 
@@ -140,7 +141,8 @@ def run_study(spark: SparkSession, settings_path: str, stop_after: str | None =
     done: dict[str, outputs.Version] = {}
     for stage in STAGES:
         folder = settings.output(stage.name)
-        basis = {name: done[name].number for name in stage.needs} or settings.inputs
+        basis = {name: done[name].number for name in stage.needs}
+        basis |= {name: settings.inputs.get(name) for name in stage.inputs}
         version = outputs.find_current(spark, folder)
         if version is None or version.facts.get("basis") != basis:
             given = [read_csv(spark, settings.output(name)) for name in stage.needs]

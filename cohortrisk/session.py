@@ -12,19 +12,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share their first steps, whose generated classes outnumber the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. Every job also runs under a session of your own."""
-    builder = SparkSession.builder.appName("cohortrisk").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("cohortrisk")
+    builder = builder.config(map=_SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

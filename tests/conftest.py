@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cohortrisk.session import start_session
+from tests.builders import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -52,3 +53,13 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

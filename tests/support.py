@@ -1,15 +1,18 @@
-"""Comparing results, and running the jobs' SQL statements."""
+"""Comparing results, running the jobs' SQL statements and staging failures."""
 
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortrisk.jobs import sql
+from cohortrisk.sources import filesystem
 
 
 def run_sql(name: str, data_dir: str, reports_where: str = "true") -> pa.Table:
@@ -66,3 +69,24 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_partition(rows: DataFrame) -> int:
+    sizes = rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
+    return max(size for _, size in sizes.collect())
+
+
+class Interrupted(Exception):
+    """A failure staged by a test."""
+
+
+def interrupted_at(path_part: str):
+    """A context in which matching outputs get their data but are never marked complete."""
+    write_text = filesystem.write_text
+
+    def write_unless_matching(spark, path: str, text: str) -> None:
+        if path_part in path:
+            raise Interrupted(path)
+        write_text(spark, path, text)
+
+    return mock.patch.object(filesystem, "write_text", write_unless_matching)
