@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 from cohortrisk.errors import InputError, SettingsError
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.jobs.inputs import job_folder
-from cohortrisk.plans.study import STAGES, run_study
 from cohortrisk.session import start_session
 from cohortrisk.sources.outputs import write_table
+from cohortrisk.study import STAGES, run_study
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
 
     study = commands.add_parser("study", help="run or resume the whole study")
     study.add_argument("settings", help="JSON file that names the inputs and the output folder")
-    study.add_argument("--stop-after", choices=[stage.name for stage in STAGES])
+    study.add_argument("--stop-after", choices=STAGES)
     return parser
 
 

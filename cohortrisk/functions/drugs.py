@@ -12,13 +12,18 @@ HIGH_RISK_SHARE = 0.010592
 EVENT_CODES = ("HO", "OT")
 LIST_SEPARATOR = ", "
 
-# Java's own word class leaves out fractions such as ½ and takes in combining marks.
-_WORD = r"\p{L}\p{N}_"
+# Java's own word class leaves out fractions such as ½ and takes in combining marks. Naming one
+# letter beyond U+FFFF makes Java's look-behind step over whole characters and not their halves.
+_WORD = r"\p{L}\p{N}_" + "\U00010000"
 _SPACE = r"\p{IsWhite_Space}"
 _JOINERS = rf"[/\\]|and(?<![{_WORD}]and)(?![{_WORD}])|&(?<=[{_WORD}]&)(?=[{_WORD}])"
 _PUNCTUATION = rf"[^{_WORD}{_SPACE},]+"
-# Most names are plain words, which need nothing beyond lower case.
-_TIDY = r"\A[a-z0-9]++(?: [a-z0-9]++)?\z"
+# Most names are plain words with single spaces or slashes between them, and take a short cut.
+_PLAIN_WORDS = r"\A(?:(?!and\b)[a-z0-9]++[ /\\]?)++\z"
+
+
+def _separate_at(text: Column, character: str) -> Column:
+    return F.replace(text, F.lit(character), F.lit(LIST_SEPARATOR))
 
 
 def normalize_drug_name(name: Column) -> Column:
@@ -30,9 +35,9 @@ def normalize_drug_name(name: Column) -> Column:
     """
     lowered = F.lower(name)
     listed = F.regexp_replace(F.regexp_replace(lowered, _JOINERS, ","), _PUNCTUATION, "")
-    spaced = F.regexp_replace(F.replace(listed, F.lit(","), F.lit(", ")), f"{_SPACE}+", " ")
-    tidy = lowered.rlike(_TIDY) & ~lowered.contains("and")
-    return F.when(tidy, lowered).otherwise(F.trim(spaced))
+    spaced = F.regexp_replace(_separate_at(listed, ","), f"{_SPACE}+", " ")
+    plain = _separate_at(_separate_at(lowered, "/"), "\\")
+    return F.trim(F.when(lowered.rlike(_PLAIN_WORDS), plain).otherwise(spaced))
 
 
 def drug_list(raw_names: Column) -> Column:
@@ -41,16 +46,6 @@ def drug_list(raw_names: Column) -> Column:
     return F.array_join(F.array_distinct(names), LIST_SEPARATOR)
 
 
-def drug_tokens(drugs: Column) -> Column:
-    """The trimmed pieces of a drug list. Empty and repeated pieces stay."""
-    return F.transform(F.split(drugs, ","), lambda piece: F.trim(piece))
-
-
-def distinct_drugs(drugs: Column) -> Column:
-    """The tokens of a drug list without empty and repeated ones."""
-    return F.array_remove(F.array_distinct(drug_tokens(drugs)), "")
-
-
 def token_count(drugs: Column) -> Column:
     """The number of pieces in a drug list; an empty list has one empty piece."""
     return F.array_size(F.split(drugs, ",")).cast("long")

@@ -1,5 +1,7 @@
 """Raw values to typed ones. Null is the only form of "missing" past this point."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,14 +52,17 @@ def present_sql(value: str, data_type: str = "string") -> str:
     return value
 
 
-def missing_to_null(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Replace missing markers and NaN with null in every column but those in ``keep``."""
-    return rows.selectExpr(
-        *(
-            quoted(name) if name in keep else f"{present_sql(quoted(name), kind)} AS {quoted(name)}"
-            for name, kind in rows.dtypes
-        )
-    )
+def missing_to_null(
+    rows: DataFrame, columns: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Select some or all columns with markers and NaN as null, except in those to ``keep``."""
+    types = dict(rows.dtypes)
+
+    def cleaned(name: str) -> str:
+        value = quoted(name)
+        return value if name in keep else f"{present_sql(value, types[name])} AS {value}"
+
+    return rows.selectExpr(*map(cleaned, columns or types))
 
 
 def parse_number(text: Column) -> Column:
@@ -83,6 +88,15 @@ def decode(code: Column, meanings: dict) -> Column:
     return result
 
 
+def names_by_kind(kind: str, names: dict[str, Sequence[str]]) -> Column:
+    """The array of names listed for a row's value in the column ``kind``, or else null."""
+    cases = (
+        f"WHEN {text_sql(value)} THEN array({', '.join(map(text_sql, listed))})"
+        for value, listed in names.items()
+    )
+    return F.expr(f"CASE {quoted(kind)} {' '.join(cases)} END")
+
+
 def clip(value: Column, low: float = 0.0, high: float = 1.0) -> Column:
     """Clamp to a range. Null stays null, which ``least`` and ``greatest`` would not respect."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -18,9 +18,11 @@ from cohortrisk.jobs import (
     training,
 )
 
+_MODULES = (reports, drugs, cohort, risk, training, profiling, models, files, resumable, streams)
+
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in (reports, drugs, cohort, risk, training, profiling, models, files, resumable, streams)
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }

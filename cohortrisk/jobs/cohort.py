@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.jobs.inputs import export, job_folder, load_cohort
-from cohortrisk.plans import cohort, exploration
+from cohortrisk.plans import cohort, exploration, prevalence
 from cohortrisk.sources.tables import load_survey_tables, load_table
 
 
@@ -34,6 +34,14 @@ def survey_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each condition is in each ethnic group, with the survey's sampling weights.
+
+    The study counts every participant once. This shows how far that is from the population.
+    """
+    return prevalence.condition_prevalence(load_survey_tables(spark, data_dir))
+
+
 def cohort_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's imbalance: its share in each age group and polypharmacy band."""
     return exploration.band_shares(cohort.with_prescription_band(load_cohort(spark, data_dir)))

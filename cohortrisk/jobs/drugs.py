@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortrisk.jobs.inputs import load_outlines
-from cohortrisk.plans import drugs
-from cohortrisk.plans.reports import mention_shares, report_outlines
+from cohortrisk.plans import drugs, reactions
+from cohortrisk.plans.mentions import mention_shares, report_mentions
 from cohortrisk.sources.tables import load_report_tables, load_table
 
 
@@ -15,33 +14,50 @@ def normalize_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_mention_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug score table: each token's share of all drug mentions in the cleaned reports."""
-    return mention_shares(report_outlines(load_report_tables(spark, data_dir))).table
+    return mention_shares(report_mentions(load_report_tables(spark, data_dir))).table
 
 
 def flagged_drug_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug lists that the adjusted statistics exclude, and how many reports each removes."""
-    return drugs.flagged_lists(load_outlines(spark, data_dir))
+    return drugs.flagged_lists(load_report_tables(spark, data_dir))
 
 
 def drug_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's frequency-based score beside the share of its reports that were serious."""
-    return drugs.event_rates(load_outlines(spark, data_dir))
+    return drugs.event_rates(load_report_tables(spark, data_dir))
 
 
 def top_drugs_per_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five drugs mentioned most in each stratum, which drive its mean drug score."""
-    return drugs.top_per_stratum(report_outlines(load_report_tables(spark, data_dir)))
+    return drugs.top_per_stratum(load_report_tables(spark, data_dir))
 
 
 def top_reactions_per_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five reactions reported most often with each drug."""
-    tables = load_report_tables(spark, data_dir)
-    return drugs.top_reactions(report_outlines(tables), tables.reac)
+    return reactions.top_reactions(load_report_tables(spark, data_dir))
+
+
+def drug_reaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reactions that are reported with a drug out of proportion, and so deserve a review.
+
+    A drug's most frequent reactions are mostly those that are frequent everywhere. This sets
+    each pair against all other cleaned reports instead.
+    """
+    return reactions.disproportionality(load_report_tables(spark, data_dir))
 
 
 def drug_count_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reports drop a polypharmacy band once repeated and empty tokens are not counted."""
-    return drugs.band_moves(report_outlines(load_report_tables(spark, data_dir)))
+    return drugs.distinct_drug_moves(load_report_tables(spark, data_dir))
+
+
+def ingredient_count_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reports change their polypharmacy band when active ingredients are counted.
+
+    The study counts names, so two strengths of one drug count twice and a branded combination
+    counts once.
+    """
+    return drugs.ingredient_moves(load_report_tables(spark, data_dir))
 
 
 def approx_frequent_drugs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from cohortrisk.plans.reports import clean_reports
 from cohortrisk.sources.archive import restore_binary_files, restore_text_files
 from cohortrisk.sources.csv import write_csv
 from cohortrisk.sources.outputs import write_table
-from cohortrisk.sources.report_files import index_files, malformed_lines, parse_lines
+from cohortrisk.sources.report_files import index_files, malformed_lines, parse_lines, spread_lines
 from cohortrisk.sources.tables import load_table
 from cohortrisk.sources.transport import decode_values, describe_files
-from cohortrisk.workspace import checkpoint, materialize
+from cohortrisk.workspace import checkpoint
 
 
 def read_report_files(
@@ -23,10 +23,11 @@ def read_report_files(
     Stores malformed lines in ``quarantine``.
     """
     lines = load_table(spark, data_dir, "report_lines")
-    parsed = parse_lines(lines, index_files(lines))
+    parsed = parse_lines(spread_lines(lines), index_files(lines))
     folder = job_folder(spark, output_dir, "read_report_files")
     write_table(malformed_lines(parsed), f"{folder}/quarantine")
-    return parsed.select("file_path", "line_no", "file_kind", "quarter_id", "status", "field_values")
+    origin = ("file_path", "line_no", "file_kind", "quarter_id")
+    return parsed.select(*origin, "status", "field_values")
 
 
 def check_report_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def load_drug_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     lines = load_table(spark, data_dir, "report_lines")
     files = checkpoint(index_files(lines).where("file_kind = 'DRUG'"))
-    parsed = parse_lines(lines, files)
+    parsed = parse_lines(spread_lines(lines), files)
     quarters = quarters_in(files)
     folder = job_folder(spark, output_dir, "load_drug_files")
     deliveries.load_quarters(parsed, "DRUG", quarters, folder)
@@ -70,15 +71,16 @@ def read_survey_files(
 
     Stores the files that cannot be read, with the reason, in ``unreadable_files``.
     """
-    described = describe_files(load_table(spark, data_dir, "survey_files"))
-    unreadable = described.where("problem IS NOT NULL").select("file_path", "problem")
+    files = load_table(spark, data_dir, "survey_files")
+    unreadable = describe_files(files).where("problem IS NOT NULL").select("file_path", "problem")
     write_csv(unreadable, f"{job_folder(spark, output_dir, 'read_survey_files')}/unreadable_files")
-    return decode_values(described)
+    return decode_values(files)
 
 
 def check_survey_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch of survey files is usable, and which conditions it would lose."""
-    return survey_batches.batch_report(describe_files(load_table(spark, data_dir, "survey_files")))
+    batches = survey_batches.inspect_batches(load_table(spark, data_dir, "survey_files"))
+    return survey_batches.batch_report(batches)
 
 
 def build_cohort_from_files(
@@ -90,8 +92,9 @@ def build_cohort_from_files(
     and ``skipped_batches``.
     """
     folder = job_folder(spark, output_dir, "build_cohort_from_files")
-    files = restore_binary_files(load_table(spark, data_dir, "survey_files"), f"{folder}/deliveries")
-    described = materialize(describe_files(files))
-    skipped = survey_batches.batch_report(described).where("status != 'usable'")
+    archived = load_table(spark, data_dir, "survey_files")
+    files = restore_binary_files(archived, f"{folder}/deliveries")
+    batches = checkpoint(survey_batches.inspect_batches(files))
+    skipped = survey_batches.batch_report(batches).where("status != 'usable'")
     write_csv(skipped, f"{folder}/skipped_batches")
-    return export(survey_batches.cohort_per_batch(described), f"{folder}/cohort")
+    return export(survey_batches.cohort_per_batch(files, batches), f"{folder}/cohort")

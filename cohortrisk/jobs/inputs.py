@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.plans.cohort import select_cohort
 from cohortrisk.plans.labelling import banded_participants, enrich
-from cohortrisk.plans.reports import report_outlines, scored_outlines
+from cohortrisk.plans.mentions import scored_reports
 from cohortrisk.plans.strata import stratum_statistics
 from cohortrisk.session import in_parallel
 from cohortrisk.sources.csv import write_csv
 from cohortrisk.sources.tables import SurveyTables, load_report_tables, load_survey_tables
-from cohortrisk.workspace import checkpoint, materialize, new_folder
+from cohortrisk.workspace import checkpoint, checkpoint_summary, new_folder
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -21,18 +21,13 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 def export(rows: DataFrame, folder: str, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Compute a result once, store some or all of its columns as CSV, and return it."""
-    rows = materialize(rows)
+    rows = checkpoint(rows)
     write_csv(rows.select(*columns), folder)
     return rows
 
 
-def load_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned reports' strata, drug lists and events, ready to be read more than once."""
-    return materialize(report_outlines(load_report_tables(spark, data_dir)))
-
-
 def load_strata(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stratum_statistics(scored_outlines(load_report_tables(spark, data_dir)))
+    return stratum_statistics(scored_reports(load_report_tables(spark, data_dir)))
 
 
 def load_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +47,7 @@ def load_both_sources(
     return in_parallel(
         spark,
         lambda: participants(load_survey_tables(spark, data_dir)),
-        lambda: checkpoint(load_strata(spark, data_dir)),
+        lambda: checkpoint_summary(load_strata(spark, data_dir)),
     )
 
 

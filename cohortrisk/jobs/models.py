@@ -21,7 +21,7 @@ from cohortrisk.plans import training
 from cohortrisk.plans.labelling import FEATURES, LABEL
 from cohortrisk.session import in_parallel
 from cohortrisk.sources.csv import write_csvs
-from cohortrisk.workspace import checkpoint
+from cohortrisk.workspace import checkpoint, checkpoint_summary
 
 
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
@@ -36,15 +36,20 @@ def _stored_predictions(experiment: Experiment, classifier: Classifier, folder:
 
 def _validate_participants(folds: DataFrame, learner: Learner) -> tuple[DataFrame, DataFrame]:
     """Each participant's out-of-fold prediction, and the confusion counts of each fold."""
+    folds = checkpoint(folds)
     validated = cross_validate(folds, learner, Standardizer.fit(folds, FEATURES))
-    counts = metrics.confusion_counts(validated, LABEL, PREDICTION, ["fold"], WEIGHT)
-    predicted = out_of_fold_predictions(folds, validated, FEATURES)
-    return predicted.select("participant_id", "fold", LABEL, PREDICTION), checkpoint(counts)
+    cells = metrics.confusion_counts(validated, LABEL, PREDICTION, ["fold"], WEIGHT)
+    predicted, counts = in_parallel(
+        folds.sparkSession,
+        lambda: out_of_fold_predictions(folds, validated, FEATURES),
+        lambda: checkpoint_summary(cells),
+    )
+    return predicted.select("participant_id", "fold", LABEL, PREDICTION), counts
 
 
 def _baseline_counts(labelled: DataFrame, *by: str) -> DataFrame:
     guessed = training.with_baseline_prediction(labelled)
-    return metrics.confusion_counts(guessed, LABEL, PREDICTION, by)
+    return checkpoint_summary(metrics.confusion_counts(guessed, LABEL, PREDICTION, by))
 
 
 def evaluate_logistic(
@@ -71,7 +76,7 @@ def evaluate_forest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def evaluate_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' predictions for participants held out before rebalancing and scaling."""
-    folds = training.participant_folds(load_enriched(spark, data_dir))
+    folds = checkpoint(training.participant_folds(load_enriched(spark, data_dir)))
     held_out = F.col("fold") == N_FOLDS
     experiment = Experiment.of(training.rebalance(folds.where(~held_out)), folds.where(held_out))
 
@@ -113,9 +118,9 @@ def logistic_cross_validation(
     Stores each fold's ``class_reports`` and ``confusion_matrices``.
     """
     rows = training.complete_rows(load_enriched(spark, data_dir))
-    key = ["participant_id"]
-    folds = with_shuffled_folds(rows.select(*key, *FEATURES, LABEL), key, [LABEL])
-    predicted, counts = _validate_participants(folds, Logistic(max_iterations=STRATIFIED_ITERATIONS))
+    folds = with_shuffled_folds(rows, training.PARTICIPANT_KEY, [LABEL])
+    learner = Logistic(max_iterations=STRATIFIED_ITERATIONS)
+    predicted, counts = _validate_participants(folds, learner)
     tables = {
         "class_reports": metrics.with_averages(metrics.class_report(counts, ["fold"]), ["fold"]),
         "confusion_matrices": metrics.confusion_matrix(counts, ["fold"]),

@@ -1,5 +1,7 @@
 """Profiles of the raw tables, and the exploratory study of the labelled cohort."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +26,15 @@ from cohortrisk.sources.tables import REPORT_TABLES, SURVEY_TABLES, load_table,
 from cohortrisk.workspace import checkpoint
 
 
-def _by_table(profiles: dict[str, DataFrame]) -> DataFrame:
-    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items())
-    return union_all(named)
+def _by_table(tables: dict[str, DataFrame], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return union_all(
+        profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+    )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, row count and filled count of every column in the seven raw tables."""
-    tables = load_tables(spark, data_dir, (*REPORT_TABLES, *SURVEY_TABLES))
-    return _by_table({name: fill_counts(rows) for name, rows in tables.items()})
+    return _by_table(load_tables(spark, data_dir, (*REPORT_TABLES, *SURVEY_TABLES)), fill_counts)
 
 
 def survey_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def survey_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_survey_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every survey variable, for when exact ones cost too much."""
     tables = load_tables(spark, data_dir, SURVEY_TABLES)
-    return _by_table({name: approximate_quartiles(t, double_columns(t)) for name, t in tables.items()})
+    return _by_table(tables, lambda rows: approximate_quartiles(rows, double_columns(rows)))
 
 
 def survey_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +78,7 @@ def risk_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Participants on a 20 by 20 grid for each pair of four variables, in place of scatter plots."""
+    """Participants on a 20 by 20 grid for each pair of four variables: binned scatter plots."""
     return exploration.participant_grid(load_enriched(spark, data_dir))
 
 

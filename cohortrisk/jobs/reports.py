@@ -59,6 +59,14 @@ def report_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.link_audit(load_report_tables(spark, data_dir))
 
 
+def suspected_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that repeat an earlier one under a new case id, going by outside case numbers.
+
+    Cleaning merges only the versions of one case id, so these are counted twice in the strata.
+    """
+    return quality.duplicate_cases(load_table(spark, data_dir, "report_demo"))
+
+
 def report_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported ages and weights that are box-plot outliers for their unit."""
     return quality.value_outliers(load_table(spark, data_dir, "report_demo"))

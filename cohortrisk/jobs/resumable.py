@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.jobs.inputs import job_folder
 from cohortrisk.plans.incremental import CaseStore, ReportStore, quarters_in
-from cohortrisk.plans.study import run_study
 from cohortrisk.sources import filesystem
 from cohortrisk.sources.tables import (
     REPORT_TABLES,
@@ -16,6 +15,7 @@ from cohortrisk.sources.tables import (
     load_table,
     table_path,
 )
+from cohortrisk.study import run_study
 
 
 def upsert_case_versions(
@@ -42,7 +42,7 @@ def run_risk_study(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The study from raw tables to scored participants, in two starts; lists its stages.
 
     The first start stops once the cohort is labelled, and the second resumes from the stored
-    outputs. To run from a settings file of your own, see ``plans.study.run_study``.
+    outputs. To run from a settings file of your own, see ``cohortrisk.study.run_study``.
     """
     data_dir = filesystem.qualified(spark, str(data_dir))
     inputs = {name: table_path(data_dir, name) for name in (*REPORT_TABLES, *SURVEY_TABLES)}

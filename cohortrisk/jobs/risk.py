@@ -6,7 +6,7 @@ from cohortrisk.functions.bands import STRATUM
 from cohortrisk.jobs.inputs import job_folder, load_both_sources, load_enriched, load_strata
 from cohortrisk.plans import labelling, strata
 from cohortrisk.plans.cohort import select_cohort
-from cohortrisk.plans.reports import scored_outlines
+from cohortrisk.plans.mentions import per_report, report_mentions, scored_reports
 from cohortrisk.sources.csv import write_csv
 from cohortrisk.sources.tables import SurveyTables, load_report_tables
 
@@ -25,16 +25,22 @@ def adjusted_stratum_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining.select(*STRATUM, "n_reports", *_ADJUSTED)
 
 
+def stratum_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stratum's event rate with a 95% interval, and whether it stands out from the rest."""
+    reports = per_report(report_mentions(load_report_tables(spark, data_dir)))
+    return strata.rate_intervals(reports)
+
+
 def quarterly_stratum_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stratum statistics of each quarter taken on its own, to compare them over time."""
     by = ["quarter_id"]
-    reports = scored_outlines(load_report_tables(spark, data_dir), by)
+    reports = scored_reports(load_report_tables(spark, data_dir), by)
     return strata.stratum_statistics(reports, by).select(*by, *STRATUM, *_PLAIN)
 
 
 def exclusion_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stratum statistics depend on the drug score above which reports are excluded."""
-    return strata.threshold_sweep(scored_outlines(load_report_tables(spark, data_dir)))
+    return strata.threshold_sweep(scored_reports(load_report_tables(spark, data_dir)))
 
 
 def attach_strata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH classes AS (
-    SELECT list_distinct(list(actual_risk) || list(predicted_risk)) AS names FROM baseline_predictions
+    SELECT list_distinct(list(actual_risk) || list(predicted_risk)) AS names
+    FROM baseline_predictions
 ), cells AS (
     SELECT actual_risk, unnest(names) AS predicted_risk
     FROM (SELECT unnest(names) AS actual_risk, names FROM classes)

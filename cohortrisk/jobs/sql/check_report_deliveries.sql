@@ -1,7 +1,8 @@
 WITH expected AS (
     SELECT folder,
            unnest(['DEMO', 'DRUG', 'REAC', 'OUTC']) AS file_kind,
-           unnest([['primaryid', 'caseid', 'caseversion', 'i_f_code', 'mfr_dt', 'init_fda_dt', 'fda_dt',
+           unnest([['primaryid', 'caseid', 'caseversion', 'i_f_code',
+                    'mfr_dt', 'init_fda_dt', 'fda_dt',
                     'auth_num', 'mfr_num', 'mfr_sndr', 'lit_ref', 'age', 'age_grp', 'e_sub', 'wt',
                     'wt_cod', 'to_mfr', 'occp_cod', 'reporter_country', 'occr_country'],
                    ['primaryid', 'drugname', 'role_cod', 'route', 'dose_vbm'],

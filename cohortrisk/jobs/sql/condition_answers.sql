@@ -17,6 +17,6 @@ WITH named AS (
     FROM named
 )
 SELECT * EXCLUDE (answers, weights),
-       list_sum([CASE WHEN a = 2 THEN weights[i] ELSE 0 END FOR a, i IN answers])::BIGINT AS health_score,
-       list_sum([CASE WHEN a = 1 THEN weights[i] ELSE 0 END FOR a, i IN answers])::BIGINT AS yes_score
+       list_sum([if(a = 2, weights[i], 0) FOR a, i IN answers])::BIGINT AS health_score,
+       list_sum([if(a = 1, weights[i], 0) FOR a, i IN answers])::BIGINT AS yes_score
 FROM weighted

@@ -1,18 +1,2 @@
--- A name is cut into alternating runs of word and other characters, so an ampersand with a word
--- character on both sides is a run of its own that is neither first nor last.
-WITH cut AS (
-    SELECT row_id, regexp_extract_all(lower(drugname), '[\pL\pN_]+|[^\pL\pN_]+') AS runs
-    FROM drug_values
-), joined AS (
-    SELECT row_id,
-           array_to_string([CASE WHEN run = 'and' OR (run = '&' AND i > 1 AND i < len(runs))
-                                 THEN ',' ELSE run END FOR run, i IN runs], '') AS name
-    FROM cut
-), spaced AS (
-    SELECT row_id, regexp_replace(translate(name, '/\', ',,'), '[\t-\r\x{85}\pZ]', ' ', 'g') AS name
-    FROM joined
-), stripped AS (
-    SELECT row_id, regexp_replace(name, '[^\pL\pN_ ,]', '', 'g') AS name FROM spaced
-)
-SELECT row_id, trim(regexp_replace(replace(name, ',', ', '), ' +', ' ', 'g'), ' ') AS drugname
-FROM stripped
+SELECT row_id, standard_name AS drugname
+FROM drug_values LEFT JOIN standard_spellings ON raw_name = drugname

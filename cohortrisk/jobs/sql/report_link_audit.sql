@@ -8,7 +8,9 @@ WITH details AS (
     UNION ALL
     SELECT 'report_outc', row_id, quarter_id, primaryid, [caseid, outc_cod] FROM outc_values
 ), numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY table_name, primaryid, content ORDER BY row_id) AS sending
+    SELECT *,
+           row_number() OVER (PARTITION BY table_name, primaryid, content ORDER BY row_id)
+               AS sending
     FROM details
 ), known AS (
     SELECT primaryid, min(quarter_id) AS since FROM demo_values GROUP BY primaryid

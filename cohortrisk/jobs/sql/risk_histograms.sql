@@ -1,6 +1,7 @@
 WITH sized AS (
     SELECT variable_name, minimum, maximum - minimum AS r,
-           greatest(ceil(log2(n_values) + 1), ceil(r * cbrt(n_values) / nullif(2 * (q3 - q1), 0))) AS k
+           greatest(ceil(log2(n_values) + 1),
+                    ceil(r * cbrt(n_values) / nullif(2 * (q3 - q1), 0))) AS k
     FROM enriched_summary
     WHERE variable_name IN
         ('composite_risk', 'health_score', 'ade_likelihood', 'avg_drug_risk', 'confidence')

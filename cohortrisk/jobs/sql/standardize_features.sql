@@ -9,7 +9,8 @@ WITH cells AS (
     WHERE served != fold
     GROUP BY served, feature
 ), scaled AS (
-    SELECT participant_id, fold::INTEGER AS fold, list((x - centre) / deviation ORDER BY feature) AS z
+    SELECT participant_id, fold::INTEGER AS fold,
+           list((x - centre) / deviation ORDER BY feature) AS z
     FROM cells LEFT JOIN figures USING (fold, feature)
     GROUP BY ALL
 )

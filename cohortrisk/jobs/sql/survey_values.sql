@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT 'survey_demo' AS table_name, *
-    FROM survey_demo UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (row_id, seqn))))
+    FROM survey_demo
+    UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(* EXCLUDE (row_id, seqn))))
     UNION ALL
     SELECT 'survey_conditions', *
     FROM survey_conditions

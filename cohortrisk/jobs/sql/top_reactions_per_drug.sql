@@ -10,7 +10,7 @@ WITH held AS (
     GROUP BY ALL
 )
 SELECT token,
-       (row_number() OVER (PARTITION BY token ORDER BY n_reports DESC, pt))::INTEGER AS reaction_rank,
+       (row_number() OVER (PARTITION BY token ORDER BY n_reports DESC, pt))::INT AS reaction_rank,
        pt, n_reports, n_reports / n_holding AS share
 FROM counted
 QUALIFY reaction_rank <= 5

@@ -7,7 +7,7 @@ Each call processes what has arrived and returns the result so far. Given the sa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.jobs.inputs import job_folder, load_both_sources
-from cohortrisk.plans.reports import report_outlines
+from cohortrisk.plans.mentions import per_report, report_mentions
 from cohortrisk.sources.tables import load_report_tables, stream_table
 from cohortrisk.streaming.cases import LatestCases
 from cohortrisk.streaming.drugs import DrugRollUp, DrugShares
@@ -63,7 +63,7 @@ def stream_stratum_event_rates(
     """Each stratum's adverse event rate, updated as outcomes arrive for the cleaned reports."""
     job = StratumEventRates(spark, job_folder(spark, output_dir, "stream_stratum_event_rates"))
     if not job.frozen:
-        job.freeze(report_outlines(load_report_tables(spark, data_dir)))
+        job.freeze(per_report(report_mentions(load_report_tables(spark, data_dir))))
     return job.catch_up(_arrivals(spark, data_dir, "report_outc"))
 
 

@@ -11,11 +11,10 @@ from cohortrisk.operators.scaling import standardize_out_of_fold
 from cohortrisk.operators.splits import N_FOLDS, with_holdout, with_shuffled_folds
 from cohortrisk.plans import exploration, training
 from cohortrisk.plans.labelling import EXPORT_COLUMNS, FEATURES, LABEL
+from cohortrisk.plans.training import PARTICIPANT_KEY as KEY
 from cohortrisk.session import small_table
 from cohortrisk.sources.csv import write_csvs
-from cohortrisk.workspace import materialize
-
-_KEY = ["participant_id"]
+from cohortrisk.workspace import checkpoint
 
 
 def build_training_set(
@@ -44,7 +43,7 @@ def model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = No
     }
     write_csvs(spark, tables, job_folder(spark, output_dir, "model_inputs"))
     features = F.array(*FEATURES).cast("array<double>").alias("features")
-    return complete.select(*_KEY, features, LABEL, class_index(classes).alias("label_index"))
+    return complete.select(*KEY, features, LABEL, class_index(classes).alias("label_index"))
 
 
 def missing_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,40 +54,40 @@ def missing_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features as z-scores, each fold scaled by the figures of the other folds."""
     folds = training.participant_folds(load_enriched(spark, data_dir))
-    return standardize_out_of_fold(folds.select(*_KEY, "fold", *FEATURES), FEATURES, N_FOLDS)
+    return standardize_out_of_fold(folds.select(*KEY, "fold", *FEATURES), FEATURES, N_FOLDS)
 
 
 def jitter_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every participant's scaled features with the noise that rebalancing adds."""
     noisy = training.with_noise(load_enriched(spark, data_dir))
-    return noisy.select(*_KEY, *FEATURES).drop("confidence")
+    return noisy.select(*KEY, *FEATURES).drop("confidence")
 
 
 def resample_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many draws from each polypharmacy band as the moderate band has participants."""
     everyone = cohort.survey_participants(spark, data_dir)
-    members = materialize(everyone.select(*_KEY, "polypharmacy_risk", "age_group", "health_score"))
-    drawn = resample_classes(members, "polypharmacy_risk", _KEY, "Moderate")
-    return drawn.select("polypharmacy_risk", "draw_no", *_KEY, "age_group", "health_score")
+    members = checkpoint(everyone.select(*KEY, "polypharmacy_risk", "age_group", "health_score"))
+    drawn = resample_classes(members, "polypharmacy_risk", KEY, "Moderate")
+    return drawn.select("polypharmacy_risk", "draw_no", *KEY, "age_group", "health_score")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort split at random into training rows and a validation set of exactly a fifth."""
-    return with_holdout(load_cohort(spark, data_dir).select(*_KEY), _KEY)
+    return with_holdout(load_cohort(spark, data_dir).select(*KEY), KEY)
 
 
 def shuffled_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort dealt at random into five folds of equal size."""
-    return with_shuffled_folds(load_cohort(spark, data_dir).select(*_KEY), _KEY)
+    return with_shuffled_folds(load_cohort(spark, data_dir).select(*KEY), KEY)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled participants dealt at random into five folds that keep the class proportions."""
-    labelled = training.complete_rows(load_enriched(spark, data_dir)).select(*_KEY, LABEL)
-    return with_shuffled_folds(labelled, _KEY, [LABEL])
+    labelled = training.complete_rows(load_enriched(spark, data_dir)).select(*KEY, LABEL)
+    return with_shuffled_folds(labelled, KEY, [LABEL])
 
 
 def ordered_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each risk class cut, in order of participant id, into five consecutive folds."""
     folds = training.participant_folds(load_enriched(spark, data_dir))
-    return folds.select(*_KEY, LABEL, "class_index", "fold")
+    return folds.select(*KEY, LABEL, "class_index", "fold")

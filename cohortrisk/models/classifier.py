@@ -23,9 +23,7 @@ from cohortrisk.sources import outputs
 from cohortrisk.workspace import checkpoint
 
 PREDICTION = "predicted_risk"
-_MODEL_TYPES = {
-    kind.__name__: kind for kind in (LogisticRegressionModel, RandomForestClassificationModel)
-}
+_MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
 
 
 def _class_array(classes: Sequence[str]) -> Column:
@@ -72,7 +70,7 @@ class Classifier:
         described = {"ml_attr": {"type": "nominal", "vals": classes}}
         label = class_index(classes).cast("double").alias("label", metadata=described)
         matrix = with_vector(examples.select("*", label), scaler.z_scores())
-        estimator = learner.estimator(sum(sizes.values()), len(scaler.columns))
+        estimator = learner.classifier(sum(sizes.values()), len(scaler.columns))
         return cls(scaler, classes, estimator.fit(matrix))
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -114,7 +112,8 @@ class Classifier:
         """Each feature's share of a forest's decrease in Gini impurity."""
         if self.model is None:
             return ranked_importances(spark, [], [])
-        return ranked_importances(spark, self.scaler.columns, self.model.featureImportances.toArray())
+        shares = self.model.featureImportances.toArray()
+        return ranked_importances(spark, self.scaler.columns, shares)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the output at ``folder`` with the model, its scaling and its classes."""
@@ -123,11 +122,13 @@ class Classifier:
             if self.model is not None:
                 self.model.save(f"{path}/model")
 
+        kinds = (name for name, kind in _MODEL_TYPES.items() if isinstance(self.model, kind))
         facts = {"scaling": self.scaler.figures, "classes": self.classes}
-        outputs.publish(spark, folder, write, model=type(self.model).__name__, **facts)
+        outputs.publish(spark, folder, write, model=next(kinds, None), **facts)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read back what ``save`` last stored."""
         version = outputs.current(spark, folder)
         kind = _MODEL_TYPES.get(version.facts["model"])
         model = kind.load(f"{version.path}/model") if kind else None
@@ -156,7 +157,9 @@ def cross_validate(
     return union_all(in_parallel(rows.sparkSession, *folds))
 
 
-def out_of_fold_predictions(rows: DataFrame, validated: DataFrame, features: Sequence[str]) -> DataFrame:
+def out_of_fold_predictions(
+    rows: DataFrame, validated: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Hand the predictions of ``cross_validate`` back to the rows that it was given."""
     keys = ["fold", *features]
     distinct = validated.groupBy(*keys, PREDICTION).agg(F.sum(WEIGHT).alias("_n_rows"))

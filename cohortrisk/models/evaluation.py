@@ -5,6 +5,7 @@ a function of three of the features, so its scores flatter the models. An ``Expe
 the two tables separately, so that a caller can hold participants out first.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.errors import InputError
+from cohortrisk.functions.randomness import SEED
 from cohortrisk.functions.risk import HIGH, LOW, MODERATE
 from cohortrisk.models.classifier import PREDICTION, Classifier, cross_validate
 from cohortrisk.models.examples import WEIGHT
@@ -29,7 +31,7 @@ from cohortrisk.operators.splits import (
 from cohortrisk.plans.labelling import FEATURES, LABEL
 from cohortrisk.plans.training import TRAINING_KEY, complete_rows, incomplete_rows
 from cohortrisk.session import in_parallel, small_table
-from cohortrisk.workspace import checkpoint, materialize
+from cohortrisk.workspace import checkpoint, checkpoint_summary
 
 LOGISTIC = Logistic()
 FOREST = Forest()
@@ -37,7 +39,7 @@ STRATIFIED_ITERATIONS = 500
 
 _RUN = ("evaluation", "fold")
 _CROSS_VALIDATIONS = ("kfold", "stratified", "cv")
-_PROBABILITY_COLUMNS = {"p_high": HIGH, "p_low": LOW, "p_moderate": MODERATE}
+_PROBABILITIES = {"p_high": HIGH, "p_low": LOW, "p_moderate": MODERATE}
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Evaluation:
 class Experiment:
     """The usable training and test rows, with the scaling and the classes of the former.
 
-    ``set_aside`` counts the rows of each table that lack a feature.
+    ``set_aside`` counts the rows of each table that lack a feature. ``seed`` decides the splits.
     """
 
     training: DataFrame
@@ -60,10 +62,11 @@ class Experiment:
     scaler: Standardizer
     classes: list[str]
     set_aside: DataFrame
+    seed: int
 
     @classmethod
-    def of(cls, rebalanced: DataFrame, labelled: DataFrame) -> Self:
-        rebalanced = materialize(rebalanced.select(*TRAINING_KEY, *FEATURES, LABEL))
+    def of(cls, rebalanced: DataFrame, labelled: DataFrame, seed: int = SEED) -> Self:
+        rebalanced = checkpoint(rebalanced.select(*TRAINING_KEY, *FEATURES, LABEL))
         training = complete_rows(rebalanced)
         scaler, sizes = in_parallel(
             training.sparkSession,
@@ -74,7 +77,7 @@ class Experiment:
             incomplete_rows(rows).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
             for name, rows in (("training", rebalanced), ("test", labelled))
         )
-        return cls(training, complete_rows(labelled), scaler, list(sizes), set_aside)
+        return cls(training, complete_rows(labelled), scaler, list(sizes), set_aside, seed)
 
     @property
     def spark(self) -> SparkSession:
@@ -86,13 +89,13 @@ class Experiment:
 
     def fit_with_holdout(self, learner: Learner) -> tuple[Classifier, DataFrame]:
         """Fit on four fifths of the training rows, and return the remaining fifth as well."""
-        split = with_holdout(self.training, TRAINING_KEY)
+        split = with_holdout(self.training, TRAINING_KEY, seed=self.seed)
         fitted = Classifier.fit(split.where("subset = 'train'"), learner, self.scaler)
         return fitted, split.where("subset = 'validation'")
 
     def predictions(self, classifier: Classifier) -> DataFrame:
         """Each test participant's class probabilities; no rows if there was nothing to learn."""
-        chances = (classifier.probability(c).alias(name) for name, c in _PROBABILITY_COLUMNS.items())
+        chances = (classifier.probability(c).alias(name) for name, c in _PROBABILITIES.items())
         scored = classifier.predict(self.test).select("participant_id", LABEL, PREDICTION, *chances)
         return scored if len(self.classes) > 1 else scored.limit(0)
 
@@ -104,11 +107,11 @@ class Experiment:
             return self._counts(self.fit(learner), train=self.training, test=self.test)
 
         def plain() -> DataFrame:
-            folds = with_shuffled_folds(self.training, TRAINING_KEY)
+            folds = with_shuffled_folds(self.training, TRAINING_KEY, seed=self.seed)
             return self._fold_counts("kfold", folds, learner)
 
         def stratified() -> DataFrame:
-            folds = with_shuffled_folds(self.training, TRAINING_KEY, [LABEL])
+            folds = with_shuffled_folds(self.training, TRAINING_KEY, [LABEL], seed=self.seed)
             capped = replace(learner, max_iterations=STRATIFIED_ITERATIONS)
             return self._fold_counts("stratified", folds, capped)
 
@@ -150,10 +153,10 @@ class Experiment:
         return checkpoint(metrics.confusion_counts(scored, LABEL, PREDICTION, _RUN, "count"))
 
     def _fold_counts(self, name: str, folds: DataFrame, learner: Learner) -> DataFrame:
-        validated = cross_validate(folds, learner, self.scaler).withColumn("evaluation", F.lit(name))
-        return metrics.confusion_counts(validated, LABEL, PREDICTION, _RUN, WEIGHT)
+        scored = cross_validate(folds, learner, self.scaler).withColumn("evaluation", F.lit(name))
+        return metrics.confusion_counts(scored, LABEL, PREDICTION, _RUN, WEIGHT)
 
-    def _summarize(self, counts: DataFrame, names: tuple[str, ...], **extra: DataFrame) -> Evaluation:
+    def _summarize(self, counts: DataFrame, names: Sequence[str], **extra: DataFrame) -> Evaluation:
         """Report on every training class in every run, whether or not the run has met it."""
         every_class = [
             (name, fold, risk_class, risk_class, 0)
@@ -161,13 +164,13 @@ class Experiment:
             for fold in (range(1, N_FOLDS + 1) if name in _CROSS_VALIDATIONS else [0])
             for risk_class in self.classes
         ]
-        cells = checkpoint(
+        cells = checkpoint_summary(
             counts.unionByName(small_table(self.spark, every_class, counts.schema.toDDL()))
             .where(F.lit(len(self.classes) > 1))
             .groupBy(*_RUN, "actual", "predicted")
             .agg(F.sum("n").alias("n"))
         )
-        report = checkpoint(metrics.class_report(cells, _RUN))
+        report = metrics.class_report(cells, _RUN)
         scores = metrics.fold_scores(report.where("fold > 0"), ["evaluation"])
         tables = {
             "confusion_matrices": metrics.confusion_matrix(cells, _RUN),

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cohortrisk.workspace import checkpoint
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +29,7 @@ def score_importances(
         columns = [*features, target]
         examples = weighted_examples(usable, columns, forest.rows_per_task, forest.max_copies)
         matrix = with_vector(examples, [F.col(name) for name in features])
-        model = RandomForestRegressor(
-            labelCol=target,
-            weightCol=WEIGHT,
-            numTrees=forest.n_trees,
-            maxDepth=forest.max_depth,
-            maxBins=forest.max_bins,
-            featureSubsetStrategy="all",
-            seed=forest.seed,
-        ).fit(matrix)
+        model = forest.regressor(target).fit(matrix)
         squared_error = F.pow(F.col("prediction") - F.col(target), 2) * F.col(WEIGHT)
         [(residual,)] = model.transform(matrix).agg(F.sum(squared_error)).collect()
         importances = model.featureImportances.toArray()

@@ -1,10 +1,15 @@
-"""The study's two kinds of classifier, as settings for MLlib estimators."""
+"""The study's two kinds of learner, as settings for MLlib estimators."""
 
 import math
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.regression import RandomForestRegressor
 
 from cohortrisk.functions.randomness import SEED
 from cohortrisk.models.examples import WEIGHT
@@ -21,10 +26,10 @@ class Logistic:
     max_iterations: int = 1000
     tolerance: float = 1e-4
 
-    rows_per_task: ClassVar[int] = 50_000
+    rows_per_task: ClassVar[int] = 20_000
     max_copies: ClassVar[int] = 1
 
-    def estimator(self, n_rows: int, n_features: int) -> LogisticRegression:
+    def classifier(self, n_rows: int, n_features: int) -> LogisticRegression:
         # MLlib averages the loss over the rows, so the penalty has to be divided likewise.
         return LogisticRegression(
             family="multinomial",
@@ -37,6 +42,18 @@ class Logistic:
         )
 
 
+class _LazyForestModel(RandomForestClassificationModel):
+    # PySpark's own class wraps every tree up front, which takes thousands of calls to the JVM.
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _LazyForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A random forest whose trees grow until their leaves are pure, or to MLlib's 30 levels."""
@@ -46,22 +63,30 @@ class Forest:
     max_bins: int = 64
     seed: int = SEED
 
-    rows_per_task: ClassVar[int] = 4_000
+    rows_per_task: ClassVar[int] = 2_500
     # A tree's bootstrap sample misses each row a third of the time. Keeping several copies of
     # a common row means that, as in the unfolded data, no tree goes without it.
     max_copies: ClassVar[int] = 16
 
-    def estimator(self, n_rows: int, n_features: int) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=1,
-            featureSubsetStrategy=str(math.isqrt(n_features)),
-            seed=self.seed,
-            weightCol=WEIGHT,
-            cacheNodeIds=True,
-        )
+    def classifier(self, n_rows: int, n_features: int) -> RandomForestClassifier:
+        """Each split picks from the square root of the number of features, rounded down."""
+        return _ForestClassifier(**self._settings(str(math.isqrt(n_features))))
+
+    def regressor(self, target: str) -> RandomForestRegressor:
+        """Each split picks from all features."""
+        return RandomForestRegressor(labelCol=target, **self._settings("all"))
+
+    def _settings(self, features_per_split: str) -> dict:
+        return {
+            "numTrees": self.n_trees,
+            "maxDepth": self.max_depth,
+            "maxBins": self.max_bins,
+            "minInstancesPerNode": 1,
+            "featureSubsetStrategy": features_per_split,
+            "seed": self.seed,
+            "weightCol": WEIGHT,
+            "cacheNodeIds": True,
+        }
 
 
 Learner = Logistic | Forest

@@ -1,68 +1,114 @@
-"""The partners that occur most often with each item, counted exactly."""
+"""How often items and partners occur in the same basket, counted exactly.
+
+A report is a basket, its drugs are the items and its reactions their partners. Pairing them all
+is cheap for ordinary baskets, but out of the question for one with millions of rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.operators.keyed import first_per_key, top_per_key
-from cohortrisk.workspace import materialize
+from cohortrisk.operators.keyed import first_per_key, top_per_key, union_all
+from cohortrisk.operators.lookup import Lookup
+from cohortrisk.operators.skew import shuffled
+from cohortrisk.session import shuffle_partitions
+from cohortrisk.workspace import checkpoint
 
-MAX_PAIRS_PER_BASKET = 10_000
-_ITEMS_PER_BLOCK = 256
+# A basket with more pairs than this is too large to be expanded by one task.
+PAIRS_PER_TASK = 250_000
 
 
-def top_partners(baskets: DataFrame, n: int, max_pairs: int = MAX_PAIRS_PER_BASKET) -> DataFrame:
+def top_partners(
+    items: DataFrame, partners: DataFrame, n: int, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """Each item's ``n`` most frequent partners; ties go to the partner that sorts first.
 
-    ``baskets`` is read more than once. It has a unique ``basket`` key and the arrays ``items``
-    and ``partners``, both without repeats. The result has ``item``, ``rank``, ``partner`` and
-    ``n_baskets``. Only baskets of at most ``max_pairs`` pairs are expanded where they lie.
+    ``items`` holds distinct pairs of ``basket`` and ``item``, and ``partners`` distinct pairs of
+    ``basket`` and ``partner``. Both are read more than once. The result has ``item``,
+    ``partner``, ``n_baskets`` and ``rank``.
     """
-    is_small = F.expr(f"bigint(size(items)) * size(partners) <= {max_pairs}")
-    pairs = (
-        baskets.where(is_small)
-        .selectExpr("explode(items) AS item", "partners")
-        .selectExpr("item", "explode(partners) AS partner")
-    )
-    large = baskets.where(~is_small)
-    counts = _count(pairs) if large.isEmpty() else _count_with_large_baskets(pairs, large, n)
+    counts = _pair_counts(items, partners, n, pairs_per_task)
     return top_per_key(counts, ["item"], [F.desc("n_baskets"), "partner"], n, "rank")
 
 
+def recurring_pairs(
+    items: DataFrame, partners: DataFrame, pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
+    """Every ``item`` and ``partner`` that share more than one basket, with their ``n_baskets``."""
+    return _pair_counts(items, partners, 1, pairs_per_task).where("n_baskets > 1")
+
+
 def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("item", "partner").agg(F.count("*").alias("n_baskets"))
 
 
-def _count_with_large_baskets(small_pairs: DataFrame, large: DataFrame, n: int) -> DataFrame:
-    """Exact counts for every pair that can reach an item's top ``n``.
+def _pair_counts(items: DataFrame, partners: DataFrame, n: int, pairs_per_task: int) -> DataFrame:
+    """Exact counts of all pairs that recur or that can be among an item's top ``n``.
 
-    An item is never paired with all partners of its widest basket. That basket adds one to the
-    partners the item meets elsewhere too. Its other partners all have a count of one, so only
-    its first ``n`` in sort order can make the list. The item's other large baskets are expanded
-    in blocks, spread over the cluster.
+    An item is never paired with all partners of its widest large basket. That basket adds one
+    to the partners which the item meets elsewhere too. Its other partners all have a count of
+    one, so only the first ``n`` in sort order can make the item's list.
     """
-    members = large.selectExpr(
-        "basket", "items", "size(partners) AS width", f"slice(sort_array(partners), 1, {n}) firsts"
-    ).selectExpr("basket", "width", "firsts", "posexplode(items) AS (place, item)")
-    links = large.selectExpr("basket", "explode(partners) AS partner")
-    widest = materialize(first_per_key(members, ["item"], F.expr("struct(-width, basket)")))
-
-    others = members.join(widest, ["item", "basket"], "left_anti").selectExpr(
-        "basket", "item", f"place DIV {_ITEMS_PER_BLOCK} AS block"
-    )
-    block_links = others.select("basket", "block").distinct().join(links, "basket")
-    block = F.struct("basket", "block").alias("key")
-    other_pairs = others.select(block, "item").join(block_links.select(block, "partner"), "key")
-    elsewhere = materialize(_count(small_pairs.unionByName(other_pairs.drop("key"))))
-
-    in_widest = (
-        elsewhere.join(widest, "item")
-        .join(links, ["basket", "partner"], "left_semi")
+    large = _large_baskets(items, partners, pairs_per_task)
+    if not large.total:
+        return _count(items.join(shuffled(partners), "basket"))
+    members, links = large.attach(items), large.attach(partners)
+    widest_first = F.expr("struct(-n_partners, basket)")
+    widest = checkpoint(first_per_key(members, ["item"], widest_first).select("item", "basket"))
+
+    small_pairs = large.exclude(items).join(shuffled(large.exclude(partners)), "basket")
+    other_members = members.join(shuffled(widest), ["item", "basket"], "left_anti")
+    elsewhere = checkpoint(_count(union_all([small_pairs, _pairs_in_blocks(other_members, links)])))
+
+    met_again = (
+        elsewhere.join(shuffled(widest), "item")
+        .join(shuffled(links), ["basket", "partner"], "left_semi")
         .select("item", "partner")
-        .unionByName(widest.selectExpr("item", "explode(firsts) AS partner"))
-        .distinct()
     )
+    in_widest = met_again.unionByName(_first_partners(widest, links, n)).distinct()
     return (
         elsewhere.unionByName(in_widest.withColumn("n_baskets", F.lit(1)))
         .groupBy("item", "partner")
         .agg(F.sum("n_baskets").alias("n_baskets"))
     )
+
+
+def _large_baskets(items: DataFrame, partners: DataFrame, pairs_per_task: int) -> Lookup:
+    """The baskets that are too large for one task, with the ``n_blocks`` to cut each into."""
+    sizes = (
+        union_all([items, partners])
+        .groupBy("basket")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(item) AS n_items"),
+            F.expr("count(partner) AS n_partners"),
+        )
+    )
+    n_tasks = F.ceil(F.expr("(n_items + 1D) * (n_partners + 1D)") / pairs_per_task)
+    large = sizes.where(n_tasks > 1).withColumn("n_blocks", n_tasks)
+    return Lookup.of(large, ["basket"], "n_rows")
+
+
+def _pairs_in_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pair items with their baskets' partners, a block of items per task."""
+    items = members.withColumn("block", F.expr("pmod(xxhash64(item), n_blocks)"))
+    used = items.groupBy("basket", "n_partners").agg(F.collect_set("block").alias("blocks"))
+    partners = (
+        Lookup.of(used, ["basket"], "n_partners")
+        .attach(links.select("basket", "partner"))
+        .selectExpr("basket", "partner", "explode(blocks) AS block")
+    )
+    # The inputs are far smaller than the output, so Spark must not merge their partitions.
+    keys = ["basket", "block"]
+    blocks = items.repartition(shuffle_partitions(members.sparkSession), *keys)
+    return blocks.join(shuffled(partners), keys).select("item", "partner")
+
+
+def _first_partners(widest: DataFrame, links: DataFrame, n: int) -> DataFrame:
+    """Pair each item with the ``n`` partners of its widest basket that sort first."""
+    firsts = (
+        top_per_key(links, ["basket"], ["partner"], n, "rank")
+        .groupBy("basket", "n_items")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    with_firsts = Lookup.of(firsts, ["basket"], "n_items").attach(widest)
+    return with_firsts.selectExpr("item", "explode(partners) AS partner")

@@ -14,7 +14,7 @@ from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.quantiles import QUARTILES, exact_quartiles, fences
 from cohortrisk.operators.scaling import attach_figures, min_max_bounds
 from cohortrisk.session import names_table
-from cohortrisk.workspace import checkpoint
+from cohortrisk.workspace import checkpoint, checkpoint_summary
 
 STATISTICS = ("mean", "std", "minimum", *QUARTILES, "maximum")
 
@@ -35,7 +35,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str], prefix: str = "") -> D
 
 def _bin_of(value: Column, low: Column, span: Column, n_bins: Column) -> Column:
     """Equal-width bins from 0. The last one is closed, and a constant falls in the first."""
-    return F.when(span > 0, F.least(F.floor((value - low) * n_bins / span), n_bins - 1)).otherwise(0)
+    bin_no = F.least(F.floor((value - low) * n_bins / span), n_bins - 1)
+    return F.when(span > 0, bin_no).otherwise(0)
 
 
 @dataclass(frozen=True)
@@ -80,10 +81,8 @@ class Distributions:
                 "sqrt(try_divide(squares - try_divide(offsets * offsets, n_values), n_values - 1))"
             ),
         }
-        summary = sums.withColumns(moments)
-        return cls(
-            counts, checkpoint(summary.select("variable_name", "n_values", "n_missing", *STATISTICS))
-        )
+        columns = ("variable_name", "n_values", "n_missing", *STATISTICS)
+        return cls(counts, checkpoint_summary(sums.withColumns(moments).select(*columns)))
 
     def only(self, names: Sequence[str]) -> Self:
         """The same distributions, limited to some of the variables."""

@@ -15,6 +15,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def presence_flags(tables: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One row per key in any of the tables, with a flag for each table that has it."""
+    marked = (rows.selectExpr(*keys, f"{at} AS source") for at, rows in enumerate(tables.values()))
+    flags = (F.expr(f"any(source = {at}) AS {flag}") for at, flag in enumerate(tables))
+    return union_all(marked).groupBy(*keys).agg(*flags)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """Keep each key's row with the lowest ``order``, which must have no nulls and no ties.
 
@@ -22,13 +29,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column) ->
     candidate per key, however many rows the key has.
     """
     others = [field for field in rows.schema if field.name not in keys]
+    names = [quoted(field.name) for field in others]
     groups = rows.groupBy(*keys)
     if isinstance(order, str) and all(isinstance(f.dataType, NumericType) for f in others):
-        # Separate numbers fit a hash aggregate, whereas a struct would make Spark sort.
-        names = [quoted(field.name) for field in others]
-        return groups.agg(*(F.expr(f"min_by({name}, {quoted(order)}) {name}") for name in names))
-    first = F.min_by(F.struct(*(field.name for field in others)), order)
-    return groups.agg(first.alias("_first")).select(*keys, "_first.*")
+        # Separate numbers fit a hash aggregate, whereas a struct makes Spark sort.
+        return groups.agg(*(F.expr(f"min_by({name}, {quoted(order)}) AS {name}") for name in names))
+    first = F.min(F.struct(order, F.expr(f"struct({', '.join(names)}) AS row")))
+    return groups.agg(first.alias("_first")).select(*keys, "_first.row.*")
 
 
 def top_per_key(

@@ -4,17 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from cohortrisk.functions.values import quoted
-from cohortrisk.session import broadcast_limit, shuffle_partitions
+from cohortrisk.operators.skew import max_hot_keys, shuffled
+from cohortrisk.session import broadcast_limit
 from cohortrisk.workspace import checkpoint
 
-# A key is frequent if its rows would fill a sixteenth of an average partition.
-_FREQUENT_KEYS_PER_PARTITION = 16
-
 
 def _bytes_sql(field: StructField) -> str:
     name = quoted(field.name)
@@ -33,8 +31,8 @@ class Lookup:
     ``rarest`` are that column's sum and minimum.
 
     A table within the session's broadcast limit is broadcast. Beyond the limit only the frequent
-    keys are, of which there can be no more than a fixed number per shuffle partition. The other
-    rows go through a shuffle, in which no key is large enough to overload a task.
+    keys are, of which there can be no more than ``max_hot_keys``. The other rows go through a
+    shuffle, in which no key is large enough to overload a task.
     """
 
     table: DataFrame
@@ -57,18 +55,22 @@ class Lookup:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Inner-join ``rows`` to the table."""
-        broadcast, shuffled = self._parts()
-        joined = rows.join(broadcast, self.keys)
-        if shuffled is None:
+        frequent, rare = self._parts()
+        joined = rows.join(frequent, self.keys)
+        if rare is None:
             return joined
-        others = rows.join(broadcast, self.keys, "left_anti")
-        return joined.unionByName(others.join(shuffled, self.keys))
+        others = rows.join(frequent, self.keys, "left_anti")
+        return joined.unionByName(others.join(rare, self.keys))
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
-        broadcast, shuffled = self._parts()
-        others = rows.join(broadcast, self.keys, "left_anti")
-        return others if shuffled is None else others.join(shuffled, self.keys, "left_anti")
+        frequent, rare = self._parts()
+        others = rows.join(frequent, self.keys, "left_anti")
+        return others if rare is None else others.join(rare, self.keys, "left_anti")
+
+    def where(self, condition: Column) -> Self:
+        """The part of the table that meets a condition. The measures stay, as safe bounds."""
+        return replace(self, table=self.table.where(condition))
 
     def with_share(self, name: str, by: Sequence[str] = ()) -> Self:
         """Add each key's frequency as a share of the total, or of its ``by`` group's total."""
@@ -83,9 +85,10 @@ class Lookup:
         return replace(self, table=table)
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows to broadcast, and those to shuffle if there are any."""
         spark = self.table.sparkSession
-        frequent_from = self.total / (_FREQUENT_KEYS_PER_PARTITION * shuffle_partitions(spark))
+        frequent_from = self.total / max_hot_keys(spark)
         if self.n_bytes <= broadcast_limit(spark) or self.rarest >= frequent_from:
             return F.broadcast(self.table), None
         frequent = F.col(self.frequency) >= frequent_from
-        return F.broadcast(self.table.where(frequent)), self.table.where(~frequent)
+        return F.broadcast(self.table.where(frequent)), shuffled(self.table.where(~frequent))

@@ -61,7 +61,7 @@ def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_averages(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the rows ``macro avg`` and ``weighted avg``, the latter weighted by support."""
     roles = "stack(3, risk_class, 1L, 'macro avg', 1L, 'weighted avg', support) AS (role, weight)"
-    means = (f"coalesce(try_divide(sum({name} * weight), sum(weight)), 0) {name}" for name in _SCORES)
+    means = (f"coalesce(try_divide(sum({x} * weight), sum(weight)), 0) AS {x}" for x in _SCORES)
     return (
         report.selectExpr("*", roles)
         .groupBy(*by, F.col("role").alias("risk_class"))

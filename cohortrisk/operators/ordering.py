@@ -9,16 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.operators.lookup import Lookup
-from cohortrisk.workspace import materialize
+from cohortrisk.workspace import checkpoint
 
 SLICE = ["_group", "_slice"]
 
 
-def sort_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def sort_into_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
     """Sort the rows and add their ``SLICE`` and a ``_serial`` that is consecutive within it.
 
-    The slices' bounds come from a sample, so the result is written out to keep them fixed.
+    Spark picks the slices' bounds at random, so the result is written out to keep them fixed.
     """
     in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     marks = {
@@ -26,35 +27,30 @@ def sort_into_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str | C
         "_slice": F.spark_partition_id(),
         "_serial": F.monotonically_increasing_id(),
     }
-    return materialize(in_order.withColumns(marks))
+    return checkpoint(in_order.withColumns(marks))
 
 
-def slice_spans(sliced: DataFrame, size: Column, *extra: Column) -> DataFrame:
-    """Per slice: its ``_size``, the size of the slices ``_before`` it and its group's ``_total``."""
+def with_offsets(slice_sizes: DataFrame) -> DataFrame:
+    """Add the ``_size`` of the slices ``_before`` each slice, and its group's ``_total``."""
     group = Window.partitionBy("_group")
     running = F.sum("_size").over(group.orderBy("_slice"))
-    return (
-        sliced.groupBy(*SLICE)
-        .agg(size.alias("_size"), *extra)
-        .withColumns({"_before": running - F.col("_size"), "_total": F.sum("_size").over(group)})
-    )
+    offsets = {"_before": running - F.col("_size"), "_total": F.sum("_size").over(group)}
+    return slice_sizes.withColumns(offsets)
 
 
 def with_position(
     rows: DataFrame, order: Sequence[str | Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each row's ``position`` in its group, from 0 without gaps, and the ``group_size``.
+    """Add each row's ``position`` in its class, from 0 without gaps, and the ``class_size``.
 
-    ``order`` must have no ties within a group.
+    ``by`` must make only a few classes, and ``order`` must have no ties within one. There is
+    then one slice per shuffle partition and one more per class, so their offsets are broadcast.
     """
     sliced = sort_into_slices(rows, by, order)
-    spans = slice_spans(sliced, F.count("*"), F.min("_serial").alias("_first"))
-    return (
-        Lookup.of(spans, SLICE, "_size")
-        .attach(sliced)
-        .select(
-            *rows.columns,
-            F.expr("_before + (_serial - _first) AS position"),
-            F.col("_total").alias("group_size"),
-        )
+    sizes = sliced.groupBy(*SLICE).agg(F.expr("count(*) AS _size"), F.expr("min(_serial) _first"))
+    offsets = F.broadcast(with_offsets(sizes.coalesce(1)))
+    return sliced.join(offsets, SLICE).select(
+        *rows.columns,
+        F.expr("_before + (_serial - _first) AS position"),
+        F.expr("_total AS class_size"),
     )

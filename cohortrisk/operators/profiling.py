@@ -39,7 +39,9 @@ def fill_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _per_column(rows, figures, by)
 
 
-def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int = 4000) -> DataFrame:
+def approximate_quartiles(
+    rows: DataFrame, columns: Sequence[str], accuracy: int = 4000
+) -> DataFrame:
     """Each column's exact count and extremes, and quartiles from a sketch of fixed size.
 
     A quartile is a value of the column whose rank is off by at most ``n / accuracy``.

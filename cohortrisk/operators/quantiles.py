@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.operators.ordering import SLICE, slice_spans, sort_into_slices
+from cohortrisk.operators.ordering import SLICE, sort_into_slices, with_offsets
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MAX_VALUES_IN_MEMORY = 200_000
@@ -24,7 +24,7 @@ def exact_quartiles(
         return _sorted_quartiles(counts, by)
     found = F.percentile("value", list(QUARTILES.values()), F.col("n")).alias("_quartiles")
     named = (F.col("_quartiles")[at].alias(name) for at, name in enumerate(QUARTILES))
-    return counts.groupBy(*by).agg(found).select(*by, *named)
+    return counts.coalesce(1).groupBy(*by).agg(found).select(*by, *named)
 
 
 def _sorted_quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def _sorted_quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     targets = {name: (F.col("_total") - 1) * p for name, p in QUARTILES.items()}
     start, end = F.col("_before"), F.col("_before") + F.col("_size")
     holds_target = F.exists(F.array(*targets.values()), lambda at: (at > start - 1) & (at < end))
-    spans = slice_spans(sliced, F.sum("n")).where(holds_target)
+    spans = with_offsets(sliced.groupBy(*SLICE).agg(F.sum("n").alias("_size"))).where(holds_target)
     running = F.sum("n").over(Window.partitionBy(*SLICE).orderBy("value"))
     candidates = sliced.join(spans, SLICE).withColumn("_through", start + running)
 

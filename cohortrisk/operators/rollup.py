@@ -2,48 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.values import quoted
-from cohortrisk.operators.lookup import Lookup
+from cohortrisk.operators.skew import HOT_KEY_ROWS, find_hot_keys
 
-MAX_GATHERED_ROWS = 10_000
 
+def _fields(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in rows.columns if name not in (*keys, "row_id")]
 
-def thin_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], order: str = "row_id", max_rows: int = MAX_GATHERED_ROWS
-) -> DataFrame:
-    """Make ``rows`` safe for ``gather_distinct``, without changing what that returns.
 
-    A key with more than ``max_rows`` rows is reduced to one row for each distinct value of each
-    field, by a shuffle on key and value that spreads it over the cluster. What remains of it is
-    only what its finished lists have to hold. All other keys pass through unshuffled.
+def thin_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Make ``rows`` safe to ``gather``, without changing the lists that come of them.
+
+    A hot key is reduced to one row for each distinct value of each field, by an aggregate on key
+    and value that spreads it over the cluster. What remains of it is only what its finished
+    lists have to hold. All other keys pass through unshuffled.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    heavy = Lookup.of(sizes.where(F.col("_n_rows") > max_rows), keys, "_n_rows")
-    if not heavy.total:
+    hot = find_hot_keys(rows, keys, min_rows)
+    if hot is None:
         return rows
-    fields = [name for name in rows.columns if name not in (*keys, order)]
+    fields = _fields(rows, keys)
     first_seen = (
-        heavy.attach(rows)
-        .select(*keys, order, F.posexplode(F.array(*fields)).alias("_field", "_value"))
+        rows.join(hot, list(keys), "left_semi")
+        .select(*keys, "row_id", F.posexplode(F.array(*fields)).alias("_field", "_value"))
         .groupBy(*keys, "_field", "_value")
-        .agg(F.min(order).alias(order))
+        .agg(F.min("row_id").alias("row_id"))
     )
     one_value_each = (
         F.when(F.col("_field") == at, F.col("_value")).alias(name) for at, name in enumerate(fields)
     )
-    return heavy.exclude(rows).unionByName(first_seen.select(*keys, order, *one_value_each))
+    thinned = first_seen.select(*keys, "row_id", *one_value_each)
+    return rows.join(hot, list(keys), "left_anti").unionByName(thinned)
 
 
-def gather_distinct(rows: DataFrame, keys: Sequence[str], order: str = "row_id") -> DataFrame:
-    """One row per key; every other column becomes the array of its distinct non-null values.
+def gather(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per key, with the array ``name`` of its rows in the order of ``row_id``.
 
-    This takes a single shuffle but gathers each key's rows, so pass it what ``thin_heavy_keys``
-    returns.
+    This takes a single shuffle but brings each key's rows together, so pass it what
+    ``thin_hot_keys`` returns.
     """
-    fields = [name for name in rows.columns if name not in (*keys, order)]
-    in_order = F.sort_array(F.collect_list(F.struct(order, *fields)))
-    lists = (f"array_compact(array_distinct(_rows.{name})) {name}" for name in map(quoted, fields))
-    return rows.groupBy(*keys).agg(in_order.alias("_rows")).selectExpr(*map(quoted, keys), *lists)
+    in_order = F.sort_array(F.collect_list(F.struct("row_id", *_fields(rows, keys))))
+    return rows.groupBy(*keys).agg(in_order.alias(name))
+
+
+def distinct_values(gathered: str, field: str) -> Column:
+    """The distinct values, null included, that a field takes in an array from ``gather``."""
+    return F.array_distinct(f"{gathered}.{field}")

@@ -10,6 +10,7 @@ from cohortrisk.errors import InputError
 from cohortrisk.functions.randomness import SEED, gaussian, uniform
 from cohortrisk.functions.values import clip, decode
 from cohortrisk.operators.ordering import with_position
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.session import in_parallel
 
 MAX_CLASSES = 100
@@ -19,7 +20,7 @@ DRAWS_PER_JOIN_KEY = 10_000
 def class_sizes(rows: DataFrame, label: str, weight: str | None = None) -> dict[str, int]:
     """The size of each class, in alphabetical order. Rows without a label belong to none."""
     counts = rows.dropna(subset=[label]).groupBy(label).agg(F.sum(weight or F.lit(1)))
-    found = counts.orderBy(label).limit(MAX_CLASSES + 1).collect()
+    found = counts.orderBy(label).take(MAX_CLASSES + 1)
     if len(found) > MAX_CLASSES:
         raise InputError(f"{label} has over {MAX_CLASSES} values, too many to be classes")
     return dict(found)
@@ -44,7 +45,7 @@ def _draw(
         .withColumns({"position": position, "_copy": F.col("draw_no") % n_copies})
     )
     sources = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
-    return sources.join(draws, [label, "position", "_copy"]).drop("_copy")
+    return sources.join(shuffled(draws), [label, "position", "_copy"]).drop("_copy")
 
 
 def resample_classes(

@@ -21,7 +21,7 @@ def with_holdout(
 ) -> DataFrame:
     """Add ``subset``: ``validation`` for ``ceil(fraction * n)`` random rows, else ``train``."""
     share = Fraction(fraction).limit_denominator(10_000)
-    held_out = F.col("position") * share.denominator < F.col("group_size") * share.numerator
+    held_out = F.col("position") * share.denominator < F.col("class_size") * share.numerator
     subset = F.when(held_out, "validation").otherwise("train")
     shuffled = with_position(rows, [random_bits(keys, "holdout", seed), *keys])
     return shuffled.select(*rows.columns, subset.alias("subset"))
@@ -44,6 +44,6 @@ def with_ordered_folds(
     rows: DataFrame, order: Sequence[str], stratify: Sequence[str], n_folds: int = N_FOLDS
 ) -> DataFrame:
     """Add ``class_index`` and ``fold`` by cutting each class, in order, into consecutive runs."""
-    fold = F.expr(f"int(position * {n_folds} DIV group_size + 1) AS fold")
+    fold = F.expr(f"int(position * {n_folds} DIV class_size + 1) AS fold")
     numbered = with_position(rows, order, stratify)
     return numbered.select(*rows.columns, F.col("position").alias("class_index"), fold)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.bands import age_band, polypharmacy_band
 from cohortrisk.functions.values import decode
 from cohortrisk.operators.keyed import first_per_key
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.sources.tables import SurveyTables, require_columns
 
 
@@ -69,7 +70,9 @@ def health_score(rows: DataFrame, answer: int = NO) -> Column:
     return F.expr(" + ".join(["0L", *terms]))
 
 
-def health_scores(conditions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def health_scores(
+    conditions: DataFrame, by: Sequence[str] = (), scored_answer: int = NO
+) -> DataFrame:
     """Each participant's first set of answers, under plain names, and their ``health_score``.
 
     An unanswered question is 0. A condition that the table lacks is left out.
@@ -82,7 +85,7 @@ def health_scores(conditions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         if c.variable.lower() in asked
     )
     named = conditions.selectExpr(*by, "seqn AS participant_id", "row_id", *answers)
-    scored = named.withColumn("health_score", health_score(named))
+    scored = named.withColumn("health_score", health_score(named, scored_answer))
     return first_per_key(scored, [*by, "participant_id"], "row_id").drop("row_id")
 
 
@@ -102,6 +105,7 @@ def select_cohort(
     tables: SurveyTables,
     ethnicities: Sequence[int] | None = STUDY_ETHNICITIES,
     by: Sequence[str] = (),
+    scored_answer: int = NO,
 ) -> DataFrame:
     """The participants of the given ethnicities (``None`` for all) who have a prescription count.
 
@@ -113,11 +117,11 @@ def select_cohort(
     if ethnicities is not None:
         people = people.where(F.col("ridreth3").isin(list(ethnicities)))
     counts = prescription_counts(tables.rx, by)
-    health = health_scores(tables.conditions, by)
+    health = health_scores(tables.conditions, by, scored_answer)
     return (
         first_per_key(people, keys, "row_id")
-        .join(first_per_key(counts, keys, "row_id"), keys)
-        .join(health, keys, "left")
+        .join(shuffled(first_per_key(counts, keys, "row_id")), keys)
+        .join(shuffled(health), keys, "left")
         .select(
             *keys,
             decode(F.col("ridreth3"), ETHNICITIES).alias("ethnicity_detailed"),

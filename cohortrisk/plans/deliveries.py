@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.errors import InputError
+from cohortrisk.functions.values import names_by_kind
 from cohortrisk.operators.ordering import with_position
 from cohortrisk.plans.cases import DATE_COLUMNS, undelivered
 from cohortrisk.plans.reports import LISTS
@@ -15,14 +16,14 @@ from cohortrisk.sources.csv import write_csv
 from cohortrisk.sources.outputs import read_partitions, replace_partitions, write_table
 from cohortrisk.sources.report_files import (
     FILE_COLUMNS,
-    by_kind_sql,
     index_files,
     malformed_lines,
     parse_lines,
     records,
+    spread_lines,
 )
 from cohortrisk.sources.tables import ReportTables
-from cohortrisk.workspace import checkpoint, materialize
+from cohortrisk.workspace import checkpoint
 
 _OPTIONAL_IN_DEMO = (*DATE_COLUMNS, "rept_cod", "age_cod", "sex")
 REQUIRED_COLUMNS = {
@@ -37,22 +38,29 @@ def inspect_files(lines: DataFrame) -> DataFrame:
 
     A folder is usable if it has all four kinds of file and none of them lacks a column.
     """
-    lacking = f"sort_array(array_except({by_kind_sql(REQUIRED_COLUMNS)}, header))"
+    lacking = F.array_except(names_by_kind("file_kind", REQUIRED_COLUMNS), "header")
     complete = "count_if(missing_columns = '') OVER (PARTITION BY folder)"
     return checkpoint(
         index_files(lines)
-        .withColumn("missing_columns", F.expr(f"array_join({lacking}, ', ')"))
+        .withColumn("missing_columns", F.array_join(F.sort_array(lacking), ", "))
         .withColumn("usable", F.expr(f"{complete} = {len(REQUIRED_COLUMNS)}"))
     )
 
 
 def expected_files(files: DataFrame) -> DataFrame:
     """Four rows for each folder in ``inspect_files``: one per kind of file, present or not."""
-    kinds = F.explode(F.lit(list(REQUIRED_COLUMNS))).alias("file_kind")
-    expected = files.select("folder", "usable").distinct().select("*", kinds)
-    found = files.select("folder", "file_kind", "missing_columns")
-    return expected.join(found, ["folder", "file_kind"], "left").selectExpr(
-        "folder", "file_kind", "missing_columns IS NOT NULL AS present", "missing_columns", "usable"
+    found = F.map_from_entries(F.collect_list(F.struct("file_kind", "missing_columns")))
+    return (
+        files.groupBy("folder", "usable")
+        .agg(found.alias("found"))
+        .withColumn("file_kind", F.explode(F.lit(list(REQUIRED_COLUMNS))))
+        .selectExpr(
+            "folder",
+            "file_kind",
+            "map_contains_key(found, file_kind) AS present",
+            "found[file_kind] AS missing_columns",
+            "usable",
+        )
     )
 
 
@@ -60,7 +68,7 @@ def delivery_report(lines: DataFrame) -> DataFrame:
     """``expected_files`` with the number of good and of malformed lines in each."""
     files = inspect_files(lines)
     counts = (
-        parse_lines(lines, files)
+        parse_lines(spread_lines(lines), files)
         .groupBy("folder", "file_kind")
         .agg(F.count("*").alias("n"), F.expr("count_if(status = 'malformed') AS bad"))
     )
@@ -85,22 +93,34 @@ def admit_deliveries(lines: DataFrame, folder: str, required: bool = False) -> R
     Skipped folders and malformed lines are stored under ``folder``. ``row_id`` follows the order
     of paths and lines, and rows from a file without a date column are exempt from its test.
     """
+    spark = lines.sparkSession
     files = inspect_files(lines)
-    write_csv(expected_files(files).where("NOT usable"), f"{folder}/skipped_folders")
+    parsed, _ = in_parallel(
+        spark,
+        lambda: parse_lines(lines, with_position(files.where("usable"), ["file_path"])),
+        lambda: write_csv(expected_files(files).where("NOT usable"), f"{folder}/skipped_folders"),
+    )
     if required and files.where("usable").isEmpty():
         raise InputError(f"No quarter folder is complete; see {folder}/skipped_folders")
-    parsed = parse_lines(lines, with_position(files.where("usable"), ["file_path"]))
-    write_table(malformed_lines(parsed), f"{folder}/quarantine")
+    *tables, _ = in_parallel(
+        spark,
+        *(partial(_report_table, parsed, kind) for kind in FILE_COLUMNS),
+        lambda: write_table(malformed_lines(parsed), f"{folder}/quarantine"),
+    )
+    return ReportTables(*tables)
+
 
+def _report_table(parsed: DataFrame, kind: str) -> DataFrame:
+    """Parse the lines of one kind, once, into the columns that cleaning needs."""
     row_id = f"position * {_MAX_LINES_PER_FILE} + line_no AS row_id"
+    if kind != "DEMO":
+        details = records(parsed, kind, row_id)
+        return checkpoint(details.select("row_id", "quarter_id", *REQUIRED_COLUMNS[kind]))
     lacks_date = (
-        f"places[{FILE_COLUMNS['DEMO'].index(name)}] = 0 AS {undelivered(name)}"
+        f"places[{FILE_COLUMNS[kind].index(name)}] = 0 AS {undelivered(name)}"
         for name in DATE_COLUMNS
     )
-    details = (records(parsed, kind.upper(), row_id) for kind in LISTS)
-    tables = (records(parsed, "DEMO", row_id, *lacks_date), *details)
-    parse_once = (partial(materialize, rows.drop("file_path", "line_no")) for rows in tables)
-    return ReportTables(*in_parallel(lines.sparkSession, *parse_once))
+    return checkpoint(records(parsed, kind, row_id, *lacks_date).drop("file_path", "line_no"))
 
 
 def load_quarters(parsed: DataFrame, kind: str, quarters: Sequence[str], folder: str) -> None:

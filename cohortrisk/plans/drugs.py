@@ -1,104 +1,119 @@
-"""Drug-level views of the cleaned reports and of the raw drug rows.
-
-Functions that take ``reports`` expect ``report_outlines`` and read them more than once.
-"""
+"""Drug-level views of the cleaned reports and of the raw drug rows."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.bands import STRATUM, polypharmacy_band
-from cohortrisk.functions.drugs import HIGH_RISK_SHARE, distinct_drugs, normalize_drug_name
-from cohortrisk.functions.values import missing_to_null
-from cohortrisk.operators.cooccurrence import top_partners
+from cohortrisk.functions.drugs import HIGH_RISK_SHARE, normalize_drug_name
+from cohortrisk.functions.values import missing_to_null, present_sql
 from cohortrisk.operators.keyed import top_per_key
-from cohortrisk.operators.rollup import gather_distinct
-from cohortrisk.plans.reports import list_rows, mention_shares, mentions
+from cohortrisk.operators.lookup import Lookup
+from cohortrisk.operators.skew import shuffled
+from cohortrisk.plans.mentions import (
+    mention_shares,
+    mentions,
+    per_report,
+    reacted_cases,
+    report_mentions,
+)
+from cohortrisk.plans.reports import with_drug_list
 from cohortrisk.plans.strata import EXCLUSION_THRESHOLD
-from cohortrisk.sources.tables import require_columns
-from cohortrisk.workspace import materialize
+from cohortrisk.session import in_parallel
+from cohortrisk.sources.tables import ReportTables, require_columns
+from cohortrisk.workspace import checkpoint
+
+_N_DISTINCT = "count(DISTINCT nullif(token, '')) AS n_distinct"
 
 
 def normalized_names(drug: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each raw drug row's normalised ``drugname`` and its ``carry`` columns."""
     require_columns(drug, "report_drug", [*carry, "drugname"])
-    rows = missing_to_null(drug.select(*carry, "drugname"), keep=("quarter_id",))
+    rows = missing_to_null(drug, [*carry, "drugname"], keep=["quarter_id"])
     return rows.withColumn("drugname", normalize_drug_name(F.col("drugname")))
 
 
-def flagged_lists(reports: DataFrame, threshold: float = EXCLUSION_THRESHOLD) -> DataFrame:
-    """The drug lists that score above the threshold, and how many reports have each."""
-    shares = mention_shares(reports)
-    flagged_tokens = replace(shares, table=shares.table.where(F.col("risk_score") > threshold))
+def flagged_lists(tables: ReportTables, threshold: float = EXCLUSION_THRESHOLD) -> DataFrame:
+    """The drug lists that score above the threshold, and how many cleaned reports have each."""
+    reports = checkpoint(with_drug_list(reacted_cases(tables).select("primaryid"), tables.drug))
+    flagged_tokens = mention_shares(mentions(reports)).where(F.col("risk_score") > threshold)
     scores = (
         flagged_tokens.attach(mentions(reports, ["primaryid"]))
         .groupBy("primaryid")
         .agg(F.max("risk_score").alias("drug_risk_score"))
     )
-    flagged = reports.join(scores, "primaryid")
+    flagged = reports.join(shuffled(scores), "primaryid")
     return flagged.groupBy("drugname", "drug_risk_score").agg(F.count("*").alias("n_reports"))
 
 
-def event_rates(reports: DataFrame) -> DataFrame:
+def event_rates(tables: ReportTables) -> DataFrame:
     """Each drug's share of reports with an adverse event, next to its frequency-based score."""
-    held = reports.select("has_event", F.explode(distinct_drugs(F.col("drugname"))).alias("token"))
-    rates = held.groupBy("token").agg(
-        F.count("*").alias("n_reports"),
-        F.count_if("has_event").alias("n_events"),
-        F.expr("count_if(has_event) / count(*) AS ade_likelihood"),
+    counts = (
+        report_mentions(tables)
+        .groupBy("primaryid", "has_event", "token")
+        .count()
+        .groupBy("token")
+        .agg(
+            F.count("*").alias("n_reports"),
+            F.count_if("has_event").alias("n_events"),
+            F.sum("count").alias("n_mentions"),
+        )
+    )
+    scored = Lookup.of(counts, ["token"], "n_mentions").with_share("risk_score").table
+    return scored.where("token != ''").selectExpr(
+        "token", "n_reports", "n_events", "n_events / n_reports AS ade_likelihood", "risk_score"
     )
-    return rates.join(mention_shares(reports).table.drop("n_mentions"), "token")
 
 
-def top_per_stratum(reports: DataFrame, n: int = 5) -> DataFrame:
+def top_per_stratum(tables: ReportTables, n: int = 5) -> DataFrame:
     """The drugs mentioned most in each stratum, with their share of its mentions."""
-    named = mention_shares(reports, STRATUM).table.where("token != ''")
-    top = top_per_key(named, STRATUM, [F.desc("n_mentions"), "token"], n, "token_rank")
-    return top.selectExpr(*STRATUM, "token_rank", "token", "n_mentions", "risk_score AS share")
-
+    mentioned = checkpoint(report_mentions(tables).drop("has_event"))
+    reports = Lookup.of(per_report(mentioned), ["primaryid", "age_group"], "num_drugs")
+    totals = reports.table.groupBy(*STRATUM).agg(F.sum("num_drugs").alias("total"))
+    counts = (
+        reports.attach(mentioned.where("token != ''"))
+        .groupBy(*STRATUM, "token")
+        .agg(F.count("*").alias("n_mentions"))
+    )
+    top = top_per_key(counts, STRATUM, [F.desc("n_mentions"), "token"], n, "token_rank")
+    return top.join(F.broadcast(totals), list(STRATUM)).selectExpr(
+        *STRATUM, "token_rank", "token", "n_mentions", "n_mentions / total AS share"
+    )
 
-def top_reactions(reports: DataFrame, reac: DataFrame, n: int = 5) -> DataFrame:
-    """The reactions reported most often with each drug, and the share of its reports they are in.
 
-    Reactions come from the raw rows, because a term may itself contain a comma.
-    """
-    reactions = gather_distinct(list_rows(reac, "reac"), ["primaryid"])
-    baskets = materialize(
-        reports.join(reactions, "primaryid").select(
-            F.col("primaryid").alias("basket"),
-            distinct_drugs(F.col("drugname")).alias("items"),
-            F.col("pt").alias("partners"),
-        )
-    )
-    holders = baskets.selectExpr("explode(items) AS item").groupBy("item").count()
-    return (
-        top_partners(baskets, n)
-        .join(holders, "item")
-        .selectExpr(
-            "item AS token",
-            "rank AS reaction_rank",
-            "partner AS pt",
-            "n_baskets AS n_reports",
-            "n_baskets / count AS share",
-        )
+def _band_moves(reports: DataFrame, band: str, total: str) -> DataFrame:
+    """Count reports by their polypharmacy band and by the ``band`` of their ``n_distinct``."""
+    other_band = polypharmacy_band(F.col("n_distinct")).alias(band)
+    return reports.groupBy("polypharmacy_risk", other_band).agg(
+        F.count("*").alias("n_reports"),
+        F.sum("num_drugs").alias("n_tokens"),
+        F.sum("n_distinct").alias(total),
     )
 
 
-def band_moves(reports: DataFrame) -> DataFrame:
+def distinct_drug_moves(tables: ReportTables) -> DataFrame:
     """How reports move between polypharmacy bands if only distinct, named drugs count."""
-    n_distinct = F.array_size(distinct_drugs(F.col("drugname")))
-    return (
-        reports.withColumn("n_distinct", n_distinct)
-        .groupBy("polypharmacy_risk", polypharmacy_band(F.col("n_distinct")).alias("corrected_risk"))
-        .agg(
-            F.count("*").alias("n_reports"),
-            F.sum("num_drugs").alias("n_tokens"),
-            F.sum("n_distinct").alias("n_distinct_drugs"),
-        )
+    reports = per_report(report_mentions(tables), F.expr(_N_DISTINCT))
+    return _band_moves(reports, "corrected_risk", "n_distinct_drugs")
+
+
+def ingredient_moves(tables: ReportTables) -> DataFrame:
+    """How reports move between polypharmacy bands if distinct active ingredients count.
+
+    A drug row that states no ingredients stands for itself, under its product name.
+    """
+    require_columns(tables.drug, "report_drug", ["drugname", "prod_ai"])
+    ingredients = F.expr(f"coalesce({present_sql('prod_ai')}, drugname)")
+    restated = tables._replace(drug=tables.drug.withColumn("drugname", ingredients))
+    by_name, by_ingredient = in_parallel(
+        tables.drug.sparkSession,
+        lambda: per_report(report_mentions(tables)),
+        lambda: report_mentions(restated).groupBy("primaryid").agg(F.expr(_N_DISTINCT)),
     )
+    reports = by_name.join(shuffled(by_ingredient), "primaryid")
+    return _band_moves(reports, "ingredient_risk", "n_ingredients")
 
 
 def frequent_tokens(

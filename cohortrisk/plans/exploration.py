@@ -27,8 +27,8 @@ def preview(enriched: DataFrame, n: int = 5) -> DataFrame:
 def band_shares(participants: DataFrame) -> DataFrame:
     """The share of participants in each age group and each polypharmacy band, ranked by size."""
     bands = participants.unpivot([], list(STRATUM), "variable_name", "category")
-    largest_first = Window.partitionBy("variable_name").orderBy(F.desc("n_participants"), "category")
     shares = category_shares(bands, "variable_name", "category", "n_participants")
+    largest_first = Window.partitionBy("variable_name").orderBy(F.desc("share"), "category")
     return shares.withColumn("share_rank", F.row_number().over(largest_first))
 
 
@@ -59,4 +59,5 @@ def overview(summary: DataFrame, correlations: DataFrame) -> DataFrame:
     with_target = correlations.where(F.col("y_name") == TARGET).selectExpr(
         "x_name AS column_name", "correlation AS risk_correlation"
     )
-    return summary.withColumnRenamed("variable_name", "column_name").join(with_target, "column_name")
+    described = summary.withColumnRenamed("variable_name", "column_name")
+    return described.join(F.broadcast(with_target), "column_name")

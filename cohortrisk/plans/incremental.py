@@ -10,8 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortrisk.errors import InputError
 from cohortrisk.functions.drugs import high_risk_flag
 from cohortrisk.operators.keyed import union_all
+from cohortrisk.operators.skew import find_hot_keys, join_details, shuffled
 from cohortrisk.plans.cases import (
     CASE_COLUMNS,
     DEFAULT_RULES,
@@ -20,26 +22,21 @@ from cohortrisk.plans.cases import (
     one_per_report,
     version_rank,
 )
-from cohortrisk.plans.reports import (
-    LISTS,
-    MERGED_COLUMNS,
-    attach_lists,
-    drug_scores,
-    list_rows,
-    with_scores,
-)
+from cohortrisk.plans.mentions import drug_scores, mentions
+from cohortrisk.plans.reports import LISTS, MERGED_COLUMNS, attach_lists, list_rows, with_scores
 from cohortrisk.session import in_parallel, names_table
 from cohortrisk.sources.batches import BatchTable
 from cohortrisk.sources.outputs import read_partitions, replace_partitions
 from cohortrisk.sources.tables import ReportTables
-from cohortrisk.workspace import materialize
+from cohortrisk.workspace import checkpoint
 
-_NUMERIC_TYPES = {"caseversion": "double", "event_dt": "int", "rept_dt": "int", "num_drugs": "bigint"}
+_TYPES = {"caseversion": "double", "event_dt": "int", "rept_dt": "int", "num_drugs": "bigint"}
 _COMPARED_LISTS = ("drugname", "pt", "outc_cod")
+_REPORT_AS_OF = ["as_of", "primaryid"]
 
 
 def _schema(columns: Iterable[str]) -> str:
-    return ", ".join(f"{name} {_NUMERIC_TYPES.get(name, 'string')}" for name in columns)
+    return ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in columns)
 
 
 def quarters_in(*tables: DataFrame) -> list[str]:
@@ -68,7 +65,7 @@ class CaseStore:
         if not pending:
             return
         arrived = demo.where(F.col("quarter_id").isin(pending))
-        candidates = materialize(best_versions(arrived, by=["quarter_id"], rules=self._rules))
+        candidates = checkpoint(best_versions(arrived, by=["quarter_id"], rules=self._rules))
         for quarter in pending:
             self.table.add(quarter, self._winners(candidates.where(F.col("quarter_id") == quarter)))
 
@@ -86,20 +83,25 @@ class CaseStore:
 
     def _winners(self, candidates: DataFrame) -> DataFrame:
         stored = self.table.read(["caseid", "caseversion", "row_id", "primaryid"]).select(
-            F.col("caseid").alias("stored_caseid"),
+            F.expr("caseid AS stored_caseid"),
             version_rank().alias("stored_rank"),
-            F.col("row_id").alias("previous_row_id"),
-            F.col("primaryid").alias("previous_primaryid"),
+            F.expr("row_id AS previous_row_id"),
+            F.expr("primaryid AS previous_primaryid"),
+        )
+        return (
+            candidates.withColumn("rank", version_rank())
+            .join(shuffled(stored), F.expr("caseid <=> stored_caseid"), "left")
+            .where("stored_rank IS NULL OR rank < stored_rank")
         )
-        matched = candidates.join(stored, F.expr("caseid <=> stored_caseid"), "left")
-        return matched.where(F.col("stored_rank").isNull() | (version_rank() < F.col("stored_rank")))
 
 
 class ReportStore:
     """The cleaned reports as of the last quarter applied.
 
     A quarter rebuilds only the reports that it touches. Every score shifts with every quarter,
-    so scores are kept in a narrow table of their own and the wide rows stay as they are.
+    so scores are kept in a narrow table of their own and the wide rows stay as they are. When
+    several quarters are due, they share one pass over the detail rows and one round of scoring,
+    but are still merged and stored one by one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: CaseRules = DEFAULT_RULES):
@@ -129,41 +131,42 @@ class ReportStore:
         if new:
             in_parallel(self._spark, *(partial(self._keep, tables, kind, new) for kind in LISTS))
             self._cases.apply(tables.demo, new)
-        for quarter in self._cases.table.batches:
-            if quarter not in self._reports.batches:
-                self._reports.add(quarter, self._changed_reports(quarter))
-            if quarter not in self._scores.batches:
-                self._scores.add(quarter, self._rescored(quarter))
+        if unmerged := self._due(self._reports):
+            rebuilt = checkpoint(self._rebuilt(unmerged))
+            for quarter in unmerged:
+                self._reports.add(quarter, self._changes(rebuilt.where(F.col("as_of") == quarter)))
+        if unscored := self._due(self._scores):
+            scores = checkpoint(self._rescored(unscored))
+            for quarter in unscored:
+                self._scores.add(quarter, scores.where(F.col("as_of") == quarter))
 
     def read(self) -> DataFrame:
         """The stored reports with their current scores."""
-        last = self.quarters[-1] if self.quarters else None
-        scores = self._scores.changes(last).select("primaryid", "drug_risk_score")
-        return with_scores(self._live_reports(MERGED_COLUMNS, last), scores)
+        if not self.quarters:
+            raise InputError(f"No quarter has been finished in {self._folder}")
+        last = self.quarters[-1]
+        return with_scores(self._live_reports(MERGED_COLUMNS, last), self._scores.changes(last))
 
     def history(self) -> DataFrame:
         """Per finished quarter: the size of the table, and what the quarter did to it."""
-        changes = self._reports.changes().groupBy("as_of").agg(
+        counted = union_all([self._reports.changes().drop("num_drugs"), self._scores.changes()])
+        counts = counted.groupBy(F.col("as_of").alias("quarter_id")).agg(
+            F.count("drug_risk_score").alias("n_reports"),
             F.expr("count_if(change_kind = 'insert') AS n_added"),
             F.expr("count_if(change_kind = 'delete') AS n_removed"),
-            F.expr("count_if(lists_changed) AS n_changed"),
-        )
-        sizes = self._scores.changes().groupBy("as_of").agg(
-            F.count("*").alias("n_reports"),
+            F.count_if("lists_changed").alias("n_changed"),
             F.sum("num_drugs").alias("n_tokens"),
             F.sum(high_risk_flag(F.col("drug_risk_score"))).alias("n_high_risk"),
         )
-        counts = ("n_reports", "n_added", "n_removed", "n_changed", "n_tokens", "n_high_risk")
-        return (
-            names_table(self._spark, self.quarters, "as_of")
-            .join(changes, "as_of", "left")
-            .join(sizes, "as_of", "left")
-            .selectExpr("as_of AS quarter_id", *(f"coalesce({name}, 0) {name}" for name in counts))
-        )
+        finished = names_table(self._spark, self.quarters, "quarter_id")
+        return finished.join(F.broadcast(counts), "quarter_id", "left").fillna(0)
 
-    def _keep(self, tables: ReportTables, kind: str, quarters: Sequence[str]) -> None:
+    def _due(self, table: BatchTable) -> list[str]:
+        return [quarter for quarter in self._cases.table.batches if quarter not in table.batches]
+
+    def _keep(self, tables: ReportTables, kind: str, quarters: list[str]) -> None:
         """Store detail rows, since a later quarter may yet bring or revive their report."""
-        arrived = getattr(tables, kind).where(F.col("quarter_id").isin(list(quarters)))
+        arrived = getattr(tables, kind).where(F.col("quarter_id").isin(quarters))
         rows = list_rows(arrived, kind, by=["quarter_id"])
         replace_partitions(rows, f"{self._folder}/{kind}", "quarter_id", quarters)
 
@@ -171,37 +174,50 @@ class ReportStore:
         rows = self._reports.read([*columns, "change_kind"], through)
         return rows.where("change_kind != 'delete'").drop("change_kind")
 
-    def _changed_reports(self, quarter: str) -> DataFrame:
-        applied = self._cases.table.batches
-        so_far = F.col("quarter_id").isin(applied[: applied.index(quarter) + 1])
-        details = [read_partitions(self._spark, f"{self._folder}/{kind}") for kind in LISTS]
-        contested = self._cases.table.changes(quarter).selectExpr(
-            "explode(array(primaryid, previous_primaryid)) AS primaryid"
+    def _touched(self, quarters: list[str], details: list[DataFrame]) -> DataFrame:
+        """The report ids that gain or lose a case, or get a detail row, in each quarter."""
+        contested = self._cases.table.changes().selectExpr(
+            "quarter_id", "explode(array(primaryid, previous_primaryid)) AS primaryid"
         )
-        extended = (rows.where(F.col("quarter_id") == quarter).select("primaryid") for rows in details)
-        touched = materialize(union_all([contested, *extended]).dropna().distinct())
-
-        def if_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "primaryid", "left_semi")
+        ids = union_all([contested, *details]).selectExpr("quarter_id AS as_of", "primaryid")
+        return ids.where(F.col("as_of").isin(quarters)).dropna().distinct()
 
-        cases = self._cases.table.read(["row_id", *CASE_COLUMNS, "domestic"], quarter)
-        rebuilt = attach_lists(
-            if_touched(one_per_report(cases)),
-            *(if_touched(rows.where(so_far).drop("quarter_id")) for rows in details),
-        )
-        lists = F.struct(*_COMPARED_LISTS)
-        stored = if_touched(self._live_reports(["primaryid", *_COMPARED_LISTS]))
+    def _rebuilt(self, quarters: list[str]) -> DataFrame:
+        """Each touched report as of its quarter; all null where its id makes no report then."""
+        details = [read_partitions(self._spark, f"{self._folder}/{kind}") for kind in LISTS]
+        winners = one_per_report(self._cases.table.snapshots(quarters, "as_of"), ["as_of"])
+        touched = self._touched(quarters, details).join(shuffled(winners), _REPORT_AS_OF, "left")
+        touched = checkpoint(touched)
+        cases = touched.where("row_id IS NOT NULL")
+        # A quarter that was merged earlier is not in the list, and so has place 0.
+        place = partial(F.array_position, F.lit(quarters))
+        delivered = place(F.col("quarter_id")) <= place(F.col("as_of"))
+
+        def known_by_then(rows: DataFrame) -> DataFrame:
+            hot = find_hot_keys(rows, ["primaryid"])
+            joined = join_details(cases.select(_REPORT_AS_OF), rows, ["primaryid"], hot)
+            return joined.where(delivered).drop("quarter_id")
+
+        known = in_parallel(self._spark, *(partial(known_by_then, rows) for rows in details))
+        reports = attach_lists(cases, *known, by=["as_of"])
+        return touched.select(_REPORT_AS_OF).join(shuffled(reports), _REPORT_AS_OF, "left")
+
+    def _changes(self, rebuilt: DataFrame) -> DataFrame:
+        """One quarter's rebuilt reports as inserts, updates and deletes of the stored ones."""
+        lists = f"struct({', '.join(_COMPARED_LISTS)})"
+        stored = self._live_reports(["primaryid", *_COMPARED_LISTS])
         return (
-            rebuilt.withColumn("new", lists)
-            .join(stored.select("primaryid", lists.alias("old")), "primaryid", "full")
-            .withColumn("as_of", F.lit(quarter))
+            rebuilt.withColumn("new", F.expr(f"IF(num_drugs IS NULL, NULL, {lists})"))
+            .join(shuffled(stored.selectExpr("primaryid", f"{lists} AS old")), "primaryid", "left")
+            .where("old IS NOT NULL OR new IS NOT NULL")
             .selectExpr(
                 "*",
                 "IF(old IS NULL, 'insert', IF(new IS NULL, 'delete', 'update')) AS change_kind",
-                "coalesce(old != new, false) AS lists_changed",
+                "(old != new) IS TRUE AS lists_changed",
             )
         )
 
-    def _rescored(self, quarter: str) -> DataFrame:
-        reports = self._live_reports(["primaryid", "drugname", "num_drugs"], quarter)
-        return drug_scores(reports, ["num_drugs"]).withColumn("as_of", F.lit(quarter))
+    def _rescored(self, quarters: list[str]) -> DataFrame:
+        reports = self._reports.snapshots(quarters, "quarter").where("change_kind != 'delete'")
+        lists = checkpoint(reports.selectExpr("quarter AS as_of", "primaryid", "drugname"))
+        return drug_scores(mentions(lists, _REPORT_AS_OF), by=["as_of"])

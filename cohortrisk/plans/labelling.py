@@ -10,7 +10,7 @@ from cohortrisk.functions.risk import evidence_weight, risk_class, risk_score
 from cohortrisk.operators.keyed import category_shares
 from cohortrisk.operators.scaling import attach_figures, min_max_bounds, min_max_scaled
 from cohortrisk.plans.cohort import YES, health_score, with_prescription_band
-from cohortrisk.workspace import materialize
+from cohortrisk.workspace import checkpoint
 
 LABEL = "synthetic_risk"
 FEATURES = (
@@ -37,7 +37,7 @@ _BOUNDED = (*_SCALED_FROM.values(), "confidence")
 def banded_participants(cohort: DataFrame, *extra: str) -> DataFrame:
     """The few cohort columns that labelling needs, computed once because it reads them twice."""
     banded = with_prescription_band(cohort)
-    return materialize(banded.select("participant_id", *STRATUM, "health_score", *extra))
+    return checkpoint(banded.select("participant_id", *STRATUM, "health_score", *extra))
 
 
 def attach_strata(participants: DataFrame, strata: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.bands import age_in_years, contiguous_age_band
 from cohortrisk.functions.values import missing_to_null, parse_number
 from cohortrisk.operators.distributions import box_outliers
-from cohortrisk.operators.keyed import union_all
+from cohortrisk.operators.keyed import presence_flags, union_all
+from cohortrisk.operators.lookup import Lookup
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.plans.cases import (
     DEFAULT_RULES,
     CaseRules,
@@ -15,36 +17,36 @@ from cohortrisk.plans.cases import (
     screen_versions,
     version_rank,
 )
-from cohortrisk.plans.reports import LISTS, keyed_details
-from cohortrisk.sources.tables import ReportTables, require_columns
+from cohortrisk.plans.reports import LISTS
+from cohortrisk.sources.tables import ReportTables, keyed_details, require_columns
+from cohortrisk.workspace import checkpoint
 
 
 def _winner_fates(tables: ReportTables, rules: CaseRules) -> DataFrame:
     """How many of each quarter's case winners end in each ``fate``."""
-
-    def reports_in(kind: str) -> DataFrame:
-        ids = keyed_details(getattr(tables, kind), kind, []).select("primaryid").distinct()
-        return ids.withColumn(f"has_{kind}", F.lit(True))
-
+    details = {
+        "has_drug": keyed_details(tables.drug, "drug", []),
+        "has_reaction": keyed_details(tables.reac, "reac", []),
+    }
     # Any number of cases may share a report id, so they are counted before they are joined.
     contenders = (
         best_versions(tables.demo, ["primaryid", "quarter_id"], rules=rules)
         .groupBy("primaryid", "quarter_id", "domestic")
         .agg(F.count("*").alias("n"), F.min(version_rank()).alias("rank"))
-        .join(reports_in("drug"), "primaryid", "left")
-        .join(reports_in("reac"), "primaryid", "left")
+        .join(shuffled(presence_flags(details, ["primaryid"])), "primaryid", "left")
     )
     judged = contenders.selectExpr(
         "quarter_id",
         "n",
-        "CASE WHEN NOT domestic THEN 'not_domestic' WHEN has_drug IS NULL THEN 'no_drugs'"
-        " WHEN has_reac IS NULL THEN 'no_reactions' END AS failure",
-        "bigint(rank = min(rank) OVER (PARTITION BY primaryid, domestic)) AS best",
+        """CASE WHEN NOT domestic THEN 'not_domestic'
+                WHEN has_drug IS NOT TRUE THEN 'no_drugs'
+                WHEN NOT has_reaction THEN 'no_reactions' END AS failure""",
+        "bigint(rank = min(rank) OVER (PARTITION BY primaryid, domestic)) AS n_best",
     )
     return judged.selectExpr(
         "quarter_id",
-        "stack(2, coalesce(failure, 'kept'), best, coalesce(failure, 'repeated_report'), n - best)"
-        " AS (fate, n)",
+        """stack(2, coalesce(failure, 'kept'), n_best,
+                    coalesce(failure, 'repeated_report'), n - n_best) AS (fate, n)""",
     )
 
 
@@ -60,33 +62,41 @@ def attrition(tables: ReportTables, rules: CaseRules = DEFAULT_RULES) -> DataFra
     moves = _winner_fates(tables, rules).selectExpr(
         "quarter_id", "stack(2, fate, n, 'superseded', -n) AS (fate, n)"
     )
-    counts = screened.unionByName(moves).groupBy("quarter_id", "fate").agg(F.sum("n").alias("n_rows"))
     share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("quarter_id"))
-    return counts.where("n_rows > 0").withColumn("share", share)
+    return (
+        screened.unionByName(moves)
+        .groupBy("quarter_id", "fate")
+        .agg(F.sum("n").alias("n_rows"))
+        .where("n_rows > 0")
+        .withColumn("share", share)
+    )
+
+
+def _count_first_sendings(rows: DataFrame) -> DataFrame:
+    """Per table and ``quarter_key``, the rows that repeat no earlier one."""
+    content = [name for name in rows.columns if name not in ("row_id", "quarter_id")]
+    # A number in place of the quarter's name lets Spark hash the rows instead of sorting them.
+    first = rows.groupBy(*content).agg(F.expr("min_by(xxhash64(quarter_id), row_id) quarter_key"))
+    return first.groupBy("table_name", "quarter_key").agg(F.count("*").alias("n_first"))
 
 
 def link_audit(tables: ReportTables) -> DataFrame:
     """Per detail table and quarter, the rows that are keyless, orphaned, late or repeated."""
 
-    def with_nulls(rows: DataFrame, kind: str) -> DataFrame:
-        require_columns(rows, f"report_{kind}", ["row_id", "quarter_id", "primaryid"])
-        named = F.lit(f"report_{kind}")
-        return missing_to_null(rows, keep=("quarter_id",)).withColumn("table_name", named)
-
-    def first_sendings(rows: DataFrame) -> DataFrame:
-        content = [name for name in rows.columns if name not in ("row_id", "quarter_id")]
-        first = rows.groupBy(*content).agg(F.min_by("quarter_id", "row_id").alias("quarter_id"))
-        return first.select("table_name", "quarter_id")
+    def with_nulls(kind: str) -> DataFrame:
+        rows, name = getattr(tables, kind), f"report_{kind}"
+        require_columns(rows, name, ["row_id", "quarter_id", "primaryid"])
+        return missing_to_null(rows, keep=["quarter_id"]).withColumn("table_name", F.lit(name))
 
     keys = ["table_name", "quarter_id"]
-    details = [with_nulls(getattr(tables, kind), kind) for kind in LISTS]
-    known = with_nulls(tables.demo, "demo").groupBy("primaryid").agg(F.expr("min(quarter_id) since"))
+    details = [with_nulls(kind) for kind in LISTS]
+    known = with_nulls("demo").groupBy("primaryid").agg(F.min("quarter_id").alias("since"))
     links = (
         union_all(rows.select(*keys, "primaryid") for rows in details)
         .groupBy(*keys, "primaryid")
         .agg(F.count("*").alias("n"))
-        .join(known, "primaryid", "left")
-        .groupBy(*keys)
+        .join(shuffled(known), "primaryid", "left")
+        .groupBy(*keys, F.xxhash64("quarter_id").alias("quarter_key"))
         .agg(
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(IF(primaryid IS NULL, n, 0)) AS n_keyless"),
@@ -94,19 +104,53 @@ def link_audit(tables: ReportTables) -> DataFrame:
             F.expr("sum(IF(quarter_id > since, n, 0)) AS n_late"),
         )
     )
-    originals = union_all(map(first_sendings, details)).groupBy(*keys).count()
-    audited = links.join(originals, keys, "left")
-    return audited.withColumn("n_repeats", F.expr("n_rows - coalesce(count, 0)")).drop("count")
+    first_sendings = union_all(map(_count_first_sendings, details))
+    return (
+        links.join(first_sendings, ["table_name", "quarter_key"], "left")
+        .withColumn("n_repeats", F.expr("n_rows - coalesce(n_first, 0)"))
+        .drop("quarter_key", "n_first")
+    )
+
+
+def duplicate_cases(demo: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
+    """The study's cases that carry the outside case number of an earlier one.
+
+    A case is ``matched_on`` its sender's own number or on an authority's, and may be listed for
+    both. It points to the first case loaded with that number, so a group of any size takes one
+    row per member and not one per pair.
+    """
+    numbers = ["mfr_sndr", "mfr_num", "auth_num"]
+    require_columns(demo, "report_demo", numbers)
+    cases = best_versions(demo, numbers, rules=rules).where("domestic AND caseid IS NOT NULL")
+    numbered = checkpoint(
+        cases.selectExpr(
+            "row_id",
+            "caseid",
+            """stack(2, 'sender_number', coalesce(mfr_sndr, ''), mfr_num,
+                        'authority_number', '', auth_num) AS (matched_on, issuer, case_number)""",
+        ).where("trim(case_number) != ''")
+    )
+    keys = ["matched_on", "issuer", "case_number"]
+    groups = numbered.groupBy(*keys).agg(
+        F.min_by("caseid", "row_id").alias("first_caseid"), F.count("*").alias("n_cases")
+    )
+    return (
+        Lookup.of(groups.where("n_cases > 1"), keys, "n_cases")
+        .attach(numbered)
+        .where("caseid != first_caseid")
+        .select("caseid", "matched_on", "case_number", "first_caseid", "n_cases")
+    )
 
 
 def value_outliers(demo: DataFrame) -> DataFrame:
     """The ages and weights that are box-plot outliers among the values in the same unit."""
     require_columns(demo, "report_demo", ["row_id", "age", "age_cod", "wt", "wt_cod"])
     stacked = demo.selectExpr(
-        "row_id", "stack(2, 'age', age_cod, age, 'wt', wt_cod, wt) AS (variable_name, unit_code, value)"
+        "row_id",
+        "stack(2, 'age', age_cod, age, 'wt', wt_cod, wt) AS (variable_name, unit_code, value)",
     )
     measures = (
-        missing_to_null(stacked, keep=("variable_name", "value"))
+        missing_to_null(stacked, keep=["variable_name", "value"])
         .where("unit_code IS NOT NULL")
         .withColumn("value", parse_number(F.col("value")))
     )

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.bands import STRATUM, polypharmacy_band
+from cohortrisk.functions.bands import polypharmacy_band
 from cohortrisk.functions.drugs import (
     LIST_SEPARATOR,
     drug_list,
@@ -14,9 +14,8 @@ from cohortrisk.functions.drugs import (
     high_risk_flag,
     token_count,
 )
-from cohortrisk.functions.values import missing_to_null
-from cohortrisk.operators.lookup import Lookup
-from cohortrisk.operators.rollup import gather_distinct, thin_heavy_keys
+from cohortrisk.operators.rollup import distinct_values, gather, thin_hot_keys
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.plans.cases import (
     CASE_COLUMNS,
     DEFAULT_RULES,
@@ -24,8 +23,9 @@ from cohortrisk.plans.cases import (
     best_versions,
     one_per_report,
 )
+from cohortrisk.plans.mentions import drug_scores, mentions
 from cohortrisk.session import in_parallel
-from cohortrisk.sources.tables import ReportTables, require_columns
+from cohortrisk.sources.tables import ReportTables, keyed_details
 from cohortrisk.workspace import materialize
 
 # The columns of each detail table that are rolled up into a report's lists.
@@ -37,21 +37,23 @@ LISTS = {
 MERGED_COLUMNS = (*CASE_COLUMNS, *LISTS["drug"], "num_drugs", "polypharmacy_risk", "pt", "outc_cod")
 
 
-def keyed_details(
-    rows: DataFrame, kind: str, fields: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """The rows of a detail table that name a report, with missing values as null."""
-    columns = ("row_id", *by, "primaryid", *fields)
-    require_columns(rows, f"report_{kind}", columns)
-    return missing_to_null(rows.select(*columns), keep=tuple(by)).where("primaryid IS NOT NULL")
-
-
 def list_rows(
     rows: DataFrame, kind: str, fields: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """A detail table made ready to be gathered into lists, however large a report is."""
     details = keyed_details(rows, kind, fields or LISTS[kind], by)
-    return thin_heavy_keys(details, [*by, "primaryid"])
+    return thin_hot_keys(details, [*by, "primaryid"])
+
+
+def _list(kind: str, field: str) -> Column:
+    """A field of the gathered rows of one kind, as a comma-separated list of distinct values."""
+    values = distinct_values(kind, field)
+    text = drug_list(values) if field == "drugname" else F.array_join(values, LIST_SEPARATOR)
+    return text.alias(field)
+
+
+def _lists(*kinds: str) -> list[Column]:
+    return [_list(kind, field) for kind in kinds for field in LISTS[kind]]
 
 
 def with_polypharmacy(reports: DataFrame) -> DataFrame:
@@ -60,46 +62,52 @@ def with_polypharmacy(reports: DataFrame) -> DataFrame:
     return counted.withColumn("polypharmacy_risk", polypharmacy_band(F.col("num_drugs")))
 
 
-def _as_text(reports: DataFrame) -> DataFrame:
-    """Turn gathered arrays into comma-separated text, normalising the drug names on the way."""
-    arrays = [name for name, kind in reports.dtypes if kind == "array<string>"]
-    texts = {name: F.array_join(name, LIST_SEPARATOR) for name in arrays}
-    if "drugname" not in texts:
-        return reports.withColumns(texts)
-    texts["drugname"] = drug_list(F.col("drugname"))
-    return with_polypharmacy(reports.withColumns(texts))
-
-
 def roll_up_drugs(drug: DataFrame) -> DataFrame:
     """Each report's distinct drug names, roles, routes and doses, with its polypharmacy band.
 
     The four lists are built independently, so their positions do not line up.
     """
-    return _as_text(gather_distinct(list_rows(drug, "drug"), ["primaryid"]))
+    gathered = gather(list_rows(drug, "drug"), ["primaryid"], "drug")
+    return with_polypharmacy(gathered.select("primaryid", *_lists("drug")))
 
 
 def roll_up_reactions_outcomes(reac: DataFrame, outc: DataFrame) -> DataFrame:
     """The distinct reactions and outcomes of each report that has a reaction row."""
-    details = in_parallel(
-        reac.sparkSession, partial(list_rows, reac, "reac"), partial(list_rows, outc, "outc")
+    reactions, outcomes = in_parallel(
+        reac.sparkSession,
+        lambda: gather(list_rows(reac, "reac"), ["primaryid"], "reac"),
+        lambda: gather(list_rows(outc, "outc"), ["primaryid"], "outc"),
     )
-    reactions, outcomes = (gather_distinct(rows, ["primaryid"]) for rows in details)
-    lists = _as_text(reactions.join(outcomes, "primaryid", "left"))
-    return lists.withColumn("has_event", has_event(F.col("outc_cod")))
+    return (
+        reactions.join(shuffled(outcomes), "primaryid", "left")
+        .select("primaryid", *_lists("reac", "outc"))
+        .withColumn("has_event", has_event(F.col("outc_cod")))
+    )
+
+
+def with_drug_list(reports: DataFrame, drug: DataFrame) -> DataFrame:
+    """Add just the list ``drugname``. Reports without drug rows are dropped."""
+    names = gather(list_rows(drug, "drug", ["drugname"]), ["primaryid"], "drug")
+    joined = reports.join(shuffled(names), "primaryid")
+    return joined.select(*reports.columns, _list("drug", "drugname"))
 
 
-def attach_lists(cases: DataFrame, drug: DataFrame, reac: DataFrame, outc: DataFrame) -> DataFrame:
+def attach_lists(
+    cases: DataFrame, drug: DataFrame, reac: DataFrame, outc: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Give cases their lists from ``list_rows``. Drugs and reactions are needed, outcomes not.
 
     Each table is rolled up before it is joined, so rows never multiply, and all joins reuse the
     roll-ups' partitioning. Only the reports that survive have their drug names normalised.
     """
-    joined = (
-        cases.join(gather_distinct(drug, ["primaryid"]), "primaryid")
-        .join(gather_distinct(reac, ["primaryid"]), "primaryid")
-        .join(gather_distinct(outc, ["primaryid"]), "primaryid", "left")
+    keys = [*by, "primaryid"]
+    listed = (
+        cases.join(shuffled(gather(drug, keys, "drug")), keys)
+        .join(shuffled(gather(reac, keys, "reac")), keys)
+        .join(shuffled(gather(outc, keys, "outc")), keys, "left")
+        .select(*by, *CASE_COLUMNS, *_lists(*LISTS))
     )
-    return _as_text(joined).select(*MERGED_COLUMNS)
+    return with_polypharmacy(listed).select(*by, *MERGED_COLUMNS)
 
 
 def merge_reports(tables: ReportTables, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
@@ -112,77 +120,13 @@ def merge_reports(tables: ReportTables, rules: CaseRules = DEFAULT_RULES) -> Dat
     return attach_lists(*parts)
 
 
-def report_outlines(
-    tables: ReportTables, by: Sequence[str] = (), rules: CaseRules = DEFAULT_RULES
-) -> DataFrame:
-    """The same reports as ``merge_reports``, cut down to what the analyses need.
-
-    A row holds the stratum, the drug list and ``has_event``. Doses and reaction terms, the bulk
-    of the raw data, are never read. With ``by``, each group is cleaned as if it stood alone.
-    """
-    keys = [*by, "primaryid"]
-
-    def cases_with_reactions() -> DataFrame:
-        winners = best_versions(tables.demo, ["primaryid", "age_group"], by, rules)
-        reacted = keyed_details(tables.reac, "reac", [], by).select(*keys).distinct()
-        outcomes = keyed_details(tables.outc, "outc", ["outc_cod"], by)
-        events = outcomes.where(has_event(F.col("outc_cod"))).groupBy(*keys).count()
-        return (
-            one_per_report(winners.drop("caseid"), by)
-            .join(reacted, keys)
-            .join(events, keys, "left")
-            .select(*keys, "age_group", F.col("count").isNotNull().alias("has_event"))
-        )
-
-    cases, drug = in_parallel(
-        tables.demo.sparkSession,
-        cases_with_reactions,
-        partial(list_rows, tables.drug, "drug", ["drugname"], by),
-    )
-    return _as_text(cases.join(gather_distinct(drug, keys), keys))
-
-
-def mentions(reports: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per ``token`` occurrence in ``drugname``, empty and repeated ones included."""
-    pieces = reports.select(*carry, F.explode(F.split("drugname", ",")).alias("token"))
-    return pieces.withColumn("token", F.trim("token"))
-
-
-def mention_shares(reports: DataFrame, by: Sequence[str] = ()) -> Lookup:
-    """Each token's ``n_mentions`` and its ``risk_score``, which is its share of all mentions.
-
-    Despite its name the score measures frequency alone; outcomes play no part in it.
-    """
-    counts = mentions(reports, by).groupBy(*by, "token").agg(F.count("*").alias("n_mentions"))
-    return Lookup.of(counts, [*by, "token"], "n_mentions").with_share("risk_score", by)
-
-
-def drug_scores(reports: DataFrame, carry: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
-    """Each report's ``drug_risk_score``, the largest share among its tokens.
-
-    ``reports`` is read twice. The short columns in ``carry`` travel along, which saves joining
-    the result back to it.
-    """
-    columns = [*by, "primaryid", *carry]
-    scored = mention_shares(reports, by).attach(mentions(reports, columns))
-    return scored.groupBy(*columns).agg(F.max("risk_score").alias("drug_risk_score"))
-
-
 def with_scores(reports: DataFrame, scores: DataFrame) -> DataFrame:
     """Join ``drug_scores`` to the reports and flag those with a high-risk drug."""
-    scored = reports.join(scores, "primaryid")
+    scored = reports.join(shuffled(scores.select("primaryid", "drug_risk_score")), "primaryid")
     return scored.withColumn("high_risk_drug", high_risk_flag(F.col("drug_risk_score")))
 
 
 def clean_reports(tables: ReportTables, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
     """The finished report table: merged, scored and flagged."""
     merged = materialize(merge_reports(tables, rules))
-    return with_scores(merged, drug_scores(merged))
-
-
-def scored_outlines(
-    tables: ReportTables, by: Sequence[str] = (), rules: CaseRules = DEFAULT_RULES
-) -> DataFrame:
-    """Each cleaned report's stratum, ``has_event`` and ``drug_risk_score``."""
-    outlines = materialize(report_outlines(tables, by, rules).drop("num_drugs"))
-    return drug_scores(outlines, [*STRATUM, "has_event"], by)
+    return with_scores(merged, drug_scores(mentions(merged, ["primaryid"])))

@@ -7,29 +7,31 @@ that score high themselves, and needs no join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.bands import STRATUM
+from cohortrisk.functions.estimates import wilson_interval
+from cohortrisk.operators.scaling import attach_figures
+from cohortrisk.workspace import checkpoint_summary
 
 # Reports with a drug score above this are left out of the adjusted statistics.
 EXCLUSION_THRESHOLD = 0.2
 SWEEP_THRESHOLDS = (0.005, 0.010592, 0.02, 0.2, 1.0)
 
 
-def _figures(counted: Column, count: str, suffix: str = "") -> list[Column]:
-    """The event rate, mean score and number of the reports that are ``counted``.
+def _figures(counted: str, count: str, suffix: str = "") -> list[str]:
+    """SQL for the event rate, mean score and number of the reports that are ``counted``.
 
     Scores are added as decimals, whose sum does not depend on the order of the rows. With
     doubles, equal means could differ in the last bit, which min-max scaling would blow up.
     """
-    n_reports = F.count_if(counted)
-    n_events = F.count_if(counted & F.col("has_event"))
-    total_score = F.sum(F.when(counted, F.col("drug_risk_score").cast("decimal(38, 24)")))
+    n_reports = f"count_if({counted})"
+    total_score = f"sum(CAST(drug_risk_score AS DECIMAL(38, 24))) FILTER (WHERE {counted})"
     return [
-        F.try_divide(n_events, n_reports).alias(f"ade_likelihood{suffix}"),
-        F.try_divide(total_score, n_reports).cast("double").alias(f"avg_drug_risk{suffix}"),
-        n_reports.alias(count),
+        f"{n_reports} AS {count}",
+        f"try_divide(count_if({counted} AND has_event), {n_reports}) AS ade_likelihood{suffix}",
+        f"double(try_divide({total_score}, {n_reports})) AS avg_drug_risk{suffix}",
     ]
 
 
@@ -42,18 +44,38 @@ def stratum_statistics(
     stratum's reports and ``n_reports`` those behind the adjusted figures, which are null if
     there are none.
     """
-    return reports.groupBy(*by, *STRATUM).agg(
-        *_figures(F.lit(True), "confidence"),
-        *_figures(F.col("drug_risk_score") <= threshold, "n_reports", "_adjusted"),
-    )
+    plain = _figures("true", "confidence")
+    adjusted = _figures(f"drug_risk_score <= {threshold}D", "n_reports", "_adjusted")
+    return reports.groupBy(*by, *STRATUM).agg(*map(F.expr, plain + adjusted))
 
 
-def threshold_sweep(reports: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    reports: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS
+) -> DataFrame:
     """Each stratum's statistics under each exclusion threshold, numbered from 1."""
-    tried = F.posexplode(F.lit([float(threshold) for threshold in thresholds]))
-    return (
-        reports.select("*", tried.alias("_at", "threshold"))
-        .groupBy((F.col("_at") + 1).alias("threshold_no"), "threshold", *STRATUM)
-        .agg(*_figures(F.expr("drug_risk_score <= threshold"), "n_reports"))
-        .select("threshold_no", "threshold", *STRATUM, "n_reports", "ade_likelihood", "avg_drug_risk")
+    trials = (
+        f"struct({number} AS threshold_no, {threshold}D AS threshold, {', '.join(STRATUM)},"
+        f" {', '.join(_figures(f'drug_risk_score <= {threshold}D', 'n_reports'))})"
+        for number, threshold in enumerate(thresholds, 1)
+    )
+    tried = reports.groupBy(*STRATUM).agg(F.expr(f"array({', '.join(trials)}) AS trials"))
+    return tried.select(F.inline("trials"))
+
+
+def rate_intervals(reports: DataFrame) -> DataFrame:
+    """Each stratum's event rate with its 95% interval, set against the rate of all reports.
+
+    A stratum ``stands_out`` if its interval does not hold the overall rate. Labelling stretches
+    the strata's rates over the range from 0 to 1, even where they differ by chance alone.
+    """
+    counts = checkpoint_summary(
+        reports.groupBy(*STRATUM).agg(
+            F.count("*").alias("n_reports"), F.count_if("has_event").alias("n_events")
+        )
     )
+    overall = counts.selectExpr("sum(n_events) / sum(n_reports) AS overall_rate")
+    rate = F.col("n_events") / F.col("n_reports")
+    low, high = wilson_interval(rate, F.col("n_reports"))
+    rated = counts.withColumns({"ade_likelihood": rate, "rate_low": low, "rate_high": high})
+    stands_out = F.expr("overall_rate NOT BETWEEN rate_low AND rate_high")
+    return attach_figures(rated, overall).withColumn("stands_out", stands_out)

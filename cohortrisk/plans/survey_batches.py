@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.errors import InputError
-from cohortrisk.functions.values import text_sql
+from cohortrisk.functions.values import names_by_kind
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.plans.cohort import CONDITIONS, STUDY_ETHNICITIES, select_cohort
 from cohortrisk.sources.archive import scan_binary_files
@@ -20,96 +20,99 @@ REQUIRED_VARIABLES = {
     "RXQ.xpt": ("SEQN", "RXQ050"),
 }
 _CONDITIONS_FILE = "MCQ.xpt"
-_NUMERIC_NAMES = "filter(variables, v -> v.numeric).name"
-_FILE_NAME = "substring_index(file_path, '/', -1)"
-_BATCH = f"left(file_path, length(file_path) - length({_FILE_NAME}) - 1)"
+_CONDITION_VARIABLES = [condition.variable for condition in CONDITIONS]
 
 
-def _inspect_batches(described: DataFrame) -> DataFrame:
+def _file_name() -> Column:
+    return F.substring_index("file_path", "/", -1)
+
+
+def _batch() -> Column:
+    return F.left("file_path", F.length("file_path") - F.length(_file_name()) - 1)
+
+
+def inspect_batches(files: DataFrame) -> DataFrame:
     """Each batch's ``status``, its size in bytes and the numeric variables ``asked`` about."""
-    cases = " ".join(
-        f"WHEN '{name}' THEN array({', '.join(map(text_sql, variables))})"
-        for name, variables in REQUIRED_VARIABLES.items()
-    )
-    files = described.selectExpr(
-        f"{_BATCH} AS batch",
-        f"{_FILE_NAME} AS name",
-        f"CASE {_FILE_NAME} {cases} END AS required",
-        f"{_NUMERIC_NAMES} AS numeric",
-        "length(file_bytes) AS n_bytes",
-    )
-    return files.groupBy("batch").agg(
-        F.expr(
-            f"CASE WHEN count(required) < {len(REQUIRED_VARIABLES)} THEN 'absent_file'"
-            " WHEN any(required IS NOT NULL AND numeric IS NULL) THEN 'unreadable_file'"
-            " WHEN any(array_size(array_except(required, numeric)) > 0) THEN 'absent_variable'"
-            " ELSE 'usable' END AS status"
-        ),
-        F.expr(f"max(IF(name = '{_CONDITIONS_FILE}', numeric, NULL)) AS asked"),
-        F.sum("n_bytes").alias("n_bytes"),
+    status = f"""
+        CASE WHEN count(required) < {len(REQUIRED_VARIABLES)} THEN 'absent_file'
+             WHEN any(required IS NOT NULL AND problem IS NOT NULL) THEN 'unreadable_file'
+             WHEN any(array_size(array_except(required, numeric)) > 0) THEN 'absent_variable'
+             ELSE 'usable' END"""
+    return (
+        describe_files(files)
+        .withColumns({"batch": _batch(), "name": _file_name()})
+        .withColumn("required", names_by_kind("name", REQUIRED_VARIABLES))
+        .groupBy("batch")
+        .agg(
+            F.expr(status).alias("status"),
+            F.expr(f"max(numeric) FILTER (WHERE name = '{_CONDITIONS_FILE}') AS asked"),
+            F.sum("n_bytes").alias("n_bytes"),
+        )
     )
 
 
-def batch_report(described: DataFrame) -> DataFrame:
-    """Whether each batch of ``describe_files`` is usable, and which conditions it would lose.
+def batch_report(batches: DataFrame) -> DataFrame:
+    """Which conditions each of ``inspect_batches`` has, and the top health score that they allow.
 
     Names match case-sensitively, so a batch in upper case silently loses ten conditions.
     """
-    listed = ", ".join(f"('{c.variable}' AS variable, {c.weight} AS weight)" for c in CONDITIONS)
-    lost = f"IF(asked IS NULL, NULL, filter(array({listed}), c -> NOT array_contains(asked, c.variable)))"
-    top_score = sum(condition.weight for condition in CONDITIONS)
-    return (
-        _inspect_batches(described)
-        .withColumn("lost", F.expr(lost))
-        .selectExpr(
-            "batch",
-            "status",
-            f"{len(CONDITIONS)} - array_size(lost) AS n_conditions",
-            f"aggregate(lost, {top_score}, (score, c) -> score - c.weight) AS top_score",
-            "array_join(lost.variable, ', ') AS missing_conditions",
-        )
+    lost = F.array_except(F.lit(_CONDITION_VARIABLES), "asked")
+    weights = (f"int(array_contains(asked, '{c.variable}')) * {c.weight}" for c in CONDITIONS)
+    return batches.select(
+        "batch",
+        "status",
+        (len(CONDITIONS) - F.array_size(lost)).alias("n_conditions"),
+        F.expr(" + ".join(weights)).alias("top_score"),
+        F.array_join(lost, ", ").alias("missing_conditions"),
     )
 
 
 def _wanted_variables(file_name: str) -> list[str]:
-    optional = [c.variable for c in CONDITIONS] if file_name == _CONDITIONS_FILE else []
+    optional = _CONDITION_VARIABLES if file_name == _CONDITIONS_FILE else []
     return [*REQUIRED_VARIABLES[file_name], *optional]
 
 
-def _survey_rows(described: DataFrame, variables: Sequence[str]) -> DataFrame:
+def _survey_rows(files: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Records in the shape of a survey table: those with a whole number as participant key."""
     keys = {
-        "batch": F.expr(_BATCH),
+        "batch": _batch(),
         "row_id": F.col("record_no"),
         "seqn": F.expr("IF(seqn = rint(seqn), try_cast(seqn AS BIGINT), NULL)"),
     }
-    return decode_numbers(described, variables).withColumns(keys).where("seqn IS NOT NULL")
+    return decode_numbers(files, variables).withColumns(keys).where("seqn IS NOT NULL")
 
 
-def read_survey_file(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One transport file, under any name, as the survey table ``table``."""
-    described = describe_files(scan_binary_files(spark, path))
-    header = described.selectExpr("problem", f"{_NUMERIC_NAMES} AS names").first()
+def read_survey_file(
+    spark: SparkSession, path: str, table: str, ignore_case: bool = False
+) -> DataFrame:
+    """One transport file, under any name, as the survey table ``table``.
+
+    With ``ignore_case``, a file that spells ``MCQ160a`` as ``MCQ160A`` keeps that condition.
+    """
+    file = scan_binary_files(spark, path)
+    header = describe_files(file).first()
     if header is None or header.problem:
         raise InputError(f"Cannot read {path}: {header.problem if header else 'it is empty'}")
+    comparable = str.upper if ignore_case else str
+    spellings = {comparable(name): name for name in header.numeric}
     file_name = dict(zip(SURVEY_TABLES, REQUIRED_VARIABLES, strict=True))[table]
-    present = [name for name in _wanted_variables(file_name) if name in header.names]
-    absent = [name for name in REQUIRED_VARIABLES[file_name] if name not in present]
+    absent = [name for name in REQUIRED_VARIABLES[file_name] if name not in spellings]
     if absent:
         raise InputError(f"{path} lacks required variables: {', '.join(absent)}")
-    return _survey_rows(described, present)
+    wanted = map(comparable, _wanted_variables(file_name))
+    return _survey_rows(file, [spellings[name] for name in wanted if name in spellings])
 
 
 def cohort_per_batch(
-    described: DataFrame, ethnicities: Sequence[int] | None = STUDY_ETHNICITIES
+    files: DataFrame, batches: DataFrame, ethnicities: Sequence[int] | None = STUDY_ETHNICITIES
 ) -> DataFrame:
-    """The cohort of every usable batch. A condition that a batch did not ask about is null."""
+    """The cohort of each usable one of ``inspect_batches``. A condition not asked about is null."""
     tables = (
-        _survey_rows(described.where(f"{_FILE_NAME} = '{name}'"), _wanted_variables(name))
+        _survey_rows(files.where(_file_name() == name), _wanted_variables(name))
         for name in REQUIRED_VARIABLES
     )
     cohort = select_cohort(SurveyTables(*tables), ethnicities, by=["batch"])
-    usable = Lookup.of(_inspect_batches(described).where("status = 'usable'"), ["batch"], "n_bytes")
+    usable = Lookup.of(batches.where("status = 'usable'"), ["batch"], "n_bytes")
     if_asked = {
         c.name: F.expr(f"IF(array_contains(asked, '{c.variable}'), {c.name}, NULL)")
         for c in CONDITIONS

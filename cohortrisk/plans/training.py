@@ -12,6 +12,7 @@ from cohortrisk.operators.sampling import jittered, resample_classes
 from cohortrisk.operators.splits import with_ordered_folds
 from cohortrisk.plans.labelling import EXPORT_COLUMNS, FEATURES, LABEL, with_risk
 
+PARTICIPANT_KEY = ("participant_id",)
 TRAINING_KEY = ("source_risk", "draw_no")
 # The features that get noise. The weighted event rate is not among them.
 NOISY_FEATURES = (
@@ -24,8 +25,8 @@ NOISY_FEATURES = (
 
 def with_noise(enriched: DataFrame, seed: int = SEED) -> DataFrame:
     """Jitter the noisy features of every participant."""
-    keys = ["participant_id"]
-    return enriched.withColumns({name: jittered(name, keys, seed=seed) for name in NOISY_FEATURES})
+    noisy = {name: jittered(name, PARTICIPANT_KEY, seed=seed) for name in NOISY_FEATURES}
+    return enriched.withColumns(noisy)
 
 
 def rebalance(enriched: DataFrame, anchor: str = MODERATE, seed: int = SEED) -> DataFrame:
@@ -34,7 +35,7 @@ def rebalance(enriched: DataFrame, anchor: str = MODERATE, seed: int = SEED) ->
     Rows are labelled again after the noise, so the classes end up close to equal in size but
     not equal. ``source_risk`` keeps the class that a row was drawn from.
     """
-    drawn = resample_classes(enriched, LABEL, ["participant_id"], anchor, keep_anchor=True, seed=seed)
+    drawn = resample_classes(enriched, LABEL, PARTICIPANT_KEY, anchor, keep_anchor=True, seed=seed)
     is_anchor = F.col("source_risk") == anchor
     noisy = {
         name: F.when(is_anchor, F.col(name)).otherwise(jittered(name, TRAINING_KEY, seed=seed))
@@ -60,7 +61,7 @@ def incomplete_rows(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataF
 
 def participant_folds(enriched: DataFrame) -> DataFrame:
     """The complete participants, with each class cut into consecutive folds by participant id."""
-    return with_ordered_folds(complete_rows(enriched), ["participant_id"], [LABEL])
+    return with_ordered_folds(complete_rows(enriched), PARTICIPANT_KEY, [LABEL])
 
 
 def with_baseline_prediction(enriched: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import urllib.parse
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,43 +17,55 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortrisk.operators.lookup import Lookup
+from cohortrisk.session import default_setting
 from cohortrisk.sources import filesystem, outputs
 from cohortrisk.sources.tables import require_paths
-from cohortrisk.workspace import materialize
+from cohortrisk.workspace import checkpoint, materialize
 
-# A longer text file is restored in pieces, so that no task has to hold all of it. The first
+# A longer text file is restored in pieces, so that no task has to write all of it. The first
 # piece has the file's own name, and later ones add a suffix such as "+part000000001".
 LINES_PER_PIECE = 50_000
 _PIECE_SUFFIX = r"\+part[0-9]{9}\z"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def _relative(spark: SparkSession, root: str, uri: Column) -> Column:
-    """A scanned file's URI as a plain path below ``root``."""
+def _load_tree(spark: SparkSession, root: str, source: str, pattern: str, **options) -> DataFrame:
+    require_paths(spark, [root])
+    # Spark would start a task for every folder, which costs far more than listing it.
+    with default_setting(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **options)
+        return reader.load(root, source)
+
+
+def _path_below(spark: SparkSession, root: str, uri: Column, restored: bool) -> Column:
+    """A scanned file's URI as a plain path below ``root``; for a restored file, as archived."""
     system, location = filesystem.locate(spark, root)
     prefix = system.makeQualified(location).toUri().getPath().rstrip("/")
     encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(prefix) + 2))
+    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(F.substr(absolute, F.lit(len(prefix) + 2)), _PIECE_SUFFIX, "")
+    return F.url_decode(F.replace(path, F.lit("+"))) if restored else path
 
 
-def scan_binary_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Every file under ``root`` whose name matches the pattern, with its bytes."""
-    require_paths(spark, [root])
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    path = _relative(spark, root, F.col("_metadata.file_path"))
+def scan_binary_files(
+    spark: SparkSession, root: str, pattern: str = "*", restored: bool = False
+) -> DataFrame:
+    """Every non-empty file under ``root`` whose name matches the pattern, with its bytes."""
+    path = _path_below(spark, root, F.col("_metadata.file_path"), restored)
+    files = _load_tree(spark, root, "binaryFile", pattern)
     return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
 
 
-def scan_text_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def scan_text_files(
+    spark: SparkSession, root: str, pattern: str = "*", restored: bool = False
+) -> DataFrame:
     """The numbered lines of every file under ``root`` whose name matches the pattern.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
     the lines in the blocks before it.
     """
-    require_paths(spark, [root])
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
     lines = materialize(
-        text.selectExpr(
+        _load_tree(spark, root, "text", pattern, lineSep="\n").selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
@@ -63,79 +76,72 @@ def scan_text_files(spark: SparkSession, root: str, pattern: str = "*") -> DataF
     blocks = (
         lines.groupBy("uri", "block")
         .agg(F.count("*").alias("n"), F.max("serial").alias("last"))
-        .withColumn("file_path", _relative(spark, root, F.col("uri")))
-        .withColumn("file_path", F.regexp_replace("file_path", _PIECE_SUFFIX, ""))
+        .withColumn("file_path", _path_below(spark, root, F.col("uri"), restored))
         .withColumn("shift", so_far - F.col("last"))
     )
     numbered = Lookup.of(blocks, ["uri", "block"], "n").attach(lines)
     return numbered.selectExpr("file_path", "serial + shift AS line_no", "line_text")
 
 
-def _escaped(path: Column) -> Column:
-    """An archived path in a form that stays inside its folder and that no reader skips.
+def _file_writer(root: str) -> Callable:
+    """A task that writes runs of ``file_path``, ``piece`` and ``content`` into one file each.
 
-    Unusual characters are percent-encoded. A plus sign goes before names that are empty or start
-    with a dot or an underscore.
+    Spark has no sink that lets rows name their file.
     """
-    encoded = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))
-    for character, code in (("+", "%20"), ("*", "%2A")):
-        encoded = F.replace(encoded, F.lit(character), F.lit(code))
-    return F.regexp_replace(encoded, r"(?<=\A|/)(?=[._/]|\z)", "+")
+    uri = re.sub(r"\As3a:", "s3:", urllib.parse.quote(root, safe=":/@"))
 
+    def safe_name(path: str, piece: int) -> str:
+        # Percent-encoding, and a plus sign before empty and underscored names, keep a path inside
+        # its folder, and keep Spark's readers from skipping or decompressing the file.
+        name = re.sub(r"(?<![^/])\.|\.(?!(txt|xpt)\Z)", "%2E", urllib.parse.quote(path))
+        name = re.sub(r"(?<![^/])(?=[_/]|\Z)", "+", name)
+        return f"{name}+part{piece:09d}" if piece else name
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(uri)
+        columns = ([column.to_numpy(zero_copy_only=False) for column in b.columns] for b in batches)
+        rows = (row for batch in columns for row in zip(*batch, strict=True))
+        for (path, piece), run in groupby(rows, lambda row: row[:2]):
+            target = f"{base}/{safe_name(path, piece)}"
+            parent = target.rpartition("/")[0]
+            system.create_dir(parent)
+            # A hidden draft keeps a lost or repeated task from leaving half a file behind.
+            draft = f"{parent}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.write(b"".join(row[2] for row in run))
+            system.move(draft, target)
+        yield from ()
 
-def _with_archived_paths(files: DataFrame) -> DataFrame:
-    return files.withColumn("file_path", F.url_decode(F.replace("file_path", F.lit("+"))))
+    return write
 
 
-def _write_files(files: DataFrame, folder: str) -> str:
-    """Have the executors write rows of ``name`` and ``content``; returns the folder they are in."""
-    spark = files.sparkSession
+def _write_files(parts: DataFrame, folder: str) -> str:
+    """Have the executors write the input of ``_file_writer``; returns the folder it is in."""
+    spark = parts.sparkSession
 
     def write_into(path: str) -> None:
         system, location = filesystem.locate(spark, path)
         system.mkdirs(location)
-        written = files.mapInArrow(_file_writer(filesystem.qualified(spark, path)), "n long")
-        written.write.format("noop").mode("append").save()
+        parts.mapInArrow(_file_writer(filesystem.qualified(spark, path)), "unused int").collect()
 
     return outputs.publish(spark, folder, write_into).path
 
 
-def _file_writer(root: str) -> Callable:
-    """The task function of ``_write_files``. Spark has no sink that lets rows name their file."""
-    uri = re.sub(r"\As3a:", "s3:", urllib.parse.quote(root, safe=":/@"))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"], strict=True):
-                target = f"{base}/{name.as_py()}"
-                parent = target.rpartition("/")[0]
-                system.create_dir(parent)
-                # A hidden draft keeps a lost or repeated task from leaving half a file behind.
-                draft = f"{parent}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, target)
-            yield pa.record_batch({"n": [batch.num_rows]})
-
-    return write
-
-
 def restore_binary_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write archived binary files out in their folders, and return the scan of those."""
-    named = files.select(_escaped(F.col("file_path")).alias("name"), F.expr("file_bytes content"))
-    return _with_archived_paths(scan_binary_files(files.sparkSession, _write_files(named, folder)))
+    """Write archived binary files out in their folders, and read each of those once."""
+    parts = files.selectExpr("file_path", "0 AS piece", "file_bytes AS content")
+    root = _write_files(parts, folder)
+    return checkpoint(scan_binary_files(files.sparkSession, root, restored=True).hint("rebalance"))
 
 
 def restore_text_files(
     lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
     """Write archived text files out in their folders, and return the scan of those."""
-    text = r"array_join(sort_array(collect_list((line_no, line_text))).line_text, '\r\n') || '\r\n'"
-    suffix = F.expr("IF(piece > 0, printf('+part%09d', piece), '')")
-    pieces = (
-        lines.groupBy("file_path", F.expr(f"(line_no - 1) DIV {lines_per_piece} AS piece"))
-        .agg(F.expr(f"binary({text}) AS content"))
-        .select(F.concat(_escaped(F.col("file_path")), suffix).alias("name"), "content")
+    parts = (
+        lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_piece}"))
+        .repartition("file_path", "piece")
+        .sortWithinPartitions("file_path", "line_no")
+        .selectExpr("file_path", "piece", r"binary(line_text || '\r\n') AS content")
     )
-    return _with_archived_paths(scan_text_files(lines.sparkSession, _write_files(pieces, folder)))
+    return scan_text_files(lines.sparkSession, _write_files(parts, folder), restored=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,9 +64,26 @@ class BatchTable:
 
     def changes(self, batch: Batch | None = None) -> DataFrame:
         """The rows as they were added: those of all batches, or of one."""
-        added = [version for version in self._additions() if batch in (None, version.facts["batch"])]
+        added = [v for v in self._additions() if batch in (None, v.facts["batch"])]
         return self._scan(added).drop("_version")
 
+    def snapshots(self, batches: Sequence[Batch], label: str) -> DataFrame:
+        """A keyed table as it was after each of the batches, which the column ``label`` names.
+
+        This takes one pass, however many batches there are.
+        """
+        histories = [self._live(batch) for batch in batches]
+        needed = {version.number: version for versions in histories for version in versions}
+        moments = F.map_from_arrays(F.lit(list(batches)), F.lit([h[-1].number for h in histories]))
+        replaced = F.lead("_version").over(Window.partitionBy(*self._keys).orderBy("_version"))
+        return (
+            self._scan(list(needed.values()))
+            .withColumn("_replaced", replaced)
+            .select("*", F.explode(moments).alias(label, "_moment"))
+            .where("_version <= _moment AND (_replaced IS NULL OR _replaced > _moment)")
+            .select(label, *self._columns)
+        )
+
     def _additions(self) -> list[outputs.Version]:
         return [version for version in self._versions if not version.facts["compacted"]]
 
@@ -87,5 +104,6 @@ class BatchTable:
         return reader.parquet(*(version.path for version in versions))
 
     def _write(self, rows: DataFrame, **facts) -> None:
-        stamped = rows.select(*self._columns, F.lit(len(self._versions)).alias("_version"))
+        number = outputs.next_number(self._spark, self._folder)
+        stamped = rows.selectExpr(*self._columns, f"{number} AS _version")
         self._versions.append(outputs.write_table(stamped, self._folder, **facts))

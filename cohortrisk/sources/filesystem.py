@@ -30,6 +30,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their total size in bytes."""
+    system, location = locate(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)

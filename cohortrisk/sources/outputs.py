@@ -49,9 +49,14 @@ def _started(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name))
 
 
+def next_number(spark: SparkSession, folder: str) -> int:
+    """The number that the next version of an output gets."""
+    return max(_started(spark, folder), default=0) + 1
+
+
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None], **facts) -> Version:
     """Replace an output with what ``write`` puts at the path it is given."""
-    version = Version(folder, max(_started(spark, folder), default=0) + 1, facts)
+    version = Version(folder, next_number(spark, folder), facts)
     write(version.path)
     filesystem.write_text(spark, f"{version.path}/{_MARKER}", json.dumps(facts))
     return version

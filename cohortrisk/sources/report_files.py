@@ -5,13 +5,12 @@ these files differ in their columns and their bad lines have to be traced. So th
 numbered lines (see ``sources.archive``) and split with built-in expressions.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.values import present_sql, text_sql
+from cohortrisk.functions.values import names_by_kind, present_sql
 from cohortrisk.operators.lookup import Lookup
+from cohortrisk.operators.skew import shuffled, spread
 from cohortrisk.workspace import checkpoint
 
 # The known columns of each kind of file.
@@ -29,6 +28,7 @@ FILE_COLUMNS = {
 }
 
 _REPORT_PATH = r"(?s)\A(.*ASCII_([0-9]{2}([0-9]{2}Q[1-4])))/(DEMO|DRUG|REAC|OUTC)\3\.txt\z"
+_PATH_GROUPS = {"folder": 1, "quarter_id": 2, "file_kind": 4}
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf"({_QUOTED}|[^$]*+)\$"
 
@@ -51,15 +51,6 @@ def count_fields(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit("$"))) + 1
 
 
-def by_kind_sql(names: dict[str, Sequence[str]]) -> str:
-    """SQL for the array of names that belongs to a row's ``file_kind``."""
-    cases = (
-        f"WHEN '{kind}' THEN array({', '.join(map(text_sql, listed))})"
-        for kind, listed in names.items()
-    )
-    return f"CASE file_kind {' '.join(cases)} END"
-
-
 def index_files(lines: DataFrame) -> DataFrame:
     """One row per report file, such as ``ASCII_2024Q3/DEMO24Q3.txt``; other files are ignored.
 
@@ -68,21 +59,21 @@ def index_files(lines: DataFrame) -> DataFrame:
     stands, from 1, or 0 if nowhere.
     """
     extents = checkpoint(
-        lines.groupBy("file_path")
-        .agg(F.min("line_no").alias("header_no"), F.count("*").alias("n_lines"))
-        .where(F.col("file_path").rlike(_REPORT_PATH))
-    )
+        lines.groupBy("file_path").agg(
+            F.min("line_no").alias("header_no"), F.count("*").alias("n_lines")
+        )
+    ).where(F.col("file_path").rlike(_REPORT_PATH))
     # Nearly always this is line 1, which leaves one candidate per file to carry into the join.
     [(last_header_no,)] = extents.agg(F.max("header_no")).collect()
     candidates = lines.where(F.col("line_no") <= F.lit(last_header_no))
     headers = candidates.selectExpr("file_path", "line_no AS header_no", "line_text")
-    parts = {"folder": 1, "quarter_id": 2, "file_kind": 4}
-    places = f"transform({by_kind_sql(FILE_COLUMNS)}, name -> int(array_position(header, name)))"
+    from_path = {k: F.regexp_extract("file_path", _REPORT_PATH, n) for k, n in _PATH_GROUPS.items()}
+    known = names_by_kind("file_kind", FILE_COLUMNS)
+    places = F.transform(known, lambda name: F.array_position("header", name).cast("int"))
     return (
-        extents.join(headers, ["file_path", "header_no"])
-        .withColumns({k: F.regexp_extract("file_path", _REPORT_PATH, at) for k, at in parts.items()})
-        .withColumn("header", split_fields(F.col("line_text")))
-        .withColumn("places", F.expr(places))
+        extents.join(shuffled(headers), ["file_path", "header_no"])
+        .withColumns({**from_path, "header": split_fields(F.col("line_text"))})
+        .withColumn("places", places)
         .drop("line_text")
     )
 
@@ -96,13 +87,14 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     widths = files.withColumn("width", F.array_size("header")).drop("header")
     text = F.col("line_text")
+    surplus = count_fields(text) - F.col("width")
     values = f"transform(fields, field -> {present_sql('field')})"
     padding = "array_repeat(string(NULL), width - size(fields))"
     return (
         Lookup.of(widths, ["file_path"], "n_lines")
         .attach(lines.select("file_path", "line_no", "line_text"))
         .where("line_no > header_no AND line_text != ''")
-        .withColumns({"fields": split_fields(text), "surplus": count_fields(text) - F.col("width")})
+        .withColumns({"fields": split_fields(text), "surplus": surplus})
         .selectExpr(
             "*",
             "array('short', 'ok', 'malformed')[int(sign(surplus)) + 1] AS status",
@@ -112,14 +104,18 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Stored lines, dealt out in runs of a thousand if they would keep only a few cores busy."""
+    return spread(lines, "file_path", F.expr("line_no DIV 1000"))
+
+
 def records(parsed: DataFrame, kind: str, *extra: str) -> DataFrame:
     """The well-formed lines of one kind as its known columns; one that a file lacks is null.
 
     ``extra`` are further SQL expressions over ``parsed``.
     """
-    fields = (
-        f"get(field_values, places[{at}] - 1) AS {name}" for at, name in enumerate(FILE_COLUMNS[kind])
-    )
+    known = enumerate(FILE_COLUMNS[kind])
+    fields = (f"get(field_values, places[{at}] - 1) AS {name}" for at, name in known)
     usable = parsed.where(f"file_kind = '{kind}' AND status != 'malformed'")
     return usable.selectExpr("file_path", "line_no", "quarter_id", *fields, *extra)
 
@@ -127,4 +123,6 @@ def records(parsed: DataFrame, kind: str, *extra: str) -> DataFrame:
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, as delivered, with where they came from."""
     malformed = parsed.where("status = 'malformed'")
-    return malformed.select("file_path", "line_no", "quarter_id", "file_kind", "line_text")
+    found = malformed.select("file_path", "line_no", "quarter_id", "file_kind", "line_text")
+    # They are few and scattered, and would otherwise be stored as one tiny file per task.
+    return found.hint("rebalance")

@@ -1,12 +1,13 @@
 """The raw report and survey tables, stored as ``<folder>/<name>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.errors import InputError
+from cohortrisk.functions.values import missing_to_null
 from cohortrisk.session import in_parallel
 from cohortrisk.sources import filesystem
 
@@ -44,11 +45,21 @@ def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
 
 def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> None:
     """Stop, naming every column that the table lacks."""
-    absent = [name for name in columns if name not in rows.columns]
+    present = set(rows.columns)
+    absent = [name for name in columns if name not in present]
     if absent:
         raise InputError(f"{table} lacks required columns: {', '.join(absent)}")
 
 
+def keyed_details(
+    rows: DataFrame, kind: str, fields: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of the detail table ``kind`` that name a report, with missing values as null."""
+    columns = ("row_id", *by, "primaryid", *fields)
+    require_columns(rows, f"report_{kind}", columns)
+    return missing_to_null(rows, columns, keep=by).where("primaryid IS NOT NULL")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     require_paths(spark, [path])

@@ -1,167 +1,105 @@
-"""SAS transport files (XPORT version 5), decoded with built-in expressions.
+"""SAS transport files, decoded across the cluster.
 
-A file is a series of 80-byte cards: fixed headers, one description for each variable, and then
-records of a fixed width. Records are cut into blocks and shuffled before they are decoded, so a
-large file is shared among many tasks.
+``files`` has a ``file_path`` and its ``file_bytes``. Each file's schema comes from its own
+header. Its records are cut into blocks and shuffled before they are decoded, so a large file is
+shared among many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cohortrisk.functions.values import quoted, text_sql
+from cohortrisk.functions.values import quoted
+from cohortrisk.sources import xport
 
-BYTES_PER_BLOCK = 64 * 1024
+BYTES_PER_BLOCK = 256 * 1024
 
-_CARD = 80
-_DESCRIPTIONS_START = 8 * _CARD
+_BLOCKS = (
+    "file_path string, variables array<struct<name: string, numeric: boolean, size: int>>,"
+    " first_record bigint, records binary"
+)
 
+# The helpers travel with the tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(xport)
 
-def _bytes(start: int | str, length: int | str, source: str = "file_bytes") -> str:
-    return f"substring({source}, {start} + 1, {length})"
 
+def _expand(rows: DataFrame, columns_of: Callable[..., list], schema: str) -> DataFrame:
+    """Replace each row with the table whose columns ``columns_of`` makes of the row's values."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-def _has_header(name: str, start: int | str) -> str:
-    title = f"HEADER RECORD*******{name:<8}HEADER RECORD!!!!!!!"
-    return f"{_bytes(start, len(title))} <=> binary('{title}')"
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            columns = zip(columns_of(**row), arrow_schema.types, strict=True)
+            arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
+            yield pa.record_batch(arrays, schema=arrow_schema)
 
+    return rows.mapInArrow(expand, schema)
 
-def _text(raw: str) -> str:
-    return f"rtrim(decode({raw}, 'ISO-8859-1'))"
 
+def describe_files(files: DataFrame) -> DataFrame:
+    """Each file's size and its ``numeric`` variables, or the ``problem`` that it has."""
 
-def _bits(raw: str) -> str:
-    """A stored number's bytes as one integer. Short numbers lack their last bytes."""
-    return f"bigint(conv(hex(rpad({raw}, 8)), 16, -10))"
+    def describe(file_path: str, file_bytes: bytes) -> list:
+        variables, _, problem = xport.read_header(file_bytes)
+        numeric = None if problem else [v["name"] for v in variables if v["numeric"]]
+        return [[file_path], [len(file_bytes)], [numeric], [problem]]
 
+    schema = "file_path string, n_bytes bigint, numeric array<string>, problem string"
+    return _expand(files.select("file_path", "file_bytes"), describe, schema)
 
-def _ibm_float(bits: str) -> str:
-    """An IBM float: a sign bit, a base-16 exponent of 7 bits and a fraction of 56 bits.
 
-    With a zero fraction, the first byte may instead be a missing code: ``.``, ``_`` or a letter.
-    """
-    first, fraction = f"shiftrightunsigned({bits}, 56)", f"({bits} & {2**56 - 1})"
-    missing = f"{first} IN (ascii('.'), ascii('_')) OR {first} BETWEEN ascii('A') AND ascii('Z')"
-    return (
-        f"CASE WHEN {fraction} != 0"
-        f" THEN IF({bits} < 0, -1D, 1D) * {fraction} * pow(16, ({first} & 127) - 64 - 14)"
-        f" WHEN NOT ({missing}) THEN 0D END"
-    )
+def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
+    def cut(file_path: str, file_bytes: bytes) -> list:
+        variables, start, _ = xport.read_header(file_bytes)
+        width = sum(variable["size"] for variable in variables)
+        blocks = dict(xport.record_blocks(file_bytes[start:], width, block_bytes)) if width else {}
+        return [[file_path] * len(blocks), [variables] * len(blocks), [*blocks], [*blocks.values()]]
 
+    blocks = _expand(files.select("file_path", "file_bytes"), cut, _BLOCKS)
+    return blocks.repartition("file_path", "first_record")
 
-def describe_files(files: DataFrame) -> DataFrame:
-    """Add each file's ``variables`` and ``data_start``, or the ``problem`` that makes it unreadable.
-
-    A variable has a ``name``, a ``numeric`` flag and its ``start`` and ``size`` within a record.
-    """
-    leading = " AND ".join(
-        _has_header(name, card * _CARD)
-        for name, card in (("MEMBER", 3), ("DSCRPTR", 4), ("NAMESTR", 7))
-    )
-    at = f"{_DESCRIPTIONS_START} + i * entry_size"
-    declared = (
-        "transform(array_repeat(0, n_variables), (unused, i) -> named_struct("
-        f"'name', trim(TRAILING ' \\u0000' FROM {_text(_bytes(f'{at} + 8', 8))}),"
-        f" 'numeric', {_bytes(at, 2)} = X'0001',"
-        f" 'size', int(conv(hex({_bytes(f'{at} + 4', 2)}), 16, 10))))"
-    )
-    placed = (
-        "transform(declared, (v, i) -> named_struct('name', v.name, 'numeric', v.numeric,"
-        " 'start', aggregate(slice(declared.size, 1, i), 0, (a, b) -> a + b), 'size', v.size))"
-    )
-    return (
-        files.selectExpr(
-            "*",
-            f"try_cast({_text(_bytes(3 * _CARD + 74, 4))} AS INT) AS entry_size",
-            f"try_cast({_text(_bytes(7 * _CARD + 54, 4))} AS INT) AS n_variables",
-        )
-        .selectExpr(
-            "*",
-            f"{_DESCRIPTIONS_START} + int(ceil(n_variables * entry_size / {_CARD}) + 1) * {_CARD}"
-            " AS data_start",
-        )
-        .selectExpr(
-            "*",
-            f"CASE WHEN NOT {_has_header('LIBRARY', 0)} THEN 'not a transport file'"
-            f" WHEN length(file_bytes) % {_CARD} != 0 THEN 'length is not a multiple of {_CARD}'"
-            f" WHEN NOT ({leading} AND {_has_header('OBS', f'data_start - {_CARD}')})"
-            " THEN 'incomplete headers' END AS problem",
-        )
-        .selectExpr("*", f"IF(problem IS NULL, {declared}, NULL) AS declared")
-        .selectExpr(*map(quoted, files.columns), "problem", "data_start", f"{placed} AS variables")
-    )
 
+def decode_values(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
+    """One row per readable file, record and variable, with a ``num_value`` or a ``text_value``."""
 
-def _records(described: DataFrame, layout: str, block_bytes: int) -> DataFrame:
-    """The raw ``record`` and ``record_no`` of every readable file, with ``layout`` computed once.
+    def decode(file_path: str, variables: list[dict], first_record: int, records: bytes) -> list:
+        columns = list(xport.decode_block(records, variables))
+        shape = (len(columns), len(columns[0]))
+        numbers, texts = np.full(shape, np.nan), np.full(shape, None)
+        for at, variable in enumerate(variables):
+            (numbers if variable["numeric"] else texts)[at] = columns[at]
+        variable_at, record_at = np.indices(shape).reshape(2, -1)
+        names = pa.array([variable["name"] for variable in variables]).take(variable_at)
+        paths = pa.repeat(file_path, numbers.size)
+        return [paths, first_record + record_at, names, numbers.ravel(), texts.ravel()]
 
-    Blank padding and an incomplete record at the end of a file are not records.
-    """
-    whole = _bytes("data_start", "(length(file_bytes) - data_start) DIV width * width")
-    blocks = (
-        described.selectExpr(
-            "*", f"{layout} AS layout", "nullif(aggregate(variables, 0, (a, v) -> a + v.size), 0) width"
-        )
-        .selectExpr(
-            "*",
-            f"int(ceil(octet_length(rtrim(string({whole}))) / width)) AS n_records",
-            f"int(ceil({block_bytes} / width)) AS per_block",
-        )
-        .selectExpr("*", "explode(IF(n_records > 0, sequence(0, n_records - 1, per_block), NULL)) first")
-        .selectExpr(
-            "file_path",
-            "layout",
-            "width",
-            "first",
-            _bytes("data_start + first * width", "least(per_block, n_records - first) * width")
-            + " AS block",
-        )
-    )
-    return (
-        blocks.repartition("file_path", "first")
-        .selectExpr("*", "explode(sequence(0, int(length(block) DIV width) - 1)) AS i")
-        .selectExpr(
-            "file_path",
-            "bigint(first + i + 1) AS record_no",
-            "layout",
-            f"{_bytes('i * width', 'width', 'block')} AS record",
-        )
-    )
-
-
-def decode_values(described: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
-    """One row per file, record and variable, with its ``num_value`` or its ``text_value``."""
-    raw = _bytes("start", "size", "record")
-    return (
-        _records(described, "variables", block_bytes)
-        .selectExpr("file_path", "record_no", "record", "inline(layout)")
-        .selectExpr("*", f"IF(numeric, {_bits(raw)}, NULL) AS bits")
-        .selectExpr(
-            "file_path",
-            "record_no",
-            "name AS variable_name",
-            f"{_ibm_float('bits')} AS num_value",
-            f"IF(numeric, NULL, {_text(raw)}) AS text_value",
-        )
+    schema = (
+        "file_path string, record_no bigint, variable_name string,"
+        " num_value double, text_value string"
     )
+    return _expand(_blocks(files, block_bytes), decode, schema)
 
 
 def decode_numbers(
-    described: DataFrame, names: Sequence[str], block_bytes: int = BYTES_PER_BLOCK
+    files: DataFrame, names: Sequence[str], block_bytes: int = BYTES_PER_BLOCK
 ) -> DataFrame:
-    """One row per file and record, with the named numeric variables as lower-case columns.
+    """One row per readable file and record, with the named numeric variables in lower case.
 
-    Names match case-sensitively, and a variable that a file lacks is null. No other variable
-    is decoded.
+    Names match case-sensitively, and a variable that a file lacks is null.
     """
-    wanted = (
-        f"transform(array({', '.join(map(text_sql, names))}),"
-        " wanted -> get(filter(variables, v -> v.numeric AND v.name = wanted), 0))"
-    )
-    bits = f"transform(layout, v -> {_bits(_bytes('v.start', 'v.size', 'record'))})"
-    decoded = _records(described, wanted, block_bytes).withColumn(
-        "numbers", F.expr(f"transform({bits}, bits -> {_ibm_float('bits')})")
-    )
-    columns = (f"numbers[{at}] AS {quoted(name.lower())}" for at, name in enumerate(names))
-    return decoded.selectExpr("file_path", "record_no", *columns)
+
+    def decode(file_path: str, variables: list[dict], first_record: int, records: bytes) -> list:
+        columns = list(xport.decode_block(records, variables))
+        found = {v["name"]: columns[at] for at, v in enumerate(variables) if v["numeric"]}
+        absent = np.full(len(columns[0]), np.nan)
+        origin = [pa.repeat(file_path, absent.size), first_record + np.arange(absent.size)]
+        return origin + [found.get(name, absent) for name in names]
+
+    fields = (f"{quoted(name.lower())} double" for name in names)
+    schema = ", ".join(["file_path string", "record_no bigint", *fields])
+    return _expand(_blocks(files, block_bytes), decode, schema)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.drugs import LIST_SEPARATOR, high_risk_flag
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.plans.drugs import normalized_names
-from cohortrisk.plans.reports import mentions, with_polypharmacy
+from cohortrisk.plans.mentions import mentions
+from cohortrisk.plans.reports import with_polypharmacy
 from cohortrisk.sources.batches import BatchTable
 from cohortrisk.streaming.job import AggregatingJob, StreamJob
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.operators.lookup import Lookup
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.plans.cohort import prescription_counts, with_prescription_band
 from cohortrisk.plans.labelling import attach_strata, scaling_bounds, score_participants
 from cohortrisk.sources import outputs
@@ -31,24 +32,29 @@ class ParticipantLabels(StreamJob):
 
     def freeze(self, participants: DataFrame, strata: DataFrame) -> None:
         """Store ``banded_participants``, the stratum statistics and the bounds that they imply."""
-        outputs.write_table(participants.drop("polypharmacy_risk"), self._path("cohort"))
-        outputs.write_table(strata, self._path("strata"))
-        outputs.write_table(scaling_bounds(attach_strata(participants, strata)), self._path("bounds"))
+        tables = {
+            "cohort": participants.drop("polypharmacy_risk"),
+            "strata": strata,
+            "bounds": scaling_bounds(attach_strata(participants, strata)),
+        }
+        for name, rows in tables.items():
+            outputs.write_table(rows, self._path(name))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return with_prescription_band(prescription_counts(rows))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        cohort, strata, bounds = (
-            outputs.read_table(self.spark, self._path(name)) for name in ("cohort", "strata", "bounds")
-        )
-        answering = batch.groupBy("participant_id").agg(F.count("*").alias("n_answers"))
-        members = Lookup.of(cohort.join(answering, "participant_id"), ["participant_id"], "n_answers")
-        linked = attach_strata(members.attach(batch), strata)
-        self.table.add(batch_no, score_participants(linked, bounds))
+        key = ["participant_id"]
+        answering = batch.groupBy(key).agg(F.count("*").alias("n_answers"))
+        members = Lookup.of(self._frozen("cohort").join(shuffled(answering), key), key, "n_answers")
+        linked = attach_strata(members.attach(batch), self._frozen("strata"))
+        self.table.add(batch_no, score_participants(linked, self._frozen("bounds")))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _frozen(self, name: str) -> DataFrame:
+        return outputs.read_table(self.spark, self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/frozen_{name}"

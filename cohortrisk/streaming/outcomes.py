@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortrisk.functions.bands import STRATUM
 from cohortrisk.functions.drugs import has_event
-from cohortrisk.plans.reports import keyed_details
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.sources import outputs
 from cohortrisk.sources.batches import BatchTable
+from cohortrisk.sources.tables import keyed_details
 from cohortrisk.streaming.job import StreamJob
 
 
@@ -38,7 +39,7 @@ class StratumEventRates(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         first_events = (
             outputs.read_table(self.spark, self._reports)
-            .join(batch.distinct(), "primaryid")
+            .join(shuffled(batch.distinct()), "primaryid")
             .join(self.events.read(["primaryid"]), "primaryid", "left_anti")
         )
         self.events.add(batch_no, first_events)

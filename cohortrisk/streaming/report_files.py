@@ -25,7 +25,7 @@ class ReportFileLoader(StreamJob):
     """Appends parsed lines to one table per kind of file, and bad lines to a quarantine.
 
     The stream carries numbered lines. All lines of a file have to arrive in one micro-batch,
-    because they are parsed by its header.
+    because they are parsed by its header. A file that is delivered again is ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -42,17 +42,20 @@ class ReportFileLoader(StreamJob):
             spark, f"{folder}/quarantine", f"{_ORIGIN}, file_kind string, line_text string"
         )
         self.files = BatchTable(
-            spark, f"{folder}/files", "file_path string, quarter_id string, file_kind string"
+            spark,
+            f"{folder}/files",
+            "file_path string, quarter_id string, file_kind string, batch_no bigint",
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select("file_path", "line_no", "line_text")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        files = checkpoint(index_files(batch))
+        loaded = self.files.read().where(F.col("batch_no") < batch_no)
+        files = checkpoint(index_files(batch).join(loaded, "file_path", "left_anti"))
         parsed = parse_lines(batch, files)
         additions = [
-            (self.files, files),
+            (self.files, files.withColumn("batch_no", F.lit(batch_no).cast("long"))),
             (self.quarantine, malformed_lines(parsed)),
             *((table, records(parsed, kind)) for kind, table in self.tables.items()),
         ]
@@ -65,10 +68,11 @@ class ReportFileLoader(StreamJob):
             table.read(["quarter_id", "primaryid"]).withColumn("file_kind", F.lit(kind))
             for kind, table in self.tables.items()
         )
-        loaded = stored.groupBy(*keys).agg(
-            F.count("*").alias("n_rows"), F.count_distinct("primaryid").alias("n_reports")
-        )
-        files = self.files.read().groupBy(*keys).agg(F.count("*").alias("n_files"))
-        malformed = self.quarantine.read().groupBy(*keys).agg(F.count("*").alias("n_malformed"))
-        totals = files.join(loaded, keys, "left").join(malformed, keys, "left").fillna(0)
-        return totals.select(*keys, "n_files", "n_rows", "n_malformed", "n_reports")
+        counted = {
+            "n_files": self.files.read(keys),
+            "n_rows": stored,
+            "n_malformed": self.quarantine.read(keys),
+        }
+        rows = union_all(table.withColumn("total", F.lit(name)) for name, table in counted.items())
+        totals = (F.count_if(F.col("total") == name).alias(name) for name in counted)
+        return rows.groupBy(*keys).agg(*totals, F.count_distinct("primaryid").alias("n_reports"))

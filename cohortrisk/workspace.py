@@ -5,6 +5,7 @@ running tasks and never the work that came before.
 """
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortrisk.errors import SettingsError
 from cohortrisk.sources import filesystem
 
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cohortrisk-")
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="cohortrisk-")
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -32,10 +36,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cohortrisk/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute a table once, into a reliable checkpoint. Suits tables that are read whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_summary(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for a table whose size does not grow with the data, such as the strata.
+
+    It comes back as one partition, so that grouping it further takes no shuffle.
+    """
+    return checkpoint(rows).coalesce(1)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a large table once, into Parquet files that last until the application ends.
+    """Compute a wide table once, into Parquet files that last until the application ends.
 
-    Later steps get column pruning, filter pushdown and the table's true size.
+    That costs more than a checkpoint, but later steps read only the columns that they use.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
@@ -43,9 +61,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     system, path = filesystem.locate(spark, folder)
     system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate once, into a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.plans.cohort import CONDITIONS
 from cohortrisk.sources.report_files import FILE_COLUMNS
-from cohortrisk.sources.tables import ReportTables
+from cohortrisk.sources.tables import REPORT_TABLES, ReportTables
 
 NAN = float("nan")
 QUARTERS = ("2024Q1", "2024Q2", "2024Q3")
@@ -97,7 +97,7 @@ def delimited(columns: Sequence[str], rows: Sequence[dict]) -> list[str]:
     """The lines of a dollar-separated file."""
 
     def field(value: str | None) -> str:
-        text = (value or "").replace("\n", " ")
+        text = value or ""
         return '"' + text.replace('"', '""') + '"' if "$" in text or '"' in text else text
 
     return ["$".join(columns), *("$".join(field(row.get(c)) for c in columns) for row in rows)]
@@ -117,7 +117,7 @@ def ibm_float(value: float | str | None) -> bytes:
 
 
 def transport_file(variables: Sequence, records: Sequence[Sequence]) -> bytes:
-    """A SAS transport file. A variable is a name, or a name, ``"number"`` or ``"text"``, and size."""
+    """A SAS transport file. A variable is a name, or a name, "number" or "text", and size."""
 
     def cards(content: bytes) -> bytes:
         return content.ljust(math.ceil(len(content) / 80) * 80)
@@ -159,6 +159,7 @@ _NAMES = (
     *("Alphax", "ALPHAX.", "Betol AND Gammin", "betol&gammin", "Betol & Gammin", "Deltor/"),
     *("Candelex", "Éta ½ mg\\ml", "???", "NA", "NAN", " ", None),
 )
+_ROUTES = ("Oral", "oral", "")
 _DOSES = ('1 "big", $5', "a\\b\\", "two\nlines", " padded ", "N/A", "NONE", None)
 
 
@@ -194,7 +195,7 @@ def _awkward_reports(draw: random.Random) -> dict[str, list[dict]]:
         for _ in range(900)
     ]
     drug = [
-        detail(drugname=drug_name(), route=draw.choice(["Oral", "oral", ""]), dose_vbm=draw.choice(_DOSES))
+        detail(drugname=drug_name(), route=draw.choice(_ROUTES), dose_vbm=draw.choice(_DOSES))
         for _ in range(1800)
     ]
     reac = [
@@ -203,6 +204,12 @@ def _awkward_reports(draw: random.Random) -> dict[str, list[dict]]:
     ]
     codes = ["HO", "OT", "DE", "DE", "LT", "ho", "NOT KNOWN", None]
     outc = [detail(outc_cod=draw.choice(codes)) for _ in range(600)]
+    for at, row in enumerate(demo):
+        row["mfr_sndr"] = ["Firm A", "Firm B", None, "NA"][at % 4]
+        row["mfr_num"] = ["same", f"N-{at % 250}", [" ", "null"][at % 2]][at % 3]
+        row["auth_num"] = f"R-{at % 400}" if at % 5 == 0 else None
+    for at, row in enumerate(drug):
+        row["prod_ai"] = [None, "N/A", _NAMES[at % len(_NAMES)], f"A{at % 9}\\B{at % 7}"][at % 4]
     return {"report_demo": demo, "report_drug": drug, "report_reac": reac, "report_outc": outc}
 
 
@@ -228,11 +235,25 @@ def _awkward_survey(draw: random.Random) -> dict[str, list[dict]]:
     }
 
 
+def as_delivered(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
+    """The report tables as their files hold them: quarter by quarter, and without line breaks."""
+    return {
+        name: [
+            {column: value and value.replace("\n", " ") for column, value in row.items()}
+            for quarter in QUARTERS
+            for row in tables[name]
+            if row.get("quarter_id") == quarter
+        ]
+        for name in REPORT_TABLES
+    }
+
+
 def _as_report_files(tables: dict[str, list[dict]], draw: random.Random) -> dict[str, list[str]]:
     files = {}
     for quarter in QUARTERS:
         for kind, columns in FILE_COLUMNS.items():
-            rows = [row for row in tables[f"report_{kind.lower()}"] if row.get("quarter_id") == quarter]
+            table = tables[f"report_{kind.lower()}"]
+            rows = [row for row in table if row.get("quarter_id") == quarter]
             lines = delimited(draw.sample([*columns, "extra"], len(columns) + 1), rows)
             files[f"ASCII_{quarter}/{kind}{quarter[2:]}.txt"] = [*lines, "", "$", "$" * 40]
     return files | {
@@ -252,12 +273,9 @@ def awkward_tables() -> dict[str, list[dict]]:
         "MCQ": ("survey_conditions", ["SEQN", *(condition.variable for condition in CONDITIONS)]),
         "RXQ": ("survey_rx", ["RXQ050", "SEQN"]),
     }
-    survey_files = [
-        {
-            "file_path": f"only/{file}.xpt",
-            "file_bytes": transport_file(names, [[r[n.lower()] for n in names] for r in tables[table]]),
-        }
-        for file, (table, names) in variables.items()
-    ]
-    lines = file_lines(_as_report_files(tables, draw))
+    survey_files = []
+    for file, (table, names) in variables.items():
+        content = transport_file(names, [[row[n.lower()] for n in names] for row in tables[table]])
+        survey_files.append({"file_path": f"only/{file}.xpt", "file_bytes": content})
+    lines = file_lines(_as_report_files(as_delivered(tables), draw))
     return tables | {"report_lines": lines, "survey_files": survey_files}

@@ -14,7 +14,8 @@ def test_a_job_stores_its_result_and_its_outputs(spark, small_data, tmp_path, ca
     assert cli.main(["run", "build_cohort", "--data", small_data, "--output", str(tmp_path)]) == 0
     result = spark.read.parquet(capsys.readouterr().out.strip())
     assert_matches_sql(result, "build_cohort", small_data)
-    assert_matches_sql(read_csv(spark, f"{tmp_path}/build_cohort/cohort"), "build_cohort", small_data)
+    stored = read_csv(spark, f"{tmp_path}/build_cohort/cohort")
+    assert_matches_sql(stored, "build_cohort", small_data)
 
 
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):

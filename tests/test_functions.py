@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortrisk.functions import bands, drugs, randomness, risk, values
+from cohortrisk.functions import bands, drugs, estimates, randomness, risk, values
+from cohortrisk.plans.mentions import mentions
 from cohortrisk.session import small_table
 
 
@@ -21,7 +22,8 @@ def assert_maps(spark, function, cases, data_type="string"):
 
 def test_only_plain_finite_decimals_are_numbers(spark):
     numbers = {"070": 70.0, " 52 ": 52.0, "+33": 33.0, ".5": 0.5, "5.": 5.0, "-5E1": -50.0}
-    junk = ["4d", "4f", ">89", "1,5", "Infinity", "NaN", "1e999", "0x10", "5\n", "\t5", "٣", ".", ""]
+    junk = ["4d", "4f", ">89", "1,5", "Infinity", "NaN", "1e999", "0x10"]
+    junk += ["5\n", "\t5", "٣", ".", ""]
     assert_maps(spark, values.parse_number, numbers | dict.fromkeys([*junk, None]))
 
 
@@ -78,8 +80,8 @@ def normalize_by_scanning(name: str) -> str:
         return character == "_" or unicodedata.category(character)[0] in "LN"
 
     runs = ["".join(run) for _, run in itertools.groupby(name.lower(), is_word)]
-    inner = range(1, len(runs) - 1)
-    listed = "".join("," if r == "and" or (r == "&" and i in inner) else r for i, r in enumerate(runs))
+    runs[1:-1] = ["," if run == "&" else run for run in runs[1:-1]]
+    listed = "".join("," if run == "and" else run for run in runs)
     kept = (", " if c in ",/\\" else c if is_word(c) or c.isspace() else "" for c in listed)
     return " ".join("".join(kept).split())
 
@@ -88,13 +90,14 @@ def test_drug_names_agree_with_a_character_scan_on_random_text(spark):
     pieces = [*"aB7_&/\\,.- \t\n", "and", "AND", "É", "é", "½", " ", " ", "Ж", "𝒜", "İ"]
     draw = random.Random(1)
     names = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(5000)]
-    names.append("long and winding " * 20_000)
+    names += map("".join, itertools.product(["a", "AND", " ", "/", "\\"], repeat=5))
+    names += ["long and winding " * 20_000, "long winding/" * 20_000]
     assert evaluate(spark, drugs.normalize_drug_name, names) == [*map(normalize_by_scanning, names)]
 
 
 def test_tokens_keep_empty_and_repeated_pieces(spark):
-    assert_maps(spark, drugs.drug_tokens, {"a , b, a,": ["a", "b", "a", ""], "": [""]})
-    assert_maps(spark, drugs.distinct_drugs, {"a , b, a,": ["a", "b"], "": []})
+    lists = small_table(spark, [("a , b, a,",), ("",), (None,)], "drugname string")
+    assert [row.token for row in mentions(lists).collect()] == ["a", "b", "a", "", ""]
     assert_maps(spark, drugs.token_count, {"a , b, a,": 4, "": 1})
 
 
@@ -113,6 +116,15 @@ def test_a_missing_score_is_high_risk_unless_told_otherwise(spark):
     assert_maps(spark, lambda x: risk.risk_class(x, unscored=None), cases | {None: None}, "double")
 
 
+def test_wilson_intervals_match_published_values(spark):
+    def interval(rate):
+        return F.array(*estimates.wilson_interval(rate, F.lit(20)))
+
+    found = evaluate(spark, interval, [0.0, 0.5, 1.0], "double")
+    np.testing.assert_allclose(found, [[0, 0.1611], [0.2993, 0.7007], [0.8389, 1]], atol=5e-5)
+    assert (found[0][0], found[2][1]) == (0, 1)
+
+
 def test_keyed_noise_is_standard_normal_independent_and_repeatable(spark):
     def noise(n_partitions):
         rows = spark.range(20_000).repartition(n_partitions).orderBy("id")

@@ -1,5 +1,7 @@
 """Every deterministic job against the SQL that states its result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cohortrisk.jobs import sql
@@ -11,9 +13,18 @@ STATED_IN_SQL = [name for name in JOBS if name in sql.names()]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
 
 
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_data) -> dict[str, Future]:
+    """The runs that the selected tests need, made four at a time because each is small."""
+    tests = (test for test in request.session.items if "awkward_runs" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(JOBS[name], spark, awkward_data) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_sql_on_awkward_rows(spark, awkward_data, name):
-    result = JOBS[name](spark, awkward_data)
+def test_job_matches_sql_on_awkward_rows(awkward_runs, awkward_data, name):
+    result = awkward_runs[name].result()
     plan = physical_plan(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert_matches_sql(result, name, awkward_data)
@@ -26,7 +37,9 @@ def test_job_matches_sql_on_awkward_rows(spark, awkward_data, name):
         "build_cohort",
         "enrich_cohort",
         "flagged_drug_lists",
+        "top_drugs_per_stratum",
         "top_reactions_per_drug",
+        "drug_reaction_signals",
         "report_value_outliers",
         "standardize_features",
         "read_report_files",

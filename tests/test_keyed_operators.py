@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cohortrisk.operators.cooccurrence import top_partners
+from cohortrisk.operators.cooccurrence import recurring_pairs, top_partners
 from cohortrisk.operators.keyed import first_per_key, top_per_key, union_all
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.ordering import sort_into_slices, with_position
-from cohortrisk.operators.rollup import gather_distinct, thin_heavy_keys
+from cohortrisk.operators.rollup import distinct_values, gather, thin_hot_keys
+from cohortrisk.operators.skew import find_hot_keys, join_details, max_hot_keys, spread
 from cohortrisk.session import small_table
 from tests.support import assert_same_rows, largest_partition, physical_plan, rows_of
 
@@ -22,8 +23,9 @@ def skewed(spark):
 
 
 def test_union_matches_columns_by_name(spark):
-    tables = [small_table(spark, [(1, "a")], "x int, y string"), small_table(spark, [("b",)], "y string")]
-    assert_same_rows(union_all(tables), [(1, "a"), (None, "b")])
+    wide = small_table(spark, [(1, "a")], "x int, y string")
+    narrow = small_table(spark, [("b",)], "y string")
+    assert_same_rows(union_all([wide, narrow]), [(1, "a"), (None, "b")])
 
 
 @pytest.mark.parametrize(("kind", "value"), [("double", 1.5), ("string", "later")])
@@ -64,8 +66,31 @@ def test_shares_are_taken_overall_or_within_groups(spark):
     assert_same_rows(lookup.table, expected)
 
 
-@pytest.mark.parametrize("max_rows", [0, 50, 10_000])
-def test_lists_are_the_same_however_many_keys_count_as_heavy(spark, as_if_large, max_rows):
+def test_hot_keys_are_found_and_their_number_is_bounded(spark, skewed):
+    assert rows_of(find_hot_keys(skewed, ["key"], min_rows=2000).select("key")) == [(0,)]
+    assert find_hot_keys(skewed, ["id"], min_rows=2000) is None
+    doubled = skewed.unionByName(skewed)
+    assert find_hot_keys(doubled, ["id"], min_rows=1).count() == max_hot_keys(spark)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("min_rows", [2, 100])
+def test_a_hot_parent_meets_its_details_in_many_tasks(spark, skewed, as_if_large, how, min_rows):
+    parents, details = spark.range(-50, 50).toDF("key"), skewed.toDF("row_id", "key")
+    hot = find_hot_keys(details, ["key"], min_rows)
+    joined = join_details(parents, details, ["key"], hot, how)
+    assert_same_rows(joined, parents.join(details, "key", how))
+    assert largest_partition(joined) < 2_500
+
+
+def test_only_a_scan_with_idle_cores_is_spread(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 100, 1, 1), "id").rdd.getNumPartitions() == n_cores
+    assert "Exchange" not in physical_plan(spread(spark.range(0, 100, 1, n_cores), "id"))
+
+
+@pytest.mark.parametrize("min_rows", [1, 50, 10_000])
+def test_lists_are_the_same_however_many_keys_count_as_hot(spark, as_if_large, min_rows):
     draw = random.Random(3)
     choices = ["x", "y", "z", "", None]
     rows = [
@@ -80,9 +105,11 @@ def test_lists_are_the_same_however_many_keys_count_as_heavy(spark, as_if_large,
                 found.append(value)
 
     table = small_table(spark, rows, "key int, row_id long, a string, b string").repartition(5)
-    thinned = thin_heavy_keys(table, ["key"], max_rows=max_rows)
-    assert_same_rows(gather_distinct(thinned, ["key"]), [(key, *seen[key]) for key in seen])
-    assert thinned.where("key = 0").count() <= max(max_rows, 2 * len(choices))
+    thinned = thin_hot_keys(table, ["key"], min_rows)
+    lists = (F.array_compact(distinct_values("rows", field)) for field in "ab")
+    gathered = gather(thinned, ["key"], "rows").select("key", *lists)
+    assert_same_rows(gathered, [(key, *seen[key]) for key in seen])
+    assert thinned.where("key = 0").count() <= max(min_rows, 2 * len(choices))
 
 
 def test_positions_equal_those_of_a_window(spark, as_if_large):
@@ -100,8 +127,8 @@ def test_a_hot_group_is_numbered_by_several_tasks(skewed, as_if_large):
     assert max(size for _, size in sizes) < 6_000
 
 
-@pytest.mark.parametrize("max_pairs", [0, 20, 10**9])
-def test_top_partners_are_exact_however_many_baskets_count_as_large(spark, max_pairs):
+@pytest.mark.parametrize("pairs_per_task", [1, 20, 10**9])
+def test_pair_counts_are_exact_however_many_baskets_count_as_large(spark, pairs_per_task):
     draw = random.Random(5)
     items, partners = [f"i{n}" for n in range(700)], [f"p{n}" for n in range(40)]
     baskets = [
@@ -113,10 +140,20 @@ def test_top_partners_are_exact_however_many_baskets_count_as_large(spark, max_p
     for _, held, met in baskets:
         for item in held:
             together[item].update(met)
-    expected = [
-        (item, partner, n, rank)
+    ranked = [
+        (item, partner, counts[partner], rank)
         for item, counts in together.items()
-        for rank, (partner, n) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:3], 1)
+        for rank, partner in enumerate(sorted(sorted(counts), key=counts.get, reverse=True), 1)
     ]
     table = small_table(spark, baskets, "basket int, items array<string>, partners array<string>")
-    assert_same_rows(top_partners(table, 3, max_pairs), expected)
+    sides = [table.selectExpr("basket", f"explode({x}s) AS {x}") for x in ("item", "partner")]
+    top = top_partners(*sides, 3, pairs_per_task)
+    assert_same_rows(top, [pair for pair in ranked if pair[3] <= 3])
+    recurring = recurring_pairs(*sides, pairs_per_task)
+    assert_same_rows(recurring, [pair[:3] for pair in ranked if pair[2] > 1])
+
+
+def test_a_huge_basket_is_never_expanded_into_all_its_pairs(spark):
+    huge = spark.range(100_000).selectExpr("0 AS basket", "id")
+    top = top_partners(huge.toDF("basket", "item"), huge.toDF("basket", "partner"), 2)
+    assert_same_rows(top.groupBy("partner", "rank").count(), [(0, 1, 100_000), (1, 2, 100_000)])

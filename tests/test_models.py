@@ -92,7 +92,9 @@ def test_a_forest_finds_the_planted_signal_however_the_rows_are_stored(spark, pl
     found = rows_of(Classifier.fit(rows, SMALL_FOREST, scaler).importances(spark))
     assert [feature for feature, _, _ in found] == ["constant", "noise", "signal"]
     assert found[0][1] == 0 and sum(share for _, share, _ in found) == pytest.approx(1)
-    assert_same_rows(Classifier.fit(rows.repartition(5), SMALL_FOREST, scaler).importances(spark), found)
+    again = Classifier.fit(rows.repartition(5), SMALL_FOREST, scaler)
+    assert_same_rows(again.importances(spark), found)
+    assert len(again.model.trees) == SMALL_FOREST.n_trees
 
 
 @pytest.mark.parametrize("learner", [Logistic(), SMALL_FOREST])
@@ -153,7 +155,8 @@ def test_the_logistic_evaluation_adds_up(spark, medium_data, inputs, tmp_path):
     support = report.groupby(["evaluation", "risk_class"]).support.sum()
     assert len(report) == 12 * 3
     assert support["test"].to_dict() == inputs.synthetic_risk.value_counts().to_dict()
-    assert support["kfold"].equals(support["train"]) and support["stratified"].equals(support["train"])
+    assert support["kfold"].equals(support["train"])
+    assert support["stratified"].equals(support["train"])
     stratified = report[report.evaluation == "stratified"]
     assert stratified.groupby("risk_class").support.agg(np.ptp).max() <= 1
     assert report.accuracy.min() >= 0.9
@@ -161,8 +164,9 @@ def test_the_logistic_evaluation_adds_up(spark, medium_data, inputs, tmp_path):
     folder = f"{tmp_path}/evaluate_logistic"
     matrices = read_csv(spark, f"{folder}/confusion_matrices").toPandas()
     assert (len(matrices), matrices.n.sum()) == (12 * 9, report.support.sum())
-    summary = read_csv(spark, f"{folder}/fold_summary").toPandas().set_index(["evaluation", "metric"])
-    assert summary["mean"]["stratified", "macro_f1"] == pytest.approx(stratified.f1_score.mean())
+    summary = read_csv(spark, f"{folder}/fold_summary").toPandas()
+    means = summary.set_index(["evaluation", "metric"])["mean"]
+    assert means["stratified", "macro_f1"] == pytest.approx(stratified.f1_score.mean())
     set_aside = dict(rows_of(read_csv(spark, f"{folder}/rows_set_aside")))
     assert support["train"].sum() + set_aside["training"] == 3 * support["test", "Moderate Risk"]
 

@@ -7,9 +7,9 @@ from cohortrisk.plans.deliveries import REQUIRED_COLUMNS
 from cohortrisk.sources import archive
 from cohortrisk.sources.csv import read_csv
 from cohortrisk.sources.outputs import read_partitions, read_table
-from cohortrisk.sources.report_files import FILE_COLUMNS, index_files, parse_lines
+from cohortrisk.sources.report_files import index_files, parse_lines
 from tests.builders import (
-    QUARTERS,
+    as_delivered,
     awkward_tables,
     delimited,
     file_lines,
@@ -32,13 +32,14 @@ def test_fields_quotes_and_line_lengths(spark):
         '"' + '""x' * 50_000 + '"$$': ("ok", ['"x' * 50_000, None, None]),
     }
     rows = file_lines({"ASCII_2024Q3/REAC24Q3.txt": ['a$"b$"$c', "", *cases]})
-    lines = raw_table(spark, "report_lines", [row | {"line_no": 10 * row["line_no"]} for row in rows])
+    with_gaps = [row | {"line_no": 10 * row["line_no"]} for row in rows]
+    lines = raw_table(spark, "report_lines", with_gaps)
     parsed = parse_lines(lines, index_files(lines))
     assert {row.line_text: (row.status, row.field_values) for row in parsed.collect()} == cases
 
 
 def test_only_paths_that_name_one_quarter_twice_are_report_files(spark):
-    others = ["ASCII_2024Q3/DEMO24Q2.txt", "ASCII_2024Q3/demo24Q3.txt", "ASCII_2024Q3/DEMO24Q3.txt.bak"]
+    others = [f"ASCII_2024Q3/{end}" for end in ("DEMO24Q2.txt", "demo24Q3.txt", "DEMO24Q3.txt.bak")]
     files = dict.fromkeys(["a/b/ASCII_2024Q3/DEMO24Q3.txt", "DEMO24Q3.txt", *others], ["primaryid"])
     found = index_files(raw_table(spark, "report_lines", file_lines(files)))
     expected = [("a/b/ASCII_2024Q3", "2024Q3", "DEMO")]
@@ -64,16 +65,13 @@ def test_archived_files_are_restored_exactly_and_inside_their_folder(spark, tmp_
 
 
 def test_files_give_the_same_reports_as_tables(spark, awkward_data, tmp_path):
-    tables = awkward_tables()
-    in_file_order = {
-        name: [row for quarter in QUARTERS for row in tables[name] if row.get("quarter_id") == quarter]
-        for name in (f"report_{kind.lower()}" for kind in FILE_COLUMNS)
-    }
+    same_rows = write_tables(tmp_path, as_delivered(awkward_tables()))
     reports = JOBS["build_reports_from_files"](spark, awkward_data, str(tmp_path))
-    assert_matches_sql(reports, "build_reports", write_tables(tmp_path, in_file_order))
+    assert_matches_sql(reports, "build_reports", same_rows)
 
     folder = f"{tmp_path}/build_reports_from_files"
-    assert rows_of(read_table(spark, f"{folder}/quarantine").select("line_text")) == [("$" * 40,)] * 12
+    quarantined = read_table(spark, f"{folder}/quarantine")
+    assert rows_of(quarantined.select("line_text")) == [("$" * 40,)] * 12
     skipped = read_csv(spark, f"{folder}/skipped_folders")
     assert set(rows_of(skipped.select("folder"))) == {("late/ASCII_2024Q1",)}
 

@@ -1,6 +1,7 @@
 """Quarter-by-quarter tables and the staged study: repeats, stops and restarts."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,10 @@ from cohortrisk import cli
 from cohortrisk.errors import InputError, SettingsError
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.plans.incremental import CaseStore, ReportStore
-from cohortrisk.plans.study import run_study
 from cohortrisk.sources.csv import read_csv
 from cohortrisk.sources.tables import REPORT_TABLES, SURVEY_TABLES, load_report_tables, table_path
-from tests.builders import QUARTERS, awkward_tables
+from cohortrisk.study import run_study
+from tests.builders import QUARTERS, as_delivered, awkward_tables, write_tables
 from tests.support import (
     Interrupted,
     assert_matches_sql,
@@ -20,12 +21,14 @@ from tests.support import (
     interrupted_at,
     rows_of,
     run_sql,
+    sql_frame,
 )
 
 
-def write_settings(folder: Path, data_dir: str, **inputs: str) -> str:
+def write_settings(folder: Path, data_dir: str, parameters=(), **inputs: str) -> str:
     tables = {name: table_path(data_dir, name) for name in (*REPORT_TABLES, *SURVEY_TABLES)}
-    (folder / "study.json").write_text(json.dumps({"inputs": tables | inputs}))
+    settings = {"inputs": tables | inputs, "parameters": dict(parameters)}
+    (folder / "study.json").write_text(json.dumps(settings))
     return str(folder / "study.json")
 
 
@@ -77,8 +80,7 @@ def test_the_study_resumes_and_stores_what_the_single_jobs_give(spark, small_dat
     assert stages[4].n_rows == stages[5].n_rows == run_sql("model_inputs", small_data).num_rows
 
     folder = f"{tmp_path}/run_risk_study/processed"
-    statements = {"reports": "reload_reports_csv", "cohort": "build_cohort", "enriched": "enrich_cohort"}
-    for stage, statement in statements.items():
+    for stage, statement in zip(names, ["reload_reports_csv", "build_cohort", "enrich_cohort"]):
         assert_matches_sql(read_csv(spark, f"{folder}/{stage}"), statement, small_data)
     uninterrupted = JOBS["build_training_set"](spark, small_data)
     assert set(rows_of(read_csv(spark, f"{folder}/training"))) == set(rows_of(uninterrupted))
@@ -92,8 +94,28 @@ def test_half_written_and_outdated_stages_are_redone(spark, small_data, awkward_
     with interrupted_at("processed/cohort"), pytest.raises(Interrupted):
         run_study(spark, settings)
     assert attempts(settings) == {"reports": 1, "cohort": 2}
-    other_survey = write_settings(tmp_path, small_data, survey_rx=table_path(awkward_data, "survey_rx"))
-    assert attempts(other_survey) == {"reports": 1, "cohort": 3}
+    other_survey = write_settings(tmp_path, small_data, survey_rx="rx.parquet")
+    for attempt, source in enumerate([awkward_data, small_data], 3):
+        shutil.copyfile(table_path(source, "survey_rx"), tmp_path / "rx.parquet")
+        assert attempts(other_survey) == {"reports": 1, "cohort": attempt}
+
+
+def test_a_parameter_changes_and_redoes_only_the_stages_that_use_it(spark, awkward_data, tmp_path):
+    def attempts(**parameters) -> list[int]:
+        stages = run_study(spark, write_settings(tmp_path, awkward_data, parameters), "enriched")
+        return [row.attempt for row in stages.orderBy("stage_no").collect()]
+
+    assert attempts(quarters=["2024Q2"]) == [1, 1, 1]
+    expected = run_sql("reload_reports_csv", awkward_data, "quarter_id = '2024Q2'")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/processed/reports"), expected)
+
+    assert attempts(quarters=["2024Q2"], exclusion_threshold=1) == [1, 1, 2]
+    assert attempts(quarters=["2024Q2"], ethnicities=None, scored_answer=1) == [1, 3, 3]
+    answers = sql_frame("condition_answers", awkward_data).set_index("participant_id").yes_score
+    everyone = sql_frame("survey_participants", awkward_data).participant_id
+    cohort = read_csv(spark, f"{tmp_path}/processed/cohort")
+    expected = [(participant, int(answers.get(participant, 0))) for participant in everyone]
+    assert_same_rows(cohort.select("participant_id", "health_score"), expected)
 
 
 def test_inputs_are_checked_before_any_stage_runs(spark, small_data, tmp_path):
@@ -102,6 +124,8 @@ def test_inputs_are_checked_before_any_stage_runs(spark, small_data, tmp_path):
     (tmp_path / "bare.json").write_text("{}")
     with pytest.raises(SettingsError, match="report_demo"):
         run_study(spark, str(tmp_path / "bare.json"))
+    with pytest.raises(SettingsError, match="unknown parameters: colour"):
+        run_study(spark, write_settings(tmp_path, small_data, {"colour": "red"}))
     assert not (tmp_path / "processed").exists()
 
 
@@ -118,6 +142,7 @@ def test_the_study_reads_delivered_files_directly(spark, awkward_data, tmp_path)
     (tmp_path / "study.json").write_text(json.dumps({"inputs": inputs, "output_folder": "out"}))
 
     assert cli.main(["study", str(tmp_path / "study.json"), "--stop-after", "cohort"]) == 0
-    expected = run_sql("reload_reports_csv", awkward_data, "quarter_id = '2024Q2'")
+    same_rows = write_tables(tmp_path, as_delivered(tables))
+    expected = run_sql("reload_reports_csv", same_rows, "quarter_id = '2024Q2'")
     assert_same_rows(read_csv(spark, f"{tmp_path}/out/reports"), expected)
     assert_matches_sql(read_csv(spark, f"{tmp_path}/out/cohort"), "build_cohort", awkward_data)

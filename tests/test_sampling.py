@@ -79,7 +79,8 @@ def test_draws_from_a_one_row_class_do_not_meet_in_one_task(spark, as_if_large,
 @pytest.mark.parametrize(("anchor", "n_rows"), [("absent", 0), ("only", 10)])
 def test_resampling_without_other_classes_or_without_an_anchor(spark, anchor, n_rows):
     rows = spark.range(10).selectExpr("id", "'only' AS kind")
-    assert sampling.resample_classes(rows, "kind", ["id"], anchor, keep_anchor=True).count() == n_rows
+    resampled = sampling.resample_classes(rows, "kind", ["id"], anchor, keep_anchor=True)
+    assert resampled.count() == n_rows
 
 
 def test_a_key_is_refused_as_a_class(spark):
@@ -97,7 +98,7 @@ def test_bands_are_resampled_uniformly_with_replacement(spark, medium_data):
         reached = len(scores) * (1 - (1 - 1 / len(scores)) ** m)
         assert sorted(draws.draw_no) == [*range(1, m + 1)]
         assert draws.participant_id.nunique() == pytest.approx(reached, abs=math.sqrt(m))
-        assert draws.health_score.mean() == pytest.approx(scores.mean(), abs=5 * scores.std() / m**0.5)
+        assert abs(draws.health_score.mean() - scores.mean()) <= 5 * scores.std() / math.sqrt(m)
 
 
 def test_jitter_adds_the_stated_noise(spark, medium_data):
@@ -111,16 +112,20 @@ def test_the_training_set_is_rebalanced_and_labelled_again(spark, medium_data, t
     enriched = sql_frame("enrich_cohort", medium_data).set_index("participant_id")
     training = JOBS["build_training_set"](spark, medium_data, str(tmp_path)).toPandas()
     m = (enriched.synthetic_risk == "Moderate Risk").sum()
-    assert training.groupby("source_risk").draw_no.apply(sorted).tolist() == [[*range(1, m + 1)]] * 3
-    assert enriched.synthetic_risk[training.participant_id].tolist() == training.source_risk.tolist()
+    draw_numbers = training.groupby("source_risk").draw_no.apply(sorted)
+    assert draw_numbers.tolist() == [[*range(1, m + 1)]] * 3
+    assert list(enriched.synthetic_risk[training.participant_id]) == list(training.source_risk)
 
-    kept, drawn = (training[(training.source_risk == "Moderate Risk") == is_kept] for is_kept in (True, False))
+    is_kept = training.source_risk == "Moderate Risk"
+    kept, drawn = training[is_kept], training[~is_kept]
     assert kept.participant_id.is_unique
     np.testing.assert_allclose(kept[[*FEATURES]], enriched.loc[kept.participant_id, [*FEATURES]])
     assert_is_study_noise(enriched.loc[drawn.participant_id], drawn)
 
-    score = training.eval(
-        "0.3 * health_score_normalized + 0.4 * weighted_ade_likelihood + 0.3 * weighted_avg_drug_risk"
+    score = (
+        0.3 * training.health_score_normalized
+        + 0.4 * training.weighted_ade_likelihood
+        + 0.3 * training.weighted_avg_drug_risk
     )
     classes = np.select([score < 0.33, score < 0.66], ["Low Risk", "Moderate Risk"], "High Risk")
     assert training.synthetic_risk.tolist() == classes.tolist()

@@ -50,7 +50,7 @@ def test_quartiles_are_exact_in_memory_and_when_sorted(spark, as_if_large, max_i
     groups[0] = np.array([5.0] * 900 + [*range(100)])
     rows = [(key, value) for key, values in groups.items() for value in values]
     counts = small_table(spark, rows, "g int, value double").groupBy("g", "value").count()
-    expected = [(key, *np.percentile(values, [25, 50, 75]).tolist()) for key, values in groups.items()]
+    expected = [(key, *np.percentile(groups[key], [25, 50, 75]).tolist()) for key in groups]
     found = exact_quartiles(counts.withColumnRenamed("count", "n"), ["g"], max_in_memory)
     assert_same_rows(found, expected)
 
@@ -115,7 +115,7 @@ def test_correlations_are_pairwise_and_null_for_constants(table, frame):
 
 def test_z_scores_use_the_population_deviation(table, frame):
     scaler = Standardizer.fit(table, ["skewed", "constant"])
-    assert scaler.figures["skewed"] == pytest.approx([frame.skewed.mean(), frame.skewed.std(ddof=0)])
+    assert scaler.figures["skewed"] == pytest.approx([np.mean(frame.skewed), np.std(frame.skewed)])
     assert {row.constant for row in table.select(scaler.z_scores()).collect()} == {0.0}
 
 
@@ -184,7 +184,7 @@ def test_frequent_drugs_are_all_found(spark, medium_data):
 
 
 def test_a_frequent_drug_is_found_under_a_tail_that_overflows_the_sketch(spark):
-    name = "CASE WHEN id % 94 = 0 THEN 'just above' WHEN id % 106 = 1 THEN 'below' ELSE string(id) END"
+    name = "IF(id % 94 = 0, 'just above', IF(id % 106 = 1, 'below', string(id)))"
     [found] = frequent_tokens(spark.range(500_000).selectExpr(f"{name} AS drugname")).collect()
     assert found.token == "just above"
     assert found.estimated_share == pytest.approx(1 / 94, abs=0.0005)
@@ -192,8 +192,10 @@ def test_a_frequent_drug_is_found_under_a_tail_that_overflows_the_sketch(spark):
 
 def test_case_estimates_are_close_and_mentions_exact(spark, medium_data):
     tokens = sql_frame("raw_tokens", medium_data).dropna().query("token != ''")
-    cases = pd.concat([tokens, tokens.assign(quarter_id="all")]).groupby(["token", "quarter_id"]).caseid
+    counted_twice = pd.concat([tokens, tokens.assign(quarter_id="all")])
+    cases = counted_twice.groupby(["token", "quarter_id"]).caseid
     found = JOBS["approx_cases_per_drug"](spark, medium_data).toPandas()
     found = found.set_index(["token", "quarter_id"]).sort_index()
     assert found.n_mentions.to_dict() == cases.size().to_dict()
-    assert ((found.estimated_cases - cases.nunique()).abs() <= np.maximum(2, 0.05 * cases.nunique())).all()
+    error = (found.estimated_cases - cases.nunique()).abs()
+    assert (error <= np.maximum(2, 0.05 * cases.nunique())).all()

@@ -10,7 +10,7 @@ import pytest
 from cohortrisk import workspace
 from cohortrisk.errors import InputError, SettingsError
 from cohortrisk.functions.values import MISSING_MARKERS
-from cohortrisk.session import broadcast_limit, small_table
+from cohortrisk.session import broadcast_limit, default_setting, small_table
 from cohortrisk.sources import outputs
 from cohortrisk.sources.batches import BatchTable
 from cohortrisk.sources.csv import read_csv, scan_csv, write_csv
@@ -19,10 +19,11 @@ from tests.support import assert_same_rows, rows_of
 
 def test_any_text_survives_csv(spark, tmp_path):
     # Deliberately troublesome text, made up for the test.
-    pieces = [*'a ,"\\\n\r\t#$\'', "\r\n", '""', "é", "😀", "﻿", "\0", "NA"]
+    pieces = [*'a ,"\\\n\r\t#$\'', "\r\n", '""', "é", "😀", "\ufeff", "\0", "NA"]
     draw = random.Random(2)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000)]
-    rows = [(text, at, 1 / (at + 1), text) for at, text in enumerate([*texts, "007", "x" * 500_000])]
+    texts += ["007", "x" * 500_000]
+    rows = [(text, at, 1 / (at + 1), text) for at, text in enumerate(texts)]
     write_csv(small_table(spark, rows, "a string, n long, x double, b string"), str(tmp_path))
     expected = [tuple(None if value in MISSING_MARKERS else value for value in row) for row in rows]
     assert sorted(rows_of(read_csv(spark, str(tmp_path))), key=lambda row: row[1]) == expected
@@ -93,6 +94,8 @@ def test_upserts_are_taken_once_and_survive_compaction(spark, tmp_path):
     assert_same_rows(table.read(["value"], through=1), [(1,), (2,), (2,)])
     assert_same_rows(table.changes(), [row for rows in batches for row in rows])
     assert_same_rows(table.changes(0), batches[0])
+    states = [(batch, *row) for batch in (0, 2, 3) for row in rows_of(table.read(through=batch))]
+    assert_same_rows(table.snapshots([0, 2, 3], "batch"), states)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
@@ -107,6 +110,14 @@ def test_a_cluster_has_to_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_default_setting_is_undone_and_yields_to_the_users(spark):
+    with default_setting(spark, "spark.sql.files.openCostInBytes", "1"):
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "1"
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+    with default_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 @pytest.mark.parametrize(("setting", "n_bytes"), [("-1", -1), ("64MB", 2**26), ("512b", 512)])
 def test_the_broadcast_limit_is_the_sessions(spark, configure, setting, n_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", setting)

@@ -13,7 +13,7 @@ from cohortrisk.sources.batches import BatchTable
 from cohortrisk.sources.tables import stream_table
 from cohortrisk.streaming.cases import LatestCases
 from cohortrisk.streaming.labels import ParticipantLabels
-from tests.builders import SCHEMAS, arrow_table, version
+from tests.builders import SCHEMAS, arrow_table, file_lines, version
 from tests.support import Interrupted, assert_matches_sql, interrupted_at, rows_of
 
 # Each job's streamed table, and the column whose values arrive together.
@@ -59,13 +59,22 @@ def test_a_stream_survives_crashes_before_and_after_storing(
     deliver(tmp_path, streamed, waves[1])
     with interrupted_at("v000002"), pytest.raises(StreamingQueryException, match="Interrupted"):
         run()
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+    with monkeypatch.context() as patch:
         patch.setattr(BatchTable, "add", store_then_crash)
-        run()
+        with pytest.raises(StreamingQueryException, match="Interrupted"):
+            run()
     deliver(tmp_path, streamed, waves[2])
     assert_matches_sql(run(), name, awkward_data)
 
 
+def test_a_file_that_is_delivered_again_is_loaded_once(spark, tmp_path):
+    lines = file_lines({"ASCII_2024Q1/REAC24Q1.txt": ["primaryid$pt", "1$Rash", "2$too$long"]})
+    for _ in range(2):
+        deliver(tmp_path, "report_lines", arrow_table("report_lines", lines))
+        totals = JOBS["stream_report_files"](spark, str(tmp_path), f"{tmp_path}/out")
+        assert rows_of(totals) == [("2024Q1", "REAC", 1, 1, 1, 1)]
+
+
 def test_a_foreign_winner_withdraws_a_case_for_good(spark, tmp_path):
     def after(row: dict) -> list[tuple]:
         deliver(tmp_path, "report_demo", arrow_table("report_demo", [row]))

@@ -8,13 +8,19 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from cohortrisk.errors import InputError
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.plans.cohort import CONDITIONS
-from cohortrisk.plans.survey_batches import batch_report, cohort_per_batch
+from cohortrisk.plans.survey_batches import (
+    batch_report,
+    cohort_per_batch,
+    inspect_batches,
+    read_survey_file,
+)
 from cohortrisk.sources.csv import read_csv
-from cohortrisk.sources.transport import decode_numbers, decode_values, describe_files
+from cohortrisk.sources.transport import decode_numbers, decode_values
 from tests.builders import raw_table, transport_file, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, largest_partition, rows_of
 
 ASKED = [condition.variable for condition in CONDITIONS]
 
@@ -23,18 +29,19 @@ def file_rows(files: dict[str, bytes]) -> list[dict]:
     return [{"file_path": path, "file_bytes": content} for path, content in files.items()]
 
 
-def described(spark, files: dict[str, bytes]):
-    return describe_files(raw_table(spark, "survey_files", file_rows(files)))
+def archived(spark, files: dict[str, bytes]):
+    return raw_table(spark, "survey_files", file_rows(files))
 
 
 def batch(folder: str, asked=ASKED, **replaced: bytes | None) -> dict[str, bytes]:
+    people = [[6, 1, 30], [6, 2.5, 30], [6, ".", 30]]
     files = {
-        "DEMO": transport_file(["RIDRETH3", "SEQN", "RIDAGEYR"], [[6, 1, 30], [6, 2.5, 30], [6, ".", 30]]),
+        "DEMO": transport_file(["RIDRETH3", "SEQN", "RIDAGEYR"], people),
         "MCQ": transport_file(["SEQN", *asked], [[1, ".", *[2] * (len(asked) - 1)]]),
         "RXQ": transport_file(["SEQN", "RXQ050"], [[1, "A"], [1, 3], [2.5, 3], [2, 3], [".", 3]]),
         **replaced,
     }
-    return {f"{folder}{name}.xpt": content for name, content in files.items() if content is not None}
+    return {f"{folder}{name}.xpt": files[name] for name in files if files[name] is not None}
 
 
 @pytest.mark.parametrize("block_bytes", [1, 100, 10**6])
@@ -42,7 +49,7 @@ def test_numbers_are_decoded_exactly_whatever_the_block_size(spark, block_bytes)
     draw = random.Random(4)
     numbers = [0.0, 1.0, -1.0, 0.1, 5_000_000_001.0]
     numbers += [draw.uniform(-1, 1) * 10.0 ** draw.randrange(-70, 70) for _ in range(200)]
-    files = described(spark, {"f": transport_file(["Other", "X"], [[1, x] for x in numbers])})
+    files = archived(spark, {"f": transport_file(["Other", "X"], [[1, x] for x in numbers])})
     found = decode_numbers(files, ["X", "OTHER"], block_bytes)
     assert sorted(rows_of(found)) == [("f", at, x, None) for at, x in enumerate(numbers, 1)]
 
@@ -50,7 +57,7 @@ def test_numbers_are_decoded_exactly_whatever_the_block_size(spark, block_bytes)
 def test_missing_codes_text_and_short_numbers(spark):
     variables = [("Short", "number", 3), ("SITE", "text", 6)]
     records = [[1.5, " é "], [".", ""], ["_", "x"], ["A", "x"], ["Z", ""]]
-    found = decode_values(described(spark, {"f": transport_file(variables, records)}))
+    found = decode_values(archived(spark, {"f": transport_file(variables, records)}))
     numbers = [(at, "Short", x, None) for at, x in enumerate([1.5, None, None, None, None], 1)]
     texts = [(at, "SITE", None, x) for at, x in enumerate([" é", "", "x", "x", ""], 1)]
     assert_same_rows(found.drop("file_path"), numbers + texts)
@@ -63,7 +70,7 @@ def test_padding_and_a_cut_record_are_not_records(spark):
         "no records": transport_file(["A"], []),
         "no variables": transport_file([], []),
     }
-    counts = decode_numbers(described(spark, files), ["A"]).groupBy("file_path").count()
+    counts = decode_numbers(archived(spark, files), ["A"]).groupBy("file_path").count()
     assert_same_rows(counts, [("padded", 1), ("cut", 3)])
 
 
@@ -79,7 +86,8 @@ def test_unreadable_files_are_listed_with_a_reason(spark, tmp_path):
     }
     files = {"good": good} | {name: content for name, (content, _) in damaged.items()}
     data_dir = write_tables(tmp_path, {"survey_files": file_rows(files)})
-    assert_same_rows(JOBS["read_survey_files"](spark, data_dir, data_dir), [("good", 1, "A", 1.0, None)])
+    values = JOBS["read_survey_files"](spark, data_dir, data_dir)
+    assert_same_rows(values, [("good", 1, "A", 1.0, None)])
     listed = read_csv(spark, f"{data_dir}/read_survey_files/unreadable_files")
     assert_same_rows(listed, [(name, reason) for name, (_, reason) in damaged.items()])
 
@@ -110,7 +118,7 @@ def test_batches_are_judged_by_their_first_fault(spark):
     )
     lower_case = ", ".join(name for name in ASKED if name != name.upper())
     assert_same_rows(
-        batch_report(described(spark, files)),
+        batch_report(inspect_batches(archived(spark, files))),
         [
             ("", "usable", 16, 30, ""),
             ("a/upper", "usable", 6, 9, lower_case),
@@ -122,14 +130,30 @@ def test_batches_are_judged_by_their_first_fault(spark):
 
 
 def test_each_usable_batch_gets_its_own_cohort(spark):
-    files = batch("full/") | batch("upper/", [name.upper() for name in ASKED]) | batch("bad/", MCQ=b"")
-    columns = ["batch", "participant_id", "ever_asthma", "stroke", "num_presc_taken", "health_score"]
+    upper_case = [name.upper() for name in ASKED]
+    files = archived(spark, batch("full/") | batch("upper/", upper_case) | batch("bad/", MCQ=b""))
+    columns = ["participant_id", "ever_asthma", "stroke", "num_presc_taken", "health_score"]
     assert_same_rows(
-        cohort_per_batch(described(spark, files)).select(columns),
+        cohort_per_batch(files, inspect_batches(files)).select("batch", *columns),
         [("full", 1, 0.0, 2.0, 3.0, 29), ("upper", 1, 0.0, None, 3.0, 8)],
     )
 
 
+def test_a_large_file_is_decoded_by_several_tasks(spark, as_if_large):
+    files = archived(spark, {"f": transport_file(["A"], [[n] for n in range(8000)])})
+    assert largest_partition(decode_values(files, block_bytes=800)) < 2000
+
+
+def test_a_single_file_may_spell_its_variables_in_any_case(spark, tmp_path):
+    path = tmp_path / "conditions.xpt"
+    path.write_bytes(transport_file(["SEQN", "MCQ010", "MCQ160A"], [[1, 2, 2]]))
+    assert "mcq160a" not in read_survey_file(spark, str(path), "survey_conditions").columns
+    lenient = read_survey_file(spark, str(path), "survey_conditions", ignore_case=True)
+    assert rows_of(lenient.select("seqn", "mcq010", "mcq160a")) == [(1, 2.0, 2.0)]
+    with pytest.raises(InputError, match="lacks required variables: RXQ050"):
+        read_survey_file(spark, str(path), "survey_rx")
+
+
 def test_files_give_the_same_cohort_as_tables(spark, awkward_data):
     cohort = JOBS["build_cohort_from_files"](spark, awkward_data)
     assert_matches_sql(cohort.drop("batch"), "build_cohort", awkward_data)
