@@ -100,7 +100,7 @@ class ReportStore:
 
     A quarter rebuilds only the reports that it touches. Every score shifts with every quarter,
     so scores are kept in a narrow table of their own and the wide rows stay as they are. When
-    several quarters are due, they share one pass over the detail rows and one round of scoring,
+    several quarters are due, they share the passes that rebuild and score the reports,
     but are still merged and stored one by one.
     """
 

@@ -2,7 +2,8 @@
 
 Text files are archived line by line (``file_path``, ``line_no``, ``line_text``) and binary ones
 whole (``file_path``, ``file_bytes``). The ``scan`` functions turn a folder into those shapes, so
-that one parser serves both. The ``restore`` functions go the other way.
+that one parser serves both. The ``restore`` functions go the other way, and scan their folder
+as ``restored`` to get back exactly what was archived.
 """
 
 import re
@@ -64,12 +65,16 @@ def scan_text_files(
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
     the lines in the blocks before it.
     """
+    # Delivered files may end their lines either way. Restored ones always use CRLF, so that a
+    # lone line feed inside an archived line stays where it is.
+    line_end = "\r\n" if restored else "\n"
+    stripped = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
     lines = materialize(
-        _load_tree(spark, root, "text", pattern, lineSep="\n").selectExpr(
+        _load_tree(spark, root, "text", pattern, lineSep=line_end).selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS serial",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+            f"{'value' if restored else stripped} AS line_text",
         )
     )
     so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("uri", "block"))

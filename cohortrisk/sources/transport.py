@@ -19,6 +19,7 @@ from cohortrisk.sources import xport
 
 BYTES_PER_BLOCK = 256 * 1024
 
+_TABLES_PER_BATCH = 32
 _BLOCKS = (
     "file_path string, variables array<struct<name: string, numeric: boolean, size: int>>,"
     " first_record bigint, records binary"
@@ -31,12 +32,18 @@ cloudpickle.register_pickle_by_value(xport)
 def _expand(rows: DataFrame, columns_of: Callable[..., list], schema: str) -> DataFrame:
     """Replace each row with the table whose columns ``columns_of`` makes of the row's values."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    names, types = arrow_schema.names, arrow_schema.types
+
+    def table_of(row: dict) -> pa.RecordBatch:
+        columns = zip(columns_of(**row), types, strict=True)
+        arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
+        return pa.record_batch(arrays, names)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            columns = zip(columns_of(**row), arrow_schema.types, strict=True)
-            arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
-            yield pa.record_batch(arrays, schema=arrow_schema)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TABLES_PER_BATCH):
+                tables = map(table_of, batch.slice(start, _TABLES_PER_BATCH).to_pylist())
+                yield from pa.Table.from_batches(tables).combine_chunks().to_batches()
 
     return rows.mapInArrow(expand, schema)
 
@@ -68,12 +75,8 @@ def decode_values(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataF
     """One row per readable file, record and variable, with a ``num_value`` or a ``text_value``."""
 
     def decode(file_path: str, variables: list[dict], first_record: int, records: bytes) -> list:
-        columns = list(xport.decode_block(records, variables))
-        shape = (len(columns), len(columns[0]))
-        numbers, texts = np.full(shape, np.nan), np.full(shape, None)
-        for at, variable in enumerate(variables):
-            (numbers if variable["numeric"] else texts)[at] = columns[at]
-        variable_at, record_at = np.indices(shape).reshape(2, -1)
+        numbers, texts = xport.decode_block(records, variables)
+        variable_at, record_at = np.indices(numbers.shape).reshape(2, -1)
         names = pa.array([variable["name"] for variable in variables]).take(variable_at)
         paths = pa.repeat(file_path, numbers.size)
         return [paths, first_record + record_at, names, numbers.ravel(), texts.ravel()]
@@ -94,9 +97,9 @@ def decode_numbers(
     """
 
     def decode(file_path: str, variables: list[dict], first_record: int, records: bytes) -> list:
-        columns = list(xport.decode_block(records, variables))
-        found = {v["name"]: columns[at] for at, v in enumerate(variables) if v["numeric"]}
-        absent = np.full(len(columns[0]), np.nan)
+        numbers, _ = xport.decode_block(records, variables)
+        found = {v["name"]: numbers[at] for at, v in enumerate(variables) if v["numeric"]}
+        absent = np.full(numbers.shape[1], np.nan)
         origin = [pa.repeat(file_path, absent.size), first_record + np.arange(absent.size)]
         return origin + [found.get(name, absent) for name in names]
 

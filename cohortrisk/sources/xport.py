@@ -16,7 +16,7 @@ _HEADERS = {"MEMBER": 3, "DSCRPTR": 4, "NAMESTR": 7}
 # The start of a variable's description: its type (1 for a number), its size and its name.
 _DESCRIPTION = ">H2xH2x8s"
 # The first bytes that, before an all-zero fraction, mark a number as missing.
-_MISSING_CODES = list(b"._ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+_IS_MISSING_CODE = np.isin(np.arange(256), list(b"._ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 _ENCODING = "ISO-8859-1"
 
 
@@ -58,24 +58,28 @@ def record_blocks(data: bytes, width: int, block_bytes: int) -> Iterator[tuple[i
         yield first + 1, whole[first * width : min(first + per_block, n_records) * width]
 
 
-def _ibm_floats(cells: np.ndarray) -> np.ndarray:
-    """Decode a sign bit, a base-16 exponent of 7 bits and a fraction of up to 56 bits."""
-    padded = np.zeros((len(cells), 8), np.uint8)
-    padded[:, : cells.shape[1]] = cells[:, :8]
-    first = padded[:, 0].astype(np.int32)
-    fraction = padded.view(">i8")[:, 0] & (2**56 - 1)
-    signed = np.where(first < 128, fraction, -fraction)
-    values = np.ldexp(signed.astype(np.float64), 4 * ((first & 127) - 64) - 56)
-    values[(fraction == 0) & np.isin(first, _MISSING_CODES)] = np.nan
-    return values
-
-
-def decode_block(records: bytes, variables: list[dict]) -> Iterator[np.ndarray | list[str]]:
-    """The values of each variable: numbers with NaN for missing, or text without its padding."""
-    sizes = [variable["size"] for variable in variables]
-    table = np.frombuffer(records, np.uint8).reshape(-1, sum(sizes))
-    for variable, cells in zip(variables, np.hsplit(table, np.cumsum(sizes)[:-1]), strict=True):
-        if variable["numeric"]:
-            yield _ibm_floats(cells)
-        else:
-            yield [cell.tobytes().decode(_ENCODING).rstrip(" ") for cell in cells]
+def _ibm_floats(bits: np.ndarray) -> np.ndarray:
+    """Decode a sign bit, a base-16 exponent of 7 bits and a fraction of 56 bits."""
+    first, fraction = (bits >> 56) & 255, bits & (2**56 - 1)
+    exponent = 4 * ((first & 127) - 64) - 56
+    values = np.ldexp(np.where(bits < 0, -fraction, fraction), exponent.astype(np.int32))
+    return np.where((fraction == 0) & _IS_MISSING_CODE[first], np.nan, values)
+
+
+def decode_block(records: bytes, variables: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the texts of a block, each as a table of variables by records.
+
+    Numbers are NaN where they are missing or the variable is text. Texts lose their padding.
+    """
+    sizes = np.array([variable["size"] for variable in variables])
+    starts, places = sizes.cumsum() - sizes, np.arange(8)
+    table = np.frombuffer(records, np.uint8).reshape(-1, sizes.sum())
+    # A short number lacks its last bytes, which count as zero.
+    cells = table.take(starts[:, None] + places, axis=1, mode="clip") * (places < sizes[:, None])
+    numbers = _ibm_floats(cells.view(">i8")[:, :, 0].T.astype(np.int64, order="C"))
+    texts = np.full(numbers.shape, None)
+    for at in (at for at, variable in enumerate(variables) if not variable["numeric"]):
+        column = table[:, starts[at] : starts[at] + sizes[at]]
+        texts[at] = [cell.tobytes().decode(_ENCODING).rstrip(" ") for cell in column]
+        numbers[at] = np.nan
+    return numbers, texts

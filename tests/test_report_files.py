@@ -56,7 +56,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, configure,
 
 def test_archived_files_are_restored_exactly_and_inside_their_folder(spark, tmp_path):
     paths = ["plain/a.txt", "../../out.txt", "/root.txt", "_hidden//.b", "odd: *[é]+%41/c.gz"]
-    files = dict.fromkeys(paths, ["", "two é", "three\r", "fo\rur", ""])
+    files = dict.fromkeys(paths, ["", "two é", "three\r", "fo\rur", "fi\nve", ""])
     lines = raw_table(spark, "report_lines", file_lines(files))
     restored = archive.restore_text_files(lines, f"{tmp_path}/in side", lines_per_piece=2)
     assert_same_rows(restored, lines.drop("line_id"))
