@@ -1,8 +1,9 @@
 """Drug-safety reports and health-survey cohorts, analysed with Spark.
 
-``jobs`` holds the ready-made entry points. They are assembled from ``plans`` (the study's
-steps as DataFrame transformations), ``models`` and ``streaming``, which in turn rest on the
-general ``operators``, the column ``functions`` and the readers and writers in ``sources``.
+``jobs`` holds the ready-made entry points, and ``study`` runs the main ones as resumable stages.
+Both are assembled from ``plans`` (the study's steps as DataFrame transformations), ``models``
+and ``streaming``, which in turn rest on the general ``operators``, the column ``functions`` and
+the readers and writers in ``sources``.
 """
 
 __version__ = "0.1.0"

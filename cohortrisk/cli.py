@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the whole study from a settings file."""
+"""List the jobs, run one, import delivered files, or run the whole study."""
 
 import argparse
 import inspect
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from cohortrisk.errors import InputError, SettingsError
+from cohortrisk.ingest import import_tables
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.jobs.inputs import job_folder
 from cohortrisk.session import start_session
@@ -26,6 +27,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the raw tables")
     run.add_argument("--output", help="folder to store the result in, instead of showing it")
 
+    load = commands.add_parser("import", help="turn delivered files into raw tables")
+    load.add_argument("settings", help="JSON file that names the inputs")
+    load.add_argument("--data", required=True, help="folder to create the raw tables in")
+
     study = commands.add_parser("study", help="run or resume the whole study")
     study.add_argument("settings", help="JSON file that names the inputs and the output folder")
     study.add_argument("--stop-after", choices=STAGES)
@@ -53,6 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if options.command == "run":
             _run_job(spark, options.job, options.data, options.output)
+        elif options.command == "import":
+            import_tables(spark, options.settings, options.data)
         else:
             run_study(spark, options.settings, options.stop_after).orderBy("stage_no").show()
     except (InputError, SettingsError) as error:

@@ -1,6 +1,6 @@
 """Raw values to typed ones. Null is the only form of "missing" past this point."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,16 @@ def text_sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def texts_sql(texts: Iterable[str]) -> str:
+    """Any number of texts as a SQL array."""
+    return f"CAST(array({', '.join(map(text_sql, texts))}) AS ARRAY<STRING>)"
+
+
+def number_sql(number: float | None) -> str:
+    """A number as a SQL double, to the last bit."""
+    return "double(NULL)" if number is None else f"double('{number!r}')"
+
+
 def present_sql(value: str, data_type: str = "string") -> str:
     """SQL that gives the expression ``value``, or null if it is a missing marker or NaN."""
     if data_type == "string":
@@ -90,10 +100,7 @@ def decode(code: Column, meanings: dict) -> Column:
 
 def names_by_kind(kind: str, names: dict[str, Sequence[str]]) -> Column:
     """The array of names listed for a row's value in the column ``kind``, or else null."""
-    cases = (
-        f"WHEN {text_sql(value)} THEN array({', '.join(map(text_sql, listed))})"
-        for value, listed in names.items()
-    )
+    cases = (f"WHEN {text_sql(value)} THEN {texts_sql(listed)}" for value, listed in names.items())
     return F.expr(f"CASE {quoted(kind)} {' '.join(cases)} END")
 
 

@@ -158,8 +158,9 @@ def forest_cross_validation(
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six features, ranked by their importance in the risk-class forest."""
-    fitted, _ = _experiment(spark, data_dir).fit_with_holdout(FOREST)
-    return fitted.importances(spark)
+    experiment = _experiment(spark, data_dir)
+    fitted, _ = experiment.fit_with_holdout(FOREST)
+    return experiment.importances(fitted)
 
 
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

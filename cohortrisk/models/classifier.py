@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrisk.models.examples import WEIGHT, weighted_examples, with_vector
+from cohortrisk.functions.values import quoted, texts_sql
+from cohortrisk.models.examples import WEIGHT, feature_vector, weighted_examples
 from cohortrisk.models.learners import Learner
 from cohortrisk.operators.keyed import union_all
 from cohortrisk.operators.lookup import Lookup
@@ -26,13 +27,13 @@ PREDICTION = "predicted_risk"
 _MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
 
 
-def _class_array(classes: Sequence[str]) -> Column:
-    return F.lit(list(classes)).cast("array<string>")
+def _features(scaler: Standardizer) -> Column:
+    return feature_vector(scaler.z_scores(), len(scaler.columns))
 
 
 def class_index(classes: Sequence[str]) -> Column:
     """The position of a row's class in ``classes``, from 0."""
-    return (F.array_position(_class_array(classes), F.col(LABEL)) - 1).cast("int")
+    return F.expr(f"int(array_position({texts_sql(classes)}, {LABEL})) - 1")
 
 
 def ranked_importances(
@@ -59,17 +60,19 @@ class Classifier:
     @classmethod
     def fit(cls, rows: DataFrame, learner: Learner, scaler: Standardizer) -> Self:
         """Learn the class from the scaler's columns, none of which may be null."""
-        return cls.from_examples(_examples(rows, learner, scaler), learner, scaler)
+        examples = weighted_examples(rows, [*scaler.columns, LABEL], learner.layout)
+        return cls.from_examples(examples, learner, scaler)
 
     @classmethod
     def from_examples(cls, examples: DataFrame, learner: Learner, scaler: Standardizer) -> Self:
+        """Like ``fit``, for rows that are ``weighted_examples`` already."""
         sizes = class_sizes(examples, LABEL, WEIGHT)
         classes = list(sizes)
         if len(classes) < 2:
             return cls(scaler, classes, None)
         described = {"ml_attr": {"type": "nominal", "vals": classes}}
         label = class_index(classes).cast("double").alias("label", metadata=described)
-        matrix = with_vector(examples.select("*", label), scaler.z_scores())
+        matrix = examples.select(_features(scaler), label, WEIGHT)
         estimator = learner.classifier(sum(sizes.values()), len(scaler.columns))
         return cls(scaler, classes, estimator.fit(matrix))
 
@@ -78,11 +81,11 @@ class Classifier:
         if self.model is None:
             scored = rows.withColumn("probabilities", F.lit([1.0]))
         else:
-            scored = self.model.transform(with_vector(rows, self.scaler.z_scores()))
+            scored = self.model.transform(rows.select("*", _features(self.scaler)))
             scored = scored.withColumn("probabilities", vector_to_array(F.col("probability")))
-        likeliest = F.expr("int(array_position(probabilities, array_max(probabilities))) - 1")
-        prediction = F.get(_class_array(self.classes), likeliest).alias(PREDICTION)
-        return scored.select(*rows.columns, prediction, "probabilities")
+        likeliest = "int(array_position(probabilities, array_max(probabilities))) - 1"
+        prediction = f"get({texts_sql(self.classes)}, {likeliest}) AS {PREDICTION}"
+        return scored.selectExpr(*map(quoted, rows.columns), prediction, "probabilities")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Like ``apply``, but the model is run only once for each distinct set of features."""
@@ -109,11 +112,10 @@ class Classifier:
         return small_table(spark, rows, "risk_class string, term string, coefficient double")
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of a forest's decrease in Gini impurity."""
-        if self.model is None:
-            return ranked_importances(spark, [], [])
-        shares = self.model.featureImportances.toArray()
-        return ranked_importances(spark, self.scaler.columns, shares)
+        """Each feature's share of a forest's decrease in Gini impurity; all 0 without splits."""
+        features = self.scaler.columns
+        shares = self.model.featureImportances.toArray() if self.model else [0.0] * len(features)
+        return ranked_importances(spark, features, shares)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the output at ``folder`` with the model, its scaling and its classes."""
@@ -135,11 +137,6 @@ class Classifier:
         return cls(Standardizer(version.facts["scaling"]), version.facts["classes"], model)
 
 
-def _examples(rows: DataFrame, learner: Learner, scaler: Standardizer, *extra: str) -> DataFrame:
-    columns = [*scaler.columns, LABEL, *extra]
-    return weighted_examples(rows, columns, learner.rows_per_task, learner.max_copies)
-
-
 def cross_validate(
     rows: DataFrame, learner: Learner, scaler: Standardizer, n_folds: int = N_FOLDS
 ) -> DataFrame:
@@ -147,7 +144,8 @@ def cross_validate(
 
     Returns the weighted examples, each with its fold, its class and its prediction.
     """
-    examples = _examples(rows, learner, scaler, "fold")
+    columns = [*scaler.columns, LABEL, "fold"]
+    examples = weighted_examples(rows, columns, learner.layout, n_fits=n_folds)
 
     def held_out(fold: int) -> DataFrame:
         fitted = Classifier.from_examples(examples.where(f"fold != {fold}"), learner, scaler)

@@ -97,7 +97,11 @@ class Experiment:
         """Each test participant's class probabilities; no rows if there was nothing to learn."""
         chances = (classifier.probability(c).alias(name) for name, c in _PROBABILITIES.items())
         scored = classifier.predict(self.test).select("participant_id", LABEL, PREDICTION, *chances)
-        return scored if len(self.classes) > 1 else scored.limit(0)
+        return self._if_learnable(scored)
+
+    def importances(self, forest: Classifier) -> DataFrame:
+        """A forest's ranked feature importances; no rows if there was nothing to learn."""
+        return self._if_learnable(forest.importances(self.spark))
 
     def evaluate_logistic(self, learner: Logistic = LOGISTIC) -> Evaluation:
         """Plain and stratified cross-validation, and one full fit scored on both tables."""
@@ -136,9 +140,12 @@ class Experiment:
         return self._summarize(
             held_out.unionByName(folded),
             ("validation", "test", "cv"),
-            feature_importances=fitted.importances(self.spark),
+            feature_importances=self.importances(fitted),
         )
 
+    def _if_learnable(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.lit(len(self.classes) > 1))
+
     def _reject_unseen_classes(self) -> None:
         unseen = [name for name in class_sizes(self.test, LABEL) if name not in self.classes]
         if unseen and len(self.classes) > 1:
@@ -164,9 +171,9 @@ class Experiment:
             for fold in (range(1, N_FOLDS + 1) if name in _CROSS_VALIDATIONS else [0])
             for risk_class in self.classes
         ]
+        zeros = small_table(self.spark, every_class, counts.schema.toDDL())
         cells = checkpoint_summary(
-            counts.unionByName(small_table(self.spark, every_class, counts.schema.toDDL()))
-            .where(F.lit(len(self.classes) > 1))
+            self._if_learnable(counts.unionByName(zeros))
             .groupBy(*_RUN, "actual", "predicted")
             .agg(F.sum("n").alias("n"))
         )

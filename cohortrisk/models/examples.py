@@ -2,19 +2,30 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 
 from cohortrisk.workspace import checkpoint
 
 WEIGHT = "weight"
-VECTOR = "features"
-_MOST_ROWS_PER_TASK = 500_000
+
+
+class Layout(NamedTuple):
+    """How a learner wants its examples. A fit makes many passes, and each pays for every task."""
+
+    min_rows_per_task: int
+    max_copies: int = 1
+    max_rows_per_task: int = 500_000
+
+    def n_tasks(self, n_rows: int, n_cores: int) -> int:
+        worthwhile = min(n_rows // self.min_rows_per_task, n_cores)
+        return max(1, worthwhile, math.ceil(n_rows / self.max_rows_per_task))
 
 
 def weighted_examples(
-    rows: DataFrame, columns: Sequence[str], rows_per_task: int, max_copies: int = 1
+    rows: DataFrame, columns: Sequence[str], layout: Layout, n_fits: int = 1
 ) -> DataFrame:
     """Fold rows that agree in ``columns`` into at most ``max_copies`` rows with a ``WEIGHT``.
 
@@ -22,24 +33,20 @@ def weighted_examples(
     few hundred distinct rows. The weights add up to the number of rows; none is left out.
 
     The result is spread and sorted by its values, so a seeded fit does not depend on how the
-    input was stored. A fit makes many passes, each of which pays for every task, so a task gets
-    at least ``rows_per_task`` rows.
+    input was stored. ``n_fits`` says how many fits will share the cluster.
     """
-    copies = f"least(count, {max_copies})"
+    copies = f"least(count, {layout.max_copies})"
     folded = checkpoint(
         rows.groupBy(*columns)
         .count()
         .selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
         .selectExpr(*columns, f"(count + copy) DIV {copies} AS {WEIGHT}")
     )
-    n_rows = folded.count()
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(n_rows // rows_per_task, n_cores), math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    return checkpoint(folded.repartition(n_tasks, *columns).sortWithinPartitions(*columns, WEIGHT))
+    n_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_fits)
+    dealt = folded.repartition(layout.n_tasks(folded.count(), n_cores), *columns)
+    return checkpoint(dealt.sortWithinPartitions(*columns, WEIGHT))
 
 
-def with_vector(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
-    """Add the ``VECTOR`` of these features, in their order."""
-    inputs = {f"_feature_{at}": feature for at, feature in enumerate(features)}
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol=VECTOR)
-    return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
+def feature_vector(numbers: Column, size: int) -> Column:
+    """An array of ``size`` numbers as the column that MLlib takes its features from."""
+    return array_to_vector(numbers).alias("features", metadata={"ml_attr": {"num_attrs": size}})

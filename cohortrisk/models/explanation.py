@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.models.classifier import ranked_importances
-from cohortrisk.models.examples import WEIGHT, weighted_examples, with_vector
+from cohortrisk.models.examples import WEIGHT, feature_vector, weighted_examples
 from cohortrisk.models.learners import Forest
 from cohortrisk.plans.training import complete_rows
 
@@ -26,9 +26,8 @@ def score_importances(
     [(n_rows, variance)] = usable.agg(F.count("*"), F.when(varies, F.var_pop(target))).collect()
     importances, r_squared = [0.0] * len(features), None
     if variance:
-        columns = [*features, target]
-        examples = weighted_examples(usable, columns, forest.rows_per_task, forest.max_copies)
-        matrix = with_vector(examples, [F.col(name) for name in features])
+        examples = weighted_examples(usable, [*features, target], forest.layout)
+        matrix = examples.select("*", feature_vector(F.array(*features), len(features)))
         model = forest.regressor(target).fit(matrix)
         squared_error = F.pow(F.col("prediction") - F.col(target), 2) * F.col(WEIGHT)
         [(residual,)] = model.transform(matrix).agg(F.sum(squared_error)).collect()

@@ -12,7 +12,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.regression import RandomForestRegressor
 
 from cohortrisk.functions.randomness import SEED
-from cohortrisk.models.examples import WEIGHT
+from cohortrisk.models.examples import WEIGHT, Layout
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,7 @@ class Logistic:
     max_iterations: int = 1000
     tolerance: float = 1e-4
 
-    rows_per_task: ClassVar[int] = 50_000
-    max_copies: ClassVar[int] = 1
+    layout: ClassVar[Layout] = Layout(min_rows_per_task=50_000)
 
     def classifier(self, n_rows: int, n_features: int) -> LogisticRegression:
         # MLlib averages the loss over the rows, so the penalty has to be divided likewise.
@@ -63,10 +62,9 @@ class Forest:
     max_bins: int = 64
     seed: int = SEED
 
-    rows_per_task: ClassVar[int] = 2_500
     # A tree's bootstrap sample misses each row a third of the time. Keeping several copies of
     # a common row means that, as in the unfolded data, no tree goes without it.
-    max_copies: ClassVar[int] = 16
+    layout: ClassVar[Layout] = Layout(min_rows_per_task=2_500, max_copies=16)
 
     def classifier(self, n_rows: int, n_features: int) -> RandomForestClassifier:
         """Each split picks from the square root of the number of features, rounded down."""

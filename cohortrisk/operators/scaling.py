@@ -11,15 +11,15 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.values import quoted
+from cohortrisk.functions.values import number_sql, quoted
 
 
 def attach_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Put table-wide figures on every row, or those of its group if ``by`` has a few values."""
+    """Put table-wide numbers on every row, or those of its group if ``by`` has a few values."""
     if by:
         return rows.join(F.broadcast(figures), list(by), "left")
-    values = figures.first()
-    return rows.withColumns({name: F.lit(values[name]).cast(kind) for name, kind in figures.dtypes})
+    values = figures.first().asDict()
+    return rows.selectExpr("*", *(f"{number_sql(values[x])} AS {quoted(x)}" for x in values))
 
 
 def min_max_bounds(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -62,12 +62,13 @@ class Standardizer:
     def columns(self) -> list[str]:
         return list(self.figures)
 
-    def z_scores(self) -> list[Column]:
-        """The standardised columns, in order and under their own names."""
-        return [
-            ((F.col(name) - F.lit(centre)) / scale).alias(name)
+    def z_scores(self) -> Column:
+        """The standardised columns, in order, as one array."""
+        scores = (
+            f"({quoted(name)} - {number_sql(centre)}) / {number_sql(scale)}"
             for name, (centre, scale) in self.figures.items()
-        ]
+        )
+        return F.expr(f"array({', '.join(scores)})")
 
 
 def standardize_out_of_fold(rows: DataFrame, columns: Sequence[str], n_folds: int) -> DataFrame:

@@ -111,14 +111,12 @@ def admit_deliveries(lines: DataFrame, folder: str, required: bool = False) -> R
 
 
 def _report_table(parsed: DataFrame, kind: str) -> DataFrame:
-    """Parse the lines of one kind, once, into the columns that cleaning needs."""
+    """Parse the lines of one kind, once, into the shape of its raw table."""
     row_id = f"position * {_MAX_LINES_PER_FILE} + line_no AS row_id"
-    if kind != "DEMO":
-        details = records(parsed, kind, row_id)
-        return checkpoint(details.select("row_id", "quarter_id", *REQUIRED_COLUMNS[kind]))
     lacks_date = (
-        f"places[{FILE_COLUMNS[kind].index(name)}] = 0 AS {undelivered(name)}"
-        for name in DATE_COLUMNS
+        f"places[{at}] = 0 AS {undelivered(name)}"
+        for at, name in enumerate(FILE_COLUMNS[kind])
+        if name in DATE_COLUMNS
     )
     return checkpoint(records(parsed, kind, row_id, *lacks_date).drop("file_path", "line_no"))
 

@@ -85,22 +85,20 @@ def _survey_rows(files: DataFrame, variables: Sequence[str]) -> DataFrame:
 def read_survey_file(
     spark: SparkSession, path: str, table: str, ignore_case: bool = False
 ) -> DataFrame:
-    """One transport file, under any name, as the survey table ``table``.
+    """The numeric variables of one transport file, under any name, as the survey table ``table``.
 
-    With ``ignore_case``, a file that spells ``MCQ160a`` as ``MCQ160A`` keeps that condition.
+    A file that spells ``MCQ160a`` as ``MCQ160A`` loses that condition, unless ``ignore_case``.
     """
     file = scan_binary_files(spark, path)
     header = describe_files(file).first()
     if header is None or header.problem:
         raise InputError(f"Cannot read {path}: {header.problem if header else 'it is empty'}")
-    comparable = str.upper if ignore_case else str
-    spellings = {comparable(name): name for name in header.numeric}
-    file_name = dict(zip(SURVEY_TABLES, REQUIRED_VARIABLES, strict=True))[table]
-    absent = [name for name in REQUIRED_VARIABLES[file_name] if name not in spellings]
-    if absent:
+    required = dict(zip(SURVEY_TABLES, REQUIRED_VARIABLES.values(), strict=True))[table]
+    if absent := [name for name in required if name not in header.numeric]:
         raise InputError(f"{path} lacks required variables: {', '.join(absent)}")
-    wanted = map(comparable, _wanted_variables(file_name))
-    return _survey_rows(file, [spellings[name] for name in wanted if name in spellings])
+    proper = {} if ignore_case else {name.lower(): name for name in _CONDITION_VARIABLES}
+    variables = [name for name in header.numeric if proper.get(name.lower(), name) == name]
+    return _survey_rows(file, variables).drop("file_path", "record_no", "batch")
 
 
 def cohort_per_batch(

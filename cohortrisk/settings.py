@@ -52,7 +52,10 @@ class Settings:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a settings file. Relative paths in it start from the file's own folder."""
+        """Read a settings file and check that its inputs exist.
+
+        Relative paths in it start from the file's own folder.
+        """
         require_paths(spark, [path])
         try:
             stated = json.loads(filesystem.read_text(spark, path))
@@ -71,11 +74,11 @@ class Settings:
         def resolved(location: str) -> str:
             return location if urlsplit(location).scheme else posixpath.join(home, location)
 
-        return cls(
-            {name: resolved(inputs[name]) for name in needed},
-            resolved(stated.get("output_folder", DEFAULT_OUTPUT_FOLDER)),
-            Parameters(**parameters),
-        )
+        paths = {name: resolved(inputs[name]) for name in needed}
+        require_paths(spark, paths.values())
+        output_folder = resolved(stated.get("output_folder", DEFAULT_OUTPUT_FOLDER))
+        return cls(paths, output_folder, Parameters(**parameters))
 
     def output(self, name: str) -> str:
+        """The folder of one of the study's outputs."""
         return posixpath.join(self.output_folder, name)

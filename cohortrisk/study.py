@@ -1,7 +1,6 @@
 """The whole study as six stages that hand over through stored CSV and resume after a stop."""
 
 import json
-import posixpath
 from collections.abc import Callable
 from dataclasses import asdict
 from typing import NamedTuple
@@ -11,58 +10,29 @@ from pyspark.sql import functions as F
 
 from cohortrisk.errors import InputError
 from cohortrisk.functions.drugs import has_event
+from cohortrisk.ingest import report_tables, survey_tables
 from cohortrisk.models.evaluation import Experiment
 from cohortrisk.models.learners import Forest, Logistic
 from cohortrisk.operators.keyed import union_all
 from cohortrisk.plans.cohort import select_cohort
-from cohortrisk.plans.deliveries import admit_deliveries
 from cohortrisk.plans.labelling import banded_participants, enrich
 from cohortrisk.plans.reports import clean_reports
 from cohortrisk.plans.strata import stratum_statistics
-from cohortrisk.plans.survey_batches import read_survey_file
 from cohortrisk.plans.training import rebalance
 from cohortrisk.session import in_parallel
 from cohortrisk.settings import REPORT_FOLDER, Settings
 from cohortrisk.sources import filesystem, outputs
-from cohortrisk.sources.archive import scan_text_files
 from cohortrisk.sources.csv import read_csv, write_csv
-from cohortrisk.sources.tables import (
-    REPORT_TABLES,
-    SURVEY_TABLES,
-    ReportTables,
-    SurveyTables,
-    require_paths,
-)
+from cohortrisk.sources.tables import REPORT_TABLES, SURVEY_TABLES
 from cohortrisk.workspace import checkpoint_summary
 
 
-def _report_tables(spark: SparkSession, settings: Settings) -> ReportTables:
-    if REPORT_FOLDER not in settings.inputs:
-        return ReportTables(*(spark.read.parquet(settings.inputs[name]) for name in REPORT_TABLES))
-    lines = scan_text_files(spark, settings.inputs[REPORT_FOLDER], "*.txt*")
-    # The folder may be a quarter folder itself, whose name then belongs to the files' paths.
-    home = posixpath.basename(settings.inputs[REPORT_FOLDER].rstrip("/"))
-    named = lines.withColumn("file_path", F.concat(F.lit(f"{home}/"), "file_path"))
-    return admit_deliveries(named, settings.output_folder, required=True)
-
-
 def _reports(spark: SparkSession, settings: Settings) -> DataFrame:
-    tables, quarters = _report_tables(spark, settings), settings.parameters.quarters
-    if quarters is not None:
-        tables = tables._make(rows.where(F.col("quarter_id").isin(quarters)) for rows in tables)
-    return clean_reports(tables, settings.parameters)
+    return clean_reports(report_tables(spark, settings), settings.parameters)
 
 
 def _cohort(spark: SparkSession, settings: Settings) -> DataFrame:
-    chosen = settings.parameters
-
-    def read(name: str) -> DataFrame:
-        path = settings.inputs[name]
-        if path.lower().endswith(".xpt"):
-            return read_survey_file(spark, path, name, chosen.ignore_variable_case)
-        return spark.read.parquet(path)
-
-    tables = SurveyTables(*map(read, SURVEY_TABLES))
+    tables, chosen = survey_tables(spark, settings), settings.parameters
     return select_cohort(tables, chosen.ethnicities, scored_answer=chosen.scored_answer)
 
 
@@ -126,7 +96,6 @@ def run_study(spark: SparkSession, settings_path: str, stop_after: str | None =
     if stop_after not in (None, *STAGES):
         raise InputError(f"No stage is called {stop_after}; the stages are {', '.join(STAGES)}")
     settings = Settings.load(spark, settings_path)
-    require_paths(spark, settings.inputs.values())
     attempt = outputs.publish(spark, settings.output("starts"), lambda path: None).number
 
     state = asdict(settings.parameters)

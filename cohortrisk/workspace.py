@@ -39,7 +39,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a table once, into a reliable checkpoint. Suits tables that are read whole."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column ids let the result be joined back to the rows that it came from, which Spark
+    # otherwise fails to resolve without adaptive execution.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_summary(rows: DataFrame) -> DataFrame:

@@ -49,6 +49,13 @@ def test_job_matches_sql_when_nothing_may_be_broadcast(spark, medium_data, as_if
     assert_matches_sql(JOBS[name](spark, medium_data), name, medium_data)
 
 
+@pytest.mark.parametrize("name", ["build_reports", "standardize_features", "read_report_files"])
+def test_job_matches_sql_without_ansi_or_adaptive_execution(spark, awkward_data, configure, name):
+    configure("spark.sql.ansi.enabled", "false")
+    configure("spark.sql.adaptive.enabled", "false")
+    assert_matches_sql(JOBS[name](spark, awkward_data), name, awkward_data)
+
+
 def test_each_quarter_is_analysed_as_if_it_stood_alone(spark, awkward_data):
     expected = [
         (quarter, *row)

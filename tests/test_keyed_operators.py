@@ -54,6 +54,13 @@ def test_a_large_lookup_keeps_every_row_and_spreads_the_hot_key(skewed, as_if_la
     assert largest_partition(attached) < 3_000
 
 
+def test_a_lookup_joins_back_to_its_source_without_adaptive_execution(skewed, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = skewed.selectExpr("key", "double(key) AS number").where("number IS NOT NULL")
+    lookup = Lookup.of(rows.groupBy(*rows.columns).count(), rows.columns, "count")
+    assert lookup.attach(rows).count() == 30_000
+
+
 def test_exclude_is_the_complement_of_attach(skewed, as_if_large):
     lookup = Lookup.of(skewed.where("key % 2 = 0").groupBy("key").count(), ["key"], "count")
     assert_same_rows(lookup.exclude(skewed).select("id"), skewed.where("key % 2 = 1").select("id"))

@@ -10,7 +10,7 @@ from cohortrisk.errors import InputError
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.models.classifier import Classifier, cross_validate
 from cohortrisk.models.evaluation import Experiment
-from cohortrisk.models.examples import weighted_examples
+from cohortrisk.models.examples import Layout, weighted_examples
 from cohortrisk.models.explanation import score_importances
 from cohortrisk.models.learners import Forest, Logistic
 from cohortrisk.operators.scaling import Standardizer
@@ -82,7 +82,7 @@ def test_logistic_coefficients_reach_the_true_minimum(spark, medium_data, inputs
 @pytest.mark.parametrize(("max_copies", "n_examples"), [(1, 11), (16, 26)])
 def test_folding_equal_rows_loses_none(spark, max_copies, n_examples):
     rows = spark.range(1000).selectExpr("least(id, 10) AS x")
-    examples = weighted_examples(rows, ["x"], 100, max_copies)
+    examples = weighted_examples(rows, ["x"], Layout(100, max_copies))
     assert examples.count() == n_examples
     assert_same_rows(examples.groupBy("x").sum("weight"), rows.groupBy("x").count())
 

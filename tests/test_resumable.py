@@ -32,6 +32,21 @@ def write_settings(folder: Path, data_dir: str, parameters=(), **inputs: str) ->
     return str(folder / "study.json")
 
 
+def write_deliveries(folder: Path, tables: dict, report_folder: str, **parameters) -> str:
+    """Write the archived files out as a sender would, with a settings file that names them."""
+    for line in tables["report_lines"]:
+        path = folder / "raw" / line["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("a", encoding="utf-8") as file:
+            file.write(line["line_text"] + "\n")
+    for name, archived in zip(SURVEY_TABLES, tables["survey_files"], strict=True):
+        (folder / f"{name}.XPT").write_bytes(archived["file_bytes"])
+    inputs = {name: f"{name}.XPT" for name in SURVEY_TABLES} | {"report_folder": report_folder}
+    settings = {"inputs": inputs, "output_folder": "out", "parameters": parameters}
+    (folder / "study.json").write_text(json.dumps(settings))
+    return str(folder / "study.json")
+
+
 def test_case_quarters_apply_once_and_resume(spark, awkward_data, tmp_path):
     demo = load_report_tables(spark, awkward_data).demo
     with interrupted_at("v000002"), pytest.raises(Interrupted):
@@ -129,20 +144,22 @@ def test_inputs_are_checked_before_any_stage_runs(spark, small_data, tmp_path):
     assert not (tmp_path / "processed").exists()
 
 
-def test_the_study_reads_delivered_files_directly(spark, awkward_data, tmp_path):
+@pytest.mark.parametrize(("folder", "quarters"), [("raw/ASCII_2024Q2", None), ("raw", ["2024Q2"])])
+def test_the_study_reads_delivered_files_directly(spark, awkward_data, tmp_path, folder, quarters):
     tables = awkward_tables()
-    for line in tables["report_lines"]:
-        path = tmp_path / "raw" / line["file_path"]
-        path.parent.mkdir(parents=True, exist_ok=True)
-        with path.open("a", encoding="utf-8") as file:
-            file.write(line["line_text"] + "\n")
-    for name, archived in zip(SURVEY_TABLES, tables["survey_files"], strict=True):
-        (tmp_path / f"{name}.XPT").write_bytes(archived["file_bytes"])
-    inputs = {name: f"{name}.XPT" for name in SURVEY_TABLES} | {"report_folder": "raw/ASCII_2024Q2"}
-    (tmp_path / "study.json").write_text(json.dumps({"inputs": inputs, "output_folder": "out"}))
-
-    assert cli.main(["study", str(tmp_path / "study.json"), "--stop-after", "cohort"]) == 0
+    settings = write_deliveries(tmp_path, tables, folder, quarters=quarters)
+    assert cli.main(["study", settings, "--stop-after", "cohort"]) == 0
     same_rows = write_tables(tmp_path, as_delivered(tables))
     expected = run_sql("reload_reports_csv", same_rows, "quarter_id = '2024Q2'")
     assert_same_rows(read_csv(spark, f"{tmp_path}/out/reports"), expected)
     assert_matches_sql(read_csv(spark, f"{tmp_path}/out/cohort"), "build_cohort", awkward_data)
+
+
+def test_imported_files_serve_as_raw_tables(spark, tmp_path):
+    tables = awkward_tables()
+    settings, imported = write_deliveries(tmp_path, tables, "raw"), f"{tmp_path}/imported"
+    assert cli.main(["import", settings, "--data", imported]) == 0
+    same_rows = write_tables(tmp_path, tables | as_delivered(tables))
+    for name in ("enrich_cohort", "ingredient_count_sensitivity"):
+        assert_matches_sql(JOBS[name](spark, imported), name, same_rows)
+    assert cli.main(["import", settings, "--data", imported]) == 1

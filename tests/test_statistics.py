@@ -116,7 +116,7 @@ def test_correlations_are_pairwise_and_null_for_constants(table, frame):
 def test_z_scores_use_the_population_deviation(table, frame):
     scaler = Standardizer.fit(table, ["skewed", "constant"])
     assert scaler.figures["skewed"] == pytest.approx([np.mean(frame.skewed), np.std(frame.skewed)])
-    assert {row.constant for row in table.select(scaler.z_scores()).collect()} == {0.0}
+    assert set(rows_of(table.select(scaler.z_scores()[1]))) == {(0.0,)}
 
 
 def test_a_fold_is_scaled_by_the_other_folds_only(spark):
