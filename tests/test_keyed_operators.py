@@ -13,6 +13,7 @@ from cohortrisk.operators.ordering import sort_into_slices, with_position
 from cohortrisk.operators.rollup import distinct_values, gather, thin_hot_keys
 from cohortrisk.operators.skew import find_hot_keys, join_details, max_hot_keys, spread
 from cohortrisk.session import small_table
+from cohortrisk.sources.csv import read_csv, write_csv
 from tests.support import assert_same_rows, largest_partition, physical_plan, rows_of
 
 
@@ -54,11 +55,12 @@ def test_a_large_lookup_keeps_every_row_and_spreads_the_hot_key(skewed, as_if_la
     assert largest_partition(attached) < 3_000
 
 
-def test_a_lookup_joins_back_to_its_source_without_adaptive_execution(skewed, configure):
+def test_a_lookup_joins_back_to_its_source_without_adaptive_execution(spark, configure, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
-    rows = skewed.selectExpr("key", "double(key) AS number").where("number IS NOT NULL")
+    write_csv(spark.range(300).selectExpr("id % 7 AS key", "id / 300 AS x"), str(tmp_path))
+    rows = read_csv(spark, str(tmp_path)).where("key IS NOT NULL AND x IS NOT NULL")
     lookup = Lookup.of(rows.groupBy(*rows.columns).count(), rows.columns, "count")
-    assert lookup.attach(rows).count() == 30_000
+    assert lookup.attach(rows).count() == 300
 
 
 def test_exclude_is_the_complement_of_attach(skewed, as_if_large):
