@@ -27,10 +27,12 @@ def export(rows: DataFrame, folder: str, columns: Sequence[str] = ("*",)) -> Dat
 
 
 def load_strata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain and adjusted statistics of each stratum, over all cleaned reports."""
     return stratum_statistics(scored_reports(load_report_tables(spark, data_dir)))
 
 
 def load_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The participants in the study's ethnic group."""
     return select_cohort(load_survey_tables(spark, data_dir))
 
 

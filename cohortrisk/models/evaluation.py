@@ -66,6 +66,7 @@ class Experiment:
 
     @classmethod
     def of(cls, rebalanced: DataFrame, labelled: DataFrame, seed: int = SEED) -> Self:
+        """Train on the result of ``rebalance`` and test on labelled participants."""
         rebalanced = checkpoint(rebalanced.select(*TRAINING_KEY, *FEATURES, LABEL))
         training = complete_rows(rebalanced)
         scaler, sizes = in_parallel(

@@ -20,6 +20,7 @@ class Layout(NamedTuple):
     max_rows_per_task: int = 500_000
 
     def n_tasks(self, n_rows: int, n_cores: int) -> int:
+        """As many tasks as are worth starting, or more if the rows would not fit them."""
         worthwhile = min(n_rows // self.min_rows_per_task, n_cores)
         return max(1, worthwhile, math.ceil(n_rows / self.max_rows_per_task))
 

@@ -52,10 +52,12 @@ class Distributions:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        """The distributions of some columns of one table."""
         return cls.from_counts(value_counts(rows, columns), columns)
 
     @classmethod
     def from_counts(cls, all_counts: DataFrame, names: Sequence[str]) -> Self:
+        """The distributions of ``names``, from the ``value_counts`` of any number of tables."""
         all_counts = checkpoint(all_counts)
         counts = all_counts.where("value IS NOT NULL")
         quartiles = F.broadcast(exact_quartiles(counts, ["variable_name"]))

@@ -55,6 +55,7 @@ class Standardizer:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        """Take each column's mean and population deviation, in one pass."""
         [figures] = rows.agg(*(_centre_and_scale(name).alias(name) for name in columns)).collect()
         return cls(figures.asDict())
 

@@ -61,6 +61,7 @@ def keyed_details(
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw table, or a clear error if it is absent."""
     path = table_path(data_dir, name)
     require_paths(spark, [path])
     return spark.read.parquet(path)
