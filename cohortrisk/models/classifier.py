@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortrisk.functions.values import quoted, texts_sql
 from cohortrisk.models.examples import WEIGHT, feature_vector, weighted_examples
-from cohortrisk.models.learners import Learner
+from cohortrisk.models.learners import Forest, Learner
 from cohortrisk.operators.keyed import union_all
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.sampling import class_sizes
@@ -27,8 +27,16 @@ PREDICTION = "predicted_risk"
 _MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
 
 
-def _features(scaler: Standardizer) -> Column:
-    return feature_vector(scaler.z_scores(), len(scaler.columns))
+def _features(scaler: Standardizer, for_forest: bool) -> Column:
+    """The z-scores; for a forest, followed by their negatives.
+
+    Of equally good thresholds MLlib takes the lowest and not the middle one, which shrinks the
+    class below it. With each feature also mirrored, the trees lean either way equally often.
+    """
+    scores, size = scaler.z_scores(), len(scaler.columns)
+    if for_forest:
+        scores, size = F.concat(scores, F.transform(scores, lambda score: -score)), 2 * size
+    return feature_vector(scores, size)
 
 
 def class_index(classes: Sequence[str]) -> Column:
@@ -72,16 +80,16 @@ class Classifier:
             return cls(scaler, classes, None)
         described = {"ml_attr": {"type": "nominal", "vals": classes}}
         label = class_index(classes).cast("double").alias("label", metadata=described)
-        matrix = examples.select(_features(scaler), label, WEIGHT)
-        estimator = learner.classifier(sum(sizes.values()), len(scaler.columns))
-        return cls(scaler, classes, estimator.fit(matrix))
+        matrix = examples.select(_features(scaler, isinstance(learner, Forest)), label, WEIGHT)
+        return cls(scaler, classes, learner.classifier(sum(sizes.values())).fit(matrix))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``probabilities`` of the classes and the likeliest one, row by row."""
         if self.model is None:
             scored = rows.withColumn("probabilities", F.lit([1.0]))
         else:
-            scored = self.model.transform(rows.select("*", _features(self.scaler)))
+            is_forest = isinstance(self.model, RandomForestClassificationModel)
+            scored = self.model.transform(rows.select("*", _features(self.scaler, is_forest)))
             scored = scored.withColumn("probabilities", vector_to_array(F.col("probability")))
         likeliest = "int(array_position(probabilities, array_max(probabilities))) - 1"
         prediction = f"get({texts_sql(self.classes)}, {likeliest}) AS {PREDICTION}"
@@ -114,8 +122,10 @@ class Classifier:
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of a forest's decrease in Gini impurity; all 0 without splits."""
         features = self.scaler.columns
-        shares = self.model.featureImportances.toArray() if self.model else [0.0] * len(features)
-        return ranked_importances(spark, features, shares)
+        if self.model is None:
+            return ranked_importances(spark, features, [0.0] * len(features))
+        plain, mirrored = self.model.featureImportances.toArray().reshape(2, -1)
+        return ranked_importances(spark, features, plain + mirrored)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the output at ``folder`` with the model, its scaling and its classes."""

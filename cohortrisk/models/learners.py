@@ -1,6 +1,5 @@
 """The study's two kinds of learner, as settings for MLlib estimators."""
 
-import math
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -28,7 +27,7 @@ class Logistic:
 
     layout: ClassVar[Layout] = Layout(min_rows_per_task=50_000)
 
-    def classifier(self, n_rows: int, n_features: int) -> LogisticRegression:
+    def classifier(self, n_rows: int) -> LogisticRegression:
         # MLlib averages the loss over the rows, so the penalty has to be divided likewise.
         return LogisticRegression(
             family="multinomial",
@@ -60,27 +59,30 @@ class Forest:
     n_trees: int = 100
     max_depth: int = 30
     max_bins: int = 64
+    # The square root of the six features, rounded up. MLlib ends a branch whose candidates are
+    # all constant, as two of the six are within a stratum.
+    features_per_split: int = 3
     seed: int = SEED
 
     # A tree's bootstrap sample misses each row a third of the time. Keeping several copies of
     # a common row means that, as in the unfolded data, no tree goes without it.
     layout: ClassVar[Layout] = Layout(min_rows_per_task=2_500, max_copies=16)
 
-    def classifier(self, n_rows: int, n_features: int) -> RandomForestClassifier:
-        """Each split picks from the square root of the number of features, rounded down."""
-        return _ForestClassifier(**self._settings(str(math.isqrt(n_features))))
+    def classifier(self, n_rows: int) -> RandomForestClassifier:
+        """Each split picks from ``features_per_split`` random features."""
+        return _ForestClassifier(**self._settings(str(self.features_per_split)))
 
     def regressor(self, target: str) -> RandomForestRegressor:
         """Each split picks from all features."""
         return RandomForestRegressor(labelCol=target, **self._settings("all"))
 
-    def _settings(self, features_per_split: str) -> dict:
+    def _settings(self, candidates: str) -> dict:
         return {
             "numTrees": self.n_trees,
             "maxDepth": self.max_depth,
             "maxBins": self.max_bins,
             "minInstancesPerNode": 1,
-            "featureSubsetStrategy": features_per_split,
+            "featureSubsetStrategy": candidates,
             "seed": self.seed,
             "weightCol": WEIGHT,
             "cacheNodeIds": True,

@@ -213,12 +213,12 @@ def _awkward_reports(draw: random.Random) -> dict[str, list[dict]]:
     return {"report_demo": demo, "report_drug": drug, "report_reac": reac, "report_outc": outc}
 
 
-def _awkward_survey(draw: random.Random) -> dict[str, list[dict]]:
+def _awkward_survey(draw: random.Random, n_people: int) -> dict[str, list[dict]]:
     def answers(choices: dict[str, Sequence]) -> list[dict]:
         return [
-            {"seqn": 1 if draw.random() < 1 / 3 else draw.randrange(300)}
+            {"seqn": 1 if draw.random() < 1 / 3 else draw.randrange(n_people)}
             | {name: draw.choice(values) for name, values in choices.items()}
-            for _ in range(750)
+            for _ in range(n_people * 5 // 2)
         ]
 
     demo = {
@@ -264,10 +264,10 @@ def _as_report_files(tables: dict[str, list[dict]], draw: random.Random) -> dict
     }
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(n_people: int = 300) -> dict[str, list[dict]]:
     """All raw tables, full of nulls, junk and repeats, with one key on a third of the rows."""
     draw = random.Random(7)
-    tables = _awkward_reports(draw) | _awkward_survey(draw)
+    tables = _awkward_reports(draw) | _awkward_survey(draw, n_people)
     variables = {
         "DEMO": ("survey_demo", ["SEQN", "RIDAGEYR", "RIDRETH3"]),
         "MCQ": ("survey_conditions", ["SEQN", *(condition.variable for condition in CONDITIONS)]),

@@ -60,6 +60,17 @@ def awkward_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def populous_data(tmp_path_factory) -> str:
+    """Awkward tables that give over a thousand training rows, for statistical checks."""
+    return write_tables(tmp_path_factory.mktemp("populous"), awkward_tables(n_people=7000))
+
+
+@pytest.fixture(scope="session", params=["populous_data", "medium_data"])
+def sizeable_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

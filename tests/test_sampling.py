@@ -45,23 +45,23 @@ def test_folds_depend_on_the_seed_and_not_on_storage(spark, configure):
     assert_same_rows(splits.with_shuffled_folds(rows.repartition(5), ["id"]), folds)
 
 
-def test_the_cohort_is_split_fairly(spark, medium_data):
-    cohort = sorted(sql_frame("build_cohort", medium_data).participant_id)
-    split = JOBS["holdout_split"](spark, medium_data).toPandas()
+def test_the_cohort_is_split_fairly(spark, sizeable_data):
+    cohort = sorted(sql_frame("build_cohort", sizeable_data).participant_id)
+    split = JOBS["holdout_split"](spark, sizeable_data).toPandas()
     assert sorted(split.participant_id) == cohort
     assert (split.subset == "validation").sum() == math.ceil(len(cohort) / 5)
     assert_unrelated_to_id(split, split.subset == "validation")
 
-    folds = JOBS["shuffled_folds"](spark, medium_data).toPandas()
+    folds = JOBS["shuffled_folds"](spark, sizeable_data).toPandas()
     assert sorted(folds.participant_id) == cohort
     for fold in range(1, 6):
         assert (folds.fold == fold).sum() == len(cohort) // 5 + (fold <= len(cohort) % 5)
         assert_unrelated_to_id(folds, folds.fold == fold)
 
 
-def test_stratified_folds_keep_the_class_proportions(spark, medium_data):
-    folds = JOBS["stratified_folds"](spark, medium_data).toPandas()
-    inputs = run_sql("model_inputs", medium_data).select(["participant_id", "synthetic_risk"])
+def test_stratified_folds_keep_the_class_proportions(spark, sizeable_data):
+    folds = JOBS["stratified_folds"](spark, sizeable_data).toPandas()
+    inputs = run_sql("model_inputs", sizeable_data).select(["participant_id", "synthetic_risk"])
     assert_same_rows(folds.drop(columns="fold").itertuples(index=False), inputs)
     for _, members in folds.groupby("synthetic_risk"):
         assert np.ptp([(members.fold == fold).sum() for fold in range(1, 6)]) <= 1
@@ -88,9 +88,9 @@ def test_a_key_is_refused_as_a_class(spark):
         sampling.class_sizes(spark.range(1000), "id")
 
 
-def test_bands_are_resampled_uniformly_with_replacement(spark, medium_data):
-    members = sql_frame("survey_participants", medium_data)
-    drawn = JOBS["resample_participants"](spark, medium_data).toPandas()
+def test_bands_are_resampled_uniformly_with_replacement(spark, sizeable_data):
+    members = sql_frame("survey_participants", sizeable_data)
+    drawn = JOBS["resample_participants"](spark, sizeable_data).toPandas()
     m = (members.polypharmacy_risk == "Moderate").sum()
     assert len(drawn.merge(members)) == len(drawn) == 3 * m
     for band, draws in drawn.groupby("polypharmacy_risk"):
@@ -101,16 +101,16 @@ def test_bands_are_resampled_uniformly_with_replacement(spark, medium_data):
         assert abs(draws.health_score.mean() - scores.mean()) <= 5 * scores.std() / math.sqrt(m)
 
 
-def test_jitter_adds_the_stated_noise(spark, medium_data):
-    before = sql_frame("enrich_cohort", medium_data).set_index("participant_id")
-    after = JOBS["jitter_features"](spark, medium_data).toPandas().set_index("participant_id")
+def test_jitter_adds_the_stated_noise(spark, sizeable_data):
+    before = sql_frame("enrich_cohort", sizeable_data).set_index("participant_id")
+    after = JOBS["jitter_features"](spark, sizeable_data).toPandas().set_index("participant_id")
     assert len(after) == len(before)
     assert_is_study_noise(before, after.loc[before.index])
 
 
-def test_the_training_set_is_rebalanced_and_labelled_again(spark, medium_data, tmp_path):
-    enriched = sql_frame("enrich_cohort", medium_data).set_index("participant_id")
-    training = JOBS["build_training_set"](spark, medium_data, str(tmp_path)).toPandas()
+def test_the_training_set_is_rebalanced_and_labelled_again(spark, sizeable_data, tmp_path):
+    enriched = sql_frame("enrich_cohort", sizeable_data).set_index("participant_id")
+    training = JOBS["build_training_set"](spark, sizeable_data, str(tmp_path)).toPandas()
     m = (enriched.synthetic_risk == "Moderate Risk").sum()
     draw_numbers = training.groupby("source_risk").draw_no.apply(sorted)
     assert draw_numbers.tolist() == [[*range(1, m + 1)]] * 3

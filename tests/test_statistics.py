@@ -2,9 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cohortrisk.functions.values import MISSING_MARKERS
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.operators import metrics
 from cohortrisk.operators.correlation import as_matrix, correlations
@@ -13,6 +15,7 @@ from cohortrisk.operators.quantiles import exact_quartiles
 from cohortrisk.operators.scaling import Standardizer, standardize_out_of_fold
 from cohortrisk.plans.drugs import frequent_tokens
 from cohortrisk.session import small_table
+from cohortrisk.sources.tables import REPORT_TABLES, SURVEY_TABLES, table_path
 from tests.support import assert_same_rows, rows_of, sql_frame
 
 
@@ -157,12 +160,28 @@ def test_equal_folds_have_a_deviation_of_exactly_zero(spark):
     assert [(row.n_folds, row.std) for row in summary.collect()] == [(3, 0.0)] * 3
 
 
-def test_approximate_quartiles_are_within_their_rank_error(spark, medium_data):
-    columns = sql_frame("survey_values", medium_data).groupby(["table_name", "column_name"]).x
-    found = JOBS["approx_survey_quartiles"](spark, medium_data).collect()
+def test_the_column_profile_matches_a_direct_count(spark, awkward_data):
+    kinds = {"int64": "bigint", "double": "double", "string": "string"}
+    expected = []
+    for name in (*REPORT_TABLES, *SURVEY_TABLES):
+        stored = pq.read_table(table_path(awkward_data, name))
+        for field in stored.schema:
+            values = pd.Series(stored[field.name].drop_null().to_pylist(), dtype=object)
+            n_disguised = int((values.isna() | values.isin(MISSING_MARKERS)).sum())
+            counts = (stored.num_rows, len(values) - n_disguised, n_disguised)
+            expected.append((name, field.name, kinds[str(field.type)], *counts))
+    assert_same_rows(JOBS["column_profile"](spark, awkward_data), expected)
+
+
+def test_approximate_quartiles_are_within_their_rank_error(spark, sizeable_data):
+    columns = sql_frame("survey_values", sizeable_data).groupby(["table_name", "column_name"]).x
+    found = JOBS["approx_survey_quartiles"](spark, sizeable_data).collect()
     assert len(found) == columns.ngroups
     for row in found:
         values = np.sort(columns.get_group((row.table_name, row.column_name)).dropna())
+        if not len(values):
+            assert row[2:] == (0, *[None] * 5)
+            continue
         assert (row.n_values, row.minimum, row.maximum) == (len(values), values[0], values[-1])
         for p, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
             positions = np.flatnonzero(values == estimate) + 1
@@ -174,10 +193,10 @@ def test_approximate_quartiles_list_a_column_without_values(spark, awkward_data)
     assert_same_rows(found, [("survey_rx", "rxq033", 0, *[None] * 5)])
 
 
-def test_frequent_drugs_are_all_found(spark, medium_data):
-    tokens = sql_frame("raw_tokens", medium_data).token
+def test_frequent_drugs_are_all_found(spark, sizeable_data):
+    tokens = sql_frame("raw_tokens", sizeable_data).token
     shares = tokens.value_counts(normalize=True)
-    found = JOBS["approx_frequent_drugs"](spark, medium_data).toPandas().set_index("token")
+    found = JOBS["approx_frequent_drugs"](spark, sizeable_data).toPandas().set_index("token")
     assert set(shares[shares > 0.010592].index) <= set(found.index)
     assert set(found.total_mentions) == {len(tokens)}
     np.testing.assert_allclose(found.estimated_share, shares[found.index], atol=0.0005)
@@ -190,11 +209,11 @@ def test_a_frequent_drug_is_found_under_a_tail_that_overflows_the_sketch(spark):
     assert found.estimated_share == pytest.approx(1 / 94, abs=0.0005)
 
 
-def test_case_estimates_are_close_and_mentions_exact(spark, medium_data):
-    tokens = sql_frame("raw_tokens", medium_data).dropna().query("token != ''")
+def test_case_estimates_are_close_and_mentions_exact(spark, sizeable_data):
+    tokens = sql_frame("raw_tokens", sizeable_data).dropna().query("token != ''")
     counted_twice = pd.concat([tokens, tokens.assign(quarter_id="all")])
     cases = counted_twice.groupby(["token", "quarter_id"]).caseid
-    found = JOBS["approx_cases_per_drug"](spark, medium_data).toPandas()
+    found = JOBS["approx_cases_per_drug"](spark, sizeable_data).toPandas()
     found = found.set_index(["token", "quarter_id"]).sort_index()
     assert found.n_mentions.to_dict() == cases.size().to_dict()
     error = (found.estimated_cases - cases.nunique()).abs()
