@@ -27,8 +27,8 @@ def _bytes_sql(field: StructField) -> str:
 class Lookup:
     """A measured table with one row per key, ready to be attached to the rows that use it.
 
-    ``frequency`` names its column that says how many such rows each key has; ``total`` and
-    ``rarest`` are that column's sum and minimum.
+    ``frequency`` names its column that says how many such rows each key has; ``total``,
+    ``rarest`` and ``commonest`` are that column's sum, minimum and maximum.
 
     A table within the session's broadcast limit is broadcast. Beyond the limit only the frequent
     keys are, of which there can be no more than ``max_hot_keys``. The other rows go through a
@@ -40,6 +40,7 @@ class Lookup:
     frequency: str
     total: int
     rarest: int
+    commonest: int
     n_bytes: int
 
     @classmethod
@@ -49,24 +50,23 @@ class Lookup:
         row_bytes = " + ".join(_bytes_sql(field) for field in table.schema)
         counted = quoted(frequency)
         [measures] = table.selectExpr(
-            f"sum({counted})", f"min({counted})", f"sum({row_bytes})"
+            f"sum({counted})", f"min({counted})", f"max({counted})", f"sum({row_bytes})"
         ).collect()
         return cls(table, list(keys), frequency, *(measure or 0 for measure in measures))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Inner-join ``rows`` to the table."""
-        frequent, rare = self._parts()
-        joined = rows.join(frequent, self.keys)
-        if rare is None:
-            return joined
-        others = rows.join(frequent, self.keys, "left_anti")
-        return joined.unionByName(others.join(rare, self.keys))
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of ``rows`` to the table."""
+        first, *rest = self._parts()
+        if not rest:
+            return rows.join(first, self.keys, how)
+        others = rows.join(first, self.keys, "left_anti").join(*rest, self.keys, how)
+        return rows.join(first, self.keys).unionByName(others)
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
-        frequent, rare = self._parts()
-        others = rows.join(frequent, self.keys, "left_anti")
-        return others if rare is None else others.join(rare, self.keys, "left_anti")
+        for part in self._parts():
+            rows = rows.join(part, self.keys, "left_anti")
+        return rows
 
     def where(self, condition: Column) -> Self:
         """The part of the table that meets a condition. The measures stay, as safe bounds."""
@@ -84,11 +84,13 @@ class Lookup:
         table = table.withColumn(name, frequency / F.col("_total")).drop("_total", "_n_keys")
         return replace(self, table=table)
 
-    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
-        """The rows to broadcast, and those to shuffle if there are any."""
+    def _parts(self) -> list[DataFrame]:
+        """The rows to broadcast, then those to shuffle. Either part may be absent."""
         spark = self.table.sparkSession
         frequent_from = self.total / max_hot_keys(spark)
         if self.n_bytes <= broadcast_limit(spark) or self.rarest >= frequent_from:
-            return F.broadcast(self.table), None
+            return [F.broadcast(self.table)]
+        if self.commonest < frequent_from:
+            return [shuffled(self.table)]
         frequent = F.col(self.frequency) >= frequent_from
-        return F.broadcast(self.table.where(frequent)), shuffled(self.table.where(~frequent))
+        return [F.broadcast(self.table.where(frequent)), shuffled(self.table.where(~frequent))]
