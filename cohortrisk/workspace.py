@@ -8,7 +8,8 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortrisk.errors import SettingsError
 from cohortrisk.sources import filesystem
@@ -44,6 +45,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def checkpoint_counted(rows: DataFrame, amount: Column | int = 1) -> tuple[DataFrame, int]:
+    """A ``checkpoint`` with the sum of an amount over its rows, by default with their number."""
+    rows = checkpoint(rows)
+    return rows, rows.agg(F.sum(F.lit(amount))).first()[0] or 0
+
+
 def checkpoint_summary(rows: DataFrame) -> DataFrame:
     """``checkpoint`` for a table whose size does not grow with the data, such as the strata.
 
