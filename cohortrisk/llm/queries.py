@@ -1,17 +1,75 @@
 """Each operator applied to a whole stored table, with the parameters used in production.
 
 Every query takes a session and the folder that holds ``documents.parquet`` and
-``embeddings.parquet``. Bulky outputs, such as token ids, are reported by their checksums.
+``embeddings.parquet``. Bulky outputs, such as token ids, are reported by their checksums. The SQL
+constants state results independently, in DuckDB's dialect, for the tests to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrisk.llm import bpe, corpus, exact_dedup, sharding
+from cohortrisk.llm import bpe, corpus, packing
+from cohortrisk.llm.exact_dedup import find_exact_duplicates
+from cohortrisk.llm.language import LanguageModel, identify_languages
+from cohortrisk.llm.licenses import scan_licenses
+from cohortrisk.llm.minhash import Similarity
+from cohortrisk.llm.near_dedup import find_near_duplicates
+from cohortrisk.llm.neighbours import VantageIndex
+from cohortrisk.llm.sharding import ShardTree, assign_shards
+from cohortrisk.llm.substring_dedup import find_repeated_passages
+from cohortrisk.llm.token_store import TokenStore
 from cohortrisk.llm.tokenizing import ID_TYPE
 from cohortrisk.sources.tables import load_table
+from cohortrisk.workspace import new_folder
 
 N_SHARDS = 24
+N_NEIGHBOURS = 10
+
+EXACT_DUPLICATES_SQL = r"""
+WITH digests AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+    FROM documents
+)
+SELECT doc_id,
+       first(doc_id) OVER (PARTITION BY text_sha256 ORDER BY n_chars DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY text_sha256) AS group_size,
+       doc_id = keep_id AS kept,
+       text_sha256
+FROM digests
+"""
+
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT * FROM (
+        SELECT doc_id, unnest(words[:-2]) || ' ' || unnest(words[2:]) AS shingle
+        FROM worded WHERE len(words) > 1
+    )
+    UNION ALL
+    SELECT doc_id, words[1] FROM worded WHERE len(words) = 1
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n >= 80 * (a.n_shingles + b.n_shingles - n)
+), reach AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +80,22 @@ def _n_tokens() -> Column:
     return F.expr(f"octet_length(ids) DIV {ID_TYPE.itemsize} AS n_tokens")
 
 
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents goes in sequences of 1024 tokens."""
+    pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.place_pieces(pieces.drop("ids"))
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``sequence_layout`` of all documents."""
+    return sequence_layout(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that occur earlier in the corpus, and where they were."""
+    return find_repeated_passages(_documents(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     return bpe.round_trip(_documents(spark, data_dir)).select(
@@ -32,16 +106,57 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.8 between sets of word pairs."""
+    return find_near_duplicates(_documents(spark, data_dir), Similarity(shingle_words=2))
+
+
+def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all documents as token files, and report each document as it is read back."""
+    folder = output_dir or new_folder(spark, "token_files")
+    stored = TokenStore.write(_documents(spark, data_dir), folder).read()
+    return stored.select("doc_id", "start", _n_tokens(), F.crc32("ids").alias("ids_crc32"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence labels of each document, and how often and where the base phrases occur."""
+    scanned = scan_licenses(_documents(spark, data_dir))
+    return scanned.withColumn("base", F.expr("filter(detections, d -> d.base)")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those equal to it but for white space."""
-    return exact_dedup.find_exact_duplicates(_documents(spark, data_dir))
+    return find_exact_duplicates(_documents(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return VantageIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), N_NEIGHBOURS)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model from which a quarter of the documents is held out."""
+    docs = _documents(spark, data_dir)
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    predicted = identify_languages(docs, LanguageModel.train(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards, and its shard once another one is added."""
-    tree = sharding.ShardTree.regular(N_SHARDS)
+    tree = ShardTree.regular(N_SHARDS)
     records = corpus.texts(_documents(spark, data_dir)).selectExpr(
         "doc_id", "octet_length(text) + 8L AS size", "crc32(text) AS text_crc32", "'key' AS law"
     )
     grown_shard = tree.grown().shard_of(F.col("doc_id"))
-    return sharding.assign_shards(records, tree).withColumn("grown_shard", grown_shard)
+    return assign_shards(records, tree).withColumn("grown_shard", grown_shard)
