@@ -45,14 +45,20 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

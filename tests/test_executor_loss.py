@@ -4,16 +4,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from cohortrisk.jobs.catalog import JOBS
-from tests.support import assert_same_rows, rows_of
-
-
-def lose_all_executors(spark) -> None:
-    """Forget what executors hold, as Spark does when it loses them."""
-    environment = spark._jsc.sc().env()
-    blocks = environment.blockManager()
-    environment.mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
-    for rdd_id in list(spark._jsc.getPersistentRDDs()):
-        blocks.master().removeRdd(rdd_id, True)
+from tests.support import assert_same_rows, lose_all_executors, rows_of
 
 
 @pytest.mark.parametrize(
