@@ -6,7 +6,7 @@ it by its rank among the pieces of its length. No packing quality is lost to par
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -25,8 +25,9 @@ from cohortrisk.session import small_table
 from cohortrisk.workspace import materialize
 
 CAPACITY = 1024
-N_GROUPS = 256
-SMALL_SHARE = 1 / 4
+# Numbers of groups, each with the share of the capacity up to which a piece is small. The more
+# pieces a configuration can have, the fewer sizes are affordable. The tightest plan is used.
+GROUPINGS = ((512, 1 / 3), (256, 1 / 4), (64, 1 / 8))
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = "length long, from_rank long, to_rank long, per_bin long, sequence_id long, offset long"
@@ -82,10 +83,7 @@ def _slots(runs: list[Run]) -> Iterator[tuple]:
 
 
 def place_pieces(
-    pieces: DataFrame,
-    capacity: int = CAPACITY,
-    n_groups: int = N_GROUPS,
-    small_share: float = SMALL_SHARE,
+    pieces: DataFrame, capacity: int = CAPACITY, groupings: Sequence[tuple[int, float]] = GROUPINGS
 ) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, without gaps.
 
@@ -98,7 +96,8 @@ def place_pieces(
     counts = dict(stored.groupBy(fitting).count().collect())
     if None in counts:
         raise InputError(f"Pieces must have a length from 1 to {capacity}")
-    plan = plan_bins(counts, capacity, n_groups, small_share)
+    plans = (plan_bins(counts, capacity, *grouping) for grouping in groupings)
+    plan = min(plans, key=lambda runs: sum(run.n_bins for run in runs))
     slots = small_table(pieces.sparkSession, _slots(plan), _SLOTS)
     return (
         with_position(stored, ["row.doc_id", "row.piece", "tie"], by=["length"])
