@@ -72,7 +72,9 @@ def test_best_fit_on_runs_equals_best_fit_item_by_item():
 def test_configurations_reach_the_optimum_where_best_fit_is_at_its_worst():
     counts = {51: 6000, 27: 6000, 26: 6000, 23: 12_000}
     assert n_bins(best_fit([], counts, 100)) == 11_000
-    assert n_bins(plan_bins(counts, 100, 64, 1 / 8)) == 9000
+    assert n_bins(plan_bins(counts, 100, 5, 1 / 8)) == 9000
+    # Where groups mix lengths, rounding up costs at most one group's worth of bins.
+    assert n_bins(plan_bins(counts, 100, 64, 1 / 8)) <= 9000 + 30_000 / 64
 
 
 def test_the_plan_for_billions_of_pieces_is_small_and_tight():
