@@ -20,7 +20,7 @@ from cohortrisk.operators.splits import N_FOLDS, with_shuffled_folds
 from cohortrisk.plans import training
 from cohortrisk.plans.labelling import FEATURES, LABEL
 from cohortrisk.session import in_parallel
-from cohortrisk.sources.csv import write_csvs
+from cohortrisk.sources.csv import write_csv, write_csvs
 from cohortrisk.workspace import checkpoint, checkpoint_summary
 
 
@@ -57,7 +57,8 @@ def evaluate_logistic(
 ) -> DataFrame:
     """Class reports of the logistic model: cross-validated, on its training rows and on the cohort.
 
-    Stores them with the confusion matrices, the fold summary and the count of rows set aside.
+    Stores them with their averages, and also the confusion matrices, the fold summary and the
+    count of rows set aside.
     """
     evaluation = _experiment(spark, data_dir).evaluate_logistic()
     write_csvs(spark, evaluation.tables, job_folder(spark, output_dir, "evaluate_logistic"))
@@ -74,6 +75,18 @@ def evaluate_forest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return evaluation.report
 
 
+def compare_risk_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Both classifiers side by side: class scores, their averages and the areas under ROC curves.
+
+    Stores them as ``class_reports``.
+    """
+    reports = _experiment(spark, data_dir).compare()
+    write_csv(reports, f"{job_folder(spark, output_dir, 'compare_risk_models')}/class_reports")
+    return reports
+
+
 def evaluate_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' predictions for participants held out before rebalancing and scaling."""
     folds = checkpoint(training.participant_folds(load_enriched(spark, data_dir)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortrisk.functions.values import quoted, texts_sql
 from cohortrisk.models.examples import WEIGHT, feature_vector, weighted_examples
-from cohortrisk.models.learners import Forest, Learner
+from cohortrisk.models.learners import Learner
 from cohortrisk.operators.keyed import union_all
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.sampling import class_sizes
@@ -24,19 +24,13 @@ from cohortrisk.sources import outputs
 from cohortrisk.workspace import checkpoint
 
 PREDICTION = "predicted_risk"
+# A forest grows with its examples and is held in memory while it is fitted.
+_EXAMPLES_AT_ONCE = 2_000_000
 _MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
 
 
-def _features(scaler: Standardizer, for_forest: bool) -> Column:
-    """The z-scores; for a forest, followed by their negatives.
-
-    Of equally good thresholds MLlib takes the lowest and not the middle one, which shrinks the
-    class below it. With each feature also mirrored, the trees lean either way equally often.
-    """
-    scores, size = scaler.z_scores(), len(scaler.columns)
-    if for_forest:
-        scores, size = F.concat(scores, F.transform(scores, lambda score: -score)), 2 * size
-    return feature_vector(scores, size)
+def _features(scaler: Standardizer) -> Column:
+    return feature_vector(scaler.z_scores(), len(scaler.columns))
 
 
 def class_index(classes: Sequence[str]) -> Column:
@@ -80,7 +74,7 @@ class Classifier:
             return cls(scaler, classes, None)
         described = {"ml_attr": {"type": "nominal", "vals": classes}}
         label = class_index(classes).cast("double").alias("label", metadata=described)
-        matrix = examples.select(_features(scaler, isinstance(learner, Forest)), label, WEIGHT)
+        matrix = examples.select(_features(scaler), label, WEIGHT)
         return cls(scaler, classes, learner.classifier(sum(sizes.values())).fit(matrix))
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -88,8 +82,7 @@ class Classifier:
         if self.model is None:
             scored = rows.withColumn("probabilities", F.lit([1.0]))
         else:
-            is_forest = isinstance(self.model, RandomForestClassificationModel)
-            scored = self.model.transform(rows.select("*", _features(self.scaler, is_forest)))
+            scored = self.model.transform(rows.select("*", _features(self.scaler)))
             scored = scored.withColumn("probabilities", vector_to_array(F.col("probability")))
         likeliest = "int(array_position(probabilities, array_max(probabilities))) - 1"
         prediction = f"get({texts_sql(self.classes)}, {likeliest}) AS {PREDICTION}"
@@ -124,8 +117,7 @@ class Classifier:
         features = self.scaler.columns
         if self.model is None:
             return ranked_importances(spark, features, [0.0] * len(features))
-        plain, mirrored = self.model.featureImportances.toArray().reshape(2, -1)
-        return ranked_importances(spark, features, plain + mirrored)
+        return ranked_importances(spark, features, self.model.featureImportances.toArray())
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the output at ``folder`` with the model, its scaling and its classes."""
@@ -150,19 +142,20 @@ class Classifier:
 def cross_validate(
     rows: DataFrame, learner: Learner, scaler: Standardizer, n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """Predict each ``fold`` by a fit on the others. The fits run at the same time.
+    """Predict each ``fold`` by a fit on the others. Small fits run at the same time.
 
     Returns the weighted examples, each with its fold, its class and its prediction.
     """
     columns = [*scaler.columns, LABEL, "fold"]
-    examples = weighted_examples(rows, columns, learner.layout, n_fits=n_folds)
+    examples = weighted_examples(rows, columns, learner.layout)
+    at_once = max(1, _EXAMPLES_AT_ONCE // max(1, examples.count()))
 
     def held_out(fold: int) -> DataFrame:
         fitted = Classifier.from_examples(examples.where(f"fold != {fold}"), learner, scaler)
         return checkpoint(fitted.apply(examples.where(f"fold = {fold}")).drop("probabilities"))
 
     folds = (partial(held_out, fold) for fold in range(1, n_folds + 1))
-    return union_all(in_parallel(rows.sparkSession, *folds))
+    return union_all(in_parallel(rows.sparkSession, *folds, at_once=at_once))
 
 
 def out_of_fold_predictions(

@@ -144,6 +144,32 @@ class Experiment:
             feature_importances=self.importances(fitted),
         )
 
+    def compare(self, logistic: Logistic = LOGISTIC, forest: Forest = FOREST) -> DataFrame:
+        """Both models' class reports with averages, and how well each class is ranked."""
+
+        def by_logistic() -> DataFrame:
+            fitted = self.fit(logistic)
+            return self._ranked_report("logistic", fitted, train=self.training, test=self.test)
+
+        def by_forest() -> DataFrame:
+            fitted, validation = self.fit_with_holdout(forest)
+            return self._ranked_report("forest", fitted, validation=validation, test=self.test)
+
+        return self._if_learnable(union_all(in_parallel(self.spark, by_logistic, by_forest)))
+
+    def _ranked_report(self, model: str, classifier: Classifier, **tables: DataFrame) -> DataFrame:
+        scored = checkpoint(self._scored(classifier, **tables))
+        by, by_class = ["evaluation"], ["evaluation", "risk_class"]
+        report = metrics.class_report(metrics.confusion_counts(scored, LABEL, PREDICTION, by, "n"), by)
+        chances = (
+            F.struct(F.lit(name).alias("risk_class"), classifier.probability(name).alias("score"))
+            for name in _PROBABILITIES.values()
+        )
+        ranked = scored.select("*", F.inline(F.array(*chances)))
+        areas = metrics.roc_areas(ranked.selectExpr("*", f"{LABEL} = risk_class AS member"), by_class)
+        averaged = metrics.with_averages(report.join(areas, by_class, "left"), by)
+        return checkpoint_summary(averaged.select(F.lit(model).alias("model"), "*"))
+
     def _if_learnable(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.lit(len(self.classes) > 1))
 
@@ -152,13 +178,16 @@ class Experiment:
         if unseen and len(self.classes) > 1:
             raise InputError(f"The test rows have classes unseen in training: {', '.join(unseen)}")
 
-    def _counts(self, classifier: Classifier, **tables: DataFrame) -> DataFrame:
+    def _scored(self, classifier: Classifier, **tables: DataFrame) -> DataFrame:
         rows = union_all(
             table.selectExpr(*FEATURES, LABEL, f"'{name}' AS evaluation", "0 AS fold")
             for name, table in tables.items()
         )
-        scored = classifier.apply(rows.groupBy(*rows.columns).count())
-        return checkpoint(metrics.confusion_counts(scored, LABEL, PREDICTION, _RUN, "count"))
+        return classifier.apply(rows.groupBy(*rows.columns).agg(F.count("*").alias("n")))
+
+    def _counts(self, classifier: Classifier, **tables: DataFrame) -> DataFrame:
+        scored = self._scored(classifier, **tables)
+        return checkpoint(metrics.confusion_counts(scored, LABEL, PREDICTION, _RUN, "n"))
 
     def _fold_counts(self, name: str, folds: DataFrame, learner: Learner) -> DataFrame:
         scored = cross_validate(folds, learner, self.scaler).withColumn("evaluation", F.lit(name))
@@ -181,8 +210,9 @@ class Experiment:
         report = metrics.class_report(cells, _RUN)
         scores = metrics.fold_scores(report.where("fold > 0"), ["evaluation"])
         tables = {
+            "class_reports": metrics.with_averages(report, _RUN),
             "confusion_matrices": metrics.confusion_matrix(cells, _RUN),
             "fold_summary": metrics.fold_summary(scores, ["evaluation"]),
             "rows_set_aside": self.set_aside,
         }
-        return Evaluation(report, {"class_reports": report, **tables, **extra})
+        return Evaluation(report, tables | extra)

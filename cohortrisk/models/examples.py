@@ -6,46 +6,48 @@ from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cohortrisk.workspace import checkpoint
+from cohortrisk.workspace import checkpoint, checkpoint_counted
 
 WEIGHT = "weight"
 
 
 class Layout(NamedTuple):
-    """How a learner wants its examples. A fit makes many passes, and each pays for every task."""
+    """How a learner wants its examples. A fit makes many passes, and each pays for every task.
+
+    A seeded fit follows the partitioning, so that depends on the rows and never on the cluster.
+    """
 
     min_rows_per_task: int
-    max_copies: int = 1
+    folded: bool
+    usual_tasks: int = 4
     max_rows_per_task: int = 500_000
 
-    def n_tasks(self, n_rows: int, n_cores: int) -> int:
+    def n_tasks(self, n_rows: int) -> int:
         """As many tasks as are worth starting, or more if the rows would not fit them."""
-        worthwhile = min(n_rows // self.min_rows_per_task, n_cores)
+        worthwhile = min(n_rows // self.min_rows_per_task, self.usual_tasks)
         return max(1, worthwhile, math.ceil(n_rows / self.max_rows_per_task))
 
 
-def weighted_examples(
-    rows: DataFrame, columns: Sequence[str], layout: Layout, n_fits: int = 1
-) -> DataFrame:
-    """Fold rows that agree in ``columns`` into at most ``max_copies`` rows with a ``WEIGHT``.
+def weighted_examples(rows: DataFrame, columns: Sequence[str], layout: Layout) -> DataFrame:
+    """The ``columns`` of all rows with a ``WEIGHT``, which is 1 unless equal rows are ``folded``.
 
     Features derive from twelve strata and a small integer, so a cohort of any size has only a
-    few hundred distinct rows. The weights add up to the number of rows; none is left out.
-
-    The result is spread and sorted by its values, so a seeded fit does not depend on how the
-    input was stored. ``n_fits`` says how many fits will share the cluster.
+    few hundred distinct rows. They are shuffled as counts, and the copies of each are then shared
+    evenly among the tasks. The result is placed and sorted by its values, so a seeded fit does
+    not depend on how the input was stored.
     """
-    copies = f"least(count, {layout.max_copies})"
-    folded = checkpoint(
-        rows.groupBy(*columns)
-        .count()
-        .selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS copy")
-        .selectExpr(*columns, f"(count + copy) DIV {copies} AS {WEIGHT}")
-    )
-    n_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_fits)
-    dealt = folded.repartition(layout.n_tasks(folded.count(), n_cores), *columns)
-    return checkpoint(dealt.sortWithinPartitions(*columns, WEIGHT))
+    n_examples = F.lit(1) if layout.folded else F.col("count")
+    counts, n_rows = checkpoint_counted(rows.groupBy(*columns).count(), n_examples)
+    n_tasks = layout.n_tasks(n_rows)
+    n_shares = f"least(count, {1 if layout.folded else n_tasks})"
+    shares = counts.selectExpr("*", f"explode(sequence(0, {n_shares} - 1)) AS share")
+    task = F.pmod(F.hash(*columns) + F.col("share"), n_tasks).cast("int")
+    dealt = shares.repartitionById(n_tasks, task).sortWithinPartitions(*columns)
+    own_rows = f"(count + share) DIV {n_shares}"
+    weight = own_rows if layout.folded else f"explode(array_repeat(1L, int({own_rows})))"
+    return checkpoint(dealt.selectExpr(*columns, f"{weight} AS {WEIGHT}"))
 
 
 def feature_vector(numbers: Column, size: int) -> Column:

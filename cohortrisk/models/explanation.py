@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.models.classifier import ranked_importances
-from cohortrisk.models.examples import WEIGHT, feature_vector, weighted_examples
+from cohortrisk.models.examples import feature_vector, weighted_examples
 from cohortrisk.models.learners import Forest
 from cohortrisk.plans.training import complete_rows
 
@@ -29,7 +29,7 @@ def score_importances(
         examples = weighted_examples(usable, [*features, target], forest.layout)
         matrix = examples.select("*", feature_vector(F.array(*features), len(features)))
         model = forest.regressor(target).fit(matrix)
-        squared_error = F.pow(F.col("prediction") - F.col(target), 2) * F.col(WEIGHT)
+        squared_error = F.pow(F.col("prediction") - F.col(target), 2)
         [(residual,)] = model.transform(matrix).agg(F.sum(squared_error)).collect()
         importances = model.featureImportances.toArray()
         r_squared = 1 - residual / (variance * n_rows)

@@ -3,11 +3,7 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from cohortrisk.functions.randomness import SEED
@@ -25,7 +21,7 @@ class Logistic:
     max_iterations: int = 1000
     tolerance: float = 1e-4
 
-    layout: ClassVar[Layout] = Layout(min_rows_per_task=50_000)
+    layout: ClassVar[Layout] = Layout(min_rows_per_task=50_000, folded=True)
 
     def classifier(self, n_rows: int) -> LogisticRegression:
         # MLlib averages the loss over the rows, so the penalty has to be divided likewise.
@@ -40,21 +36,12 @@ class Logistic:
         )
 
 
-class _LazyForestModel(RandomForestClassificationModel):
-    # PySpark's own class wraps every tree up front, which takes thousands of calls to the JVM.
-    @property
-    def trees(self) -> list:
-        return super().trees
-
-
-class _ForestClassifier(RandomForestClassifier):
-    def _create_model(self, java_model) -> RandomForestClassificationModel:
-        return _LazyForestModel(java_model)
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A random forest whose trees grow until their leaves are pure, or to MLlib's 30 levels."""
+    """A random forest of unpruned trees, up to MLlib's limit of 30 levels.
+
+    A leaf can stay impure, where no binned split of the features drawn for it gains anything.
+    """
 
     n_trees: int = 100
     max_depth: int = 30
@@ -64,13 +51,12 @@ class Forest:
     features_per_split: int = 3
     seed: int = SEED
 
-    # A tree's bootstrap sample misses each row a third of the time. Keeping several copies of
-    # a common row means that, as in the unfolded data, no tree goes without it.
-    layout: ClassVar[Layout] = Layout(min_rows_per_task=2_500, max_copies=16)
+    # Every tree draws its own bootstrap sample of the rows, so equal rows cannot be folded.
+    layout: ClassVar[Layout] = Layout(min_rows_per_task=2_500, folded=False)
 
     def classifier(self, n_rows: int) -> RandomForestClassifier:
         """Each split picks from ``features_per_split`` random features."""
-        return _ForestClassifier(**self._settings(str(self.features_per_split)))
+        return RandomForestClassifier(**self._settings(str(self.features_per_split)))
 
     def regressor(self, target: str) -> RandomForestRegressor:
         """Each split picks from all features."""

@@ -1,10 +1,13 @@
-"""Classification metrics. All of them derive from one small table of confusion counts."""
+"""Classification metrics. Most derive from one small table of confusion counts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.ordering import SLICE, sort_into_slices, with_offsets
+from cohortrisk.workspace import checkpoint
+
 _COUNTS = ("support", "n_predicted", "n_correct")
 _SCORES = {
     "precision_score": "try_divide(n_correct, n_predicted)",
@@ -59,20 +62,45 @@ def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_averages(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the rows ``macro avg`` and ``weighted avg``, the latter weighted by support."""
+    """Add the rows ``macro avg`` and ``weighted avg``, the latter weighted by support.
+
+    Any further score of the report is averaged too, over the classes that have it.
+    """
     roles = "stack(3, risk_class, 1L, 'macro avg', 1L, 'weighted avg', support) AS (role, weight)"
-    means = (f"coalesce(try_divide(sum({x} * weight), sum(weight)), 0) AS {x}" for x in _SCORES)
+    mean = "try_divide(sum({0} * weight), sum(weight) FILTER (WHERE {0} IS NOT NULL))".format
+    further = report.drop(*by, "risk_class", *_COUNTS, *_SCORES, "accuracy").columns
     return (
         report.selectExpr("*", roles)
         .groupBy(*by, F.col("role").alias("risk_class"))
         .agg(
             *(F.sum(name).alias(name) for name in _COUNTS),
-            *map(F.expr, means),
+            *(F.expr(f"coalesce({mean(name)}, 0) AS {name}") for name in _SCORES),
             F.max("accuracy").alias("accuracy"),
+            *(F.expr(f"{mean(name)} AS {name}") for name in further),
         )
     )
 
 
+def roc_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the chance ``roc_auc`` that a member outscores a non-member; ties count half.
+
+    ``scored`` has ``n`` rows' ``score`` and whether they are a ``member``. No pairs are formed:
+    the scores are sorted across the cluster, and each counts the non-members below it.
+    """
+    counts = scored.groupBy(*by, "score").agg(
+        F.expr("sum(IF(member, n, 0D)) AS members"), F.expr("sum(IF(member, 0D, n)) AS others")
+    )
+    below = F.sum("others").over(Window.partitionBy(*SLICE).orderBy("score")) - F.col("others") / 2
+    slices = (
+        sort_into_slices(checkpoint(counts), by, ["score"])
+        .withColumn("wins", F.col("members") * below)
+        .groupBy(*SLICE, *by)
+        .agg(F.expr("sum(wins) wins"), F.expr("sum(members) members"), F.expr("sum(others) _size"))
+    )
+    area = "try_divide(sum(wins + members * _before), sum(members) * max(_total)) AS roc_auc"
+    return with_offsets(slices).groupBy(*by).agg(F.expr(area))
+
+
 def fold_scores(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``accuracy``, ``macro_f1`` and ``weighted_f1`` of each non-empty ``fold`` of a report."""
     return (

@@ -71,13 +71,13 @@ def names_table(spark: SparkSession, names: Iterable[str], column: str) -> DataF
     return small_table(spark, ((name,) for name in names), f"{column} string")
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Submit independent Spark actions at once and return their results in order.
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 0) -> list:
+    """Submit independent Spark actions, all or some ``at_once``, and return their results in order.
 
     The actions inherit the caller's job group, so cancelling it cancels them too.
     """
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(_MAX_PARALLEL_ACTIONS) as pool:
+    with ThreadPoolExecutor(min(at_once or len(actions), _MAX_PARALLEL_ACTIONS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]

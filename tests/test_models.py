@@ -13,11 +13,13 @@ from cohortrisk.models.evaluation import Experiment
 from cohortrisk.models.examples import Layout, weighted_examples
 from cohortrisk.models.explanation import score_importances
 from cohortrisk.models.learners import Forest, Logistic
+from cohortrisk.operators.metrics import roc_areas
 from cohortrisk.operators.scaling import Standardizer
 from cohortrisk.plans.labelling import FEATURES
 from cohortrisk.plans.training import rebalance
+from cohortrisk.session import small_table
 from cohortrisk.sources.csv import read_csv
-from tests.support import assert_same_rows, rows_of, run_sql, sql_frame
+from tests.support import assert_same_rows, largest_partition, rows_of, run_sql, sql_frame
 
 SMALL_FOREST = Forest(n_trees=10, max_depth=6)
 CLASSES = ["High Risk", "Low Risk", "Moderate Risk"]
@@ -79,14 +81,28 @@ def test_logistic_coefficients_reach_the_true_minimum(spark, sizeable_data, inpu
     assert penalised_loss(weights.to_numpy(), x, y)[0] == pytest.approx(minimum, rel=1e-4)
 
 
-@pytest.mark.parametrize(("max_copies", "n_examples"), [(1, 11), (16, 26)])
-def test_folding_equal_rows_loses_none(spark, max_copies, n_examples):
+@pytest.mark.parametrize(("folded", "n_examples"), [(True, 11), (False, 1000)])
+def test_examples_lose_no_row_and_share_out_a_common_one(spark, folded, n_examples):
     rows = spark.range(1000).selectExpr("least(id, 10) AS x")
-    examples = weighted_examples(rows, ["x"], Layout(100, max_copies))
-    assert examples.count() == n_examples
+    examples = weighted_examples(rows, ["x"], Layout(100, folded))
+    assert examples.count() == n_examples and largest_partition(examples) < 260
     assert_same_rows(examples.groupBy("x").sum("weight"), rows.groupBy("x").count())
 
 
+def test_a_forest_sees_every_row_and_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    rows = spark.range(12_000).selectExpr(
+        "double(id % 20) AS x", "IF(hash(id) % 30 < id % 20, 'Low Risk', 'High Risk') synthetic_risk"
+    )
+    assert weighted_examples(rows, ["x"], SMALL_FOREST.layout).count() == 12_000
+    scaler, predictions = Standardizer.fit(rows, ["x"]), []
+    for n_cores in (2, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        fitted = Classifier.fit(rows, SMALL_FOREST, scaler)
+        assert fitted.model.numFeatures == 1
+        predictions.append(rows_of(fitted.apply(rows.select("x").distinct())))
+    assert_same_rows(*predictions)
+
+
 def test_a_forest_finds_the_planted_signal_however_the_rows_are_stored(spark, planted):
     rows, scaler = planted
     found = rows_of(Classifier.fit(rows, SMALL_FOREST, scaler).importances(spark))
@@ -162,6 +178,12 @@ def test_the_logistic_evaluation_adds_up(spark, sizeable_data, inputs, tmp_path)
     assert report.accuracy.min() >= 0.9
 
     folder = f"{tmp_path}/evaluate_logistic"
+    stored = read_csv(spark, f"{folder}/class_reports").toPandas()
+    averages = stored.query("evaluation == 'test'").set_index("risk_class").f1_score
+    tested = report[report.evaluation == "test"]
+    assert len(stored) == len(report) + 12 * 2
+    assert averages["macro avg"] == pytest.approx(tested.f1_score.mean())
+    assert averages["weighted avg"] == pytest.approx(np.average(tested.f1_score, 0, tested.support))
     matrices = read_csv(spark, f"{folder}/confusion_matrices").toPandas()
     assert len(matrices) == 12 * inputs.label_index.nunique() ** 2
     assert matrices.n.sum() == report.support.sum()
@@ -187,6 +209,28 @@ def test_the_forest_evaluation_adds_up(spark, sizeable_data, inputs, tmp_path):
     assert len(importances) == 6 and importances.is_monotonic_increasing
 
 
+def test_the_comparison_agrees_with_each_models_predictions(spark, small_data):
+    report = JOBS["compare_risk_models"](spark, small_data).toPandas()
+    totals = report[report.risk_class == "macro avg"].set_index("evaluation").support
+    assert totals["validation"] == math.ceil(totals["train"] / 5)
+    for model, own in report[report.evaluation == "test"].set_index("risk_class").groupby("model"):
+        found, classes = JOBS[f"{model}_predictions"](spark, small_data).toPandas(), own.loc[CLASSES]
+        for name, column in zip(CLASSES, ["p_high", "p_low", "p_moderate"], strict=True):
+            member, chances = found.synthetic_risk == name, found[column].to_numpy()
+            wins = np.sign(chances[member, None] - chances[~member]) / 2 + 0.5
+            assert own.roc_auc[name] == pytest.approx(wins.mean())
+            assert own.n_correct[name] == (member & (found.predicted_risk == name)).sum()
+        weighted = np.average(classes.roc_auc, weights=classes.support)
+        assert own.roc_auc["weighted avg"] == pytest.approx(weighted)
+
+
+def test_roc_areas_count_ties_half_and_need_both_kinds_of_row(spark, as_if_large):
+    rows = [("a", 0.1, False, 2), ("a", 0.5, False, 1), ("a", 0.5, True, 2), ("a", 0.7, False, 1)]
+    rows += [("a", 0.9, True, 1), ("b", 0.3, True, 4)]
+    scored = small_table(spark, rows, "group string, score double, member boolean, n long")
+    assert_same_rows(roc_areas(scored, ["group"]), [("a", 9 / 12), ("b", None)])
+
+
 @pytest.mark.parametrize("job", ["logistic_predictions", "forest_predictions"])
 def test_every_participant_gets_probabilities(spark, sizeable_data, inputs, job):
     found = JOBS[job](spark, sizeable_data).toPandas()
