@@ -2,17 +2,26 @@
 
 Every step stores its result under its quarter and is skipped if that is there already. So
 applying a quarter twice changes nothing, and a run that was stopped resumes where it left off.
+A quarter whose rows have changed since it was applied, or that arrives after a later one, is
+refused: the stored history cannot be right for it, and has to be built again in a new folder.
+
+Stored tables are cut down to the keys that a quarter touches before anything is shuffled, as long
+as those keys fit the session's broadcast limit.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.errors import InputError
-from cohortrisk.functions.drugs import high_risk_flag
+from cohortrisk.functions.drugs import HIGH_RISK_SHARE, token_count
+from cohortrisk.functions.values import texts_sql
+from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.keyed import union_all
+from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import find_hot_keys, join_details, shuffled
 from cohortrisk.plans.cases import (
     CASE_COLUMNS,
@@ -22,17 +31,24 @@ from cohortrisk.plans.cases import (
     one_per_report,
     version_rank,
 )
-from cohortrisk.plans.mentions import drug_scores, mentions
+from cohortrisk.plans.mentions import mentions, scores_from
 from cohortrisk.plans.reports import LISTS, MERGED_COLUMNS, attach_lists, list_rows, with_scores
-from cohortrisk.session import in_parallel, names_table
+from cohortrisk.session import in_parallel, small_table
 from cohortrisk.sources.batches import BatchTable
 from cohortrisk.sources.outputs import read_partitions, replace_partitions
 from cohortrisk.sources.tables import ReportTables
-from cohortrisk.workspace import checkpoint
+from cohortrisk.workspace import checkpoint, checkpoint_counted
 
 _TYPES = {"caseversion": "double", "event_dt": "int", "rept_dt": "int", "num_drugs": "bigint"}
 _COMPARED_LISTS = ("drugname", "pt", "outc_cod")
 _REPORT_AS_OF = ["as_of", "primaryid"]
+_HISTORY = (
+    "quarter_id string, n_reports long, n_added long, n_removed long, n_changed long,"
+    " n_tokens long, n_high_risk long"
+)
+
+# For each quarter, its number of rows and a hash of their ids.
+Deliveries = dict[str, list[int]]
 
 
 def _schema(columns: Iterable[str]) -> str:
@@ -45,6 +61,20 @@ def quarters_in(*tables: DataFrame) -> list[str]:
     return sorted(quarter for (quarter,) in found.collect())
 
 
+def _deliveries(tables: Sequence[DataFrame], quarters: Sequence[str]) -> Deliveries:
+    hashed = union_all(
+        rows.selectExpr("quarter_id", f"xxhash64({at}, row_id) AS hash")
+        for at, rows in enumerate(tables)
+    )
+    groups = hashed.where(F.col("quarter_id").isin(list(quarters))).groupBy("quarter_id")
+    found = {row[0]: list(row[1:]) for row in groups.agg(F.count("*"), F.bit_xor("hash")).collect()}
+    return {quarter: found.get(quarter, [0, 0]) for quarter in sorted(quarters)}
+
+
+def _sizes(rows: DataFrame, quarter: str) -> Counter:
+    return Counter(dict(rows.groupBy(quarter).count().collect()))
+
+
 class CaseStore:
     """Each case's best version so far, and the log of how it got there.
 
@@ -60,14 +90,28 @@ class CaseStore:
         self._rules = rules
 
     def apply(self, demo: DataFrame, quarters: Sequence[str]) -> None:
-        """Merge in those of the quarters that are not in yet. ``demo`` is read only once."""
-        pending = sorted(set(quarters) - set(self.table.batches))
+        """Merge in those of the quarters that are not in yet."""
+        self.merge(demo, self.pending(_deliveries([demo], quarters)))
+
+    def pending(self, deliveries: Deliveries) -> Deliveries:
+        """The deliveries that are not in yet. Stops at any that contradicts the stored history."""
+        applied = {batch: v.facts["delivery"] for batch, v in self.table.additions().items()}
+        for quarter, delivery in deliveries.items():
+            if self.table.holds(quarter) and applied.get(quarter) != delivery:
+                problem = "has other rows than" if quarter in applied else "is older than quarters"
+                raise InputError(f"{quarter} {problem} applied before; start a new output folder")
+        return {quarter: rows for quarter, rows in deliveries.items() if quarter not in applied}
+
+    def merge(self, demo: DataFrame, pending: Deliveries) -> None:
+        """Merge in ``pending`` deliveries one by one, from a single pass over ``demo``."""
         if not pending:
             return
-        arrived = demo.where(F.col("quarter_id").isin(pending))
+        arrived = demo.where(F.col("quarter_id").isin(*pending))
         candidates = checkpoint(best_versions(arrived, by=["quarter_id"], rules=self._rules))
-        for quarter in pending:
-            self.table.add(quarter, self._winners(candidates.where(F.col("quarter_id") == quarter)))
+        sizes = _sizes(candidates, "quarter_id")
+        for quarter, delivery in pending.items():
+            own = candidates.where(F.col("quarter_id") == quarter)
+            self.table.add(quarter, self._winners(own, sizes[quarter]), delivery=delivery)
 
     def change_log(self) -> DataFrame:
         """One row for each time that a case was inserted or got a new best version."""
@@ -81,8 +125,10 @@ class CaseStore:
             "domestic",
         )
 
-    def _winners(self, candidates: DataFrame) -> DataFrame:
-        stored = self.table.read(["caseid", "caseversion", "row_id", "primaryid"]).select(
+    def _winners(self, candidates: DataFrame, n_candidates: int) -> DataFrame:
+        columns = ["caseid", "caseversion", "row_id", "primaryid"]
+        contested = KeyFilter(candidates, ["caseid"], n_candidates)
+        stored = self.table.read(columns, near=contested).select(
             F.expr("caseid AS stored_caseid"),
             version_rank().alias("stored_rank"),
             F.expr("row_id AS previous_row_id"),
@@ -99,9 +145,9 @@ class ReportStore:
     """The cleaned reports as of the last quarter applied.
 
     A quarter rebuilds only the reports that it touches. Every score shifts with every quarter,
-    so scores are kept in a narrow table of their own and the wide rows stay as they are. When
-    several quarters are due, they share the passes that rebuild and score the reports,
-    but are still merged and stored one by one.
+    so what is stored is each quarter's change in the mentions of every drug, and reports are
+    scored from those counts as they are read. When several quarters are due, they share the
+    passes that rebuild the reports and count mentions, but are still stored one by one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: CaseRules = DEFAULT_RULES):
@@ -111,58 +157,81 @@ class ReportStore:
         self._reports = BatchTable(
             spark,
             f"{folder}/reports",
-            f"{_schema(MERGED_COLUMNS)}, as_of string, change_kind string, lists_changed boolean",
+            f"{_schema(MERGED_COLUMNS)}, as_of string, change_kind string, lists_changed boolean,"
+            " previous_drugname string",
             keys=["primaryid"],
         )
-        self._scores = BatchTable(
-            spark,
-            f"{folder}/scores",
-            "primaryid string, num_drugs bigint, drug_risk_score double, as_of string",
+        self._mentions = BatchTable(
+            spark, f"{folder}/scores", "token string, n_mentions bigint, as_of string"
         )
 
     @property
     def quarters(self) -> list[str]:
-        """The finished quarters. Storing its scores is the last step of each."""
-        return self._scores.batches
+        """The finished quarters. Storing its change in mentions is the last step of each."""
+        return self._mentions.batches
 
     def apply(self, tables: ReportTables, quarters: Sequence[str]) -> None:
-        """Take in new quarters, whose rows are all that ``tables`` has to hold."""
-        new = sorted(set(quarters) - set(self._cases.table.batches))
-        if new:
-            in_parallel(self._spark, *(partial(self._keep, tables, kind, new) for kind in LISTS))
-            self._cases.apply(tables.demo, new)
+        """Take in new quarters. ``tables`` has to hold the rows of just the ``quarters`` named."""
+        if new := self._cases.pending(_deliveries(tables, quarters)):
+            in_parallel(self._spark, *(partial(self._keep, tables, kind, [*new]) for kind in LISTS))
+            self._cases.merge(tables.demo, new)
         if unmerged := self._due(self._reports):
             rebuilt = checkpoint(self._rebuilt(unmerged))
+            sizes = _sizes(rebuilt, "as_of")
             for quarter in unmerged:
-                self._reports.add(quarter, self._changes(rebuilt.where(F.col("as_of") == quarter)))
-        if unscored := self._due(self._scores):
-            scores = checkpoint(self._rescored(unscored))
-            for quarter in unscored:
-                self._scores.add(quarter, scores.where(F.col("as_of") == quarter))
+                own = rebuilt.where(F.col("as_of") == quarter)
+                self._reports.add(quarter, self._changes(own, sizes[quarter]))
+        if uncounted := self._due(self._mentions):
+            moved = mentions(self._list_moves(uncounted), ["as_of", "sign"])
+            counts = checkpoint(moved.groupBy("as_of", "token").agg(F.expr("sum(sign) n_mentions")))
+            for quarter in uncounted:
+                self._mentions.add(quarter, counts.where(F.col("as_of") == quarter))
 
     def read(self) -> DataFrame:
         """The stored reports with their current scores."""
-        if not self.quarters:
+        if not (quarters := self.quarters):
             raise InputError(f"No quarter has been finished in {self._folder}")
-        last = self.quarters[-1]
-        return with_scores(self._live_reports(MERGED_COLUMNS, last), self._scores.changes(last))
+        lists = self._live_reports(["primaryid", "drugname"], through=quarters[-1])
+        mentioned = mentions(lists.withColumn("quarter", F.lit(quarters[-1])), ["quarter", "primaryid"])
+        scores = scores_from(self._shares(quarters[-1:]), mentioned)
+        return with_scores(self._live_reports(MERGED_COLUMNS, through=quarters[-1]), scores)
 
     def history(self) -> DataFrame:
-        """Per finished quarter: the size of the table, and what the quarter did to it."""
-        counted = union_all([self._reports.changes().drop("num_drugs"), self._scores.changes()])
-        counts = counted.groupBy(F.col("as_of").alias("quarter_id")).agg(
-            F.count("drug_risk_score").alias("n_reports"),
-            F.expr("count_if(change_kind = 'insert') AS n_added"),
-            F.expr("count_if(change_kind = 'delete') AS n_removed"),
-            F.count_if("lists_changed").alias("n_changed"),
-            F.sum("num_drugs").alias("n_tokens"),
-            F.sum(high_risk_flag(F.col("drug_risk_score"))).alias("n_high_risk"),
-        )
-        finished = names_table(self._spark, self.quarters, "quarter_id")
-        return finished.join(F.broadcast(counts), "quarter_id", "left").fillna(0)
+        """Per finished quarter: the size of the table, and what the quarter did to it.
+
+        Fewer than a hundred drugs can be high-risk at once, so one pass over the stored changes
+        rescores the reports as of every quarter, without a shuffle.
+        """
+        if not (quarters := self.quarters):
+            return small_table(self._spark, [], _HISTORY)
+        risky = self._shares(quarters).table.where(F.col("risk_score") > HIGH_RISK_SHARE).collect()
+
+        def tokens(*when: str) -> Column:
+            return F.expr(texts_sql(sorted({row.token for row in risky if row.quarter in when})))
+
+        def figures(quarter: str) -> Column:
+            own, sign = F.col("as_of") == quarter, F.when(F.col("as_of") <= quarter, F.col("sign"))
+            return F.struct(
+                F.lit(quarter).alias("quarter_id"),
+                F.sum(sign).alias("n_reports"),
+                F.count_if(own & F.expr("change_kind = 'insert'")).alias("n_added"),
+                F.count_if(own & F.expr("change_kind = 'delete'")).alias("n_removed"),
+                F.count_if(own & F.expr("lists_changed AND sign = 1")).alias("n_changed"),
+                F.sum(sign * F.col("n_tokens")).alias("n_tokens"),
+                F.sum(F.when(F.arrays_overlap("risky", tokens(quarter)), sign)).alias("n_high_risk"),
+            )
+
+        held = F.expr("transform(split(drugname, ','), piece -> trim(piece))")
+        measures = {
+            "risky": F.array_intersect(held, tokens(*quarters)),
+            "n_tokens": token_count(F.col("drugname")),
+        }
+        moves = self._list_moves(quarters).withColumns(measures)
+        totals = moves.agg(F.array(*map(figures, quarters)).alias("quarters"))
+        return totals.select(F.inline("quarters")).fillna(0)
 
     def _due(self, table: BatchTable) -> list[str]:
-        return [quarter for quarter in self._cases.table.batches if quarter not in table.batches]
+        return [quarter for quarter in self._cases.table.batches if not table.holds(quarter)]
 
     def _keep(self, tables: ReportTables, kind: str, quarters: list[str]) -> None:
         """Store detail rows, since a later quarter may yet bring or revive their report."""
@@ -170,13 +239,13 @@ class ReportStore:
         rows = list_rows(arrived, kind, by=["quarter_id"])
         replace_partitions(rows, f"{self._folder}/{kind}", "quarter_id", quarters)
 
-    def _live_reports(self, columns: Sequence[str], through: str | None = None) -> DataFrame:
-        rows = self._reports.read([*columns, "change_kind"], through)
+    def _live_reports(self, columns: Sequence[str], **part) -> DataFrame:
+        rows = self._reports.read([*columns, "change_kind"], **part)
         return rows.where("change_kind != 'delete'").drop("change_kind")
 
     def _touched(self, quarters: list[str], details: list[DataFrame]) -> DataFrame:
         """The report ids that gain or lose a case, or get a detail row, in each quarter."""
-        contested = self._cases.table.changes().selectExpr(
+        contested = self._cases.table.changes(*quarters).selectExpr(
             "quarter_id", "explode(array(primaryid, previous_primaryid)) AS primaryid"
         )
         ids = union_all([contested, *details]).selectExpr("quarter_id AS as_of", "primaryid")
@@ -185,15 +254,18 @@ class ReportStore:
     def _rebuilt(self, quarters: list[str]) -> DataFrame:
         """Each touched report as of its quarter; all null where its id makes no report then."""
         details = [read_partitions(self._spark, f"{self._folder}/{kind}") for kind in LISTS]
-        winners = one_per_report(self._cases.table.snapshots(quarters, "as_of"), ["as_of"])
-        touched = self._touched(quarters, details).join(shuffled(winners), _REPORT_AS_OF, "left")
-        touched = checkpoint(touched)
+        touched, n_touched = checkpoint_counted(self._touched(quarters, details))
+        wanted = KeyFilter(touched, ["primaryid"], n_touched)
+        claimants = KeyFilter(wanted.thin(self._cases.table.changes()), ["caseid"])
+        winners = one_per_report(self._cases.table.snapshots(quarters, "as_of", claimants), ["as_of"])
+        touched = checkpoint(touched.join(shuffled(winners), _REPORT_AS_OF, "left"))
         cases = touched.where("row_id IS NOT NULL")
         # A quarter that was merged earlier is not in the list, and so has place 0.
         place = partial(F.array_position, F.lit(quarters))
         delivered = place(F.col("quarter_id")) <= place(F.col("as_of"))
 
         def known_by_then(rows: DataFrame) -> DataFrame:
+            rows = wanted.thin(rows)
             hot = find_hot_keys(rows, ["primaryid"])
             joined = join_details(cases.select(_REPORT_AS_OF), rows, ["primaryid"], hot)
             return joined.where(delivered).drop("quarter_id")
@@ -202,10 +274,11 @@ class ReportStore:
         reports = attach_lists(cases, *known, by=["as_of"])
         return touched.select(_REPORT_AS_OF).join(shuffled(reports), _REPORT_AS_OF, "left")
 
-    def _changes(self, rebuilt: DataFrame) -> DataFrame:
+    def _changes(self, rebuilt: DataFrame, n_rebuilt: int) -> DataFrame:
         """One quarter's rebuilt reports as inserts, updates and deletes of the stored ones."""
         lists = f"struct({', '.join(_COMPARED_LISTS)})"
-        stored = self._live_reports(["primaryid", *_COMPARED_LISTS])
+        touched = KeyFilter(rebuilt, ["primaryid"], n_rebuilt)
+        stored = self._live_reports(["primaryid", *_COMPARED_LISTS], near=touched)
         return (
             rebuilt.withColumn("new", F.expr(f"IF(num_drugs IS NULL, NULL, {lists})"))
             .join(shuffled(stored.selectExpr("primaryid", f"{lists} AS old")), "primaryid", "left")
@@ -214,10 +287,29 @@ class ReportStore:
                 "*",
                 "IF(old IS NULL, 'insert', IF(new IS NULL, 'delete', 'update')) AS change_kind",
                 "(old != new) IS TRUE AS lists_changed",
+                "old.drugname AS previous_drugname",
             )
         )
 
-    def _rescored(self, quarters: list[str]) -> DataFrame:
-        reports = self._reports.snapshots(quarters, "quarter").where("change_kind != 'delete'")
-        lists = checkpoint(reports.selectExpr("quarter AS as_of", "primaryid", "drugname"))
-        return drug_scores(mentions(lists, _REPORT_AS_OF), by=["as_of"])
+    def _list_moves(self, quarters: list[str]) -> DataFrame:
+        """The drug lists that entered the table, with ``sign`` 1, and that left it, with -1."""
+        moves = self._reports.changes(*quarters).selectExpr(
+            "as_of",
+            "change_kind",
+            "lists_changed",
+            "stack(2, 1, drugname, -1, previous_drugname) AS (sign, drugname)",
+        )
+        return moves.where("drugname IS NOT NULL")
+
+    def _shares(self, quarters: list[str]) -> Lookup:
+        """Each token's ``risk_score`` as of each ``quarter``."""
+        counts = (
+            self._mentions.read()
+            .withColumn("quarter", F.explode(F.lit(quarters)))
+            .where("as_of <= quarter")
+            .groupBy("quarter", "token")
+            .agg(F.sum("n_mentions").alias("n_mentions"))
+            .where("n_mentions > 0")
+        )
+        measured = Lookup.of(counts, ["quarter", "token"], "n_mentions")
+        return measured.with_share("risk_score", ["quarter"])

@@ -95,14 +95,18 @@ def per_report(mentioned: DataFrame, *aggregates: Column, without: Sequence[str]
     return counted.withColumn("polypharmacy_risk", polypharmacy_band(F.col("num_drugs")))
 
 
+def scores_from(shares: Lookup, mentioned: DataFrame) -> DataFrame:
+    """Each report's ``drug_risk_score``, the largest share among its tokens."""
+    score = F.expr("max(risk_score) AS drug_risk_score")
+    return per_report(shares.attach(mentioned), score, without=["n_mentions", "risk_score"])
+
+
 def drug_scores(mentioned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each report's ``drug_risk_score``, the largest share among its tokens.
+    """The ``scores_from`` the shares in ``mentioned`` itself, which is read twice.
 
-    ``mentioned`` is read twice. With ``by``, shares are taken within those groups.
+    With ``by``, shares are taken within those groups.
     """
-    scored = mention_shares(mentioned, by).attach(mentioned)
-    score = F.expr("max(risk_score) AS drug_risk_score")
-    return per_report(scored, score, without=["n_mentions", "risk_score"])
+    return scores_from(mention_shares(mentioned, by), mentioned)
 
 
 def scored_reports(

@@ -14,6 +14,7 @@ from cohortrisk.functions.drugs import (
     high_risk_flag,
     token_count,
 )
+from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.rollup import distinct_values, gather, thin_hot_keys
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.plans.cases import (
@@ -26,7 +27,7 @@ from cohortrisk.plans.cases import (
 from cohortrisk.plans.mentions import drug_scores, mentions
 from cohortrisk.session import in_parallel
 from cohortrisk.sources.tables import ReportTables, keyed_details
-from cohortrisk.workspace import materialize
+from cohortrisk.workspace import checkpoint, checkpoint_counted, materialize
 
 # The columns of each detail table that are rolled up into a report's lists.
 LISTS = {
@@ -111,13 +112,13 @@ def attach_lists(
 
 
 def merge_reports(tables: ReportTables, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
-    """The cleaned reports with all their columns, not yet scored."""
-    parts = in_parallel(
+    """The cleaned reports with all their columns, not yet scored. Only winners get lists."""
+    (cases, n_cases), *details = in_parallel(
         tables.demo.sparkSession,
-        lambda: one_per_report(best_versions(tables.demo, rules=rules)),
+        lambda: checkpoint_counted(one_per_report(best_versions(tables.demo, rules=rules))),
         *(partial(list_rows, getattr(tables, kind), kind) for kind in LISTS),
     )
-    return attach_lists(*parts)
+    return attach_lists(cases, *map(KeyFilter(cases, ["primaryid"], n_cases).select, details))
 
 
 def with_scores(reports: DataFrame, scores: DataFrame) -> DataFrame:
@@ -127,6 +128,6 @@ def with_scores(reports: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def clean_reports(tables: ReportTables, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
-    """The finished report table: merged, scored and flagged."""
+    """The finished report table: merged, scored and flagged. Reading it again takes one join."""
     merged = materialize(merge_reports(tables, rules))
-    return with_scores(merged, drug_scores(mentions(merged, ["primaryid"])))
+    return with_scores(merged, checkpoint(drug_scores(mentions(merged, ["primaryid"]))))

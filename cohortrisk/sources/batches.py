@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.keyed import first_per_key
 from cohortrisk.session import small_table
 from cohortrisk.sources import outputs
@@ -16,11 +17,14 @@ Batch = str | int
 
 
 class BatchTable:
-    """Parquet batches under one folder, labelled by quarter or by micro-batch number.
+    """Parquet batches under one folder, labelled by ascending quarter or micro-batch number.
 
     Without ``keys``, batches are appended. With ``keys`` they are upserts: a batch holds only
-    the rows that changed, and reading gives each key's newest row. Every ``compact_after``
-    upserts the merged table is written out, so that reads need not go back further.
+    the rows that changed, and reading gives each key's newest row.
+
+    Each version names the parts that make up the table after it, so only the newest has to be
+    opened. More than ``compact_after`` parts are merged into one: all of a keyed table, and those
+    of an appended table that have been merged equally often, so no row is rewritten many times.
     """
 
     def __init__(
@@ -37,73 +41,93 @@ class BatchTable:
         self._stored_schema = f"{schema}, _version int"
         self._keys = list(keys)
         self._compact_after = compact_after
-        self._versions = list(outputs.history(spark, folder))[::-1]
+        self._newest = outputs.find_current(spark, folder)
 
     @property
     def batches(self) -> list[Batch]:
-        """The labels of the stored batches, in the order in which they were added."""
-        return [version.facts["batch"] for version in self._additions()]
+        """The labels of the stored batches, in order."""
+        return list(self.additions())
+
+    def additions(self) -> dict[Batch, outputs.Version]:
+        """The version that added each batch, in order. This reads the table's whole history."""
+        versions = list(outputs.history(self._spark, self._folder))[::-1]
+        return {v.facts["batch"]: v for v in versions if not v.facts["n_merges"]}
 
-    def add(self, batch: Batch, rows: DataFrame) -> None:
-        """Store a batch, unless one with this label is stored already."""
-        if batch in self.batches:
+    def holds(self, batch: Batch) -> bool:
+        return self._newest is not None and batch <= self._newest.facts["batch"]
+
+    def add(self, batch: Batch, rows: DataFrame, **facts) -> None:
+        """Store a batch with some facts about it, unless it or a later one is stored already."""
+        if self.holds(batch):
             return
-        self._write(rows, batch=batch, compacted=False)
-        if self._keys and len(self._live(batch)) > self._compact_after:
-            self._write(self.read(), batch=batch, compacted=True)
-
-    def read(self, columns: Sequence[str] = (), through: Batch | None = None) -> DataFrame:
-        """The table, or some of its columns, as it is now or was after the batch ``through``."""
-        columns = list(columns or self._columns)
-        live = self._live(through)
-        rows = self._scan(live)
-        if self._keys and len(live) > 1:
-            needed = rows.select(*dict.fromkeys([*self._keys, *columns, "_version"]))
-            rows = first_per_key(needed, self._keys, -F.col("_version"))
-        return rows.select(*columns)
+        self._write(rows, _parts(self._newest), batch=batch, n_merges=0, **facts)
+        while True:
+            parts, n_merges = _parts(self._newest), self._newest.facts["n_merges"]
+            due = parts if self._keys else [part for part in parts if part[1] <= n_merges]
+            if len(due) <= self._compact_after:
+                return
+            merged = self._merge(due, self._columns)
+            self._write(merged, parts[: -len(due)], batch=batch, n_merges=n_merges + 1)
+
+    def read(
+        self,
+        columns: Sequence[str] = (),
+        through: Batch | None = None,
+        near: KeyFilter | None = None,
+    ) -> DataFrame:
+        """The table, or some of its columns, as it is now or was after the batch ``through``.
 
-    def changes(self, batch: Batch | None = None) -> DataFrame:
-        """The rows as they were added: those of all batches, or of one."""
-        added = [v for v in self._additions() if batch in (None, v.facts["batch"])]
-        return self._scan(added).drop("_version")
+        With ``near``, rows that have none of its keys may be left out before they are merged.
+        """
+        version = self._newest if through is None else self.additions()[through]
+        return self._merge(_parts(version), list(columns or self._columns), near)
 
-    def snapshots(self, batches: Sequence[Batch], label: str) -> DataFrame:
+    def changes(self, *batches: Batch) -> DataFrame:
+        """The rows as they were added: those of all batches, or of the ones named."""
+        added = self.additions()
+        return self._scan([added[batch].number for batch in batches or added]).drop("_version")
+
+    def snapshots(
+        self, batches: Sequence[Batch], label: str, near: KeyFilter | None = None
+    ) -> DataFrame:
         """A keyed table as it was after each of the batches, which the column ``label`` names.
 
-        This takes one pass, however many batches there are.
+        This takes one pass, however many batches there are. ``near`` is as for ``read``.
         """
-        histories = [self._live(batch) for batch in batches]
-        needed = {version.number: version for versions in histories for version in versions}
-        moments = F.map_from_arrays(F.lit(list(batches)), F.lit([h[-1].number for h in histories]))
+        added = self.additions()
+        needed = {number for batch in batches for number, _ in _parts(added[batch])}
+        moments = F.map_from_arrays(F.lit(list(batches)), F.lit([added[b].number for b in batches]))
         replaced = F.lead("_version").over(Window.partitionBy(*self._keys).orderBy("_version"))
         return (
-            self._scan(list(needed.values()))
+            self._scan(sorted(needed), near)
             .withColumn("_replaced", replaced)
             .select("*", F.explode(moments).alias(label, "_moment"))
             .where("_version <= _moment AND (_replaced IS NULL OR _replaced > _moment)")
             .select(label, *self._columns)
         )
 
-    def _additions(self) -> list[outputs.Version]:
-        return [version for version in self._versions if not version.facts["compacted"]]
-
-    def _live(self, through: Batch | None) -> list[outputs.Version]:
-        live = []
-        for version in self._versions:
-            if version.facts["compacted"]:
-                live.clear()
-            live.append(version)
-            if version.facts["batch"] == through:
-                break
-        return live
-
-    def _scan(self, versions: list[outputs.Version]) -> DataFrame:
-        if not versions:
+    def _merge(self, parts: list, columns: list[str], near: KeyFilter | None = None) -> DataFrame:
+        rows = self._scan([number for number, _ in parts], near)
+        if self._keys and len(parts) > 1:
+            needed = rows.select(*dict.fromkeys([*self._keys, *columns, "_version"]))
+            rows = first_per_key(needed, self._keys, -F.col("_version"))
+        return rows.select(*columns)
+
+    def _scan(self, numbers: list[int], near: KeyFilter | None = None) -> DataFrame:
+        if not numbers:
             return small_table(self._spark, [], self._stored_schema)
         reader = self._spark.read.schema(self._stored_schema)
-        return reader.parquet(*(version.path for version in versions))
+        rows = reader.parquet(*(outputs.version_path(self._folder, number) for number in numbers))
+        return near.thin(rows) if near else rows
 
-    def _write(self, rows: DataFrame, **facts) -> None:
+    def _write(self, rows: DataFrame, earlier_parts: list, **facts) -> None:
         number = outputs.next_number(self._spark, self._folder)
         stamped = rows.selectExpr(*self._columns, f"{number} AS _version")
-        self._versions.append(outputs.write_table(stamped, self._folder, **facts))
+        self._newest = outputs.write_table(stamped, self._folder, earlier=earlier_parts, **facts)
+
+
+def _parts(version: outputs.Version | None) -> list:
+    """The versions that make up the table after one, each with how often its rows were merged."""
+    if version is None:
+        return []
+    return [*version.facts["earlier"], [version.number, version.facts["n_merges"]]]

@@ -30,11 +30,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def extent(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path, and their total size in bytes."""
-    system, location = locate(spark, path)
-    summary = system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int | None]:
+    """The number of files at or below a path, and a hash of their names, sizes and times."""
+    files = spark.read.option("recursiveFileLookup", True).load(path, "binaryFile")
+    return tuple(
+        files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    )
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -33,14 +33,14 @@ class Version:
 
     @property
     def path(self) -> str:
-        return _version_path(self.folder, self.number)
+        return version_path(self.folder, self.number)
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.facts["schema"])
 
 
-def _version_path(folder: str, number: int) -> str:
+def version_path(folder: str, number: int) -> str:
     return f"{folder}/v{number:06d}"
 
 
@@ -65,7 +65,7 @@ def publish(spark: SparkSession, folder: str, write: Callable[[str], None], **fa
 def history(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The complete versions of an output, newest first."""
     for number in reversed(_started(spark, folder)):
-        marker = f"{_version_path(folder, number)}/{_MARKER}"
+        marker = f"{version_path(folder, number)}/{_MARKER}"
         if filesystem.exists(spark, marker):
             yield Version(folder, number, json.loads(filesystem.read_text(spark, marker)))
 

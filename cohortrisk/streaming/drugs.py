@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.drugs import LIST_SEPARATOR, high_risk_flag
+from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.plans.drugs import normalized_names
 from cohortrisk.plans.mentions import mentions
@@ -33,9 +34,10 @@ class DrugRollUp(StreamJob):
         return normalized_names(rows, ["primaryid", "row_id"]).where("primaryid IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        reports = batch.select("primaryid").distinct()
         known = (
-            self.table.read(["primaryid", "names"])
-            .join(batch.select("primaryid").distinct(), "primaryid", "left_semi")
+            self.table.read(["primaryid", "names"], near=KeyFilter(reports, ["primaryid"]))
+            .join(reports, "primaryid", "left_semi")
             .selectExpr("primaryid", "inline(names)")
         )
         changed = (

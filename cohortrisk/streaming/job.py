@@ -63,7 +63,7 @@ class AggregatingJob(StreamJob):
         self.table = BatchTable(spark, f"{folder}/table", self.schema, self.keys)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no in self.table.batches:
+        if self.table.holds(batch_no):
             # Spark saves its state only as a batch is read, so a repeated one is read anyway.
             batch.write.format("noop").mode("append").save()
         else:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.plans.cohort import prescription_counts, with_prescription_band
@@ -46,7 +47,8 @@ class ParticipantLabels(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         key = ["participant_id"]
         answering = batch.groupBy(key).agg(F.count("*").alias("n_answers"))
-        members = Lookup.of(self._frozen("cohort").join(shuffled(answering), key), key, "n_answers")
+        cohort = KeyFilter(answering, key).thin(self._frozen("cohort"))
+        members = Lookup.of(cohort.join(shuffled(answering), key), key, "n_answers")
         linked = attach_strata(members.attach(batch), self._frozen("strata"))
         self.table.add(batch_no, score_participants(linked, self._frozen("bounds")))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortrisk.functions.bands import STRATUM
 from cohortrisk.functions.drugs import has_event
+from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.sources import outputs
 from cohortrisk.sources.batches import BatchTable
@@ -37,10 +38,11 @@ class StratumEventRates(StreamJob):
         return outcomes.where(has_event(F.col("outc_cod"))).select("primaryid")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        touched = KeyFilter(batch.distinct(), ["primaryid"])
         first_events = (
-            outputs.read_table(self.spark, self._reports)
+            touched.thin(outputs.read_table(self.spark, self._reports))
             .join(shuffled(batch.distinct()), "primaryid")
-            .join(self.events.read(["primaryid"]), "primaryid", "left_anti")
+            .join(shuffled(self.events.read(["primaryid"], near=touched)), "primaryid", "left_anti")
         )
         self.events.add(batch_no, first_events)
 

@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,16 +91,16 @@ def run_study(spark: SparkSession, settings_path: str, stop_after: str | None =
     """Run the stages that are not complete yet, and list all that are.
 
     A stage is kept if it was written in full and nothing that it uses has changed since. An
-    input counts as changed if its path, size or number of files has. ``attempt`` tells which
-    start of the study wrote a stage.
+    input counts as changed if the name, size or modification time of any of its files has.
+    ``attempt`` tells which start of the study wrote a stage.
     """
     if stop_after not in (None, *STAGES):
         raise InputError(f"No stage is called {stop_after}; the stages are {', '.join(STAGES)}")
     settings = Settings.load(spark, settings_path)
     attempt = outputs.publish(spark, settings.output("starts"), lambda path: None).number
 
-    state = asdict(settings.parameters)
-    state |= {name: (at, *filesystem.extent(spark, at)) for name, at in settings.inputs.items()}
+    listings = (partial(filesystem.fingerprint, spark, path) for path in settings.inputs.values())
+    state = asdict(settings.parameters) | dict(zip(settings.inputs, in_parallel(spark, *listings)))
     summaries = []
     for stage_no, (name, stage) in enumerate(STAGES.items(), 1):
         folder = settings.output(name)

@@ -1,7 +1,8 @@
 """Comparing results, running the jobs' SQL statements and staging failures."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest import mock
 
@@ -10,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from cohortrisk.jobs import sql
 from cohortrisk.sources import filesystem
@@ -71,6 +73,39 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Collects the plan of every table that is checkpointed or written, in any thread."""
+    plans, checkpoint, write = [], ClassicDataFrame.checkpoint, ClassicDataFrame.write.fget
+
+    def recording(step: Callable) -> Callable:
+        def record(rows: DataFrame):
+            plans.append(physical_plan(rows))
+            return step(rows)
+
+        return record
+
+    steps = {"checkpoint": recording(checkpoint), "write": property(recording(write))}
+    with mock.patch.multiple(ClassicDataFrame, **steps):
+        yield plans
+
+
+def shuffled_bytes(spark, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 def largest_partition(rows: DataFrame) -> int:
     sizes = rows.select(F.spark_partition_id().alias("partition")).groupBy("partition").count()
     return max(size for _, size in sizes.collect())

@@ -13,7 +13,7 @@ from cohortrisk.plans.incremental import CaseStore, ReportStore
 from cohortrisk.sources.csv import read_csv
 from cohortrisk.sources.tables import REPORT_TABLES, SURVEY_TABLES, load_report_tables, table_path
 from cohortrisk.study import run_study
-from tests.builders import QUARTERS, as_delivered, awkward_tables, write_tables
+from tests.builders import QUARTERS, as_delivered, awkward_tables, transport_file, write_tables
 from tests.support import (
     Interrupted,
     assert_matches_sql,
@@ -60,6 +60,20 @@ def test_case_quarters_apply_once_and_resume(spark, awkward_data, tmp_path):
     assert_same_rows(store.table.read().where("domestic").select(expected.column_names), expected)
 
 
+def test_a_changed_or_belated_quarter_is_refused(spark, awkward_data, tmp_path):
+    tables = load_report_tables(spark, awkward_data)
+    CaseStore(spark, f"{tmp_path}/cases").apply(tables.demo.where("row_id < 400"), ["2024Q2"])
+    for quarter, problem in (("2024Q2", "has other rows"), ("2024Q1", "is older")):
+        with pytest.raises(InputError, match=f"{quarter} {problem}"):
+            CaseStore(spark, f"{tmp_path}/cases").apply(tables.demo, [quarter])
+
+    store = ReportStore(spark, f"{tmp_path}/store")
+    with interrupted_at("store/reports"), pytest.raises(Interrupted):
+        store.apply(tables._replace(reac=tables.reac.where("row_id < 400")), ["2024Q1"])
+    with pytest.raises(InputError, match="2024Q1 has other rows"):
+        store.apply(tables, QUARTERS)
+
+
 def test_stored_reports_equal_a_full_rebuild_after_every_quarter(spark, awkward_data, tmp_path):
     tables = load_report_tables(spark, awkward_data)
     history, before = [], {}
@@ -115,6 +129,16 @@ def test_half_written_and_outdated_stages_are_redone(spark, small_data, awkward_
         assert attempts(other_survey) == {"reports": 1, "cohort": attempt}
 
 
+def test_a_correction_that_keeps_a_files_size_redoes_its_stage(spark, empty_data, tmp_path):
+    people = [{"seqn": 1, "ridreth3": 6}, {"seqn": 2, "ridreth3": 6}]
+    demo = table_path(write_tables(tmp_path, {"survey_demo": people}), "survey_demo")
+    settings = write_settings(tmp_path, empty_data, survey_demo=demo, survey_rx="RXQ.xpt")
+    for count, n_participants in ((None, 1), (3, 2)):
+        (tmp_path / "RXQ.xpt").write_bytes(transport_file(["SEQN", "RXQ050"], [[1, 2], [2, count]]))
+        stages = run_study(spark, settings, "cohort")
+        assert stages.where("stage = 'cohort'").first().n_rows == n_participants
+
+
 def test_a_parameter_changes_and_redoes_only_the_stages_that_use_it(spark, awkward_data, tmp_path):
     def attempts(**parameters) -> list[int]:
         stages = run_study(spark, write_settings(tmp_path, awkward_data, parameters), "enriched")
