@@ -60,8 +60,11 @@ def build_reports_from_files(
     ``skipped_folders`` and ``quarantine``.
     """
     folder = job_folder(spark, output_dir, "build_reports_from_files")
-    lines = restore_text_files(load_table(spark, data_dir, "report_lines"), f"{folder}/deliveries")
-    return export(clean_reports(deliveries.admit_deliveries(lines, folder)), f"{folder}/reports")
+    archived = load_table(spark, data_dir, "report_lines")
+    lines = restore_text_files(archived, f"{folder}/deliveries")
+    cleaned = clean_reports(deliveries.admit_deliveries(lines, folder, archived=archived))
+    write_csv(cleaned, f"{folder}/reports")
+    return cleaned
 
 
 def read_survey_files(

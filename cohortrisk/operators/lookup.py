@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from cohortrisk.functions.values import quoted
-from cohortrisk.operators.skew import max_hot_keys, shuffled
+from cohortrisk.operators.skew import join_details, max_hot_keys, shuffled
 from cohortrisk.session import broadcast_limit
 from cohortrisk.workspace import checkpoint
 
@@ -62,6 +62,18 @@ class Lookup:
         others = rows.join(first, self.keys, "left_anti").join(*rest, self.keys, how)
         return rows.join(first, self.keys).unionByName(others)
 
+    def attach_once(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """An inner join for rows that are too costly to read twice, as ``attach`` may.
+
+        The rows of a frequent key are dealt into slices by their column ``row_id`` instead.
+        """
+        frequent, *rest = self._parts()
+        if not rest:
+            return self.attach(rows)
+        n_slices = F.ceil(F.col(self.frequency) / self._frequent_from()).alias("_n_slices")
+        hot = frequent.select(*self.keys, n_slices)
+        return join_details(self.table, rows, self.keys, hot, row_id=row_id)
+
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the table."""
         for part in self._parts():
@@ -84,11 +96,13 @@ class Lookup:
         table = table.withColumn(name, frequency / F.col("_total")).drop("_total", "_n_keys")
         return replace(self, table=table)
 
+    def _frequent_from(self) -> float:
+        return self.total / max_hot_keys(self.table.sparkSession)
+
     def _parts(self) -> list[DataFrame]:
         """The rows to broadcast, then those to shuffle. Either part may be absent."""
-        spark = self.table.sparkSession
-        frequent_from = self.total / max_hot_keys(spark)
-        if self.n_bytes <= broadcast_limit(spark) or self.rarest >= frequent_from:
+        frequent_from = self._frequent_from()
+        if self.n_bytes <= broadcast_limit(self.table.sparkSession) or self.rarest >= frequent_from:
             return [F.broadcast(self.table)]
         if self.commonest < frequent_from:
             return [shuffled(self.table)]

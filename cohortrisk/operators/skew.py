@@ -56,8 +56,9 @@ def join_details(
     keys: Sequence[str],
     hot: DataFrame | None,
     how: str = "inner",
+    row_id: str = "row_id",
 ) -> DataFrame:
-    """An inner or left join of parents to their details, which have a unique ``row_id``.
+    """An inner or left join of parents to their details, which the column ``row_id`` tells apart.
 
     ``hot`` is what ``find_hot_keys`` says of the details. Those of a hot key are dealt into
     slices, and each slice meets a copy of the parent in a task of its own.
@@ -66,9 +67,9 @@ def join_details(
     if hot is None:
         return parents.join(shuffled(details), keys, how)
     every_slice = F.expr("explode(sequence(0, coalesce(_n_slices, 1) - 1))")
-    own_slice = F.expr("pmod(xxhash64(row_id), coalesce(_n_slices, 1))")
+    own_slice = F.expr(f"pmod(xxhash64({row_id}), coalesce(_n_slices, 1))")
     copies = parents.join(hot, keys, "left").withColumn("_slice", every_slice)
     dealt = details.join(hot, keys, "left").withColumn("_slice", own_slice).drop("_n_slices")
     joined = copies.join(shuffled(dealt), [*keys, "_slice"], how)
     # A hot key does have details, so a copy that met none must not pass for a lone parent.
-    return joined.where("_n_slices IS NULL OR row_id IS NOT NULL").drop("_n_slices", "_slice")
+    return joined.where(f"_n_slices IS NULL OR {row_id} IS NOT NULL").drop("_n_slices", "_slice")

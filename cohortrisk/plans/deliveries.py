@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from cohortrisk.errors import InputError
 from cohortrisk.functions.values import names_by_kind
+from cohortrisk.operators.keyed import union_all
 from cohortrisk.operators.ordering import with_position
 from cohortrisk.plans.cases import DATE_COLUMNS, undelivered
 from cohortrisk.plans.reports import LISTS
 from cohortrisk.session import in_parallel
+from cohortrisk.sources.archive import with_archived_numbers
 from cohortrisk.sources.csv import write_csv
 from cohortrisk.sources.outputs import read_partitions, replace_partitions, write_table
 from cohortrisk.sources.report_files import (
     FILE_COLUMNS,
     index_files,
+    known_fields,
     malformed_lines,
     parse_lines,
     records,
@@ -31,6 +34,7 @@ REQUIRED_COLUMNS = {
     **{kind.upper(): ["primaryid", *fields] for kind, fields in LISTS.items()},
 }
 _MAX_LINES_PER_FILE = 2**36
+_ORIGIN = ("file_path", "line_no", "file_kind", "status")
 
 
 def inspect_files(lines: DataFrame) -> DataFrame:
@@ -87,11 +91,14 @@ def delivery_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def admit_deliveries(lines: DataFrame, folder: str, required: bool = False) -> ReportTables:
+def admit_deliveries(
+    lines: DataFrame, folder: str, required: bool = False, archived: DataFrame | None = None
+) -> ReportTables:
     """The four report tables from all usable folders; ``required`` insists that there is one.
 
     Skipped folders and malformed lines are stored under ``folder``. ``row_id`` follows the order
     of paths and lines, and rows from a file without a date column are exempt from its test.
+    If the lines were restored from ``archived`` ones, the quarantine has the numbers of those.
     """
     spark = lines.sparkSession
     files = inspect_files(lines)
@@ -102,23 +109,26 @@ def admit_deliveries(lines: DataFrame, folder: str, required: bool = False) -> R
     )
     if required and files.where("usable").isEmpty():
         raise InputError(f"No quarter folder is complete; see {folder}/skipped_folders")
-    *tables, _ = in_parallel(
-        spark,
-        *(partial(_report_table, parsed, kind) for kind in FILE_COLUMNS),
-        lambda: write_table(malformed_lines(parsed), f"{folder}/quarantine"),
-    )
-    return ReportTables(*tables)
+    kinds = in_parallel(spark, *(partial(_parse_kind, parsed, kind) for kind in FILE_COLUMNS))
+    malformed = malformed_lines(union_all(kinds))
+    if archived is not None:
+        malformed = with_archived_numbers(malformed, archived)
+    write_table(malformed, f"{folder}/quarantine")
+    well_formed = (rows.where("status != 'malformed'") for rows in kinds)
+    return ReportTables(*(rows.drop(*_ORIGIN, "line_text") for rows in well_formed))
 
 
-def _report_table(parsed: DataFrame, kind: str) -> DataFrame:
-    """Parse the lines of one kind, once, into the shape of its raw table."""
+def _parse_kind(parsed: DataFrame, kind: str) -> DataFrame:
+    """Parse the lines of one kind, once, into its raw table. Malformed ones keep their text."""
     row_id = f"position * {_MAX_LINES_PER_FILE} + line_no AS row_id"
     lacks_date = (
         f"places[{at}] = 0 AS {undelivered(name)}"
         for at, name in enumerate(FILE_COLUMNS[kind])
         if name in DATE_COLUMNS
     )
-    return checkpoint(records(parsed, kind, row_id, *lacks_date).drop("file_path", "line_no"))
+    text = "IF(status = 'malformed', line_text, NULL) AS line_text"
+    columns = [*_ORIGIN, text, "quarter_id", *known_fields(kind), row_id, *lacks_date]
+    return checkpoint(parsed.where(F.col("file_kind") == kind).selectExpr(*columns))
 
 
 def load_quarters(parsed: DataFrame, kind: str, quarters: Sequence[str], folder: str) -> None:

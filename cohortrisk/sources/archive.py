@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortrisk.operators.lookup import Lookup
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.session import default_setting
 from cohortrisk.sources import filesystem, outputs
+from cohortrisk.sources.report_files import kind_of_file
 from cohortrisk.sources.tables import require_paths
 from cohortrisk.workspace import checkpoint, materialize
 
@@ -63,20 +65,20 @@ def scan_text_files(
     """The numbered lines of every file under ``root`` whose name matches the pattern.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus
-    the lines in the blocks before it.
+    the lines in the blocks before it. The lines are stored by ``file_kind``, so a step that asks
+    for one kind reads no others.
     """
     # Delivered files may end their lines either way. Restored ones always use CRLF, so that a
     # lone line feed inside an archived line stays where it is.
     line_end = "\r\n" if restored else "\n"
     stripped = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
-    lines = materialize(
-        _load_tree(spark, root, "text", pattern, lineSep=line_end).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            f"{'value' if restored else stripped} AS line_text",
-        )
+    scan = _load_tree(spark, root, "text", pattern, lineSep=line_end).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        f"{'value' if restored else stripped} AS line_text",
     )
+    lines = materialize(scan.withColumn("file_kind", kind_of_file(F.col("uri"))), "file_kind")
     so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("uri", "block"))
     blocks = (
         lines.groupBy("uri", "block")
@@ -84,8 +86,8 @@ def scan_text_files(
         .withColumn("file_path", _path_below(spark, root, F.col("uri"), restored))
         .withColumn("shift", so_far - F.col("last"))
     )
-    numbered = Lookup.of(blocks, ["uri", "block"], "n").attach(lines)
-    return numbered.selectExpr("file_path", "serial + shift AS line_no", "line_text")
+    numbered = Lookup.of(blocks, ["uri", "block"], "n").attach_once(lines, "serial")
+    return numbered.selectExpr("file_path", "serial + shift AS line_no", "line_text", "file_kind")
 
 
 def _file_writer(root: str) -> Callable:
@@ -142,7 +144,10 @@ def restore_binary_files(files: DataFrame, folder: str) -> DataFrame:
 def restore_text_files(
     lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
-    """Write archived text files out in their folders, and return the scan of those."""
+    """Write archived text files out in their folders, and return the scan of those.
+
+    The scan numbers lines without gaps; ``with_archived_numbers`` leads back to the archive's.
+    """
     parts = (
         lines.withColumn("piece", F.expr(f"(line_no - 1) DIV {lines_per_piece}"))
         .repartition("file_path", "piece")
@@ -150,3 +155,25 @@ def restore_text_files(
         .selectExpr("file_path", "piece", r"binary(line_text || '\r\n') AS content")
     )
     return scan_text_files(lines.sparkSession, _write_files(parts, folder), restored=True)
+
+
+def with_archived_numbers(found: DataFrame, archived: DataFrame) -> DataFrame:
+    """Give some restored lines the ``line_no`` that they have in the archive, gaps and all."""
+    piece = ["file_path", "piece"]
+    lines = archived.selectExpr("file_path", "line_no", f"line_no DIV {LINES_PER_PIECE} AS piece")
+    shifted = (
+        lines.groupBy(*piece)
+        .agg(F.expr("count(*) AS n"), F.expr("min(line_no) AS low"), F.expr("max(line_no) AS high"))
+        .withColumn("before", F.expr("sum(n) OVER (PARTITION BY file_path ORDER BY piece) - n"))
+        .where("low != before + 1 OR high != before + n")
+    )
+    pieces = Lookup.of(shifted, piece, "n")
+    if not pieces.total:
+        return found
+    numbers = pieces.attach(lines).selectExpr(
+        "file_path",
+        "line_no AS archived_no",
+        "before + row_number() OVER (PARTITION BY file_path, piece ORDER BY line_no) AS line_no",
+    )
+    matched = found.join(shuffled(numbers), ["file_path", "line_no"], "left")
+    return matched.withColumn("line_no", F.coalesce("archived_no", "line_no")).drop("archived_no")

@@ -51,6 +51,12 @@ def count_fields(line: Column) -> Column:
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit("$"))) + 1
 
 
+def kind_of_file(path: Column) -> Column:
+    """The kind of report file that a path can name, going by how its last part starts."""
+    start = F.substring(F.substring_index(path, "/", -1), 1, 4)
+    return F.when(start.isin(*FILE_COLUMNS), start).otherwise("other")
+
+
 def index_files(lines: DataFrame) -> DataFrame:
     """One row per report file, such as ``ASCII_2024Q3/DEMO24Q3.txt``; other files are ignored.
 
@@ -90,9 +96,11 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     surplus = count_fields(text) - F.col("width")
     values = f"transform(fields, field -> {present_sql('field')})"
     padding = "array_repeat(string(NULL), width - size(fields))"
+    # As a join key, the kind lets a later filter on it reach lines that are stored by kind.
+    keys = [name for name in ("file_path", "file_kind") if name in lines.columns]
     return (
-        Lookup.of(widths, ["file_path"], "n_lines")
-        .attach(lines.select("file_path", "line_no", "line_text"))
+        Lookup.of(widths, keys, "n_lines")
+        .attach_once(lines.select(*keys, "line_no", "line_text"), "line_no")
         .where("line_no > header_no AND line_text != ''")
         .withColumns({"fields": split_fields(text), "surplus": surplus})
         .selectExpr(
@@ -109,15 +117,16 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return spread(lines, "file_path", F.expr("line_no DIV 1000"))
 
 
-def records(parsed: DataFrame, kind: str, *extra: str) -> DataFrame:
-    """The well-formed lines of one kind as its known columns; one that a file lacks is null.
-
-    ``extra`` are further SQL expressions over ``parsed``.
-    """
+def known_fields(kind: str) -> list[str]:
+    """SQL for the known columns of parsed lines of one kind; one that a file lacks is null."""
     known = enumerate(FILE_COLUMNS[kind])
-    fields = (f"get(field_values, places[{at}] - 1) AS {name}" for at, name in known)
+    return [f"get(field_values, places[{at}] - 1) AS {name}" for at, name in known]
+
+
+def records(parsed: DataFrame, kind: str) -> DataFrame:
+    """The well-formed lines of one kind as its ``known_fields``."""
     usable = parsed.where(f"file_kind = '{kind}' AND status != 'malformed'")
-    return usable.selectExpr("file_path", "line_no", "quarter_id", *fields, *extra)
+    return usable.selectExpr("file_path", "line_no", "quarter_id", *known_fields(kind))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:

@@ -59,14 +59,15 @@ def checkpoint_summary(rows: DataFrame) -> DataFrame:
     return checkpoint(rows).coalesce(1)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a wide table once, into Parquet files that last until the application ends.
 
-    That costs more than a checkpoint, but later steps read only the columns that they use.
+    That costs more than a checkpoint, but later steps read only the columns that they use, and
+    only the values of the ``partition_by`` columns that they ask for.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by or None)
     system, path = filesystem.locate(spark, folder)
     system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,5 +1,7 @@
 """Dollar-separated deliveries. The files, and the damage in them, are made up for the tests."""
 
+import re
+
 import pytest
 
 from cohortrisk.jobs.catalog import JOBS
@@ -17,7 +19,7 @@ from tests.builders import (
     version,
     write_tables,
 )
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, stored_plans
 
 
 def test_fields_quotes_and_line_lengths(spark):
@@ -51,7 +53,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, configure,
     (tmp_path / "sub dir" / "a+b.txt").write_bytes(b"".join(b"%d\r\n" % n for n in range(1, 3001)))
     configure("spark.sql.files.maxPartitionBytes", "1000")
     lines = archive.scan_text_files(spark, str(tmp_path))
-    assert_same_rows(lines, [("sub dir/a+b.txt", n, str(n)) for n in range(1, 3001)])
+    assert_same_rows(lines, [("sub dir/a+b.txt", n, str(n), "other") for n in range(1, 3001)])
 
 
 def test_archived_files_are_restored_exactly_and_inside_their_folder(spark, tmp_path):
@@ -59,7 +61,7 @@ def test_archived_files_are_restored_exactly_and_inside_their_folder(spark, tmp_
     files = dict.fromkeys(paths, ["", "two é", "three\r", "fo\rur", "fi\nve", ""])
     lines = raw_table(spark, "report_lines", file_lines(files))
     restored = archive.restore_text_files(lines, f"{tmp_path}/in side", lines_per_piece=2)
-    assert_same_rows(restored, lines.drop("line_id"))
+    assert_same_rows(restored.drop("file_kind"), lines.drop("line_id"))
     assert [path.name for path in tmp_path.iterdir()] == ["in side"]
     assert len(list(tmp_path.glob("*/*/plain/a.txt*"))) == 3
 
@@ -76,6 +78,21 @@ def test_files_give_the_same_reports_as_tables(spark, awkward_data, tmp_path):
     assert set(rows_of(skipped.select("folder"))) == {("late/ASCII_2024Q1",)}
 
 
+def test_each_kind_is_parsed_once_and_the_quarantine_keeps_gaps(spark, tmp_path, as_if_large):
+    lines = [row | {"line_no": row["line_no"] ** 2 + 1} for row in awkward_tables()["report_lines"]]
+    data_dir = write_tables(tmp_path, {"report_lines": lines})
+    with stored_plans() as plans:
+        JOBS["build_reports_from_files"](spark, data_dir, str(tmp_path))
+    scans = re.findall(r"FileScan parquet \[uri.*line_text.*PartitionFilters: (.*?\])", "".join(plans))
+    kinds = [re.findall("DEMO|DRUG|OUTC|REAC", scan) for scan in scans]
+    # One more scan, of all kinds, picks out the headers.
+    assert sorted(kinds) == [[], ["DEMO"], ["DRUG"], ["OUTC"], ["REAC"]]
+
+    quarantined = read_table(spark, f"{tmp_path}/build_reports_from_files/quarantine")
+    malformed = [(row["file_path"], row["line_no"]) for row in lines if row["line_text"] == "$" * 40]
+    assert_same_rows(quarantined.select("file_path", "line_no"), malformed)
+
+
 def test_a_date_test_is_skipped_only_for_files_without_that_column(spark, tmp_path):
     files = {}
     for name, dates in (("undated", []), ("dated", ["event_dt"])):
