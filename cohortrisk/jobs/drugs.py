@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortrisk.plans import drugs, reactions
+from cohortrisk.plans import drugs, interactions, reactions
 from cohortrisk.plans.mentions import mention_shares, report_mentions
 from cohortrisk.sources.tables import load_report_tables, load_table
 
@@ -46,6 +46,11 @@ def drug_reaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reactions.disproportionality(load_report_tables(spark, data_dir))
 
 
+def drug_interaction_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For drugs reported together, the serious outcome rate with both, either one and neither."""
+    return interactions.interaction_contrasts(load_report_tables(spark, data_dir))
+
+
 def drug_count_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reports drop a polypharmacy band once repeated and empty tokens are not counted."""
     return drugs.distinct_drug_moves(load_report_tables(spark, data_dir))

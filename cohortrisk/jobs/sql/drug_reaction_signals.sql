@@ -1,9 +1,9 @@
 WITH held AS (
     SELECT DISTINCT primaryid, token FROM report_tokens WHERE token != ''
 ), reacted AS (
-    SELECT DISTINCT primaryid, raw.pt
+    SELECT DISTINCT primaryid, lower(trim(raw.pt, ' ')) AS pt
     FROM reac_values AS raw JOIN merged_reports USING (primaryid)
-    WHERE raw.pt IS NOT NULL
+    WHERE trim(raw.pt, ' ') != ''
 ), counted AS (
     SELECT token, pt, count(*) AS n_reports, (SELECT count(*) FROM merged_reports) AS n,
            (SELECT count(*) FROM held AS other WHERE other.token = held.token) AS n_drug_reports,

@@ -1,75 +1,98 @@
 """How often items and partners occur in the same basket, counted exactly.
 
 A report is a basket, its drugs are the items and its reactions their partners. Pairing them all
-is cheap for ordinary baskets, but out of the question for one with millions of rows.
+is cheap for ordinary baskets, but out of the question for large ones. An item's widest large
+baskets are therefore never expanded. They are only probed for the pairs that can still matter.
+
+``items`` holds distinct pairs of ``basket`` and ``item``, and ``partners`` distinct pairs of
+``basket`` and ``partner``. Both are read more than once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.operators.keyed import first_per_key, top_per_key, union_all
+from cohortrisk.operators.keyed import top_per_key, union_all
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.session import shuffle_partitions
-from cohortrisk.workspace import checkpoint
+from cohortrisk.workspace import checkpoint, materialize
 
 # A basket with more pairs than this is too large to be expanded by one task.
 PAIRS_PER_TASK = 250_000
 
+_PAIR = ["item", "partner"]
+
 
 def top_partners(
     items: DataFrame, partners: DataFrame, n: int, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
-    """Each item's ``n`` most frequent partners; ties go to the partner that sorts first.
+    """Each ``item`` with its ``n`` most frequent partners, their ``n_baskets`` and ``rank``.
 
-    ``items`` holds distinct pairs of ``basket`` and ``item``, and ``partners`` distinct pairs of
-    ``basket`` and ``partner``. Both are read more than once. The result has ``item``,
-    ``partner``, ``n_baskets`` and ``rank``.
+    Ties go to the partner that sorts first. Items that are in the same large baskets are *twins*,
+    and those baskets are counted once for all of them. A partner can then make an item's list
+    only by being among the twins' top ``n``, or by meeting the item in a small basket too.
     """
-    counts = _pair_counts(items, partners, n, pairs_per_task)
-    return top_per_key(counts, ["item"], [F.desc("n_baskets"), "partner"], n, "rank")
+    large = _large_baskets(items, partners, pairs_per_task)
+    if not large.total:
+        return _top(_count(items.join(shuffled(partners), "basket")), n)
+    members, links = large.attach(items), large.attach(partners)
+    twins = _twins(members)
+    near = _count(_small_pairs(large, items, partners)).join(shuffled(twins), "item", "left")
+    near = checkpoint(near)
+    asked = near.where("twin IS NOT NULL").groupBy("twin", "partner").count()
+
+    first_twins = twins.where("item = twin")
+    widest, far = _beside_widest(members.join(shuffled(first_twins), "item", "left_semi"), links, 1)
+    wanted = union_all([asked.selectExpr("twin AS item", "partner"), _firsts(widest, links, n)])
+    candidates = _total(_count(far), wanted.withColumn("n_baskets", F.lit(0)))
+    in_large = checkpoint(_add_widest(candidates, widest, links).where("n_baskets > 0"))
+
+    leading = _top(in_large, n).groupBy("item").agg(F.expr("collect_list((partner, n_baskets)) top"))
+    lists = first_twins.join(shuffled(leading), "item").drop("item")
+    listed = Lookup.of(lists, ["twin"], "n_twins").attach(twins).selectExpr("item", "inline(top)")
+    answers = asked.join(shuffled(in_large.toDF("twin", "partner", "n_large")), ["twin", "partner"])
+    answered = Lookup.of(answers, ["twin", "partner"], "count").attach(near, "left")
+    in_both = answered.selectExpr(*_PAIR, "n_baskets + coalesce(n_large, 0) AS n_baskets")
+    return _top(listed.union(in_both).groupBy(*_PAIR).agg(F.expr("max(n_baskets) n_baskets")), n)
 
 
 def recurring_pairs(
-    items: DataFrame, partners: DataFrame, pairs_per_task: int = PAIRS_PER_TASK
+    items: DataFrame,
+    partners: DataFrame,
+    min_baskets: int,
+    pairs_per_task: int = PAIRS_PER_TASK,
+    **tallies: Column,
 ) -> DataFrame:
-    """Every ``item`` and ``partner`` that share more than one basket, with their ``n_baskets``."""
-    return _pair_counts(items, partners, 1, pairs_per_task).where("n_baskets > 1")
+    """Every ``item`` and ``partner`` that share ``min_baskets`` or more, with their ``n_baskets``.
 
+    Such a pair has to occur outside any ``min_baskets - 1`` baskets of the item, so that many
+    need not be expanded. Nor need a partner that is in too few baskets altogether. Each of
+    the ``tallies`` is a condition on ``basket``, and counts the shared baskets that meet it.
+    """
+    large = _large_baskets(items, partners, pairs_per_task)
+    recurs = F.col("n_baskets") >= min_baskets
+    if not large.total:
+        return _count(items.join(shuffled(partners), "basket"), **tallies).where(recurs)
+    common = partners.groupBy("partner").count().where(F.col("count") >= min_baskets)
+    links = Lookup.of(common, ["partner"], "count").attach(large.attach(partners))
+    links = checkpoint(links.drop("count"))
+    widest, far = _beside_widest(large.attach(items), links, min_baskets - 1)
+    elsewhere = _count(union_all([_small_pairs(large, items, partners), far]), **tallies)
+    return _add_widest(elsewhere, widest, links, **tallies).where(recurs)
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item", "partner").agg(F.count("*").alias("n_baskets"))
 
+def _count(pairs: DataFrame, **tallies: Column) -> DataFrame:
+    tallied = (F.count_if(condition).alias(name) for name, condition in tallies.items())
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("n_baskets"), *tallied)
 
-def _pair_counts(items: DataFrame, partners: DataFrame, n: int, pairs_per_task: int) -> DataFrame:
-    """Exact counts of all pairs that recur or that can be among an item's top ``n``.
 
-    An item is never paired with all partners of its widest large basket. That basket adds one
-    to the partners which the item meets elsewhere too. Its other partners all have a count of
-    one, so only the first ``n`` in sort order can make the item's list.
-    """
-    large = _large_baskets(items, partners, pairs_per_task)
-    if not large.total:
-        return _count(items.join(shuffled(partners), "basket"))
-    members, links = large.attach(items), large.attach(partners)
-    widest_first = F.expr("struct(-n_partners, basket)")
-    widest = checkpoint(first_per_key(members, ["item"], widest_first).select("item", "basket"))
+def _total(counts: DataFrame, more: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in _PAIR)
+    return counts.unionByName(more).groupBy(*_PAIR).agg(*sums)
 
-    small_pairs = large.exclude(items).join(shuffled(large.exclude(partners)), "basket")
-    other_members = members.join(shuffled(widest), ["item", "basket"], "left_anti")
-    elsewhere = checkpoint(_count(union_all([small_pairs, _pairs_in_blocks(other_members, links)])))
 
-    met_again = (
-        elsewhere.join(shuffled(widest), "item")
-        .join(shuffled(links), ["basket", "partner"], "left_semi")
-        .select("item", "partner")
-    )
-    in_widest = met_again.unionByName(_first_partners(widest, links, n)).distinct()
-    return (
-        elsewhere.unionByName(in_widest.withColumn("n_baskets", F.lit(1)))
-        .groupBy("item", "partner")
-        .agg(F.sum("n_baskets").alias("n_baskets"))
-    )
+def _top(counts: DataFrame, n: int) -> DataFrame:
+    return top_per_key(counts, ["item"], [F.desc("n_baskets"), "partner"], n, "rank")
 
 
 def _large_baskets(items: DataFrame, partners: DataFrame, pairs_per_task: int) -> Lookup:
@@ -88,8 +111,36 @@ def _large_baskets(items: DataFrame, partners: DataFrame, pairs_per_task: int) -
     return Lookup.of(large, ["basket"], "n_rows")
 
 
-def _pairs_in_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pair items with their baskets' partners, a block of items per task."""
+def _small_pairs(large: Lookup, items: DataFrame, partners: DataFrame) -> DataFrame:
+    return large.exclude(items).join(shuffled(large.exclude(partners)), "basket")
+
+
+def _twins(members: DataFrame) -> DataFrame:
+    """Each item with the first ``twin`` of the ``n_twins`` that are in the same baskets."""
+    signature = F.expr("struct(bit_xor(xxhash64(1, basket)), bit_xor(xxhash64(2, basket)))")
+    signed = members.groupBy("item").agg(signature.alias("baskets"))
+    groups = signed.groupBy("baskets").agg(F.expr("min(item) twin"), F.expr("count(*) n_twins"))
+    return checkpoint(Lookup.of(groups, ["baskets"], "n_twins").attach(signed).drop("baskets"))
+
+
+def _beside_widest(members: DataFrame, links: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """Each item's ``n`` widest baskets, and its pairs in all the others."""
+    widest = top_per_key(members, ["item"], [F.desc("n_partners"), "basket"], n, "rank")
+    widest = checkpoint(widest.select("item", "basket"))
+    others = members.join(shuffled(widest), ["item", "basket"], "left_anti")
+    return widest, pairs_in_blocks(others, links)
+
+
+def _add_widest(counts: DataFrame, widest: DataFrame, links: DataFrame, **tallies) -> DataFrame:
+    """Add to the count of each pair the item's widest baskets that have the partner."""
+    # A checkpoint can keep a constraint on a column that it lacks, which breaks a union of it.
+    counts = materialize(counts)
+    met = counts.join(shuffled(widest), "item").join(shuffled(links), ["basket", "partner"], "semi")
+    return _total(counts, _count(met, **tallies))
+
+
+def pairs_in_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pair items with their large baskets' partners, a block of items per task."""
     items = members.withColumn("block", F.expr("pmod(xxhash64(item), n_blocks)"))
     used = items.groupBy("basket", "n_partners").agg(F.collect_set("block").alias("blocks"))
     partners = (
@@ -100,10 +151,10 @@ def _pairs_in_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
     # The inputs are far smaller than the output, so Spark must not merge their partitions.
     keys = ["basket", "block"]
     blocks = items.repartition(shuffle_partitions(members.sparkSession), *keys)
-    return blocks.join(shuffled(partners), keys).select("item", "partner")
+    return blocks.join(shuffled(partners), keys).select("basket", *_PAIR)
 
 
-def _first_partners(widest: DataFrame, links: DataFrame, n: int) -> DataFrame:
+def _firsts(widest: DataFrame, links: DataFrame, n: int) -> DataFrame:
     """Pair each item with the ``n`` partners of its widest basket that sort first."""
     firsts = (
         top_per_key(links, ["basket"], ["partner"], n, "rank")

@@ -26,6 +26,7 @@ from cohortrisk.sources.tables import ReportTables, require_columns
 from cohortrisk.workspace import checkpoint
 
 _N_DISTINCT = "count(DISTINCT nullif(token, '')) AS n_distinct"
+_SKETCH_GROUPS = 1000
 
 
 def normalized_names(drug: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -122,13 +123,20 @@ def frequent_tokens(
     """The tokens above a share of all raw mentions, from one pass and a sketch of fixed size.
 
     The frequent-items sketch never undercounts and overcounts by at most ``error`` of the
-    total, so no token above the threshold is missed.
+    total, so no token above the threshold is missed. The sketches of the scan tasks are merged
+    in two levels, so that no task takes in more than a thousand of a million.
     """
     most_found = math.ceil(1 / (threshold - error))
     tracked = math.ceil(4 / error)
-    sketch = mentions(normalized_names(drug)).selectExpr(
-        f"approx_top_k(token, {most_found}, {tracked}) AS top", "count(*) AS total_mentions"
+    groups = mentions(normalized_names(drug)).withColumn(
+        "group", F.spark_partition_id() % _SKETCH_GROUPS
     )
+    sketches = groups.groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(token, {tracked}) AS sketch"), F.expr("count(*) AS n")
+    )
+    sketch = sketches.selectExpr(
+        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_mentions"
+    ).selectExpr(f"approx_top_k_estimate(sketch, {most_found}) AS top", "total_mentions")
     return (
         sketch.selectExpr("inline(top) AS (token, n)", "total_mentions")
         .selectExpr("token", "n / total_mentions AS estimated_share", "total_mentions")

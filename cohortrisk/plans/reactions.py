@@ -59,10 +59,12 @@ def top_reactions(tables: ReportTables, n: int = 5) -> DataFrame:
 def disproportionality(tables: ReportTables) -> DataFrame:
     """How much more often each reaction is reported with a drug than without it.
 
-    Covers every drug and reaction that share ``MIN_SIGNAL_REPORTS`` cleaned reports.
+    Covers every drug and reaction that share ``MIN_SIGNAL_REPORTS`` cleaned reports. Reactions
+    are trimmed and lower-cased, or a rare spelling would pass for a rare reaction.
     """
     spark = tables.reac.sparkSession
-    stated = _stated_reactions(tables)
+    stated = _stated_reactions(tables).withColumn("partner", F.expr("lower(trim(partner))"))
+    stated = stated.where("partner != ''")
     held, hot = in_parallel(
         spark, lambda: _drugs(tables), lambda: find_hot_keys(stated, ["basket"])
     )
@@ -71,7 +73,7 @@ def disproportionality(tables: ReportTables) -> DataFrame:
     reactions, n_all = in_parallel(spark, lambda: checkpoint(reacted), reports.count)
     pairs, per_drug, per_reaction = in_parallel(
         spark,
-        lambda: recurring_pairs(drugs, reactions).where(F.col("n_baskets") >= MIN_SIGNAL_REPORTS),
+        lambda: recurring_pairs(drugs, reactions, MIN_SIGNAL_REPORTS),
         lambda: Lookup.of(_report_counts(drugs, "item", "n_drug"), ["item"], "n_drug"),
         lambda: Lookup.of(_report_counts(reactions, "partner", "n_pt"), ["partner"], "n_pt"),
     )

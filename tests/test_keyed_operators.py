@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cohortrisk.operators import cooccurrence
 from cohortrisk.operators.cooccurrence import recurring_pairs, top_partners
 from cohortrisk.operators.keyed import first_per_key, top_per_key, union_all
 from cohortrisk.operators.lookup import Lookup
@@ -55,6 +56,15 @@ def test_a_large_lookup_keeps_every_row_and_spreads_the_hot_key(skewed, as_if_la
     assert largest_partition(attached) < 3_000
 
 
+def test_a_large_lookup_can_keep_unmatched_rows_or_read_its_rows_once(skewed, as_if_large):
+    counts = skewed.where("key % 2 = 0").groupBy("key").count()
+    lookup = Lookup.of(counts, ["key"], "count")
+    assert_same_rows(lookup.attach(skewed, "left"), skewed.join(counts, "key", "left"))
+    once = lookup.attach_once(skewed, "id")
+    assert physical_plan(once).count("Range (0, 30000") == 1 and largest_partition(once) < 4_500
+    assert_same_rows(once.select("key", "id", "count"), skewed.join(counts, "key"))
+
+
 def test_a_lookup_joins_back_to_its_source_without_adaptive_execution(spark, configure, tmp_path):
     configure("spark.sql.adaptive.enabled", "false")
     write_csv(spark.range(300).selectExpr("id % 7 AS key", "id / 300 AS x"), str(tmp_path))
@@ -158,11 +168,30 @@ def test_pair_counts_are_exact_however_many_baskets_count_as_large(spark, pairs_
     sides = [table.selectExpr("basket", f"explode({x}s) AS {x}") for x in ("item", "partner")]
     top = top_partners(*sides, 3, pairs_per_task)
     assert_same_rows(top, [pair for pair in ranked if pair[3] <= 3])
-    recurring = recurring_pairs(*sides, pairs_per_task)
-    assert_same_rows(recurring, [pair[:3] for pair in ranked if pair[2] > 1])
+    in_wide = Counter((i, p) for _, held, met in baskets[-3:] for i in held for p in met)
+    for least in (2, 3):
+        recurring = recurring_pairs(*sides, least, pairs_per_task, n_wide=F.col("basket") >= 1000)
+        expected = [(*pair[:3], in_wide[pair[:2]]) for pair in ranked if pair[2] >= least]
+        assert_same_rows(recurring, expected)
 
 
 def test_a_huge_basket_is_never_expanded_into_all_its_pairs(spark):
     huge = spark.range(100_000).selectExpr("0 AS basket", "id")
     top = top_partners(huge.toDF("basket", "item"), huge.toDF("basket", "partner"), 2)
     assert_same_rows(top.groupBy("partner", "rank").count(), [(0, 1, 100_000), (1, 2, 100_000)])
+
+
+def test_two_huge_baskets_with_the_same_items_build_few_pairs(spark, monkeypatch):
+    built = []
+
+    def counted(*sides, expand=cooccurrence.pairs_in_blocks):
+        built.append((pairs := expand(*sides)).count())
+        return pairs
+
+    monkeypatch.setattr(cooccurrence, "pairs_in_blocks", counted)
+    rows = spark.range(8000).selectExpr("id % 2 AS basket", "id DIV 2")
+    sides = rows.toDF("basket", "item"), rows.toDF("basket", "partner")
+    top = top_partners(*sides, 5).groupBy("partner", "n_baskets").count()
+    assert_same_rows(top, [(partner, 2, 4000) for partner in range(5)])
+    assert recurring_pairs(*sides, 3).count() == 0
+    assert built == [4000, 0]
