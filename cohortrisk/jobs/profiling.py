@@ -1,16 +1,17 @@
 """Profiles of the raw tables, and the exploratory study of the labelled cohort."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrisk.jobs.inputs import job_folder, load_enriched
+from cohortrisk.jobs.inputs import job_folder, load_cohort, load_enriched
 from cohortrisk.models.explanation import score_importances
 from cohortrisk.operators.correlation import as_matrix, correlations
 from cohortrisk.operators.distributions import STATISTICS, Distributions, value_counts
 from cohortrisk.operators.keyed import union_all
-from cohortrisk.operators.profiling import approximate_quartiles, double_columns, fill_counts
+from cohortrisk.operators.profiling import approximate_quartiles, fill_counts, numeric_columns
 from cohortrisk.plans import exploration
 from cohortrisk.plans.exploration import (
     BOX_VARIABLES,
@@ -19,10 +20,17 @@ from cohortrisk.plans.exploration import (
     KEY_VARIABLES,
     TARGET,
 )
-from cohortrisk.plans.labelling import NUMERIC_COLUMNS
+from cohortrisk.plans.labelling import EXPORT_COLUMNS
+from cohortrisk.plans.reports import clean_reports
 from cohortrisk.session import in_parallel
-from cohortrisk.sources.csv import read_csv, write_csv, write_csvs
-from cohortrisk.sources.tables import REPORT_TABLES, SURVEY_TABLES, load_table, load_tables
+from cohortrisk.sources.csv import read_csv, read_untyped_csv, write_csv, write_csvs
+from cohortrisk.sources.tables import (
+    REPORT_TABLES,
+    SURVEY_TABLES,
+    load_report_tables,
+    load_table,
+    load_tables,
+)
 from cohortrisk.workspace import checkpoint
 
 
@@ -40,8 +48,9 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean, deviation, extremes and exact quartiles of every survey variable."""
     tables = load_tables(spark, data_dir, SURVEY_TABLES)
-    counts = union_all(value_counts(t, double_columns(t), f"{name}.") for name, t in tables.items())
-    names = [f"{name}.{column}" for name, rows in tables.items() for column in double_columns(rows)]
+    measured = {name: numeric_columns(rows) for name, rows in tables.items()}
+    counts = union_all(value_counts(tables[name], measured[name], f"{name}.") for name in tables)
+    names = [f"{name}.{column}" for name in tables for column in measured[name]]
     return Distributions.from_counts(counts, names).summary.selectExpr(
         "substring_index(variable_name, '.', 1) AS table_name",
         "substring(variable_name, instr(variable_name, '.') + 1) AS column_name",
@@ -53,13 +62,35 @@ def survey_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_survey_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every survey variable, for when exact ones cost too much."""
     tables = load_tables(spark, data_dir, SURVEY_TABLES)
-    return _by_table(tables, lambda rows: approximate_quartiles(rows, double_columns(rows)))
+    return _by_table(tables, lambda rows: approximate_quartiles(rows, numeric_columns(rows)))
 
 
 def survey_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of demographic variables, over the rows that hold both."""
     demo = load_table(spark, data_dir, "survey_demo")
-    return correlations(demo, double_columns(demo))
+    return correlations(demo, numeric_columns(demo))
+
+
+def correlate_stored_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The correlations in the study's CSV tables, among the columns that turn out to be numeric.
+
+    Stores ``reports``, ``cohort`` and ``enriched``, and reads them back with no declared types.
+    """
+    folder = job_folder(spark, output_dir, "correlate_stored_tables")
+    builders = {
+        "reports": lambda: clean_reports(load_report_tables(spark, data_dir)),
+        "cohort": lambda: load_cohort(spark, data_dir),
+        "enriched": lambda: load_enriched(spark, data_dir).select(*EXPORT_COLUMNS),
+    }
+
+    def stored(name: str) -> DataFrame:
+        write_csv(builders[name](), f"{folder}/{name}")
+        return read_untyped_csv(spark, f"{folder}/{name}")
+
+    tables = dict(zip(builders, in_parallel(spark, *(partial(stored, name) for name in builders))))
+    return _by_table(tables, lambda rows: correlations(rows, numeric_columns(rows)))
 
 
 def risk_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,18 +157,19 @@ def explore_cohort(spark: SparkSession, data_dir: str, output_dir: str | None =
     all charts, the group means and the feature importances.
     """
     enriched = load_enriched(spark, data_dir)
+    numeric = numeric_columns(enriched)
     folder = job_folder(spark, output_dir, "explore_cohort")
     distributions, pairs, grid, _ = in_parallel(
         spark,
-        lambda: Distributions.of(enriched, NUMERIC_COLUMNS),
-        lambda: checkpoint(correlations(enriched, NUMERIC_COLUMNS)),
+        lambda: Distributions.of(enriched, numeric),
+        lambda: checkpoint(correlations(enriched, numeric)),
         lambda: exploration.participant_grid(enriched),
         lambda: _explain_score(enriched, folder),
     )
     tables = {
         "preview": exploration.preview(enriched),
         "column_types": fill_counts(enriched),
-        "all_correlations": as_matrix(pairs, NUMERIC_COLUMNS),
+        "all_correlations": as_matrix(pairs, numeric),
         "correlation_matrix": as_matrix(pairs, KEY_VARIABLES),
         "histograms": distributions.only(KEY_VARIABLES).histograms(),
         "densities": distributions.only(DENSITY_VARIABLES).densities(),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortrisk.functions.values import clip
 from cohortrisk.operators.distributions import numbers_sql
-from cohortrisk.session import names_table
+from cohortrisk.session import names_table, small_table
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,6 +17,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if either side is constant. That is judged by the extremes, because floating-point error
     can give a constant a tiny variance and with it an arbitrary correlation.
     """
+    if not columns:
+        schema = "x_name string, y_name string, n_pairs long, correlation double"
+        return small_table(rows.sparkSession, [], schema)
     triangle = (
         rows.selectExpr(f"{numbers_sql(columns)} AS numbers")
         .selectExpr("numbers", "posexplode(numbers) AS (i, x)")

@@ -4,16 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from cohortrisk.functions.values import present_sql, quoted, text_sql
 from cohortrisk.operators.distributions import numbers_sql
 from cohortrisk.operators.quantiles import QUARTILES
 from cohortrisk.session import names_table
 
+IDENTIFIERS = ("row_id", "seqn", "participant_id", "primaryid", "caseid")
 
-def double_columns(rows: DataFrame) -> list[str]:
-    """The columns that hold measurements, as opposed to keys and text."""
-    return [name for name, kind in rows.dtypes if kind == "double"]
+
+def numeric_columns(rows: DataFrame, keys: Sequence[str] = IDENTIFIERS) -> list[str]:
+    """The columns that hold measurements: all of a numeric type, whole or not, but the ``keys``."""
+    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name not in keys]
 
 
 def _per_column(rows: DataFrame, figures: dict[str, str], by: Sequence[str] = ()) -> DataFrame:

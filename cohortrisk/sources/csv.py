@@ -4,9 +4,10 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortrisk.functions.values import missing_to_null
+from cohortrisk.functions.values import missing_to_null, parse_number, quoted
 from cohortrisk.session import in_parallel
 from cohortrisk.sources import outputs
 
@@ -26,9 +27,9 @@ def scan_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, **options
 ) -> DataFrame:
     """Read any headed CSV, with missing markers as null. Without a schema, types are inferred."""
-    reader = spark.read.options(**{**_DIALECT, "multiLine": True, "mode": "FAILFAST", **options})
-    rows = reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False)
-    return missing_to_null(rows)
+    strict = {"multiLine": True, "mode": "FAILFAST", "inferSchema": schema is None}
+    reader = spark.read.options(**_DIALECT | strict | options)
+    return missing_to_null(reader.csv(path, schema=schema, enforceSchema=False))
 
 
 def write_csv(rows: DataFrame, folder: str, **facts) -> outputs.Version:
@@ -47,6 +48,19 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     return scan_csv(spark, version.path, version.schema, lineSep="\n")
 
 
+def read_untyped_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """A CSV output, typed by what it holds: columns with numbers and nothing else are doubles.
+
+    Spark's own inference would also take ``4d`` and ``Infinity`` for numbers.
+    """
+    rows = scan_csv(spark, outputs.current(spark, folder).path, inferSchema=False, lineSep="\n")
+    texts = {name: F.col(quoted(name)) for name in rows.columns}
+    parses = (F.when(F.isnotnull(text), F.isnotnull(parse_number(text))) for text in texts.values())
+    numeric = rows.agg(*map(F.bool_and, parses)).first()
+    found = (name for name, is_numeric in zip(texts, numeric, strict=True) if is_numeric)
+    return rows.withColumns({name: parse_number(texts[name]) for name in found})
+
+
 def write_csvs(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Store each table as the CSV output of its name, all at the same time."""
     writes = (partial(write_csv, rows, f"{folder}/{name}") for name, rows in tables.items())

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -10,10 +11,11 @@ import pytest
 from cohortrisk import workspace
 from cohortrisk.errors import InputError, SettingsError
 from cohortrisk.functions.values import MISSING_MARKERS
+from cohortrisk.operators.profiling import numeric_columns
 from cohortrisk.session import broadcast_limit, default_setting, small_table
-from cohortrisk.sources import outputs
+from cohortrisk.sources import filesystem, outputs
 from cohortrisk.sources.batches import BatchTable
-from cohortrisk.sources.csv import read_csv, scan_csv, write_csv
+from cohortrisk.sources.csv import read_csv, read_untyped_csv, scan_csv, write_csv
 from tests.support import assert_same_rows, rows_of
 
 
@@ -99,6 +101,28 @@ def test_upserts_are_taken_once_and_survive_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_appended_batches_are_merged_in_tiers_and_opened_by_one_marker(spark, tmp_path):
+    def reopened():
+        return BatchTable(spark, str(tmp_path), "id long", compact_after=2)
+
+    for batch in range(13):
+        reopened().add(batch, spark.range(batch, batch + 1, 1, 1))
+    with mock.patch.object(filesystem, "read_text", wraps=filesystem.read_text) as read_marker:
+        rows = reopened().read()
+    assert read_marker.call_count == 1
+    assert_same_rows(rows, spark.range(13))
+    assert_same_rows(reopened().read(through=9), spark.range(10))
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 3
+
+
+def test_only_columns_with_nothing_but_numbers_are_found_numeric(spark, tmp_path):
+    rows = [("1", " 2.5", "4d", None), (None, "070", "5", None)]
+    write_csv(small_table(spark, rows, "a string, b string, c string, d string"), str(tmp_path))
+    found = read_untyped_csv(spark, str(tmp_path))
+    assert_same_rows(found.select(numeric_columns(found)), [(1.0, 2.5), (None, 70.0)])
+    assert numeric_columns(spark.range(1).selectExpr("id", "id AS row_id", "'1'")) == ["id"]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     [file] = workspace.materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert workspace.shared_folder(spark).removeprefix("file:") in file
