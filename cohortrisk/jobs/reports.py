@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortrisk.jobs.inputs import export, job_folder
+from cohortrisk.jobs.inputs import job_folder
 from cohortrisk.plans import cases, quality, reports
 from cohortrisk.sources.csv import read_csv, write_csv
 from cohortrisk.sources.tables import load_report_tables, load_table, load_tables
@@ -14,7 +14,8 @@ def build_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Stores ``reports`` as CSV.
     """
     cleaned = reports.clean_reports(load_report_tables(spark, data_dir))
-    return export(cleaned, f"{job_folder(spark, output_dir, 'build_reports')}/reports")
+    write_csv(cleaned, f"{job_folder(spark, output_dir, 'build_reports')}/reports")
+    return cleaned
 
 
 def reload_reports_csv(
@@ -60,11 +61,11 @@ def report_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspected_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cases that repeat an earlier one under a new case id, going by outside case numbers.
+    """The cleaned reports that repeat another case's outside number, patient and event year.
 
     Cleaning merges only the versions of one case id, so these are counted twice in the strata.
     """
-    return quality.duplicate_cases(load_table(spark, data_dir, "report_demo"))
+    return quality.duplicate_cases(load_report_tables(spark, data_dir))
 
 
 def report_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

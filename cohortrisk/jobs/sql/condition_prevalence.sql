@@ -2,8 +2,22 @@ WITH people AS (
     SELECT participant_id, ethnicity_detailed, wtint2yr AS weight
     FROM survey_people JOIN survey_demo USING (row_id)
     QUALIFY row_number() OVER (PARTITION BY participant_id ORDER BY row_id) = 1
+), leads AS (
+    SELECT *,
+           CASE ever_asthma WHEN 1 THEN current_asthma WHEN 2 THEN 2 END AS asthma,
+           CASE WHEN liver_condition = 1 OR any_liver_condition = 1 THEN 1
+                WHEN liver_condition = 2 OR any_liver_condition = 2 THEN 2 END AS liver
+    FROM condition_answers
+), implied AS (
+    SELECT * EXCLUDE (health_score, yes_score, asthma, liver) REPLACE (
+        asthma AS current_asthma,
+        if(asthma = 1, asthma_attack_past_year, asthma) AS asthma_attack_past_year,
+        if(asthma = 1, asthma_emergency_past_year, asthma) AS asthma_emergency_past_year,
+        if(liver = 1, fatty_liver, liver) AS fatty_liver,
+        if(liver = 1, liver_cirrhosis, liver) AS liver_cirrhosis)
+    FROM leads
 ), answers AS (
-    UNPIVOT (SELECT * EXCLUDE (health_score, yes_score) FROM condition_answers)
+    UNPIVOT implied
     ON COLUMNS(* EXCLUDE participant_id) INTO NAME condition VALUE answer
 ), counted AS (
     SELECT ethnicity_detailed, condition, count(*) AS n_answered,

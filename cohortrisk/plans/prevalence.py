@@ -11,6 +11,15 @@ from cohortrisk.plans.cohort import ETHNICITIES, NO, YES, condition_columns, hea
 from cohortrisk.sources.tables import SurveyTables, require_columns
 
 INTERVIEW_WEIGHT = "wtint2yr"
+# Follow-up questions, in the order asked, with the questions to which a "yes" leads to them.
+# Adults and children have different lead questions about the liver.
+LEAD_QUESTIONS = {
+    "current_asthma": ("ever_asthma",),
+    "asthma_attack_past_year": ("current_asthma",),
+    "asthma_emergency_past_year": ("current_asthma",),
+    "fatty_liver": ("liver_condition", "any_liver_condition"),
+    "liver_cirrhosis": ("liver_condition", "any_liver_condition"),
+}
 
 
 def _weighted_people(demo: DataFrame, weight: str) -> DataFrame:
@@ -25,13 +34,27 @@ def _weighted_people(demo: DataFrame, weight: str) -> DataFrame:
     return people.where("ethnicity_detailed IS NOT NULL AND weight > 0")
 
 
+def with_implied_answers(health: DataFrame) -> DataFrame:
+    """Count a "no" to a lead question as a "no" to its follow-ups, which are then never asked.
+
+    A follow-up's own answer counts only after a "yes", unless the table lacks the lead question.
+    """
+    asked = set(health.columns)
+    for question, leads in LEAD_QUESTIONS.items():
+        if question in asked and (answers := ", ".join(lead for lead in leads if lead in asked)):
+            implied = f"IF({YES} IN ({answers}), {question}, IF({NO} IN ({answers}), {NO}, 0))"
+            health = health.withColumn(question, F.expr(implied))
+    return health
+
+
 def condition_prevalence(tables: SurveyTables, weight: str = INTERVIEW_WEIGHT) -> DataFrame:
     """Per ethnicity and condition, the share of "yes" among those who answered yes or no.
 
-    ``sample_share`` counts heads and ``prevalence`` sums sampling weights. Unequal weights make
-    a sample worth fewer people, so the 95% interval rests on Kish's ``effective_size``.
+    Implied answers count, so every share is one of the whole group. ``sample_share`` counts heads
+    and ``prevalence`` sums sampling weights. Unequal weights make a sample worth fewer people, so
+    the 95% interval rests on Kish's ``effective_size``.
     """
-    health = health_scores(tables.conditions)
+    health = with_implied_answers(health_scores(tables.conditions))
     counts = (
         _weighted_people(tables.demo, weight)
         .join(shuffled(health), "participant_id")

@@ -14,6 +14,7 @@ from cohortrisk.plans.cases import (
     CaseRules,
     best_versions,
     eligible_versions,
+    one_per_report,
     screen_versions,
     version_rank,
 )
@@ -22,18 +23,22 @@ from cohortrisk.sources.tables import ReportTables, keyed_details, require_colum
 from cohortrisk.workspace import checkpoint
 
 
-def _winner_fates(tables: ReportTables, rules: CaseRules) -> DataFrame:
-    """How many of each quarter's case winners end in each ``fate``."""
+def _detail_flags(tables: ReportTables) -> DataFrame:
     details = {
         "has_drug": keyed_details(tables.drug, "drug", []),
         "has_reaction": keyed_details(tables.reac, "reac", []),
     }
+    return presence_flags(details, ["primaryid"])
+
+
+def _winner_fates(tables: ReportTables, rules: CaseRules) -> DataFrame:
+    """How many of each quarter's case winners end in each ``fate``."""
     # Any number of cases may share a report id, so they are counted before they are joined.
     contenders = (
         best_versions(tables.demo, ["primaryid", "quarter_id"], rules=rules)
         .groupBy("primaryid", "quarter_id", "domestic")
         .agg(F.count("*").alias("n"), F.min(version_rank()).alias("rank"))
-        .join(shuffled(presence_flags(details, ["primaryid"])), "primaryid", "left")
+        .join(shuffled(_detail_flags(tables)), "primaryid", "left")
     )
     judged = contenders.selectExpr(
         "quarter_id",
@@ -112,25 +117,33 @@ def link_audit(tables: ReportTables) -> DataFrame:
     )
 
 
-def duplicate_cases(demo: DataFrame, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
-    """The study's cases that carry the outside case number of an earlier one.
+def duplicate_cases(tables: ReportTables, rules: CaseRules = DEFAULT_RULES) -> DataFrame:
+    """The cleaned reports that repeat an earlier cleaned report under another case id.
 
-    A case is ``matched_on`` its sender's own number or on an authority's, and may be listed for
-    both. It points to the first case loaded with that number, so a group of any size takes one
-    row per member and not one per pair.
+    Outside case numbers collide, so besides the number, the patient's sex and age in whole years
+    and the year of the event must agree. A case is ``matched_on`` an authority's number or on that
+    of its sender, if it names one, and may be listed for both. It points to the first such case
+    loaded, so a group of any size takes one row per member and not one per pair.
     """
-    numbers = ["mfr_sndr", "mfr_num", "auth_num"]
-    require_columns(demo, "report_demo", numbers)
-    cases = best_versions(demo, numbers, rules=rules).where("domestic AND caseid IS NOT NULL")
+    stated = ["mfr_sndr", "mfr_num", "auth_num", "sex", "age", "age_cod", "event_dt"]
+    require_columns(tables.demo, "report_demo", stated)
+    complete = _detail_flags(tables).where("has_drug AND has_reaction")
+    cases = (
+        one_per_report(best_versions(tables.demo, ["primaryid", *stated], rules=rules))
+        .join(shuffled(complete), "primaryid", "left_semi")
+        .where("caseid IS NOT NULL")
+        .withColumn("years", age_in_years(F.col("age"), F.coalesce("age_cod", F.lit("YR"))))
+    )
     numbered = checkpoint(
         cases.selectExpr(
             "row_id",
             "caseid",
-            """stack(2, 'sender_number', coalesce(mfr_sndr, ''), mfr_num,
+            "struct(nullif(sex, 'UNK') AS sex, floor(years) AS years, event_dt) AS patient",
+            """stack(2, 'sender_number', mfr_sndr, mfr_num,
                         'authority_number', '', auth_num) AS (matched_on, issuer, case_number)""",
-        ).where("trim(case_number) != ''")
+        ).where("issuer IS NOT NULL AND trim(case_number) != '' AND patient.years IS NOT NULL")
     )
-    keys = ["matched_on", "issuer", "case_number"]
+    keys = ["matched_on", "issuer", "case_number", "patient"]
     groups = numbered.groupBy(*keys).agg(
         F.min_by("caseid", "row_id").alias("first_caseid"), F.count("*").alias("n_cases")
     )

@@ -61,6 +61,11 @@ def medium_data() -> str:
     return _tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return _tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

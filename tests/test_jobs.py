@@ -7,26 +7,42 @@ import pytest
 from cohortrisk.jobs import sql
 from cohortrisk.jobs.catalog import JOBS
 from tests.builders import QUARTERS
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    rows_of,
+    run_sql,
+    stored_plans,
+)
 
 STATED_IN_SQL = [name for name in JOBS if name in sql.names()]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit")
 
 
+def assert_scalable(plan: str) -> None:
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan], plan
+
+
 @pytest.fixture(scope="module")
 def awkward_runs(request, spark, awkward_data) -> dict[str, Future]:
-    """The runs that the selected tests need, made four at a time because each is small."""
+    """The runs that the selected tests need, made four at a time because each is small.
+
+    The plans of all steps that the jobs store on their way are checked here.
+    """
     tests = (test for test in request.session.items if "awkward_runs" in test.fixturenames)
     names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(JOBS[name], spark, awkward_data) for name in names}
+    with stored_plans() as plans, ThreadPoolExecutor(4) as pool:
+        runs = {name: pool.submit(JOBS[name], spark, awkward_data) for name in names}
+    for plan in plans:
+        assert_scalable(plan)
+    return runs
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_job_matches_sql_on_awkward_rows(awkward_runs, awkward_data, name):
     result = awkward_runs[name].result()
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    assert_scalable(physical_plan(result))
     assert_matches_sql(result, name, awkward_data)
 
 
@@ -74,6 +90,9 @@ def test_each_quarter_is_analysed_as_if_it_stood_alone(spark, awkward_data):
         ("explore_cohort", 10),
         ("baseline_class_report", 0),
         ("evaluate_forest", 0),
+        ("compare_risk_models", 0),
+        ("correlate_stored_tables", 0),
+        ("approx_frequent_drugs", 0),
         ("build_reports_from_files", 0),
         ("build_cohort_from_files", 0),
         ("load_drug_files", 0),
