@@ -4,6 +4,7 @@ Every language has its own probability for each piece of one fixed, public vocab
 likelihood is the sum over all ways of cutting it into pieces, which the forward algorithm finds
 (``lattice``). Pieces stay within words, so that sum is a product over words, and each distinct
 word is worked out once. Digits, punctuation and white space are no evidence and are skipped.
+One more model, in which all pieces are equally likely, stands for the languages never seen.
 
 The probabilities are learned by expectation maximisation over a table of word counts. Spark
 takes the expectations; only one number per language and piece comes back.
@@ -37,6 +38,7 @@ MAX_LANGUAGES = 256
 
 # The share of each language's probability that is spread evenly over the vocabulary.
 _SMOOTHING = 0.01
+_UNSEEN_LANGUAGE_PRIOR = 0.001
 
 
 def _lettered_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.BinaryArray]]:
@@ -113,7 +115,7 @@ class LanguageModel:
         )
         sample = labelled.join(
             F.broadcast(small_table(spark, rates, "lang string, language int, rate double")), "lang"
-        ).where(corpus.uniform_draw("text") < F.col("rate"))
+        ).where(corpus.uniform_draw("doc_id", "text") < F.col("rate"))
         uses = tasks.map_batches(
             sample.select("language", "text"),
             _count_words,
@@ -138,10 +140,12 @@ class LanguageModel:
         return type(self)(self.trie, self.languages, self.log_priors, log_probs.astype(np.float32))
 
     def word_likelihoods(self, found: pa.Array) -> np.ndarray:
-        """The log-likelihood of each word (row) in each language (column)."""
-        totals = np.zeros((len(found), len(self.languages)))
+        """The log-likelihood of each word (row) in each language and, last, in an unseen one."""
+        uniform = -np.log(self.trie.n_pieces)
+        log_probs = np.pad(self.log_probs, [(0, 0), (0, 1)], constant_values=uniform)
+        totals = np.zeros((len(found), log_probs.shape[1]))
         for owners, lattice in lattices(self.trie, found):
-            np.add.at(totals, owners, lattice.likelihoods(self.log_probs))
+            np.add.at(totals, owners, lattice.likelihoods(log_probs))
         return totals
 
 
@@ -155,20 +159,21 @@ class _Predictor:
     def predict(self, texts: pa.Array) -> pa.Array:
         model = self.shared.value
         n_languages = len(model.languages)
-        evidence = np.tile(model.log_priors, (len(texts), 1))
+        log_priors = np.append(model.log_priors, np.log(_UNSEEN_LANGUAGE_PRIOR))
+        evidence = np.tile(log_priors, (len(texts), 1))
         has_letter = np.zeros(len(texts), bool)
         for rows, found in _lettered_words(texts):
             values, indices = _word_memo(self).look_up(found)
-            scores = tasks.raw_bytes(values)[0].view(np.float32).reshape(len(values), n_languages)
+            scores = tasks.raw_bytes(values)[0].view(np.float32).reshape(-1, len(log_priors))
             has_letter[rows] = True
             for language, own in enumerate(scores.T):
                 evidence[:, language] += np.bincount(rows, own[indices], len(texts))
 
         best, score = np.full(len(texts), n_languages), np.zeros(len(texts))
         if n_languages:
-            evidence = evidence[has_letter]
-            best[has_letter] = evidence.argmax(axis=1)
-            score[has_letter] = 1 / np.exp(evidence - evidence.max(axis=1)[:, None]).sum(axis=1)
+            known, total = evidence[has_letter, :-1], np.logaddexp.reduce(evidence[has_letter], 1)
+            best[has_letter] = known.argmax(axis=1)
+            score[has_letter] = np.exp(known.max(axis=1) - total)
         names = pa.array([*model.languages, UNDETERMINED]).take(best)
         fields = ["lang_pred", "score", "has_letter"]
         return pa.StructArray.from_arrays([names, score, has_letter], fields)
@@ -199,10 +204,11 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, its likeliest language ``lang_pred``, and that one's ``score``.
 
-    The score is the posterior probability, from the whole text and nothing else; ties go to the
-    language that sorts first. A text that is null, empty or without letters is ``und`` with score
-    0, as is every text if the model knows no language. Rows are independent, so null ids and
-    repeated rows pass through. Other columns are ignored, and no rows give no rows.
+    The score is the posterior probability, from the whole text and nothing else, and is near 0 for
+    a text unlike all known languages. Ties go to the language that sorts first. A text that is
+    null, empty or without letters is ``und`` with score 0, as is every text if the model knows no
+    language. Rows are independent, so null ids and repeated rows pass through. Other columns are
+    ignored, and no rows give no rows.
     """
     judged = spread(corpus.texts(docs)).select("doc_id", _prediction(docs.sparkSession, model))
     return judged.select("doc_id", "prediction.lang_pred", "prediction.score")

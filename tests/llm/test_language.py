@@ -73,10 +73,16 @@ def test_odd_rows_have_their_stated_results(spark, model):
     assert_same_rows(keep_identified(docs, model), kept)
 
 
+def test_a_text_unlike_all_known_languages_scores_low_and_is_not_kept(spark, model):
+    docs = documents(spark, [(1, "这句话是为了测试而编的。"), (2, "Это предложение придумано.")])
+    assert all(row.score < 0.01 for row in identify_languages(docs, model).collect())
+    assert keep_identified(docs, model).count() == 0
+
+
 def test_ties_go_to_the_first_language_and_are_too_unsure_to_keep(spark):
     alike = LanguageModel(PieceTrie(PIECES), ["a", "b", "c"], np.zeros(3), -np.ones((261, 3)))
     docs = documents(spark, [(1, "abab")])
-    assert_same_rows(identify_languages(docs, alike), [(1, "a", 1 / 3)])
+    assert rows_of(identify_languages(docs, alike)) == [(1, "a", pytest.approx(1 / 3, abs=1e-4))]
     assert keep_identified(docs, alike).count() == 0
 
 
@@ -88,7 +94,8 @@ def test_without_labels_nothing_is_known_and_only_letterless_texts_go(spark, no_
 
 
 def test_the_query_is_right_on_documents_that_it_has_not_seen(spark, medium_data):
-    true = dict(rows_of(pq.read_table(f"{medium_data}/documents.parquet", columns=["doc_id", "lang"])))
+    stored = pq.read_table(f"{medium_data}/documents.parquet", columns=["doc_id", "lang"])
+    true = dict(rows_of(stored))
     found = queries.document_languages(spark, medium_data).collect()
     assert {row[:2] for row in found} == {(at, zlib.crc32(b"%d" % at) % 4 == 2) for at in true}
     hits = [row.lang_pred == true[row.doc_id] for row in found if row.held_out]
