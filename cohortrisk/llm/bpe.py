@@ -85,7 +85,7 @@ class MergeList:
         return [number for number in ids if number is not None]
 
     def stable_start(self, word: bytes) -> tuple[list[int], int]:
-        """Slide the window along a word: the ids that nothing after it can change, and their bytes."""
+        """Slide the window along a word: the ids that no more bytes can change, and their size."""
         ids, position = [], 0
         while len(word) - position >= self.window:
             stable_until = position + self.window - self.lookahead

@@ -24,7 +24,11 @@ from pyspark.sql import DataFrame
 from cohortrisk.llm import corpus, tasks
 from cohortrisk.operators.skew import spread
 
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
+}
 
 # Lower-cases A to Z, and blanks every other ASCII character that is not a letter or digit.
 _TO_WORDS = bytes(b if b > 0x7F or chr(b).isalnum() else ord(" ") for b in range(256)).lower()

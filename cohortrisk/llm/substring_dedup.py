@@ -103,7 +103,7 @@ def _span_rows(rule: SpanRule, batches: tasks.Batches) -> tasks.Batches:
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """The spans that occur earlier too: their document's identity, ``first`` sentence and ``size``."""
+    """The spans that occur earlier too: their document, ``first`` sentence and ``size``."""
     texts = spread(corpus.texts(docs, *corpus.identity()))
     spans = tasks.map_batches(texts, partial(_span_rows, rule), _SPANS)
     place = [*corpus.IDENTITY, "first"]

@@ -36,7 +36,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 
 def words(draw: random.Random, n_words: int, language: str = "en") -> list[str]:
-    return ["".join(draw.choices(SYLLABLES[language], k=draw.randint(2, 4))) for _ in range(n_words)]
+    syllables = SYLLABLES[language]
+    return ["".join(draw.choices(syllables, k=draw.randint(2, 4))) for _ in range(n_words)]
 
 
 def prose(draw: random.Random, n_sentences: int, language: str = "en") -> str:

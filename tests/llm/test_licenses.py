@@ -30,7 +30,7 @@ NOTICES = {
     "the GNU General Public License as published by the Free Software Foundation; either version"
     " 2 of the License, or (at your option) any later version.": {"gpl-2.0-or-later"},
     "GNU Affero General Public Licence": {"agpl"},
-    "Dual-licensed: GPLv2 or the 3-clause BSD license": {"dual-licensed", "gpl-2.0", "bsd-3-clause"},
+    "Dual-licensed: GPLv2 or 3-clause BSD license": {"dual-licensed", "gpl-2.0", "bsd-3-clause"},
     "Licensed under CC BY-NC 4.0.": {"cc-by-nc-4.0"},
     "https://creativecommons.org/licenses/by-nc-sa/3.0/": {"cc-by-nc-sa-3.0"},
     "a Creative Commons Attribution-ShareAlike licence": {"cc-by-sa"},
@@ -91,7 +91,8 @@ def test_no_rule_is_hidden_by_its_keywords_or_by_another_rule(scanner):
         for _ in range(20):
             example = example_of(rule.pattern, draw)
             assert re.fullmatch(rule.pattern, example)
-            assert rule.label in {found.label for found in scanner.scan(example.encode())[1]}, example
+            _, found = scanner.scan(example.encode())
+            assert rule.label in {detection.label for detection in found}, example
 
 
 def test_only_a_containing_detection_of_no_lower_priority_suppresses():
@@ -107,7 +108,8 @@ def test_only_a_containing_detection_of_no_lower_priority_suppresses():
 
 
 def test_the_query_reports_every_base_phrase_in_odd_and_ordinary_rows(spark, small_texts, tmp_path):
-    tricky = ["CC-BY cc_by, cc\nby", "acc by; cc bye; cc\xa0by", "x " * 500_000 + "ALL rights reserved"]
+    tricky = ["CC-BY cc_by, cc\nby", "acc by; cc bye; cc\xa0by"]
+    tricky.append("x " * 500_000 + "ALL rights reserved")
     rows = [*odd_documents(), *small_texts.items(), *enumerate([*NOTICES, *tricky], 1000)]
     with_clashes(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.license_notices(spark, str(tmp_path)).collect()
@@ -120,6 +122,7 @@ def test_the_query_reports_every_base_phrase_in_odd_and_ordinary_rows(spark, sma
 
 def test_rules_are_a_parameter_and_detections_say_where_they_are(spark, no_docs):
     rules = [Rule(80, "house", ("acme",), "acme (?:public )?terms")]
-    [row] = scan_licenses(documents(spark, [(1, "See: the ACME terms, not the GPL")]), rules).collect()
+    docs = documents(spark, [(1, "See: the ACME terms, not the GPL")])
+    [row] = scan_licenses(docs, rules).collect()
     assert (row.detections, row.score) == ([("house", 2, 4, 80, False)], 0.8)
     assert scan_licenses(no_docs).count() == 0

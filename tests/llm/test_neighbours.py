@@ -26,7 +26,7 @@ def brute_force(vectors: dict[int, list[float]], k: int) -> list[tuple]:
 
 def test_a_factor_of_one_is_exact_with_ties_and_a_very_common_vector(spark):
     grid = np.random.default_rng(14).integers(1, 9, (3000, 3)).astype(float).tolist()
-    vectors = {at: [1.0, 2.0, 3.0] if at % 3 == 0 else vector for at, vector in enumerate(grid, -200)}
+    vectors = {at: [1.0, 2.0, 3.0] if at % 3 == 0 else own for at, own in enumerate(grid, -200)}
     table = small_table(spark, vectors.items(), SCHEMA)
     index = VantageIndex.build(table, shard_rows=500)
     assert max(len(row.ids) for row in index.trees.collect()) < 600

@@ -94,11 +94,11 @@ def test_odd_documents_are_cut_placed_and_assembled(odd_docs, ids_of):
     content = defaultdict(bytes)
     for row in sorted(rows, key=lambda row: row.offset):
         content[row.sequence_id] += row.ids
-    assert {row.sequence_id: row.ids for row in packing.assemble_sequences(placed).collect()} == content
+    assert_same_rows(packing.assemble_sequences(placed).drop("pieces"), content.items())
 
 
 def test_a_length_that_most_pieces_share_is_spread_over_the_tasks(spark, as_if_large):
-    pieces = spark.range(9000).selectExpr("1L AS doc_id", "0 AS piece", "greatest(id % 20, 12) length")
+    pieces = spark.range(9000).selectExpr("1L doc_id", "0 piece", "greatest(id % 20, 12) length")
     placed = packing.place_pieces(pieces.withColumn("offset", pieces.length), 32)
     assert largest_partition(placed) < 2000
     assert max(sequence_loads(placed.collect())) <= 32

@@ -26,7 +26,8 @@ def test_odd_documents_come_back_in_order_of_id(spark, odd_docs, ids_of, tmp_pat
     rows = store.read().orderBy("start").collect()
     expected = [(at, pack_ids([*ids_of(text), 2])) for at, text in odd_documents()]
     assert_same_rows([(row.doc_id, row.ids) for row in rows], expected)
-    assert [row.doc_id for row in rows] == [*sorted(at for at, _ in expected if at is not None), None]
+    ascending = sorted(at for at, _ in expected if at is not None)
+    assert [row.doc_id for row in rows] == [*ascending, None]
     lengths = (len(unpack_ids(row.ids)) for row in rows[:-1])
     assert [row.start for row in rows] == [0, *itertools.accumulate(lengths)]
     assert_same_rows(store.read([0, 10, 77, 999]), [r for r in rows if r.doc_id in (0, 10, 77)])
