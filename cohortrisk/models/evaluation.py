@@ -160,14 +160,16 @@ class Experiment:
     def _ranked_report(self, model: str, classifier: Classifier, **tables: DataFrame) -> DataFrame:
         scored = checkpoint(self._scored(classifier, **tables))
         by, by_class = ["evaluation"], ["evaluation", "risk_class"]
-        report = metrics.class_report(metrics.confusion_counts(scored, LABEL, PREDICTION, by, "n"), by)
+        counts = metrics.confusion_counts(scored, LABEL, PREDICTION, by, "n")
         chances = (
             F.struct(F.lit(name).alias("risk_class"), classifier.probability(name).alias("score"))
             for name in _PROBABILITIES.values()
         )
         ranked = scored.select("*", F.inline(F.array(*chances)))
-        areas = metrics.roc_areas(ranked.selectExpr("*", f"{LABEL} = risk_class AS member"), by_class)
-        averaged = metrics.with_averages(report.join(areas, by_class, "left"), by)
+        is_member = F.col(LABEL) == F.col("risk_class")
+        areas = metrics.roc_areas(ranked.withColumn("member", is_member), by_class)
+        report = metrics.class_report(counts, by).join(areas, by_class, "left")
+        averaged = metrics.with_averages(report, by)
         return checkpoint_summary(averaged.select(F.lit(model).alias("model"), "*"))
 
     def _if_learnable(self, rows: DataFrame) -> DataFrame:

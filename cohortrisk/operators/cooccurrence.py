@@ -47,7 +47,8 @@ def top_partners(
     candidates = _total(_count(far), wanted.withColumn("n_baskets", F.lit(0)))
     in_large = checkpoint(_add_widest(candidates, widest, links).where("n_baskets > 0"))
 
-    leading = _top(in_large, n).groupBy("item").agg(F.expr("collect_list((partner, n_baskets)) top"))
+    as_list = F.collect_list(F.struct("partner", "n_baskets")).alias("top")
+    leading = _top(in_large, n).groupBy("item").agg(as_list)
     lists = first_twins.join(shuffled(leading), "item").drop("item")
     listed = Lookup.of(lists, ["twin"], "n_twins").attach(twins).selectExpr("item", "inline(top)")
     answers = asked.join(shuffled(in_large.toDF("twin", "partner", "n_large")), ["twin", "partner"])

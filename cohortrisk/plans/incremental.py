@@ -192,7 +192,7 @@ class ReportStore:
         if not (quarters := self.quarters):
             raise InputError(f"No quarter has been finished in {self._folder}")
         lists = self._live_reports(["primaryid", "drugname"], through=quarters[-1])
-        mentioned = mentions(lists.withColumn("quarter", F.lit(quarters[-1])), ["quarter", "primaryid"])
+        mentioned = mentions(lists, ["primaryid"]).withColumn("quarter", F.lit(quarters[-1]))
         scores = scores_from(self._shares(quarters[-1:]), mentioned)
         return with_scores(self._live_reports(MERGED_COLUMNS, through=quarters[-1]), scores)
 
@@ -211,6 +211,7 @@ class ReportStore:
 
         def figures(quarter: str) -> Column:
             own, sign = F.col("as_of") == quarter, F.when(F.col("as_of") <= quarter, F.col("sign"))
+            is_high_risk = F.arrays_overlap("risky", tokens(quarter))
             return F.struct(
                 F.lit(quarter).alias("quarter_id"),
                 F.sum(sign).alias("n_reports"),
@@ -218,7 +219,7 @@ class ReportStore:
                 F.count_if(own & F.expr("change_kind = 'delete'")).alias("n_removed"),
                 F.count_if(own & F.expr("lists_changed AND sign = 1")).alias("n_changed"),
                 F.sum(sign * F.col("n_tokens")).alias("n_tokens"),
-                F.sum(F.when(F.arrays_overlap("risky", tokens(quarter)), sign)).alias("n_high_risk"),
+                F.sum(F.when(is_high_risk, sign)).alias("n_high_risk"),
             )
 
         held = F.expr("transform(split(drugname, ','), piece -> trim(piece))")
@@ -257,7 +258,8 @@ class ReportStore:
         touched, n_touched = checkpoint_counted(self._touched(quarters, details))
         wanted = KeyFilter(touched, ["primaryid"], n_touched)
         claimants = KeyFilter(wanted.thin(self._cases.table.changes()), ["caseid"])
-        winners = one_per_report(self._cases.table.snapshots(quarters, "as_of", claimants), ["as_of"])
+        best = self._cases.table.snapshots(quarters, "as_of", near=claimants)
+        winners = one_per_report(best, ["as_of"])
         touched = checkpoint(touched.join(shuffled(winners), _REPORT_AS_OF, "left"))
         cases = touched.where("row_id IS NOT NULL")
         # A quarter that was merged earlier is not in the list, and so has place 0.

@@ -16,7 +16,8 @@ _ROUNDING = 1e-12
 
 def _per_drug(held: DataFrame, side: str) -> Lookup:
     counts = held.groupBy(F.col("item").alias(f"token_{side}")).agg(
-        F.count("*").alias(f"reports_{side}"), F.count_if("basket.has_event").alias(f"events_{side}")
+        F.count("*").alias(f"reports_{side}"),
+        F.count_if("basket.has_event").alias(f"events_{side}"),
     )
     common = counts.where(F.col(f"reports_{side}") >= MIN_SIGNAL_REPORTS)
     return Lookup.of(common, [f"token_{side}"], f"reports_{side}")

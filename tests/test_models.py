@@ -91,7 +91,8 @@ def test_examples_lose_no_row_and_share_out_a_common_one(spark, folded, n_exampl
 
 def test_a_forest_sees_every_row_and_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     rows = spark.range(12_000).selectExpr(
-        "double(id % 20) AS x", "IF(hash(id) % 30 < id % 20, 'Low Risk', 'High Risk') synthetic_risk"
+        "double(id % 20) AS x",
+        "IF(hash(id) % 30 < id % 20, 'Low Risk', 'High Risk') AS synthetic_risk",
     )
     assert weighted_examples(rows, ["x"], SMALL_FOREST.layout).count() == 12_000
     scaler, predictions = Standardizer.fit(rows, ["x"]), []
@@ -214,13 +215,13 @@ def test_the_comparison_agrees_with_each_models_predictions(spark, small_data):
     totals = report[report.risk_class == "macro avg"].set_index("evaluation").support
     assert totals["validation"] == math.ceil(totals["train"] / 5)
     for model, own in report[report.evaluation == "test"].set_index("risk_class").groupby("model"):
-        found, classes = JOBS[f"{model}_predictions"](spark, small_data).toPandas(), own.loc[CLASSES]
+        found = JOBS[f"{model}_predictions"](spark, small_data).toPandas()
         for name, column in zip(CLASSES, ["p_high", "p_low", "p_moderate"], strict=True):
             member, chances = found.synthetic_risk == name, found[column].to_numpy()
             wins = np.sign(chances[member, None] - chances[~member]) / 2 + 0.5
             assert own.roc_auc[name] == pytest.approx(wins.mean())
             assert own.n_correct[name] == (member & (found.predicted_risk == name)).sum()
-        weighted = np.average(classes.roc_auc, weights=classes.support)
+        weighted = np.average(own.roc_auc[CLASSES], weights=own.support[CLASSES])
         assert own.roc_auc["weighted avg"] == pytest.approx(weighted)
 
 

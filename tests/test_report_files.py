@@ -83,13 +83,13 @@ def test_each_kind_is_parsed_once_and_the_quarantine_keeps_gaps(spark, tmp_path,
     data_dir = write_tables(tmp_path, {"report_lines": lines})
     with stored_plans() as plans:
         JOBS["build_reports_from_files"](spark, data_dir, str(tmp_path))
-    scans = re.findall(r"FileScan parquet \[uri.*line_text.*PartitionFilters: (.*?\])", "".join(plans))
+    scans = re.findall(r"parquet \[uri.*line_text.*PartitionFilters: (.*?\])", "".join(plans))
     kinds = [re.findall("DEMO|DRUG|OUTC|REAC", scan) for scan in scans]
     # One more scan, of all kinds, picks out the headers.
     assert sorted(kinds) == [[], ["DEMO"], ["DRUG"], ["OUTC"], ["REAC"]]
 
     quarantined = read_table(spark, f"{tmp_path}/build_reports_from_files/quarantine")
-    malformed = [(row["file_path"], row["line_no"]) for row in lines if row["line_text"] == "$" * 40]
+    malformed = [(at["file_path"], at["line_no"]) for at in lines if at["line_text"] == "$" * 40]
     assert_same_rows(quarantined.select("file_path", "line_no"), malformed)
 
 

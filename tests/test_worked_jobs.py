@@ -113,7 +113,8 @@ def results(spark, tmp_path_factory) -> dict:
     drug = [dict(zip(["primaryid", "drugname", "prod_ai"], row)) for row in DRUGS]
     reac = [{"primaryid": report, "pt": "Rash"} for report in [*"12349", None, "unknown"]]
     outc = [{"primaryid": at, "outc_cod": code} for at, code in zip("123", ["HO", "DE", "OT"])]
-    survey = [dict(zip(["seqn", "ridreth3", "ridageyr", "rxq050", "mcq220"], row)) for row in PEOPLE]
+    variables = ["seqn", "ridreth3", "ridageyr", "rxq050", "mcq220"]
+    survey = [dict(zip(variables, row)) for row in PEOPLE]
     tables = {
         "report_demo": DEMO,
         "report_drug": drug,
