@@ -128,19 +128,20 @@ def frequent_tokens(
     """
     most_found = math.ceil(1 / (threshold - error))
     tracked = math.ceil(4 / error)
-    groups = mentions(normalized_names(drug)).withColumn(
-        "group", F.spark_partition_id() % _SKETCH_GROUPS
-    )
+    # Spark cannot combine no sketches at all, so a null token, which is not counted, ensures one.
+    padding = drug.sparkSession.sql("SELECT string(NULL) AS token")
+    tokens = mentions(normalized_names(drug)).union(padding)
+    groups = tokens.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
     sketches = groups.groupBy("group").agg(
-        F.expr(f"approx_top_k_accumulate(token, {tracked}) AS sketch"), F.expr("count(*) AS n")
+        F.expr(f"approx_top_k_accumulate(token, {tracked}) AS sketch"), F.expr("count(token) AS n")
     )
     sketch = sketches.selectExpr(
         f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_mentions"
     ).selectExpr(f"approx_top_k_estimate(sketch, {most_found}) AS top", "total_mentions")
     return (
         sketch.selectExpr("inline(top) AS (token, n)", "total_mentions")
-        .selectExpr("token", "n / total_mentions AS estimated_share", "total_mentions")
-        .where(F.col("estimated_share") > threshold)
+        .selectExpr("token", "try_divide(n, total_mentions) AS estimated_share", "total_mentions")
+        .where(F.isnotnull("token") & (F.col("estimated_share") > threshold))
     )
 
 
