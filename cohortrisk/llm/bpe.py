@@ -13,7 +13,7 @@ import codecs
 import heapq
 import json
 from collections.abc import Sequence
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -145,7 +145,7 @@ class StreamDecoder:
         return rest.decode(errors="replace")
 
 
-@lru_cache(maxsize=1)
+@tasks.per_worker
 def _merge_list(tokenizer: TokenizerFile) -> MergeList:
     return MergeList(json.loads(tokenizer.content.value))
 

@@ -13,7 +13,7 @@ takes the expectations; only one number per language and piece comes back.
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -179,7 +179,7 @@ class _Predictor:
         return pa.StructArray.from_arrays([names, score, has_letter], fields)
 
 
-@lru_cache(maxsize=1)
+@tasks.per_worker
 def _word_memo(predictor: _Predictor) -> words.WordMemo:
     def likelihoods(found: pa.Array) -> pa.BinaryArray:
         scores = predictor.shared.value.word_likelihoods(found).astype(np.float32)
@@ -194,8 +194,8 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     predictor = _Predictor(spark.sparkContext.broadcast(model))
 
     @F.arrow_udf("lang_pred string, score double, has_letter boolean")
-    def predict(texts: pa.Array) -> pa.Array:
-        return predictor.predict(texts)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return tasks.frugally(map(predictor.predict, batches))
 
     # Declared so that Spark does not evaluate it a second time for a filter.
     return predict.asNondeterministic()(corpus.whole_text()).alias("prediction")

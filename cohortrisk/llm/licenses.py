@@ -13,7 +13,7 @@ them: they are reported at every place, and neither suppress nor are suppressed.
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from importlib.resources import files
 from typing import NamedTuple
 
@@ -132,7 +132,9 @@ class Scanner:
         return len(words), resolve(list(self._matches(spaced)))
 
 
-_scanner = lru_cache(maxsize=1)(Scanner)
+@tasks.per_worker
+def _scanner(rules: tuple[Rule, ...]) -> Scanner:
+    return Scanner(rules)
 
 
 def _scan(rules: tuple[Rule, ...], batches: tasks.Batches) -> tasks.Batches:

@@ -3,7 +3,8 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
+from functools import wraps
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortrisk.sources import filesystem
 from cohortrisk.workspace import new_folder
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHIPPING = threading.Lock()
 _shipped_to: set[str] = set()
+_kept_by_worker: dict = {}
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -46,10 +48,39 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def per_worker[T](make: Callable[[Hashable], T]) -> Callable[[Hashable], T]:
+    """Keep what a function makes for a worker's later tasks. A worker keeps one such thing only."""
+
+    @wraps(make)
+    def kept(argument: Hashable) -> T:
+        if (make, argument) not in _kept_by_worker:
+            _kept_by_worker.clear()
+            _kept_by_worker[make, argument] = make(argument)
+        return _kept_by_worker[make, argument]
+
+    return kept
+
+
+def frugally[T](results: Iterator[T]) -> Iterator[T]:
+    """Run a task's Python code so that its worker does not hoard memory.
+
+    Workers outlive their tasks, and each allocator holds on to the most that it ever handed out.
+    So Arrow shares NumPy's allocator here, and what is free at the end goes back to the system.
+    """
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield from results
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a step that uses this library."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(lambda batches: frugally(step(batches)), schema)
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,6 @@ the same result as encoding whole texts, many times faster.
 
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +48,7 @@ def encode_texts(feed: Callable[[bytes, np.ndarray], Encoded], texts: pa.Array)
     return np.concatenate(parts), np.concatenate(bounds)
 
 
-@lru_cache(maxsize=1)
+@tasks.per_worker
 def _word_encoder(tokenizer: TokenizerFile) -> tuple[WordMemo, list[bytes]]:
     library = Tokenizer.from_str(tokenizer.content.value)
     tokenize = library.model.tokenize

@@ -10,6 +10,7 @@ text can therefore be cut with array operations, and a stream needs to hold back
 
 import re
 import sys
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -149,21 +150,39 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[bytes, np
         ends = ends[n_ending:]
 
 
+class _Growing:
+    """A binary array that grows in place, where an Arrow array would be copied each time."""
+
+    def __init__(self, values: pa.Array):
+        self._data, self._bounds = bytearray(), array("i", [0])
+        self.extend(values)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = raw_bytes(values)
+        self._bounds.frombytes((len(self._data) + bounds[1:]).astype(np.int32).tobytes())
+        self._data.extend(data.data)
+
+    def view(self) -> pa.BinaryArray:
+        """The values, uncopied. The view has to be dropped before the next ``extend``."""
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self._bounds) - 1, buffers)
+
+
 class WordMemo:
-    """Applies a costly function to words, and remembers its values for those seen lately."""
+    """Applies a costly function to words, and remembers its binary values for those seen lately."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.binary())
-        self._values = compute(self._words)
+        nothing = pa.array([], pa.binary())
+        self._words, self._values = _Growing(nothing), _Growing(nothing)
         self._ages = np.empty(0, np.int32)
 
     def look_up(self, words: pa.BinaryArray) -> tuple[pa.Array, np.ndarray]:
         """The values of the distinct words, and for each word the index of its value."""
         coded = words.dictionary_encode()
         distinct = coded.dictionary
-        places = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
+        places = pc.index_in(self._words.view(), value_set=distinct).fill_null(-1).to_numpy()
         seen = np.flatnonzero(places >= 0)
         slots = np.full(len(distinct), -1)
         slots[places[seen]] = seen
@@ -172,17 +191,18 @@ class WordMemo:
 
         unseen = np.flatnonzero(slots < 0)
         if len(unseen):
-            slots[unseen] = len(self._words) + np.arange(len(unseen))
+            slots[unseen] = len(self._ages) + np.arange(len(unseen))
             new_words = distinct.take(unseen)
-            self._values = pa.concat_arrays([self._values, self._compute(new_words)])
-            self._words = pa.concat_arrays([self._words, new_words])
+            self._values.extend(self._compute(new_words))
+            self._words.extend(new_words)
             self._ages = np.pad(self._ages, (0, len(unseen)))
-        values = self._values.take(slots)
-        while self._words.nbytes + self._values.nbytes > self._max_bytes:
+        values = self._values.view().take(slots)
+        while self._words.view().nbytes + self._values.view().nbytes > self._max_bytes:
             self._forget_older_half()
         return values, coded.indices.to_numpy()
 
     def _forget_older_half(self) -> None:
         recent = np.argsort(self._ages, kind="stable")[: len(self._ages) // 2]
-        self._words, self._values = self._words.take(recent), self._values.take(recent)
+        self._words = _Growing(self._words.view().take(recent))
+        self._values = _Growing(self._values.view().take(recent))
         self._ages = self._ages[recent]
