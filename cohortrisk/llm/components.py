@@ -64,5 +64,5 @@ def _components(links: DataFrame, n_links: int, links_per_task: int, level: int)
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` of the links ``(node, other)`` with its ``component``, named by a member."""
-    tasks.ship_library(links.sparkSession)
+    tasks.prepare_workers(links.sparkSession)
     return _components(*checkpoint_counted(links), links_per_task, level=0)

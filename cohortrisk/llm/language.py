@@ -190,7 +190,7 @@ def _word_memo(predictor: _Predictor) -> words.WordMemo:
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    tasks.ship_library(spark)
+    tasks.prepare_workers(spark)
     predictor = _Predictor(spark.sparkContext.broadcast(model))
 
     @F.arrow_udf("lang_pred string, score double, has_letter boolean")

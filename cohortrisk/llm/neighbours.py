@@ -85,7 +85,7 @@ class VantageIndex:
     @classmethod
     def build(cls, vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> Self:
         """Index all rows, in shards of about ``shard_rows`` or fewer."""
-        tasks.ship_library(vectors.sparkSession)
+        tasks.prepare_workers(vectors.sparkSession)
         n_shards = max(MIN_SHARDS, math.ceil(vectors.count() / shard_rows))
         shard = F.pmod(F.xxhash64("vec_id"), n_shards).cast("int")
         shards = _usable(vectors).withColumn("shard", shard).groupBy("shard", "n_dimensions")

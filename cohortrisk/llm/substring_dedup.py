@@ -24,7 +24,6 @@ from cohortrisk.operators.skew import shuffled, spread
 # A sentence ends after a stop with white space behind it, a full-width stop or a line break.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[.!?…])["'”’»)\]]*\s+|(?<![.!?…])\s*)""")
 _DIGEST_BYTES = 16
-_SETTLED_BYTES = 2**24
 _SPANS = "high long, low long, id_order long, text_hash long, first int, size int, later boolean"
 _CUT_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _EDIT_TYPE = pa.struct(
@@ -87,7 +86,7 @@ def _hash_spans(rule: SpanRule, text: str) -> tuple[np.ndarray, bytes]:
 
 def _span_rows(rule: SpanRule, batches: tasks.Batches) -> tasks.Batches:
     """Every span, marked as ``later`` if the same batch has an earlier occurrence."""
-    for batch in tasks.small_batches(batches, "text", _SETTLED_BYTES):
+    for batch in tasks.small_batches(batches, "text", 2 * tasks.BATCH_BYTES):
         identities = np.column_stack([batch[name] for name in corpus.IDENTITY])
         identities, distinct = np.unique(identities, axis=0, return_index=True)
         texts = tasks.each_value(batch["text"].take(distinct))

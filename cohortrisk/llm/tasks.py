@@ -16,9 +16,11 @@ from cohortrisk.sources import filesystem
 from cohortrisk.workspace import new_folder
 
 BLOCK_BYTES = 2**21
+BATCH_BYTES = 2**23
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHIPPING = threading.Lock()
 _shipped_to: set[str] = set()
 _kept_by_worker: dict = {}
@@ -32,8 +34,14 @@ def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so they need no copy of it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, so they need no copy of it.
+
+    Unless the session says otherwise, Arrow batches are limited to ``BATCH_BYTES``. Spark's own
+    limit suits short rows; a batch of documents reaches it, and is held several times per task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     with _SHIPPING:
         if context.applicationId in _shipped_to:
@@ -79,7 +87,7 @@ def frugally[T](results: Iterator[T]) -> Iterator[T]:
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a step that uses this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: frugally(step(batches)), schema)
 
 
