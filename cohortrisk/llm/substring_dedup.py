@@ -140,7 +140,9 @@ def _with_edits(docs: DataFrame, rule: SpanRule) -> DataFrame:
     cuts = repeated_spans(docs, rule).groupBy(*corpus.IDENTITY)
     cuts = cuts.agg(F.expr("collect_set(struct(first, size)) AS cuts"))
     text = F.when(F.isnotnull("cuts"), F.col("row.text"))
-    edit = F.arrow_udf(_edits, _EDIT)(text, "cuts.first", "cuts.size").alias("edit")
+    # Declared so that Spark does not evaluate it a second time for a filter.
+    edits = F.arrow_udf(_edits, _EDIT).asNondeterministic()
+    edit = edits(text, "cuts.first", "cuts.size").alias("edit")
     return corpus.boxed(docs).join(shuffled(cuts), corpus.IDENTITY, "left").select("row", edit)
 
 

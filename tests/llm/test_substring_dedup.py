@@ -10,7 +10,7 @@ from cohortrisk.llm.substring_dedup import (
     sentence_bounds,
 )
 from tests.llm.builders import CLASHING_NAMES, documents, prose, with_clashes, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def sentences(text: str) -> list[str]:
@@ -84,6 +84,10 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_same_rows(remove_repeated_passages(docs), remaining)
 
 
+def test_the_filter_edits_each_text_once(odd_docs):
+    assert physical_plan(remove_repeated_passages(odd_docs)).count("ArrowEvalPython") == 1
+
+
 def test_no_documents_have_no_passages(no_docs):
     assert find_repeated_passages(no_docs).count() == 0
 
