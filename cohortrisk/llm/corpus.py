@@ -44,13 +44,14 @@ def boxed(docs: DataFrame) -> DataFrame:
 def keep_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are ``kept`` in ``verdicts``, which has the identity of every row.
 
-    Of repeats, the one whose other columns sort first stays.
+    Of repeats, the one whose other columns sort first stays. The dropped documents grow with the
+    corpus, so the texts are shuffled once to meet them, by the same plan at every size.
     """
     per_document = verdicts.groupBy(*IDENTITY).agg(
         F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept")
     )
     losing_rows = Lookup.of(per_document.where("n_rows > 1 OR NOT kept"), IDENTITY, "n_rows")
-    untouched = losing_rows.exclude(boxed(docs)).select("row.*")
+    untouched = losing_rows.at_any_size().exclude(boxed(docs)).select("row.*")
     repeated = losing_rows.where(F.col("kept"))
     if repeated.table.isEmpty():
         return untouched
