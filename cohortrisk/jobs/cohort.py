@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortrisk.jobs.inputs import export, job_folder, load_cohort
 from cohortrisk.plans import cohort, exploration, prevalence
-from cohortrisk.sources.tables import load_survey_tables, load_table
+from cohortrisk.sources.tables import load_optional_table, load_survey_tables, load_table
 
 
 def build_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,8 +38,10 @@ def condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each condition is in each ethnic group, with the survey's sampling weights.
 
     The study counts every participant once. This shows how far that is from the population.
+    Standard errors allow for the strata and clusters of ``survey_design``, if that table exists.
     """
-    return prevalence.condition_prevalence(load_survey_tables(spark, data_dir))
+    design = load_optional_table(spark, data_dir, "survey_design")
+    return prevalence.condition_prevalence(load_survey_tables(spark, data_dir), design=design)
 
 
 def cohort_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

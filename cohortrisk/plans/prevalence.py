@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from cohortrisk.functions.estimates import wilson_interval
 from cohortrisk.functions.values import decode, missing_to_null
+from cohortrisk.operators.cluster_sample import weighted_shares
 from cohortrisk.operators.keyed import first_per_key
+from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.plans.cohort import ETHNICITIES, NO, YES, condition_columns, health_scores
 from cohortrisk.sources.tables import SurveyTables, require_columns
+from cohortrisk.workspace import checkpoint
 
 INTERVIEW_WEIGHT = "wtint2yr"
 # Follow-up questions, in the order asked, with the questions to which a "yes" leads to them.
@@ -34,6 +37,31 @@ def _weighted_people(demo: DataFrame, weight: str) -> DataFrame:
     return people.where("ethnicity_detailed IS NOT NULL AND weight > 0")
 
 
+def _with_clusters(people: DataFrame, design: DataFrame | None) -> DataFrame:
+    """Add the ``stratum`` and ``cluster`` of a participant's first design row, and ``n_clusters``.
+
+    Participants without both stay in the estimate, each as a cluster outside any stratum.
+    """
+    if design is None:
+        unknown = F.lit(None).cast("long")
+        placed = people.withColumns(dict.fromkeys(["stratum", "cluster", "n_clusters"], unknown))
+    else:
+        columns = ["row_id", "seqn", "sdmvstra", "sdmvpsu"]
+        require_columns(design, "survey_design", columns)
+        places = (
+            first_per_key(design.select(columns), ["seqn"], "row_id")
+            .selectExpr("seqn AS participant_id", "sdmvstra AS stratum", "sdmvpsu AS cluster")
+            .dropna()
+        )
+        places = checkpoint(places)
+        strata = places.groupBy("stratum").agg(
+            F.expr("count(DISTINCT cluster) AS n_clusters"), F.expr("count(*) AS n_people")
+        )
+        places = Lookup.of(strata, ["stratum"], "n_people").attach(places).drop("n_people")
+        placed = people.join(shuffled(places), "participant_id", "left")
+    return placed.withColumn("cluster", F.coalesce("cluster", "participant_id"))
+
+
 def with_implied_answers(health: DataFrame) -> DataFrame:
     """Count a "no" to a lead question as a "no" to its follow-ups, which are then never asked.
 
@@ -47,26 +75,33 @@ def with_implied_answers(health: DataFrame) -> DataFrame:
     return health
 
 
-def condition_prevalence(tables: SurveyTables, weight: str = INTERVIEW_WEIGHT) -> DataFrame:
+def condition_prevalence(
+    tables: SurveyTables, weight: str = INTERVIEW_WEIGHT, design: DataFrame | None = None
+) -> DataFrame:
     """Per ethnicity and condition, the share of "yes" among those who answered yes or no.
 
     Implied answers count, so every share is one of the whole group. ``sample_share`` counts heads
-    and ``prevalence`` sums sampling weights. Unequal weights make a sample worth fewer people, so
-    the 95% interval rests on Kish's ``effective_size``.
+    and ``prevalence`` sums sampling weights. Unequal weights make a sample worth fewer people, and
+    so do the clusters of the ``design``, whose members resemble each other. The ``standard_error``
+    allows for both, and the 95% interval rests on the ``effective_size`` that remains.
     """
     health = with_implied_answers(health_scores(tables.conditions))
-    counts = (
-        _weighted_people(tables.demo, weight)
-        .join(shuffled(health), "participant_id")
-        .unpivot(["ethnicity_detailed", "weight"], condition_columns(health), "condition", "answer")
+    people = _weighted_people(tables.demo, weight).join(shuffled(health), "participant_id")
+    described = ["ethnicity_detailed", "weight", "stratum", "cluster", "n_clusters"]
+    answers = (
+        _with_clusters(people, design)
+        .unpivot(described, condition_columns(health), "condition", "answer")
         .where(F.col("answer").isin(YES, NO))
-        .groupBy("ethnicity_detailed", "condition")
-        .agg(
-            F.expr("count(*) AS n_answered"),
-            F.expr(f"count_if(answer = {YES}) / count(*) AS sample_share"),
-            F.expr(f"sum(IF(answer = {YES}, weight, 0)) / sum(weight) AS prevalence"),
-            F.expr("try_divide(pow(sum(weight), 2), sum(weight * weight)) AS effective_size"),
-        )
     )
-    low, high = wilson_interval(F.col("prevalence"), F.col("effective_size"))
-    return counts.withColumns({"prevalence_low": low, "prevalence_high": high})
+    group = ["ethnicity_detailed", "condition"]
+    low, high = wilson_interval(F.col("share"), F.col("effective_size"))
+    return weighted_shares(answers, group, F.col("answer") == YES).select(
+        *group,
+        F.col("n_rows").alias("n_answered"),
+        F.expr("n_hits / n_rows AS sample_share"),
+        F.col("share").alias("prevalence"),
+        "effective_size",
+        low.alias("prevalence_low"),
+        high.alias("prevalence_high"),
+        "standard_error",
+    )

@@ -67,6 +67,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def load_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """One raw table, or ``None`` if it is absent."""
+    path = table_path(data_dir, name)
+    return spark.read.parquet(path) if filesystem.exists(spark, path) else None
+
+
 def load_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Several tables by name. Their files are listed at the same time."""
     loads = {name: partial(load_table, spark, data_dir, name) for name in names}

@@ -37,6 +37,7 @@ SCHEMAS = {
         )
         for name, columns in _SURVEY_COLUMNS.items()
     },
+    "survey_design": pa.schema(dict.fromkeys(["row_id", "seqn", "sdmvstra", "sdmvpsu"], "int64")),
     "report_lines": pa.schema(
         {"line_id": "int64", "file_path": "string", "line_no": "int64", "line_text": "string"}
     ),
@@ -264,6 +265,16 @@ def _as_report_files(tables: dict[str, list[dict]], draw: random.Random) -> dict
     }
 
 
+def _awkward_design(draw: random.Random, people: Sequence[dict]) -> list[dict]:
+    """Participants have no, one or several rows. Stratum 1 has a single cluster."""
+    rows = []
+    for person in draw.choices(people, k=2 * len(people)):
+        stratum = draw.choice([None, 1, 2, 2, 2, 3, 4, 5, 6])
+        cluster = draw.choice([None, *range(1, (stratum or 1) + 1)])
+        rows.append({"seqn": person["seqn"], "sdmvstra": stratum, "sdmvpsu": cluster})
+    return rows
+
+
 def awkward_tables(n_people: int = 300) -> dict[str, list[dict]]:
     """All raw tables, full of nulls, junk and repeats, with one key on a third of the rows."""
     draw = random.Random(7)
@@ -278,4 +289,5 @@ def awkward_tables(n_people: int = 300) -> dict[str, list[dict]]:
         content = transport_file(names, [[row[n.lower()] for n in names] for row in tables[table]])
         survey_files.append({"file_path": f"only/{file}.xpt", "file_bytes": content})
     lines = file_lines(_as_report_files(as_delivered(tables), draw))
-    return tables | {"report_lines": lines, "survey_files": survey_files}
+    design = _awkward_design(draw, tables["survey_demo"])
+    return tables | {"report_lines": lines, "survey_files": survey_files, "survey_design": design}

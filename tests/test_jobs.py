@@ -57,6 +57,7 @@ def test_job_matches_sql_on_awkward_rows(awkward_runs, awkward_data, name):
         "top_reactions_per_drug",
         "drug_reaction_signals",
         "report_value_outliers",
+        "condition_prevalence",
         "standardize_features",
         "read_report_files",
     ],
@@ -93,6 +94,7 @@ def test_each_quarter_is_analysed_as_if_it_stood_alone(spark, awkward_data):
         ("compare_risk_models", 0),
         ("correlate_stored_tables", 0),
         ("approx_frequent_drugs", 0),
+        ("condition_prevalence", 0),
         ("build_reports_from_files", 0),
         ("build_cohort_from_files", 0),
         ("load_drug_files", 0),
