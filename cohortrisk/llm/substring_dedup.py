@@ -5,24 +5,33 @@ The first occurrence of a span stays, and the sentences under any later one are
 take no part in that shuffle; they are joined once, to the cuts that they need.
 
 A span may occur in most documents. Each batch therefore settles its own later occurrences, which
-are then scattered, and enters only its first one into the contest for that hash.
+are then fused and scattered, and enters only its first one into the contest for that hash.
+
+Text without stops, such as a transcript, is divided at places that its words alone decide.
+(Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting".)
 """
 
 import re
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cohortrisk.llm import corpus, tasks
 from cohortrisk.operators.skew import shuffled, spread
 
+MAX_SENTENCE_WORDS = 48
+
 # A sentence ends after a stop with white space behind it, a full-width stop or a line break.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[.!?…])["'”’»)\]]*\s+|(?<![.!?…])\s*)""")
+_WORD = re.compile(r"\S+\s*")
+_MAX_PHRASE_WORDS = 8
 _DIGEST_BYTES = 16
 _SPANS = "high long, low long, id_order long, text_hash long, first int, size int, later boolean"
 _CUT_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -32,11 +41,30 @@ _EDIT_TYPE = pa.struct(
 _EDIT = "text string, n_removed_sentences long, removed_spans array<struct<start: int, end: int>>"
 
 
+def _phrase_bounds(text: str, start: int, end: int) -> list[int]:
+    """Where to divide a sentence if it runs on: at the gap of least hash in every few gaps."""
+    words = text[start:end].split()
+    if len(words) <= MAX_SENTENCE_WORDS:
+        return []
+    around_gaps = (" ".join(pair).encode() for pair in pairwise(words))
+    hashes = np.fromiter(map(xxh3_64_intdigest, around_gaps), np.uint64)
+    least = sliding_window_view(hashes, _MAX_PHRASE_WORDS).argmin(axis=1)
+    gaps = np.fromiter((word.end() for word in _WORD.finditer(text, start, end)), np.int64)
+    return gaps[np.unique(np.arange(len(least)) + least)].tolist()
+
+
 def sentence_bounds(text: str) -> list[int]:
-    """The positions between a text's sentences. White space belongs to the sentence before it."""
-    start = len(text) - len(text.lstrip())
-    bounds = [start, *(match.end() for match in _SENTENCE_END.finditer(text, start))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    """The positions between a text's sentences. White space belongs to the sentence before it.
+
+    More than ``MAX_SENTENCE_WORDS`` without a stop are divided into short phrases, which count as
+    sentences. Away from its ends, a passage gets the same phrases wherever it stands.
+    """
+    first = len(text) - len(text.lstrip())
+    stops = [first, *(match.end() for match in _SENTENCE_END.finditer(text, first))]
+    if stops[-1] < len(text):
+        stops.append(len(text))
+    long = ((start, end) for start, end in pairwise(stops) if end - start > 2 * MAX_SENTENCE_WORDS)
+    return sorted(chain(stops, *(_phrase_bounds(text, start, end) for start, end in long)))
 
 
 @dataclass(frozen=True)
@@ -66,13 +94,13 @@ class SpanRule:
     def spans(self, lengths: np.ndarray) -> list[tuple[int, int]]:
         """The shortest spans that start and that end at each sentence, as ranges of sentences.
 
-        Between them they cover any run that is long enough to hold a span.
+        They come in order, and between them cover any run that is long enough to hold a span.
         """
         n = len(lengths)
         forwards = enumerate(self._shortest_ends(lengths).tolist())
         backwards = enumerate(self._shortest_ends(lengths[::-1]).tolist())
         spans = {(first, end) for first, end in forwards if end <= n}
-        return list(spans.union((n - end, n - first) for first, end in backwards if end <= n))
+        return sorted(spans.union((n - end, n - first) for first, end in backwards if end <= n))
 
 
 def _hash_spans(rule: SpanRule, text: str) -> tuple[np.ndarray, bytes]:
@@ -84,8 +112,17 @@ def _hash_spans(rule: SpanRule, text: str) -> tuple[np.ndarray, bytes]:
     return np.array(spans, np.int32).reshape(-1, 2), b"".join(digests)
 
 
+def _fused_sizes(document: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Sizes for ordered spans: of those that overlap, the first covers all and the rest none."""
+    reach = np.maximum.accumulate(document << 32 | end)
+    leading = np.flatnonzero((document << 32 | first) > np.append(-1, reach)[:-1])
+    sizes = np.zeros_like(first)
+    sizes[leading] = np.maximum.reduceat(end, leading) - first[leading]
+    return sizes
+
+
 def _span_rows(rule: SpanRule, batches: tasks.Batches) -> tasks.Batches:
-    """Every span, marked as ``later`` if the same batch has an earlier occurrence."""
+    """Each batch's first occurrence of every span, and the stretches that ``later`` ones cover."""
     for batch in tasks.small_batches(batches, "text", 2 * tasks.BATCH_BYTES):
         identities = np.column_stack([batch[name] for name in corpus.IDENTITY])
         identities, distinct = np.unique(identities, axis=0, return_index=True)
@@ -97,12 +134,15 @@ def _span_rows(rule: SpanRule, batches: tasks.Batches) -> tasks.Batches:
         order = np.lexsort((first, document, low, high))
         later = np.zeros(len(order), bool)
         later[order[1:]] = (np.diff(high[order]) == 0) & (np.diff(low[order]) == 0)
+        size = end - first
+        size[later] = _fused_sizes(document[later], first[later], end[later])
         columns = {"high": high, "low": low, **dict(zip(corpus.IDENTITY, identities[document].T))}
-        yield pa.record_batch(columns | {"first": first, "size": end - first, "later": later})
+        rows = pa.record_batch(columns | {"first": first, "size": size, "later": later})
+        yield rows.filter(size > 0)
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """The spans that occur earlier too: their document, ``first`` sentence and ``size``."""
+    """What spans that occur earlier too cover: by document, ``first`` sentence and ``size``."""
     texts = spread(corpus.texts(docs, *corpus.identity()))
     spans = tasks.map_batches(texts, partial(_span_rows, rule), _SPANS)
     place = [*corpus.IDENTITY, "first"]
@@ -149,12 +189,12 @@ def _with_edits(docs: DataFrame, rule: SpanRule) -> DataFrame:
 def find_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_removed_sentences`` and ``removed_spans``.
 
-    The spans are ranges of code points in the original text. Sentences are compared exactly, but
-    for the kind and amount of white space. The first occurrence is the one with the smallest id
-    (null last), then the earliest in its text; repeats within a text go too. Texts without a cut
-    are returned untouched, null and empty ones included, and long ones are searched whole.
-    Repeated rows are one document, so each gets the same result. Other columns are ignored, and
-    an empty table gives an empty result.
+    The spans are ranges of code points in the original text. Sentences (see ``sentence_bounds``)
+    are compared exactly, but for the kind and amount of white space. The first occurrence is the
+    one with the smallest id (null last), then the earliest in its text; repeats within a text go
+    too. Texts without a cut are returned untouched, null and empty ones included, and long ones
+    are searched whole. Repeated rows are one document, so each gets the same result. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     return _with_edits(docs.select("doc_id", "text"), rule).selectExpr(
         "row.doc_id",

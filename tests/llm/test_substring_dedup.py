@@ -1,12 +1,15 @@
 """Repeated passages against worked examples and brute force."""
 
 import random
+from itertools import pairwise
 
 from cohortrisk.llm import queries
 from cohortrisk.llm.substring_dedup import (
+    MAX_SENTENCE_WORDS,
     SpanRule,
     find_repeated_passages,
     remove_repeated_passages,
+    repeated_spans,
     sentence_bounds,
 )
 from tests.llm.builders import CLASHING_NAMES, documents, prose, with_clashes, words
@@ -41,6 +44,36 @@ def test_sentences_end_at_stops_and_line_breaks():
     assert sentences("") == sentences(" \n") == []
 
 
+def test_only_sentences_that_run_on_are_divided():
+    run_on = words(random.Random(20), MAX_SENTENCE_WORDS + 1)
+    assert len(sentences(" ".join(run_on[1:]))) == 1
+    phrases = [phrase.split() for phrase in sentences(" ".join(run_on))]
+    assert sum(phrases, []) == run_on and max(map(len, phrases)) <= 8
+    assert [phrase.split() for phrase in sentences(" \t\xa0".join(run_on))] == phrases
+
+
+def test_a_passage_without_stops_is_found_wherever_it_stands(spark):
+    draw = random.Random(21)
+    passages = [" ".join(words(draw, 51)) for _ in range(50)]
+    parts = [
+        (" ".join(words(draw, draw.randrange(70))), passage, " ".join(words(draw, at % 30)))
+        for at, passage in enumerate(passages * 3)
+    ]
+    found = find_repeated_passages(documents(spark, enumerate(map(" ".join, parts))))
+    for at, text, _, cuts in found.collect():
+        before, passage, after = parts[at]
+        assert text.startswith(before) and text.endswith(after)
+        n_removed = sum(end - start for start, end in cuts)
+        assert n_removed == 0 if at < len(passages) else n_removed > len(passage) / 2
+
+
+def test_an_endless_refrain_is_one_cut(spark):
+    docs = documents(spark, [(1, "la " * 50_000)])
+    assert repeated_spans(docs).count() == 1
+    # The first word stays, and so does the last phrase, which alone has eight.
+    assert find_repeated_passages(docs).first().text == "la " * 9
+
+
 def test_the_result_equals_brute_force_when_most_documents_share_passages(spark, as_if_large):
     draw = random.Random(10)
     stock = [" ".join(words(draw, draw.choice([1, 1, 2, 4, 12]))) + ". " for _ in range(400)]
@@ -96,10 +129,16 @@ def test_the_query_empties_later_copies_and_cuts_only_what_recurs(spark, small_d
     everything = " ".join(" ".join(small_texts.values()).split())
     found, seen = queries.repeated_passages(spark, small_data).orderBy("doc_id").collect(), set()
     assert [row.doc_id for row in found] == sorted(small_texts)
+    earlier = ""
     for row in found:
         original = small_texts[row.doc_id]
         assert (row.text == original) == (not row.removed_spans)
         assert not (original in seen and len(original) > 300 and row.text)
         seen.add(original)
         for start, end in row.removed_spans:
-            assert everything.count(" ".join(sentences(original[start:end])[0].split())) > 1
+            for a, b in pairwise(at for at in sentence_bounds(original) if start <= at <= end):
+                assert everything.count(" ".join(original[a:b].split())) > 1
+            place = len(" ".join(f"{earlier} {original[:start]}".split()).encode())
+            opening = " ".join(original[start:end].split()).encode()[: SpanRule().min_bytes]
+            assert 0 <= everything.encode().find(opening) < place
+        earlier += f" {original}"
