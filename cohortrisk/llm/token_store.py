@@ -207,8 +207,10 @@ class TokenStore:
             raise ValueError("end_id must be an id of the tokenizer")
         texts = corpus.texts(docs, *corpus.identity())
         dictionary = _train_dictionary(texts, tokenizer, end_id, sample_docs, dictionary_bytes)
+        # The partition that a row came from lets a mass of repeated rows span several files.
         in_order = (
-            texts.repartitionByRange(*corpus.IDENTITY)
+            texts.withColumn("part", F.spark_partition_id())
+            .repartitionByRange(*corpus.IDENTITY, "part")
             .sortWithinPartitions(*corpus.IDENTITY)
             .withColumn("part", F.spark_partition_id())
         )

@@ -33,6 +33,16 @@ def test_odd_documents_come_back_in_order_of_id(spark, odd_docs, ids_of, tmp_pat
     assert_same_rows(store.read([0, 10, 77, 999]), [r for r in rows if r.doc_id in (0, 10, 77)])
 
 
+def test_a_row_that_is_most_of_the_table_is_written_by_many_tasks(spark, tmp_path, as_if_large):
+    docs = spark.range(0, 6000, 1, 12).selectExpr("IF(id % 3 = 0, id, 1) doc_id", "'Same' text")
+    store = TokenStore.write(docs, str(tmp_path))
+    assert max(row.n_docs for row in store.manifest().collect()) < 1500
+    rows = store.read().orderBy("start").collect()
+    assert [row.doc_id for row in rows] == [0, *[1] * 4000, *range(3, 6000, 3)]
+    assert [row.start for row in rows] == list(range(0, 12_000, 2))
+    assert store.read([1]).count() == 4000
+
+
 def test_the_dictionary_makes_short_documents_smaller(spark, tmp_path):
     draw = random.Random(5)
     stock = [prose(draw, 1) for _ in range(40)]
