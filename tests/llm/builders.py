@@ -3,6 +3,7 @@
 import random
 import struct
 from collections.abc import Iterable, Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cohortrisk.session import small_table
 CLASHING_NAMES = (
     "row kept id_order text_hash digest n_rows copy node group weight first size cuts edit rank"
     " prediction score language ids length position part key serial labels vector"
+    " depth turns drafts parent chunk prefix phrase count total shard run a n"
 ).split()
 # Pieces at which tokenizers tend to go wrong; the last two are recent or unassigned characters.
 TRICKY_PIECES = [
@@ -31,6 +33,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple], more_columns: str = ""
     return small_table(spark, rows, f"doc_id long, text string{more_columns}").repartition(3)
 
 
+def conversations(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of conversation, turn, role and text, in several partitions."""
+    schema = "conv_id long, turn long, role string, text string"
+    return small_table(spark, rows, schema).repartition(3)
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
@@ -55,6 +63,25 @@ def odd_documents() -> list[tuple]:
     return [*rows, (None, "No id."), (-5, "Below zero."), (11, "Shares its id."), *[rows[0]] * 2]
 
 
+def odd_conversations() -> list[tuple]:
+    """Nulls in every column; empty and very long texts; tied and repeated rows; many turns."""
+    long = prose(random.Random(2), 20_000) + "</s>"
+    rows = [(1, None, "system", "First."), (1, -3, None, "No role."), (1, 9, "assistant", None)]
+    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "assistant", "c"), (-4, 0, "", "")]
+    rows += [*[(3, 0, "assistant", "Said twice.")] * 2, (None, 0, "user", "No conversation.")]
+    rows += [(conv_id, 0, "assistant", long + "!" * (conv_id == 7)) for conv_id in (5, 6, 7)]
+    return [*rows, (8, None, None, None), *((9, at, "assistant", f"{at}") for at in range(300))]
+
+
+def in_turn_order(rows: Iterable[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's roles and texts."""
+    turns_of = {}
+    named = ((c, -inf if at is None else at, r or "", t or "") for c, at, r, t in rows)
+    for conv_id, _, role, text in sorted(row for row in named if row[0] is not None):
+        turns_of.setdefault(conv_id, []).append((role, text))
+    return turns_of
+
+
 def unpack_ids(packed: bytes) -> list[int]:
     return [number for (number,) in struct.iter_unpack("<I", packed)]
 
