@@ -30,7 +30,6 @@ from cohortrisk.operators.skew import spread
 from cohortrisk.session import small_table
 from cohortrisk.workspace import checkpoint
 
-UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 10_000
 N_ITERATIONS = 3
 MIN_SCORE = 0.5
@@ -174,7 +173,7 @@ class _Predictor:
             known, total = evidence[has_letter, :-1], np.logaddexp.reduce(evidence[has_letter], 1)
             best[has_letter] = known.argmax(axis=1)
             score[has_letter] = np.exp(known.max(axis=1) - total)
-        names = pa.array([*model.languages, UNDETERMINED]).take(best)
+        names = pa.array([*model.languages, corpus.UNDETERMINED]).take(best)
         fields = ["lang_pred", "score", "has_letter"]
         return pa.StructArray.from_arrays([names, score, has_letter], fields)
 

@@ -1,20 +1,25 @@
 """Each operator applied to a whole stored table, with the parameters used in production.
 
-Every query takes a session and the folder that holds ``documents.parquet`` and
-``embeddings.parquet``. Bulky outputs, such as token ids, are reported by their checksums. The SQL
-constants state results independently, in DuckDB's dialect, for the tests to compare.
+A query takes a session and the folder that holds ``documents.parquet`` and ``embeddings.parquet``;
+those on conversations take the table itself. Bulky outputs, such as token ids, are reported by
+their checksums. The SQL constants state results independently, in DuckDB's dialect, for the tests
+to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.llm import bpe, corpus, packing
+from cohortrisk.llm.chat import format_conversations, learned_texts
+from cohortrisk.llm.chat_template import INSTRUCT
+from cohortrisk.llm.collocations import find_collocations, strongest
 from cohortrisk.llm.exact_dedup import find_exact_duplicates
 from cohortrisk.llm.language import LanguageModel, identify_languages
 from cohortrisk.llm.licenses import scan_licenses
 from cohortrisk.llm.minhash import Similarity
 from cohortrisk.llm.near_dedup import find_near_duplicates
 from cohortrisk.llm.neighbours import VantageIndex
+from cohortrisk.llm.prefix_trie import PrefixTrie
 from cohortrisk.llm.sharding import ShardTree, assign_shards
 from cohortrisk.llm.substring_dedup import find_repeated_passages
 from cohortrisk.llm.token_store import TokenStore
@@ -24,6 +29,7 @@ from cohortrisk.workspace import new_folder
 
 N_SHARDS = 24
 N_NEIGHBOURS = 10
+N_PHRASES = 2000
 
 EXACT_DUPLICATES_SQL = r"""
 WITH digests AS (
@@ -71,6 +77,43 @@ SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) A
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), runs AS (
+    SELECT lang, [unnest(words), unnest(words[2:]), unnest(words[3:]), unnest(words[4:])] AS run
+    FROM pieces
+), counts AS MATERIALIZED (
+    SELECT lang, run[:size] AS words, count(*) AS f
+    FROM runs, range(1, 5) sizes(size) WHERE run[size] IS NOT NULL GROUP BY ALL HAVING f >= 30
+), subsumed AS (
+    SELECT own.lang, own.words
+    FROM counts longer, range(1, 4) firsts(first), range(2, 5) lasts(last), counts own
+    WHERE own.lang = longer.lang AND own.words = longer.words[first:last]
+      AND len(own.words) < len(longer.words) AND 100 * longer.f >= 80 * own.f
+), cuts AS (
+    SELECT lang, words, f AS a, k, words[:k] AS first_part, words[k + 1:] AS rest
+    FROM counts ANTI JOIN subsumed USING (lang, words), range(1, 4) places(k) WHERE k < len(words)
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, one.f AS l, other.f AS r,
+           (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN counts one ON one.lang = cuts.lang AND one.words = first_part
+    JOIN counts other ON other.lang = cuts.lang AND other.words = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM runs GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "documents")
@@ -160,3 +203,40 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grown_shard = tree.grown().shard_of(F.col("doc_id"))
     return assign_shards(records, tree).withColumn("grown_shard", grown_shard)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language."""
+    return strongest(find_collocations(_documents(spark, data_dir)), N_PHRASES)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Render conversations, and report each one as it reads back from the rendered text alone.
+
+    A SHA-256 digest needs all of its input in one place, so here a conversation's parts meet.
+    """
+    turns = INSTRUCT.parse(F.col("text"))
+    listed = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    learned = F.concat_ws("", learned_texts(INSTRUCT))
+    read_back = F.struct("part", listed.alias("turns"), learned.alias("learned"))
+    return (
+        format_conversations(conversations, INSTRUCT)
+        .select("conv_id", read_back.alias("part"), F.length("text").alias("n_chars"))
+        .groupBy("conv_id")
+        .agg(F.expr("sort_array(collect_list(part)) parts"), F.expr("sum(n_chars) formatted_chars"))
+        .selectExpr(
+            "conv_id",
+            "bigint(size(flatten(parts.turns))) AS n_turns",
+            "sha2(concat_ws('', flatten(parts.turns)), 256) AS turns_sha256",
+            "bigint(length(concat_ws('', parts.learned))) AS loss_chars",
+            "sha2(concat_ws('', parts.learned), 256) AS loss_sha256",
+            "formatted_chars",
+        )
+    )
+
+
+def shared_prefixes(conversations: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' ``PrefixTrie``, named by its smallest member and depth."""
+    nodes = PrefixTrie.build(conversations, members).with_end_digests()
+    figures = ("n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+    return nodes.select("conv_id", "depth", "parent_conv_id", *figures)
