@@ -30,11 +30,13 @@ from cohortrisk.llm import tasks
 from cohortrisk.llm.minhash import scramble
 from cohortrisk.operators.keyed import union_all
 from cohortrisk.operators.skew import max_hot_keys, spread
+from cohortrisk.session import default_setting
 from cohortrisk.workspace import checkpoint
 
 MAX_FILTER_BYTES = 2**25
 
 _FILTER_BYTES_PER_PHRASE = 2
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LETTER, _BLANK, _STOP = range(3)
 # Stops end a piece of text, which no phrase crosses. Blanks separate the words of a piece.
 _CLASSES = bytes(
@@ -280,7 +282,10 @@ def _count_pass(texts: DataFrame, prefixes: _Prefixes, min_count: int) -> DataFr
         .withColumn("run", F.xxhash64(*_KEY))
         .sortWithinPartitions("run")
     )
-    stripes = checkpoint(tasks.map_batches(in_runs, partial(_merge_stripes, min_count), _MERGED))
+    # Shuffle files otherwise stay until some later garbage collection, and the passes' add up.
+    with default_setting(texts.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        merge = partial(_merge_stripes, min_count)
+        stripes = checkpoint(tasks.map_batches(in_runs, merge, _MERGED))
     shared.unpersist()
     return stripes
 
