@@ -1,10 +1,11 @@
-"""Cutting a large table down to the keys of a small one, before it is shuffled."""
+"""Cutting a large table down to the keys of a smaller one, before it is shuffled."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.bloom import BloomFilter
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.session import broadcast_limit
 
@@ -12,26 +13,28 @@ _BYTES_PER_KEY = 8
 
 
 class KeyFilter:
-    """The keys of a batch of rows. Their hashes are broadcast if they fit the session's limit.
+    """The keys of a batch of rows, which is read more than once.
 
-    The rows are counted for that, unless ``n_rows`` gives their number or a bound on it.
+    Their hashes are broadcast if they fit the session's limit, and beyond that a ``BloomFilter``.
+    The rows are counted to decide that, unless ``n_rows`` gives their number or a bound on it.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], n_rows: int | None = None):
-        self._keys = list(keys)
-        self._wanted = batch.select(*keys)
-        n_bytes = _BYTES_PER_KEY * (batch.count() if n_rows is None else n_rows)
-        self._fits = n_bytes <= broadcast_limit(batch.sparkSession)
+        self.keys = list(keys)
+        self.wanted = batch.select(*keys)
+        n_rows = batch.count() if n_rows is None else n_rows
+        self._fits = _BYTES_PER_KEY * n_rows <= broadcast_limit(batch.sparkSession)
+        self._bloom = None if self._fits else BloomFilter.of(batch, keys, n_rows)
 
     def thin(self, rows: DataFrame) -> DataFrame:
         """At least the rows with one of the keys, null ones included. Never shuffles ``rows``."""
         if not self._fits:
-            return rows
-        hashes = F.broadcast(self._wanted.select(F.xxhash64(*self._keys).alias("_wanted")))
-        return rows.join(hashes, F.xxhash64(*self._keys) == F.col("_wanted"), "left_semi")
+            return self._bloom.split(rows)[0] if self._bloom else rows
+        hashes = F.broadcast(self.wanted.select(F.xxhash64(*self.keys).alias("_wanted")))
+        return rows.join(hashes, F.xxhash64(*self.keys) == F.col("_wanted"), "left_semi")
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """Like ``thin`` for keys without nulls, but shuffles by them if they do not fit."""
+        """Like ``thin`` for keys without nulls, but a shuffle weeds out a filter's false hits."""
         if self._fits:
             return self.thin(rows)
-        return rows.join(shuffled(self._wanted.distinct()), self._keys, "left_semi")
+        return self.thin(rows).join(shuffled(self.wanted.distinct()), self.keys, "left_semi")

@@ -33,11 +33,24 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parse_bytes(setting: str) -> int:
+    """A size as Spark's settings write it, such as ``64MB``."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * _BYTE_UNITS[unit]
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table, in bytes, that the session allows to be broadcast; negative for none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _BYTE_UNITS[unit]
+    return parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def split_bytes(spark: SparkSession, total_bytes: int = 0) -> int:
+    """How much of some files one task should read, by the rule of Spark's own file scans."""
+    least, most = (
+        parse_bytes(spark.conf.get(f"spark.sql.files.{name}"))
+        for name in ("openCostInBytes", "maxPartitionBytes")
+    )
+    return min(most, max(least, total_bytes // spark.sparkContext.defaultParallelism, 1))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

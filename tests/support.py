@@ -9,7 +9,7 @@ from unittest import mock
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
@@ -90,6 +90,28 @@ def stored_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def opened_files(folder: Path) -> Iterator[set[Path]]:
+    """Collects every Parquet file under a folder that is handed to Spark's reader."""
+    files, read = set(), DataFrameReader.parquet
+
+    def recording(reader: DataFrameReader, *paths: str) -> DataFrame:
+        own = (Path(path) for path in paths if Path(path).is_relative_to(folder))
+        files.update(file for path in own for file in parquet_files(path))
+        return read(reader, *paths)
+
+    with mock.patch.object(DataFrameReader, "parquet", recording):
+        yield files
+
+
+def parquet_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.parquet"))
+
+
+def size_of(files: Iterable[Path]) -> int:
+    return sum(file.stat().st_size for file in files)
+
+
 def shuffled_bytes(spark, action: Callable[[], object]) -> int:
     """The size of the shuffle files that an action leaves."""
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
