@@ -55,6 +55,10 @@ def undelivered(date_column: str) -> str:
     return f"lacks_{date_column}"
 
 
+# Every raw column that can bear on a case's best version.
+RAW_COLUMNS = (*_REQUIRED, *_OPTIONAL, *map(undelivered, DATE_COLUMNS))
+
+
 def _has_year(demo: DataFrame, column: str) -> Column:
     if column not in demo.columns:
         return F.lit(True)

@@ -2,11 +2,12 @@
 
 Every step stores its result under its quarter and is skipped if that is there already. So
 applying a quarter twice changes nothing, and a run that was stopped resumes where it left off.
-A quarter whose rows have changed since it was applied, or that arrives after a later one, is
-refused: the stored history cannot be right for it, and has to be built again in a new folder.
+A quarter in which a row or a value has changed since it was applied, or that arrives after a later
+one, is refused: the stored history cannot be right for it, and has to be built again in a new
+folder.
 
-Stored tables are cut down to the keys that a quarter touches before anything is shuffled, as long
-as those keys fit the session's broadcast limit.
+Every table that a quarter has to consult is bucketed by the key that it is asked for. A quarter
+opens only the buckets of the cases and reports that it touches, and shuffles only their rows.
 """
 
 from collections import Counter
@@ -26,6 +27,7 @@ from cohortrisk.operators.skew import find_hot_keys, join_details, shuffled
 from cohortrisk.plans.cases import (
     CASE_COLUMNS,
     DEFAULT_RULES,
+    RAW_COLUMNS,
     CaseRules,
     best_versions,
     one_per_report,
@@ -34,21 +36,30 @@ from cohortrisk.plans.cases import (
 from cohortrisk.plans.mentions import mentions, scores_from
 from cohortrisk.plans.reports import LISTS, MERGED_COLUMNS, attach_lists, list_rows, with_scores
 from cohortrisk.session import in_parallel, small_table
-from cohortrisk.sources.batches import BatchTable
-from cohortrisk.sources.outputs import read_partitions, replace_partitions
+from cohortrisk.sources import outputs
+from cohortrisk.sources.batches import AppendedTable, BatchTable, BucketedTable
 from cohortrisk.sources.tables import ReportTables
 from cohortrisk.workspace import checkpoint, checkpoint_counted
 
-_TYPES = {"caseversion": "double", "event_dt": "int", "rept_dt": "int", "num_drugs": "bigint"}
+_TYPES = {
+    "row_id": "bigint",
+    "caseversion": "double",
+    "event_dt": "int",
+    "rept_dt": "int",
+    "num_drugs": "bigint",
+}
 _COMPARED_LISTS = ("drugname", "pt", "outc_cod")
 _REPORT_AS_OF = ["as_of", "primaryid"]
 _HISTORY = (
     "quarter_id string, n_reports long, n_added long, n_removed long, n_changed long,"
     " n_tokens long, n_high_risk long"
 )
+_COLUMNS_READ = {"demo": RAW_COLUMNS} | {
+    kind: ("row_id", "quarter_id", "primaryid", *fields) for kind, fields in LISTS.items()
+}
 
-# For each quarter, its number of rows and a hash of their ids.
-Deliveries = dict[str, list[int]]
+# For each quarter and kind of table, its number of rows and a hash of all values that are read.
+Deliveries = dict[str, dict[str, list[int]]]
 
 
 def _schema(columns: Iterable[str]) -> str:
@@ -61,14 +72,34 @@ def quarters_in(*tables: DataFrame) -> list[str]:
     return sorted(quarter for (quarter,) in found.collect())
 
 
-def _deliveries(tables: Sequence[DataFrame], quarters: Sequence[str]) -> Deliveries:
-    hashed = union_all(
-        rows.selectExpr("quarter_id", f"xxhash64({at}, row_id) AS hash")
-        for at, rows in enumerate(tables)
-    )
-    groups = hashed.where(F.col("quarter_id").isin(list(quarters))).groupBy("quarter_id")
-    found = {row[0]: list(row[1:]) for row in groups.agg(F.count("*"), F.bit_xor("hash")).collect()}
-    return {quarter: found.get(quarter, [0, 0]) for quarter in sorted(quarters)}
+def _row_hashes(kind: str, rows: DataFrame) -> DataFrame:
+    # The hash skips nulls, so without the flags a value could move to an empty column unnoticed.
+    values = (f"{name}, isnull({name})" for name in _COLUMNS_READ[kind] if name in rows.columns)
+    return rows.selectExpr("quarter_id", f"'{kind}' AS kind", f"xxhash64({', '.join(values)}) hash")
+
+
+def _deliveries(quarters: Sequence[str], **tables: DataFrame) -> Deliveries:
+    hashed = union_all(_row_hashes(kind, rows) for kind, rows in tables.items())
+    groups = hashed.where(F.col("quarter_id").isin(list(quarters))).groupBy("quarter_id", "kind")
+    deliveries = {quarter: {} for quarter in sorted(quarters)}
+    for quarter, kind, *figures in groups.agg(F.count("*"), F.bit_xor("hash")).collect():
+        deliveries[quarter][kind] = figures
+    return deliveries
+
+
+def _applied(table: BatchTable) -> Deliveries:
+    versions = table.additions().values()
+    return {at: rows for version in versions for at, rows in version.facts["deliveries"].items()}
+
+
+def _pending(table: BatchTable, deliveries: Deliveries) -> Deliveries:
+    """The deliveries that a table lacks. Stops at any that contradicts those that it has taken."""
+    applied = _applied(table)
+    for quarter, delivery in deliveries.items():
+        if table.holds(quarter) and applied.get(quarter) != delivery:
+            problem = "has other rows than" if quarter in applied else "is older than quarters"
+            raise InputError(f"{quarter} {problem} applied before; start a new output folder")
+    return {quarter: rows for quarter, rows in deliveries.items() if quarter not in applied}
 
 
 def _sizes(rows: DataFrame, quarter: str) -> Counter:
@@ -86,21 +117,12 @@ class CaseStore:
             f"row_id bigint, {_schema(CASE_COLUMNS)}, domestic boolean,"
             " previous_row_id bigint, previous_primaryid string"
         )
-        self.table = BatchTable(spark, folder, schema, keys=["caseid"])
+        self.table = BucketedTable(spark, folder, schema, ["caseid"])
         self._rules = rules
 
     def apply(self, demo: DataFrame, quarters: Sequence[str]) -> None:
         """Merge in those of the quarters that are not in yet."""
-        self.merge(demo, self.pending(_deliveries([demo], quarters)))
-
-    def pending(self, deliveries: Deliveries) -> Deliveries:
-        """The deliveries that are not in yet. Stops at any that contradicts the stored history."""
-        applied = {batch: v.facts["delivery"] for batch, v in self.table.additions().items()}
-        for quarter, delivery in deliveries.items():
-            if self.table.holds(quarter) and applied.get(quarter) != delivery:
-                problem = "has other rows than" if quarter in applied else "is older than quarters"
-                raise InputError(f"{quarter} {problem} applied before; start a new output folder")
-        return {quarter: rows for quarter, rows in deliveries.items() if quarter not in applied}
+        self.merge(demo, _pending(self.table, _deliveries(quarters, demo=demo)))
 
     def merge(self, demo: DataFrame, pending: Deliveries) -> None:
         """Merge in ``pending`` deliveries one by one, from a single pass over ``demo``."""
@@ -111,7 +133,8 @@ class CaseStore:
         sizes = _sizes(candidates, "quarter_id")
         for quarter, delivery in pending.items():
             own = candidates.where(F.col("quarter_id") == quarter)
-            self.table.add(quarter, self._winners(own, sizes[quarter]), delivery=delivery)
+            winners = self._winners(own, sizes[quarter])
+            self.table.add(quarter, winners, n_rows=sizes[quarter], deliveries={quarter: delivery})
 
     def change_log(self) -> DataFrame:
         """One row for each time that a case was inserted or got a new best version."""
@@ -148,20 +171,27 @@ class ReportStore:
     so what is stored is each quarter's change in the mentions of every drug, and reports are
     scored from those counts as they are read. When several quarters are due, they share the
     passes that rebuild the reports and count mentions, but are still stored one by one.
+
+    Detail rows are all kept, since a later quarter may yet bring or revive their report. So are the
+    *claims*, which lead from a report id to the cases that have ever had it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: CaseRules = DEFAULT_RULES):
         self._spark = spark
         self._folder = folder
         self._cases = CaseStore(spark, f"{folder}/cases", rules)
-        self._reports = BatchTable(
-            spark,
+        by_report = partial(BucketedTable, spark, keys=["primaryid"])
+        self._details = {
+            kind: by_report(f"{folder}/{kind}", _schema(_COLUMNS_READ[kind]), unique=False)
+            for kind in LISTS
+        }
+        self._claims = by_report(f"{folder}/claims", _schema(["primaryid", "caseid"]), unique=False)
+        self._reports = by_report(
             f"{folder}/reports",
             f"{_schema(MERGED_COLUMNS)}, as_of string, change_kind string, lists_changed boolean,"
             " previous_drugname string",
-            keys=["primaryid"],
         )
-        self._mentions = BatchTable(
+        self._mentions = AppendedTable(
             spark, f"{folder}/scores", "token string, n_mentions bigint, as_of string"
         )
 
@@ -172,15 +202,23 @@ class ReportStore:
 
     def apply(self, tables: ReportTables, quarters: Sequence[str]) -> None:
         """Take in new quarters. ``tables`` has to hold the rows of just the ``quarters`` named."""
-        if new := self._cases.pending(_deliveries(tables, quarters)):
-            in_parallel(self._spark, *(partial(self._keep, tables, kind, [*new]) for kind in LISTS))
-            self._cases.merge(tables.demo, new)
+        deliveries = _deliveries(quarters, **tables._asdict())
+        new = _pending(self._cases.table, deliveries)
+        unkept = {kind: _pending(table, deliveries) for kind, table in self._details.items()}
+        begun = {quarter for table in self._details.values() for quarter in _applied(table)}
+        for quarter in sorted(begun - {*self._cases.table.batches, *new}):
+            if new and quarter < max(new):
+                raise InputError(f"{quarter} was begun, and has to be applied before later ones")
+        in_parallel(self._spark, *(partial(self._keep, tables, *due) for due in unkept.items()))
+        self._cases.merge(tables.demo, new)
+        if unclaimed := self._due(self._claims):
+            self._claims.add(unclaimed[-1], self._cases.table.changes(since=unclaimed[0]))
         if unmerged := self._due(self._reports):
             rebuilt = checkpoint(self._rebuilt(unmerged))
             sizes = _sizes(rebuilt, "as_of")
             for quarter in unmerged:
-                own = rebuilt.where(F.col("as_of") == quarter)
-                self._reports.add(quarter, self._changes(own, sizes[quarter]))
+                changes = self._changes(rebuilt.where(F.col("as_of") == quarter), sizes[quarter])
+                self._reports.add(quarter, changes, n_rows=sizes[quarter])
         if uncounted := self._due(self._mentions):
             moved = mentions(self._list_moves(uncounted), ["as_of", "sign"])
             counts = checkpoint(moved.groupBy("as_of", "token").agg(F.expr("sum(sign) n_mentions")))
@@ -199,80 +237,96 @@ class ReportStore:
     def history(self) -> DataFrame:
         """Per finished quarter: the size of the table, and what the quarter did to it.
 
-        Fewer than a hundred drugs can be high-risk at once, so one pass over the stored changes
-        rescores the reports as of every quarter, without a shuffle.
+        The figures are stored once they are worked out. As long as the same drugs stay high-risk,
+        those of a new quarter follow from its own changes. Otherwise all reports are rescored.
+        """
+        folder = f"{self._folder}/history"
+        stored = outputs.find_current(self._spark, folder)
+        rows, last_risky = (stored.facts["rows"], stored.facts["risky"]) if stored else ([], None)
+        if new := self.quarters[len(rows) :]:
+            shares = self._shares(new).table.where(F.col("risk_score") > HIGH_RISK_SHARE).collect()
+            risky = {at: sorted(row.token for row in shares if row.quarter == at) for at in new}
+            if all(tokens == last_risky for tokens in risky.values()):
+                rows += self._figures(risky, self._list_moves(new), rows[-1])
+            else:
+                rows += self._figures(risky, self._list_moves(self.quarters), Counter())
+            outputs.publish(self._spark, folder, lambda _: {"rows": rows, "risky": risky[new[-1]]})
+        return small_table(self._spark, (row.values() for row in rows), _HISTORY)
+
+    @staticmethod
+    def _figures(risky: dict[str, list[str]], moves: DataFrame, before: dict) -> list[dict]:
+        """The history of some quarters, from their high-risk drugs and all moves since ``before``.
+
+        Fewer than a hundred drugs can be high-risk at once, so this takes one pass and no shuffle.
         """
-        if not (quarters := self.quarters):
-            return small_table(self._spark, [], _HISTORY)
-        risky = self._shares(quarters).table.where(F.col("risk_score") > HIGH_RISK_SHARE).collect()
-
-        def tokens(*when: str) -> Column:
-            return F.expr(texts_sql(sorted({row.token for row in risky if row.quarter in when})))
 
         def figures(quarter: str) -> Column:
             own, sign = F.col("as_of") == quarter, F.when(F.col("as_of") <= quarter, F.col("sign"))
-            is_high_risk = F.arrays_overlap("risky", tokens(quarter))
+            is_high_risk = F.arrays_overlap("risky", F.expr(texts_sql(risky[quarter])))
+
+            def total(name: str, amount: Column) -> Column:
+                return (F.coalesce(F.sum(amount), F.lit(0)) + before[name]).alias(name)
+
             return F.struct(
                 F.lit(quarter).alias("quarter_id"),
-                F.sum(sign).alias("n_reports"),
+                total("n_reports", sign),
                 F.count_if(own & F.expr("change_kind = 'insert'")).alias("n_added"),
                 F.count_if(own & F.expr("change_kind = 'delete'")).alias("n_removed"),
                 F.count_if(own & F.expr("lists_changed AND sign = 1")).alias("n_changed"),
-                F.sum(sign * F.col("n_tokens")).alias("n_tokens"),
-                F.sum(F.when(is_high_risk, sign)).alias("n_high_risk"),
+                total("n_tokens", sign * F.col("n_tokens")),
+                total("n_high_risk", F.when(is_high_risk, sign)),
             )
 
         held = F.expr("transform(split(drugname, ','), piece -> trim(piece))")
+        ever_risky = F.expr(texts_sql(sorted(set().union(*risky.values()))))
         measures = {
-            "risky": F.array_intersect(held, tokens(*quarters)),
+            "risky": F.array_intersect(held, ever_risky),
             "n_tokens": token_count(F.col("drugname")),
         }
-        moves = self._list_moves(quarters).withColumns(measures)
-        totals = moves.agg(F.array(*map(figures, quarters)).alias("quarters"))
-        return totals.select(F.inline("quarters")).fillna(0)
+        [totals] = moves.withColumns(measures).agg(*map(figures, risky)).collect()
+        return [row.asDict() for row in totals]
 
     def _due(self, table: BatchTable) -> list[str]:
         return [quarter for quarter in self._cases.table.batches if not table.holds(quarter)]
 
-    def _keep(self, tables: ReportTables, kind: str, quarters: list[str]) -> None:
-        """Store detail rows, since a later quarter may yet bring or revive their report."""
-        arrived = getattr(tables, kind).where(F.col("quarter_id").isin(quarters))
+    def _keep(self, tables: ReportTables, kind: str, pending: Deliveries) -> None:
+        if not pending:
+            return
+        arrived = getattr(tables, kind).where(F.col("quarter_id").isin(*pending))
         rows = list_rows(arrived, kind, by=["quarter_id"])
-        replace_partitions(rows, f"{self._folder}/{kind}", "quarter_id", quarters)
+        n_rows = sum(delivery[kind][0] for delivery in pending.values() if kind in delivery)
+        self._details[kind].add(max(pending), rows, n_rows=n_rows, deliveries=pending)
 
     def _live_reports(self, columns: Sequence[str], **part) -> DataFrame:
         rows = self._reports.read([*columns, "change_kind"], **part)
         return rows.where("change_kind != 'delete'").drop("change_kind")
 
-    def _touched(self, quarters: list[str], details: list[DataFrame]) -> DataFrame:
+    def _touched(self, quarters: list[str]) -> DataFrame:
         """The report ids that gain or lose a case, or get a detail row, in each quarter."""
-        contested = self._cases.table.changes(*quarters).selectExpr(
+        contested = self._cases.table.changes(since=quarters[0]).selectExpr(
             "quarter_id", "explode(array(primaryid, previous_primaryid)) AS primaryid"
         )
+        details = (table.changes(since=quarters[0]) for table in self._details.values())
         ids = union_all([contested, *details]).selectExpr("quarter_id AS as_of", "primaryid")
         return ids.where(F.col("as_of").isin(quarters)).dropna().distinct()
 
     def _rebuilt(self, quarters: list[str]) -> DataFrame:
         """Each touched report as of its quarter; all null where its id makes no report then."""
-        details = [read_partitions(self._spark, f"{self._folder}/{kind}") for kind in LISTS]
-        touched, n_touched = checkpoint_counted(self._touched(quarters, details))
+        touched, n_touched = checkpoint_counted(self._touched(quarters))
         wanted = KeyFilter(touched, ["primaryid"], n_touched)
-        claimants = KeyFilter(wanted.thin(self._cases.table.changes()), ["caseid"])
+        claimants = KeyFilter(self._claims.read(near=wanted), ["caseid"])
         best = self._cases.table.snapshots(quarters, "as_of", near=claimants)
         winners = one_per_report(best, ["as_of"])
         touched = checkpoint(touched.join(shuffled(winners), _REPORT_AS_OF, "left"))
         cases = touched.where("row_id IS NOT NULL")
-        # A quarter that was merged earlier is not in the list, and so has place 0.
-        place = partial(F.array_position, F.lit(quarters))
-        delivered = place(F.col("quarter_id")) <= place(F.col("as_of"))
 
-        def known_by_then(rows: DataFrame) -> DataFrame:
-            rows = wanted.thin(rows)
+        def known_by_then(kind: str) -> DataFrame:
+            rows = self._details[kind].read(near=wanted)
             hot = find_hot_keys(rows, ["primaryid"])
             joined = join_details(cases.select(_REPORT_AS_OF), rows, ["primaryid"], hot)
-            return joined.where(delivered).drop("quarter_id")
+            return joined.where("quarter_id <= as_of").drop("quarter_id")
 
-        known = in_parallel(self._spark, *(partial(known_by_then, rows) for rows in details))
+        known = in_parallel(self._spark, *(partial(known_by_then, kind) for kind in LISTS))
         reports = attach_lists(cases, *known, by=["as_of"])
         return touched.select(_REPORT_AS_OF).join(shuffled(reports), _REPORT_AS_OF, "left")
 
@@ -295,7 +349,7 @@ class ReportStore:
 
     def _list_moves(self, quarters: list[str]) -> DataFrame:
         """The drug lists that entered the table, with ``sign`` 1, and that left it, with -1."""
-        moves = self._reports.changes(*quarters).selectExpr(
+        moves = self._reports.changes(quarters[0], quarters[-1]).selectExpr(
             "as_of",
             "change_kind",
             "lists_changed",

@@ -1,45 +1,39 @@
-"""A stored table that takes its rows in batches, each exactly once."""
+"""Stored tables that take their rows in batches, each exactly once."""
 
+from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortrisk.errors import InputError
 from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.keyed import first_per_key
 from cohortrisk.session import small_table
-from cohortrisk.sources import outputs
+from cohortrisk.sources import buckets, outputs
+from cohortrisk.workspace import checkpoint_counted
 
-COMPACT_AFTER = 20
+COMPACT_AFTER = 8
 
 Batch = str | int
 
 
-class BatchTable:
+class BatchTable(ABC):
     """Parquet batches under one folder, labelled by ascending quarter or micro-batch number.
 
-    Without ``keys``, batches are appended. With ``keys`` they are upserts: a batch holds only
-    the rows that changed, and reading gives each key's newest row.
-
     Each version names the parts that make up the table after it, so only the newest has to be
-    opened. More than ``compact_after`` parts are merged into one: all of a keyed table, and those
-    of an appended table that have been merged equally often, so no row is rewritten many times.
+    opened. Where more than ``compact_after`` parts pile up, they are merged.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: str,
-        keys: Sequence[str] = (),
-        compact_after: int = COMPACT_AFTER,
+        self, spark: SparkSession, folder: str, schema: str, compact_after: int = COMPACT_AFTER
     ):
         self._spark = spark
         self._folder = folder
+        self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, _version int"
-        self._keys = list(keys)
         self._compact_after = compact_after
         self._newest = outputs.find_current(spark, folder)
 
@@ -58,16 +52,81 @@ class BatchTable:
 
     def add(self, batch: Batch, rows: DataFrame, **facts) -> None:
         """Store a batch with some facts about it, unless it or a later one is stored already."""
-        if self.holds(batch):
-            return
-        self._write(rows, _parts(self._newest), batch=batch, n_merges=0, **facts)
-        while True:
-            parts, n_merges = _parts(self._newest), self._newest.facts["n_merges"]
-            due = parts if self._keys else [part for part in parts if part[1] <= n_merges]
-            if len(due) <= self._compact_after:
-                return
-            merged = self._merge(due, self._columns)
-            self._write(merged, parts[: -len(due)], batch=batch, n_merges=n_merges + 1)
+        if not self.holds(batch):
+            self._store(rows.select(*self._columns), batch=batch, n_merges=0, **facts)
+            while self._compact(batch):
+                continue
+
+    @abstractmethod
+    def _store(self, rows: DataFrame, **facts) -> None:
+        """Add a version with the rows."""
+
+    @abstractmethod
+    def _compact(self, batch: Batch) -> bool:
+        """Merge the parts that have piled up, and say whether there were any."""
+
+
+class AppendedTable(BatchTable):
+    """A table that only grows, and is read whole.
+
+    Parts are merged with those that have been merged equally often, so no row is rewritten many
+    times.
+    """
+
+    def read(self, columns: Sequence[str] = (), through: Batch | None = None) -> DataFrame:
+        """The table, or some of its columns, as it is now or was after the batch ``through``."""
+        version = self._newest if through is None else self.additions()[through]
+        return self._scan(_tiers(version)).select(*columns or self._columns)
+
+    def _scan(self, parts: list) -> DataFrame:
+        paths = (outputs.version_path(self._folder, number) for number, _ in parts)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _store(self, rows: DataFrame, **facts) -> None:
+        facts.setdefault("earlier", _tiers(self._newest))
+        self._newest = outputs.write_table(rows, self._folder, **facts)
+
+    def _compact(self, batch: Batch) -> bool:
+        parts, n_merges = _tiers(self._newest), self._newest.facts["n_merges"]
+        due = [part for part in parts if part[1] <= n_merges]
+        if len(due) <= self._compact_after:
+            return False
+        self._store(self._scan(due), earlier=parts[: -len(due)], batch=batch, n_merges=n_merges + 1)
+        return True
+
+
+def _tiers(version: outputs.Version | None) -> list:
+    """The versions that make up the table after one, each with how often its rows were merged."""
+    if version is None:
+        return []
+    return [*version.facts["earlier"], [version.number, version.facts["n_merges"]]]
+
+
+class BucketedTable(BatchTable):
+    """A table that is looked up by its ``keys``, and therefore kept in ``buckets``.
+
+    If the keys are ``unique``, batches are upserts: a batch holds only the rows that changed, and
+    reading gives each key's newest row. Otherwise rows are appended. A batch is counted to choose
+    its buckets, unless the fact ``n_rows`` gives its size or a bound on it.
+
+    Each bucket is compacted on its own, and divided if it has outgrown its size. So what a batch
+    reads and writes follows its own size, and grows only with the logarithm of the table's.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        unique: bool = True,
+        compact_after: int = COMPACT_AFTER,
+    ):
+        super().__init__(spark, folder, schema, compact_after)
+        self._keys = list(keys)
+        self._unique = unique
+        if self._newest and self._newest.facts.get("bucketed_by") != self._keys:
+            raise InputError(f"{folder} is not bucketed by {', '.join(keys)}; start a new folder")
 
     def read(
         self,
@@ -77,57 +136,80 @@ class BatchTable:
     ) -> DataFrame:
         """The table, or some of its columns, as it is now or was after the batch ``through``.
 
-        With ``near``, rows that have none of its keys may be left out before they are merged.
+        With ``near``, only the buckets of its keys are opened. Rows of other keys may still appear
+        then, and may be out of date.
         """
-        version = self._newest if through is None else self.additions()[through]
-        return self._merge(_parts(version), list(columns or self._columns), near)
+        columns = list(columns or self._columns)
+        parts = buckets.parts_of(self._newest if through is None else self.additions()[through])
+        rows = self._scan(parts, near)
+        if self._unique and len({(part.version, part.depth) for part in parts}) > 1:
+            needed = rows.select(*dict.fromkeys([*self._keys, *columns, "_version"]))
+            rows = first_per_key(needed, self._keys, -F.col("_version"))
+        return rows.select(*columns)
 
-    def changes(self, *batches: Batch) -> DataFrame:
-        """The rows as they were added: those of all batches, or of the ones named."""
-        added = self.additions()
-        return self._scan([added[batch].number for batch in batches or added]).drop("_version")
+    def changes(self, since: Batch | None = None, through: Batch | None = None) -> DataFrame:
+        """The rows as they were added: in all batches, or in those from one through another."""
+        return self._scan(self._added(since, through)).select(*self._columns)
 
     def snapshots(
         self, batches: Sequence[Batch], label: str, near: KeyFilter | None = None
     ) -> DataFrame:
-        """A keyed table as it was after each of the batches, which the column ``label`` names.
+        """A table of upserts as it was after each of the batches, which the column ``label`` names.
 
         This takes one pass, however many batches there are. ``near`` is as for ``read``.
         """
         added = self.additions()
-        needed = {number for batch in batches for number, _ in _parts(added[batch])}
+        parts = {*buckets.parts_of(added[min(batches)]), *self._added(min(batches), max(batches))}
         moments = F.map_from_arrays(F.lit(list(batches)), F.lit([added[b].number for b in batches]))
         replaced = F.lead("_version").over(Window.partitionBy(*self._keys).orderBy("_version"))
         return (
-            self._scan(sorted(needed), near)
+            self._scan(sorted(parts), near)
             .withColumn("_replaced", replaced)
             .select("*", F.explode(moments).alias(label, "_moment"))
             .where("_version <= _moment AND (_replaced IS NULL OR _replaced > _moment)")
             .select(label, *self._columns)
         )
 
-    def _merge(self, parts: list, columns: list[str], near: KeyFilter | None = None) -> DataFrame:
-        rows = self._scan([number for number, _ in parts], near)
-        if self._keys and len(parts) > 1:
-            needed = rows.select(*dict.fromkeys([*self._keys, *columns, "_version"]))
-            rows = first_per_key(needed, self._keys, -F.col("_version"))
-        return rows.select(*columns)
-
-    def _scan(self, numbers: list[int], near: KeyFilter | None = None) -> DataFrame:
-        if not numbers:
-            return small_table(self._spark, [], self._stored_schema)
-        reader = self._spark.read.schema(self._stored_schema)
-        rows = reader.parquet(*(outputs.version_path(self._folder, number) for number in numbers))
-        return near.thin(rows) if near else rows
-
-    def _write(self, rows: DataFrame, earlier_parts: list, **facts) -> None:
-        number = outputs.next_number(self._spark, self._folder)
-        stamped = rows.selectExpr(*self._columns, f"{number} AS _version")
-        self._newest = outputs.write_table(stamped, self._folder, earlier=earlier_parts, **facts)
-
-
-def _parts(version: outputs.Version | None) -> list:
-    """The versions that make up the table after one, each with how often its rows were merged."""
-    if version is None:
-        return []
-    return [*version.facts["earlier"], [version.number, version.facts["n_merges"]]]
+    def _added(self, since: Batch | None, through: Batch | None) -> list[buckets.Part]:
+        return [
+            part
+            for batch, version in self.additions().items()
+            if (since is None or since <= batch) and (through is None or batch <= through)
+            for part in buckets.parts_of(version)
+            if part.version == version.number
+        ]
+
+    def _scan(self, parts: list[buckets.Part], near: KeyFilter | None = None) -> DataFrame:
+        schema = f"{self._schema}, _version int, _depth int"
+        return buckets.scan(self._spark, self._folder, schema, parts, near)
+
+    def _store(self, rows: DataFrame, n_rows: int | None = None, **facts) -> None:
+        if n_rows is None:
+            rows, n_rows = checkpoint_counted(rows)
+        marks = {
+            "_version": F.lit(outputs.next_number(self._spark, self._folder)),
+            "_depth": F.lit(buckets.depth_for(self._spark, n_rows)),
+        }
+        self._publish(rows.withColumns(marks), n_rows, buckets.parts_of(self._newest), **facts)
+
+    def _compact(self, batch: Batch) -> bool:
+        parts = buckets.parts_of(self._newest)
+        n_parts = Counter(part.bucket for part in parts)
+        depths = {p.bucket: p.depth for p in parts if n_parts[p.bucket] > self._compact_after}
+        if not depths:
+            return False
+        rows = self._scan([part for part in parts if part.bucket in depths])
+        bucket = buckets.bucket_of(self._keys)
+        size = F.approx_count_distinct(F.xxhash64(*self._keys)) if self._unique else F.count("*")
+        sizes = dict(rows.groupBy(bucket).agg(size).collect())
+        if self._unique:
+            rows = first_per_key(rows, [*self._keys, "_depth"], -F.col("_version"))
+        moves = ((at, buckets.depth_for(self._spark, n, depths[at])) for at, n in sizes.items())
+        moves = F.broadcast(small_table(self._spark, moves, "_bucket long, _depth int"))
+        moved = rows.select("*", bucket).drop("_depth").join(moves, "_bucket").drop("_bucket")
+        untouched = [part for part in parts if part.bucket not in depths]
+        self._publish(moved, sum(sizes.values()), untouched, batch=batch, n_merges=1)
+        return True
+
+    def _publish(self, rows: DataFrame, n_rows: int, earlier: list[buckets.Part], **facts) -> None:
+        self._newest = buckets.publish(rows, n_rows, self._folder, self._keys, earlier, **facts)

@@ -1,9 +1,19 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from cohortrisk.session import default_setting
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """A context for opening many folders. Spark would start a task for each, at far more cost."""
+    return default_setting(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
@@ -30,6 +40,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below a path, which may have wildcards."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def fingerprint(spark: SparkSession, path: str) -> tuple[int, int | None]:
     """The number of files at or below a path, and a hash of their names, sizes and times."""
     files = spark.read.option("recursiveFileLookup", True).load(path, "binaryFile")

@@ -54,10 +54,12 @@ def next_number(spark: SparkSession, folder: str) -> int:
     return max(_started(spark, folder), default=0) + 1
 
 
-def publish(spark: SparkSession, folder: str, write: Callable[[str], None], **facts) -> Version:
-    """Replace an output with what ``write`` puts at the path it is given."""
+def publish(
+    spark: SparkSession, folder: str, write: Callable[[str], dict | None], **facts
+) -> Version:
+    """Replace an output with what ``write`` puts at the path it is given. It may add facts."""
     version = Version(folder, next_number(spark, folder), facts)
-    write(version.path)
+    facts.update(write(version.path) or {})
     filesystem.write_text(spark, f"{version.path}/{_MARKER}", json.dumps(facts))
     return version
 

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.drugs import LIST_SEPARATOR, high_risk_flag
 from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.lookup import Lookup
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.plans.drugs import normalized_names
 from cohortrisk.plans.mentions import mentions
 from cohortrisk.plans.reports import with_polypharmacy
-from cohortrisk.sources.batches import BatchTable
+from cohortrisk.sources.batches import BucketedTable
 from cohortrisk.streaming.job import AggregatingJob, StreamJob
+from cohortrisk.workspace import checkpoint_counted
 
 _ROLL_UP = ("primaryid", "drugname", "num_drugs", "polypharmacy_risk")
 
@@ -19,7 +21,8 @@ class DrugRollUp(StreamJob):
     """Each report's drug list and polypharmacy band.
 
     The stored table is the state. It keeps the lowest ``row_id`` of each name, so that a row
-    which arrives late can still move its name to the front.
+    which arrives late can still move its name to the front. A micro-batch opens only the buckets
+    of its own reports, and writes only those reports.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,16 +31,17 @@ class DrugRollUp(StreamJob):
             "primaryid string, drugname string, num_drugs bigint, polypharmacy_risk string,"
             " names array<struct<row_id: bigint, drugname: string>>"
         )
-        self.table = BatchTable(spark, f"{folder}/table", schema, keys=["primaryid"])
+        self.table = BucketedTable(spark, f"{folder}/table", schema, ["primaryid"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return normalized_names(rows, ["primaryid", "row_id"]).where("primaryid IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        reports = batch.select("primaryid").distinct()
+        reports, n_reports = checkpoint_counted(batch.select("primaryid").distinct())
+        touched = KeyFilter(reports, ["primaryid"], n_reports)
         known = (
-            self.table.read(["primaryid", "names"], near=KeyFilter(reports, ["primaryid"]))
-            .join(reports, "primaryid", "left_semi")
+            self.table.read(["primaryid", "names"], near=touched)
+            .join(shuffled(reports), "primaryid", "left_semi")
             .selectExpr("primaryid", "inline(names)")
         )
         changed = (
@@ -48,7 +52,7 @@ class DrugRollUp(StreamJob):
             .agg(F.expr("sort_array(collect_list(struct(row_id, drugname))) AS names"))
             .withColumn("drugname", F.array_join("names.drugname", LIST_SEPARATOR))
         )
-        self.table.add(batch_no, with_polypharmacy(changed))
+        self.table.add(batch_no, with_polypharmacy(changed), n_rows=n_reports)
 
     def result(self) -> DataFrame:
         return self.table.read(_ROLL_UP)

@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortrisk.sources.batches import BatchTable
+from cohortrisk.sources.batches import BucketedTable
 
 
 class StreamJob(ABC):
@@ -60,7 +60,7 @@ class AggregatingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = BatchTable(spark, f"{folder}/table", self.schema, self.keys)
+        self.table = BucketedTable(spark, f"{folder}/table", self.schema, self.keys)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         if self.table.holds(batch_no):

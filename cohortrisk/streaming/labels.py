@@ -9,14 +9,19 @@ from cohortrisk.operators.skew import shuffled
 from cohortrisk.plans.cohort import prescription_counts, with_prescription_band
 from cohortrisk.plans.labelling import attach_strata, scaling_bounds, score_participants
 from cohortrisk.sources import outputs
-from cohortrisk.sources.batches import BatchTable
+from cohortrisk.sources.batches import AppendedTable
+from cohortrisk.sources.buckets import read_bucketed, write_bucketed
 from cohortrisk.streaming.job import StreamJob
+from cohortrisk.workspace import checkpoint_counted
+
+_KEY = ["participant_id"]
 
 
 class ParticipantLabels(StreamJob):
     """Scores each answer against a cohort, strata and bounds that ``freeze`` has stored.
 
-    A restarted stream uses the same figures, so early and late scores stay comparable.
+    A restarted stream uses the same figures, so early and late scores stay comparable. Of the
+    cohort, a micro-batch opens only the buckets of those who answer in it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -25,7 +30,7 @@ class ParticipantLabels(StreamJob):
             "row_id bigint, participant_id bigint, polypharmacy_risk string,"
             " composite_risk double, synthetic_risk string"
         )
-        self.table = BatchTable(spark, f"{folder}/table", schema)
+        self.table = AppendedTable(spark, f"{folder}/table", schema)
 
     @property
     def frozen(self) -> bool:
@@ -33,11 +38,8 @@ class ParticipantLabels(StreamJob):
 
     def freeze(self, participants: DataFrame, strata: DataFrame) -> None:
         """Store ``banded_participants``, the stratum statistics and the bounds that they imply."""
-        tables = {
-            "cohort": participants.drop("polypharmacy_risk"),
-            "strata": strata,
-            "bounds": scaling_bounds(attach_strata(participants, strata)),
-        }
+        write_bucketed(participants.drop("polypharmacy_risk"), self._path("cohort"), _KEY)
+        tables = {"strata": strata, "bounds": scaling_bounds(attach_strata(participants, strata))}
         for name, rows in tables.items():
             outputs.write_table(rows, self._path(name))
 
@@ -45,10 +47,11 @@ class ParticipantLabels(StreamJob):
         return with_prescription_band(prescription_counts(rows))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        key = ["participant_id"]
-        answering = batch.groupBy(key).agg(F.count("*").alias("n_answers"))
-        cohort = KeyFilter(answering, key).thin(self._frozen("cohort"))
-        members = Lookup.of(cohort.join(shuffled(answering), key), key, "n_answers")
+        answering, n_answering = checkpoint_counted(batch.groupBy(_KEY).count())
+        cohort = read_bucketed(
+            self.spark, self._path("cohort"), near=KeyFilter(answering, _KEY, n_answering)
+        )
+        members = Lookup.of(cohort.join(shuffled(answering), _KEY), _KEY, "count")
         linked = attach_strata(members.attach(batch), self._frozen("strata"))
         self.table.add(batch_no, score_participants(linked, self._frozen("bounds")))
 

@@ -8,20 +8,25 @@ from cohortrisk.functions.drugs import has_event
 from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.sources import outputs
-from cohortrisk.sources.batches import BatchTable
+from cohortrisk.sources.batches import BucketedTable
+from cohortrisk.sources.buckets import read_bucketed, write_bucketed
 from cohortrisk.sources.tables import keyed_details
 from cohortrisk.streaming.job import StreamJob
+from cohortrisk.workspace import checkpoint_counted
 
 
 class StratumEventRates(StreamJob):
-    """Stores each frozen report once, when its first event arrives. Call ``freeze`` first."""
+    """Stores each frozen report once, when its first event arrives. Call ``freeze`` first.
+
+    Of the frozen and the stored reports, a micro-batch opens only the buckets of its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._reports = f"{folder}/frozen_reports"
         self._sizes = f"{folder}/frozen_strata"
         schema = "primaryid string, age_group string, polypharmacy_risk string"
-        self.events = BatchTable(spark, f"{folder}/events", schema)
+        self.events = BucketedTable(spark, f"{folder}/events", schema, ["primaryid"], unique=False)
 
     @property
     def frozen(self) -> bool:
@@ -29,8 +34,8 @@ class StratumEventRates(StreamJob):
 
     def freeze(self, reports: DataFrame) -> None:
         """Fix the reports, and their strata, that outcomes are counted for."""
-        outputs.write_table(reports.select("primaryid", *STRATUM), self._reports)
-        strata = outputs.read_table(self.spark, self._reports).groupBy(*STRATUM)
+        write_bucketed(reports.select("primaryid", *STRATUM), self._reports, ["primaryid"])
+        strata = read_bucketed(self.spark, self._reports).groupBy(*STRATUM)
         outputs.write_table(strata.agg(F.count("*").alias("confidence")), self._sizes)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -38,13 +43,14 @@ class StratumEventRates(StreamJob):
         return outcomes.where(has_event(F.col("outc_cod"))).select("primaryid")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        touched = KeyFilter(batch.distinct(), ["primaryid"])
+        reports, n_reports = checkpoint_counted(batch.distinct())
+        touched = KeyFilter(reports, ["primaryid"], n_reports)
         first_events = (
-            touched.thin(outputs.read_table(self.spark, self._reports))
-            .join(shuffled(batch.distinct()), "primaryid")
+            read_bucketed(self.spark, self._reports, near=touched)
+            .join(shuffled(reports), "primaryid")
             .join(shuffled(self.events.read(["primaryid"], near=touched)), "primaryid", "left_anti")
         )
-        self.events.add(batch_no, first_events)
+        self.events.add(batch_no, first_events, n_rows=n_reports)
 
     def result(self) -> DataFrame:
         counted = self.events.read().groupBy(*STRATUM).count()

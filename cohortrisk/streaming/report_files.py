@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortrisk.operators.keyed import union_all
 from cohortrisk.session import in_parallel
-from cohortrisk.sources.batches import BatchTable
+from cohortrisk.sources.batches import AppendedTable
 from cohortrisk.sources.report_files import (
     FILE_COLUMNS,
     index_files,
@@ -31,17 +31,17 @@ class ReportFileLoader(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.tables = {
-            kind: BatchTable(
+            kind: AppendedTable(
                 spark,
                 f"{folder}/{kind.lower()}",
                 ", ".join([_ORIGIN, *(f"{name} string" for name in columns)]),
             )
             for kind, columns in FILE_COLUMNS.items()
         }
-        self.quarantine = BatchTable(
+        self.quarantine = AppendedTable(
             spark, f"{folder}/quarantine", f"{_ORIGIN}, file_kind string, line_text string"
         )
-        self.files = BatchTable(
+        self.files = AppendedTable(
             spark,
             f"{folder}/files",
             "file_path string, quarter_id string, file_kind string, batch_no bigint",

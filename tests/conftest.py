@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cohortrisk.session import start_session
+from cohortrisk.sources import buckets
 from tests.builders import awkward_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -30,12 +31,21 @@ def configure(spark):
     changed = []
 
     def change(name: str, value: str) -> None:
-        changed.append((name, spark.conf.get(name)))
+        changed.append((name, spark.conf.get(name, None)))
         spark.conf.set(name, value)
 
     yield change
     for name, value in reversed(changed):
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def small_buckets(configure):
+    """Make stored tables of a few hundred rows take several buckets."""
+    configure(buckets.ROWS_SETTING, "60")
 
 
 @pytest.fixture

@@ -1,25 +1,31 @@
 """A small batch costs little, however much is stored. The rows are made up for the tests."""
 
+from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from cohortrisk.plans.incremental import ReportStore
+from cohortrisk.plans.incremental import CaseStore, ReportStore
+from cohortrisk.sources import buckets
 from cohortrisk.sources.tables import REPORT_TABLES, ReportTables
 from cohortrisk.streaming.drugs import DrugRollUp
 from cohortrisk.streaming.labels import ParticipantLabels
 from cohortrisk.streaming.outcomes import StratumEventRates
 from tests.builders import SCHEMAS, version
-from tests.support import shuffled_bytes
+from tests.support import opened_files, parquet_files, shuffled_bytes, size_of
 
 N_STORED = 50_000
+N_BUCKETS = 64
+N_CHANGED = 5
 # The keys of the stored rows alone take eight bytes each, since hashes do not compress.
 FEW_BYTES = 2 * N_STORED
 
 
 @pytest.fixture
-def stored(spark):
+def stored(spark, configure):
+    configure(buckets.ROWS_SETTING, str(3 * N_STORED // N_BUCKETS))
     return spark.range(0, N_STORED, 1, 2).selectExpr(
         "id AS row_id",
         "string(xxhash64(id)) AS primaryid",
@@ -31,22 +37,52 @@ def stored(spark):
     )
 
 
-def test_a_small_quarter_does_not_shuffle_the_stored_cases_or_reports(spark, stored, tmp_path):
-    def delivery(rows, quarter: str, **changes) -> ReportTables:
-        values = dict.fromkeys(name for table in REPORT_TABLES for name in SCHEMAS[table].names)
-        values |= version(F.col("primaryid"), F.col("primaryid"), quarter_id=quarter, **changes)
-        columns = {name: F.lit(value).cast("string") for name, value in values.items()}
-        return ReportTables(*[rows.withColumns(columns | {"row_id": F.col("row_id")})] * 4)
+def assert_cheap(spark, folder: Path, small_batch: Callable[[], object]) -> None:
+    """Of each table's first, large version, the batch opens at most a bucket per changed key."""
+    before = parquet_files(folder)
+    with opened_files(folder) as opened:
+        assert shuffled_bytes(spark, small_batch) < FEW_BYTES
+    large = [path for path in folder.rglob("v000001") if len([*path.glob("_b*")]) == N_BUCKETS]
+    assert large
+    for version_folder in large:
+        own = opened & parquet_files(version_folder)
+        assert 0 < len({file.parent for file in own}) <= N_CHANGED and len(own) <= 2 * N_CHANGED
+    assert size_of(opened) < size_of(before) / 7
+    assert size_of(parquet_files(folder) - before) < size_of(before) / 50
+
+
+def delivery(rows, quarter: str, **changes) -> ReportTables:
+    values = dict.fromkeys(name for table in REPORT_TABLES for name in SCHEMAS[table].names)
+    values |= version(F.col("primaryid"), F.col("primaryid"), quarter_id=quarter, **changes)
+    columns = {name: F.lit(value).cast("string") for name, value in values.items()}
+    return ReportTables(*[rows.withColumns(columns | {"row_id": F.col("row_id")})] * 4)
+
+
+@pytest.fixture
+def amended(stored) -> ReportTables:
+    few = stored.where(f"row_id < {N_CHANGED}").withColumn("row_id", F.col("row_id") + N_STORED)
+    return delivery(few, "2024Q2", caseversion="2", drugname="Beta")
+
+
+def test_a_small_quarter_opens_only_its_buckets_of_the_cases(spark, stored, amended, tmp_path):
+    store = CaseStore(spark, str(tmp_path))
+    store.apply(delivery(stored, "2024Q1").demo, ["2024Q1"])
+    assert_cheap(spark, tmp_path, lambda: store.apply(amended.demo, ["2024Q2"]))
+    assert store.change_log().where("change_kind = 'update'").count() == N_CHANGED
+
+
+def test_a_small_quarter_opens_only_its_buckets_of_the_reports(spark, stored, amended, tmp_path):
+    def refresh(tables: ReportTables, quarter: str):
+        store.apply(tables, [quarter])
+        return store.history()
 
     store = ReportStore(spark, str(tmp_path))
-    store.apply(delivery(stored, "2024Q1", drugname="Alpha"), ["2024Q1"])
-    few = stored.where("row_id < 5").withColumn("row_id", F.col("row_id") + N_STORED)
-    amended = delivery(few, "2024Q2", caseversion="2", drugname="Beta")
-    assert shuffled_bytes(spark, lambda: store.apply(amended, ["2024Q2"])) < FEW_BYTES
+    refresh(delivery(stored, "2024Q1", drugname="Alpha"), "2024Q1")
+    assert_cheap(spark, tmp_path, partial(refresh, amended, "2024Q2"))
     assert max(store.history().collect()) == ("2024Q2", N_STORED, 0, 0, 5, N_STORED + 5, N_STORED)
 
 
-def test_a_small_batch_does_not_shuffle_the_stored_or_frozen_tables(spark, stored, tmp_path):
+def test_a_small_micro_batch_opens_only_its_buckets(spark, stored, tmp_path):
     kinds = (DrugRollUp, StratumEventRates, ParticipantLabels)
     lists, rates, labels = (kind(spark, f"{tmp_path}/{kind.__name__}") for kind in kinds)
     figures = ("confidence", "ade_likelihood_adjusted", "avg_drug_risk_adjusted")
@@ -58,7 +94,7 @@ def test_a_small_batch_does_not_shuffle_the_stored_or_frozen_tables(spark, store
         (rates, ["primaryid"]),
         (labels, ["participant_id", "row_id", "polypharmacy_risk"]),
     ):
-        few = stored.where("row_id < 5").select(columns)
+        few = stored.where(f"row_id < {N_CHANGED}").select(columns)
         job.store(stored.select(columns), 0)
         job.store(few, 1)
-        assert shuffled_bytes(spark, partial(job.store, few, 2)) < FEW_BYTES
+        assert_cheap(spark, Path(job.folder), partial(job.store, few, 2))

@@ -47,7 +47,7 @@ def write_deliveries(folder: Path, tables: dict, report_folder: str, **parameter
     return str(folder / "study.json")
 
 
-def test_case_quarters_apply_once_and_resume(spark, awkward_data, tmp_path):
+def test_case_quarters_apply_once_and_resume(spark, awkward_data, tmp_path, small_buckets):
     demo = load_report_tables(spark, awkward_data).demo
     with interrupted_at("v000002"), pytest.raises(Interrupted):
         CaseStore(spark, str(tmp_path)).apply(demo, QUARTERS)
@@ -73,8 +73,35 @@ def test_a_changed_or_belated_quarter_is_refused(spark, awkward_data, tmp_path):
     with pytest.raises(InputError, match="2024Q1 has other rows"):
         store.apply(tables, QUARTERS)
 
+    with interrupted_at("begun/cases"), pytest.raises(Interrupted):
+        ReportStore(spark, f"{tmp_path}/begun").apply(tables, ["2024Q1"])
+    with pytest.raises(InputError, match="2024Q1 was begun"):
+        ReportStore(spark, f"{tmp_path}/begun").apply(tables, ["2024Q2"])
 
-def test_stored_reports_equal_a_full_rebuild_after_every_quarter(spark, awkward_data, tmp_path):
+
+@pytest.mark.parametrize(
+    ("name", "corrections"),
+    [
+        ("upsert_case_versions", [{"occr_country": "FR"}, {"rept_cod": None, "sex": "F"}]),
+        ("refresh_reports_by_quarter", [{"age": "31"}, {"dose_vbm": "2"}, {"outc_cod": "DE"}]),
+    ],
+)
+def test_a_value_corrected_under_the_same_row_id_is_refused(spark, tmp_path, name, corrections):
+    def run(**changes) -> list[tuple]:
+        row = version("1", "1", rept_cod="F", drugname="A", pt="Rash", outc_cod="HO") | changes
+        data_dir = write_tables(tmp_path, dict.fromkeys(REPORT_TABLES, [row]))
+        return rows_of(JOBS[name](spark, data_dir, f"{tmp_path}/out"))
+
+    assert run() == run(lit_ref="No job reads this column.")
+    for correction in corrections:
+        with pytest.raises(InputError, match="2024Q1 has other rows"):
+            run(**correction)
+
+
+def test_stored_reports_equal_a_full_rebuild_after_every_quarter(
+    spark, awkward_data, tmp_path, small_buckets, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     tables = load_report_tables(spark, awkward_data)
     history, before = [], {}
     for quarter in QUARTERS:
@@ -95,10 +122,10 @@ def test_stored_reports_equal_a_full_rebuild_after_every_quarter(spark, awkward_
         moves = (len(after.keys() - before), len(before.keys() - after), changed)
         sums = (sum(rebuilt[name].to_pylist()) for name in ("num_drugs", "high_risk_drug"))
         history.append((quarter, len(after), *moves, *sums))
+        assert_same_rows(store.history(), history)
         before = after
 
     assert all(history[-1])
-    assert_same_rows(store.history(), history)
     assert_same_rows(JOBS["refresh_reports_by_quarter"](spark, awkward_data), history)
 
 

@@ -35,7 +35,7 @@ def deliver(folder: Path, table: str, rows) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_crashes_before_and_after_storing(
-    spark, awkward_data, tmp_path, monkeypatch, name
+    spark, awkward_data, tmp_path, monkeypatch, small_buckets, name
 ):
     streamed, unit = STREAMS[name]
     for table in SCHEMAS.keys() - {streamed}:
@@ -50,8 +50,8 @@ def test_a_stream_survives_crashes_before_and_after_storing(
     def run():
         return JOBS[name](spark, str(tmp_path), f"{tmp_path}/out")
 
-    def store_then_crash(table, batch, batch_rows, add=BatchTable.add):
-        add(table, batch, batch_rows)
+    def store_then_crash(table, batch, batch_rows, add=BatchTable.add, **facts):
+        add(table, batch, batch_rows, **facts)
         raise Interrupted
 
     deliver(tmp_path, streamed, waves[0])
