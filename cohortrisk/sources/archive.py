@@ -13,14 +13,15 @@ from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.keyed import union_all
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled
-from cohortrisk.session import default_setting
-from cohortrisk.sources import filesystem, outputs
+from cohortrisk.session import split_bytes
+from cohortrisk.sources import direct, filesystem, outputs
 from cohortrisk.sources.report_files import kind_of_file
 from cohortrisk.sources.tables import require_paths
 from cohortrisk.workspace import checkpoint, materialize
@@ -29,13 +30,14 @@ from cohortrisk.workspace import checkpoint, materialize
 # piece has the file's own name, and later ones add a suffix such as "+part000000001".
 LINES_PER_PIECE = 50_000
 _PIECE_SUFFIX = r"\+part[0-9]{9}\z"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# The helpers travel with the tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(direct)
 
 
 def _load_tree(spark: SparkSession, root: str, source: str, pattern: str, **options) -> DataFrame:
     require_paths(spark, [root])
-    # Spark would start a task for every folder, which costs far more than listing it.
-    with default_setting(spark, _LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism)):
+    with filesystem.quick_listing(spark):
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern, **options)
         return reader.load(root, source)
 
@@ -53,10 +55,22 @@ def _path_below(spark: SparkSession, root: str, uri: Column, restored: bool) ->
 def scan_binary_files(
     spark: SparkSession, root: str, pattern: str = "*", restored: bool = False
 ) -> DataFrame:
-    """Every non-empty file under ``root`` whose name matches the pattern, with its bytes."""
+    """Every non-empty file under ``root`` whose name matches the pattern, with its ``n_bytes``.
+
+    A file that is worth splitting is not read. It has a ``location`` in place of its
+    ``file_bytes``, provided that tasks can open it directly.
+    """
     path = _path_below(spark, root, F.col("_metadata.file_path"), restored)
-    files = _load_tree(spark, root, "binaryFile", pattern)
-    return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
+    files = _load_tree(spark, root, "binaryFile", pattern).select(
+        path.alias("file_path"),
+        F.col("length").alias("n_bytes"),
+        F.col("content").alias("file_bytes"),
+        F.col("path").alias("location"),
+    )
+    reachable = direct.reaches(filesystem.qualified(spark, root))
+    is_large = F.lit(reachable) & (F.col("n_bytes") > split_bytes(spark))
+    parts = (files.where(~is_large).drop("location"), files.where(is_large).drop("file_bytes"))
+    return union_all(parts)
 
 
 def scan_text_files(
@@ -95,7 +109,6 @@ def _file_writer(root: str) -> Callable:
 
     Spark has no sink that lets rows name their file.
     """
-    uri = re.sub(r"\As3a:", "s3:", urllib.parse.quote(root, safe=":/@"))
 
     def safe_name(path: str, piece: int) -> str:
         # Percent-encoding, and a plus sign before empty and underscored names, keep a path inside
@@ -105,7 +118,7 @@ def _file_writer(root: str) -> Callable:
         return f"{name}+part{piece:09d}" if piece else name
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(uri)
+        system, base = direct.locate(root)
         columns = ([column.to_numpy(zero_copy_only=False) for column in b.columns] for b in batches)
         rows = (row for batch in columns for row in zip(*batch, strict=True))
         for (path, piece), run in groupby(rows, lambda row: row[:2]):

@@ -1,15 +1,17 @@
 """Headed CSV, the format in which stages hand their results on."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import compress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortrisk.functions.values import missing_to_null, parse_number, quoted
-from cohortrisk.session import in_parallel
-from cohortrisk.sources import outputs
+from cohortrisk.session import in_parallel, split_bytes
+from cohortrisk.sources import direct, filesystem, outputs
+from cohortrisk.sources.csv_ranges import quoted_ranges, read_records
 
 # Quotes are doubled and nothing is trimmed, so that any text survives being written and read.
 _DIALECT = {
@@ -19,17 +21,70 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# A file with line breaks inside its values cannot be split, so each one is kept task-sized.
+_STRICT = _DIALECT | {"mode": "FAILFAST"}
+# Other tools cannot split a file with line breaks inside its values, so each is kept task-sized.
 _ROWS_PER_FILE = 500_000
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# The types that a column can turn out to have, narrowest first, each with its parser.
+_PARSERS: dict[str, Callable[[Column], Column]] = {
+    "bigint": lambda text: F.when(text.rlike(r"\A *+[+-]?[0-9]++ *+\z"), text.try_cast("bigint")),
+    "double": parse_number,
+    "boolean": lambda text: F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean")),
+}
+
+
+def scan_csv_fields(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_end: str | None = None,
+) -> DataFrame:
+    """The rows of CSV files, as text unless there is a schema. Only empty fields are null.
+
+    Files of more than two splits are read by byte ranges, and all others by Spark's own reader.
+    So are compressed files, and those that tasks cannot open directly. Both use the same parser.
+    """
+    reader = spark.read.options(**_STRICT, multiLine=True)
+    whole = reader.csv(path, schema=schema, enforceSchema=False, lineSep=line_end)
+    n_bytes = filesystem.total_bytes(spark, path)
+    range_bytes = split_bytes(spark, n_bytes)
+    if n_bytes <= 2 * range_bytes or not direct.reaches(filesystem.qualified(spark, path)):
+        return whole
+    file = F.col("_metadata")
+    is_large = (file["file_size"] > 2 * range_bytes) & ~file["file_name"].rlike(_COMPRESSED)
+    large = spark.read.load(path, "binaryFile").where(is_large).select("path", "length")
+    if not (n_large_bytes := large.agg(F.sum("length")).first()[0]):
+        return whole
+    ranges = quoted_ranges(large, n_large_bytes, range_bytes, line_end)
+    parsed = F.from_csv("record", whole.schema.toDDL(), _STRICT)
+    in_ranges = read_records(ranges, whole.columns, line_end).select(F.inline(F.array(parsed)))
+    return in_ranges.union(whole.where(~is_large))
+
+
+def _with_found_types(rows: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Give each text column the first type that all of its values have, if it has any values.
+
+    Spark's own inference would also take ``4d`` and ``Infinity`` for numbers.
+    """
+    texts = {name: F.col(quoted(name)) for name in rows.columns}
+    trials = [(name, _PARSERS[kind](texts[name])) for kind in reversed(types) for name in texts]
+    fits = (F.when(texts[name].isNotNull(), value.isNotNull()) for name, value in trials)
+    return rows.withColumns(dict(compress(trials, rows.agg(*map(F.bool_and, fits)).first())))
 
 
 def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
-    """Read any headed CSV, with missing markers as null. Without a schema, types are inferred."""
-    strict = {"multiLine": True, "mode": "FAILFAST", "inferSchema": schema is None}
-    reader = spark.read.options(**_DIALECT | strict | options)
-    return missing_to_null(reader.csv(path, schema=schema, enforceSchema=False))
+    """Read any headed CSV, with missing markers as null. A large file is shared among tasks.
+
+    Without a schema, a column is whole numbers, numbers or truth values if all its values are.
+    Without a ``line_end``, each file's first line shows which it has.
+    """
+    rows = missing_to_null(scan_csv_fields(spark, path, schema, line_end))
+    return _with_found_types(rows, list(_PARSERS)) if schema is None else rows
 
 
 def write_csv(rows: DataFrame, folder: str, **facts) -> outputs.Version:
@@ -45,20 +100,16 @@ def read_csv(spark: SparkSession, folder: str) -> DataFrame:
     Only text that equals a missing marker, the empty text included, comes back as null.
     """
     version = outputs.current(spark, folder)
-    return scan_csv(spark, version.path, version.schema, lineSep="\n")
+    return scan_csv(spark, version.path, version.schema, line_end="\n")
 
 
 def read_untyped_csv(spark: SparkSession, folder: str) -> DataFrame:
     """A CSV output, typed by what it holds: columns with numbers and nothing else are doubles.
 
-    Spark's own inference would also take ``4d`` and ``Infinity`` for numbers.
+    Only empty fields are missing here, so a marker such as ``NA`` makes its column text.
     """
-    rows = scan_csv(spark, outputs.current(spark, folder).path, inferSchema=False, lineSep="\n")
-    texts = {name: F.col(quoted(name)) for name in rows.columns}
-    parses = (F.when(F.isnotnull(text), F.isnotnull(parse_number(text))) for text in texts.values())
-    numeric = rows.agg(*map(F.bool_and, parses)).first()
-    found = (name for name, is_numeric in zip(texts, numeric, strict=True) if is_numeric)
-    return rows.withColumns({name: parse_number(texts[name]) for name in found})
+    texts = scan_csv_fields(spark, outputs.current(spark, folder).path, line_end="\n")
+    return _with_found_types(texts, ["double"])
 
 
 def write_csvs(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:

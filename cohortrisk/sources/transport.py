@@ -1,74 +1,131 @@
 """SAS transport files, decoded across the cluster.
 
-``files`` has a ``file_path`` and its ``file_bytes``. Each file's schema comes from its own
-header. Its records are cut into blocks and shuffled before they are decoded, so a large file is
-shared among many tasks.
+``files`` has a ``file_path`` and its ``file_bytes``, or in their place a ``location`` at which
+tasks can open it (see ``archive.scan_binary_files``). Each file's schema comes from its own header.
+
+Records have a fixed width, so the header and a file's length say where each one lies. A file with
+a location is cut into byte ranges of whole records, and every task reads its own range; it can be
+of any size, and none of its bytes are shuffled. A file whose bytes are at hand is cut into blocks,
+which are shuffled before they are decoded.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import itertools
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortrisk.functions.values import quoted
-from cohortrisk.sources import xport
+from cohortrisk.session import split_bytes
+from cohortrisk.sources import direct, xport
 
 BYTES_PER_BLOCK = 256 * 1024
 
 _TABLES_PER_BATCH = 32
-_BLOCKS = (
+_BLOCKS_PER_READ = 32
+_PIECES = (
     "file_path string, variables array<struct<name: string, numeric: boolean, size: int>>,"
-    " first_record bigint, records binary"
+    " first_record bigint, file_bytes binary, location string, start bigint, end bigint"
 )
 
 # The helpers travel with the tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(direct)
 cloudpickle.register_pickle_by_value(xport)
 
 
-def _expand(rows: DataFrame, columns_of: Callable[..., list], schema: str) -> DataFrame:
-    """Replace each row with the table whose columns ``columns_of`` makes of the row's values."""
+def _expand(rows: DataFrame, tables_of: Callable[..., Iterable[list]], schema: str) -> DataFrame:
+    """Replace each row with the tables, as lists of columns, that ``tables_of`` makes of it.
+
+    That gets the row's bytes or location as an open file, and then its other values by name.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     names, types = arrow_schema.names, arrow_schema.types
 
-    def table_of(row: dict) -> pa.RecordBatch:
-        columns = zip(columns_of(**row), types, strict=True)
-        arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
-        return pa.record_batch(arrays, names)
+    def tables(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for at in range(batch.num_rows):
+            [row] = batch.slice(at, 1).to_pylist()
+            content, location = row.pop("file_bytes"), row["location"]
+            with direct.open_file(location) if location else pa.BufferReader(content) as file:
+                for columns in tables_of(file, **row):
+                    typed = zip(columns, types, strict=True)
+                    arrays = [pa.array(values, kind, from_pandas=True) for values, kind in typed]
+                    yield pa.record_batch(arrays, names)
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _TABLES_PER_BATCH):
-                tables = map(table_of, batch.slice(start, _TABLES_PER_BATCH).to_pylist())
-                yield from pa.Table.from_batches(tables).combine_chunks().to_batches()
+            for some in itertools.batched(tables(batch), _TABLES_PER_BATCH):
+                yield from pa.Table.from_batches(some).combine_chunks().to_batches()
 
     return rows.mapInArrow(expand, schema)
 
 
+def _sources(files: DataFrame) -> DataFrame:
+    location = "location" if "location" in files.columns else "string(NULL) AS location"
+    return files.selectExpr("file_path", "file_bytes", location)
+
+
 def describe_files(files: DataFrame) -> DataFrame:
     """Each file's size and its ``numeric`` variables, or the ``problem`` that it has."""
 
-    def describe(file_path: str, file_bytes: bytes) -> list:
-        variables, _, problem = xport.read_header(file_bytes)
+    def describe(file: pa.NativeFile, file_path: str, location: str | None) -> Iterator[list]:
+        variables, _, problem = xport.read_header(file)
         numeric = None if problem else [v["name"] for v in variables if v["numeric"]]
-        return [[file_path], [len(file_bytes)], [numeric], [problem]]
+        yield [[file_path], [file.size()], [numeric], [problem]]
 
     schema = "file_path string, n_bytes bigint, numeric array<string>, problem string"
-    return _expand(files.select("file_path", "file_bytes"), describe, schema)
+    return _expand(_sources(files), describe, schema)
 
 
-def _blocks(files: DataFrame, block_bytes: int) -> DataFrame:
-    def cut(file_path: str, file_bytes: bytes) -> list:
-        variables, start, _ = xport.read_header(file_bytes)
-        width = sum(variable["size"] for variable in variables)
-        blocks = dict(xport.record_blocks(file_bytes[start:], width, block_bytes)) if width else {}
-        return [[file_path] * len(blocks), [variables] * len(blocks), [*blocks], [*blocks.values()]]
+def cut_files(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
+    """The readable files as pieces of whole records, dealt out among tasks.
 
-    blocks = _expand(files.select("file_path", "file_bytes"), cut, _BLOCKS)
-    return blocks.repartition("file_path", "first_record")
+    A piece is the bytes from ``start`` to ``end`` of its own ``file_bytes`` or of its ``location``.
+    """
+    n_bytes = None
+    if "location" in files.columns:
+        [(n_bytes,)] = files.agg(F.when(F.count("location") > 0, F.sum("n_bytes"))).collect()
+    range_bytes = split_bytes(files.sparkSession, n_bytes or 0)
+
+    def cut(file: pa.NativeFile, file_path: str, location: str | None) -> Iterator[list]:
+        variables, origin, _ = xport.read_header(file)
+        if not (width := xport.record_width(variables)):
+            return
+        n_records = xport.count_records(file, origin, width)
+        per_piece = math.ceil((range_bytes if location else block_bytes) / width)
+        for first in range(0, n_records, per_piece):
+            start, size = origin + first * width, min(per_piece, n_records - first) * width
+            held, start = (None, start) if location else (file.read_at(size, start), 0)
+            piece = (file_path, variables, first + 1, held, location, start, start + size)
+            yield [[value] for value in piece]
+
+    pieces = _expand(_sources(files), cut, _PIECES)
+    if n_bytes is None:
+        return pieces.repartition("file_path", "first_record")
+    # A range is a tiny row that stands for much work, so Spark must not go by the rows' size.
+    return pieces.repartition(math.ceil(n_bytes / range_bytes))
+
+
+def _decode(files: DataFrame, block_bytes: int, decode: Callable, schema: str) -> DataFrame:
+    """The tables that ``decode`` makes of blocks of records."""
+
+    def blocks(
+        file: pa.NativeFile, variables: list[dict], start: int, end: int, **piece
+    ) -> Iterator[list]:
+        width = xport.record_width(variables)
+        size = math.ceil(block_bytes / width) * width
+        for offset in range(0, end - start, size * _BLOCKS_PER_READ):
+            data = file.read_at(min(size * _BLOCKS_PER_READ, end - start - offset), start + offset)
+            for at in range(0, len(data), size):
+                first_record = piece["first_record"] + (offset + at) // width
+                yield decode(piece["file_path"], variables, first_record, data[at : at + size])
+
+    return _expand(cut_files(files, block_bytes), blocks, schema)
 
 
 def decode_values(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataFrame:
@@ -85,7 +142,7 @@ def decode_values(files: DataFrame, block_bytes: int = BYTES_PER_BLOCK) -> DataF
         "file_path string, record_no bigint, variable_name string,"
         " num_value double, text_value string"
     )
-    return _expand(_blocks(files, block_bytes), decode, schema)
+    return _decode(files, block_bytes, decode, schema)
 
 
 def decode_numbers(
@@ -105,4 +162,4 @@ def decode_numbers(
 
     fields = (f"{quoted(name.lower())} double" for name in names)
     schema = ", ".join(["file_path string", "record_no bigint", *fields])
-    return _expand(_blocks(files, block_bytes), decode, schema)
+    return _decode(files, block_bytes, decode, schema)

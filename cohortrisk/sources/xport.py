@@ -6,9 +6,9 @@ header, and then records of a fixed width.
 
 import math
 import struct
-from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _CARD = 80
 # The cards that announce the parts of a file, and their places.
@@ -18,6 +18,7 @@ _DESCRIPTION = ">H2xH2x8s"
 # The first bytes that, before an all-zero fraction, mark a number as missing.
 _IS_MISSING_CODE = np.isin(np.arange(256), list(b"._ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 _ENCODING = "ISO-8859-1"
+_TAIL_BYTES = 2**16
 
 
 def _has_header(content: bytes, name: str, start: int) -> bool:
@@ -29,14 +30,20 @@ def _stated_number(content: bytes, card: int, column: int) -> int:
     return int(digits) if digits.isdigit() else -1
 
 
-def read_header(content: bytes) -> tuple[list[dict], int, str | None]:
+def _beginning(file: pa.NativeFile, n_cards: int) -> bytes:
+    return file.read_at(max(0, min(n_cards * _CARD, file.size())), 0)
+
+
+def read_header(file: pa.NativeFile) -> tuple[list[dict], int, str | None]:
     """A file's variables and where its records start, or else the problem that it has."""
+    content = _beginning(file, 8)
     if not _has_header(content, "LIBRARY", 0):
         return [], 0, "not a transport file"
-    if len(content) % _CARD:
+    if file.size() % _CARD:
         return [], 0, f"length is not a multiple of {_CARD}"
     entry_size, n_variables = _stated_number(content, 3, 74), _stated_number(content, 7, 54)
     last_header = 8 + math.ceil(n_variables * entry_size / _CARD)
+    content = _beginning(file, last_header + 1)
     headers = (_HEADERS | {"OBS": last_header}).items()
     complete = all(_has_header(content, name, card * _CARD) for name, card in headers)
     if not complete or n_variables < 0 or entry_size < struct.calcsize(_DESCRIPTION):
@@ -49,13 +56,19 @@ def read_header(content: bytes) -> tuple[list[dict], int, str | None]:
     return variables, (last_header + 1) * _CARD, None
 
 
-def record_blocks(data: bytes, width: int, block_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Runs of whole records, each with the number of its first. Padding is not a record."""
-    whole = data[: len(data) // width * width]
-    n_records = math.ceil(len(whole.rstrip(b" ")) / width)
-    per_block = math.ceil(block_bytes / width)
-    for first in range(0, n_records, per_block):
-        yield first + 1, whole[first * width : min(first + per_block, n_records) * width]
+def record_width(variables: list[dict]) -> int:
+    return sum(variable["size"] for variable in variables)
+
+
+def count_records(file: pa.NativeFile, start: int, width: int) -> int:
+    """The number of whole records, from the file's last bytes alone. Padding is not a record."""
+    end = file.size() - (file.size() - start) % width
+    while end > start:
+        first = max(start, end - _TAIL_BYTES)
+        if filled := len(file.read_at(end - first, first).rstrip(b" ")):
+            return (first + filled - start - 1) // width + 1
+        end = first
+    return 0
 
 
 def _ibm_floats(bits: np.ndarray) -> np.ndarray:

@@ -14,14 +14,16 @@ from cohortrisk.functions.values import MISSING_MARKERS
 from cohortrisk.operators.profiling import numeric_columns
 from cohortrisk.session import broadcast_limit, default_setting, small_table
 from cohortrisk.sources import filesystem, outputs
-from cohortrisk.sources.batches import BatchTable
+from cohortrisk.sources.batches import AppendedTable, BucketedTable
 from cohortrisk.sources.csv import read_csv, read_untyped_csv, scan_csv, write_csv
 from tests.support import assert_same_rows, rows_of
 
 
-def test_any_text_survives_csv(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128MB", "20KB"])
+def test_any_text_survives_csv(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
     # Deliberately troublesome text, made up for the test.
-    pieces = [*'a ,"\\\n\r\t#$\'', "\r\n", '""', "é", "😀", "\ufeff", "\0", "NA"]
+    pieces = [*'a ,"\\\n\r\t#$\'', "\r\n", '""', "é", "😀", "\ufeff", "\uffff", "\0", "NA"]
     draw = random.Random(2)
     texts = ["".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3000)]
     texts += ["007", "x" * 500_000]
@@ -39,9 +41,10 @@ def test_other_tools_can_read_the_csv(spark, tmp_path):
 
 
 def test_types_are_inferred_for_foreign_csv(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes(b"n,x,text\r\n1,0.5,NA\r\n2,,kept\r\n")
+    content = b"n,x,text,gappy,flag,dose\r\n1,0.5,NA,NA,True,4d\r\n2,,kept,7,false,5\r\n"
+    (tmp_path / "in.csv").write_bytes(content)
     table = scan_csv(spark, str(tmp_path / "in.csv"))
-    assert_same_rows(table, [(1, 0.5, None), (2, None, "kept")])
+    assert_same_rows(table, [(1, 0.5, None, None, True, "4d"), (2, None, "kept", 7, False, "5")])
 
 
 def test_writing_again_replaces_the_output_and_deletes_nothing(spark, tmp_path):
@@ -82,7 +85,7 @@ def test_upserts_are_taken_once_and_survive_compaction(spark, tmp_path):
     schema = "key string, value int"
 
     def reopened():
-        return BatchTable(spark, str(tmp_path), schema, keys=["key"], compact_after=2)
+        return BucketedTable(spark, str(tmp_path), schema, keys=["key"], compact_after=2)
 
     assert reopened().read().count() == 0
     batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, None)], [("b", 4)]]
@@ -95,7 +98,7 @@ def test_upserts_are_taken_once_and_survive_compaction(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 2), ("b", 4), (None, None)])
     assert_same_rows(table.read(["value"], through=1), [(1,), (2,), (2,)])
     assert_same_rows(table.changes(), [row for rows in batches for row in rows])
-    assert_same_rows(table.changes(0), batches[0])
+    assert_same_rows(table.changes(through=0), batches[0])
     states = [(batch, *row) for batch in (0, 2, 3) for row in rows_of(table.read(through=batch))]
     assert_same_rows(table.snapshots([0, 2, 3], "batch"), states)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
@@ -103,7 +106,7 @@ def test_upserts_are_taken_once_and_survive_compaction(spark, tmp_path):
 
 def test_appended_batches_are_merged_in_tiers_and_opened_by_one_marker(spark, tmp_path):
     def reopened():
-        return BatchTable(spark, str(tmp_path), "id long", compact_after=2)
+        return AppendedTable(spark, str(tmp_path), "id long", compact_after=2)
 
     for batch in range(13):
         reopened().add(batch, spark.range(batch, batch + 1, 1, 1))
@@ -116,8 +119,9 @@ def test_appended_batches_are_merged_in_tiers_and_opened_by_one_marker(spark, tm
 
 
 def test_only_columns_with_nothing_but_numbers_are_found_numeric(spark, tmp_path):
-    rows = [("1", " 2.5", "4d", None), (None, "070", "5", None)]
-    write_csv(small_table(spark, rows, "a string, b string, c string, d string"), str(tmp_path))
+    rows = [("1", " 2.5", "4d", None, "NA"), ("", "070", "5", None, "2")]
+    schema = ", ".join(f"{name} string" for name in "abcde")
+    write_csv(small_table(spark, rows, schema), str(tmp_path))
     found = read_untyped_csv(spark, str(tmp_path))
     assert_same_rows(found.select(numeric_columns(found)), [(1.0, 2.5), (None, 70.0)])
     assert numeric_columns(spark.range(1).selectExpr("id", "id AS row_id", "'1'")) == ["id"]
