@@ -2,41 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.functions.values import clip
-from cohortrisk.operators.distributions import numbers_sql
+from cohortrisk.functions.values import clip, quoted
+from cohortrisk.operators import comoments
 from cohortrisk.session import names_table, small_table
 
+# The helpers travel with the tasks, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(comoments)
+
+
+def _shift(side: str) -> Column:
+    """How far a task's mean lies from the mean over all tasks."""
+    mean, pair = F.col(f"mean_{side}"), Window.partitionBy("i", "j")
+    return (mean - F.sum(mean * F.col("n")).over(pair) / F.sum("n").over(pair)).alias(side)
+
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``x_name``, ``y_name``, ``n_pairs`` and ``correlation`` for every ordered pair of columns.
 
-    One pass computes one triangle of the matrix, which is then mirrored. A correlation is null
-    if either side is constant. That is judged by the extremes, because floating-point error
-    can give a constant a tiny variance and with it an arbitrary correlation.
+    In one pass, each task reduces its rows to one triangle of ``comoments``. Only those are
+    shuffled, merged and mirrored. A correlation is null if either side is constant. That is judged
+    by the extremes, because floating-point error can give a constant a tiny variance and with it
+    an arbitrary correlation.
     """
     if not columns:
         schema = "x_name string, y_name string, n_pairs long, correlation double"
         return small_table(rows.sparkSession, [], schema)
-    triangle = (
-        rows.selectExpr(f"{numbers_sql(columns)} AS numbers")
-        .selectExpr("numbers", "posexplode(numbers) AS (i, x)")
-        .where("x IS NOT NULL")
-        .selectExpr("i", "x", "posexplode(numbers) AS (j, y)")
-        .where("j >= i AND y IS NOT NULL")
-    )
-    pearson = clip(F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"), -1.0, 1.0)
-    varies = F.expr("min(x) < max(x) AND min(y) < max(y)")
-    measured = triangle.groupBy("i", "j").agg(
-        F.count("*").alias("n_pairs"),
+    schema = ", ".join(["i long", "j long", *(f"{name} double" for name in comoments.FIGURES)])
+    numbers = rows.selectExpr(*(f"double({quoted(name)})" for name in columns))
+    per_task = numbers.mapInArrow(comoments.of_batches, schema).select("*", *map(_shift, "xy"))
+    xx, yy, xy = (F.expr(f"sum({a}{b} + n * {a} * {b})") for a, b in ("xx", "yy", "xy"))
+    pearson = clip(F.nanvl(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)), F.lit(None)), -1.0, 1.0)
+    varies = F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y)")
+    measured = per_task.groupBy("i", "j").agg(
+        F.sum(F.col("n").cast("long")).alias("n_pairs"),
         F.when(varies, F.when(F.expr("i = j"), 1.0).otherwise(pearson)).alias("correlation"),
     )
     names = F.lit(list(columns))
     mirrored = measured.selectExpr("*", "explode(array_distinct(array(i, j))) AS side").select(
-        names[F.col("side")].alias("x_name"),
-        names[F.expr("i + j - side")].alias("y_name"),
+        names[F.expr("int(side)")].alias("x_name"),
+        names[F.expr("int(i + j - side)")].alias("y_name"),
         "n_pairs",
         "correlation",
     )

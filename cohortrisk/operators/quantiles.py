@@ -1,15 +1,28 @@
-"""Exact quartiles from value counts."""
+"""Exact quartiles from value counts, by selection and without sorting them.
+
+A quantile sketch cuts a group into cells with about equally many distinct values. Exact counts per
+cell then show which cells *bracket* a quartile. Whatever lies between those can be folded into one
+weighted value without moving any quartile, so each such step shrinks a group about fiftyfold. The
+sketch's error bears on that factor alone, and never on the result.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortrisk.operators.ordering import SLICE, sort_into_slices, with_offsets
+from cohortrisk.operators.keyed import union_all
+from cohortrisk.operators.lookup import Lookup
+from cohortrisk.workspace import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MAX_VALUES_IN_MEMORY = 200_000
 
+_CELL_BITS = 8
+# Spark's aggregate holds so many groups at once, and no step gets a group much below this size.
+_GROUPS_AT_ONCE = 128
+_FEW_VALUES = 16
+
 
 def exact_quartiles(
     counts: DataFrame, by: Sequence[str], max_in_memory: int = MAX_VALUES_IN_MEMORY
@@ -18,32 +31,58 @@ def exact_quartiles(
 
     ``counts`` has one row per group and non-null ``value``, with its count ``n``, and is read
     more than once. Spark's ``percentile`` keeps a group's distinct values in one task's memory,
-    so it is used only while they are few; beyond that they are sorted across the cluster.
+    so groups are narrowed down until no task holds over about ``max_in_memory`` of them.
     """
-    if counts.count() > max_in_memory:
-        return _sorted_quartiles(counts, by)
+    rows = counts.select(F.struct(*by).alias("_group"), "value", "n")
+    if counts.count() <= max_in_memory:
+        rows = rows.coalesce(1)
+    else:
+        rows = _narrowed(rows, max(max_in_memory // _GROUPS_AT_ONCE, _FEW_VALUES))
     found = F.percentile("value", list(QUARTILES.values()), F.col("n")).alias("_quartiles")
     named = (F.col("_quartiles")[at].alias(name) for at, name in enumerate(QUARTILES))
-    return counts.coalesce(1).groupBy(*by).agg(found).select(*by, *named)
-
-
-def _sorted_quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    sliced = sort_into_slices(counts, by, ["value"])
-    targets = {name: (F.col("_total") - 1) * p for name, p in QUARTILES.items()}
-    start, end = F.col("_before"), F.col("_before") + F.col("_size")
-    holds_target = F.exists(F.array(*targets.values()), lambda at: (at > start - 1) & (at < end))
-    spans = with_offsets(sliced.groupBy(*SLICE).agg(F.sum("n").alias("_size"))).where(holds_target)
-    running = F.sum("n").over(Window.partitionBy(*SLICE).orderBy("value"))
-    candidates = sliced.join(spans, SLICE).withColumn("_through", start + running)
-
-    def interpolated(position: Column) -> Column:
-        lower, upper = (
-            F.min(F.when(F.col("_through") > rank, F.col("value")))
-            for rank in (F.floor(position), F.ceil(position))
-        )
-        return lower + (upper - lower) * F.first(position - F.floor(position))
-
-    return candidates.groupBy(*by).agg(*(interpolated(at).alias(q) for q, at in targets.items()))
+    return rows.groupBy("_group").agg(found).select("_group.*", *named)
+
+
+def _narrowed(rows: DataFrame, max_values: int) -> DataFrame:
+    """Counts with the same quartiles, in which no group has more than ``max_values``."""
+    n_cells, done = 2**_CELL_BITS, []
+    pivots = F.percentile_approx("value", [at / n_cells for at in range(1, n_cells)], 8 * n_cells)
+    while True:
+        sketched = rows.groupBy("_group").agg(F.count("*").alias("_size"), pivots.alias("_pivots"))
+        large = Lookup.of(sketched.where(F.col("_size") > max_values), ["_group"], "_size")
+        if not large.total:
+            return union_all([*done, rows])
+        done.append(large.exclude(rows))
+        rows = checkpoint(_bracketed(_with_cell(large.attach(rows))))
+
+
+def _with_cell(rows: DataFrame) -> DataFrame:
+    """Add ``_cell``, the number of ``_pivots`` below a value, by binary search."""
+    rows = rows.withColumn("_cell", F.lit(0))
+    for step in (2**bit for bit in reversed(range(_CELL_BITS))):
+        further = F.expr(f"_cell + IF(_pivots[_cell + {step - 1}] < value, {step}, 0)")
+        rows = rows.withColumn("_cell", further)
+    return rows.select("_group", "_cell", "value", "n")
+
+
+def _bracketed(rows: DataFrame) -> DataFrame:
+    """The values in the cells that a quartile needs, and one value for each gap between those."""
+    cell, group = ["_group", "_cell"], Window.partitionBy("_group")
+    end = F.sum("n").over(group.orderBy("_cell"))
+    last = F.sum("n").over(group) - 1
+    needed = F.lit(False)
+    for share in QUARTILES.values():
+        needed |= (last * share > end - F.col("n") - 1) & (last * share < end)
+    cells = checkpoint(
+        rows.groupBy(cell)
+        .agg(F.expr("min(value) AS value"), F.expr("sum(n) AS n"), F.expr("count(*) AS _size"))
+        .withColumn("_needed", needed)
+        .withColumn("_gap", F.count_if("_needed").over(group.orderBy("_cell")))
+    )
+    brackets = Lookup.of(cells.where("_needed").select(*cell, "_size"), cell, "_size")
+    gaps = cells.where("NOT _needed").groupBy("_group", "_gap")
+    folded = gaps.agg(F.expr("min(value) AS value"), F.expr("sum(n) AS n"))
+    return union_all([brackets.attach(rows), folded]).select("_group", "value", "n")
 
 
 def fences() -> tuple[Column, Column]:

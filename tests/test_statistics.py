@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from cohortrisk.operators.scaling import Standardizer, standardize_out_of_fold
 from cohortrisk.plans.drugs import frequent_tokens
 from cohortrisk.session import small_table
 from cohortrisk.sources.tables import REPORT_TABLES, SURVEY_TABLES, table_path
-from tests.support import assert_same_rows, rows_of, sql_frame
+from tests.support import assert_same_rows, physical_plan, rows_of, sql_frame, stored_plans
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +48,7 @@ def distributions(table):
 
 
 @pytest.mark.parametrize("max_in_memory", [0, 10_000])
-def test_quartiles_are_exact_in_memory_and_when_sorted(spark, as_if_large, max_in_memory):
+def test_quartiles_are_exact_in_memory_and_when_narrowed_down(spark, as_if_large, max_in_memory):
     draw = np.random.default_rng(2)
     groups = {size: draw.zipf(1.3, size).astype(float) for size in (1, 2, 3, 4, 6, 11, 50, 2000)}
     groups[0] = np.array([5.0] * 900 + [*range(100)])
@@ -58,9 +59,26 @@ def test_quartiles_are_exact_in_memory_and_when_sorted(spark, as_if_large, max_i
     assert_same_rows(found, expected)
 
 
-def test_a_quartile_is_interpolated_across_two_slices(spark, as_if_large):
-    counts = spark.range(1, 5).selectExpr("0 AS g", "double(id) AS value", "1L AS n")
-    assert_same_rows(exact_quartiles(counts, ["g"], 0), [(0, 1.75, 2.5, 3.25)])
+@pytest.mark.parametrize("n", [4, 40])
+def test_a_quartile_is_interpolated_across_two_cells(spark, as_if_large, n):
+    counts = spark.range(1, n + 1).selectExpr("0 AS g", "double(id) AS value", "1L AS n")
+    expected = [(0, (n + 3) / 4, (n + 1) / 2, (3 * n + 1) / 4)]
+    assert_same_rows(exact_quartiles(counts, ["g"], 0), expected)
+
+
+def test_quartiles_of_many_weighted_values_take_several_steps_and_no_sort(spark):
+    ids = np.arange(300_000)
+    counts = spark.range(len(ids)).selectExpr(
+        "nullif(id % 2, 0) AS g", "sqrt(id) AS value", "IF(id = 7, 400000, 1 + id % 5) AS n"
+    )
+    weights, expected = np.where(ids == 7, 400_000, 1 + ids % 5), []
+    for parity, group in enumerate([None, 1]):
+        values = np.repeat(np.sqrt(ids[parity::2]), weights[parity::2])
+        expected.append((group, *np.percentile(values, [25, 50, 75]).tolist()))
+    with stored_plans() as plans:
+        assert_same_rows(exact_quartiles(counts, ["g"], 20_000), expected)
+    assert sum("percentile_approx" in plan for plan in plans) > 2
+    assert not any("rangepartitioning" in plan for plan in plans)
 
 
 def test_summary_matches_pandas(distributions, frame):
@@ -116,6 +134,23 @@ def test_correlations_are_pairwise_and_null_for_constants(table, frame):
     assert found.drop(varying).isna().all(axis=None)
 
 
+def test_co_moments_merge_across_batches_and_tasks_without_multiplying_rows(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    draw = np.random.default_rng(33)
+    values = draw.normal(size=(500, 1)).cumsum(axis=0) + draw.normal(size=(500, 40))
+    values[draw.random(values.shape) < 0.3] = np.nan
+    # The second column varies, but not on the rows that hold the first.
+    values[:300, 0], values[300:, 1] = np.nan, 0.1
+    wide = pd.DataFrame(values).add_prefix("x")
+    pairs = correlations(spark.createDataFrame(pa.table(wide)).coalesce(3), list(wide))
+    found = pairs.toPandas().pivot(index="x_name", columns="y_name").loc[list(wide)]
+    expected, present = wide.corr(), wide.notna().to_numpy(int)
+    expected.iloc[0, 1] = expected.iloc[1, 0] = np.nan
+    np.testing.assert_allclose(found.correlation[list(wide)], expected, atol=1e-12)
+    np.testing.assert_array_equal(found.n_pairs[list(wide)], present.T @ present)
+    assert "Generate" not in physical_plan(pairs).partition("MapInArrow")[2].partition("==")[0]
+
+
 def test_z_scores_use_the_population_deviation(table, frame):
     scaler = Standardizer.fit(table, ["skewed", "constant"])
     assert scaler.figures["skewed"] == pytest.approx([np.mean(frame.skewed), np.std(frame.skewed)])
