@@ -73,7 +73,7 @@ def resample_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort split at random into training rows and a validation set of exactly a fifth."""
-    return with_holdout(load_cohort(spark, data_dir).select(*KEY), KEY)
+    return with_holdout(checkpoint(load_cohort(spark, data_dir).select(*KEY)), KEY)
 
 
 def shuffled_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,27 +4,65 @@
 depend on nothing but the rows' unique ``keys`` and the seed.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.randomness import SEED, random_bits
 from cohortrisk.operators.ordering import with_position
 
 N_FOLDS = 5
+MAX_WAITING = 10_000
+
+_BAND_BITS = 12
+
+
+def _last_chosen(drawn: DataFrame, share: Fraction, max_waiting: int) -> Row | None:
+    """The row that completes a share of the rows, in order of ``_bits`` and then their keys.
+
+    Rows are counted by the first bits. The bands before the one in which the share ends are
+    accepted and those after it rejected. That one is the waiting list, about one row in 4,096, and
+    is divided likewise until it is short enough to be sorted.
+    """
+    waiting, n_wanted = drawn, None
+    for shift in range(64 - _BAND_BITS, 0, -_BAND_BITS):
+        band = F.shiftright("_bits", shift)
+        sizes = sorted(waiting.groupBy(band).count().collect())
+        n_wanted = n_wanted or math.ceil(share * sum(size for _, size in sizes))
+        if not n_wanted:
+            return None
+        for number, size in sizes:
+            if n_wanted <= size:
+                waiting = waiting.where(band == number)
+                break
+            n_wanted -= size
+        if size <= max_waiting:
+            break
+    return waiting.orderBy(*drawn.columns).take(n_wanted)[-1]
 
 
 def with_holdout(
-    rows: DataFrame, keys: Sequence[str], fraction: float = 0.2, seed: int = SEED
+    rows: DataFrame,
+    keys: Sequence[str],
+    fraction: float = 0.2,
+    seed: int = SEED,
+    max_waiting: int = MAX_WAITING,
 ) -> DataFrame:
-    """Add ``subset``: ``validation`` for ``ceil(fraction * n)`` random rows, else ``train``."""
-    share = Fraction(fraction).limit_denominator(10_000)
-    held_out = F.col("position") * share.denominator < F.col("class_size") * share.numerator
-    subset = F.when(held_out, "validation").otherwise("train")
-    shuffled = with_position(rows, [random_bits(keys, "holdout", seed), *keys])
-    return shuffled.select(*rows.columns, subset.alias("subset"))
+    """Add ``subset``: ``validation`` for ``ceil(fraction * n)`` random rows, else ``train``.
+
+    The table is neither sorted nor shuffled, but its keys are read a few times.
+    """
+    if not 0 <= fraction <= 1:
+        raise ValueError("The fraction must lie between 0 and 1")
+    order = [random_bits(keys, "holdout", seed).alias("_bits"), *keys]
+    drawn, held_out = rows.select(*order), F.lit(False)
+    if last := _last_chosen(drawn, Fraction(fraction).limit_denominator(10_000), max_waiting):
+        values = (F.lit(last[f.name]).cast(f.dataType).alias(f.name) for f in drawn.schema)
+        held_out = F.struct(*order) <= F.struct(*values)
+    return rows.withColumn("subset", F.when(held_out, "validation").otherwise("train"))
 
 
 def with_shuffled_folds(

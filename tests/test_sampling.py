@@ -7,12 +7,20 @@ import pandas as pd
 import pytest
 
 from cohortrisk.errors import InputError
+from cohortrisk.functions.randomness import random_bits
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.operators import sampling, splits
 from cohortrisk.plans.labelling import EXPORT_COLUMNS, FEATURES
 from cohortrisk.plans.training import NOISY_FEATURES, rebalance
 from cohortrisk.sources.csv import read_csv
-from tests.support import assert_same_rows, largest_partition, rows_of, run_sql, sql_frame
+from tests.support import (
+    assert_same_rows,
+    largest_partition,
+    physical_plan,
+    rows_of,
+    run_sql,
+    sql_frame,
+)
 
 
 def assert_unrelated_to_id(frame: pd.DataFrame, chosen: pd.Series) -> None:
@@ -37,6 +45,16 @@ def test_the_holdout_is_a_fifth_or_just_above(spark, n, held_out):
     assert split.where("subset = 'validation'").count() == held_out
 
 
+@pytest.mark.parametrize(("fraction", "max_waiting"), [(0.2, 10_000), (0.37, 0), (0, 1), (1, 1)])
+def test_the_holdout_is_the_head_of_the_random_order_without_sorting(spark, fraction, max_waiting):
+    rows = spark.range(30_001).selectExpr("nullif(id % 3, 0) AS a", "string(id DIV 3) AS b")
+    split = splits.with_holdout(rows, ["a", "b"], fraction, max_waiting=max_waiting)
+    in_order = rows.orderBy(random_bits(["a", "b"], "holdout")).collect()
+    chosen = split.where("subset = 'validation'").drop("subset")
+    assert set(chosen.collect()) == set(in_order[: math.ceil(fraction * 30_001)])
+    assert "Exchange" not in physical_plan(split) and "Sort" not in physical_plan(split)
+
+
 def test_folds_depend_on_the_seed_and_not_on_storage(spark, configure):
     rows = spark.range(503)
     folds = sorted(rows_of(splits.with_shuffled_folds(rows, ["id"])))
