@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from cohortrisk.functions.values import quoted, texts_sql
 from cohortrisk.models.examples import WEIGHT, feature_vector, weighted_examples
 from cohortrisk.models.learners import Learner
+from cohortrisk.models.tree_groups import GroupedForest
 from cohortrisk.operators.keyed import union_all
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.sampling import class_sizes
 from cohortrisk.operators.scaling import Standardizer
 from cohortrisk.operators.splits import N_FOLDS
 from cohortrisk.plans.labelling import LABEL
+from cohortrisk.plans.training import complete_rows, incomplete_rows
 from cohortrisk.session import in_parallel, small_table
 from cohortrisk.sources import outputs
 from cohortrisk.workspace import checkpoint
@@ -26,7 +28,11 @@ from cohortrisk.workspace import checkpoint
 PREDICTION = "predicted_risk"
 # A forest grows with its examples and is held in memory while it is fitted.
 _EXAMPLES_AT_ONCE = 2_000_000
-_MODEL_TYPES = {"logistic": LogisticRegressionModel, "forest": RandomForestClassificationModel}
+_MODEL_TYPES = {
+    "logistic": LogisticRegressionModel,
+    "forest": RandomForestClassificationModel,
+    "grouped_forest": GroupedForest,
+}
 
 
 def _features(scaler: Standardizer) -> Column:
@@ -57,7 +63,7 @@ class Classifier:
 
     scaler: Standardizer
     classes: list[str]
-    model: LogisticRegressionModel | RandomForestClassificationModel | None
+    model: LogisticRegressionModel | RandomForestClassificationModel | GroupedForest | None
 
     @classmethod
     def fit(cls, rows: DataFrame, learner: Learner, scaler: Standardizer) -> Self:
@@ -75,7 +81,7 @@ class Classifier:
         described = {"ml_attr": {"type": "nominal", "vals": classes}}
         label = class_index(classes).cast("double").alias("label", metadata=described)
         matrix = examples.select(_features(scaler), label, WEIGHT)
-        return cls(scaler, classes, learner.classifier(sum(sizes.values())).fit(matrix))
+        return cls(scaler, classes, learner.fit(matrix, sum(sizes.values())))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``probabilities`` of the classes and the likeliest one, row by row."""
@@ -89,10 +95,14 @@ class Classifier:
         return scored.selectExpr(*map(quoted, rows.columns), prediction, "probabilities")
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Like ``apply``, but the model is run only once for each distinct set of features."""
-        distinct = rows.groupBy(*self.scaler.columns).agg(F.count("*").alias("_n_rows"))
-        scored = Lookup.of(self.apply(distinct), self.scaler.columns, "_n_rows")
-        return scored.attach(rows).drop("_n_rows")
+        """Like ``apply``, but the model is run only once for each distinct set of features.
+
+        A row that lacks a feature gets no prediction.
+        """
+        features = self.scaler.columns
+        distinct = complete_rows(rows, features).groupBy(*features).agg(F.expr("count(*) _n_rows"))
+        scored = Lookup.of(self.apply(distinct), features, "_n_rows").attach(rows)
+        return union_all([scored.drop("_n_rows"), incomplete_rows(rows, features)])
 
     def probability(self, risk_class: str) -> Column:
         """One class's share of ``probabilities``; 0 for a class that training did not have."""
@@ -117,6 +127,8 @@ class Classifier:
         features = self.scaler.columns
         if self.model is None:
             return ranked_importances(spark, features, [0.0] * len(features))
+        if isinstance(self.model, GroupedForest):
+            return ranked_importances(spark, features, self.model.importances())
         return ranked_importances(spark, features, self.model.featureImportances.toArray())
 
     def save(self, spark: SparkSession, folder: str) -> None:

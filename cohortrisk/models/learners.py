@@ -1,13 +1,20 @@
 """The study's two kinds of learner, as settings for MLlib estimators."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 
 from cohortrisk.functions.randomness import SEED
 from cohortrisk.models.examples import WEIGHT, Layout
+from cohortrisk.models.tree_groups import GroupedForest
 
 
 @dataclass(frozen=True)
@@ -35,12 +42,16 @@ class Logistic:
             weightCol=WEIGHT,
         )
 
+    def fit(self, examples: DataFrame, n_rows: int) -> LogisticRegressionModel:
+        return self.classifier(n_rows).fit(examples)
+
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest of unpruned trees, up to MLlib's limit of 30 levels.
 
     A leaf can stay impure, where no binned split of the features drawn for it gains anything.
+    A classifier that could outgrow ``max_nodes`` is fitted and stored in groups of trees.
     """
 
     n_trees: int = 100
@@ -50,13 +61,26 @@ class Forest:
     # all constant, as two of the six are within a stratum.
     features_per_split: int = 3
     seed: int = SEED
+    max_nodes: int = 5_000_000
 
     # Every tree draws its own bootstrap sample of the rows, so equal rows cannot be folded.
     layout: ClassVar[Layout] = Layout(min_rows_per_task=2_500, folded=False)
 
-    def classifier(self, n_rows: int) -> RandomForestClassifier:
-        """Each split picks from ``features_per_split`` random features."""
-        return RandomForestClassifier(**self._settings(str(self.features_per_split)))
+    def classifier(self, n_trees: int, group: int = 0) -> RandomForestClassifier:
+        """One group of the trees. Each split picks from ``features_per_split`` random features."""
+        # MLlib adds a partition's number to the seed, so the groups' seeds have to lie far apart.
+        own = replace(self, n_trees=n_trees, seed=self.seed + (group << 32))
+        return RandomForestClassifier(**own._settings(str(self.features_per_split)))
+
+    def fit(
+        self, examples: DataFrame, n_rows: int
+    ) -> RandomForestClassificationModel | GroupedForest:
+        # A bootstrap sample holds under two thirds of the rows, and each leaf needs one of them.
+        most_nodes = min(4 * n_rows // 3 + 1, 2 ** (self.max_depth + 1))
+        at_once = max(1, self.max_nodes // most_nodes)
+        if at_once >= self.n_trees:
+            return self.classifier(self.n_trees).fit(examples)
+        return GroupedForest.fit(examples, self.classifier, self.n_trees, at_once, self.max_nodes)
 
     def regressor(self, target: str) -> RandomForestRegressor:
         """Each split picks from all features."""

@@ -37,6 +37,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cohortrisk/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared folder, which lasts until the application ends."""
+    folder = new_folder(spark, "scratch")
+    system, path = filesystem.locate(spark, folder)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a table once, into a reliable checkpoint. Suits tables that are read whole."""
     shared_folder(rows.sparkSession)
@@ -66,8 +75,6 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     only the values of the ``partition_by`` columns that they ask for.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder, partitionBy=partition_by or None)
-    system, path = filesystem.locate(spark, folder)
-    system.deleteOnExit(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder, mode="append", partitionBy=partition_by or None)
     return spark.read.schema(rows.schema).parquet(folder)

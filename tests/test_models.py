@@ -1,10 +1,13 @@
 """The classifiers: optimality, held-out accuracy, bookkeeping and degenerate training sets."""
 
 import math
+import weakref
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 
 from cohortrisk.errors import InputError
 from cohortrisk.jobs.catalog import JOBS
@@ -22,6 +25,7 @@ from cohortrisk.sources.csv import read_csv
 from tests.support import assert_same_rows, largest_partition, rows_of, run_sql, sql_frame
 
 SMALL_FOREST = Forest(n_trees=10, max_depth=6)
+GROUPED_FOREST = Forest(n_trees=10, max_depth=6, max_nodes=400)
 CLASSES = ["High Risk", "Low Risk", "Moderate Risk"]
 
 
@@ -114,7 +118,38 @@ def test_a_forest_finds_the_planted_signal_however_the_rows_are_stored(spark, pl
     assert len(again.model.trees) == SMALL_FOREST.n_trees
 
 
-@pytest.mark.parametrize("learner", [Logistic(), SMALL_FOREST])
+def test_a_large_forest_is_held_a_group_at_a_time_and_adds_up_their_votes(
+    spark, planted, monkeypatch
+):
+    rows, scaler = planted
+    held, n_held, n_rows, fit = weakref.WeakSet(), [], [], RandomForestClassifier.fit
+
+    def counting(estimator, examples):
+        n_rows.append(examples.count())
+        return fit(estimator, examples)
+
+    def tracking(model, *arguments, create=RandomForestClassificationModel.__init__):
+        create(model, *arguments)
+        held.add(model)
+        n_held.append(len(held))
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", counting)
+    monkeypatch.setattr(RandomForestClassificationModel, "__init__", tracking)
+    fitted = Classifier.fit(rows, GROUPED_FOREST, scaler)
+    scored = fitted.apply(rows).select(scaler.z_scores().alias("z"), "*").collect()
+    assert max(n_held) == 1 and n_rows == [300, 300]
+
+    paths = (f"{fitted.model.folder}/group{number}" for number in range(2))
+    trees = [tree for path in paths for tree in RandomForestClassificationModel.load(path).trees]
+    assert len(trees) == GROUPED_FOREST.n_trees
+    for row in scored[90:110]:
+        votes = [tree.predictProbability(Vectors.dense(row.z)) for tree in trees]
+        assert row.probabilities == pytest.approx(np.mean(votes, axis=0))
+    assert np.mean([row.predicted_risk == row.synthetic_risk for row in scored]) > 0.98
+    assert rows_of(fitted.importances(spark))[-1] == ("signal", pytest.approx(1, abs=0.05), 3)
+
+
+@pytest.mark.parametrize("learner", [Logistic(), SMALL_FOREST, GROUPED_FOREST])
 def test_a_stored_classifier_predicts_as_the_fitted_one(spark, planted, tmp_path, learner):
     rows, scaler = planted
     fitted = Classifier.fit(rows, learner, scaler)
