@@ -1,5 +1,6 @@
 """The synthetic risk score: a construct of this study and not a clinical measure."""
 
+import string
 from functools import reduce
 from operator import add
 
@@ -27,6 +28,11 @@ def risk_score(weights: dict[str, float] = SCORE_WEIGHTS) -> Column:
     return reduce(add, (F.col(name) * weight for name, weight in weights.items()))
 
 
+def tidy_label(label: Column) -> Column:
+    """A class name in the spelling that the classifiers know: trimmed, and in title case."""
+    return F.initcap(F.btrim(label, F.lit(string.whitespace)))
+
+
 def risk_class(
     score: Column, cuts: tuple[float, float] = CLASS_CUTS, unscored: str | None = HIGH
 ) -> Column:

@@ -62,6 +62,7 @@ def recurring_pairs(
     partners: DataFrame,
     min_baskets: int,
     pairs_per_task: int = PAIRS_PER_TASK,
+    only: str = "true",
     **tallies: Column,
 ) -> DataFrame:
     """Every ``item`` and ``partner`` that share ``min_baskets`` or more, with their ``n_baskets``.
@@ -69,17 +70,18 @@ def recurring_pairs(
     Such a pair has to occur outside any ``min_baskets - 1`` baskets of the item, so that many
     need not be expanded. Nor need a partner that is in too few baskets altogether. Each of
     the ``tallies`` is a condition on ``basket``, and counts the shared baskets that meet it.
+    A pair that fails the condition ``only`` is dropped as it is formed.
     """
     large = _large_baskets(items, partners, pairs_per_task)
     recurs = F.col("n_baskets") >= min_baskets
     if not large.total:
-        return _count(items.join(shuffled(partners), "basket"), **tallies).where(recurs)
+        return _count(items.join(shuffled(partners), "basket").where(only), **tallies).where(recurs)
     common = partners.groupBy("partner").count().where(F.col("count") >= min_baskets)
     links = Lookup.of(common, ["partner"], "count").attach(large.attach(partners))
     links = checkpoint(links.drop("count"))
     widest, far = _beside_widest(large.attach(items), links, min_baskets - 1)
-    elsewhere = _count(union_all([_small_pairs(large, items, partners), far]), **tallies)
-    return _add_widest(elsewhere, widest, links, **tallies).where(recurs)
+    elsewhere = union_all([_small_pairs(large, items, partners), far]).where(only)
+    return _add_widest(_count(elsewhere, **tallies), widest, links, **tallies).where(recurs)
 
 
 def _count(pairs: DataFrame, **tallies: Column) -> DataFrame:

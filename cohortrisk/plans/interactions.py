@@ -32,15 +32,15 @@ def interaction_contrasts(tables: ReportTables) -> DataFrame:
     mentioned = report_mentions(tables).selectExpr("(primaryid, has_event) basket", "token item")
     mentioned = checkpoint(mentioned.distinct())
     held, event = mentioned.where("item != ''"), F.col("basket.has_event")
-    partners = held.withColumnRenamed("item", "partner")
+    partners, once = held.withColumnRenamed("item", "partner"), "item < partner"
     pairs, first, second, (n_all, n_all_events) = in_parallel(
         held.sparkSession,
-        lambda: recurring_pairs(held, partners, MIN_SIGNAL_REPORTS, n_events=event),
+        lambda: recurring_pairs(held, partners, MIN_SIGNAL_REPORTS, only=once, n_events=event),
         lambda: _per_drug(held, "a"),
         lambda: _per_drug(held, "b"),
         mentioned.select("basket").distinct().agg(F.count("*"), F.count_if(event)).first,
     )
-    pairs = pairs.where("item < partner").toDF("token_a", "token_b", "n_reports", "n_events")
+    pairs = pairs.toDF("token_a", "token_b", "n_reports", "n_events")
     rates = second.attach(first.attach(checkpoint(pairs))).selectExpr(
         *pairs.columns,
         "n_events / n_reports AS rate_both",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.bands import STRATUM
-from cohortrisk.functions.risk import evidence_weight, risk_class, risk_score
+from cohortrisk.functions.risk import evidence_weight, risk_class, risk_score, tidy_label
 from cohortrisk.operators.keyed import category_shares
 from cohortrisk.operators.scaling import attach_figures, min_max_bounds, min_max_scaled
 from cohortrisk.plans.cohort import YES, health_score, with_prescription_band
@@ -56,7 +56,7 @@ def scaling_bounds(linked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_risk(features: DataFrame) -> DataFrame:
     """Derive ``composite_risk`` and the risk class from the scaled features."""
     scored = features.withColumn("composite_risk", risk_score())
-    return scored.withColumn(LABEL, risk_class(F.col("composite_risk")))
+    return scored.withColumn(LABEL, tidy_label(risk_class(F.col("composite_risk"))))
 
 
 def score_participants(linked: DataFrame, bounds: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -135,3 +135,10 @@ def test_keyed_noise_is_standard_normal_independent_and_repeatable(spark):
     assert first.mean(axis=0) == pytest.approx([0, 0], abs=0.03)
     assert np.cov(first.T) == pytest.approx(np.eye(2), abs=0.04)
     assert (np.abs(first) > 1.96).mean() == pytest.approx(0.05, abs=0.005)
+
+
+def test_labels_are_tidied_into_the_spelling_of_the_classes(spark):
+    spellings = {" low RISK\t": risk.LOW, risk.MODERATE: risk.MODERATE, "high risk\n": risk.HIGH}
+    labels = small_table(spark, [(label,) for label in (*spellings, None)], "label string")
+    tidied = labels.select("label", risk.tidy_label(F.col("label")))
+    assert dict(tidied.collect()) == spellings | {None: None}

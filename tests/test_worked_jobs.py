@@ -134,3 +134,20 @@ def results(spark, tmp_path_factory) -> dict:
 @pytest.mark.parametrize("name", EXPECTED)
 def test_job_gives_the_rows_worked_out_by_hand(results, name):
     assert_same_rows(results[name].result(), EXPECTED[name])
+
+
+def test_two_drugs_that_are_worse_together_than_their_effects_add_up_to(spark, tmp_path):
+    # Each drug list with its reports' outcomes. Gamma shares too few reports with the others.
+    outcomes = {
+        "Beta/Alpha/Alpha": ["HO", "OT"],
+        "Alpha/Beta/Gamma": ["HO", "DE"],
+        "Alpha": ["HO", "DE", "DE"],
+        "Beta/": ["HO", "DE", "DE", "DE"],
+        None: ["HO", "DE", "DE", "DE", "DE"],
+    }
+    reports = enumerate((name, code) for name, codes in outcomes.items() for code in codes)
+    rows = [version(f"{at}", f"{at}", drugname=name, outc_cod=code) for at, (name, code) in reports]
+    tables = {f"report_{kind}": rows for kind in ("demo", "drug", "reac", "outc")}
+    found = JOBS["drug_interaction_screen"](spark, write_tables(tmp_path, tables))
+    excess = (3 / 4 - 1 / 3) - (1 / 4 - 1 / 5)
+    assert_same_rows(found, [("alpha", "beta", 4, 3, 3 / 4, 1 / 3, 1 / 4, 1 / 5, excess)])
