@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortrisk.plans import drugs, interactions, reactions
+from cohortrisk.jobs.inputs import job_folder
+from cohortrisk.plans import drugs, ingredients, interactions, reactions
 from cohortrisk.plans.mentions import mention_shares, report_mentions
+from cohortrisk.sources.outputs import read_table, write_table
 from cohortrisk.sources.tables import load_report_tables, load_table
 
 
@@ -12,6 +14,19 @@ def normalize_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return drugs.normalized_names(load_table(spark, data_dir, "report_drug"), ["row_id"])
 
 
+def match_drug_ingredients(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The active ingredient behind each drug token, despite typos, salts and strengths.
+
+    Stores the ``dictionary``.
+    """
+    folder = f"{job_folder(spark, output_dir, 'match_drug_ingredients')}/dictionary"
+    drug = load_table(spark, data_dir, "report_drug")
+    write_table(ingredients.ingredient_dictionary(drug), folder)
+    return read_table(spark, folder)
+
+
 def drug_mention_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug score table: each token's share of all drug mentions in the cleaned reports."""
     return mention_shares(report_mentions(load_report_tables(spark, data_dir))).table
