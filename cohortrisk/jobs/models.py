@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrisk.jobs.inputs import job_folder, load_enriched
+from cohortrisk.jobs.inputs import job_folder, load_cohort, load_enriched
+from cohortrisk.models import outcomes
 from cohortrisk.models.classifier import (
     PREDICTION,
     Classifier,
@@ -12,6 +13,7 @@ from cohortrisk.models.classifier import (
 )
 from cohortrisk.models.evaluation import FOREST, LOGISTIC, STRATIFIED_ITERATIONS, Experiment
 from cohortrisk.models.examples import WEIGHT
+from cohortrisk.models.indicators import IndicatorModel
 from cohortrisk.models.learners import Learner, Logistic
 from cohortrisk.operators import metrics
 from cohortrisk.operators.keyed import union_all
@@ -19,8 +21,13 @@ from cohortrisk.operators.scaling import Standardizer
 from cohortrisk.operators.splits import N_FOLDS, with_shuffled_folds
 from cohortrisk.plans import training
 from cohortrisk.plans.labelling import FEATURES, LABEL
-from cohortrisk.session import in_parallel
+from cohortrisk.plans.reports import clean_reports
+from cohortrisk.scoring import FrozenStudy, ScoreStore
+from cohortrisk.session import in_parallel, small_table
+from cohortrisk.sources import outputs
+from cohortrisk.sources.archive import restore_binary_files
 from cohortrisk.sources.csv import write_csv, write_csvs
+from cohortrisk.sources.tables import load_report_tables, load_table
 from cohortrisk.workspace import checkpoint, checkpoint_summary
 
 
@@ -176,6 +183,54 @@ def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.importances(fitted)
 
 
+def score_new_participants(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The risk and both predicted classes of everyone in the survey files, by the frozen study.
+
+    The first run hands ``reports`` and ``cohort`` over as CSV and stores the ``study``. Every run
+    restores the archived files to ``deliveries`` and scores them into ``scores``, by the study as
+    read back. Given the same ``output_dir`` again, it needs no other table than the files.
+    """
+    folder = job_folder(spark, output_dir, "score_new_participants")
+
+    def reports() -> str:
+        cleaned = clean_reports(load_report_tables(spark, data_dir))
+        return write_csv(cleaned, f"{folder}/reports").path
+
+    def cohort() -> str:
+        return write_csv(load_cohort(spark, data_dir), f"{folder}/cohort").path
+
+    archived = load_table(spark, data_dir, "survey_files")
+    if outputs.find_current(spark, f"{folder}/study") is None:
+        FrozenStudy.from_csv(spark, *in_parallel(spark, reports, cohort)).save(f"{folder}/study")
+    store = ScoreStore(spark, f"{folder}/scores")
+    files = restore_binary_files(archived, f"{folder}/deliveries")
+    store.score(FrozenStudy.load(spark, f"{folder}/study"), files)
+    return store.read()
+
+
+def predict_serious_outcomes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each report's chance of a serious outcome, by its drugs and stratum; the last quarter tests.
+
+    Stores the ``model``, scores with it as read back, and stores its ``quality`` beside that of a
+    constant prediction. There are no rows unless the earlier quarters hold both outcomes.
+    """
+    indicators = outcomes.report_indicators(load_report_tables(spark, data_dir))
+    fitted = IndicatorModel.fit(indicators.where("evaluation = 'train'"))
+    if fitted is None:
+        return small_table(spark, [], outcomes.PREDICTIONS)
+    folder = job_folder(spark, output_dir, "predict_serious_outcomes")
+    fitted.save(f"{folder}/model")
+    model = IndicatorModel.load(spark, f"{folder}/model")
+    scored = checkpoint(model.probabilities(indicators))
+    predictions = scored.toDF("primaryid", "evaluation", "has_event", "p_event")
+    write_csv(outcomes.prediction_quality(predictions, model.base_rate), f"{folder}/quality")
+    return predictions
+
+
 def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted classes when the polypharmacy band alone is the prediction."""
     matrix = metrics.confusion_matrix(_baseline_counts(load_enriched(spark, data_dir)))

@@ -28,7 +28,10 @@ def mentions(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def reacted_cases(
-    tables: ReportTables, by: Sequence[str] = (), rules: CaseRules = DEFAULT_RULES
+    tables: ReportTables,
+    by: Sequence[str] = (),
+    rules: CaseRules = DEFAULT_RULES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The cases that make a cleaned report if they have a drug row, with their ``age_group``.
 
@@ -43,29 +46,33 @@ def reacted_cases(
         "has_event": outcomes.where(has_event(F.col("outc_cod"))),
         "has_unnamed_drug": drugs.where("drugname IS NULL"),
     }
-    winners = best_versions(tables.demo, ["primaryid", "age_group"], by, rules).drop("caseid")
+    winners = best_versions(tables.demo, ["primaryid", "age_group", *carry], by, rules)
     return (
-        one_per_report(winners, by)
+        one_per_report(winners.drop("caseid"), by)
         .join(shuffled(presence_flags(evidence, keys).where("has_reaction")), keys)
-        .select(*keys, "age_group", "has_event", "has_unnamed_drug")
+        .select(*keys, *carry, "age_group", "has_event", "has_unnamed_drug")
     )
 
 
 def report_mentions(
-    tables: ReportTables, by: Sequence[str] = (), rules: CaseRules = DEFAULT_RULES
+    tables: ReportTables,
+    by: Sequence[str] = (),
+    rules: CaseRules = DEFAULT_RULES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each ``token`` of each cleaned report's drug list, with its age group and ``has_event``.
 
-    A report whose drug rows all lack a name has an empty list, which is one empty token.
+    A report whose drug rows all lack a name has an empty list, which is one empty token. ``carry``
+    names further columns of the report's version.
     """
     keys = [*by, "primaryid"]
     named = keyed_details(tables.drug, "drug", ["drugname"], by).where("drugname IS NOT NULL")
     hot, cases = in_parallel(
         named.sparkSession,
         lambda: find_hot_keys(named, keys),
-        lambda: reacted_cases(tables, by, rules),
+        lambda: reacted_cases(tables, by, rules, carry),
     )
-    report = [*keys, "age_group", "has_event"]
+    report = [*keys, *carry, "age_group", "has_event"]
     name = F.coalesce(normalize_drug_name(F.col("drugname")), F.lit(""))
     names = (
         join_details(cases, named, keys, hot, "left")

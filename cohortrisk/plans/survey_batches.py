@@ -51,7 +51,7 @@ def inspect_batches(files: DataFrame) -> DataFrame:
     )
 
 
-def batch_report(batches: DataFrame) -> DataFrame:
+def batch_report(batches: DataFrame, *carry: str) -> DataFrame:
     """Which conditions each of ``inspect_batches`` has, and the top health score that they allow.
 
     Names match case-sensitively, so a batch in upper case silently loses ten conditions.
@@ -64,6 +64,7 @@ def batch_report(batches: DataFrame) -> DataFrame:
         (len(CONDITIONS) - F.array_size(lost)).alias("n_conditions"),
         F.expr(" + ".join(weights)).alias("top_score"),
         F.array_join(lost, ", ").alias("missing_conditions"),
+        *carry,
     )
 
 

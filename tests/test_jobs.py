@@ -92,6 +92,8 @@ def test_each_quarter_is_analysed_as_if_it_stood_alone(spark, awkward_data):
         ("baseline_class_report", 0),
         ("evaluate_forest", 0),
         ("compare_risk_models", 0),
+        ("score_new_participants", 0),
+        ("predict_serious_outcomes", 0),
         ("correlate_stored_tables", 0),
         ("approx_frequent_drugs", 0),
         ("condition_prevalence", 0),
