@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from cohortrisk.errors import InputError
 from cohortrisk.llm import corpus, tasks, words
-from cohortrisk.llm.lattice import PieceTrie, lattices
+from cohortrisk.llm.lattice import PieceTrie, expected_uses, likelihoods
 from cohortrisk.llm.vocabulary import read_pieces
 from cohortrisk.operators.skew import spread
 from cohortrisk.session import small_table
+from cohortrisk.sources.tables import require_columns
 from cohortrisk.workspace import checkpoint
 
 DOCS_PER_LANGUAGE = 10_000
@@ -67,11 +68,9 @@ def _expected_counts(shared: Broadcast, batches: tasks.Batches) -> tasks.Batches
     for batch in batches:
         languages = batch["language"].to_numpy()
         for language in np.unique(languages):
-            own, log_probs = batch.filter(languages == language), model.log_probs[:, [language]]
-            for owners, lattice in lattices(model.trie, own["word"]):
-                n_uses = own["n_uses"].to_numpy()[owners[lattice.words]]
-                uses = n_uses * lattice.edge_shares(log_probs)[:, 0]
-                expected[language] += np.bincount(lattice.pieces, uses, model.trie.n_pieces)
+            own, log_probs = batch.filter(languages == language), model.log_probs[:, language]
+            counts = own["n_uses"].to_numpy()
+            expected[language] += expected_uses(model.trie, own["word"], counts, log_probs)
     language, piece = np.nonzero(expected)
     yield pa.record_batch({"language": language, "piece": piece, "uses": expected[language, piece]})
 
@@ -99,6 +98,7 @@ class LanguageModel:
         about that many; ``None`` uses all. Without labelled rows the model knows no language.
         """
         spark = docs.sparkSession
+        require_columns(docs, "documents", ["lang"])
         labelled = corpus.texts(docs, F.col("lang").cast("string")).where("lang IS NOT NULL")
         sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
         if len(sizes) > MAX_LANGUAGES:
@@ -142,10 +142,7 @@ class LanguageModel:
         """The log-likelihood of each word (row) in each language and, last, in an unseen one."""
         uniform = -np.log(self.trie.n_pieces)
         log_probs = np.pad(self.log_probs, [(0, 0), (0, 1)], constant_values=uniform)
-        totals = np.zeros((len(found), log_probs.shape[1]))
-        for owners, lattice in lattices(self.trie, found):
-            np.add.at(totals, owners, lattice.likelihoods(log_probs))
-        return totals
+        return likelihoods(self.trie, found, log_probs)
 
 
 @dataclass(frozen=True)
@@ -180,12 +177,12 @@ class _Predictor:
 
 @tasks.per_worker
 def _word_memo(predictor: _Predictor) -> words.WordMemo:
-    def likelihoods(found: pa.Array) -> pa.BinaryArray:
+    def packed_scores(found: pa.Array) -> pa.BinaryArray:
         scores = predictor.shared.value.word_likelihoods(found).astype(np.float32)
         row_bytes = scores.shape[1] * scores.itemsize
         return tasks.binary_array(scores.tobytes(), np.arange(len(found) + 1) * row_bytes)
 
-    return words.WordMemo(likelihoods)
+    return words.WordMemo(packed_scores)
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:

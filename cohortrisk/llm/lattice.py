@@ -3,9 +3,14 @@
 The lattice of a word has a node between any two bytes and an edge for every piece that occurs in
 it. Many words are handled at once: one step of the forward algorithm settles the nodes at the
 same distance from the start of every word.
+
+A word too long for one lattice is taken in overlapping windows. The values of the nodes that they
+share are carried from each to the next, so the sum is the same as without them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +18,7 @@ import pyarrow as pa
 from cohortrisk.errors import InputError
 from cohortrisk.llm import tasks
 
-# A longer word is taken in parts of this many bytes, which keeps its lattice small.
-PART_BYTES = 1024
-_LATTICE_BYTES = 2**17
+LATTICE_BYTES = 2**17
 
 
 class PieceTrie:
@@ -28,6 +31,7 @@ class PieceTrie:
         nodes = {prefix: at for at, prefix in enumerate(sorted(sorted(prefixes), key=len))}
         numbers = {piece: number for number, piece in enumerate(pieces)}
         self.n_pieces = len(pieces)
+        self.longest = max(map(len, pieces))
         # In this order of the nodes, branch n leads to node n + 1.
         self._branches = np.array([nodes[p[:-1]] << 8 | p[-1] for p in nodes if p])
         self._pieces = np.array([numbers.get(prefix, -1) for prefix in nodes], np.int32)
@@ -47,50 +51,109 @@ class PieceTrie:
 
 
 class Lattice:
-    """All segmentations of some words. Probabilities are logarithms, one column per model."""
+    """All segmentations of some words. Probabilities are logarithms, one column per model.
+
+    As a window of a long word, it leaves out the edges that end within its first ``overlap`` bytes.
+    """
 
-    def __init__(self, trie: PieceTrie, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, trie: PieceTrie, data: np.ndarray, bounds: np.ndarray, overlap: int = 0):
         word_at = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        starts, lengths, self.pieces = np.hstack(list(trie.occurrences(data, bounds[word_at + 1])))
+        edges = np.hstack(list(trie.occurrences(data, bounds[word_at + 1])))
+        starts, lengths, self.pieces = edges[:, edges[0] + edges[1] > overlap] if overlap else edges
         self.words = word_at[starts]
-        self._sources = starts + self.words
-        self._targets = self._sources + lengths
-        self._firsts = bounds[:-1] + np.arange(len(bounds) - 1)
-        self._lasts = self._firsts + np.diff(bounds)
+        self.sources = starts + self.words
+        self.targets = self.sources + lengths
+        self.firsts = bounds[:-1] + np.arange(len(bounds) - 1)
+        self.lasts = self.firsts + np.diff(bounds)
+
+    def forward(self, log_probs: np.ndarray, carried: np.ndarray | None = None) -> np.ndarray:
+        """For each node, the probability of all paths to it. A window's first ones are carried."""
+        totals = np.full((self.lasts[-1] + 1, log_probs.shape[1]), -np.inf)
+        if carried is None:
+            totals[self.firsts] = 0
+        else:
+            totals[: len(carried)] = carried
+        return self._sweep(totals, log_probs, self.sources, self.targets, self.firsts)
+
+    def backward(self, log_probs: np.ndarray, carried: np.ndarray | None = None) -> np.ndarray:
+        """For each node, the probability of all paths from it. A window's last ones are carried."""
+        totals = np.full((self.lasts[-1] + 1, log_probs.shape[1]), -np.inf)
+        if carried is None:
+            totals[self.lasts] = 0
+        else:
+            totals[-len(carried) :] = carried
+        return self._sweep(totals, log_probs, self.targets, self.sources, self.lasts)
 
     def _sweep(
-        self, log_probs: np.ndarray, sources: np.ndarray, targets: np.ndarray, origins: np.ndarray
+        self,
+        totals: np.ndarray,
+        log_probs: np.ndarray,
+        sources: np.ndarray,
+        targets: np.ndarray,
+        origins: np.ndarray,
     ) -> np.ndarray:
-        """For each node, the probability of all paths to it from its word's origin."""
         distances = np.abs(targets - origins[self.words])
         order = np.argsort(distances << 32 | targets)
-        totals = np.zeros((self._lasts[-1] + 1, log_probs.shape[1]))
-        for edges in np.split(order, np.flatnonzero(np.diff(distances[order])) + 1):
-            paths = totals[sources[edges]] + log_probs[self.pieces[edges]]
-            reached = targets[edges]
-            firsts = np.flatnonzero(np.diff(reached, prepend=-1))
-            totals[reached[firsts]] = np.logaddexp.reduceat(paths, firsts)
+        sources, targets, pieces = sources[order], targets[order], self.pieces[order]
+        by_node = np.flatnonzero(np.diff(targets, prepend=-1, append=-1))
+        reached = targets[by_node[:-1]]
+        by_step = np.flatnonzero(np.diff(distances[order[by_node[:-1]]], prepend=-1, append=-1))
+        is_carried = np.logical_or.reduceat(np.isfinite(totals[reached, 0]), by_step[:-1])
+        for (first, end), carried in zip(pairwise(by_step.tolist()), is_carried.tolist()):
+            edges, nodes = slice(by_node[first], by_node[end]), reached[first:end]
+            paths = totals[sources[edges]] + log_probs[pieces[edges]]
+            sums = np.logaddexp.reduceat(paths, by_node[first:end] - edges.start)
+            totals[nodes] = np.logaddexp(totals[nodes], sums) if carried else sums
         return totals
 
-    def likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """The probability of each word, summed over its segmentations."""
-        return self._sweep(log_probs, self._sources, self._targets, self._firsts)[self._lasts]
-
-    def edge_shares(self, log_probs: np.ndarray) -> np.ndarray:
-        """For each edge, the plain probability that its word's segmentation uses it."""
-        forward = self._sweep(log_probs, self._sources, self._targets, self._firsts)
-        backward = self._sweep(log_probs, self._targets, self._sources, self._lasts)
-        through = forward[self._sources] + log_probs[self.pieces] + backward[self._targets]
-        return np.exp(through - forward[self._lasts[self.words]])
-
-
-def lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of bounded size that cover the words, with the word that each part belongs to."""
-    data, word_bounds = tasks.raw_bytes(words)
-    long = np.flatnonzero(np.diff(word_bounds) > PART_BYTES)
-    cuts = (np.arange(word_bounds[at], word_bounds[at + 1], PART_BYTES) for at in long)
-    bounds = np.unique(np.concatenate([word_bounds, *cuts]))
-    for parts in tasks.stretches(bounds, _LATTICE_BYTES):
-        own = bounds[parts.start : parts.stop + 1]
-        owners = np.searchsorted(word_bounds, own[:-1], "right") - 1
-        yield owners, Lattice(trie, data[own[0] : own[-1]], own - own[0])
+
+def _windows(
+    trie: PieceTrie, words: pa.Array, n_bytes: int
+) -> Iterator[tuple[slice, list[Callable[[], Lattice]]]]:
+    """Runs of words, each with the makers of its lattices. Only a single long word has several."""
+    data, bounds = tasks.raw_bytes(words)
+    n_bytes = max(n_bytes, trie.longest)
+    for rows in tasks.stretches(bounds, n_bytes):
+        own, makers = bounds[rows.start : rows.stop + 1], []
+        for start in range(own[0], own[-1], n_bytes):
+            overlap = trie.longest - 1 if makers else 0
+            cut = own.clip(start - overlap, start + n_bytes)
+            makers.append(partial(Lattice, trie, data[cut[0] : cut[-1]], cut - cut[0], overlap))
+        yield rows, makers
+
+
+def likelihoods(
+    trie: PieceTrie, words: pa.Array, log_probs: np.ndarray, lattice_bytes: int = LATTICE_BYTES
+) -> np.ndarray:
+    """The log-probability of each word (row) under each model, over all its segmentations."""
+    totals = np.zeros((len(words), log_probs.shape[1]))
+    for rows, makers in _windows(trie, words, lattice_bytes):
+        carried = None
+        for lattice in (make() for make in makers):
+            forward = lattice.forward(log_probs, carried)
+            totals[rows], carried = forward[lattice.lasts], forward[-trie.longest :]
+    return totals
+
+
+def expected_uses(
+    trie: PieceTrie,
+    words: pa.Array,
+    counts: np.ndarray,
+    log_probs: np.ndarray,
+    lattice_bytes: int = LATTICE_BYTES,
+) -> np.ndarray:
+    """How often one model expects each piece in words that occur ``counts`` times."""
+    uses, log_probs = np.zeros(trie.n_pieces), log_probs[:, None]
+    for rows, makers in _windows(trie, words, lattice_bytes):
+        from_before, from_behind, totals = [None], None, None
+        for make in makers[:-1]:
+            from_before.append(make().forward(log_probs, from_before[-1])[-trie.longest :].copy())
+        for lattice in (make() for make in reversed(makers)):
+            forward = lattice.forward(log_probs, from_before.pop())
+            backward = lattice.backward(log_probs, from_behind)
+            totals = forward[lattice.lasts] if totals is None else totals
+            around = forward[lattice.sources] + backward[lattice.targets]
+            shares = np.exp(around + log_probs[lattice.pieces] - totals[lattice.words])[:, 0]
+            uses += np.bincount(lattice.pieces, counts[rows][lattice.words] * shares, len(uses))
+            from_behind = backward[: trie.longest]
+    return uses

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -10,9 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from cohortrisk.errors import InputError
 from cohortrisk.llm import queries
 from cohortrisk.llm.language import LanguageModel, identify_languages, keep_identified
-from cohortrisk.llm.lattice import PieceTrie, lattices
+from cohortrisk.llm.lattice import LATTICE_BYTES, PieceTrie, expected_uses, likelihoods
+from cohortrisk.llm.vocabulary import read_pieces
 from tests.llm.builders import CLASHING_NAMES, SYLLABLES, documents, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -36,19 +39,49 @@ def segmentations(word: bytes) -> Iterator[list[int]]:
             yield from ([number, *rest] for rest in segmentations(word[len(piece) :]))
 
 
-def test_the_lattice_sums_over_every_segmentation():
+def plain_forward(word: bytes, numbers: dict[bytes, int], log_probs: np.ndarray) -> np.ndarray:
+    totals = [np.zeros(log_probs.shape[1])]
+    for end in range(1, len(word) + 1):
+        starts = (at for at in range(max(0, end - 200), end) if word[at:end] in numbers)
+        paths = [totals[at] + log_probs[numbers[word[at:end]]] for at in starts]
+        totals.append(np.logaddexp.reduce(paths))
+    return totals[-1]
+
+
+@pytest.mark.parametrize("lattice_bytes", [1, 5, LATTICE_BYTES])
+def test_the_lattice_sums_over_every_segmentation_however_small_its_windows(lattice_bytes):
     probs = np.random.default_rng(17).dirichlet(np.ones(len(PIECES)), 2).T
-    found = [b"a", b" ababab", b"bbbbab", "é".encode()]
-    [(_, lattice)] = lattices(PieceTrie(PIECES), pa.array(found))
-    likelihoods, uses = [], np.zeros(probs.shape)
-    for word in found:
+    found = [b"a", b" ababab", b"bbbbab", "é".encode(), b"abababbbbbabababa"]
+    totals, uses, counts = [], np.zeros(probs.shape), np.arange(1, 6)
+    for word, count in zip(found, counts):
         ways = [(pieces, probs[pieces].prod(axis=0)) for pieces in segmentations(word)]
-        likelihoods.append(sum(chance for _, chance in ways))
+        totals.append(sum(chance for _, chance in ways))
         for pieces, chance in ways:
-            np.add.at(uses, pieces, chance / likelihoods[-1])
-    assert lattice.likelihoods(np.log(probs)) == pytest.approx(np.log(likelihoods))
-    np.subtract.at(uses, lattice.pieces, lattice.edge_shares(np.log(probs)))
-    assert np.abs(uses).max() < 1e-9
+            np.add.at(uses, pieces, count * chance / totals[-1])
+    trie, found, log_probs = PieceTrie(PIECES), pa.array(found), np.log(probs)
+    assert likelihoods(trie, found, log_probs, lattice_bytes) == pytest.approx(np.log(totals))
+    for own, expected in zip(log_probs.T, uses.T):
+        assert expected_uses(trie, found, counts, own, lattice_bytes) == pytest.approx(expected)
+
+
+def test_a_very_long_word_loses_no_segmentation():
+    log_probs = np.log(np.random.default_rng(25).dirichlet(np.ones(len(PIECES)), 2).T)
+    word, numbers = b"ab" * 2500, {piece: number for number, piece in enumerate(PIECES)}
+    for lattice_bytes in (999, LATTICE_BYTES):
+        [found] = likelihoods(PieceTrie(PIECES), pa.array([word]), log_probs, lattice_bytes)
+        assert found == pytest.approx(plain_forward(word, numbers, log_probs), rel=1e-12)
+
+
+def test_predictions_equal_a_plain_forward_algorithm(spark, model):
+    texts = ["en", "x", "er en", "Enin, q!", "zu 12 ο", "heung", "λο an ü"]
+    numbers = {piece: number for number, piece in enumerate(read_pieces(None))}
+    log_probs = np.column_stack([model.log_probs, np.full(len(numbers), -np.log(len(numbers)))])
+    for at, lang, score in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        found = (word.encode() for word in re.findall(r" ?[^\W\d]+", texts[at]))
+        evidence = sum(plain_forward(word, numbers, log_probs) for word in found)
+        chances = np.exp(evidence) * [*np.exp(model.log_priors), 0.001]
+        assert lang == model.languages[chances[:-1].argmax()]
+        assert score == pytest.approx(chances[:-1].max() / chances.sum(), rel=1e-3)
 
 
 def test_each_language_has_a_distribution_over_the_pieces(model):
@@ -91,6 +124,8 @@ def test_without_labels_nothing_is_known_and_only_letterless_texts_go(spark, no_
     assert_same_rows(identify_languages(docs, blank), [(1, "und", 0.0), (2, "und", 0.0)])
     assert_same_rows(keep_identified(docs, blank), [(1, "Words.")])
     assert identify_languages(no_docs, blank).count() == 0
+    with pytest.raises(InputError, match="lang"):
+        LanguageModel.train(docs)
 
 
 def test_the_query_is_right_on_documents_that_it_has_not_seen(spark, medium_data):
