@@ -22,7 +22,6 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +35,13 @@ from cohortrisk.llm import corpus, tasks
 from cohortrisk.llm.tokenizing import END_ID, ID_TYPE, document_ids
 from cohortrisk.llm.vocabulary import TokenizerFile
 from cohortrisk.session import shuffle_partitions
-from cohortrisk.sources import filesystem, outputs
+from cohortrisk.sources import direct, filesystem, outputs
 
 SAMPLE_DOCS = 2000
 DICTIONARY_BYTES = 2**16
 LEVEL = 3
 
-_SHORT_TEXT_BYTES = 2**13
-_MIN_SAMPLES = 16
+_SLICE_BYTES = 2**12
 _MAGIC = b"ZTOKENS1"
 _HEADER = struct.Struct("<8sQ32s")
 _FOOTER = struct.Struct("<Q")
@@ -63,7 +61,7 @@ class _Files:
     dictionary: bytes
 
     def _locate(self, name: str) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(f"{self.folder}/tokens/{name}", safe=":/@"))
+        return direct.locate(f"{self.folder}/tokens/{name}")
 
     def _header(self) -> bytes:
         return _HEADER.pack(_MAGIC, self.id_bytes, hashlib.sha256(self.dictionary).digest())
@@ -161,19 +159,27 @@ def _serialise(tokenizer: TokenizerFile, end_id: int, texts: pa.Array) -> pa.Bin
 def _train_dictionary(
     texts: DataFrame, tokenizer: TokenizerFile, end_id: int, sample_docs: int, n_bytes: int
 ) -> bytes:
-    def serialise(batches: tasks.Batches) -> tasks.Batches:
-        for batch in batches:
-            yield pa.record_batch({"ids": _serialise(tokenizer, end_id, batch["text"])})
-
-    draw = corpus.uniform_draw("id_order")
-    drawn = texts.where(draw * texts.count() < sample_docs)
-    short = drawn.where(F.octet_length("text") <= _SHORT_TEXT_BYTES)
-    sample = short.orderBy(*corpus.IDENTITY).limit(sample_docs).select("text")
-    arrays = tasks.map_batches(sample, serialise, "ids binary").toArrow()["ids"].to_pylist()
-    if len(arrays) < _MIN_SAMPLES or sum(map(len, arrays)) <= n_bytes:
-        # Too little to learn from, but Zstandard also takes plain content as a dictionary.
-        return b"".join(arrays)[:n_bytes]
-    return zstandard.train_dictionary(n_bytes, arrays).as_bytes()
+    """Train on slices of id arrays: each drawn document's first, then its second, and so on."""
+
+    def slices(batches: tasks.Batches) -> tasks.Batches:
+        for batch in tasks.small_batches(batches, "text"):
+            arrays = tasks.each_value(_serialise(tokenizer, end_id, batch["text"]))
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"start": start, "ids": ids[start : start + _SLICE_BYTES]}
+                    for ids in arrays
+                    for start in range(0, len(ids), _SLICE_BYTES)
+                ]
+            )
+
+    drawn = texts.where(corpus.uniform_draw("id_order") * texts.count() < sample_docs)
+    gathered = drawn.select("text").hint("rebalance")
+    sliced = tasks.map_batches(gathered, slices, "start long, ids binary")
+    sample = sliced.orderBy("start", F.xxhash64("ids")).limit(sample_docs).toArrow()
+    try:
+        return zstandard.train_dictionary(n_bytes, sample["ids"].to_pylist()).as_bytes()
+    except zstandard.ZstdError:
+        return b""
 
 
 @dataclass(frozen=True)
@@ -196,10 +202,13 @@ class TokenStore:
     ) -> Self:
         """Replace the store in ``folder`` with all documents, each followed by ``end_id``.
 
-        The dictionary learns from at most ``sample_docs`` short documents; it affects the size of
-        the files and never their content. A null or empty text is stored as the end id alone, and
-        a long one whole. Null ids come last, and repeated rows are stored each time. Other
-        columns are ignored, and an empty table gives a store without documents.
+        The dictionary learns from about ``sample_docs`` documents of any length; it affects the
+        size of the files and never their content. If Zstandard finds too little to learn from, the
+        dictionary is empty and the store's fact ``dictionary_trained`` is false.
+
+        A null or empty text is stored as the end id alone, and a long one whole. Null ids come
+        last, and repeated rows are stored each time. Other columns are ignored, and an empty table
+        gives a store without documents.
         """
         spark = docs.sparkSession
         tokenizer = TokenizerFile.read(spark, tokenizer_path)
@@ -223,6 +232,7 @@ class TokenStore:
 
         facts = {
             "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
+            "dictionary_trained": bool(dictionary),
             "tokenizer_sha256": tokenizer.sha256,
             "id_bytes": _id_bytes(tokenizer),
             "end_id": end_id,

@@ -7,6 +7,7 @@ import zlib
 from pathlib import Path
 
 import pytest
+import zstandard
 
 from cohortrisk.errors import InputError
 from cohortrisk.llm import queries
@@ -56,6 +57,15 @@ def test_the_dictionary_makes_short_documents_smaller(spark, tmp_path):
     assert with_dictionary < 0.6 * without
 
 
+def test_long_documents_train_a_dictionary_and_too_few_are_recorded(spark, tmp_path):
+    draw = random.Random(26)
+    long = [prose(draw, 200) for _ in range(100)]
+    for texts, trained in ((long, True), (["Hardly any."], False)):
+        version = TokenStore.write(documents(spark, enumerate(texts)), str(tmp_path)).version
+        stored = zstandard.ZstdCompressionDict(Path(version.path, "dictionary.zstd").read_bytes())
+        assert version.facts["dictionary_trained"] == bool(stored.dict_id()) == trained
+
+
 def test_files_of_failed_attempts_are_ignored_and_a_wrong_dictionary_is_noticed(spark, tmp_path):
     store = TokenStore.write(documents(spark, [(1, "One."), (2, "Two.")]), str(tmp_path))
     file = token_files(store)[0]
