@@ -1,13 +1,16 @@
 """Licence and rights notices, found by ordered signature rules.
 
 A text is reduced to its words, joined by single spaces, so that case, punctuation, comment marks
-and line breaks do not matter. One Aho-Corasick pass finds the rules' keywords, and only the rules
-whose keyword occurs are run. Where detections overlap, the one of higher priority wins, then the
-longer one: a detection is suppressed if it lies within one that won. So "GNU Lesser General
-Public License, version 2.1" is reported as that, and not also as the GPL or an unversioned LGPL.
+and line breaks do not matter, and nor do typographic quotes, dashes and spaces. One Aho-Corasick
+pass finds the rules' keywords, and only the rules whose keyword occurs are run. Where detections
+overlap, the one of higher priority wins, then the longer one: a detection is suppressed if it lies
+within one that won. So "GNU Lesser General Public License, version 2.1" is reported as that, and
+not also as the GPL or an unversioned LGPL. Whatever directly follows a denial, such as "not
+licensed under the", gets ``no-`` before its label.
 
 The rules are in ``license_rules.txt``. The three ``BASE_PHRASES`` are a fixed yardstick beside
-them: they are reported at every place, and neither suppress nor are suppressed.
+them: they are reported at every place, and neither suppress nor are suppressed. They, and all
+counts and positions, go by *plain* words, which only ASCII characters separate.
 """
 
 import re
@@ -32,6 +35,16 @@ BASE_PHRASES = {
 
 # Lower-cases A to Z, and blanks every other ASCII character that is not a letter or digit.
 _TO_WORDS = bytes(b if b > 0x7F or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
+# For the rules, any character but a letter or digit separates words too, unless it is invisible.
+_OTHER_SEPARATOR = re.compile(r"[^\w ]")
+_INVISIBLE = re.compile("[\xad\u200c\u200d\u2060\ufeff]")
+_RULE_WORD = re.compile(r"\w+|©")
+_DENIAL = re.compile(
+    " (?:not|never|no longer|(?:is|are|was|were)n t)(?: be| been| being| yet)?"
+    " (?:(?:licen[cs]ed|released|distributed|available|offered|published) under"
+    "|(?:covered|governed) by|included in|subject to)"
+    "(?: (?:the )?terms of)?(?: the| an?| any| this| our)?(?: article s)?(?= )"
+)
 _DETECTION_TYPE = pa.struct(
     {
         "label": pa.string(),
@@ -55,7 +68,6 @@ class Rule(NamedTuple):
     label: str
     keywords: tuple[str, ...]
     pattern: str
-    base: bool = False
 
 
 class Detection(NamedTuple):
@@ -92,23 +104,33 @@ def resolve(detections: list[Detection]) -> list[Detection]:
     kept, covered_until = [], {}
     for found in sorted(detections, key=lambda d: (d.start, -d.end, -d.priority)):
         rivals = (end for priority, end in covered_until.items() if priority >= found.priority)
-        if found.base:
-            kept.append(found)
-        elif found.end > max(rivals, default=0):
+        if found.end > max(rivals, default=0):
             kept.append(found)
             covered_until[found.priority] = found.end
     return kept
 
 
+def _whole_words(pattern: str) -> re.Pattern:
+    return re.compile(f" (?:{pattern})(?= )")
+
+
+def _places(pattern: re.Pattern, words: str) -> Iterator[tuple[int, int]]:
+    """The ranges of words that a pattern matches, where a space stands before each word."""
+    position = start = 0
+    for match in pattern.finditer(words):
+        start += words.count(" ", position, match.start())
+        position = match.start()
+        yield start, start + match[0].count(" ")
+
+
 class Scanner:
-    """Some rules and the base phrases, behind one keyword filter."""
+    """Some rules behind a keyword filter, and the base phrases."""
 
     def __init__(self, rules: Sequence[Rule]):
-        base = (Rule(_BASE_PRIORITY, name, (p,), p, True) for p, name in BASE_PHRASES.items())
-        self._rules = [*rules, *base]
-        self._patterns = [re.compile(f" (?:{rule.pattern})(?= )") for rule in self._rules]
+        self._rules = [(rule, _whole_words(rule.pattern)) for rule in rules]
+        self._base = [(label, _whole_words(phrase)) for phrase, label in BASE_PHRASES.items()]
         gated = defaultdict(list)
-        for number, rule in enumerate(self._rules):
+        for number, rule in enumerate(rules):
             for keyword in rule.keywords:
                 gated[f" {keyword}"].append(number)
         self._keywords = ahocorasick.Automaton()
@@ -116,20 +138,36 @@ class Scanner:
             self._keywords.add_word(keyword, numbers)
         self._keywords.make_automaton()
 
-    def _matches(self, words: str) -> Iterator[Detection]:
-        opened = {number for _, numbers in self._keywords.iter(words) for number in numbers}
-        for number in sorted(opened):
-            rule, position, start = self._rules[number], 0, 0
-            for match in self._patterns[number].finditer(words):
-                start += words.count(" ", position, match.start())
-                position, end = match.start(), start + match[0].count(" ")
-                yield Detection(rule.label, start, end, rule.priority, rule.base)
+    def _by_rules(self, words: str) -> list[Detection]:
+        hits = self._keywords.iter(words) if self._rules else ()
+        opened = (self._rules[number] for number in sorted({n for _, some in hits for n in some}))
+        found = [
+            Detection(rule.label, *place, rule.priority, False)
+            for rule, pattern in opened
+            for place in _places(pattern, words)
+        ]
+        denials = _places(_DENIAL, words) if found else ()
+        denied = {at for start, end in denials for at in range(start + 1, end + 1)}
+        return [d._replace(label="no-" * (d.start in denied) + d.label) for d in resolve(found)]
+
+    def _by_finer_words(self, plain: str) -> list[Detection]:
+        visible = _INVISIBLE.sub("", plain)
+        found = self._by_rules(" ".join(["", *_RULE_WORD.findall(visible), ""]))
+        words = enumerate(visible.split(" ")[1:] if found else ())
+        owner = [at for at, word in words for _ in _RULE_WORD.findall(word)]
+        return [d._replace(start=owner[d.start], end=owner[d.end - 1] + 1) for d in found]
 
     def scan(self, text: bytes) -> tuple[int, list[Detection]]:
-        """The number of words in a UTF-8 text, and its detections in order."""
+        """The number of plain words in a UTF-8 text, and its detections in order."""
         words = text.translate(_TO_WORDS).split()
-        spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
-        return len(words), resolve(list(self._matches(spaced)))
+        plain = b" ".join([b"", *words, b""]).decode(errors="replace")
+        by_rules = self._by_finer_words if _OTHER_SEPARATOR.search(plain) else self._by_rules
+        base = (
+            Detection(label, *place, _BASE_PRIORITY, True)
+            for label, pattern in self._base
+            for place in _places(pattern, plain)
+        )
+        return len(words), sorted([*by_rules(plain), *base], key=lambda d: (d.start, -d.end))
 
 
 @tasks.per_worker

@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 
 import pytest
 
@@ -18,6 +19,7 @@ from cohortrisk.llm.licenses import (
 from tests.llm.builders import documents, odd_documents, with_clashes
 from tests.support import assert_same_rows
 
+RULES = default_rules()
 NOTICES = {
     "Released under the MIT License.": {"mit"},
     "// SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": {
@@ -35,9 +37,16 @@ NOTICES = {
     "https://creativecommons.org/licenses/by-nc-sa/3.0/": {"cc-by-nc-sa-3.0"},
     "a Creative Commons Attribution-ShareAlike licence": {"cc-by-sa"},
     "It is not licensed under the GPL v3, and not in the public domain.": {
-        "no-gpl",
+        "no-gpl-3.0",
         "no-public-domain",
     },
+    "not licensed under the Apache License 2.0": {"no-apache-2.0"},
+    "It isn’t licensed under the MIT License, but under the ISC license.": {"no-mit", "isc"},
+    "not included in the article’s Creative Commons licence": {"no-creative-commons"},
+    "“MIT License”": {"mit"},
+    "Licensed under “CC BY-NC 4.0”.": {"cc-by-nc-4.0"},
+    "CC BY–NC–ND 4.0": {"cc-by-nc-nd-4.0"},
+    "©2020 «All\xa0rights\u202freser\xadved»": {"copyright", "rights-reserved"},
     "Copyright © 2021 Somebody. Tous droits réservés.": {"copyright", "rights-reserved"},
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
     " software": {"mit"},
@@ -62,6 +71,25 @@ def base_report(text: str | None) -> tuple:
     return len(found), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def ungated_report(text: str | None) -> dict[str, int]:
+    """The labels and priorities that win when every rule is tried, leaving denials aside."""
+    kept = (
+        c if unicodedata.category(c)[0] in "LN" else {"©": " © ", "\xad": ""}.get(c, " ")
+        for c in (text or "").encode().lower().decode()
+    )
+    words = f" {' '.join(''.join(kept).split())} "
+    found = [
+        (rule, match.span())
+        for rule in RULES
+        for match in re.finditer(f" (?:{rule.pattern})(?= )", words)
+    ]
+    winners = []
+    for rule, (start, end) in sorted(found, key=lambda f: (-f[0].priority, f[1][0] - f[1][1])):
+        if not any(first <= start and end <= last for _, first, last in winners):
+            winners.append((rule, start, end))
+    return {rule.label: rule.priority for rule, _, _ in reversed(winners)}
+
+
 def example_of(pattern: str, draw: random.Random) -> str:
     """A random text that a rule's pattern matches."""
     quantifier = r"(?:\?|\{(\d+),\d+\}\??)?"
@@ -120,6 +148,27 @@ def test_the_query_reports_every_base_phrase_in_odd_and_ordinary_rows(spark, sma
         assert 0 < row.score <= 1 if row.labels else row.score == 0
 
 
+def test_the_query_equals_all_rules_run_without_their_keywords(spark, small_texts, tmp_path):
+    draw, gaps = random.Random(27), [" ", " ", "\xa0", "–", "” “", "\n * "]
+
+    def notices() -> str:
+        examples = (example_of(rule.pattern, draw) for rule in draw.sample(RULES, 3))
+        return re.sub(" ", lambda _: draw.choice(gaps), " so ".join(examples))
+
+    texts = [*small_texts.values(), *(notices() for _ in range(400))]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in queries.license_notices(spark, str(tmp_path)).collect():
+        base = filter(None, base_report(texts[row.doc_id])[-1].split(","))
+        expected = dict.fromkeys(base, 30) | ungated_report(texts[row.doc_id])
+        assert row.labels == ",".join(sorted(expected))
+        assert row.score == max(expected.values(), default=0) / 100
+
+
+def test_detections_are_placed_by_plain_words(scanner):
+    n_words, [found] = scanner.scan("a—b … \xad see “MIT\xa0License” end".encode())
+    assert (n_words, found[:3]) == (6, ("mit", 4, 5))
+
+
 def test_rules_are_a_parameter_and_detections_say_where_they_are(spark, no_docs):
     rules = [Rule(80, "house", ("acme",), "acme (?:public )?terms")]
     docs = documents(spark, [(1, "See: the ACME terms, not the GPL")])
