@@ -12,6 +12,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.bloom import BloomFilter
 from cohortrisk.operators.keyed import top_per_key
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.sources.tables import require_columns
@@ -42,21 +43,31 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(*identity(), F.struct("*").alias("row"))
 
 
+def split_by(rows: DataFrame, listed: DataFrame, n_listed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose identity may be one of up to ``n_listed``, and those whose identity is not.
+
+    A Bloom filter of bounded size decides, so only the first kind has to be shuffled for a join.
+    """
+    bloom = BloomFilter.of(listed, IDENTITY, n_listed)
+    return bloom.split(rows) if bloom else (rows, rows.where("false"))
+
+
 def keep_only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are ``kept`` in ``verdicts``, which has the identity of every row.
 
-    Of repeats, the one whose other columns sort first stays. The dropped documents grow with the
-    corpus, so the texts are shuffled once to meet them, by the same plan at every size.
+    Of repeats, the one whose other columns sort first stays. Texts that are sure to stay are not
+    shuffled.
     """
     per_document = verdicts.groupBy(*IDENTITY).agg(
         F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept")
     )
     losing_rows = Lookup.of(per_document.where("n_rows > 1 OR NOT kept"), IDENTITY, "n_rows")
-    untouched = losing_rows.at_any_size().exclude(boxed(docs)).select("row.*")
+    doubtful, safe = split_by(boxed(docs), losing_rows.table, losing_rows.total)
+    untouched = safe.unionByName(losing_rows.exclude(doubtful)).select("row.*")
     repeated = losing_rows.where(F.col("kept"))
     if repeated.table.isEmpty():
         return untouched
-    once = top_per_key(repeated.attach(boxed(docs)), IDENTITY, [F.to_json("row")], 1, "copy")
+    once = top_per_key(repeated.attach(doubtful), IDENTITY, [F.to_json("row")], 1, "copy")
     return untouched.union(once.select("row.*"))
 
 

@@ -3,15 +3,18 @@
 A task works on a *tile* of bounded weight and gives out only a spanning forest of it, skipping
 the pairs that are connected already. A small group is one tile. A large one is dealt into blocks:
 
-1. Every block meets the first, which takes linear work and connects a mass of near copies.
+1. Small blocks all meet the first, which takes linear work and connects a mass of near copies.
 2. The group's heaviest component is then its *core*. Blocks of the other members meet each other
    and the blocks of the core, so that every pair that could still matter is tested.
 
-Nothing is capped, and the work is quadratic only in the members that are unlike the core.
+The second step is linear too while the other members fit one full block. A group in which they do
+not is *loose*, and the caller says what is to be done with it. Nothing is ever capped.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
@@ -33,6 +36,8 @@ TestMaker = Callable[[Sequence[bytes]], PairTest]
 
 _TILE = ["group", "tile"]
 _LINKS_PER_BATCH = 2**16
+_SMALL_BLOCKS_PER_FULL = 64
+_LEAST_BLOCK_MEMBERS = 8
 
 
 def spanning_links(labels: np.ndarray, matches: PairTest) -> Iterator[tuple[int, int]]:
@@ -63,48 +68,88 @@ def _link_tiles(make_test: TestMaker, batches: tasks.Batches) -> tasks.Batches:
         yield pa.record_batch(list(zip(*some)), ["node", "other"])
 
 
-def _links(members: DataFrame, tiles: Column, make_test: TestMaker) -> DataFrame:
-    placed = members.select("group", F.explode(tiles).alias("tile"), "label", "payload")
-    dealt = placed.repartition(shuffle_partitions(members.sparkSession), *_TILE)
-    in_order = dealt.sortWithinPartitions(*_TILE, "label")
-    return tasks.map_batches(in_order, partial(_link_tiles, make_test), "node long, other long")
-
-
-def _links_outside_core(members: DataFrame, block_weight: int, make_test: TestMaker) -> DataFrame:
+def cores_of(members: DataFrame) -> Lookup:
+    """Each group that has several labels: its ``core``, and the ``total`` and ``rest`` weights."""
     per_label = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    layouts = per_label.groupBy("group").agg(
+    cores = per_label.groupBy("group").agg(
         F.expr("max_by(label, struct(weight, label)) AS core"),
-        F.expr(f"ceil(max(weight) / {block_weight}) AS n_core"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {block_weight}) AS n_rest"),
         F.expr("sum(weight) AS total"),
+        F.expr("sum(weight) - max(weight) AS rest"),
     )
-    block = F.expr("if(label = core, n_rest + pmod(hash(node), n_core), pmod(hash(node), n_rest))")
-    blocks = Lookup.of(layouts.where("n_rest > 0"), ["group"], "total").attach(members)
-    partners = F.expr("array_remove(sequence(0, n_rest - 1 + if(label = core, 0, n_core)), block)")
-    tiles = F.transform(
-        partners, lambda partner: F.least("block", partner) * 2**32 + F.greatest("block", partner)
-    )
-    return _links(blocks.withColumn("block", block), tiles, make_test)
-
-
-def connect_within_groups(members: DataFrame, block_weight: int, make_test: TestMaker) -> DataFrame:
-    """The ``component`` of each ``node`` that matches another with which it shares a group.
-
-    ``members`` has a row per ``group`` and ``node``, with the ``payload`` that the test needs, its
-    ``weight``, and the ``group_weight``. A tile holds about two blocks of ``block_weight``.
-    """
-    members = materialize(members).withColumn("label", F.col("node"))
-    n_blocks = F.ceil(F.col("group_weight") / block_weight)
-    block = F.pmod(F.hash("node"), n_blocks)
-    with_first = F.when(block > 0, F.array(block)).otherwise(
-        F.sequence(F.lit(1), F.greatest(n_blocks - 1, F.lit(1)))
-    )
-    components = connected_components(_links(members, with_first, make_test))
-    unsettled = members.where(F.col("group_weight") > 2 * block_weight)
-    if unsettled.isEmpty():
-        return components
-    components = checkpoint(components)
-    labelled = unsettled.join(shuffled(components), "node", "left")
-    labelled = labelled.withColumn("label", F.coalesce("component", "node"))
-    more = _links_outside_core(labelled, block_weight, make_test)
-    return connected_components(more.union(components.where("node != component")))
+    return Lookup.of(cores.where("rest > 0"), ["group"], "total")
+
+
+def link_untested(members: DataFrame, cores: Lookup) -> DataFrame:
+    """Links that connect each of some groups as a whole."""
+    return cores.attach(members.select("group", "label")).selectExpr("label node", "core other")
+
+
+@dataclass(frozen=True)
+class Linker:
+    """A test on pairs, run in tiles that hold about two blocks of ``block_weight`` at most."""
+
+    make_test: TestMaker
+    block_weight: int
+
+    def connect(
+        self, members: DataFrame, link_loose: Callable[[DataFrame, Lookup], DataFrame]
+    ) -> DataFrame:
+        """The ``component`` of each ``node`` that matches another with which it shares a group.
+
+        ``members`` has a row per ``group`` and ``node``, with the ``payload`` that the test needs,
+        its ``weight``, and the ``group_weight`` and ``group_size``. ``link_loose`` takes the place
+        of ``link_rest`` for the loose groups.
+        """
+        members = materialize(members).withColumn("label", F.col("node"))
+        n_full = F.col("group_weight") / self.block_weight
+        n_filled = F.col("group_size") / _LEAST_BLOCK_MEMBERS
+        n_blocks = F.ceil(F.greatest(n_full, F.least(n_full * _SMALL_BLOCKS_PER_FULL, n_filled)))
+        block = F.pmod(F.hash("node"), n_blocks)
+        with_first = F.when(block > 0, F.array(block)).otherwise(
+            F.sequence(F.lit(1), F.greatest(n_blocks - 1, F.lit(1)))
+        )
+        components = connected_components(self._links(members, with_first))
+        unsettled = members.where(n_blocks > 2)
+        if unsettled.isEmpty():
+            return components
+
+        components = checkpoint(components)
+        labelled = unsettled.join(shuffled(components), "node", "left").selectExpr(
+            "group", "node", "coalesce(component, node) AS label", "weight", "payload"
+        )
+        cores, is_loose = cores_of(labelled), F.col("rest") > self.block_weight
+        links = components.where("node != component").toDF("node", "other")
+        for (loose,) in cores.table.select(is_loose).distinct().collect():
+            link = link_loose if loose else self.link_rest
+            links = links.union(link(labelled, cores.where(is_loose == loose)))
+        return connected_components(links) if cores.total else components
+
+    def link_rest(self, members: DataFrame, cores: Lookup) -> DataFrame:
+        """Links between the labels of matching members, in the groups of ``cores_of`` them.
+
+        Blocks are full, or as much smaller as it takes to give every task a tile.
+        """
+        work = cores.table.agg(F.expr("sum(double(rest) * total)")).first()[0] or 0
+        even = math.sqrt(work / shuffle_partitions(members.sparkSession))
+        size = min(max(even, self.block_weight / _SMALL_BLOCKS_PER_FULL), self.block_weight)
+        n_rest, n_core = (F.ceil(F.expr(weight) / size) for weight in ("rest", "total - rest"))
+        in_core, place = F.expr("label = core"), F.hash("node")
+        block = F.when(in_core, n_rest + F.pmod(place, n_core)).otherwise(F.pmod(place, n_rest))
+        n_partners = F.when(in_core, n_rest).otherwise(n_rest + n_core)
+
+        def tile(partner: Column) -> Column:
+            low, high = F.least("block", partner), F.greatest("block", partner)
+            return low * (n_rest + n_core) - F.shiftright((low + 1) * (low + 2), 1) + high
+
+        partners = F.array_remove(F.sequence(F.lit(0), n_partners - 1), F.col("block"))
+        blocks = cores.attach(members).withColumn("block", block)
+        return self._links(blocks, F.transform(partners, tile))
+
+    def _links(self, members: DataFrame, tiles: Column) -> DataFrame:
+        """A group's tiles are numbered without gaps, and are dealt to the tasks in turn."""
+        n_tasks = shuffle_partitions(members.sparkSession)
+        placed = members.select("group", F.explode(tiles).alias("tile"), "label", "payload")
+        task = F.pmod(F.hash("group") + F.col("tile"), n_tasks).cast("int")
+        in_order = placed.repartitionById(n_tasks, task).sortWithinPartitions(*_TILE, "label")
+        step = partial(_link_tiles, self.make_test)
+        return tasks.map_batches(in_order, step, "node long, other long")

@@ -47,6 +47,10 @@ class Similarity:
         if (1 - self.threshold) ** self.n_samples > self.miss_rate:
             raise ValueError("Too few samples for this threshold and miss rate")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(str(self.threshold))
+
     @cached_property
     def banding(self) -> tuple[int, int]:
         """The number of bands and their width: the widest that the samples suffice for."""
@@ -112,6 +116,11 @@ class Similarity:
         sketches = np.packbits(flips & 1).view(np.uint64).reshape(len(samples), -1)
         return bands.view(np.int64), sketches
 
+    def unpack(self, payload: bytes) -> tuple[bytes, np.ndarray]:
+        """The two parts of an odd sketch that is followed by the bytes of its ``shingles``."""
+        n_bytes = self.sketch_bits // 8
+        return payload[:n_bytes], np.frombuffer(payload, np.uint64, offset=n_bytes)
+
     def estimate(self, n_odd_bits: int) -> float:
         """The similarity of two texts whose sketches differ in so many bits."""
         if 2 * n_odd_bits >= self.sketch_bits:
@@ -133,17 +142,24 @@ class SketchTest:
 
 
 class SetTest:
-    """Which of some texts reach the threshold, by their full shingle sets."""
+    """Which of some documents pass the sketch test and reach the threshold on their full sets."""
 
-    def __init__(self, similarity: Similarity, texts: Sequence[bytes]):
-        sets = [similarity.shingles(text) for text in texts]
+    def __init__(self, similarity: Similarity, payloads: Sequence[bytes]):
+        sketches, sets = zip(*map(similarity.unpack, payloads))
+        self._sketch_test = SketchTest(similarity, sketches)
         self._sizes = np.array([len(shingles) for shingles in sets])
         distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         self._sets = np.split(numbers, np.cumsum(self._sizes)[:-1])
         self._marks = np.zeros(len(distinct), bool)
-        self._threshold = Fraction(str(similarity.threshold))
+        self._threshold = similarity.exact_threshold
 
     def __call__(self, member: int, others: np.ndarray) -> np.ndarray:
+        close = self._sketch_test(member, others)
+        if close.any():
+            close[close] = self._reach_threshold(member, others[close])
+        return close
+
+    def _reach_threshold(self, member: int, others: np.ndarray) -> np.ndarray:
         self._marks[self._sets[member]] = True
         in_both = self._marks[np.concatenate([self._sets[other] for other in others.tolist()])]
         self._marks[self._sets[member]] = False

@@ -6,7 +6,9 @@
 3. Only the texts of nodes with a neighbour are fetched, once each. Within each neighbourhood the
    links are confirmed on the full shingle sets, and give the components.
 
-Steps 2 and 3 both run in tiles of bounded size and list no pairs; see ``group_links``.
+Steps 2 and 3 both run in tiles of bounded size and list no pairs; see ``group_links``. Neither
+compares all pairs of a crowd that shares a template: step 2 passes such a bucket on whole, and step
+3 divides it by an exact ``prefix_filter``.
 """
 
 from functools import partial
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cohortrisk.llm import corpus, tasks
-from cohortrisk.llm.group_links import connect_within_groups
+from cohortrisk.llm.group_links import Linker, link_untested
 from cohortrisk.llm.minhash import SetTest, Similarity, SketchTest
+from cohortrisk.llm.prefix_filter import link_by_prefixes
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled, spread
 from cohortrisk.workspace import materialize
@@ -29,6 +32,7 @@ BLOCK_DOCS = 2048
 # In a block of texts, so many shingles weigh as much as one more document.
 _SHINGLES_PER_DOC = 256
 _DOCS_AT_ONCE = 1024
+_MEMBER = ["group", "group_weight", "group_size", "node", "weight"]
 _SIGNED = (
     "doc_id long, id_order long, text_hash long,"
     " n_shingles long, digest binary, bands array<long>, sketch binary"
@@ -71,25 +75,35 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_docs: int) -
     distinct = shared.agg(F.min("group").alias("group")).drop("members")
     members = Lookup.of(distinct, ["group"], "group_weight").attach(bands)
     sketches = nodes.selectExpr("node", "sketch AS payload", "1 AS weight")
-    members = members.join(shuffled(sketches), "node")
-    return connect_within_groups(members, block_docs, partial(SketchTest, similarity))
+    members = members.join(shuffled(sketches), "node").selectExpr("*", "group_weight AS group_size")
+    return Linker(partial(SketchTest, similarity), block_docs).connect(members, link_untested)
+
+
+def _with_payloads(similarity: Similarity, batches: tasks.Batches) -> tasks.Batches:
+    for batch in batches:
+        described = zip(tasks.each_value(batch["sketch"]), tasks.each_value(batch["text"]))
+        payloads = [sketch + similarity.shingles(text).tobytes() for sketch, text in described]
+        yield batch.select(_MEMBER).append_column("payload", pa.array(payloads, pa.binary()))
 
 
 def _confirmed(
     neighbours: DataFrame, texts: DataFrame, similarity: Similarity, block_docs: int
 ) -> DataFrame:
     weight = f"n_shingles + {_SHINGLES_PER_DOC} AS weight"
-    wanted = neighbours.selectExpr("component AS group", "node", weight, "n_rows", *corpus.IDENTITY)
-    weights = wanted.groupBy("group").agg(F.sum("weight").alias("group_weight"))
-    wanted = Lookup.of(weights, ["group"], "group_weight").attach(wanted)
-    members = (
-        Lookup.of(wanted, corpus.IDENTITY, "n_rows")
-        .attach(texts)
-        .dropDuplicates(corpus.IDENTITY)
-        .selectExpr("group", "group_weight", "node", "weight", "text AS payload")
+    wanted = neighbours.selectExpr(
+        "component AS group", "node", weight, "sketch", "n_rows", *corpus.IDENTITY
+    )
+    groups = wanted.groupBy("group").agg(
+        F.sum("weight").alias("group_weight"), F.count("*").alias("group_size")
     )
-    block_weight = block_docs * _SHINGLES_PER_DOC
-    return connect_within_groups(members, block_weight, partial(SetTest, similarity))
+    wanted = Lookup.of(groups, ["group"], "group_size").attach(wanted)
+    wanted = Lookup.of(wanted, corpus.IDENTITY, "n_rows")
+    maybe_wanted, _ = corpus.split_by(texts, wanted.table, wanted.total)
+    fetched = wanted.attach(maybe_wanted).dropDuplicates(corpus.IDENTITY)
+    schema = ", ".join([*(f"{name} long" for name in _MEMBER), "payload binary"])
+    members = tasks.map_batches(fetched, partial(_with_payloads, similarity), schema)
+    linker = Linker(partial(SetTest, similarity), block_docs * _SHINGLES_PER_DOC)
+    return linker.connect(members, partial(link_by_prefixes, similarity, linker))
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:

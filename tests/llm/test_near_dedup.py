@@ -8,7 +8,7 @@ from collections.abc import Iterable
 import numpy as np
 import pytest
 
-from cohortrisk.llm import queries
+from cohortrisk.llm import near_dedup, queries
 from cohortrisk.llm.components import connected_components
 from cohortrisk.llm.group_links import spanning_links
 from cohortrisk.llm.minhash import Similarity
@@ -62,6 +62,44 @@ def test_components_are_exact_however_small_the_blocks(spark, as_if_large, block
     assert_same_rows(found, brute_force(texts))
 
 
+@pytest.mark.parametrize("n_own", [40, 90])
+def test_pages_of_one_template_are_compared_with_few_others(spark, monkeypatch, n_own):
+    draw, n_pages = random.Random(28), 3000
+    template = words(draw, 200)
+    pages = [template + words(draw, n_own) for _ in range(n_pages)]
+    copies = {n_pages + at: at for at in range(0, n_pages, 100)}
+    texts = dict(enumerate(pages)) | {at: edited(draw, pages[of], 3) for at, of in copies.items()}
+    n_compared = {name: spark.sparkContext.accumulator(0) for name in ("SketchTest", "SetTest")}
+
+    def counting(test: type, count):
+        class Counting(test):
+            def __call__(self, member: int, others: np.ndarray) -> np.ndarray:
+                count.add(len(others))
+                return super().__call__(member, others)
+
+        return Counting
+
+    for name, count in n_compared.items():
+        monkeypatch.setattr(near_dedup, name, counting(getattr(near_dedup, name), count))
+    docs = documents(spark, [(at, " ".join(text)) for at, text in texts.items()])
+    found = find_near_duplicates(docs, PAIRS, block_docs=200).where("NOT kept")
+    assert dict(found.select("doc_id", "component_id").collect()) == copies
+    # Comparing all pairs would take 1,500 tests per page, and that in every band that they share.
+    assert n_compared["SetTest"].value < 30 * n_pages
+    assert n_compared["SketchTest"].value < 30 * n_pages * PAIRS.banding[0]
+
+
+def test_the_prefix_filter_keeps_links_that_rest_on_the_template_alone(spark, as_if_large):
+    draw = random.Random(29)
+    template = words(draw, 101)
+    sizes = [3, *range(14, 60), *draw.choices(range(23, 60), k=150)]
+    pages = [template + [f"{at}.{n}" for n in range(size)] for at, size in enumerate(sizes)]
+    pages += [edited(draw, page, draw.randrange(5, 12)) for page in pages[20:80]]
+    texts = dict(enumerate(map(" ".join, pages)))
+    found = find_near_duplicates(documents(spark, texts.items()), PAIRS, block_docs=8)
+    assert_same_rows(found, brute_force(texts))
+
+
 def test_odd_rows_and_the_threshold_itself(spark):
     long = words(random.Random(7), 150_000)
     n_long = len(set(itertools.pairwise(long)))
