@@ -2,12 +2,12 @@
 
 Every span of a few sentences is hashed, and the hashes of the whole corpus meet in one shuffle.
 The first occurrence of a span stays, and the sentences under any later one are removed. Texts
-take no part in that shuffle; they are joined once, to the cuts that they need.
+take no part in that shuffle; only those that may have cuts are shuffled, once, to meet them.
 
 A span may occur in most documents. Each batch therefore settles its own later occurrences, which
 are then fused and scattered, and enters only its first one into the contest for that hash.
 
-Text without stops, such as a transcript, is divided at places that its words alone decide.
+On request, text without stops, such as a transcript, is divided where its words alone decide.
 (Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document Fingerprinting".)
 """
 
@@ -25,8 +25,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from cohortrisk.llm import corpus, tasks
 from cohortrisk.operators.skew import shuffled, spread
-
-MAX_SENTENCE_WORDS = 48
+from cohortrisk.workspace import checkpoint_counted
 
 # A sentence ends after a stop with white space behind it, a full-width stop or a line break.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[.!?…])["'”’»)\]]*\s+|(?<![.!?…])\s*)""")
@@ -41,10 +40,10 @@ _EDIT_TYPE = pa.struct(
 _EDIT = "text string, n_removed_sentences long, removed_spans array<struct<start: int, end: int>>"
 
 
-def _phrase_bounds(text: str, start: int, end: int) -> list[int]:
+def _phrase_bounds(text: str, start: int, end: int, max_words: int) -> list[int]:
     """Where to divide a sentence if it runs on: at the gap of least hash in every few gaps."""
     words = text[start:end].split()
-    if len(words) <= MAX_SENTENCE_WORDS:
+    if len(words) <= max(max_words, _MAX_PHRASE_WORDS):
         return []
     around_gaps = (" ".join(pair).encode() for pair in pairwise(words))
     hashes = np.fromiter(map(xxh3_64_intdigest, around_gaps), np.uint64)
@@ -53,35 +52,39 @@ def _phrase_bounds(text: str, start: int, end: int) -> list[int]:
     return gaps[np.unique(np.arange(len(least)) + least)].tolist()
 
 
-def sentence_bounds(text: str) -> list[int]:
+def sentence_bounds(text: str, max_words: int | None = None) -> list[int]:
     """The positions between a text's sentences. White space belongs to the sentence before it.
 
-    More than ``MAX_SENTENCE_WORDS`` without a stop are divided into short phrases, which count as
-    sentences. Away from its ends, a passage gets the same phrases wherever it stands.
+    A sentence of more than ``max_words`` is divided into short phrases, which count as sentences.
+    Away from its ends, a passage gets the same phrases wherever it stands.
     """
     first = len(text) - len(text.lstrip())
     stops = [first, *(match.end() for match in _SENTENCE_END.finditer(text, first))]
     if stops[-1] < len(text):
         stops.append(len(text))
-    long = ((start, end) for start, end in pairwise(stops) if end - start > 2 * MAX_SENTENCE_WORDS)
-    return sorted(chain(stops, *(_phrase_bounds(text, start, end) for start, end in long)))
+    if max_words is None:
+        return stops
+    long = ((start, end) for start, end in pairwise(stops) if end - start > 2 * max_words)
+    return sorted(chain(stops, *(_phrase_bounds(text, *place, max_words) for place in long)))
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are spans. Lengths count UTF-8 bytes, with single spaces.
+    """Which runs of sentences are spans: by default every run of ``n_sentences``, however long.
 
-    A span has ``n_sentences``. It takes in more while it is shorter than ``min_bytes``, so that
-    stock phrases such as "Yes. No. Maybe." are left alone. It needs fewer once it has
-    ``enough_bytes``, so that a passage of one or two long sentences is caught as well.
+    Three refinements are off unless asked for. With ``min_bytes`` a span takes in more sentences
+    while it is shorter, which spares stock phrases such as "Yes. No. Maybe." With ``enough_bytes``
+    it needs fewer once it is that long, which catches a passage of one or two long sentences. Both
+    count UTF-8 bytes, with single spaces. For ``max_sentence_words`` see ``sentence_bounds``.
     """
 
     n_sentences: int = 3
-    min_bytes: int = 120
-    enough_bytes: int = 180
+    min_bytes: int = 0
+    enough_bytes: int | None = None
+    max_sentence_words: int | None = None
 
     def __post_init__(self) -> None:
-        if min(self.n_sentences, self.min_bytes, self.enough_bytes) < 1:
+        if self.n_sentences < 1 or (self.enough_bytes is not None and self.enough_bytes < 1):
             raise ValueError("The sizes of a span must be positive")
 
     def _shortest_ends(self, lengths: np.ndarray) -> np.ndarray:
@@ -89,6 +92,8 @@ class SpanRule:
         before = np.append(0, np.cumsum(lengths))
         by_count = np.arange(len(lengths)) + self.n_sentences
         usual = np.maximum(by_count, np.searchsorted(before, before[:-1] + self.min_bytes))
+        if self.enough_bytes is None:
+            return usual
         return np.minimum(usual, np.searchsorted(before, before[:-1] + self.enough_bytes))
 
     def spans(self, lengths: np.ndarray) -> list[tuple[int, int]]:
@@ -103,8 +108,13 @@ class SpanRule:
         return sorted(spans.union((n - end, n - first) for first, end in backwards if end <= n))
 
 
+# For web text, where the plain rule misses about a tenth of the repeated passages of over fifty
+# words, and cuts a run of short stock sentences out of about a tenth of the clean documents.
+WEB_TEXT = SpanRule(n_sentences=3, min_bytes=120, enough_bytes=180, max_sentence_words=48)
+
+
 def _hash_spans(rule: SpanRule, text: str) -> tuple[np.ndarray, bytes]:
-    bounds = sentence_bounds(text)
+    bounds = sentence_bounds(text, rule.max_sentence_words)
     sentences = [" ".join(text[a:b].split()).encode() for a, b in zip(bounds, bounds[1:])]
     spans = rule.spans(np.fromiter(map(len, sentences), np.int64, len(sentences)))
     hashes = b"".join(map(xxh3_128_digest, sentences))
@@ -143,7 +153,8 @@ def _span_rows(rule: SpanRule, batches: tasks.Batches) -> tasks.Batches:
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """What spans that occur earlier too cover: by document, ``first`` sentence and ``size``."""
-    texts = spread(corpus.texts(docs, *corpus.identity()))
+    # What a batch settles depends on its rows, so a retried task has to get them in the same order.
+    texts = spread(corpus.texts(docs, *corpus.identity())).sortWithinPartitions(corpus.IDENTITY)
     spans = tasks.map_batches(texts, partial(_span_rows, rule), _SPANS)
     place = [*corpus.IDENTITY, "first"]
     contest = Window.partitionBy("high", "low", F.when(F.col("later"), F.hash(*place)))
@@ -151,8 +162,8 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     return ranked.where("later OR rank > 1").select(*place, "size")
 
 
-def _edit(text: str, firsts: np.ndarray, sizes: np.ndarray) -> tuple:
-    bounds = np.array(sentence_bounds(text))
+def _edit(rule: SpanRule, text: str, firsts: np.ndarray, sizes: np.ndarray) -> tuple:
+    bounds = np.array(sentence_bounds(text, rule.max_sentence_words))
     depth = np.bincount(firsts, None, len(bounds)) - np.bincount(firsts + sizes, None, len(bounds))
     covered = np.cumsum(depth) > 0
     edges = bounds[np.diff(covered, prepend=False)].tolist()
@@ -165,25 +176,26 @@ def _edit(text: str, firsts: np.ndarray, sizes: np.ndarray) -> tuple:
     return "".join(parts), int(covered.sum()), cuts
 
 
-def _edits(texts: pa.Array, firsts: pa.Array, sizes: pa.Array) -> pa.Array:
-    edits = (
-        _edit(text.decode(errors="replace"), first.values.to_numpy(), size.values.to_numpy())
-        if first.is_valid
-        else None
-        for text, first, size in zip(tasks.each_value(texts), firsts, sizes)
-    )
-    return pa.array(edits, _EDIT_TYPE)
-
-
 def _with_edits(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """Each ``row`` with its ``edit``, which is null if the text stays as it is."""
-    cuts = repeated_spans(docs, rule).groupBy(*corpus.IDENTITY)
-    cuts = cuts.agg(F.expr("collect_set(struct(first, size)) AS cuts"))
+
+    @F.arrow_udf(_EDIT)
+    def edits(texts: pa.Array, firsts: pa.Array, sizes: pa.Array) -> pa.Array:
+        decoded = (text.decode(errors="replace") for text in tasks.each_value(texts))
+        found = (
+            _edit(rule, text, first.values.to_numpy(), size.values.to_numpy()) if text else None
+            for text, first, size in zip(decoded, firsts, sizes)
+        )
+        return pa.array(found, _EDIT_TYPE)
+
+    spans = repeated_spans(docs, rule).groupBy(*corpus.IDENTITY)
+    cuts, n_cut = checkpoint_counted(spans.agg(F.expr("collect_set(struct(first, size)) AS cuts")))
+    doubtful, safe = corpus.split_by(corpus.boxed(docs), cuts, n_cut)
     text = F.when(F.isnotnull("cuts"), F.col("row.text"))
     # Declared so that Spark does not evaluate it a second time for a filter.
-    edits = F.arrow_udf(_edits, _EDIT).asNondeterministic()
-    edit = edits(text, "cuts.first", "cuts.size").alias("edit")
-    return corpus.boxed(docs).join(shuffled(cuts), corpus.IDENTITY, "left").select("row", edit)
+    edit = edits.asNondeterministic()(text, "cuts.first", "cuts.size").alias("edit")
+    edited = doubtful.join(shuffled(cuts), corpus.IDENTITY, "left").select("row", edit)
+    return edited.unionByName(safe.select("row"), allowMissingColumns=True)
 
 
 def find_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

@@ -1,11 +1,14 @@
 """Repeated passages against worked examples and brute force."""
 
 import random
+import re
 from itertools import pairwise
 
+import pytest
+
 from cohortrisk.llm import queries
 from cohortrisk.llm.substring_dedup import (
-    MAX_SENTENCE_WORDS,
+    WEB_TEXT,
     SpanRule,
     find_repeated_passages,
     remove_repeated_passages,
@@ -17,7 +20,7 @@ from tests.support import assert_same_rows, physical_plan
 
 
 def sentences(text: str) -> list[str]:
-    bounds = sentence_bounds(text)
+    bounds = sentence_bounds(text, WEB_TEXT.max_sentence_words)
     return [text[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
@@ -25,13 +28,13 @@ def brute_force(texts: dict[int, str], rule: SpanRule) -> list[tuple]:
     """Tries every run of sentences that is long enough, and not just the shortest ones."""
     seen, rows = set(), []
     for at, text in sorted(texts.items()):
-        own, removed = sentences(text), set()
+        own, removed = re.findall(r"[^.]+\. ", text), set()
         for first in range(len(own)):
             for end in range(first + 1, len(own) + 1):
                 run = tuple(sentence.strip() for sentence in own[first:end])
                 n_bytes = sum(map(len, run))
                 usual = len(run) >= rule.n_sentences and n_bytes >= rule.min_bytes
-                if (usual or n_bytes >= rule.enough_bytes) and run in seen:
+                if (usual or n_bytes >= (rule.enough_bytes or len(text) + 1)) and run in seen:
                     removed.update(range(first, end))
                 seen.add(run)
         rows.append((at, "".join(s for n, s in enumerate(own) if n not in removed), len(removed)))
@@ -45,7 +48,7 @@ def test_sentences_end_at_stops_and_line_breaks():
 
 
 def test_only_sentences_that_run_on_are_divided():
-    run_on = words(random.Random(20), MAX_SENTENCE_WORDS + 1)
+    run_on = words(random.Random(20), WEB_TEXT.max_sentence_words + 1)
     assert len(sentences(" ".join(run_on[1:]))) == 1
     phrases = [phrase.split() for phrase in sentences(" ".join(run_on))]
     assert sum(phrases, []) == run_on and max(map(len, phrases)) <= 8
@@ -59,7 +62,7 @@ def test_a_passage_without_stops_is_found_wherever_it_stands(spark):
         (" ".join(words(draw, draw.randrange(70))), passage, " ".join(words(draw, at % 30)))
         for at, passage in enumerate(passages * 3)
     ]
-    found = find_repeated_passages(documents(spark, enumerate(map(" ".join, parts))))
+    found = find_repeated_passages(documents(spark, enumerate(map(" ".join, parts))), WEB_TEXT)
     for at, text, _, cuts in found.collect():
         before, passage, after = parts[at]
         assert text.startswith(before) and text.endswith(after)
@@ -69,25 +72,40 @@ def test_a_passage_without_stops_is_found_wherever_it_stands(spark):
 
 def test_an_endless_refrain_is_one_cut(spark):
     docs = documents(spark, [(1, "la " * 50_000)])
-    assert repeated_spans(docs).count() == 1
+    assert repeated_spans(docs, WEB_TEXT).count() == 1
     # The first word stays, and so does the last phrase, which alone has eight.
-    assert find_repeated_passages(docs).first().text == "la " * 9
+    assert find_repeated_passages(docs, WEB_TEXT).first().text == "la " * 9
 
 
-def test_the_result_equals_brute_force_when_most_documents_share_passages(spark, as_if_large):
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(3, 30, 60), WEB_TEXT])
+def test_the_result_equals_brute_force_when_most_documents_share_passages(spark, as_if_large, rule):
     draw = random.Random(10)
-    stock = [" ".join(words(draw, draw.choice([1, 1, 2, 4, 12]))) + ". " for _ in range(400)]
+    stock = [" ".join(words(draw, draw.choice([1, 1, 2, 4, 12, 30]))) + ". " for _ in range(400)]
 
     def passage() -> str:
         start = draw.choice([0, draw.randrange(400)])
         return "".join(stock[start : start + draw.randrange(1, 7)])
 
     texts = {at: "".join(passage() for _ in range(4)) for at in draw.sample(range(999), 90)}
-    rule = SpanRule(3, 30, 60)
     found = find_repeated_passages(documents(spark, texts.items()), rule)
     assert_same_rows(found.drop("removed_spans"), brute_force(texts, rule))
 
 
+def test_the_plain_rule_is_the_same_at_every_length(spark):
+    long = [" ".join(words(random.Random(n), n)) + "." for n in (48, 49, 300)]
+    texts = ["A. B. C.", "Z. A. B. C.", " ".join(long), " ".join(long[1:]), " ".join(["Y.", *long])]
+    found = find_repeated_passages(documents(spark, enumerate(texts))).select("doc_id", "text")
+    assert_same_rows(found, enumerate([texts[0], "Z. ", *texts[2:4], "Y. "]))
+
+
+def test_the_spans_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    n_tasks = spark.sparkContext.defaultParallelism
+    docs = spark.range(0, 5 * n_tasks, 1, n_tasks).selectExpr("id doc_id", "'A. B. C. D. E.' text")
+    backwards = docs.sortWithinPartitions(docs.doc_id.desc()).checkpoint()
+    assert_same_rows(repeated_spans(backwards), repeated_spans(docs))
+
+
 def test_odd_rows_have_their_stated_results(spark):
     draw = random.Random(11)
     passage, refrain, twice, long = (prose(draw, n) for n in (7, 4, 5, 20_000))
@@ -109,12 +127,12 @@ def test_odd_rows_have_their_stated_results(spark):
         ((11, f"{long} {passage} End."), f"{long} End."),
     ]
     docs = with_clashes(documents(spark, [row for row, _ in worked]))
-    found = find_repeated_passages(docs).collect()
+    found = find_repeated_passages(docs, WEB_TEXT).collect()
     assert_same_rows([row[:2] for row in found], [(row[0], text) for row, text in worked])
     [cut] = (row for row in found if row.text == "Before é. After.")
     assert (cut.n_removed_sentences, cut.removed_spans) == (7, [(10, 11 + len(passage))])
     remaining = [(row[0], text, *CLASHING_NAMES) for row, text in worked if row[0] != 4]
-    assert_same_rows(remove_repeated_passages(docs), remaining)
+    assert_same_rows(remove_repeated_passages(docs, WEB_TEXT), remaining)
 
 
 def test_the_filter_edits_each_text_once(odd_docs):
@@ -136,9 +154,10 @@ def test_the_query_empties_later_copies_and_cuts_only_what_recurs(spark, small_d
         assert not (original in seen and len(original) > 300 and row.text)
         seen.add(original)
         for start, end in row.removed_spans:
-            for a, b in pairwise(at for at in sentence_bounds(original) if start <= at <= end):
+            bounds = sentence_bounds(original, WEB_TEXT.max_sentence_words)
+            for a, b in pairwise(at for at in bounds if start <= at <= end):
                 assert everything.count(" ".join(original[a:b].split())) > 1
             place = len(" ".join(f"{earlier} {original[:start]}".split()).encode())
-            opening = " ".join(original[start:end].split()).encode()[: SpanRule().min_bytes]
+            opening = " ".join(original[start:end].split()).encode()[: WEB_TEXT.min_bytes]
             assert 0 <= everything.encode().find(opening) < place
         earlier += f" {original}"
