@@ -1,8 +1,9 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard.
 
-Vectors are dealt into shards of bounded size by a hash of their id, so a common vector overloads
-none. The queries stream past every shard's tree in blocks, and each task passes on at most ``k``
-neighbours per query. Neither the index nor the queries are broadcast or collected.
+Shards are cut by the top levels of one more such tree (``shard_router``), so near vectors share
+one. A query searches its home region first, and then travels only to the regions that its k-th
+distance there leaves in question. Each task passes on at most ``k`` neighbours per query. Neither
+the index nor the queries are broadcast or collected; only the router is, and it has a fixed bound.
 
 Tables of vectors have a ``vec_id`` and an ``embedding``. Rows take no part if the id is null, or
 if the vector is null, empty, zero, or has a null or non-finite component. Rows that share an id
@@ -10,28 +11,38 @@ count once, with the vector that sorts first. Only vectors of one length are com
 columns are ignored, and an empty table gives an empty result.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrisk.llm import tasks
+from cohortrisk.llm.shard_router import Router
 from cohortrisk.llm.vantage_tree import Search, VantageTree
 from cohortrisk.operators.keyed import top_per_key
+from cohortrisk.operators.skew import shuffled
 from cohortrisk.sources.tables import require_columns
-from cohortrisk.workspace import checkpoint
+from cohortrisk.workspace import checkpoint, checkpoint_counted
 
 RELAXATION = 1.5
-SHARD_ROWS = 16_384
-MIN_SHARDS = 4
+SHARD_ROWS = 65_536
+# The router has from 4 to 1,024 regions, and is fitted on so many vectors for each.
+ROUTER_DEPTHS = (2, 10)
+SAMPLE_PER_REGION = 64
 
 _BLOCK_QUERIES = 512
-_TREES = "shard int, n_dimensions int, ids array<long>, vectors array<double>, shells array<double>"
+_TREE = ["shard", "n_dimensions"]
+_TREES = "shard int, n_dimensions int, ids array<long>, vector array<double>, shells array<double>"
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -46,50 +57,89 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _routed(rows: DataFrame, router: Broadcast) -> DataFrame:
+    """Add each vector's own ``region``, and its distances on the ``way`` there."""
+
+    def route(batches: tasks.Batches) -> tasks.Batches:
+        for batch in batches:
+            regions, ways = router.value.route(batch["vec_id"].to_numpy(), batch["vector"])
+            yield batch.append_column("region", regions).append_column("way", pa.array(list(ways)))
+
+    return tasks.map_batches(rows, route, f"{rows.schema.toDDL()}, region int, way array<double>")
+
+
 def _build_tree(rows: pa.Table) -> pa.Table:
     vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     tree = VantageTree.build(rows["vec_id"].to_numpy(), vectors)
-    arrays = {name: [values.ravel()] for name, values in vars(tree).items()}
-    return pa.table({name: rows[name][:1] for name in ("shard", "n_dimensions")} | arrays)
+    arrays = {"ids": tree.ids, "vector": tree.vectors.ravel(), "shells": tree.shells.ravel()}
+    key = {name: rows[name][:1] for name in _TREE}
+    return pa.table(key | {name: [values] for name, values in arrays.items()})
 
 
 def _search(k: int, relaxation: float, batches: tasks.Batches) -> tasks.Batches:
-    """Search rows in which each tree is followed by the blocks of queries meant for it."""
-    tree = tree_key = None
-    for batch in batches:
-        for row in zip(*batch.columns):
-            key, (ids, vectors, shells) = (row[0].as_py(), row[1].as_py()), row[2:]
-            ids = ids.values.to_numpy()
-            vectors = vectors.values.to_numpy().reshape(len(ids), -1)
-            if shells.is_valid:
-                tree = VantageTree(ids, vectors, shells.values.to_numpy().reshape(-1, 2))
-                tree_key = key
-            elif key == tree_key:
-                search = Search(tree, ids, vectors, k, relaxation)
-                found = np.isfinite(search.distances)
-                columns = {
-                    "query_id": np.repeat(ids, found.sum(axis=1)),
-                    "vec_id": search.neighbours[found],
-                    "score": search.distances[found],
-                }
-                yield pa.record_batch(columns)
-
-
-@dataclass(frozen=True)
+    """Search rows in which each tree is followed by the queries meant for it."""
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            keys = zip(*(batch[name].to_pylist() for name in _TREE))
+            fields = ("ids", "shells", "vector", "vec_id", "limit")
+            yield from zip(keys, *(batch[name] for name in fields))
+
+    for _, own in itertools.groupby(rows(), itemgetter(0)):
+        _, *arrays, _, _ = next(own)
+        if not arrays[0].is_valid:
+            continue
+        ids, shells, vectors = (array.values.to_numpy() for array in arrays)
+        tree = VantageTree(ids, vectors.reshape(len(ids), -1), shells.reshape(-1, 2))
+        for block in itertools.batched(own, _BLOCK_QUERIES):
+            values = ((v.values.to_numpy(), at.as_py(), far.as_py()) for *_, v, at, far in block)
+            queries, query_ids, limits = map(np.array, zip(*values))
+            search = Search(tree, query_ids, queries, k, relaxation, limits)
+            found = np.isfinite(search.distances)
+            columns = {
+                "query_id": np.repeat(query_ids, found.sum(axis=1)),
+                "vec_id": search.neighbours[found],
+                "score": search.distances[found],
+            }
+            yield pa.record_batch(columns)
+
+
+def _shard_range(firsts: np.ndarray) -> tuple[Column, Column]:
+    """The first shard of a row's ``region``, and the first of the next."""
+    return F.lit(firsts)[F.col("region")], F.lit(firsts)[F.col("region") + 1]
+
+
+@dataclass(frozen=True, eq=False)
 class VantageIndex:
-    """Every usable vector of a table, as one row with a tree per shard and length of vector."""
+    """Every usable vector of a table, as one row of ``trees`` per shard and length of vector.
+
+    A region that is too large for one shard has several, from its entry of ``first_shards`` on.
+    """
 
     trees: DataFrame
-    n_shards: int
+    router: Broadcast
+    shells: np.ndarray
+    first_shards: np.ndarray
 
     @classmethod
     def build(cls, vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> Self:
         """Index all rows, in shards of about ``shard_rows`` or fewer."""
-        tasks.prepare_workers(vectors.sparkSession)
-        n_shards = max(MIN_SHARDS, math.ceil(vectors.count() / shard_rows))
-        shard = F.pmod(F.xxhash64("vec_id"), n_shards).cast("int")
-        shards = _usable(vectors).withColumn("shard", shard).groupBy("shard", "n_dimensions")
-        return cls(checkpoint(shards.applyInArrow(_build_tree, _TREES)), n_shards)
+        rows, n_rows = checkpoint_counted(_usable(vectors))
+        depth = int(np.clip(math.ceil(math.log2(max(n_rows, 1) / shard_rows)), *ROUTER_DEPTHS))
+        sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_PER_REGION << depth).toArrow()
+        fitted = Router.fit(sample["vec_id"].to_numpy(), sample["vector"].combine_chunks(), depth)
+        router = vectors.sparkSession.sparkContext.broadcast(fitted)
+        routed = _routed(rows, router)
+
+        shells, n_shards = np.zeros((2**depth, depth, 2)), np.zeros(2**depth + 1, np.int32)
+        extremes = (F.expr(f"array(min(way[{at}]), max(way[{at}]))") for at in range(depth))
+        for region, size, *own in routed.groupBy("region").agg(F.count("*"), *extremes).collect():
+            shells[region], n_shards[region + 1] = own, math.ceil(size / shard_rows)
+        first_shards = n_shards.cumsum(dtype=np.int32)
+        first, end = _shard_range(first_shards)
+        placed = routed.withColumn("shard", first + F.pmod(F.hash("vec_id"), end - first))
+        trees = placed.drop("way").groupBy(_TREE).applyInArrow(_build_tree, _TREES)
+        return cls(checkpoint(trees), router, shells, first_shards)
 
     def search(self, queries: DataFrame, k: int, relaxation: float = RELAXATION) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
@@ -101,21 +151,43 @@ class VantageIndex:
         """
         if k < 1 or relaxation < 1:
             raise ValueError("k and relaxation must be at least 1")
-        n_blocks = max(1, math.ceil(queries.count() / _BLOCK_QUERIES))
-        blocks = (
-            _usable(queries)
-            .groupBy("n_dimensions", F.pmod(F.xxhash64("vec_id"), n_blocks))
-            .agg(F.expr("collect_list(struct(vec_id, vector)) AS block"))
-            .selectExpr("n_dimensions", "block.vec_id AS ids", "flatten(block.vector) AS vectors")
-            .withColumn("shard", F.expr(f"explode(sequence(0, {self.n_shards - 1}))"))
-        )
+
+        def nearest(found: DataFrame) -> DataFrame:
+            return top_per_key(found, ["query_id"], ["score", "vec_id"], k, "rank")
+
+        asked = checkpoint(_routed(_usable(queries), self.router).drop("way"))
+        unlimited = asked.withColumn("limit", F.lit(math.inf))
+        at_home = checkpoint(nearest(self.visit(unlimited, k, relaxation)))
+        limits = at_home.where(F.col("rank") == k).selectExpr("query_id vec_id", "score AS limit")
+        limited = asked.join(shuffled(limits), "vec_id", "left").fillna({"limit": math.inf})
+        abroad = self.visit(self._further_regions(limited, relaxation), k, relaxation)
+        found = nearest(at_home.drop("rank").union(abroad))
+        return found.select("query_id", "rank", "vec_id", "score")
+
+    def visit(self, queries: DataFrame, k: int, relaxation: float) -> DataFrame:
+        """What queries find, within their ``limit``, in each shard of their ``region``."""
+        first, end = _shard_range(self.first_shards)
+        shards = F.when(first < end, F.sequence(first, end - 1))
+        visits = queries.withColumn("shard", F.explode(shards))
         meetings = (
-            self.trees.unionByName(blocks, allowMissingColumns=True)
-            .repartitionById(self.n_shards, "shard")
-            .sortWithinPartitions("shard", "n_dimensions", F.isnull("shells"))
-        )
-        found = tasks.map_batches(
-            meetings, partial(_search, k, relaxation), "query_id long, vec_id long, score double"
+            self.trees.unionByName(visits, allowMissingColumns=True)
+            .repartitionById(max(1, int(self.first_shards[-1])), "shard")
+            .sortWithinPartitions(*_TREE, F.isnull("shells"))
         )
-        nearest = top_per_key(found, ["query_id"], ["score", "vec_id"], k, "rank")
-        return nearest.select("query_id", "rank", "vec_id", "score")
+        return tasks.map_batches(meetings, partial(_search, k, relaxation), _FOUND)
+
+    def _further_regions(self, queries: DataFrame, relaxation: float) -> DataFrame:
+        """Each query once per ``region``, other than its own, that its ``limit`` may reach."""
+        router, shells = self.router, self.shells
+
+        def reached(batches: tasks.Batches) -> tasks.Batches:
+            for batch in batches:
+                for block in pa.table(batch).to_batches(_BLOCK_QUERIES):
+                    bounds = router.value.bounds(block["vector"], shells)
+                    hopeful = bounds * relaxation <= block["limit"].to_numpy()[:, None]
+                    hopeful[np.arange(len(block)), block["region"]] = False
+                    rows, regions = np.nonzero(hopeful)
+                    at = block.schema.get_field_index("region")
+                    yield block.take(rows).set_column(at, "region", pa.array(regions, pa.int32()))
+
+        return tasks.map_batches(queries, reached, queries.schema.toDDL())

@@ -16,10 +16,15 @@ LEAF_SIZE = 64
 _ROUNDING = 1e-9
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(left - right).sum(axis=1))
 
 
+def least_distances(away: np.ndarray, least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
+    """How near a query so far ``away`` from a vantage point can come to a shell around it."""
+    return np.maximum(least - away, away - greatest) - _ROUNDING * np.maximum(away, greatest)
+
+
 def _children(start: int, end: int) -> tuple[tuple[int, int], tuple[int, int]]:
     middle = (start + 1 + end) // 2
     return (start + 1, middle), (middle, end)
@@ -48,11 +53,11 @@ class VantageTree:
             # The last vector is the farthest from the parent, and outlying points split best.
             order[[start, end - 1]] = order[[end - 1, start]]
             others = order[start + 1 : end]
-            distances = _distances(vectors[others], vectors[order[start]])
-            others[:] = others[np.argsort(distances, kind="stable")]
-            distances.sort()
+            away = distances(vectors[others], vectors[order[start]])
+            others[:] = others[np.argsort(away, kind="stable")]
+            away.sort()
             for first, stop in _children(start, end):
-                shells[first] = distances[[first - start - 1, stop - start - 2]]
+                shells[first] = away[[first - start - 1, stop - start - 2]]
                 pending.append((first, stop))
         return cls(ids[order], vectors[order], shells)
 
@@ -62,17 +67,26 @@ class Search:
 
     A subtree is skipped if ``relaxation`` times its lower bound exceeds the query's k-th distance
     so far. The i-th distance found is then at most ``relaxation`` times the true one, and a
-    factor of one is exact. Places that stay empty have an infinite distance.
+    factor of one is exact. Nothing beyond a query's entry of ``limits`` is looked for, and places
+    that stay empty have an infinite distance.
     """
 
     def __init__(
-        self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
+        self,
+        tree: VantageTree,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        relaxation: float,
+        limits: np.ndarray | float = np.inf,
     ):
         self._tree, self._ids, self._queries, self._relaxation = tree, ids, queries, relaxation
-        self.distances = np.full((len(ids), k), np.inf)
+        too_far = np.nextafter(np.reshape(limits, (-1, 1)), np.inf)
+        self.distances = np.full((len(ids), k), too_far)
         self.neighbours = np.zeros((len(ids), k), np.int64)
         self.n_compared = 0
         self._visit(0, len(tree.ids), np.arange(len(ids)), np.zeros(len(ids)))
+        self.distances[self.distances >= too_far] = np.inf
 
     def _visit(self, start: int, end: int, active: np.ndarray, bounds: np.ndarray) -> None:
         hopeful = bounds * self._relaxation <= self.distances[active, -1]
@@ -83,13 +97,12 @@ class Search:
             self._compare(start, end, active)
             return
         self._compare(start, start + 1, active)
-        distance = _distances(self._queries[active], self._tree.vectors[start])
+        distance = distances(self._queries[active], self._tree.vectors[start])
         inner, outer = _children(start, end)
         inside = distance < self._tree.shells[outer[0], 0]
         # Every query goes to its own side first, which tightens its limit for the other.
         for child, chosen in ((inner, inside), (outer, slice(None)), (inner, ~inside)):
-            least, greatest = self._tree.shells[child[0]]
-            gap = np.maximum(least - distance, distance - greatest) - _ROUNDING * greatest
+            gap = least_distances(distance, *self._tree.shells[child[0]])
             self._visit(*child, active[chosen], np.maximum(bounds, gap)[chosen])
 
     def _compare(self, start: int, end: int, active: np.ndarray) -> None:
@@ -105,9 +118,9 @@ class Search:
             return
         active, (rows, columns) = active[improving], np.nonzero(near[improving])
         found = np.full((len(active), len(ids)), np.inf)
-        found[rows, columns] = _distances(self._queries[active[rows]], vectors[columns])
-        distances = np.hstack([self.distances[active], found])
+        found[rows, columns] = distances(self._queries[active[rows]], vectors[columns])
+        away = np.hstack([self.distances[active], found])
         neighbours = np.hstack([self.neighbours[active], np.broadcast_to(ids, found.shape)])
-        best = np.lexsort((neighbours, distances))[:, : self.distances.shape[1]]
-        self.distances[active] = np.take_along_axis(distances, best, axis=1)
+        best = np.lexsort((neighbours, away))[:, : self.distances.shape[1]]
+        self.distances[active] = np.take_along_axis(away, best, axis=1)
         self.neighbours[active] = np.take_along_axis(neighbours, best, axis=1)

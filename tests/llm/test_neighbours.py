@@ -33,6 +33,23 @@ def test_a_factor_of_one_is_exact_with_ties_and_a_very_common_vector(spark):
     assert_same_rows(index.search(table.where("vec_id % 100 = 0"), 10, 1), brute_force(vectors, 10))
 
 
+def test_on_clustered_vectors_a_query_visits_few_shards_and_stays_exact(spark, monkeypatch):
+    draw = np.random.default_rng(34)
+    centres = 20 * draw.normal(size=(40, 16))
+    vectors = (centres[draw.integers(40, size=6000)] + draw.normal(size=(6000, 16))).astype("f4")
+    vectors, n_visits, visit = dict(enumerate(vectors.tolist())), [], VantageIndex.visit
+
+    def counting(index, visitors, *settings):
+        n_visits.append(visitors.count())
+        return visit(index, visitors, *settings)
+
+    monkeypatch.setattr(VantageIndex, "visit", counting)
+    table = small_table(spark, vectors.items(), SCHEMA)
+    index = VantageIndex.build(table, shard_rows=300)
+    assert_same_rows(index.search(table.where("vec_id % 100 = 0"), 10, 1), brute_force(vectors, 10))
+    assert index.trees.count() == 32 and sum(n_visits) < 60 * 32 / 4
+
+
 @pytest.mark.parametrize("n_dimensions", [2, 8, 64])
 def test_relaxing_saves_comparisons_within_its_guarantee(n_dimensions):
     draw, ids = np.random.default_rng(15), np.arange(6000)
