@@ -20,7 +20,7 @@ from cohortrisk.llm.linear_grouping import Run, plan_bins
 from cohortrisk.llm.tokenizing import END_ID, ID_TYPE, document_ids
 from cohortrisk.llm.vocabulary import TokenizerFile
 from cohortrisk.operators.ordering import with_position
-from cohortrisk.operators.skew import spread
+from cohortrisk.operators.skew import shuffled, spread
 from cohortrisk.session import small_table
 from cohortrisk.workspace import materialize
 
@@ -30,6 +30,7 @@ CAPACITY = 1024
 GROUPINGS = ((512, 1 / 3), (256, 1 / 4), (64, 1 / 8))
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PART = "struct(offset, length, doc_id, piece, start, ids)"
 _SLOTS = "length long, from_rank long, to_rank long, per_bin long, sequence_id long, offset long"
 
 
@@ -111,15 +112,42 @@ def place_pieces(
     )
 
 
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and its ``pieces`` in order, for attention masks."""
-    in_order = "array_sort(collect_list(struct(offset, length, doc_id, piece, ids))) AS parts"
-    return (
-        placed.groupBy("sequence_id")
-        .agg(F.expr(in_order))
-        .selectExpr(
-            "sequence_id",
-            "reduce(parts.ids, X'', (so_far, next) -> concat(so_far, next)) AS ids",
-            "transform(parts, p -> struct(p.doc_id, p.piece, p.offset, p.length)) AS pieces",
-        )
+def _as_sequences(rows: DataFrame) -> DataFrame:
+    described = "struct(p.doc_id, p.piece, p.start, p.offset, p.length)"
+    return rows.selectExpr(
+        "sequence_id",
+        "reduce(parts.ids, X'', (so_far, next) -> concat(so_far, next)) AS ids",
+        f"transform(parts, p -> {described}) AS pieces",
     )
+
+
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """One row per sequence: its ``ids``, and its ``pieces`` in order, for attention masks.
+
+    ``placed`` comes from ``place_pieces``, so no sequence exceeds its capacity and no offsets tie.
+    Pieces with a null or repeated ``doc_id`` are taken like any other. Further columns are ignored,
+    and no pieces give no sequences.
+    """
+    in_order = F.expr(f"sort_array(collect_list({_PART})) AS parts")
+    return _as_sequences(placed.groupBy("sequence_id").agg(in_order))
+
+
+def pack_documents(
+    docs: DataFrame,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Documents as the rows of ``assemble_sequences``. ``cut_pieces`` states the odd cases.
+
+    A full piece is a sequence as it stands, so only the others are placed and shuffled. Their
+    sequences are numbered from 0, and the full ones below 0, with gaps.
+    """
+    cut = cut_pieces(docs, capacity, end_id, tokenizer_path)
+    pieces = materialize(cut.withColumn("serial", F.monotonically_increasing_id()))
+    full = pieces.where(F.col("length") == capacity).withColumn("offset", F.expr("0L"))
+    alone = _as_sequences(full.selectExpr("-1 - serial AS sequence_id", f"array({_PART}) AS parts"))
+    short = pieces.where(F.col("length") < capacity)
+    layout = place_pieces(short.drop("ids"), capacity)
+    placed = layout.join(shuffled(short.select("serial", "ids")), "serial")
+    return alone.union(assemble_sequences(placed))

@@ -20,10 +20,12 @@ from cohortrisk.llm.minhash import Similarity
 from cohortrisk.llm.near_dedup import find_near_duplicates
 from cohortrisk.llm.neighbours import VantageIndex
 from cohortrisk.llm.prefix_trie import PrefixTrie
-from cohortrisk.llm.sharding import ShardTree, assign_shards
-from cohortrisk.llm.substring_dedup import find_repeated_passages
+from cohortrisk.llm.sharding import ShardTree, assign_shards, write_shards
+from cohortrisk.llm.substring_dedup import WEB_TEXT, find_repeated_passages
 from cohortrisk.llm.token_store import TokenStore
 from cohortrisk.llm.tokenizing import ID_TYPE
+from cohortrisk.session import default_setting
+from cohortrisk.sources.outputs import read_table
 from cohortrisk.sources.tables import load_table
 from cohortrisk.workspace import new_folder
 
@@ -129,6 +131,22 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     return packing.place_pieces(pieces.drop("ids"))
 
 
+def store_sequences(docs: DataFrame, folder: str) -> DataFrame:
+    """Store documents as packed sequences in 24 shards, and report each piece as it is read back.
+
+    ``sources.outputs.read_table`` gives the sequences themselves.
+    """
+    spark, width = docs.sparkSession, ID_TYPE.itemsize
+    # Half of an id's bytes are zero, which Parquet's default compression makes little of.
+    with default_setting(spark, "spark.sql.parquet.compression.codec", "zstd"):
+        sequences = packing.pack_documents(docs)
+        write_shards(sequences, folder, ShardTree.regular(N_SHARDS), "sequence_id", slots=False)
+    pieces = read_table(spark, folder).selectExpr("*", "inline(pieces)")
+    checksum = F.expr(f"crc32(substr(ids, int(offset) * {width} + 1, int(length) * {width}))")
+    place = ("sequence_id", "offset", "shard")
+    return pieces.select("doc_id", "piece", "start", "length", checksum.alias("ids_crc32"), *place)
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``sequence_layout`` of all documents."""
     return sequence_layout(_documents(spark, data_dir))
@@ -136,7 +154,7 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occur earlier in the corpus, and where they were."""
-    return find_repeated_passages(_documents(spark, data_dir))
+    return find_repeated_passages(_documents(spark, data_dir), WEB_TEXT)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

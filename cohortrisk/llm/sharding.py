@@ -112,10 +112,17 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
 
 
 def write_shards(
-    rows: DataFrame, folder: str, tree: ShardTree, key: str = "doc_id"
+    rows: DataFrame, folder: str, tree: ShardTree, key: str = "doc_id", slots: bool = True
 ) -> outputs.Version:
-    """Replace an output with the rows, in one folder per shard, and record the tree with it."""
-    placed = assign_shards(rows, tree, key)
+    """Replace an output with the rows, in one folder per shard, and record the tree with it.
+
+    Rows are placed as by ``assign_shards``, which states the odd cases; no rows give an output
+    without rows. Without ``slots`` they are not numbered, and nothing is shuffled.
+    """
+    if slots:
+        placed = assign_shards(rows, tree, key)
+    else:
+        placed = rows.withColumn("shard", tree.shard_of(F.col(key)))
     facts = {"schema": placed.schema.jsonValue(), "shards": tree.shards}
     writer = placed.write.partitionBy("shard")
     return outputs.publish(rows.sparkSession, folder, writer.parquet, **facts)

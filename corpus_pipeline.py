@@ -1,4 +1,4 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences, stored in shards.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns that they were given, whatever those are called, and
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cohortrisk.llm.exact_dedup import drop_exact_duplicates
 from cohortrisk.llm.language import LanguageModel, keep_identified
 from cohortrisk.llm.near_dedup import drop_near_duplicates
-from cohortrisk.llm.queries import sequence_layout
-from cohortrisk.llm.substring_dedup import remove_repeated_passages
+from cohortrisk.llm.queries import store_sequences
+from cohortrisk.llm.substring_dedup import WEB_TEXT, remove_repeated_passages
 from cohortrisk.sources.tables import load_table
-from cohortrisk.workspace import materialize
+from cohortrisk.workspace import materialize, new_folder
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +39,25 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur earlier in the corpus, and count the characters again.
+    """Cut out the passages that occur earlier in the corpus, and keep any ``n_chars`` right.
 
     A document that loses all its text goes. Null and empty texts have nothing to lose and stay.
     """
-    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    remaining = remove_repeated_passages(docs, WEB_TEXT)
+    if "n_chars" not in docs.columns:
+        return remaining
+    return remaining.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A null or empty text is the end id alone."""
-    return sequence_layout(docs)
+def packing(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every row's tokens in sequences, and return each piece's place as it is read back.
+
+    A null or empty text is the end id alone. Without an ``output_dir``, the sequences go to a new
+    folder inside the shared one.
+    """
+    return store_sequences(docs, output_dir or new_folder(spark, "sequences"))
 
 
 STAGES = [
@@ -60,9 +69,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each hands over through Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each hands over through Parquet in the shared folder.
+
+    The sequences replace the output at ``output_dir``, and the result is their layout.
+    """
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(last(spark, docs, sf_dir, output_dir))

@@ -108,6 +108,7 @@ def test_a_length_that_most_pieces_share_is_spread_over_the_tasks(spark, as_if_l
 
 def test_no_documents_give_no_sequences(no_docs):
     assert queries.sequence_layout(no_docs).count() == 0
+    assert packing.pack_documents(no_docs).count() == 0
 
 
 def test_the_query_wastes_hardly_a_sequence(spark, small_data, small_texts, ids_of):

@@ -1,16 +1,19 @@
 """The stages together, on a made-up corpus in which each of them has something to do."""
 
 import random
+import zlib
+from collections import defaultdict
 
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
+from cohortrisk.sources.outputs import read_table
 from cohortrisk.workspace import materialize
-from tests.llm.builders import documents, prose, with_clashes
-from tests.support import lose_all_executors
+from tests.llm.builders import documents, prose, unpack_ids, with_clashes
+from tests.support import assert_same_rows, lose_all_executors
 
 
-def test_each_stage_takes_effect_even_if_executors_are_lost(spark, ids_of, monkeypatch):
+def test_each_stage_takes_effect_even_if_executors_are_lost(spark, library, monkeypatch, tmp_path):
     draw = random.Random(19)
     clean = {at: prose(draw, 3000 if at == 0 else 20, ["en", "de"][at % 2]) for at in range(30)}
     own_text = prose(draw, 20)
@@ -42,8 +45,24 @@ def test_each_stage_takes_effect_even_if_executors_are_lost(spark, ids_of, monke
     expected = clean | {36: f"{own_text} ", None: nameless}
     assert {row.doc_id: row.text for row in docs.collect()} == expected
     assert docs.where("n_chars = length(text)").count() == len(expected)
-    packed = corpus_pipeline.packing(spark, docs, "").groupBy("doc_id").sum("length")
-    assert dict(packed.collect()) == {at: len(ids_of(text)) + 1 for at, text in expected.items()}
+    layout = corpus_pipeline.packing(spark, docs, "", str(tmp_path))
+    sequences, pieces, places = read_table(spark, str(tmp_path)).collect(), defaultdict(dict), []
+    for row in sequences:
+        assert len(row.ids) == 4 * sum(piece.length for piece in row.pieces) <= 4 * 1024
+        for doc_id, piece, start, offset, length in row.pieces:
+            own = row.ids[4 * offset : 4 * (offset + length)]
+            pieces[doc_id][piece] = own
+            places.append((doc_id, piece, start, length, zlib.crc32(own), row.sequence_id, offset))
+    assert_same_rows(layout.drop("shard"), places)
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    ids = {at: unpack_ids(b"".join(map(own.get, sorted(own)))) for at, own in pieces.items()}
+    assert {own.pop() for own in ids.values()} == {2}
+    assert {at: library.decode(own) for at, own in ids.items()} == expected
+
+
+def test_a_stage_adds_no_column_that_its_input_lacks(spark):
+    docs = documents(spark, [(1, "Some text.")])
+    assert corpus_pipeline.substring_dedup(spark, docs, "").columns == docs.columns
 
 
 def test_an_empty_table_goes_through_every_stage(spark, no_docs, tmp_path):

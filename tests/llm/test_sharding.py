@@ -1,10 +1,12 @@
 """Sharding: shares follow weights, and a change moves only what it has to."""
 
+import math
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from cohortrisk.llm import queries
 from cohortrisk.llm.sharding import Shard, ShardTree, assign_shards, write_shards
@@ -22,6 +24,26 @@ def moves(spark, before: ShardTree, after: ShardTree) -> Counter:
     return Counter({(old, new): n for old, new, n in rows_of(counts)})
 
 
+def descend(shards: list[Shard], key: int) -> int:
+    """One key's way down a tree, with the hashes that Spark takes."""
+    seed = xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+
+    def waiting_time(path: tuple) -> float:
+        draw = ((xxh64_intdigest("/".join(map(str, path)).encode(), seed) >> 12) + 0.5) / 2**52
+        return -math.log(draw) / sum(shard.weight for shard in shards if shard[: len(path)] == path)
+
+    for depth in (1, 2, 3):
+        winner = min({shard[:depth] for shard in shards}, key=waiting_time)
+        shards = [shard for shard in shards if shard[:depth] == winner]
+    return shards[0].number
+
+
+def test_every_key_lands_where_a_plain_descent_takes_it(spark):
+    tree = TREE.with_shard(Shard(1, 2, 21, weight=3)).grown(0.5)
+    found = dict(spark.range(-500, 1500).select("id", tree.shard_of(F.col("id"))).collect())
+    assert found == {key: descend(tree.shards, key) for key in range(-500, 1500)}
+
+
 def test_shards_get_keys_in_proportion_to_their_weights(spark):
     shards = (Shard(0, 0, 7, 1), Shard(0, 0, 3, 2), Shard(0, 5, 1, 3), Shard(4, 0, 0, 4))
     counts = moves(spark, ShardTree(shards), ShardTree(shards[::-1]))
@@ -54,7 +76,9 @@ def test_odd_rows_are_written_whole_with_one_folder_per_shard(spark, odd_docs, n
     write_shards(odd_docs.withColumn("shard", F.lit("old")), str(tmp_path), ShardTree.regular(3))
     assert {path.name for path in tmp_path.glob("*/shard=*")} == {"shard=0", "shard=1", "shard=2"}
     assert_same_rows(read_table(spark, str(tmp_path)).drop("shard", "slot"), odd_docs)
-    assert assign_shards(no_docs, TREE).count() == 0
+    for slots in (True, False):
+        write_shards(no_docs, str(tmp_path), TREE, slots=slots)
+        assert read_table(spark, str(tmp_path)).count() == 0
 
 
 def test_a_key_on_a_third_of_the_rows_is_numbered_by_many_tasks(spark, as_if_large):
