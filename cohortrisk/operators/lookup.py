@@ -1,6 +1,5 @@
 """A many-to-one join for keys that are both numerous and badly skewed."""
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -85,10 +84,6 @@ class Lookup:
         """The part of the table that meets a condition. The measures stay, as safe bounds."""
         return replace(self, table=self.table.where(condition))
 
-    def at_any_size(self) -> Self:
-        """The lookup as one that may be of any size: only its frequent keys are ever broadcast."""
-        return replace(self, n_bytes=sys.maxsize)
-
     def with_share(self, name: str, by: Sequence[str] = ()) -> Self:
         """Add each key's frequency as a share of the total, or of its ``by`` group's total."""
         frequency = F.col(self.frequency)
