@@ -1,4 +1,4 @@
-"""List the jobs, run one, import delivered files, or run the whole study."""
+"""List the jobs, run one, import delivered files, or run, freeze and apply the whole study."""
 
 import argparse
 import inspect
@@ -11,7 +11,9 @@ from cohortrisk.errors import InputError, SettingsError
 from cohortrisk.ingest import import_tables
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.jobs.inputs import job_folder
+from cohortrisk.scoring import FrozenStudy, ScoreStore
 from cohortrisk.session import start_session
+from cohortrisk.sources.archive import scan_binary_files
 from cohortrisk.sources.outputs import write_table
 from cohortrisk.study import STAGES, run_study
 
@@ -34,6 +36,16 @@ def _parser() -> argparse.ArgumentParser:
     study = commands.add_parser("study", help="run or resume the whole study")
     study.add_argument("settings", help="JSON file that names the inputs and the output folder")
     study.add_argument("--stop-after", choices=STAGES)
+
+    freeze = commands.add_parser("freeze", help="store a study for scoring new participants")
+    freeze.add_argument("--reports", required=True, help="CSV file or folder of cleaned reports")
+    freeze.add_argument("--cohort", required=True, help="CSV file or folder of the cohort")
+    freeze.add_argument("--study", required=True, help="folder to store the frozen study in")
+
+    score = commands.add_parser("score", help="score delivered survey files with a frozen study")
+    score.add_argument("files", help="folder of batches of transport files")
+    score.add_argument("--study", required=True, help="folder of the frozen study")
+    score.add_argument("--output", required=True, help="folder to keep the scores in")
     return parser
 
 
@@ -47,6 +59,12 @@ def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | No
         result.show(truncate=40)
 
 
+def _score_files(spark: SparkSession, files_dir: str, study_dir: str, output_dir: str) -> None:
+    store = ScoreStore(spark, output_dir)
+    store.score(FrozenStudy.load(spark, study_dir), scan_binary_files(spark, files_dir))
+    store.read().show(truncate=40)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
     options = _parser().parse_args(arguments)
@@ -60,6 +78,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _run_job(spark, options.job, options.data, options.output)
         elif options.command == "import":
             import_tables(spark, options.settings, options.data)
+        elif options.command == "freeze":
+            FrozenStudy.from_csv(spark, options.reports, options.cohort).save(options.study)
+        elif options.command == "score":
+            _score_files(spark, options.files, options.study, options.output)
         else:
             run_study(spark, options.settings, options.stop_after).orderBy("stage_no").show()
     except (InputError, SettingsError) as error:

@@ -20,7 +20,7 @@ from cohortrisk.session import in_parallel
 from cohortrisk.sources import outputs
 from cohortrisk.sources.batches import AppendedTable, BucketedTable
 from cohortrisk.sources.csv import scan_csv_fields, write_csv
-from cohortrisk.sources.tables import require_columns
+from cohortrisk.sources.tables import require_columns, require_paths
 from cohortrisk.workspace import checkpoint, checkpoint_summary
 
 MODELS = ("logistic", "forest")
@@ -46,6 +46,7 @@ _SCORES = (
 
 
 def _handed_over(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    require_paths(spark, [path])
     rows = scan_csv_fields(spark, path)
     require_columns(rows, path, types)
     # Other tools write whole numbers as "12.0", which a direct cast would refuse.

@@ -79,6 +79,8 @@ class AppendedTable(BatchTable):
         return self._scan(_tiers(version)).select(*columns or self._columns)
 
     def _scan(self, parts: list) -> DataFrame:
+        if not parts:
+            return small_table(self._spark, [], self._schema)
         paths = (outputs.version_path(self._folder, number) for number, _ in parts)
         return self._spark.read.schema(self._schema).parquet(*paths)
 

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.session import small_table
@@ -99,16 +98,12 @@ def _parts_near(parts: list[Part], near: KeyFilter) -> list[Part]:
 
 
 def scan(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    parts: list[Part],
-    near: KeyFilter | None = None,
+    spark: SparkSession, folder: str, schema: str, parts: list[Part], near: KeyFilter | None = None
 ) -> DataFrame:
     """The rows in some parts. With ``near``, other buckets are neither listed nor opened."""
     parts = _parts_near(parts, near) if near else parts
     if not parts:
-        return spark.read.schema(schema).parquet()
+        return small_table(spark, [], schema)
     paths = (f"{outputs.version_path(folder, version)}/_bucket={at}" for at, version in parts)
     with filesystem.quick_listing(spark):
         rows = spark.read.schema(schema).parquet(*paths)
@@ -125,4 +120,4 @@ def write_bucketed(rows: DataFrame, folder: str, keys: Sequence[str]) -> outputs
 def read_bucketed(spark: SparkSession, folder: str, near: KeyFilter | None = None) -> DataFrame:
     """The rows that ``write_bucketed`` last stored: all, or at least those with a key ``near``."""
     version = outputs.current(spark, folder)
-    return scan(spark, folder, version.schema, parts_of(version), near)
+    return scan(spark, folder, version.schema.toDDL(), parts_of(version), near)

@@ -1,7 +1,6 @@
 """Risk scores for prescription answers as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.operators.lookup import Lookup

@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from cohortrisk.jobs.catalog import JOBS

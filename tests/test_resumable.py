@@ -13,7 +13,14 @@ from cohortrisk.plans.incremental import CaseStore, ReportStore
 from cohortrisk.sources.csv import read_csv
 from cohortrisk.sources.tables import REPORT_TABLES, SURVEY_TABLES, load_report_tables, table_path
 from cohortrisk.study import run_study
-from tests.builders import QUARTERS, as_delivered, awkward_tables, transport_file, write_tables
+from tests.builders import (
+    QUARTERS,
+    as_delivered,
+    awkward_tables,
+    transport_file,
+    version,
+    write_tables,
+)
 from tests.support import (
     Interrupted,
     assert_matches_sql,

@@ -4,10 +4,10 @@ import shutil
 
 import pytest
 
+from cohortrisk import cli
 from cohortrisk.errors import InputError
 from cohortrisk.jobs.catalog import JOBS
 from cohortrisk.scoring import FrozenStudy, ScoreStore
-from cohortrisk.sources.archive import scan_binary_files
 from cohortrisk.sources.csv import read_csv
 from tests.builders import transport_file
 from tests.support import Interrupted, assert_same_rows, interrupted_at, run_sql
@@ -48,14 +48,14 @@ def test_new_files_are_scored_as_the_study_scores_its_own_cohort(spark, awkward_
 def test_frozen_figures_apply_unclipped_and_a_batch_replaces_only_itself(spark, tmp_path):
     for name, content in (("reports", REPORTS), ("cohort", COHORT)):
         (tmp_path / f"{name}.csv").write_text(content)
-    fitted = FrozenStudy.from_csv(spark, f"{tmp_path}/reports.csv", f"{tmp_path}/cohort.csv")
-    fitted.save(f"{tmp_path}/study")
+    study = f"--study={tmp_path}/study"
+    tables = (f"--{name}={tmp_path}/{name}.csv" for name in ("reports", "cohort"))
+    assert cli.main(["freeze", *tables, study]) == 0
 
     def scored(delivery: str):
-        store = ScoreStore(spark, f"{tmp_path}/scores")
-        files = scan_binary_files(spark, f"{tmp_path}/{delivery}")
-        store.score(FrozenStudy.load(spark, f"{tmp_path}/study"), files)
-        return store.read()
+        output = f"{tmp_path}/scores"
+        assert cli.main(["score", f"{tmp_path}/{delivery}", study, f"--output={output}"]) == 0
+        return ScoreStore(spark, output).read()
 
     deliver(tmp_path / "first/a", [(1, 5, 1, 2), (2, 30, 1, 1)])
     deliver(tmp_path / "first/b", [(1, 70, 1, 1), (2, 70, 1, 1)])
