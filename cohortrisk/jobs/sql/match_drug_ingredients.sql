@@ -7,30 +7,32 @@ WITH pieces AS (
     GROUP BY ALL
 ), tokens AS (
     SELECT name AS token, n AS n_mentions FROM pieces WHERE field = 'drugname'
+), known AS (
+    SELECT name, n FROM pieces WHERE field = 'prod_ai'
+), alike AS MATERIALIZED (
+    -- One edit cannot touch both ends of five or more characters.
+    SELECT token, name, n FROM tokens JOIN known ON token[:2] = name[:2]
+    UNION
+    SELECT token, name, n FROM tokens JOIN known ON token[-2:] = name[-2:]
 ), candidates AS (
+    SELECT token, name, n, if(name = token, 'exact', 'leading') AS match_kind, length(name) AS reach
+    FROM tokens JOIN known ON token[1] = name[1] AND starts_with(token || ' ', name || ' ')
+    UNION ALL
     -- DuckDB's own edit distance counts bytes, so the one edit is spelled out.
-    SELECT token, name, n,
-           CASE WHEN name = token THEN 'exact'
-                WHEN starts_with(token, name || ' ') THEN 'leading'
-                WHEN length(token) < 5 OR abs(length(token) - length(name)) > 1 THEN NULL
-                WHEN list_bool_or([
-                    token[:place] = name[:place]
-                    AND (token[place + 2:] IN (name[place + 1:], name[place + 2:])
-                         OR token[place + 1:] = name[place + 2:])
-                    FOR place IN range(length(token) + 1)]) THEN 'typo' END AS match_kind
-    FROM tokens, pieces WHERE field = 'prod_ai'
+    SELECT token, name, n, 'typo', 0 FROM alike
+    WHERE length(token) >= 5 AND abs(length(token) - length(name)) <= 1 AND list_bool_or([
+        token[:place] = name[:place]
+        AND (token[place + 2:] IN (name[place + 1:], name[place + 2:])
+             OR token[place + 1:] = name[place + 2:])
+        FOR place IN range(length(token) + 1)])
 ), best AS (
     SELECT token, match_kind, count(*) AS n_candidates,
            first(name ORDER BY n DESC, name) AS ingredient
-    FROM (
-        SELECT * FROM candidates WHERE match_kind IS NOT NULL
-        QUALIFY rank() OVER (
-            PARTITION BY token ORDER BY match_kind, if(match_kind = 'leading', -length(name), 0)) = 1
-    )
+    FROM (FROM candidates QUALIFY reach = max(reach) OVER (PARTITION BY token))
     GROUP BY ALL
 )
 SELECT token, n_mentions, coalesce(match_kind, 'unmatched') AS match_kind,
        coalesce(n_candidates, 0) AS n_candidates, ingredient,
-       if(ingredient IS NULL, NULL,
-          sum(n_mentions) OVER (PARTITION BY ingredient) / sum(n_mentions) OVER ()) AS ingredient_share
+       if(ingredient IS NULL, NULL, sum(n_mentions) OVER (PARTITION BY ingredient))
+       / sum(n_mentions) OVER () AS ingredient_share
 FROM tokens LEFT JOIN best USING (token)
