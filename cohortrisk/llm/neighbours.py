@@ -2,8 +2,9 @@
 
 Shards are cut by the top levels of one more such tree (``shard_router``), so near vectors share
 one. A query searches its home region first, and then travels only to the regions that its k-th
-distance there leaves in question. Each task passes on at most ``k`` neighbours per query. Neither
-the index nor the queries are broadcast or collected; only the router is, and it has a fixed bound.
+distance there leaves in question. Queries with the same vector are searched once, and each task
+passes on only its nearest few. The index is never broadcast or collected; only the router is, and
+it has a fixed bound.
 
 Tables of vectors have a ``vec_id`` and an ``embedding``. Rows take no part if the id is null, or
 if the vector is null, empty, zero, or has a null or non-finite component. Rows that share an id
@@ -29,6 +30,7 @@ from cohortrisk.llm import tasks
 from cohortrisk.llm.shard_router import Router
 from cohortrisk.llm.vantage_tree import Search, VantageTree
 from cohortrisk.operators.keyed import top_per_key
+from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.sources.tables import require_columns
 from cohortrisk.workspace import checkpoint, checkpoint_counted
@@ -94,7 +96,7 @@ def _search(k: int, relaxation: float, batches: tasks.Batches) -> tasks.Batches:
         for block in itertools.batched(own, _BLOCK_QUERIES):
             values = ((v.values.to_numpy(), at.as_py(), far.as_py()) for *_, v, at, far in block)
             queries, query_ids, limits = map(np.array, zip(*values))
-            search = Search(tree, query_ids, queries, k, relaxation, limits)
+            search = Search(tree, queries, k, relaxation, limits)
             found = np.isfinite(search.distances)
             columns = {
                 "query_id": np.repeat(query_ids, found.sum(axis=1)),
@@ -151,18 +153,32 @@ class VantageIndex:
         """
         if k < 1 or relaxation < 1:
             raise ValueError("k and relaxation must be at least 1")
+        queries = checkpoint(_usable(queries))
+        twins = queries.groupBy("vector", "n_dimensions")
+        distinct = twins.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_twins"))
+        asked = checkpoint(_routed(distinct, self.router).drop("way"))
+        # One more is looked for, since a query may find itself.
+        found = self._nearest(asked.drop("n_twins"), k + 1, relaxation).groupBy("query_id")
+        lists = found.agg(F.expr("sort_array(collect_list(struct(score, vec_id))) AS nearest"))
+        answers = asked.join(shuffled(lists), F.expr("vec_id = query_id"))
+        answers = Lookup.of(answers.select("vector", "n_twins", "nearest"), ["vector"], "n_twins")
+        others = f"slice(filter(nearest, near -> near.vec_id != vec_id), 1, {k})"
+        return (
+            answers.attach(queries)
+            .selectExpr("vec_id AS query_id", f"posexplode({others}) AS (place, near)")
+            .selectExpr("query_id", "place + 1 AS rank", "near.vec_id", "near.score")
+        )
 
-        def nearest(found: DataFrame) -> DataFrame:
+    def _nearest(self, asked: DataFrame, k: int, relaxation: float) -> DataFrame:
+        def best(found: DataFrame) -> DataFrame:
             return top_per_key(found, ["query_id"], ["score", "vec_id"], k, "rank")
 
-        asked = checkpoint(_routed(_usable(queries), self.router).drop("way"))
         unlimited = asked.withColumn("limit", F.lit(math.inf))
-        at_home = checkpoint(nearest(self.visit(unlimited, k, relaxation)))
+        at_home = checkpoint(best(self.visit(unlimited, k, relaxation)))
         limits = at_home.where(F.col("rank") == k).selectExpr("query_id vec_id", "score AS limit")
         limited = asked.join(shuffled(limits), "vec_id", "left").fillna({"limit": math.inf})
         abroad = self.visit(self._further_regions(limited, relaxation), k, relaxation)
-        found = nearest(at_home.drop("rank").union(abroad))
-        return found.select("query_id", "rank", "vec_id", "score")
+        return best(at_home.drop("rank").union(abroad))
 
     def visit(self, queries: DataFrame, k: int, relaxation: float) -> DataFrame:
         """What queries find, within their ``limit``, in each shard of their ``region``."""

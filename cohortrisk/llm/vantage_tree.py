@@ -63,7 +63,7 @@ class VantageTree:
 
 
 class Search:
-    """The ``k`` nearest vectors of a tree to each query, leaving out the one with its own id.
+    """The ``k`` nearest vectors of a tree to each query.
 
     A subtree is skipped if ``relaxation`` times its lower bound exceeds the query's k-th distance
     so far. The i-th distance found is then at most ``relaxation`` times the true one, and a
@@ -74,18 +74,17 @@ class Search:
     def __init__(
         self,
         tree: VantageTree,
-        ids: np.ndarray,
         queries: np.ndarray,
         k: int,
         relaxation: float,
         limits: np.ndarray | float = np.inf,
     ):
-        self._tree, self._ids, self._queries, self._relaxation = tree, ids, queries, relaxation
+        self._tree, self._queries, self._relaxation = tree, queries, relaxation
         too_far = np.nextafter(np.reshape(limits, (-1, 1)), np.inf)
-        self.distances = np.full((len(ids), k), too_far)
-        self.neighbours = np.zeros((len(ids), k), np.int64)
+        self.distances = np.full((len(queries), k), too_far)
+        self.neighbours = np.zeros((len(queries), k), np.int64)
         self.n_compared = 0
-        self._visit(0, len(tree.ids), np.arange(len(ids)), np.zeros(len(ids)))
+        self._visit(0, len(tree.ids), np.arange(len(queries)), np.zeros(len(queries)))
         self.distances[self.distances >= too_far] = np.inf
 
     def _visit(self, start: int, end: int, active: np.ndarray, bounds: np.ndarray) -> None:
@@ -112,7 +111,7 @@ class Search:
         self.n_compared += len(queries) * len(vectors)
         squares = np.square(queries).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
         at_least = squares * (1 - _ROUNDING) - 2 * queries @ vectors.T
-        near = (at_least <= self.distances[active, -1:] ** 2) & (self._ids[active, None] != ids)
+        near = at_least <= self.distances[active, -1:] ** 2
         improving = near.any(axis=1)
         if not improving.any():
             return

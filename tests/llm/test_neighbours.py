@@ -24,26 +24,34 @@ def brute_force(vectors: dict[int, list[float]], k: int) -> list[tuple]:
     return rows
 
 
-def test_a_factor_of_one_is_exact_with_ties_and_a_very_common_vector(spark):
+@pytest.fixture
+def n_visits(monkeypatch) -> list[int]:
+    """How many queries a search sends to their home region, and how many to others."""
+    counts, visit = [], VantageIndex.visit
+
+    def counting(index, visitors, *settings):
+        counts.append(visitors.count())
+        return visit(index, visitors, *settings)
+
+    monkeypatch.setattr(VantageIndex, "visit", counting)
+    return counts
+
+
+def test_a_factor_of_one_is_exact_with_ties_and_a_very_common_vector(spark, n_visits):
     grid = np.random.default_rng(14).integers(1, 9, (3000, 3)).astype(float).tolist()
     vectors = {at: [1.0, 2.0, 3.0] if at % 3 == 0 else own for at, own in enumerate(grid, -200)}
     table = small_table(spark, vectors.items(), SCHEMA)
     index = VantageIndex.build(table, shard_rows=500)
     assert max(len(row.ids) for row in index.trees.collect()) < 600
     assert_same_rows(index.search(table.where("vec_id % 100 = 0"), 10, 1), brute_force(vectors, 10))
+    assert n_visits[0] == len({tuple(own) for at, own in vectors.items() if at % 100 == 0}) < 22
 
 
-def test_on_clustered_vectors_a_query_visits_few_shards_and_stays_exact(spark, monkeypatch):
+def test_on_clustered_vectors_a_query_visits_few_shards_and_stays_exact(spark, n_visits):
     draw = np.random.default_rng(34)
     centres = 20 * draw.normal(size=(40, 16))
     vectors = (centres[draw.integers(40, size=6000)] + draw.normal(size=(6000, 16))).astype("f4")
-    vectors, n_visits, visit = dict(enumerate(vectors.tolist())), [], VantageIndex.visit
-
-    def counting(index, visitors, *settings):
-        n_visits.append(visitors.count())
-        return visit(index, visitors, *settings)
-
-    monkeypatch.setattr(VantageIndex, "visit", counting)
+    vectors = dict(enumerate(vectors.tolist()))
     table = small_table(spark, vectors.items(), SCHEMA)
     index = VantageIndex.build(table, shard_rows=300)
     assert_same_rows(index.search(table.where("vec_id % 100 = 0"), 10, 1), brute_force(vectors, 10))
@@ -56,12 +64,12 @@ def test_relaxing_saves_comparisons_within_its_guarantee(n_dimensions):
     centres = 4 * draw.normal(size=(30, n_dimensions))
     vectors = centres[ids % 30] + draw.normal(size=(6000, n_dimensions))
     tree = VantageTree.build(ids, vectors)
-    exact, usual, loose = (Search(tree, ids[:60], vectors[:60], 10, f) for f in (1, RELAXATION, 5))
-    true = np.array([np.sort(np.linalg.norm(vectors - v, axis=1))[1:11] for v in vectors[:60]])
+    exact, usual, loose = (Search(tree, vectors[:60], 11, f) for f in (1, RELAXATION, 5))
+    true = np.array([np.sort(np.linalg.norm(vectors - v, axis=1))[:11] for v in vectors[:60]])
     assert exact.distances == pytest.approx(true)
     assert loose.n_compared < usual.n_compared < exact.n_compared < 60 * 6000
     assert (loose.distances <= 5 * true).all()
-    assert (usual.distances <= exact.distances[:, -1:]).mean() >= 0.95
+    assert (usual.distances[:, 1:] <= exact.distances[:, -1:]).mean() >= 0.95
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
