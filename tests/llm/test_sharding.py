@@ -75,7 +75,7 @@ def test_impossible_trees_are_refused():
 def test_odd_rows_are_written_whole_with_one_folder_per_shard(spark, odd_docs, no_docs, tmp_path):
     write_shards(odd_docs.withColumn("shard", F.lit("old")), str(tmp_path), ShardTree.regular(3))
     assert {path.name for path in tmp_path.glob("*/shard=*")} == {"shard=0", "shard=1", "shard=2"}
-    assert_same_rows(read_table(spark, str(tmp_path)).drop("shard", "slot"), odd_docs)
+    assert_same_rows(read_table(spark, str(tmp_path)).drop("shard", "slot"), odd_docs.drop("shard"))
     for slots in (True, False):
         write_shards(no_docs, str(tmp_path), TREE, slots=slots)
         assert read_table(spark, str(tmp_path)).count() == 0
