@@ -18,7 +18,7 @@ from cohortrisk.llm import tasks
 from cohortrisk.llm.minhash import scramble
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled
-from cohortrisk.workspace import checkpoint_counted
+from cohortrisk.workspace import checkpoint, checkpoint_counted
 
 LINKS_PER_TASK = 2**18
 
@@ -48,6 +48,8 @@ def _components(links: DataFrame, n_links: int, links_per_task: int, level: int)
     part = F.pmod(F.xxhash64("node", "other"), max(1, math.ceil(n_links / links_per_task)))
     parts = links.withColumn("part", part).groupBy("part")
     contracted = parts.applyInArrow(_contraction(level), "node long, root long")
+    if n_links <= links_per_task:
+        return contracted.withColumnRenamed("root", "component")
     nodes, n_bridges = checkpoint_counted(
         contracted.groupBy("node").agg(F.expr("min(root) root"), F.expr("collect_set(root) roots")),
         F.size("roots") - 1,
@@ -65,4 +67,4 @@ def _components(links: DataFrame, n_links: int, links_per_task: int, level: int)
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` of the links ``(node, other)`` with its ``component``, named by a member."""
     tasks.prepare_workers(links.sparkSession)
-    return _components(*checkpoint_counted(links), links_per_task, level=0)
+    return checkpoint(_components(*checkpoint_counted(links), links_per_task, level=0))

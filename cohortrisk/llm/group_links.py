@@ -8,7 +8,7 @@ the pairs that are connected already. A small group is one tile. A large one is
    and the blocks of the core, so that every pair that could still matter is tested.
 
 The second step is linear too while the other members fit one full block. A group in which they do
-not is *loose*, and the caller says what is to be done with it. Nothing is ever capped.
+not is *loose*, and the caller may know a cheaper way for it. Nothing is ever capped.
 """
 
 import itertools
@@ -28,7 +28,7 @@ from cohortrisk.llm.components import connected_components
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled
 from cohortrisk.session import shuffle_partitions
-from cohortrisk.workspace import checkpoint, materialize
+from cohortrisk.workspace import materialize
 
 # Given a member of a tile and some others, all by position, says which of those it matches.
 PairTest = Callable[[int, np.ndarray], np.ndarray]
@@ -79,11 +79,6 @@ def cores_of(members: DataFrame) -> Lookup:
     return Lookup.of(cores.where("rest > 0"), ["group"], "total")
 
 
-def link_untested(members: DataFrame, cores: Lookup) -> DataFrame:
-    """Links that connect each of some groups as a whole."""
-    return cores.attach(members.select("group", "label")).selectExpr("label node", "core other")
-
-
 @dataclass(frozen=True)
 class Linker:
     """A test on pairs, run in tiles that hold about two blocks of ``block_weight`` at most."""
@@ -92,13 +87,16 @@ class Linker:
     block_weight: int
 
     def connect(
-        self, members: DataFrame, link_loose: Callable[[DataFrame, Lookup], DataFrame]
+        self,
+        members: DataFrame,
+        given_links: DataFrame | None = None,
+        link_loose: Callable[[DataFrame, Lookup], DataFrame] | None = None,
     ) -> DataFrame:
         """The ``component`` of each ``node`` that matches another with which it shares a group.
 
         ``members`` has a row per ``group`` and ``node``, with the ``payload`` that the test needs,
-        its ``weight``, and the ``group_weight`` and ``group_size``. ``link_loose`` takes the place
-        of ``link_rest`` for the loose groups.
+        its ``weight``, and the ``group_weight`` and ``group_size``. ``given_links`` hold without a
+        test. ``link_loose`` takes the place of ``link_rest`` for the loose groups.
         """
         members = materialize(members).withColumn("label", F.col("node"))
         n_full = F.col("group_weight") / self.block_weight
@@ -108,19 +106,19 @@ class Linker:
         with_first = F.when(block > 0, F.array(block)).otherwise(
             F.sequence(F.lit(1), F.greatest(n_blocks - 1, F.lit(1)))
         )
-        components = connected_components(self._links(members, with_first))
+        links = self._links(members, with_first)
+        components = connected_components(links.union(given_links) if given_links else links)
         unsettled = members.where(n_blocks > 2)
         if unsettled.isEmpty():
             return components
 
-        components = checkpoint(components)
         labelled = unsettled.join(shuffled(components), "node", "left").selectExpr(
             "group", "node", "coalesce(component, node) AS label", "weight", "payload"
         )
         cores, is_loose = cores_of(labelled), F.col("rest") > self.block_weight
         links = components.where("node != component").toDF("node", "other")
         for (loose,) in cores.table.select(is_loose).distinct().collect():
-            link = link_loose if loose else self.link_rest
+            link = link_loose if loose and link_loose else self.link_rest
             links = links.union(link(labelled, cores.where(is_loose == loose)))
         return connected_components(links) if cores.total else components
 

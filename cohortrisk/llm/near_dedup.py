@@ -7,8 +7,8 @@
    links are confirmed on the full shingle sets, and give the components.
 
 Steps 2 and 3 both run in tiles of bounded size and list no pairs; see ``group_links``. Neither
-compares all pairs of a crowd that shares a template: step 2 passes such a bucket on whole, and step
-3 divides it by an exact ``prefix_filter``.
+compares all pairs of a crowd that shares a template. Step 2 passes a bucket of more than a block on
+whole. Step 3 divides it by an exact ``prefix_filter``, and tests sketches before it tests sets.
 """
 
 from functools import partial
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cohortrisk.llm import corpus, tasks
-from cohortrisk.llm.group_links import Linker, link_untested
+from cohortrisk.llm.group_links import Linker
 from cohortrisk.llm.minhash import SetTest, Similarity, SketchTest
 from cohortrisk.llm.prefix_filter import link_by_prefixes
 from cohortrisk.operators.lookup import Lookup
@@ -68,15 +68,23 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
     bands = nodes.select("node", F.explode("bands").alias("group"))
     buckets = bands.groupBy("group").agg(
-        F.expr("count(*) AS group_weight"), F.expr("bit_xor(xxhash64(node)) AS members")
+        F.expr("count(*) AS group_size"),
+        F.expr("bit_xor(xxhash64(node)) AS members"),
+        F.expr("min(node) AS other"),
     )
     # Near copies share most of their bands. Of buckets with the same members, one is enough.
-    shared = buckets.where("group_weight > 1").groupBy("group_weight", "members")
-    distinct = shared.agg(F.min("group").alias("group")).drop("members")
-    members = Lookup.of(distinct, ["group"], "group_weight").attach(bands)
-    sketches = nodes.selectExpr("node", "sketch AS payload", "1 AS weight")
-    members = members.join(shuffled(sketches), "node").selectExpr("*", "group_weight AS group_size")
-    return Linker(partial(SketchTest, similarity), block_docs).connect(members, link_untested)
+    shared = buckets.where("group_size > 1").groupBy("group_size", "members", "other")
+    needed = Lookup.of(shared.agg(F.min("group").alias("group")), ["group"], "group_size")
+    is_crowded, untested = F.col("group_size") > block_docs, None
+    if needed.commonest > block_docs:
+        untested = needed.where(is_crowded).attach(bands).select("node", "other")
+    members = (
+        needed.where(~is_crowded)
+        .attach(bands)
+        .selectExpr("node", "group", "group_size", "group_size AS group_weight")
+        .join(shuffled(nodes.selectExpr("node", "sketch AS payload", "1 AS weight")), "node")
+    )
+    return Linker(partial(SketchTest, similarity), block_docs).connect(members, untested)
 
 
 def _with_payloads(similarity: Similarity, batches: tasks.Batches) -> tasks.Batches:
@@ -103,7 +111,7 @@ def _confirmed(
     schema = ", ".join([*(f"{name} long" for name in _MEMBER), "payload binary"])
     members = tasks.map_batches(fetched, partial(_with_payloads, similarity), schema)
     linker = Linker(partial(SetTest, similarity), block_docs * _SHINGLES_PER_DOC)
-    return linker.connect(members, partial(link_by_prefixes, similarity, linker))
+    return linker.connect(members, link_loose=partial(link_by_prefixes, similarity, linker))
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:

@@ -21,16 +21,15 @@ from cohortrisk.llm.group_links import Linker, cores_of
 from cohortrisk.llm.minhash import Similarity
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled
+from cohortrisk.session import small_table
 from cohortrisk.workspace import materialize
 
-_MEMBER = ["group", "node", "label", "weight"]
-
 
 def _with_shingles(similarity: Similarity, batches: tasks.Batches) -> tasks.Batches:
     for batch in batches:
         sets = [similarity.unpack(payload)[1] for payload in tasks.each_value(batch["payload"])]
         shingles = pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
-        yield batch.select(_MEMBER).append_column("shingles", shingles)
+        yield batch.select(["group", "node"]).append_column("shingles", shingles)
 
 
 def _has_to_come(share: Fraction, amount: str) -> Column:
@@ -39,13 +38,15 @@ def _has_to_come(share: Fraction, amount: str) -> Column:
 
 def _early_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The shared shingles at which a member has the threshold's share of its set ``to_come``."""
-    schema = ", ".join([*(f"{name} long" for name in _MEMBER), "shingles array<long>"])
+    schema = "group long, node long, shingles array<long>"
     sets = tasks.map_batches(members, partial(_with_shingles, similarity), schema)
-    uses = sets.selectExpr("node", "explode(transform(shingles, s -> xxhash64(group, s))) shingle")
+    each = sets.withColumn("shingle", F.explode("shingles"))
+    uses = each.selectExpr("node", "xxhash64(group, shingle) AS shingle")
     counts = Lookup.of(uses.groupBy("shingle").count().where("count > 1"), ["shingle"], "count")
     from_the_end = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     shared = counts.attach(uses).withColumn("to_come", F.row_number().over(from_the_end))
-    sizes = sets.select(*_MEMBER, F.size("shingles").cast("long").alias("size"))
+    size = f"(octet_length(payload) - {similarity.sketch_bits // 8}) DIV 8 AS size"
+    sizes = members.selectExpr("group", "node", "label", "weight", size)
     described = shared.drop("count").join(shuffled(sizes), "node")
     return described.where(_has_to_come(similarity.exact_threshold, "size"))
 
@@ -77,6 +78,8 @@ def link_by_prefixes(
     # Of subgroups with the same members, one is enough.
     distinct = described.where("is_open").groupBy("group", "own", "nodes")
     needed = Lookup.of(distinct.agg(F.min("shingle").alias("shingle")), ["group", "shingle"], "own")
+    if not needed.total:
+        return small_table(members.sparkSession, [], "node long, other long")
 
     costs = cores.attach(needed.table).groupBy("group", "total", "rest")
     costs = costs.agg(F.expr(f"sum(own * greatest(least(own, rest), {linker.block_weight}D)) cost"))
