@@ -23,6 +23,7 @@ from cohortrisk.llm import corpus, tasks
 from cohortrisk.llm.group_links import Linker
 from cohortrisk.llm.minhash import SetTest, Similarity, SketchTest
 from cohortrisk.llm.prefix_filter import link_by_prefixes
+from cohortrisk.operators.bloom import BloomFilter
 from cohortrisk.operators.lookup import Lookup
 from cohortrisk.operators.skew import shuffled, spread
 from cohortrisk.workspace import materialize
@@ -75,6 +76,8 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_docs: int) -
     # Near copies share most of their bands. Of buckets with the same members, one is enough.
     shared = buckets.where("group_size > 1").groupBy("group_size", "members", "other")
     needed = Lookup.of(shared.agg(F.min("group").alias("group")), ["group"], "group_size")
+    if bloom := BloomFilter.of(needed.table, ["group"], needed.total // 2):
+        bands, _ = bloom.split(bands)
     is_crowded, untested = F.col("group_size") > block_docs, None
     if needed.commonest > block_docs:
         untested = needed.where(is_crowded).attach(bands).select("node", "other")
