@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortrisk.llm import tasks
+from cohortrisk.llm import corpus, tasks
 from cohortrisk.llm.shard_router import Router
 from cohortrisk.llm.vantage_tree import Search, VantageTree
 from cohortrisk.operators.keyed import top_per_key
@@ -37,7 +37,7 @@ from cohortrisk.workspace import checkpoint, checkpoint_counted
 
 RELAXATION = 1.5
 SHARD_ROWS = 65_536
-# The router has from 4 to 1,024 regions, and is fitted on so many vectors for each.
+# The router has from 4 to 1,024 regions, and is fitted on about so many vectors for each.
 ROUTER_DEPTHS = (2, 10)
 SAMPLE_PER_REGION = 64
 
@@ -128,7 +128,8 @@ class VantageIndex:
         """Index all rows, in shards of about ``shard_rows`` or fewer."""
         rows, n_rows = checkpoint_counted(_usable(vectors))
         depth = int(np.clip(math.ceil(math.log2(max(n_rows, 1) / shard_rows)), *ROUTER_DEPTHS))
-        sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_PER_REGION << depth).toArrow()
+        n_sampled = SAMPLE_PER_REGION << depth
+        sample = rows.where(corpus.uniform_draw("vec_id") * n_rows < n_sampled).toArrow()
         fitted = Router.fit(sample["vec_id"].to_numpy(), sample["vector"].combine_chunks(), depth)
         router = vectors.sparkSession.sparkContext.broadcast(fitted)
         routed = _routed(rows, router)
