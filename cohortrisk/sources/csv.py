@@ -2,15 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import compress
+from itertools import chain, compress, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortrisk.errors import InputError
 from cohortrisk.functions.values import missing_to_null, parse_number, quoted
 from cohortrisk.session import in_parallel, split_bytes
-from cohortrisk.sources import direct, filesystem, outputs
+from cohortrisk.sources import compressed, direct, filesystem, outputs
 from cohortrisk.sources.csv_ranges import quoted_ranges, read_records
 
 # Quotes are doubled and nothing is trimmed, so that any text survives being written and read.
@@ -24,7 +25,6 @@ _DIALECT = {
 _STRICT = _DIALECT | {"mode": "FAILFAST"}
 # Other tools cannot split a file with line breaks inside its values, so each is kept task-sized.
 _ROWS_PER_FILE = 500_000
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 # The types that a column can turn out to have, narrowest first, each with its parser.
 _PARSERS: dict[str, Callable[[Column], Column]] = {
     "bigint": lambda text: F.when(text.rlike(r"\A *+[+-]?[0-9]++ *+\z"), text.try_cast("bigint")),
@@ -33,6 +33,45 @@ _PARSERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def _read_header(spark: SparkSession, path: str, line_end: str | None) -> list[str]:
+    reader = spark.read.options(**_DIALECT | {"header": False}, multiLine=True)
+    if (first := reader.csv(path, lineSep=line_end).first()) is None:
+        raise InputError(f"{path} has no header")
+    return [name or "" for name in first]
+
+
+def _column_names(header: Sequence[str]) -> list[str]:
+    """A header's names, made distinct even regardless of case."""
+    names = {}
+    for at, stated in enumerate(header):
+        stem = stated or f"Unnamed: {at}"
+        choices = chain([stem], (f"{stem}.{number}" for number in count(1)))
+        name = next(choice for choice in choices if choice.lower() not in names)
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def _text_columns(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _scan_whole_files(
+    spark: SparkSession, path: str, schema: StructType | str | None, line_end: str | None
+) -> tuple[DataFrame, list[str]]:
+    """The files as Spark's own reader gives them, and the header that each has to have."""
+    reader = spark.read.options(**_STRICT, multiLine=True)
+    if schema is not None:
+        rows = reader.csv(path, schema, enforceSchema=False, lineSep=line_end)
+        return rows, rows.columns
+    header = _read_header(spark, path, line_end)
+    names = _column_names(header)
+    # Spark compares the files' headers with the schema, in which no name may repeat.
+    has_repeats = len({name.lower() for name in header}) < len(header)
+    schema = _text_columns(names if has_repeats else header)
+    rows = reader.csv(path, schema, enforceSchema=has_repeats, lineSep=line_end)
+    return rows.toDF(*names), header
+
+
 def scan_csv_fields(
     spark: SparkSession,
     path: str,
@@ -41,23 +80,28 @@ def scan_csv_fields(
 ) -> DataFrame:
     """The rows of CSV files, as text unless there is a schema. Only empty fields are null.
 
-    Files of more than two splits are read by byte ranges, and all others by Spark's own reader.
-    So are compressed files, and those that tasks cannot open directly. Both use the same parser.
+    Without a schema, a column that has no name, such as one of row labels, is called ``Unnamed: 0``
+    by its position, and a repeated name ``a`` becomes ``a.1``. All files must have the same header.
+    Where a name repeats, that is checked for large files only.
+
+    Files of more than two splits are read by byte ranges, after unpacking if they are
+    ``compressed``. Spark's own reader takes all others, and those that tasks cannot open directly.
+    Both ways use the same parser.
     """
-    reader = spark.read.options(**_STRICT, multiLine=True)
-    whole = reader.csv(path, schema=schema, enforceSchema=False, lineSep=line_end)
+    whole, header = _scan_whole_files(spark, path, schema, line_end)
     n_bytes = filesystem.total_bytes(spark, path)
-    range_bytes = split_bytes(spark, n_bytes)
-    if n_bytes <= 2 * range_bytes or not direct.reaches(filesystem.qualified(spark, path)):
+    large_from = 2 * split_bytes(spark, n_bytes)
+    if n_bytes <= large_from or not direct.reaches(filesystem.qualified(spark, path)):
         return whole
-    file = F.col("_metadata")
-    is_large = (file["file_size"] > 2 * range_bytes) & ~file["file_name"].rlike(_COMPRESSED)
-    large = spark.read.load(path, "binaryFile").where(is_large).select("path", "length")
-    if not (n_large_bytes := large.agg(F.sum("length")).first()[0]):
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    is_large = (size > large_from) & compressed.is_plain_or_unpackable(name)
+    files = spark.read.load(path, "binaryFile").where(is_large).select("path", "length")
+    large = compressed.unpacked(files)
+    if large is None or not (n_large_bytes := large.agg(F.sum("length")).first()[0]):
         return whole
-    ranges = quoted_ranges(large, n_large_bytes, range_bytes, line_end)
+    ranges = quoted_ranges(large, n_large_bytes, split_bytes(spark, n_large_bytes), line_end)
     parsed = F.from_csv("record", whole.schema.toDDL(), _STRICT)
-    in_ranges = read_records(ranges, whole.columns, line_end).select(F.inline(F.array(parsed)))
+    in_ranges = read_records(ranges, header, line_end).select(F.inline(F.array(parsed)))
     return in_ranges.union(whole.where(~is_large))
 
 

@@ -150,12 +150,14 @@ def decode_numbers(
 ) -> DataFrame:
     """One row per readable file and record, with the named numeric variables in lower case.
 
-    Names match case-sensitively, and a variable that a file lacks is null.
+    Names match case-sensitively, and a variable that a file lacks is null. No others are decoded.
     """
 
     def decode(file_path: str, variables: list[dict], first_record: int, records: bytes) -> list:
-        numbers, _ = xport.decode_block(records, variables)
-        found = {v["name"]: numbers[at] for at, v in enumerate(variables) if v["numeric"]}
+        places = {v["name"]: at for at, v in enumerate(variables) if v["numeric"]}
+        present = [name for name in names if name in places]
+        numbers = xport.decode_numbers(records, variables, [places[name] for name in present])
+        found = dict(zip(present, numbers, strict=True))
         absent = np.full(numbers.shape[1], np.nan)
         origin = [pa.repeat(file_path, absent.size), first_record + np.arange(absent.size)]
         return origin + [found.get(name, absent) for name in names]

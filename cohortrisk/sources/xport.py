@@ -79,17 +79,29 @@ def _ibm_floats(bits: np.ndarray) -> np.ndarray:
     return np.where((fraction == 0) & _IS_MISSING_CODE[first], np.nan, values)
 
 
+def _cells(records: bytes, variables: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block as a table of records by bytes, and where each variable starts and how wide it is."""
+    sizes = np.array([variable["size"] for variable in variables])
+    return np.frombuffer(records, np.uint8).reshape(-1, sizes.sum()), sizes.cumsum() - sizes, sizes
+
+
+def decode_numbers(records: bytes, variables: list[dict], wanted: list[int]) -> np.ndarray:
+    """The variables at the ``wanted`` positions as numbers, NaN if missing, by records."""
+    table, starts, sizes = _cells(records, variables)
+    places = np.arange(8)
+    cells = table.take(starts[wanted, None] + places, axis=1, mode="clip")
+    # A short number lacks its last bytes, which count as zero.
+    cells *= places < sizes[wanted, None]
+    return _ibm_floats(cells.view(">i8")[:, :, 0].T.astype(np.int64, order="C"))
+
+
 def decode_block(records: bytes, variables: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and the texts of a block, each as a table of variables by records.
 
     Numbers are NaN where they are missing or the variable is text. Texts lose their padding.
     """
-    sizes = np.array([variable["size"] for variable in variables])
-    starts, places = sizes.cumsum() - sizes, np.arange(8)
-    table = np.frombuffer(records, np.uint8).reshape(-1, sizes.sum())
-    # A short number lacks its last bytes, which count as zero.
-    cells = table.take(starts[:, None] + places, axis=1, mode="clip") * (places < sizes[:, None])
-    numbers = _ibm_floats(cells.view(">i8")[:, :, 0].T.astype(np.int64, order="C"))
+    table, starts, sizes = _cells(records, variables)
+    numbers = decode_numbers(records, variables, list(range(len(variables))))
     texts = np.full(numbers.shape, None)
     for at in (at for at, variable in enumerate(variables) if not variable["numeric"]):
         column = table[:, starts[at] : starts[at] + sizes[at]]

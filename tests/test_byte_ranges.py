@@ -1,9 +1,11 @@
 """Single large files, read by many tasks. Their content and its damage are made up."""
 
+import bz2
 import csv
 import gzip
 import io
 import random
+import zlib
 
 import pandas as pd
 import pyarrow as pa
@@ -12,14 +14,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cohortrisk.errors import InputError
 from cohortrisk.plans.survey_batches import read_survey_file
-from cohortrisk.sources import direct
+from cohortrisk.sources import direct, xport
 from cohortrisk.sources.archive import scan_binary_files
 from cohortrisk.sources.csv import scan_csv
 from cohortrisk.sources.csv_bytes import CsvFile
 from cohortrisk.sources.transport import cut_files, decode_numbers, decode_values, describe_files
 from tests.builders import ibm_float, raw_table, transport_file
-from tests.support import assert_same_rows, largest_partition, physical_plan, rows_of
+from tests.support import (
+    assert_same_rows,
+    largest_partition,
+    lose_all_executors,
+    physical_plan,
+    rows_of,
+)
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -86,6 +95,61 @@ def test_a_folder_may_mix_large_small_and_compressed_files(spark, tmp_path, conf
     assert_same_rows(scan_csv(spark, f"{tmp_path}/*.csv", schema), many * 2 + few)
 
 
+PACKERS = {
+    "gz": lambda content: gzip.compress(content[:5000]) + gzip.compress(content[5000:]),
+    "bz2": bz2.compress,
+}
+
+
+@pytest.mark.parametrize("ending", PACKERS)
+def test_one_compressed_file_is_parsed_by_many_tasks(spark, tmp_path, configure, ending):
+    configure(SPLIT_BYTES, "5000")
+    rows, content = notes(3000)
+    (tmp_path / f"in.csv.{ending}").write_bytes(PACKERS[ending](content))
+    table = scan_csv(spark, str(tmp_path))
+    lose_all_executors(spark)
+    assert largest_partition(table) < len(rows) / 10
+    assert_same_rows(table, rows)
+
+
+def test_what_tasks_cannot_unpack_is_left_to_spark(spark, tmp_path, configure, monkeypatch):
+    configure(SPLIT_BYTES, "1000")
+    rows, content = notes(800)
+    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(content))
+    assert_same_rows(scan_csv(spark, str(tmp_path)), rows)
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content))
+    monkeypatch.setattr(direct, "reaches", lambda path: str(tmp_path) in path)
+    assert_same_rows(scan_csv(spark, str(tmp_path)), rows * 2)
+
+
+@pytest.mark.parametrize("split", ["1MB", "1000"])
+@pytest.mark.parametrize(
+    ("header", "names"),
+    [(",a,b", ["Unnamed: 0", "a", "b"]), ("a,A,a", ["a", "A.1", "a.2"])],
+)
+def test_blank_and_repeated_names_are_made_distinct(
+    spark, tmp_path, configure, split, header, names
+):
+    configure(SPLIT_BYTES, split)
+    rows = [(f"row {at}", at, at / 2) for at in range(300)]
+    lines = [header, *(",".join(map(str, row)) for row in rows)]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    (tmp_path / "small.csv").write_text("\n".join(lines[:3]))
+    table = scan_csv(spark, str(tmp_path))
+    assert table.columns == names
+    assert_same_rows(table, rows + rows[:2])
+
+
+def test_files_need_one_and_the_same_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("")
+    with pytest.raises(InputError, match="has no header"):
+        scan_csv(spark, str(tmp_path))
+    (tmp_path / "a.csv").write_text(",a,b\nx,1,2\n")
+    (tmp_path / "b.csv").write_text(",b,a\nx,2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        scan_csv(spark, str(tmp_path))
+
+
 def test_a_wrong_header_or_a_malformed_record_stops_a_split_read(spark, tmp_path, configure):
     configure(SPLIT_BYTES, "500")
     (tmp_path / "in.csv").write_text("a,b\n" + "1,2\n" * 400 + "1,2,3\n")
@@ -120,6 +184,15 @@ def test_one_transport_file_is_read_by_many_tasks(spark, tmp_path, configure):
     assert_same_rows(table.select("row_id", "seqn"), [(n + 1, n) for n in range(4000)])
 
 
+def test_any_choice_of_variables_can_be_decoded_without_the_others():
+    layout = ["A", ("SITE", "text", 5), ("B", "number", 3)]
+    content = transport_file(layout, [[n, "north", -n] for n in range(5)])
+    variables, start, _ = xport.read_header(pa.BufferReader(content))
+    numbers = xport.decode_numbers(content[start:], variables, [2, 0])
+    assert numbers.tolist() == [[0, -1, -2, -3, -4], [0, 1, 2, 3, 4]]
+    assert xport.decode_numbers(content[start:], variables, []).shape == (0, 5)
+
+
 def test_a_transport_file_may_pass_two_gigabytes(spark, tmp_path):
     width, n_records = 32_000, 70_000
     header = transport_file(["SEQN", ("FILLER", "number", width - 8)], [])
