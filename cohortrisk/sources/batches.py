@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ class BatchTable(ABC):
         self._columns = StructType.fromDDL(schema).names
         self._compact_after = compact_after
         self._newest = outputs.find_current(spark, folder)
+        self._additions: dict[Batch, outputs.Version] = {}
+        self._read_through = 0
 
     @property
     def batches(self) -> list[Batch]:
@@ -43,9 +46,14 @@ class BatchTable(ABC):
         return list(self.additions())
 
     def additions(self) -> dict[Batch, outputs.Version]:
-        """The version that added each batch, in order. This reads the table's whole history."""
-        versions = list(outputs.history(self._spark, self._folder))[::-1]
-        return {v.facts["batch"]: v for v in versions if not v.facts["n_merges"]}
+        """The version that added each batch, in order. Only the first call reads all history."""
+        if self._newest and self._newest.number > self._read_through:
+            history = outputs.history(self._spark, self._folder)
+            unread = list(takewhile(lambda version: version.number > self._read_through, history))
+            added = (version for version in reversed(unread) if not version.facts["n_merges"])
+            self._additions |= {version.facts["batch"]: version for version in added}
+            self._read_through = unread[0].number
+        return dict(self._additions)
 
     def holds(self, batch: Batch) -> bool:
         return self._newest is not None and batch <= self._newest.facts["batch"]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortrisk.errors import InputError
 from cohortrisk.operators.key_filter import KeyFilter
 from cohortrisk.session import small_table
-from cohortrisk.sources import buckets, outputs
+from cohortrisk.sources import buckets, filesystem, outputs
 from cohortrisk.sources.batches import BucketedTable
 from tests.support import (
     Interrupted,
@@ -87,6 +88,16 @@ def test_a_table_that_grows_by_small_batches_keeps_its_buckets_small(spark, tmp_
     assert n_rows_in(opened) < 250 and table.read().count() == 1000
 
 
+def test_an_open_table_does_not_read_its_history_again(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch in range(5):
+        with mock.patch.object(filesystem, "read_text", wraps=filesystem.read_text) as reads:
+            table.add(batch, small_table(spark, [(batch, 0)], SCHEMA), n_rows=1)
+            assert table.batches == list(range(batch + 1))
+            assert table.changes(since=batch).count() == 1
+        assert reads.call_count <= 2
+
+
 def test_many_tasks_write_a_hot_keys_bucket(spark, tmp_path, configure):
     configure(buckets.ROWS_SETTING, "1000")
     rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS value")
