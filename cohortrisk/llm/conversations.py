@@ -17,9 +17,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.bloom import BloomFilter
+from cohortrisk.operators.keyed import union_all
 from cohortrisk.operators.ordering import SLICE, sort_into_slices
 from cohortrisk.operators.skew import HOT_KEY_ROWS, find_hot_keys
 from cohortrisk.sources.tables import require_columns
+from cohortrisk.workspace import checkpoint_counted
+
+_PLACE = ["conv_id", "turn"]
 
 
 def _sums(amounts: dict[str, Column], keys: Sequence[str], order: Sequence) -> dict[str, Column]:
@@ -50,6 +55,15 @@ def running_totals(
     return usual.unionByName(sliced.join(offsets, SLICE).select(*rows.columns, *totals))
 
 
+def _cleaned(rows: DataFrame) -> DataFrame:
+    require_columns(rows, "conversations", ["conv_id", "turn", "role", "text"])
+    return rows.selectExpr(
+        "bigint(conv_id) AS conv_id",
+        "turn",
+        *(f"make_valid_utf8(coalesce(string({name}), '')) {name}" for name in ("role", "text")),
+    ).where("conv_id IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class Conversations:
     """``turns`` has ``conv_id``, ``role``, ``text`` and the turn's ``depth``, from 1 without gaps.
@@ -63,12 +77,25 @@ class Conversations:
     @classmethod
     def of(cls, rows: DataFrame, long_from: int = HOT_KEY_ROWS) -> Self:
         """Put a table's turns in order. ``long_from`` picks a route and never changes a result."""
-        require_columns(rows, "conversations", ["conv_id", "turn", "role", "text"])
-        turns = rows.selectExpr(
-            "bigint(conv_id) AS conv_id",
-            "turn",
-            *(f"make_valid_utf8(coalesce(string({name}), '')) {name}" for name in ("role", "text")),
-        ).where("conv_id IS NOT NULL")
+        turns = _cleaned(rows)
+        return cls._numbered(turns, find_hot_keys(turns, ["conv_id"], long_from))
+
+    @classmethod
+    def summarized(cls, rows: DataFrame, long_from: int, **summaries: Column) -> Self:
+        """Like ``of``, with some summaries of each turn in place of its text.
+
+        A text is then needed only to break a tie, so no others are shuffled.
+        """
+        turns = _cleaned(rows)
         long = find_hot_keys(turns, ["conv_id"], long_from)
+        ties, n_ties = checkpoint_counted(turns.groupBy(*_PLACE).count().where("count > 1"))
+        turns = turns.withColumns(summaries)
+        if bloom := BloomFilter.of(ties, _PLACE, n_ties):
+            maybe_tied, untied = bloom.split(turns)
+            turns = union_all([maybe_tied, untied.drop("text")])
+        return cls(cls._numbered(turns, long).turns.drop("text"), long)
+
+    @classmethod
+    def _numbered(cls, turns: DataFrame, long: DataFrame | None) -> Self:
         numbered = running_totals(turns, long, ["turn", "role", "text"], depth=F.lit(1))
         return cls(numbered.drop("turn"), long)

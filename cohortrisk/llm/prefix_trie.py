@@ -5,9 +5,9 @@
 2. An anti-join drops the sequences that are a proper prefix of another. The rest are the leaves.
 3. The prefixes of all sequences, aggregated by weight, are the nodes.
 
-No step walks the trie. A node lies on the path of its smallest member, and so does every ancestor
-of it. A subtree's total is therefore the sum, over the paths through its top, of what lies on each
-from there down.
+No step walks the trie. A node is *owned* by its smallest member, which then owns the rest of its
+path too. Once a sequence knows where its own stretch begins, it can tell by itself what it adds to
+the children, leaves and savings of every node above, so each figure is a plain sum.
 
 A prefix is known by 128 bits: the sum of its turns' SHA-256 digests, each taken with its depth.
 Unlike a chain of hashes, such a sum can be taken in slices, so even an endless conversation is
@@ -37,7 +37,9 @@ IDS_PER_CHUNK = 2**16
 _WORD = r"[^\x20\x09-\x0D]+"
 _N_LIMBS = 4
 _NODE = ["node", "parent", "depth", "role", "n_words"]
-_PLACE = ["conv_id", "depth"]
+_SEQUENCE = ["conv_id", "weight", "length", "total_words"]
+_LEAST = ["conv_id", "parent_conv_id", "first_end"]
+_SUMMED = ["n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens"]
 _DIGESTS_PER_BATCH = 10_000
 
 
@@ -47,56 +49,103 @@ def _key(limbs: Iterator[Column]) -> Column:
 
 def _root() -> list[Column]:
     key = _key(F.lit(0) for _ in range(_N_LIMBS))
-    return [key.alias("node"), F.expr("0L AS depth"), F.expr("0L AS n_words")]
-
-
-def _steps(source: Conversations) -> DataFrame:
-    """Each turn as the ``_NODE`` that it leads to, without its text."""
-    digest = F.sha2(F.concat_ws(":", "depth", F.length("role"), "role", "text"), 256)
-    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long")
-    turns = source.turns.select(*_PLACE, "role", digest.alias("digest"), n_words.alias("n_words"))
+    zeros = (F.expr(f"0L AS {name}") for name in ("depth", "n_words", "words_so_far"))
+    return [key.alias("node"), *zeros]
+
+
+def _steps(conversations: DataFrame, long_from: int) -> DataFrame:
+    """Each turn as the ``_NODE`` that it leads to, with its conversation's ``words_so_far``."""
+    said = F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)
+    source = Conversations.summarized(
+        conversations,
+        long_from,
+        said=F.unhex(F.substring(said, 1, 8 * _N_LIMBS)),
+        n_words=F.regexp_count("text", F.lit(_WORD)).cast("long"),
+    )
+    turns = source.turns.withColumn("digest", F.expr("sha2(said || binary(string(depth)), 256)"))
     limbs = {
         f"limb{at}": F.conv(F.substring("digest", 8 * at + 1, 8), 16, 10).cast("long")
         for at in range(_N_LIMBS)
     }
+    amounts = {f"{limb}_sum": F.col(limb) for limb in limbs} | {"words_so_far": F.col("n_words")}
     keys = {
-        "node": _key(map(F.col, limbs)),
-        "parent": _key(F.col(total) - own for total, own in limbs.items()),
+        "node": _key(F.col(f"{limb}_sum") for limb in limbs),
+        "parent": _key(F.col(f"{limb}_sum") - F.col(limb) for limb in limbs),
     }
-    summed = running_totals(turns, source.long, ["depth"], **limbs)
-    return summed.withColumns(keys).select("conv_id", *_NODE)
+    summed = running_totals(turns.withColumns(limbs), source.long, ["depth"], **amounts)
+    return summed.withColumns(keys).select("conv_id", *_NODE, "words_so_far")
 
 
 def _end_lists(steps: DataFrame, members: DataFrame | None, ids_per_chunk: int) -> DataFrame:
     if members is not None:
         listed = members.selectExpr("bigint(conv_id) AS conv_id").dropna()
         steps = union_all([steps, listed.select("conv_id", *_root())])
-    whole = steps.groupBy("conv_id").agg(F.expr("max(struct(depth, node)) AS last"))
+    whole = steps.groupBy("conv_id").agg(F.expr("max(struct(depth, words_so_far, node)) AS last"))
     chunk = F.expr(f"conv_id DIV {ids_per_chunk} AS chunk")
     ids = F.expr("sort_array(collect_list(conv_id)) AS conv_ids")
-    return whole.groupBy("last.node", "last.depth", chunk).agg(ids)
-
-
-def _subtree_totals(
-    paths: DataFrame, nodes: DataFrame, leaves: DataFrame, long: DataFrame | None
-) -> DataFrame:
-    savings = nodes.where("n_convs > 1").selectExpr(*_PLACE, "(n_convs - 1) * n_words AS saving")
-    marks = union_all([savings, leaves.selectExpr(*_PLACE, "1L AS leaf")])
-    own = marks.groupBy(*_PLACE).agg(F.expr("sum(saving) AS saving"), F.expr("sum(leaf) AS leaf"))
-    marked = paths.select("node", *_PLACE).join(shuffled(own), _PLACE, "left").fillna(0)
-    below = running_totals(
-        marked, long, [F.desc("depth")], saved_tokens=F.col("saving"), n_leaves=F.col("leaf")
+    return whole.groupBy("last.node", "last.depth", "last.words_so_far", chunk).agg(ids)
+
+
+def _sequences(ends: DataFrame) -> Lookup:
+    """Each distinct conversation as a ``_SEQUENCE``, with the node that is its ``end``."""
+    names = {"node": "end", "depth": "length", "words_so_far": "total_words"}
+    collapsed = (
+        ends.withColumnsRenamed(names)
+        .groupBy(*names.values())
+        .agg(F.expr("min(conv_ids[0]) AS conv_id"), F.expr("sum(size(conv_ids)) AS weight"))
     )
-    children = nodes.where("depth > 0").selectExpr("parent AS node", "1 AS child")
-    return (
-        union_all([below, children])
-        .groupBy("node")
+    return Lookup.of(collapsed, ["conv_id"], "length")
+
+
+def _paths(sequences: Lookup, steps: DataFrame) -> DataFrame:
+    """Each sequence beside every one of its prefixes, from the root on."""
+    return union_all([sequences.attach(steps), sequences.table.select("*", *_root())])
+
+
+def _placed(sequences: Lookup, steps: DataFrame) -> Lookup:
+    """The sequences with their place among the others.
+
+    ``n_shared`` of a sequence's prefixes belong to another sequence too, and ``n_foreign`` of them
+    are owned by one: the last by its ``host``. The prefixes after those add its ``own_words``.
+    """
+    paths = checkpoint(_paths(sequences, steps).select(*_SEQUENCE, "node", "words_so_far"))
+    prefixes = paths.groupBy("node").agg(F.expr("min(conv_id) owner"), F.expr("count(*) n_paths"))
+    shared = Lookup.of(prefixes.where("n_paths > 1"), ["node"], "n_paths")
+    # Sequences are distinct, so another one that reaches a sequence's end goes on beyond it.
+    leaves = shared.exclude(sequences.table.selectExpr(*_SEQUENCE, "end AS node", "1 AS leaf"))
+    foreign = "FILTER (WHERE owner != conv_id)"
+    places = (
+        union_all([shared.attach(paths), leaves])
+        .groupBy(*_SEQUENCE)
         .agg(
-            F.expr("count(child) AS n_children"),
-            F.expr("sum(n_leaves) AS n_leaves"),
-            F.expr("sum(saved_tokens) AS saved_tokens"),
+            F.expr("count(leaf) AS n_leaves"),
+            F.expr("count(owner) AS n_shared"),
+            F.expr(f"count(owner) {foreign} AS n_foreign"),
+            F.expr(f"max(owner) {foreign} AS host"),
+            F.expr(f"total_words - coalesce(max(words_so_far) {foreign}, 0) AS own_words"),
         )
     )
+    return Lookup.of(places, ["conv_id"], "length")
+
+
+def _nodes(placed: Lookup, steps: DataFrame) -> DataFrame:
+    """Add up what each sequence gives to its prefixes. Those that it has alone need no shuffle."""
+    words_left = "(total_words - words_so_far + n_words)"
+    shares = _paths(placed, steps).selectExpr(
+        *_NODE,
+        "conv_id",
+        "IF(depth > n_foreign, conv_id, IF(depth = n_foreign, host, NULL)) AS parent_conv_id",
+        "IF(depth = length, conv_id, NULL) AS first_end",
+        "weight AS n_convs",
+        "IF(depth = length, weight, 0) AS n_ends",
+        "bigint(depth + 1 BETWEEN n_foreign AND length) AS n_children",
+        "n_leaves",
+        f"weight * {words_left} - least({words_left}, own_words) AS saved_tokens",
+        "depth < n_shared AS is_shared",
+    )
+    totals = [*(F.min(c).alias(c) for c in _LEAST), *(F.sum(c).alias(c) for c in _SUMMED)]
+    shared = shares.where("is_shared").groupBy(*_NODE).agg(*totals)
+    return shared.unionByName(shares.where("NOT is_shared").drop("is_shared"))
 
 
 def _hash_end_lists(batches: tasks.Batches) -> tasks.Batches:
@@ -121,8 +170,9 @@ class PrefixTrie:
 
     ``nodes`` has each node's key ``node`` and that of its ``parent``; its ``depth``; the ``role``
     and ``n_words`` of its last turn; its smallest member ``conv_id``, in which that turn can be
-    looked up, and ``parent_conv_id``; ``n_convs`` and ``n_children``; and, for its subtree,
-    ``n_leaves`` and ``saved_tokens``, the words that sharing spares all members but one.
+    looked up, and ``parent_conv_id``; ``n_convs`` and ``n_children``; the number ``n_ends`` of
+    members that go no further, and the ``first_end`` of them; and, for its subtree, ``n_leaves``
+    and ``saved_tokens``, the words that sharing spares all members but one.
 
     ``ends`` lists the members that go no further: a ``node`` has one row of sorted ``conv_ids`` per
     ``chunk`` of the range of ids, so that no row grows with the number of copies.
@@ -146,38 +196,25 @@ class PrefixTrie:
         without a ``conv_id`` are left out and other columns ignored. Without any conversation
         there is no node, not even a root. The last two parameters bound memory and nothing else.
         """
-        source = Conversations.of(conversations, long_from)
-        steps = checkpoint(_steps(source))
+        steps = checkpoint(_steps(conversations, long_from))
         ends = checkpoint(_end_lists(steps, members, ids_per_chunk))
-        collapsed = ends.groupBy(F.col("node").alias("end"), F.col("depth").alias("length")).agg(
-            F.expr("min(conv_ids[0]) AS conv_id"), F.expr("sum(size(conv_ids)) AS weight")
-        )
-        sequences = Lookup.of(collapsed, ["conv_id"], "length")
-        roots = sequences.table.select("conv_id", "weight", *_root())
-        paths = checkpoint(union_all([sequences.attach(steps).drop("end", "length"), roots]))
-
-        proper_prefixes = paths.where("depth > 0").selectExpr("parent AS end").distinct()
-        leaves = sequences.table.join(shuffled(proper_prefixes), "end", "left_anti")
-        nodes = checkpoint(
-            paths.groupBy(*_NODE).agg(F.expr("min(conv_id) conv_id"), F.expr("sum(weight) n_convs"))
-        )
-        leaves = leaves.selectExpr("conv_id", "length AS depth")
-        totals = _subtree_totals(paths, nodes, leaves, source.long)
-        nodes = checkpoint(nodes.join(shuffled(totals), "node"))
-
-        parents = nodes.where("n_children > 0").selectExpr(
-            "node AS parent", "conv_id AS parent_conv_id", "n_children AS n_siblings"
-        )
-        nodes = Lookup.of(parents, ["parent"], "n_siblings").attach(nodes, "left")
-        return cls(nodes.drop("n_siblings"), ends.drop("depth"))
+        nodes = checkpoint(_nodes(_placed(_sequences(ends), steps), steps))
+        return cls(nodes, ends.select("node", "chunk", "conv_ids"))
 
     def with_end_digests(self) -> DataFrame:
         """``nodes`` with ``ends_sha256``, the digest of a node's end list, joined by commas.
 
-        SHA-256 cannot be taken in slices, so a list streams through one task, a chunk at a time.
+        Only lists of several members are fetched. SHA-256 cannot be taken in slices, so each of
+        them streams through one task, a chunk at a time.
         """
-        chunks = self.ends.selectExpr("node", "chunk", "array_join(conv_ids, ',') AS ids")
-        in_order = chunks.repartition("node").sortWithinPartitions("node", "chunk")
+        several = self.nodes.where("n_ends > 1")
+        in_order = (
+            self.ends.join(shuffled(several), "node", "left_semi")
+            .selectExpr("node", "chunk", "array_join(conv_ids, ',') AS ids")
+            .repartition("node")
+            .sortWithinPartitions("node", "chunk")
+        )
         digests = tasks.map_batches(in_order, _hash_end_lists, "node binary, ends_sha256 string")
-        of_none = {"ends_sha256": hashlib.sha256().hexdigest()}
-        return self.nodes.join(shuffled(digests), "node", "left").fillna(of_none)
+        of_one_at_most = F.expr("sha2(coalesce(string(first_end), ''), 256)")
+        others = self.nodes.where("n_ends <= 1").withColumn("ends_sha256", of_one_at_most)
+        return others.unionByName(several.join(shuffled(digests), "node"))

@@ -5,14 +5,16 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortrisk.llm import queries
 from cohortrisk.llm.conversations import Conversations
 from cohortrisk.llm.prefix_trie import PrefixTrie
+from cohortrisk.operators import bloom
 from cohortrisk.session import small_table
 from tests.llm.builders import conversations, in_turn_order, odd_conversations, with_clashes
-from tests.support import assert_same_rows, largest_partition, lose_all_executors
+from tests.support import assert_same_rows, largest_partition, lose_all_executors, shuffled_bytes
 
 REPORTED = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256"
 
@@ -82,7 +84,24 @@ def test_no_task_numbers_a_whole_long_conversation(spark, as_if_large):
     assert_same_rows(figures, [(0, 30_000, 30_000), (1, 30_000, 30_000)])
 
 
-def test_odd_rows_have_their_stated_results(spark):
+def test_only_the_texts_of_tied_turns_are_shuffled(spark, as_if_large):
+    n_turns, n_bytes = 2000, 6400
+    noise = f"transform(sequence(1, {n_bytes // 64}), at -> sha2(id % 1000 || ':' || at, 256))"
+    turns = spark.range(0, n_turns, 1, 4).selectExpr(
+        "id DIV 4 AS conv_id",
+        "IF(id < 20, 0, id % 4) AS turn",
+        "'user' AS role",
+        f"concat_ws(' ', {noise}) AS text",
+    )
+    found = []
+    spent = shuffled_bytes(spark, lambda: found.extend(queries.shared_prefixes(turns).collect()))
+    assert spent < n_turns * n_bytes / 10
+    assert_same_rows(found, brute_force(in_turn_order(list(map(tuple, turns.collect())))))
+
+
+@pytest.mark.parametrize("filter_bytes", ["1MB", "0"])
+def test_odd_rows_have_their_stated_results(spark, configure, filter_bytes):
+    configure(bloom.MAX_BYTES_SETTING, filter_bytes)
     found = queries.shared_prefixes(with_clashes(conversations(spark, odd_conversations())))
     assert_same_rows(found, brute_force(in_turn_order(odd_conversations())))
 
