@@ -152,18 +152,26 @@ class Classifier:
 
 
 def cross_validate(
-    rows: DataFrame, learner: Learner, scaler: Standardizer, n_folds: int = N_FOLDS
+    rows: DataFrame,
+    learner: Learner,
+    scaler: Standardizer,
+    n_folds: int = N_FOLDS,
+    scale_per_fold: bool = False,
 ) -> DataFrame:
     """Predict each ``fold`` by a fit on the others. Small fits run at the same time.
 
-    Returns the weighted examples, each with its fold, its class and its prediction.
+    Returns the weighted examples, each with its fold, its class and its prediction. The study
+    scales all folds alike, which lets a held-out fold inform its own fit. With ``scale_per_fold``
+    each fit is scaled by the figures of its own rows instead.
     """
     columns = [*scaler.columns, LABEL, "fold"]
     examples = weighted_examples(rows, columns, learner.layout)
     at_once = max(1, _EXAMPLES_AT_ONCE // max(1, examples.count()))
 
     def held_out(fold: int) -> DataFrame:
-        fitted = Classifier.from_examples(examples.where(f"fold != {fold}"), learner, scaler)
+        others = F.col("fold") != fold
+        scaling = Standardizer.fit(rows.where(others), scaler.columns) if scale_per_fold else scaler
+        fitted = Classifier.from_examples(examples.where(others), learner, scaling)
         return checkpoint(fitted.apply(examples.where(f"fold = {fold}")).drop("probabilities"))
 
     folds = (partial(held_out, fold) for fold in range(1, n_folds + 1))

@@ -55,6 +55,7 @@ class Experiment:
     """The usable training and test rows, with the scaling and the classes of the former.
 
     ``set_aside`` counts the rows of each table that lack a feature. ``seed`` decides the splits.
+    For ``scale_per_fold`` see ``cross_validate``.
     """
 
     training: DataFrame
@@ -63,9 +64,16 @@ class Experiment:
     classes: list[str]
     set_aside: DataFrame
     seed: int
+    scale_per_fold: bool = False
 
     @classmethod
-    def of(cls, rebalanced: DataFrame, labelled: DataFrame, seed: int = SEED) -> Self:
+    def of(
+        cls,
+        rebalanced: DataFrame,
+        labelled: DataFrame,
+        seed: int = SEED,
+        scale_per_fold: bool = False,
+    ) -> Self:
         """Train on the result of ``rebalance`` and test on labelled participants."""
         rebalanced = checkpoint(rebalanced.select(*TRAINING_KEY, *FEATURES, LABEL))
         training = complete_rows(rebalanced)
@@ -78,7 +86,8 @@ class Experiment:
             incomplete_rows(rows).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
             for name, rows in (("training", rebalanced), ("test", labelled))
         )
-        return cls(training, complete_rows(labelled), scaler, list(sizes), set_aside, seed)
+        test = complete_rows(labelled)
+        return cls(training, test, scaler, list(sizes), set_aside, seed, scale_per_fold)
 
     @property
     def spark(self) -> SparkSession:
@@ -192,7 +201,8 @@ class Experiment:
         return checkpoint(metrics.confusion_counts(scored, LABEL, PREDICTION, _RUN, "n"))
 
     def _fold_counts(self, name: str, folds: DataFrame, learner: Learner) -> DataFrame:
-        scored = cross_validate(folds, learner, self.scaler).withColumn("evaluation", F.lit(name))
+        scored = cross_validate(folds, learner, self.scaler, scale_per_fold=self.scale_per_fold)
+        scored = scored.withColumn("evaluation", F.lit(name))
         return metrics.confusion_counts(scored, LABEL, PREDICTION, _RUN, WEIGHT)
 
     def _summarize(self, counts: DataFrame, names: Sequence[str], **extra: DataFrame) -> Evaluation:

@@ -2,6 +2,7 @@
 
 import math
 import weakref
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -171,6 +172,16 @@ def test_a_fold_is_predicted_without_its_own_rows(planted):
         assert set(rows_of(validated.select("fold", "predicted_risk"))) == expected
 
 
+def test_a_fold_can_be_kept_out_of_its_own_scaling(planted):
+    rows, scaler = planted
+    halves = rows.where("fold <= 2")
+    with mock.patch.object(Classifier, "from_examples", wraps=Classifier.from_examples) as fits:
+        cross_validate(halves, Logistic(), scaler, n_folds=2, scale_per_fold=True)
+    signals = halves.toPandas().groupby("fold").signal
+    used = sorted(call.args[2].figures["signal"] for call in fits.call_args_list)
+    assert np.allclose(used, np.column_stack([signals.mean(), signals.std(ddof=0)]))
+
+
 def test_a_test_class_unseen_in_training_is_rejected(spark, small_data):
     enriched = spark.createDataFrame(run_sql("enrich_cohort", small_data))
     experiment = Experiment.of(rebalance(enriched).where("synthetic_risk != 'Low Risk'"), enriched)
