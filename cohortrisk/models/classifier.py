@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.functions.values import quoted, texts_sql
+from cohortrisk.models.branches import BranchedForest
 from cohortrisk.models.examples import WEIGHT, feature_vector, weighted_examples
 from cohortrisk.models.learners import Learner
 from cohortrisk.models.tree_groups import GroupedForest
@@ -32,8 +33,11 @@ _MODEL_TYPES = {
     "logistic": LogisticRegressionModel,
     "forest": RandomForestClassificationModel,
     "grouped_forest": GroupedForest,
+    "branched_forest": BranchedForest,
 }
 
+Model = LogisticRegressionModel | RandomForestClassificationModel | GroupedForest | BranchedForest
+
 
 def _features(scaler: Standardizer) -> Column:
     return feature_vector(scaler.z_scores(), len(scaler.columns))
@@ -63,7 +67,7 @@ class Classifier:
 
     scaler: Standardizer
     classes: list[str]
-    model: LogisticRegressionModel | RandomForestClassificationModel | GroupedForest | None
+    model: Model | None
 
     @classmethod
     def fit(cls, rows: DataFrame, learner: Learner, scaler: Standardizer) -> Self:
@@ -127,7 +131,7 @@ class Classifier:
         features = self.scaler.columns
         if self.model is None:
             return ranked_importances(spark, features, [0.0] * len(features))
-        if isinstance(self.model, GroupedForest):
+        if isinstance(self.model, GroupedForest | BranchedForest):
             return ranked_importances(spark, features, self.model.importances())
         return ranked_importances(spark, features, self.model.featureImportances.toArray())
 

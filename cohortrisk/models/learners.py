@@ -1,4 +1,4 @@
-"""The study's two kinds of learner, as settings for MLlib estimators."""
+"""The study's two kinds of learner, as settings for the estimators that fit them."""
 
 from dataclasses import dataclass, replace
 from typing import ClassVar
@@ -13,8 +13,10 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from cohortrisk.functions.randomness import SEED
+from cohortrisk.models.branches import BranchedForest, BranchGrower
 from cohortrisk.models.examples import WEIGHT, Layout
 from cohortrisk.models.tree_groups import GroupedForest
+from cohortrisk.models.trees import Growth
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,7 @@ class Forest:
 
     A leaf can stay impure, where no binned split of the features drawn for it gains anything.
     A classifier that could outgrow ``max_nodes`` is fitted and stored in groups of trees.
+    Beyond ``max_mllib_rows`` it is grown by the same rules in branches of ``max_branch_cells``.
     """
 
     n_trees: int = 100
@@ -62,6 +65,8 @@ class Forest:
     features_per_split: int = 3
     seed: int = SEED
     max_nodes: int = 5_000_000
+    max_mllib_rows: int = 50_000
+    max_branch_cells: int = 250_000
 
     # Every tree draws its own bootstrap sample of the rows, so equal rows cannot be folded.
     layout: ClassVar[Layout] = Layout(min_rows_per_task=2_500, folded=False)
@@ -74,7 +79,9 @@ class Forest:
 
     def fit(
         self, examples: DataFrame, n_rows: int
-    ) -> RandomForestClassificationModel | GroupedForest:
+    ) -> RandomForestClassificationModel | GroupedForest | BranchedForest:
+        if n_rows > self.max_mllib_rows:
+            return self._grower(examples).fit(examples, n_rows)
         # A bootstrap sample holds under two thirds of the rows, and each leaf needs one of them.
         most_nodes = min(4 * n_rows // 3 + 1, 2 ** (self.max_depth + 1))
         at_once = max(1, self.max_nodes // most_nodes)
@@ -86,6 +93,13 @@ class Forest:
         """Each split picks from all features."""
         return RandomForestRegressor(labelCol=target, **self._settings("all"))
 
+    def _grower(self, examples: DataFrame) -> BranchGrower:
+        n_features = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+        n_classes = len(examples.schema["label"].metadata["ml_attr"]["vals"])
+        sizes = n_features, self.max_bins, n_classes
+        rules = Growth(*sizes, self.features_per_split, self.max_depth)
+        return BranchGrower(rules, self.n_trees, self.max_branch_cells, self.max_nodes, self.seed)
+
     def _settings(self, candidates: str) -> dict:
         return {
             "numTrees": self.n_trees,
