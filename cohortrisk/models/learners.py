@@ -69,7 +69,10 @@ class Forest:
     max_branch_cells: int = 250_000
 
     # Every tree draws its own bootstrap sample of the rows, so equal rows cannot be folded.
-    layout: ClassVar[Layout] = Layout(min_rows_per_task=2_500, folded=False)
+    # MLlib keeps a draw and a node for each row and tree, and reads 1.5 KB a row in every pass.
+    layout: ClassVar[Layout] = Layout(
+        min_rows_per_task=2_500, folded=False, max_rows_per_task=50_000
+    )
 
     def classifier(self, n_trees: int, group: int = 0) -> RandomForestClassifier:
         """One group of the trees. Each split picks from ``features_per_split`` random features."""
