@@ -1,5 +1,6 @@
 """Keeping work even when a few keys or a few files hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from cohortrisk.functions.randomness import SEED
 from cohortrisk.session import shuffle_partitions, small_table
 
 HOT_KEY_ROWS = 10_000
+ROWS_PER_TASK = 250_000
 _HOT_KEYS_PER_PARTITION = 16
 _PROBES_PER_HOT_KEY = 32
 
@@ -50,6 +52,33 @@ def find_hot_keys(
     return F.broadcast(small_table(spark, largest, hot.schema.toDDL())) if largest else None
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core, and to leave each about ``ROWS_PER_TASK`` at most."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
+def merge_groups(
+    rows: DataFrame, keys: Sequence[str], merged: dict[str, Column], n_tasks: int
+) -> DataFrame:
+    """Aggregate the ``merged`` columns over all the others, in ``n_tasks`` dealt by ``keys``.
+
+    A plain aggregate first hashes every group in a whole file split, which takes gigabytes where
+    most rows are groups of their own. Here only hot keys are merged before the shuffle. They are
+    merged again after it, so the aggregates have to accept their own results.
+    """
+
+    def merge(part: DataFrame) -> DataFrame:
+        groups = part.groupBy(*(name for name in rows.columns if name not in merged))
+        return groups.agg(*(value.alias(name) for name, value in merged.items()))
+
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    hot, thinned = find_hot_keys(hashed, ["_key"]), rows
+    if hot is not None:
+        others = hashed.join(hot, "_key", "left_anti").drop("_key")
+        thinned = others.unionByName(merge(hashed.join(hot, "_key", "left_semi")))
+    return merge(thinned.repartition(n_tasks, *keys))
+
+
 def join_details(
     parents: DataFrame,
     details: DataFrame,

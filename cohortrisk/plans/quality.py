@@ -1,5 +1,7 @@
 """Audits of the raw report tables: what cleaning removes, and what is wrong with the rest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from cohortrisk.functions.values import missing_to_null, parse_number
 from cohortrisk.operators.distributions import box_outliers
 from cohortrisk.operators.keyed import presence_flags, union_all
 from cohortrisk.operators.lookup import Lookup
-from cohortrisk.operators.skew import shuffled
+from cohortrisk.operators.skew import merge_groups, shuffled, tasks_for
 from cohortrisk.plans.cases import (
     DEFAULT_RULES,
     CaseRules,
@@ -19,6 +21,7 @@ from cohortrisk.plans.cases import (
     version_rank,
 )
 from cohortrisk.plans.reports import LISTS
+from cohortrisk.session import in_parallel
 from cohortrisk.sources.tables import ReportTables, keyed_details, require_columns
 from cohortrisk.workspace import checkpoint
 
@@ -77,12 +80,18 @@ def attrition(tables: ReportTables, rules: CaseRules = DEFAULT_RULES) -> DataFra
     )
 
 
-def _count_first_sendings(rows: DataFrame) -> DataFrame:
-    """Per table and ``quarter_key``, the rows that repeat no earlier one."""
+def _named(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.withColumn("table_name", F.lit(f"report_{kind}"))
+
+
+def _count_first_sendings(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Per ``quarter_key``, the rows that repeat no earlier one."""
     content = [name for name in rows.columns if name not in ("row_id", "quarter_id")]
     # A number in place of the quarter's name lets Spark hash the rows instead of sorting them.
-    first = rows.groupBy(*content).agg(F.expr("min_by(xxhash64(quarter_id), row_id) quarter_key"))
-    return first.groupBy("table_name", "quarter_key").agg(F.count("*").alias("n_first"))
+    sent = rows.withColumn("quarter_key", F.xxhash64("quarter_id")).drop("quarter_id")
+    earliest = {"quarter_key": F.min_by("quarter_key", "row_id"), "row_id": F.min("row_id")}
+    first = merge_groups(sent, content, earliest, tasks_for(rows.sparkSession, n_rows))
+    return first.groupBy("quarter_key").agg(F.count("*").alias("n_first"))
 
 
 def link_audit(tables: ReportTables) -> DataFrame:
@@ -91,16 +100,23 @@ def link_audit(tables: ReportTables) -> DataFrame:
     def with_nulls(kind: str) -> DataFrame:
         rows, name = getattr(tables, kind), f"report_{kind}"
         require_columns(rows, name, ["row_id", "quarter_id", "primaryid"])
-        return missing_to_null(rows, keep=["quarter_id"]).withColumn("table_name", F.lit(name))
+        return missing_to_null(rows, keep=["quarter_id"])
 
-    keys = ["table_name", "quarter_id"]
+    spark, keys = tables.demo.sparkSession, ["table_name", "quarter_id"]
     details = [with_nulls(kind) for kind in LISTS]
-    known = with_nulls("demo").groupBy("primaryid").agg(F.min("quarter_id").alias("since"))
+    versions = with_nulls("demo").selectExpr("primaryid", "quarter_id AS since")
+    n_versions, *sizes = in_parallel(spark, *(rows.count for rows in (versions, *details)))
+    n_tasks = tasks_for(spark, n_versions + sum(sizes))
+    ids = (rows.selectExpr("quarter_id", "primaryid", "1L AS n") for rows in details)
+    linking = union_all(map(_named, ids, LISTS))
+    known, counted, *firsts = in_parallel(
+        spark,
+        partial(merge_groups, versions, ["primaryid"], {"since": F.min("since")}, n_tasks),
+        partial(merge_groups, linking, ["primaryid"], {"n": F.sum("n")}, n_tasks),
+        *(partial(_count_first_sendings, *sized) for sized in zip(details, sizes, strict=True)),
+    )
     links = (
-        union_all(rows.select(*keys, "primaryid") for rows in details)
-        .groupBy(*keys, "primaryid")
-        .agg(F.count("*").alias("n"))
-        .join(shuffled(known), "primaryid", "left")
+        counted.join(shuffled(known), "primaryid", "left")
         .groupBy(*keys, F.xxhash64("quarter_id").alias("quarter_key"))
         .agg(
             F.expr("sum(n) AS n_rows"),
@@ -109,7 +125,7 @@ def link_audit(tables: ReportTables) -> DataFrame:
             F.expr("sum(IF(quarter_id > since, n, 0)) AS n_late"),
         )
     )
-    first_sendings = union_all(map(_count_first_sendings, details))
+    first_sendings = union_all(map(_named, firsts, LISTS))
     return (
         links.join(first_sendings, ["table_name", "quarter_key"], "left")
         .withColumn("n_repeats", F.expr("n_rows - coalesce(n_first, 0)"))
