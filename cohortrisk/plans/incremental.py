@@ -302,13 +302,18 @@ class ReportStore:
         return rows.where("change_kind != 'delete'").drop("change_kind")
 
     def _touched(self, quarters: list[str]) -> DataFrame:
-        """The report ids that gain or lose a case, or get a detail row, in each quarter."""
+        """The report ids that gain or lose a case, or get a detail row, in each quarter.
+
+        Those that lose one are ``displaced``. No other report can be left without a case.
+        """
         contested = self._cases.table.changes(since=quarters[0]).selectExpr(
-            "quarter_id", "explode(array(primaryid, previous_primaryid)) AS primaryid"
+            "quarter_id",
+            "stack(2, primaryid, false, previous_primaryid, true) AS (primaryid, displaced)",
         )
         details = (table.changes(since=quarters[0]) for table in self._details.values())
-        ids = union_all([contested, *details]).selectExpr("quarter_id AS as_of", "primaryid")
-        return ids.where(F.col("as_of").isin(quarters)).dropna().distinct()
+        ids = union_all([contested, *details]).withColumnRenamed("quarter_id", "as_of")
+        due = ids.where(F.col("as_of").isin(quarters)).where("primaryid IS NOT NULL")
+        return due.groupBy(_REPORT_AS_OF).agg(F.expr("any(displaced IS TRUE) AS displaced"))
 
     def _rebuilt(self, quarters: list[str]) -> DataFrame:
         """Each touched report as of its quarter; all null where its id makes no report then."""
@@ -317,11 +322,13 @@ class ReportStore:
         claimants = KeyFilter(self._claims.read(near=wanted), ["caseid"])
         best = self._cases.table.snapshots(quarters, "as_of", near=claimants)
         winners = one_per_report(best, ["as_of"])
-        touched = checkpoint(touched.join(shuffled(winners), _REPORT_AS_OF, "left"))
+        matched = touched.join(shuffled(winners), _REPORT_AS_OF, "left")
+        touched = checkpoint(matched.where("row_id IS NOT NULL OR displaced").drop("displaced"))
         cases = touched.where("row_id IS NOT NULL")
+        reported = KeyFilter(cases, ["primaryid"])
 
         def known_by_then(kind: str) -> DataFrame:
-            rows = self._details[kind].read(near=wanted)
+            rows = self._details[kind].read(near=reported)
             hot = find_hot_keys(rows, ["primaryid"])
             joined = join_details(cases.select(_REPORT_AS_OF), rows, ["primaryid"], hot)
             return joined.where("quarter_id <= as_of").drop("quarter_id")

@@ -200,7 +200,9 @@ class BucketedTable(BatchTable):
             "_version": F.lit(outputs.next_number(self._spark, self._folder)),
             "_depth": F.lit(buckets.depth_for(self._spark, n_rows)),
         }
-        self._publish(rows.withColumns(marks), n_rows, buckets.parts_of(self._newest), **facts)
+        earlier = buckets.parts_of(self._newest)
+        even = self._unique or buckets.fill_evenly(rows, n_rows, self._keys)
+        self._publish(rows.withColumns(marks), n_rows, earlier, even=even, **facts)
 
     def _compact(self, batch: Batch) -> bool:
         parts = buckets.parts_of(self._newest)

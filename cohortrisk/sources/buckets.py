@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortrisk.operators.key_filter import KeyFilter
+from cohortrisk.operators.skew import find_hot_keys
 from cohortrisk.session import small_table
 from cohortrisk.sources import filesystem, outputs
 from cohortrisk.workspace import checkpoint_counted
@@ -54,23 +55,34 @@ def bucket_of(keys: Sequence[str]) -> Column:
     return F.call_function("shiftright", marked, n_unused_bits).alias("_bucket")
 
 
+def fill_evenly(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> bool:
+    """Whether no key has rows enough to swell its bucket. This reads nothing but the keys."""
+    size = _rows_per_bucket(rows.sparkSession)
+    return n_rows <= size or find_hot_keys(rows, keys, math.ceil(size / 2)) is None
+
+
 def publish(
     rows: DataFrame,
     n_rows: int,
     folder: str,
     keys: Sequence[str],
     earlier: Iterable[Part] = (),
+    even: bool = False,
     **facts,
 ) -> outputs.Version:
     """Store about ``n_rows``, each at its ``_depth``, as a version that keeps ``earlier`` parts.
 
-    Rows are dealt out by range, so that many tasks share the bucket of a hot key.
+    Rows are dealt out by range, so that many tasks share the bucket of a hot key. Finding the
+    ranges computes the rows a second time, so buckets known to be ``even`` are dealt out whole.
     """
     spark = rows.sparkSession
     number = outputs.next_number(spark, folder)
     n_tasks = max(1, math.ceil(n_rows / _rows_per_bucket(spark)))
     placed = rows.select("*", bucket_of(keys))
-    dealt = placed.repartitionByRange(n_tasks, "_bucket", F.xxhash64(*rows.columns))
+    if even:
+        dealt = placed.repartitionById(n_tasks, F.pmod("_bucket", F.lit(n_tasks)).cast("int"))
+    else:
+        dealt = placed.repartitionByRange(n_tasks, "_bucket", F.xxhash64(*rows.columns))
 
     def write(path: str) -> dict:
         dealt.write.parquet(path, partitionBy="_bucket")

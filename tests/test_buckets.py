@@ -120,3 +120,15 @@ def test_a_merge_that_stops_halfway_loses_nothing_and_is_done_later(spark, tmp_p
     assert_same_rows(merged, [(0, 2), (1, 0), (2, 1), (3, 2)])
     with pytest.raises(InputError, match="not bucketed by value"):
         BucketedTable(spark, str(tmp_path), SCHEMA, ["value"])
+
+
+@pytest.mark.parametrize("unique", [True, False])
+def test_a_batch_without_hot_keys_is_computed_once(spark, tmp_path, configure, unique):
+    configure(buckets.ROWS_SETTING, "100")
+    n_computed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: n_computed.add(1) or key, "long")
+    rows = spark.range(0, 900, 1, 2).select(F.col("id").alias("key"), counted("id").alias("value"))
+    table = BucketedTable(spark, str(tmp_path), SCHEMA, ["key"], unique=unique)
+    table.add(0, rows, n_rows=900)
+    assert n_computed.value == 900
+    assert_same_rows(table.read(), [(key, key) for key in range(900)])

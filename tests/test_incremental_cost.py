@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortrisk.operators.skew import join_details
 from cohortrisk.plans.incremental import CaseStore, ReportStore
 from cohortrisk.sources import buckets
 from cohortrisk.sources.tables import REPORT_TABLES, ReportTables
@@ -98,3 +100,14 @@ def test_a_small_micro_batch_opens_only_its_buckets(spark, stored, tmp_path):
         job.store(stored.select(columns), 0)
         job.store(few, 1)
         assert_cheap(spark, Path(job.folder), partial(job.store, few, 2))
+
+
+def test_ids_that_make_no_report_are_neither_rebuilt_nor_joined_to_details(spark, tmp_path):
+    rows = spark.range(0, 1000, 1, 2).selectExpr("id AS row_id", "string(id) AS primaryid")
+    country = F.expr("IF(row_id < 10, 'US', 'FR')")
+    tables = delivery(rows, "2024Q1", drugname="Alpha", occr_country=country)
+    store = ReportStore(spark, str(tmp_path))
+    with mock.patch("cohortrisk.plans.incremental.join_details", wraps=join_details) as joins:
+        store.apply(tables, ["2024Q1"])
+    assert [call.args[1].count() for call in joins.call_args_list] == [10, 10, 10]
+    assert store._rebuilt(["2024Q1"]).count() == store.read().count() == 10
